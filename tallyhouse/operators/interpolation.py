@@ -1,0 +1,30 @@
+"""Linear interpolation of an irregular time series."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import micros
+from tallyhouse.operators.ordered import Scan, forward_fill, next_known
+
+
+def anchor(timestamp: Column, value: Column) -> Column:
+    """A known point as a struct of ``time`` and ``value``; null where the value is unknown."""
+    return F.when(value.isNotNull(), F.struct(timestamp.alias("time"), value.alias("value")))
+
+
+def surrounding_anchors(timestamp: Column, value: Column) -> dict[str, Scan]:
+    """Scans for the nearest known points: ``before`` (or on) each row, and strictly ``after``."""
+    known = anchor(timestamp, value)
+    return {"before": forward_fill(known), "after": next_known(known)}
+
+
+def interpolate(timestamp: Column, before: Column, after: Column) -> Column:
+    """The value at ``timestamp``, linear in elapsed time between two anchors.
+
+    Without a later anchor the earlier value holds, and without an earlier one the result is null.
+    Only the drift from the earlier value is inexact, so known and held values stay exact.
+    """
+    start = micros(before["time"])
+    elapsed = (micros(timestamp) - start) / (micros(after["time"]) - start)
+    drift = ((after["value"] - before["value"]).cast("double") * elapsed).cast("decimal(28,12)")
+    return before["value"] + F.coalesce(drift, F.lit(0))

@@ -1,0 +1,19 @@
+"""Many-to-one joins that Spark can split when a key is hot."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to a table with at most one row per key. Null keys equal each other.
+
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. No broadcast is forced: Spark picks one
+    when it finds ``other`` small enough. Otherwise adaptive execution splits the partitions of hot
+    keys, which it does only where both sides come straight from a shuffle. The null-safe keys see
+    to that, as they differ from the partitioning that a ``groupBy`` leaves behind.
+    """
+    renamed = {key: f"_other_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items()]
+    return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

@@ -1,0 +1,36 @@
+"""Exact order statistics for groups of any size.
+
+Spark's own ``median`` gathers all of a group's distinct values in the memory of one task.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.ordered import OrderedRows, key_total, running_sum
+
+
+def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One row per key and distinct non-null value, counting the key's rows.
+
+    ``equal`` counts those with this value, ``at_most`` those up to it, and ``total`` all of them.
+    """
+    counts = (
+        rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("equal"))
+    )
+    equal = F.col("equal")
+    ordered = OrderedRows.of(counts, keys, [value])
+    return ordered.scan(at_most=running_sum(equal), total=key_total(equal)).rows
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each key's ``median``, the mean of the middle two for an even count, and its ``total``."""
+    at_most, total = F.col("at_most"), F.col("total")
+    in_the_middle = (2 * at_most >= total) & (2 * (at_most - F.col("equal")) <= total)
+    return (
+        value_ranks(rows, keys, value)
+        .where(in_the_middle)
+        .groupBy(*keys, "total")
+        .agg(((F.min(value) + F.max(value)) / 2).alias("median"))
+    )

@@ -1,0 +1,59 @@
+"""The starting points of the ready-made queries, each built from a folder of input tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.ledger.balances import daily_balances
+from tallyhouse.ledger.transactions import cleanse
+from tallyhouse.pensions import cleansing
+from tallyhouse.pensions.cleansing import CASHFLOW, SNAPSHOT
+from tallyhouse.sources.layers import Lake
+from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.tables import read_table
+
+
+def new_lake(spark: SparkSession) -> Lake:
+    """An empty lake in the shared checkpoint folder, for running a job once and reading it back."""
+    return Lake(spark, scratch_path(spark, "lake"))
+
+
+def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "statement_lines")
+
+
+def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleanse(lines(spark, data_dir))
+
+
+def daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_balances(transactions(spark, data_dir))
+
+
+def platforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "platforms")
+
+
+def pension_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleansing.pension_platforms(platforms(spark, data_dir))
+
+
+def sheet_copies(spark: SparkSession, data_dir: str, side: str | None = None) -> DataFrame:
+    """Every raw copy of both sheets, or of one ``side`` only."""
+    return cleansing.stack_sides(
+        read_table(spark, data_dir, "asset_snapshots") if side != CASHFLOW else None,
+        read_table(spark, data_dir, "pension_cashflows") if side != SNAPSHOT else None,
+    )
+
+
+def latest_sheets(spark: SparkSession, data_dir: str, side: str | None = None) -> DataFrame:
+    return cleansing.latest_copies(sheet_copies(spark, data_dir, side))
+
+
+def pension_rows(spark: SparkSession, data_dir: str, side: str | None = None) -> DataFrame:
+    """The cleansed rows on pension platforms."""
+    raw = latest_sheets(spark, data_dir, side)
+    return cleansing.cleanse(raw, pension_platforms(spark, data_dir))
+
+
+def asset_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleansed snapshots on every known platform."""
+    return cleansing.cleanse(latest_sheets(spark, data_dir, SNAPSHOT), platforms(spark, data_dir))

@@ -1,0 +1,47 @@
+"""Conversion to pounds at the latest published exchange rate."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import days_between
+from tallyhouse.operators.joins import attach
+
+HOME_CURRENCY = "GBP"
+
+
+def with_rate(rows: DataFrame, rates: DataFrame, day: Column) -> DataFrame:
+    """Add the ``rate_date`` and ``gbp_per_unit`` in force on ``day`` for the row's ``currency``.
+
+    The rates are spread over the days until the next one, which turns the as-of lookup into equality
+    joins with tables no larger than currencies times days. Pounds have the rate 1 and no date.
+    """
+    calendar = _rate_calendar(rates)
+    last_days = calendar.groupBy("currency").agg(F.max("_day").alias("_last_day"))
+    is_home = F.col("currency") == HOME_CURRENCY
+    lookup_day = F.when(day.isNotNull() & ~is_home, F.least(day, "_last_day"))
+    rows = attach(rows.withColumn("currency", F.upper("currency")), last_days, ["currency"])
+    return (
+        attach(rows.withColumn("_day", lookup_day), calendar, ["currency", "_day"])
+        .withColumn("gbp_per_unit", F.when(is_home, 1.0).otherwise(F.col("gbp_per_unit")))
+        .drop("_day", "_last_day")
+    )
+
+
+def _rate_calendar(rates: DataFrame) -> DataFrame:
+    rate, rate_date = F.col("gbp_per_unit"), F.col("rate_date")
+    next_date = F.lead(rate_date).over(Window.partitionBy("currency").orderBy(rate_date))
+    return (
+        rates.where((rate > 0) & (rate < float("inf")))
+        .groupBy("currency", rate_date)
+        .agg(F.max_by(rate, F.struct("published_at", rate)).alias("gbp_per_unit"))
+        .withColumn("until", F.coalesce(F.date_sub(next_date, 1), rate_date))
+        .withColumn("_day", F.explode(days_between(rate_date, F.col("until"))))
+        .drop("until")
+    )
+
+
+def in_pounds(transactions: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add the rate of each transaction's day and ``amount_gbp``, null where there is no rate."""
+    return with_rate(transactions, rates, F.to_date("datetime")).withColumn(
+        "amount_gbp", F.col("amount").cast("double") * F.col("gbp_per_unit")
+    )

@@ -1,0 +1,49 @@
+"""The figures and chart tables of the bank dashboard, all built from daily balances."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import month_label, weekday_name
+from tallyhouse.functions.money import money_label, sign_class
+from tallyhouse.ledger.balances import FLOWS, by_date
+
+
+def kpis(daily: DataFrame) -> DataFrame:
+    """Each account's latest closing balance and total flows, with display labels."""
+    totals = daily.groupBy("account_id").agg(
+        F.max_by("closing_balance", "date").alias("current_balance"),
+        *[F.sum(flow).alias(f"total_{flow}") for flow in FLOWS],
+    )
+    return totals.select(
+        "*",
+        money_label(F.col("current_balance")).alias("balance_label"),
+        *[money_label(F.col(f"total_{flow}")).alias(f"{flow}_label") for flow in FLOWS],
+    )
+
+
+def balance_series(daily: DataFrame) -> DataFrame:
+    """The points of the closing balance line and the signed net change bars."""
+    return daily.select(
+        "account_id",
+        "date",
+        F.row_number().over(by_date()).cast("long").alias("position"),
+        "closing_balance",
+        "net_change",
+        sign_class(F.col("net_change")).alias("change_sign"),
+    )
+
+
+def calendar_heatmap(daily: DataFrame) -> DataFrame:
+    """Month-by-day cells of net change, with a colour range symmetric about zero per account."""
+    largest_change = F.max(F.abs("net_change")).over(Window.partitionBy("account_id"))
+    return daily.withColumn("range_high", largest_change).select(
+        "account_id",
+        "date",
+        month_label("date").alias("month"),
+        F.dayofmonth("date").alias("day"),
+        weekday_name("date").alias("weekday"),
+        "net_change",
+        "closing_balance",
+        (-F.col("range_high")).alias("range_low"),
+        "range_high",
+    )

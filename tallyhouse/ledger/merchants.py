@@ -1,0 +1,87 @@
+"""Shops across all accounts: the spellings of their names, and the most frequent ones."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import month_label
+from tallyhouse.ledger.cards import card_payments
+from tallyhouse.ledger.transactions import dated
+from tallyhouse.operators.components import connected_components, undirected_links
+from tallyhouse.operators.joins import attach
+from tallyhouse.sources.scratch import materialize
+
+
+def frequent_merchants(transactions: DataFrame, min_percent: float = 1) -> DataFrame:
+    """The shops that take at least ``min_percent`` of a month's card payments.
+
+    Partial aggregation already shrinks the popular shops to a row per task, so the counts are exact
+    and no sketch is needed.
+    """
+    counts = (
+        card_payments(dated(transactions))
+        .where(F.isnotnull("merchant"))
+        .groupBy(month_label("datetime").alias("month"), "merchant")
+        .agg(F.count("*").alias("estimated_payments"))
+    )
+    totals = counts.groupBy("month").agg(F.sum("estimated_payments").alias("month_payments"))
+    return (
+        attach(counts, totals, ["month"], "inner")
+        .where(100 * F.col("estimated_payments") >= min_percent * F.col("month_payments"))
+        .select("month", "merchant", "month_payments", "estimated_payments")
+    )
+
+
+def name_groups(transactions: DataFrame, min_length: int = 8) -> DataFrame:
+    """Group shop names that are chains of single edits apart, under the most used spelling.
+
+    Names shorter than ``min_length`` stay alone, as one edit often makes another real name of them.
+    """
+    names = materialize(
+        card_payments(transactions)
+        .where(F.isnotnull("merchant"))
+        .groupBy("merchant")
+        .agg(F.count("*").alias("payment_count"))
+    ).rows
+    long_enough = names.where(F.length("merchant") >= min_length).select("merchant")
+    components = connected_components(materialize(_single_edit_links(long_enough)))
+    members = materialize(
+        attach(names, components.withColumnRenamed("node", "merchant"), ["merchant"]).withColumn(
+            "component", F.coalesce("component", "merchant")
+        )
+    ).rows
+    most_used_first = F.struct(-F.col("payment_count"), "merchant")
+    groups = members.groupBy("component").agg(
+        F.min_by("merchant", most_used_first).alias("standard_name"),
+        F.count("*").alias("group_size"),
+    )
+    return attach(members, groups, ["component"]).select(
+        "merchant", "standard_name", "group_size", "payment_count"
+    )
+
+
+def _single_edit_links(names: DataFrame) -> DataFrame:
+    """Links that connect every two names one edit apart, without listing all such pairs.
+
+    Two names differ by a substitution when deleting the same position leaves the same rest; all the
+    names that share a position and rest are linked to the first of them. They differ by an
+    insertion when a rest of one is the other.
+    """
+
+    def digest(text: Column) -> Column:
+        return F.unhex(F.md5(text))
+
+    name, place = F.col("a"), F.col("place")
+    rests = (
+        names.toDF("a")
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(name))))
+        .withColumn("rest", digest(F.overlay(name, F.lit(""), place, 1)))
+    )
+    firsts = (
+        rests.groupBy("place", "rest")
+        .agg(F.min(name).alias("b"), F.count("*").alias("sharing"))
+        .where(F.col("sharing") > 1)
+    )
+    wholes = names.toDF("b").withColumn("rest", digest(F.col("b")))
+    substitutions = attach(rests, firsts, ["place", "rest"], "inner").select("a", "b")
+    insertions = attach(rests, wholes, ["rest"], "inner").select("a", "b")
+    return undirected_links(substitutions.union(insertions))

@@ -1,0 +1,41 @@
+"""The figures and chart tables of the pension dashboard, built from staged performance."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.money import money_label, percentage_label, sign_class
+from tallyhouse.operators.ordered import OrderedRows, position
+from tallyhouse.operators.selection import first_per_key
+from tallyhouse.pensions.cleansing import POT
+
+
+def kpis(performance: DataFrame) -> DataFrame:
+    """Each pot's latest actual figures, which are null when its last event is not a valuation."""
+    return first_per_key(performance, POT, [F.desc("timestamp")]).select(
+        *POT,
+        "timestamp",
+        "pension_value",
+        "cash_invested",
+        "gain_loss_absolute",
+        "gain_loss_percentage",
+        money_label(F.col("pension_value")).alias("value_label"),
+        money_label(F.col("cash_invested")).alias("invested_label"),
+        money_label(F.col("gain_loss_absolute")).alias("gain_label"),
+        percentage_label(F.col("gain_loss_percentage")).alias("percentage_label"),
+    )
+
+
+def performance_series(performance: DataFrame) -> DataFrame:
+    """The points of the value and cash invested lines, and of the signed gain bars."""
+    figures = [
+        "cash_invested",
+        "pension_value",
+        "imputed_pension_value",
+        "gain_loss_absolute",
+        "gain_loss_percentage",
+    ]
+    ordered = OrderedRows.of(performance.select(*POT, "timestamp", *figures), POT, ["timestamp"])
+    gain_sign = sign_class(F.col("gain_loss_absolute")).alias("gain_sign")
+    return ordered.scan(position=position()).rows.select(
+        *POT, "timestamp", "position", *figures, gain_sign
+    )

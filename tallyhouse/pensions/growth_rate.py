@@ -1,0 +1,108 @@
+"""The money-weighted return: the yearly growth at which a pot's cashflows reach its latest value.
+
+The rate has to be searched for, and one Spark job per trial would read the cashflows dozens of
+times. So Spark first reduces them to a few sums per day, from which their worth at any rate follows
+to full precision. The search then runs on those sums, whose number is bounded by the calendar
+however many cashflows the pot has.
+"""
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import DAY, YEAR, micros
+from tallyhouse.operators.joins import attach
+from tallyhouse.pensions.cleansing import CASHFLOW, POT, is_side
+from tallyhouse.pensions.performance import latest_valuations
+from tallyhouse.sources.scratch import materialize
+
+# The yearly growth factors between which a solution is looked for.
+LOWEST_FACTOR, HIGHEST_FACTOR = 0.01, 10.0
+
+# Growth over part of a day is a power series; after seven terms the rest is below 1e-16.
+_SERIES_TERMS = 7
+_GRID = np.linspace(0, 1, 65)
+_FINEST_STEP = 1e-6
+_FLOAT_NOISE = 1e-15
+
+
+def money_weighted_returns(cleansed: DataFrame) -> DataFrame:
+    """One row per pot that was paid into or out of before its latest valuation.
+
+    ``annual_factor`` is the lowest factor at which the grown cashflows cross that valuation. It is
+    null unless they are on opposite sides of it at the lowest and the highest factor.
+    """
+    rows = materialize(
+        cleansed.dropna(subset=["timestamp", "value"]).select(
+            "side", "row_id", *POT, "timestamp", "value"
+        )
+    ).rows
+    pot = [*POT, "valued_at", "pension_value"]
+    age, flow = F.col("age"), F.col("value").cast("double")
+    odd_years = age % DAY / YEAR
+    series = [F.sum(flow * odd_years**k) / math.factorial(k) for k in range(1, _SERIES_TERMS)]
+    sums = F.array(F.col("days") / 365, F.sum(F.abs(flow)), F.sum("value").cast("double"), *series)
+    solve = F.pandas_udf(_annual_factors, "double")
+    return (
+        attach(rows.where(is_side(CASHFLOW)), latest_valuations(rows), POT, "inner")
+        .withColumn("age", micros(F.col("valued_at")) - micros(F.col("timestamp")))
+        .where(age >= 0)
+        .groupBy(*pot, ((age - age % DAY) / DAY).alias("days"))
+        .agg(
+            sums.alias("sums"),
+            F.count("*").alias("cashflows"),
+            F.bool_or((age > 0) & (flow != 0)).alias("at_work"),
+        )
+        .groupBy(*pot)
+        .agg(
+            F.flatten(F.sort_array(F.collect_list("sums"))).alias("sums"),
+            F.sum("cashflows").alias("cashflow_count"),
+            F.bool_or("at_work").alias("at_work"),
+        )
+        .where("at_work")
+        .select(
+            *pot,
+            "cashflow_count",
+            solve("sums", F.col("pension_value").cast("double")).alias("annual_factor"),
+        )
+    )
+
+
+def _annual_factors(daily_sums: pd.Series, values: pd.Series) -> pd.Series:
+    return pd.Series(list(map(_annual_factor, daily_sums, values)), dtype="Float64")
+
+
+def _annual_factor(daily_sums: np.ndarray, value: float) -> float | None:
+    days = daily_sums.reshape(-1, 2 + _SERIES_TERMS)
+    years, gross, series = days[:, 0], days[:, 1], days[:, 2:]
+    # Weights of a bound on the second derivative of the excess in the logarithm of the factor.
+    bend = gross * (years + 1 / 365) ** 2 * HIGHEST_FACTOR ** (1 / 365)
+
+    def excess(factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        growth = factors[:, None] ** years
+        powers = np.vander(np.log(factors), _SERIES_TERMS, increasing=True)
+        return (growth @ series * powers).sum(axis=1) - value, growth
+
+    def lowest_crossing(low: float, high: float, sign: float) -> float | None:
+        """Refine, from the left, each grid cell in which the curve could dip through zero."""
+        factors = low * (high / low) ** _GRID
+        step = math.log(high / low) * _GRID[1]
+        heights, growth = excess(factors)
+        heights = sign * heights + _FLOAT_NOISE * (growth @ gross)
+        lowest_possible = np.minimum(heights[:-1], heights[1:]) - growth[1:] @ bend * step**2 / 8
+        for cell in np.flatnonzero(lowest_possible < 0):
+            (left, right), (above, below) = factors[cell : cell + 2], heights[cell : cell + 2]
+            if step > _FINEST_STEP:
+                if crossing := lowest_crossing(left, right, sign):
+                    return crossing
+            elif below < 0:
+                return left + (right - left) * max(above, 0) / (max(above, 0) - below)
+        return None
+
+    at_lowest, at_highest = excess(np.array([LOWEST_FACTOR, HIGHEST_FACTOR]))[0]
+    if at_lowest * at_highest >= 0:
+        return None
+    return lowest_crossing(LOWEST_FACTOR, HIGHEST_FACTOR, np.sign(at_lowest))

@@ -1,0 +1,108 @@
+"""Comparisons between platforms, and between the pots on one."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import DAY, month_label
+from tallyhouse.functions.money import MONEY_TOTAL, exact_ratio_key, percentage
+from tallyhouse.operators.joins import attach
+from tallyhouse.operators.ordered import OrderedRows, running_sum
+from tallyhouse.operators.ranks import exact_median, value_ranks
+from tallyhouse.pensions.cleansing import POT
+from tallyhouse.pensions.performance import moments
+from tallyhouse.pensions.returns import period_length
+from tallyhouse.sources.scratch import materialize
+
+# The lengths, in days, at which a period between valuations counts as a month.
+MONTHLY_PERIOD = (20, 40)
+
+
+def _gain(value: Column, invested: Column) -> Column:
+    return percentage(value - invested, invested)
+
+
+def pot_gains(cleansed: DataFrame) -> DataFrame:
+    """Each pot's gain at its latest valuation, where the net amount paid in by then is positive.
+
+    ``gain_key`` orders the gains exactly, which ``gain_percentage`` as a double cannot promise.
+    """
+    value, invested = F.col("value"), F.col("invested")
+    return (
+        OrderedRows.of(moments(cleansed), POT, ["timestamp"])
+        .scan(paid=running_sum(F.col("flow")))
+        .rows.where(F.isnotnull("valuation"))
+        .groupBy(*POT)
+        .agg(
+            F.max_by("valuation", "timestamp").alias("value"),
+            F.max_by("paid", "timestamp").cast(MONEY_TOTAL).alias("invested"),
+        )
+        .where(invested > 0)
+        .withColumn("gain_percentage", _gain(value, invested))
+        .withColumn("gain_key", exact_ratio_key(value, invested))
+    )
+
+
+def compare(gains: DataFrame) -> DataFrame:
+    """Per platform: pooled and median gain, and how often it beats a holder's other pots."""
+    gains = materialize(gains).rows
+    holder = Window.partitionBy("holder_id")
+    best_first = holder.orderBy(F.desc("gain_key"))
+    wins = (F.row_number().over(best_first) == 1) & (
+        F.col("gain_key") > F.lead("gain_key").over(best_first)
+    )
+    totals = (
+        gains.withColumns({"contested": F.count("*").over(holder) > 1, "won": wins})
+        .groupBy("platform")
+        .agg(
+            F.count("*").alias("pot_count"),
+            F.sum("value").alias("total_value"),
+            F.sum("invested").alias("total_invested"),
+            F.count_if("contested").alias("contests"),
+            F.count_if("won").alias("wins"),
+        )
+    )
+    return totals.join(exact_median(gains, ["platform"], "gain_percentage"), "platform").select(
+        "platform",
+        "pot_count",
+        "total_value",
+        "total_invested",
+        _gain(F.col("total_value"), F.col("total_invested")).alias("pooled_gain_percentage"),
+        F.col("median").alias("median_gain_percentage"),
+        "contests",
+        "wins",
+    )
+
+
+def peer_percentiles(gains: DataFrame) -> DataFrame:
+    """For each pot, the exact percentage of its platform's pots that gained at most as much."""
+    gains = materialize(gains).rows
+    ranks = value_ranks(gains, ["platform"], "gain_key")
+    return attach(gains, ranks, ["platform", "gain_key"]).select(
+        *POT,
+        "gain_percentage",
+        F.col("total").alias("peer_count"),
+        percentage(F.col("at_most"), F.col("total")).alias("percentile"),
+    )
+
+
+def return_correlations(periods: DataFrame, min_months: int = 6) -> DataFrame:
+    """The correlation of each two platforms' median monthly returns.
+
+    The self-join sees one row per platform and month, whatever the number of pots.
+    """
+    shortest, longest = (days * DAY for days in MONTHLY_PERIOD)
+    monthly = periods.where(period_length().between(shortest, longest)).withColumn(
+        "month", month_label("end_at")
+    )
+    medians = exact_median(monthly, ["platform", "month"], "period_return").drop("total")
+    a, b = F.col("return_a"), F.col("return_b")
+    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    return (
+        medians.toDF("platform_a", "month", "return_a")
+        .join(medians.toDF("platform_b", "month", "return_b"), "month")
+        .where(F.col("platform_a") < F.col("platform_b"))
+        .groupBy("platform_a", "platform_b")
+        .agg(F.count("*").alias("month_count"), F.when(both_vary, pearson).alias("correlation"))
+        .where(F.col("month_count") >= min_months)
+    )

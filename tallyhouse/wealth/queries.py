@@ -1,0 +1,38 @@
+"""Ready-made reports across bank and pension data. Money comes back as doubles."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse import inputs
+from tallyhouse.operators.columns import money_as_doubles
+from tallyhouse.pensions.cleansing import CASHFLOW
+from tallyhouse.sources.tables import read_table
+from tallyhouse.wealth import holdings, reconciliation
+
+
+def net_worth_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holder's month-end net worth in pounds."""
+    net_worth = holdings.monthly_net_worth(
+        inputs.daily(spark, data_dir),
+        read_table(spark, data_dir, "accounts"),
+        read_table(spark, data_dir, "fx_rates"),
+        inputs.asset_rows(spark, data_dir),
+        inputs.platforms(spark, data_dir),
+    )
+    return money_as_doubles(net_worth)
+
+
+def asset_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holder's latest recorded wealth by asset class."""
+    assets, platforms = inputs.asset_rows(spark, data_dir), inputs.platforms(spark, data_dir)
+    return money_as_doubles(holdings.asset_allocation(assets, platforms))
+
+
+def contribution_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank payment to a pension platform, with its entry in the cashflow sheet if any."""
+    reconciled = reconciliation.reconcile_contributions(
+        inputs.transactions(spark, data_dir),
+        read_table(spark, data_dir, "accounts"),
+        inputs.pension_rows(spark, data_dir, CASHFLOW),
+        inputs.pension_platforms(spark, data_dir),
+    )
+    return money_as_doubles(reconciled)

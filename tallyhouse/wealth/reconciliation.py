@@ -1,0 +1,47 @@
+"""Checking bank payments to pension platforms against the holders' cashflow sheets."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.ledger.transactions import dated, is_type
+from tallyhouse.operators.joins import attach
+from tallyhouse.operators.selection import first_per_key
+from tallyhouse.pensions.cleansing import CASHFLOW, POT, is_side, on_platforms
+
+
+def reconcile_contributions(
+    transactions: DataFrame,
+    accounts: DataFrame,
+    cleansed: DataFrame,
+    allowed: DataFrame,
+    max_lag_days: int = 5,
+) -> DataFrame:
+    """Each payment to an allowed platform, with the first equal cashflow noted soon after it.
+
+    Each cashflow is offered to the few days on which it could have been paid, and the best offer is
+    kept, so the join has one candidate per payment.
+    """
+    same_payment = [*POT, "paid_on", "amount"]
+    payments = (
+        dated(transactions)
+        .where(is_type("transfer_out") & (F.col("amount") < 0))
+        .select(
+            "line_id",
+            "account_id",
+            F.col("counterparty").alias("platform"),
+            F.to_date("datetime").alias("paid_on"),
+            (-F.col("amount")).alias("amount"),
+        )
+    )
+    owners = accounts.select("account_id", "holder_id")
+    owned = attach(on_platforms(payments, allowed), owners, ["account_id"], "inner")
+    offers = (
+        cleansed.where(is_side(CASHFLOW) & F.isnotnull("timestamp"))
+        .withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_lag_days))))
+        .withColumn("paid_on", F.date_sub(F.to_date("timestamp"), F.col("lag_days")))
+        .withColumnsRenamed({"value": "amount", "row_id": "cashflow_row_id"})
+    )
+    best = first_per_key(offers, same_payment, ["timestamp", "cashflow_row_id"])
+    return attach(owned, best, same_payment).select(
+        "line_id", *same_payment, "cashflow_row_id", "lag_days"
+    )

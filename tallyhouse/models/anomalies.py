@@ -1,0 +1,102 @@
+"""How unusual each transaction is for its account.
+
+A transaction is judged on its size, its hour and its counterparty. Each gives a surprise, in nats,
+against the account's other transactions. An account with little history leans on the habits of all
+accounts, so its first transactions are not all alarming.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.money import or_zero
+from tallyhouse.ledger.cards import with_merchant
+from tallyhouse.operators.joins import attach
+from tallyhouse.sources.scratch import materialize
+
+# The habits of all accounts weigh as much as this many of an account's own transactions.
+PRIOR_WEIGHT = 5
+
+# Sizes follow a Student's t on a log scale, with a floor under the spread for fixed amounts.
+_DEGREES_OF_FREEDOM = 8
+_MIN_VARIANCE = 0.05
+
+SURPRISES = ("amount", "time", "counterparty")
+
+
+def score_transactions(transactions: DataFrame) -> DataFrame:
+    """Each transaction's three surprises, their sum ``score``, and the ``main_reason`` for it.
+
+    What a transaction lacks, such as a time, adds no surprise.
+    """
+    rows = materialize(
+        with_merchant(transactions).select(
+            "line_id",
+            "account_id",
+            "transaction_type",
+            "merchant",
+            F.hour("datetime").alias("hour"),
+            F.log1p(F.abs("amount")).cast("decimal(8,6)").alias("size"),
+        )
+    ).rows
+    habit = ["account_id", "transaction_type"]
+    hourly = materialize(
+        rows.groupBy(*habit, "hour").agg(
+            F.count("hour").alias("timed"),
+            F.count("merchant").alias("named"),
+            F.count("size").alias("sized"),
+            F.sum("size").alias("total"),
+            F.sum(F.col("size") * F.col("size")).alias("squares"),
+        )
+    ).rows
+    dealings = rows.groupBy(*habit, "merchant").agg(F.count("*").alias("dealings"))
+
+    judged = attach(rows, dealings, [*habit, "merchant"])
+    judged = attach(judged, _profiles(hourly, habit, "own"), habit)
+    judged = attach(judged, _profiles(hourly, ["transaction_type"], "all"), ["transaction_type"])
+    surprises = dict(zip(SURPRISES, (_size_surprise(), _hour_surprise(), _counterparty_surprise())))
+    columns = [F.col(f"{name}_surprise") for name in SURPRISES]
+    reasons = [F.struct(column.alias("surprise"), F.lit(name).alias("name")) for name, column in zip(SURPRISES, columns)]
+    return judged.withColumns(
+        {f"{name}_surprise": or_zero(surprise) for name, surprise in surprises.items()}
+    ).select(
+        "line_id",
+        "account_id",
+        *columns,
+        sum(columns).alias("score"),
+        F.greatest(*reasons)["name"].alias("main_reason"),
+    )
+
+
+def _profiles(hourly: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Per key, a struct of counts and sums, and ``hours``: the count for each hour of the day."""
+    sums = [
+        F.sum(figure).cast("double").alias(figure)
+        for figure in ("timed", "named", "sized", "total", "squares")
+    ]
+    hours = [F.sum(F.when(F.col("hour") == hour, F.col("timed"))) for hour in range(24)]
+    return hourly.groupBy(*keys).agg(F.struct(*sums, F.array(*hours).alias("hours")).alias(name))
+
+
+def _size_surprise() -> Column:
+    size, own, everyone = F.col("size").cast("double"), F.col("own"), F.col("all")
+    usual = F.try_divide(everyone.total, everyone.sized)
+    usual_variance = F.try_divide(everyone.squares, everyone.sized) - usual**2
+    others, total, squares = own.sized - 1, own.total - size, own.squares - size**2
+    mean = F.try_divide(total + usual, others + 1)
+    scatter = squares - 2 * mean * total + others * mean**2
+    variance = F.greatest(F.try_divide(scatter + usual_variance, others + 1), F.lit(_MIN_VARIANCE))
+    return (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p((size - mean) ** 2 / variance / _DEGREES_OF_FREEDOM)
+
+
+def _hour_surprise() -> Column:
+    """How much rarer the hour is for the account than an average hour of the day."""
+    hour, own, everyone = F.col("hour"), F.col("own"), F.col("all")
+    usual_share = F.try_divide(F.get(everyone.hours, hour), everyone.timed)
+    share = (F.get(own.hours, hour) - 1 + PRIOR_WEIGHT * usual_share) / (own.timed - 1 + PRIOR_WEIGHT)
+    return F.greatest(-F.log(24 * share), F.lit(0.0))
+
+
+def _counterparty_surprise() -> Column:
+    """Half the log rarity of the counterparty for the account, as new shops are commonplace."""
+    rarity = F.col("own.named") / F.col("dealings")
+    return F.when(F.isnotnull("merchant"), F.log(rarity) / 2)

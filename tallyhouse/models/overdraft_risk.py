@@ -1,0 +1,88 @@
+"""The chance that an account now in credit closes a day overdrawn next month."""
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import month_label
+from tallyhouse.functions.money import or_zero
+from tallyhouse.ledger.audits import negative_day_count
+from tallyhouse.ledger.balances import by_month, in_next_month
+from tallyhouse.sources.scratch import materialize
+
+_RECENT_MONTHS = 3
+_REGULARIZATION = 0.02
+
+# Fitted weights are cut to this many places, so that the order of distributed sums does not show.
+_WEIGHT_PLACES = 4
+
+
+def predict_risk(daily: DataFrame, test_from: str = "2024-12") -> DataFrame:
+    """One row per account and month that it closed in credit, with its ``risk`` for the next.
+
+    A logistic regression is fitted on the months before ``test_from`` whose outcome is known
+    (``role`` train). A month is described only by itself and earlier ones. If the training months
+    all ended alike, every row gets their smoothed overdraft rate.
+    """
+    features = _features()
+    outcome, is_train = F.col("overdrawn_next"), F.col("role") == "train"
+    role = F.when(outcome.isNull(), "open").when(F.col("month") < test_from, "train")
+    months = materialize(
+        _account_months(daily)
+        .withColumns({"overdrawn_next": in_next_month(F.col("negative_days") > 0), **features})
+        .where(F.col("closing") >= 0)
+        .select("account_id", "month", outcome, role.otherwise("test").alias("role"), *features),
+        train=F.count_if(is_train),
+        overdrawn=F.count_if(is_train & outcome),
+    )
+    train, overdrawn = months.metrics["train"], months.metrics["overdrawn"]
+    if 0 < overdrawn < train:
+        risk = _fit(months.rows.where(is_train), list(features))
+    else:
+        risk = F.lit((overdrawn + 1) / (train + 2))
+    return months.rows.select("account_id", "month", outcome, "role", risk.alias("risk"))
+
+
+def _account_months(daily: DataFrame) -> DataFrame:
+    return daily.groupBy("account_id", month_label("date").alias("month")).agg(
+        F.max_by("closing_balance", "date").alias("closing"),
+        F.min("closing_balance").alias("lowest"),
+        F.max("closing_balance").alias("highest"),
+        negative_day_count().alias("negative_days"),
+        F.sum("withdrawals").alias("withdrawals"),
+        F.sum("deposits").alias("deposits"),
+    )
+
+
+def _features() -> dict[str, Column]:
+    """Mostly balances measured in months of the account's own spending, on a compressed scale."""
+    so_far = by_month().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lately = by_month().rowsBetween(1 - _RECENT_MONTHS, Window.currentRow)
+    spending = F.avg("withdrawals").over(so_far).cast("double") + 1
+    swing = F.avg(F.col("highest") - F.col("lowest")).over(lately).cast("double") + 1
+    saving = F.avg(F.col("deposits") - F.col("withdrawals")).over(lately)
+    was_overdrawn = (F.col("negative_days") > 0).cast("double")
+    features = {
+        "cushion": F.asinh(F.col("closing") / spending),
+        "lowest_cushion": F.asinh(F.col("lowest") / spending),
+        "recent_lowest_cushion": F.asinh(F.min("lowest").over(lately) / spending),
+        "swings_covered": F.asinh(F.col("closing") / swing),
+        "saving_rate": F.asinh(saving / spending),
+        "overdrawn_now": was_overdrawn,
+        "overdrawn_share": F.avg(was_overdrawn).over(so_far),
+    }
+    return {name: or_zero(feature) for name, feature in features.items()}
+
+
+def _fit(training: DataFrame, features: list[str]) -> Column:
+    """Fit the regression, and return its probability as a plain column expression."""
+    examples = VectorAssembler(inputCols=features, outputCol="features").transform(
+        training.withColumn("label", F.col("overdrawn_next").cast("double"))
+    )
+    model = LogisticRegression(regParam=_REGULARIZATION, maxIter=30).fit(examples)
+    intercept, *weights = (
+        round(float(weight), _WEIGHT_PLACES) for weight in (model.intercept, *model.coefficients)
+    )
+    log_odds = sum((F.col(name) * weight for name, weight in zip(features, weights)), intercept)
+    return 1 / (1 + F.exp(-log_odds))

@@ -1,0 +1,54 @@
+"""Ready-made model runs over a folder of input tables. Money comes back as doubles."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse import inputs
+from tallyhouse.ledger.balances import monthly_balances
+from tallyhouse.models import (
+    anomalies,
+    forecasts,
+    nowcast,
+    overdraft_risk,
+    segments,
+    spend_categories,
+)
+from tallyhouse.operators.columns import money_as_doubles
+from tallyhouse.pensions.returns import period_returns
+from tallyhouse.sources.tables import read_table
+
+
+def spend_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A spending category for every card payment, learned from holders' tags."""
+    labels = read_table(spark, data_dir, "spend_labels")
+    return spend_categories.predict_categories(inputs.transactions(spark, data_dir), labels)
+
+
+def withdrawals_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's forecast withdrawals for the next month, beside what happened."""
+    monthly = monthly_balances(inputs.daily(spark, data_dir))
+    return money_as_doubles(forecasts.forecast_withdrawals(monthly))
+
+
+def balance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The straight trend of each account's closing balance, projected 30 days ahead."""
+    return forecasts.balance_trends(inputs.daily(spark, data_dir))
+
+
+def overdraft_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that an account in credit at a month's end is overdrawn in the next."""
+    return overdraft_risk.predict_risk(inputs.daily(spark, data_dir))
+
+
+def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five segments of accounts, by their mix of transaction types."""
+    return segments.segment_accounts(inputs.transactions(spark, data_dir))
+
+
+def pension_value_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate of each pot's latest value, made without seeing it."""
+    return money_as_doubles(nowcast.nowcast(period_returns(inputs.pension_rows(spark, data_dir))))
+
+
+def transaction_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each transaction's amount, time and counterparty are for its account."""
+    return anomalies.score_transactions(inputs.transactions(spark, data_dir))

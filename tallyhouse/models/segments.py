@@ -1,0 +1,41 @@
+"""Segments of accounts with a similar mix of transaction types."""
+
+import math
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.ledger.transactions import is_type
+from tallyhouse.sources.scratch import materialize
+
+TYPES = ("card", "transfer_in", "transfer_out", "fee", "other")
+SHARES = [f"{name}_share" for name in TYPES]
+
+_SEEDS = (1, 2)
+_ACCOUNTS_PER_TASK = 500_000
+
+
+def segment_accounts(transactions: DataFrame, segments: int = 5) -> DataFrame:
+    """Each account's share of every transaction type, and its k-means ``segment`` from 0."""
+    shares = [
+        (F.count_if(is_type(name)) / F.count("*")).alias(share) for name, share in zip(TYPES, SHARES)
+    ]
+    accounts = materialize(transactions.groupBy("account_id").agg(*shares))
+    if accounts.count == 0:
+        return accounts.rows.withColumn("segment", F.lit(0))
+
+    assembler = VectorAssembler(inputCols=SHARES, outputCol="features")
+    # The seeding draws rows by position, so a fixed layout makes every run find the same segments.
+    training = assembler.transform(
+        accounts.rows.repartition(
+            math.ceil(accounts.count / _ACCOUNTS_PER_TASK), "account_id"
+        ).sortWithinPartitions("account_id")
+    )
+    fits = [
+        KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment").fit(training)
+        for seed in _SEEDS
+    ]
+    best = min(fits, key=lambda fit: round(fit.summary.trainingCost / accounts.count, 10))
+    return best.transform(assembler.transform(accounts.rows)).drop("features")

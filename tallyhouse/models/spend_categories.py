@@ -1,0 +1,70 @@
+"""Spending categories, learned from the tags that holders put on their card payments."""
+
+from datetime import date
+
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.ledger.cards import card_payments
+from tallyhouse.operators.selection import first_per_key
+from tallyhouse.sources.scratch import materialize
+
+# The hashed feature space grows with the training set, between these powers of two.
+_FEATURE_BITS = (12, 18)
+_SMOOTHING = 0.01
+
+
+def predict_categories(
+    transactions: DataFrame, labels: DataFrame, test_from: date = date(2025, 3, 1)
+) -> DataFrame:
+    """Give every card payment a ``predicted_category``, by naive Bayes over its shop and size.
+
+    Payments that are tagged and dated before ``test_from`` have the ``role`` train, and only their
+    tags are learned from. Without any, there is no prediction.
+    """
+    latest_first = [F.desc("tagged_at"), F.asc_nulls_last("spend_category")]
+    tags = first_per_key(labels, ["line_id"], latest_first).withColumnRenamed("spend_category", "tag")
+    role = F.when(F.isnull("tag"), "untagged").when(F.to_date("datetime") < test_from, "train")
+    is_train = F.col("role") == "train"
+    payments = materialize(
+        card_payments(transactions)
+        .join(tags, "line_id", "left")
+        .withColumns({"role": role.otherwise("test"), "shop": _shop_text()})
+        .select("line_id", "account_id", "tag", "role", "shop", "spend"),
+        train=F.count_if(is_train),
+    )
+    reported = ["line_id", "account_id", "tag", "role"]
+    if not payments.metrics["train"]:
+        return payments.rows.select(*reported, F.lit(None).cast("string").alias("predicted_category"))
+
+    fewest, most = _FEATURE_BITS
+    bits = min(max(payments.metrics["train"].bit_length() + 3, fewest), most)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**bits, binary=True)
+    described = hashing.transform(payments.rows.withColumn("terms", _terms()))
+    training = described.where(is_train)
+    classes = StringIndexer(inputCol="tag", outputCol="label").fit(training)
+    model = NaiveBayes(smoothing=_SMOOTHING).fit(classes.transform(training))
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=classes.labels)
+    return naming.transform(model.transform(described)).select(*reported, "predicted_category")
+
+
+def _shop_text() -> Column:
+    """The shop's name or, when the bank gave none, what the description says after its opening."""
+    described = F.regexp_replace(F.lower("description"), r"(?U)^\s*card transaction( at)?\s*", "")
+    return F.coalesce("merchant", described)
+
+
+def _terms() -> Column:
+    """The name, its words, the two ends of its first word, which survive typos, and a size band."""
+    shop = F.col("shop")
+    first_word = F.substring_index(shop, " ", 1)
+    traits = {
+        "name": shop,
+        "start": F.left(first_word, F.lit(7)),
+        "end": F.right(first_word, F.lit(7)),
+        "size": F.floor(F.log2("spend")).cast("string"),
+    }
+    marked = [F.concat(F.lit(f"{trait}="), value) for trait, value in traits.items()]
+    return F.concat(F.split(shop, " "), F.array(*marked))

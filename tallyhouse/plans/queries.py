@@ -1,0 +1,200 @@
+"""Each batch job run once over a folder of input tables, into a new lake, and read back.
+
+To run a job against a lasting lake, call it directly or use the command line. Money comes back as
+doubles.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse import inputs
+from tallyhouse.ledger import balances, transactions
+from tallyhouse.ledger import dashboard as ledger_dashboard
+from tallyhouse.operators.columns import money_as_doubles
+from tallyhouse.operators.joins import attach
+from tallyhouse.pensions import dashboard as pension_dashboard
+from tallyhouse.pensions import workbooks
+from tallyhouse.pensions.cleansing import POT
+from tallyhouse.plans import exports, ledger_job, pension_job
+from tallyhouse.plans.ledger_job import DAILY_BALANCES, TRANSACTIONS, LedgerJob
+from tallyhouse.plans.merges import StatementBook, ValuationHistory
+from tallyhouse.plans.pension_job import RAW_DATASETS, PensionJob
+from tallyhouse.sources.layers import stamp_of
+from tallyhouse.sources.tables import read_table
+from tallyhouse.streaming.ledger import LiveLedger
+from tallyhouse.streaming.views import DailyBalances
+
+
+def ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily balances that the whole bank job stages from the uploaded statement files."""
+    uploads = read_table(spark, data_dir, "statement_files")
+    run = ledger_job.refresh(spark, inputs.new_lake(spark).root, new_uploads=uploads)
+    return money_as_doubles(run.staged.read(DAILY_BALANCES))
+
+
+def statement_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five required fields of every record in the landed statement files, as text."""
+    job = LedgerJob(inputs.new_lake(spark))
+    job.land(read_table(spark, data_dir, "statement_files"))
+    return job.read_raw().records
+
+
+def statement_cleanse(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The transactions that cleansing publishes from the loaded statement lines."""
+    job = LedgerJob(inputs.new_lake(spark))
+    cleansed = job.cleanse_lines(inputs.lines(spark, data_dir), strict=strict).read(TRANSACTIONS)
+    return money_as_doubles(cleansed.select("line_id", *transactions.TRANSACTION_COLUMNS))
+
+
+def daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's daily balances and flows, staged from the latest cleansed version."""
+    job = LedgerJob(inputs.new_lake(spark))
+    job.cleanse_lines(inputs.lines(spark, data_dir).select("line_id", *transactions.LINE_COLUMNS))
+    return money_as_doubles(job.stage_balances().read(DAILY_BALANCES))
+
+
+def ledger_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bank dashboard's headline figures for each account."""
+    return money_as_doubles(ledger_dashboard.kpis(_staged_balances(spark, data_dir)))
+
+
+def balance_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table behind the closing balance and net change charts."""
+    return money_as_doubles(ledger_dashboard.balance_series(_staged_balances(spark, data_dir)))
+
+
+def calendar_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of each account's cash flow calendar."""
+    return money_as_doubles(ledger_dashboard.calendar_heatmap(_staged_balances(spark, data_dir)))
+
+
+def transactions_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions, exported as chronological CSV files and read back with their types."""
+    folder = inputs.new_lake(spark).path("exports", TRANSACTIONS)
+    exports.export_transactions(inputs.transactions(spark, data_dir), folder)
+    return money_as_doubles(exports.read_exported_transactions(spark, folder))
+
+
+def ledger_versioned_publish(
+    spark: SparkSession,
+    data_dir: str,
+    earlier: datetime = datetime(2025, 1, 1),
+    later: datetime = datetime(2025, 8, 1),
+) -> DataFrame:
+    """Two versions of daily balances: as known at ``earlier``, and of all lines as ``later``."""
+    job = LedgerJob(inputs.new_lake(spark))
+    lines = inputs.lines(spark, data_dir)
+    for moment, known in ((earlier, lines.where(_loaded_before(earlier))), (later, lines)):
+        job.publish_balances(balances.daily_balances(transactions.cleanse(known)), stamp_of(moment))
+    is_latest = F.col("version") == job.staging.latest(DAILY_BALANCES).stamp
+    history = job.staging.read_history(DAILY_BALANCES)
+    figures = history.drop("version").columns
+    return money_as_doubles(history.select("version", *figures, is_latest.alias("is_latest")))
+
+
+def statement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored transactions after merging in the uploaded statement files."""
+    book = StatementBook(inputs.new_lake(spark))
+    book.start_from(inputs.lines(spark, data_dir))
+    book.merge(read_table(spark, data_dir, "statement_files"))
+    return money_as_doubles(book.read())
+
+
+def daily_balances_upsert(
+    spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 7, 1)
+) -> DataFrame:
+    """Daily balances stored at ``cut_off`` and then updated, showing which days changed."""
+    lake = inputs.new_lake(spark)
+    daily = DailyBalances(lake)
+    ledger = LiveLedger(lake, [daily])
+    lines = inputs.lines(spark, data_dir)
+    ledger.apply(0, lines.where(_loaded_before(cut_off)))
+    ledger.apply(1, lines.where(~_loaded_before(cut_off)))
+    return money_as_doubles(daily.with_changes(1))
+
+
+def pension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The performance that the whole pension job stages from the holders' workbooks."""
+    lake, platforms = inputs.new_lake(spark), inputs.platforms(spark, data_dir)
+    rows = read_table(spark, data_dir, "worksheet_rows")
+    pension_job.refresh(spark, lake.root, worksheet_rows=rows, platforms=platforms)
+    return money_as_doubles(PensionJob(lake, platforms).latest_performance())
+
+
+def worksheet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the two sheets as landed in the raw layer."""
+    rows = read_table(spark, data_dir, "worksheet_rows")
+    version = pension_job.land_workbooks(inputs.new_lake(spark), rows)
+    cells = workbooks.cells(pension_job.read_latest_sides(version.layer, RAW_DATASETS))
+    datasets = {sheet: RAW_DATASETS[side] for side, sheet in workbooks.SHEETS.items()}
+    return cells.withColumnRenamed("sheet_name", "dataset").replace(datasets, subset=["dataset"])
+
+
+def pension_cleanse(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The typed pension rows that cleansing publishes from each holder's newest sheet copies."""
+    job = _new_pension_job(spark, data_dir)
+    job.cleanse_copies(*_sheet_tables(spark, data_dir), strict=strict)
+    columns = ["side", "row_id", *POT, "timestamp", "value", "entry_note"]
+    return money_as_doubles(job.latest_cleansed().select(columns))
+
+
+def pension_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pot's series of cash invested, value and gain, staged from the cleansed layer."""
+    return money_as_doubles(_staged_performance(spark, data_dir))
+
+
+def pension_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pension dashboard's headline figures for each pot."""
+    return money_as_doubles(pension_dashboard.kpis(_staged_performance(spark, data_dir)))
+
+
+def performance_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table behind the pension value and gain charts."""
+    staged = _staged_performance(spark, data_dir)
+    return money_as_doubles(pension_dashboard.performance_series(staged))
+
+
+def performance_publish_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pot's newest published series, after backfilling every past run."""
+    job = _new_pension_job(spark, data_dir)
+    job.backfill(*_sheet_tables(spark, data_dir))
+    figures = ["cash_invested", "pension_value", "imputed_pension_value"]
+    newest = job.latest_backfilled().select(*POT, "timestamp", "platform_slug", "version", *figures)
+    return money_as_doubles(newest)
+
+
+def valuation_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valuation as stated, corrected or withdrawn: older copies first, then the newest."""
+    history = ValuationHistory(inputs.new_lake(spark), inputs.platforms(spark, data_dir))
+    snapshots = read_table(spark, data_dir, "asset_snapshots")
+    newest = snapshots.groupBy("holder_id").agg(F.max("version_stamp").alias("version_stamp"))
+    history.add(attach(snapshots, newest, newest.columns, "anti"))
+    history.add(snapshots)
+    return money_as_doubles(history.read())
+
+
+def _loaded_before(moment: datetime) -> Column:
+    return F.col("loaded_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def _staged_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = LedgerJob(inputs.new_lake(spark))
+    job.publish_balances(inputs.daily(spark, data_dir))
+    return job.latest_balances()
+
+
+def _new_pension_job(spark: SparkSession, data_dir: str) -> PensionJob:
+    return PensionJob(inputs.new_lake(spark), inputs.platforms(spark, data_dir))
+
+
+def _sheet_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("asset_snapshots", "pension_cashflows")]
+
+
+def _staged_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = _new_pension_job(spark, data_dir)
+    job.publish_cleansed(inputs.latest_sheets(spark, data_dir))
+    job.stage_performance()
+    return job.latest_performance()

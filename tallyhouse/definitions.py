@@ -22,6 +22,10 @@ def _with_prerequisites(name: str) -> list[str]:
     return [needed for each in used for needed in _with_prerequisites(each)] + [name]
 
 
+def is_defined(name: str) -> bool:
+    return name in _texts()
+
+
 def definition(name: str) -> str:
     """One self-contained statement that computes the named result."""
     parts = [f"{part} AS (\n{_texts()[part]})" for part in dict.fromkeys(_with_prerequisites(name))]

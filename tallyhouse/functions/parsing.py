@@ -34,6 +34,7 @@ MISSING_TOKENS = (
 
 _YEAR_1678_TO_2261 = r"167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01]"
 _STATEMENT_TIME = rf"^(\d\d?)-(\d\d?)-({_YEAR_1678_TO_2261})( \d\d?:\d\d?:\d\d?\.\d{{1,6}})\z"
+_PADDED_STATEMENT_TIME = r"^\d\d-\d\d-20\d\d \d\d:\d\d:\d\d\.\d{1,6}\z"
 _OPTIONAL_CLOCK = r"( \d\d?:\d\d?(?::\d\d?)?)?"
 _DAY_FIRST_TIME = rf"^(\d\d?)([/.-])(\d\d?)\2({_YEAR_1678_TO_2261}){_OPTIONAL_CLOCK}\z"
 _YEAR_FIRST_TIME = rf"^(?:{_YEAR_1678_TO_2261})-\d\d?-\d\d?{_OPTIONAL_CLOCK}\z"
@@ -46,8 +47,12 @@ _ROUNDS_TO_ZERO = 1e-5
 
 def statement_time(text: Column) -> Column:
     """Parse a booking time such as ``2-01-2025 9:00:00.25``; the fraction is mandatory."""
-    year_first = F.regexp_replace(text, _STATEMENT_TIME, "$3-$2-$1$4")
-    return F.when(text.rlike(_STATEMENT_TIME), year_first.try_cast("timestamp_ntz"))
+    # Nearly all times are zero-padded, and rearranging those by position is twice as fast.
+    year, month, day, clock = (text.substr(*span) for span in ((7, 4), (3, 4), (1, 2), (11, 16)))
+    year_first = F.when(text.rlike(_PADDED_STATEMENT_TIME), F.concat(year, month, day, clock)).when(
+        text.rlike(_STATEMENT_TIME), F.regexp_replace(text, _STATEMENT_TIME, "$3-$2-$1$4")
+    )
+    return year_first.try_cast("timestamp_ntz")
 
 
 def worksheet_time(text: Column) -> Column:

@@ -1,6 +1,7 @@
 """First-match rules over transaction descriptions."""
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -28,22 +29,39 @@ DEFAULT_RULES = (
 )
 
 
-def matches(text: Column, match_kind: str, match_text: str) -> Column:
+def matches(text: Column, rule: Rule) -> Column:
     """A literal, case-sensitive test. An unknown kind of match never succeeds."""
-    if match_kind == "equals":
-        return text == match_text
-    if match_kind == "prefix":
-        return text.startswith(match_text)
-    if match_kind == "contains":
-        return text.contains(match_text)
+    if rule.match_kind == "equals":
+        return text == rule.match_text
+    if rule.match_kind == "prefix":
+        return text.startswith(rule.match_text)
+    if rule.match_kind == "contains":
+        return text.contains(rule.match_text)
     return F.lit(False)
 
 
+def lowest_match(text: Column, rules: Mapping[int, Rule]) -> Column:
+    """The lowest number among the numbered rules that match, or null.
+
+    For long lists: the prefixes of one length become a single lookup, and so do the exact texts.
+    """
+    lookups: dict[int | None, dict[str, int]] = defaultdict(dict)
+    found = [F.lit(None).cast("long")]
+    for number, rule in sorted(rules.items()):
+        if rule.match_kind in ("equals", "prefix"):
+            length = len(rule.match_text) if rule.match_kind == "prefix" else None
+            lookups[length].setdefault(rule.match_text, number)
+        else:
+            found.append(F.when(matches(text, rule), number))
+    for length, numbers in lookups.items():
+        table = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))
+        found.append(table[text if length is None else text.substr(1, length)])
+    return F.least(*found) if rules else found[0]
+
+
 def categorize(text: Column, rules: Iterable[Rule] = DEFAULT_RULES) -> Column:
     """The category of the first rule that matches, or ``other``."""
-    outcomes = [
-        F.when(matches(text, rule.match_kind, rule.match_text), rule.category) for rule in rules
-    ]
+    outcomes = [F.when(matches(text, rule), rule.category) for rule in rules]
     return F.coalesce(*outcomes, F.lit(UNMATCHED))
 
 

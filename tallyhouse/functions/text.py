@@ -29,8 +29,11 @@ def opening_words(text: Column) -> Column:
 
 def merchant_name(counterparty: Column) -> Column:
     """A shop's name without case, extra spaces or a trailing branch number; null if empty."""
-    tidy = F.trim(F.regexp_replace(F.lower(counterparty), " {2,}", " "))
-    return F.nullif(F.regexp_replace(tidy, r" #\d+\z", ""), F.lit(""))
+    # Most names need neither pattern, and testing for that is far cheaper than applying them.
+    single_spaced = F.when(counterparty.contains("  "), F.regexp_replace(counterparty, " +", " "))
+    tidy = F.trim(single_spaced.otherwise(counterparty))
+    unnumbered = F.when(counterparty.contains(" #"), F.regexp_replace(tidy, r" #\d+\z", ""))
+    return F.when(F.trim(counterparty) != "", F.lower(unnumbered.otherwise(tidy)))
 
 
 def currency_code(currency: Column) -> Column:

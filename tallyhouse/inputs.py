@@ -1,6 +1,9 @@
 """The starting points of the ready-made queries, each built from a folder of input tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.ledger.balances import daily_balances
 from tallyhouse.ledger.transactions import cleanse
@@ -8,7 +11,7 @@ from tallyhouse.pensions import cleansing
 from tallyhouse.pensions.cleansing import CASHFLOW, SNAPSHOT
 from tallyhouse.sources.layers import Lake
 from tallyhouse.sources.scratch import scratch_path
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_table, spread
 
 
 def new_lake(spark: SparkSession) -> Lake:
@@ -17,7 +20,7 @@ def new_lake(spark: SparkSession) -> Lake:
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "statement_lines")
+    return spread(read_table(spark, data_dir, "statement_lines"), "line_id")
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +35,12 @@ def platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "platforms")
 
 
+def named_pension_platforms(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """A platform table from a list of names, for those who keep no such table."""
+    platform = F.explode(F.lit(sorted(set(names)))).alias("platform")
+    return spark.range(1).select(platform, F.lit("pension").alias("asset_class"))
+
+
 def pension_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleansing.pension_platforms(platforms(spark, data_dir))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_between, month_label
 from tallyhouse.functions.money import sum_where, to_pence
+from tallyhouse.functions.text import currency_code
 from tallyhouse.ledger.transactions import LINE_ORDER, dated, is_type
 from tallyhouse.operators.columns import require_columns
 from tallyhouse.operators.ordered import OrderedRows, next_known, previous_known
@@ -77,6 +78,12 @@ def daily_balances(
     )
 
 
+def by_currency(transactions: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:
+    """Daily balances per account and currency; a missing currency counts as ``unknown``."""
+    coded = transactions.withColumn("currency", currency_code(F.col("currency")))
+    return daily_balances(coded, order, keys=["account_id", "currency"])
+
+
 def monthly_balances(daily: DataFrame) -> DataFrame:
     """Roll daily rows up into calendar months."""
     opening, closing = F.min_by("opening_balance", "date"), F.max_by("closing_balance", "date")

@@ -7,6 +7,7 @@ from tallyhouse.functions.dates import DAY, MINUTE, SECOND, micros
 from tallyhouse.functions.money import ratio
 from tallyhouse.functions.text import merchant_name
 from tallyhouse.ledger.transactions import dated, is_type
+from tallyhouse.operators.columns import with_column_once
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.nearest import previous_greater
 from tallyhouse.operators.ordered import OrderedRows, previous_known
@@ -24,7 +25,7 @@ BURST_GAP = 10 * MINUTE
 
 
 def with_merchant(transactions: DataFrame) -> DataFrame:
-    return transactions.withColumn("merchant", merchant_name(F.col("counterparty")))
+    return with_column_once(transactions, "merchant", merchant_name(F.col("counterparty")))
 
 
 def is_card_payment() -> Column:
@@ -32,14 +33,19 @@ def is_card_payment() -> Column:
 
 
 def card_payments(transactions: DataFrame) -> DataFrame:
-    """Card transactions that took money out, with their ``spend`` and ``merchant``."""
-    return with_merchant(transactions.where(is_card_payment())).withColumn("spend", -F.col("amount"))
+    """Card transactions that took money out, with that amount as ``spend``."""
+    return transactions.where(is_card_payment()).withColumn("spend", -F.col("amount"))
+
+
+def shop_payments(transactions: DataFrame) -> DataFrame:
+    """The card payments whose shop is known, with its name as ``merchant``."""
+    return with_merchant(card_payments(transactions)).where(F.isnotnull("merchant"))
 
 
 def top_merchants(transactions: DataFrame, limit: int = 10) -> DataFrame:
     """The shops at which each account spends most, with their share of all its card spend."""
     per_shop = materialize(
-        card_payments(transactions)
+        with_merchant(card_payments(transactions))
         .groupBy("account_id", "merchant")
         .agg(F.count("*").alias("payment_count"), F.sum("spend").alias("total_spend"))
     ).rows
@@ -113,10 +119,8 @@ def unusual_spend(transactions: DataFrame, threshold: int = 10, min_payments: in
 def double_charges(transactions: DataFrame, within_seconds: int = 600) -> DataFrame:
     """Payments that closely follow one of the same amount at the same shop."""
     same_charge = ["account_id", "merchant", "spend"]
-    payments = (
-        card_payments(dated(transactions))
-        .where(F.isnotnull("merchant"))
-        .select("line_id", *same_charge, micros(F.col("datetime")).alias("at"))
+    payments = shop_payments(dated(transactions)).select(
+        "line_id", *same_charge, micros(F.col("datetime")).alias("at")
     )
     gap = F.col("at") - F.col("previous.at")
     return (
@@ -191,14 +195,13 @@ def payment_runs(transactions: DataFrame, known_runs: DataFrame | None = None) -
     sees a bounded number of rows per day.
     """
     pieces = (
-        dated(transactions)
-        .where(is_card_payment())
+        card_payments(dated(transactions))
         .groupBy("account_id", F.floor(micros(F.col("datetime")) / BURST_GAP).alias("slot"))
         .agg(
             F.min("datetime").alias("started_at"),
             F.max("datetime").alias("ended_at"),
             F.count("*").alias("payment_count"),
-            F.sum(-F.col("amount")).alias("total_spend"),
+            F.sum("spend").alias("total_spend"),
         )
         .drop("slot")
     )

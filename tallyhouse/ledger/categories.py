@@ -5,9 +5,10 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.rules import UNMATCHED, matches
+from tallyhouse.functions.rules import UNMATCHED, Rule, lowest_match
 from tallyhouse.functions.text import opening_words, strip
 from tallyhouse.ledger.transactions import is_type
+from tallyhouse.operators.columns import with_column_once
 from tallyhouse.operators.joins import attach
 from tallyhouse.sources.scratch import materialize
 
@@ -20,7 +21,7 @@ def recategorize(
     """Give each transaction the ``category`` of the matching rule with the lowest ``rule_no``.
 
     The rules are compiled into one expression, so matching needs no shuffle. A list longer than
-    ``rules_per_pass`` is fetched and applied in parts, each to the rows still unmatched.
+    ``rules_per_pass`` is fetched and applied in parts.
     """
     text = F.col("text")
     rows = transactions.select(
@@ -30,13 +31,12 @@ def recategorize(
         strip(F.col("description")).alias("text"),
         F.lit(None).cast("long").alias("rule_no"),
     )
-    in_order = rules.select("rule_no", "match_kind", "match_text").orderBy("rule_no")
-    remaining = in_order.toLocalIterator()
-    part = list(islice(remaining, rules_per_pass))
+    listed = rules.select("rule_no", "match_kind", "match_text", "category").toLocalIterator()
+    remaining = ((rule_no, Rule(*rule)) for rule_no, *rule in listed)
+    part = dict(islice(remaining, rules_per_pass))
     while part:
-        outcomes = [F.when(matches(text, kind, literal), rule_no) for rule_no, kind, literal in part]
-        rows = rows.withColumn("rule_no", F.coalesce("rule_no", *outcomes))
-        if part := list(islice(remaining, rules_per_pass)):
+        rows = with_column_once(rows, "rule_no", F.least("rule_no", lowest_match(text, part)))
+        if part := dict(islice(remaining, rules_per_pass)):
             rows = materialize(rows).rows
     return attach(rows, rules.select("rule_no", "category"), ["rule_no"]).select(
         "line_id",

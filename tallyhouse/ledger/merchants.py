@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
-from tallyhouse.ledger.cards import card_payments
+from tallyhouse.ledger.cards import shop_payments
 from tallyhouse.ledger.transactions import dated
 from tallyhouse.operators.components import connected_components, undirected_links
 from tallyhouse.operators.joins import attach
@@ -18,8 +18,7 @@ def frequent_merchants(transactions: DataFrame, min_percent: float = 1) -> DataF
     and no sketch is needed.
     """
     counts = (
-        card_payments(dated(transactions))
-        .where(F.isnotnull("merchant"))
+        shop_payments(dated(transactions))
         .groupBy(month_label("datetime").alias("month"), "merchant")
         .agg(F.count("*").alias("estimated_payments"))
     )
@@ -37,8 +36,7 @@ def name_groups(transactions: DataFrame, min_length: int = 8) -> DataFrame:
     Names shorter than ``min_length`` stay alone, as one edit often makes another real name of them.
     """
     names = materialize(
-        card_payments(transactions)
-        .where(F.isnotnull("merchant"))
+        shop_payments(transactions)
         .groupBy("merchant")
         .agg(F.count("*").alias("payment_count"))
     ).rows

@@ -12,9 +12,10 @@ from tallyhouse.ledger import (
     currency,
     merchants,
     transfers,
+    uploads,
 )
 from tallyhouse.operators.columns import money_as_doubles
-from tallyhouse.sources.statement_files import check_headers
+from tallyhouse.sources.statement_files import check_headers, parse_uploads
 from tallyhouse.sources.tables import read_table
 
 
@@ -23,6 +24,12 @@ def statement_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_headers(read_table(spark, data_dir, "statement_files"))
 
 
+def refused_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads that the bank job would refuse, each with what must be put right."""
+    files = parse_uploads(read_table(spark, data_dir, "statement_files"))
+    return uploads.refused(uploads.file_outcomes(files))
+
+
 def statement_line_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's place in its statement's booking order, allowing for newest-first exports."""
     return audits.booking_order(inputs.lines(spark, data_dir))
@@ -76,6 +83,11 @@ def uncategorized_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.uncategorized_patterns(inputs.transactions(spark, data_dir))
 
 
+def daily_balances_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily balances kept apart by currency, for accounts that hold more than one."""
+    return money_as_doubles(balances.by_currency(inputs.transactions(spark, data_dir)))
+
+
 def monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's balances and flows by calendar month."""
     return money_as_doubles(balances.monthly_balances(inputs.daily(spark, data_dir)))

@@ -69,7 +69,8 @@ def cleanse(
     """
     lines = require_columns(lines, (*order, *LINE_COLUMNS), "statement lines")
     readable = typed_lines(lines, rules).where(~F.col("malformed_time")).drop("malformed_time")
-    return first_per_key(readable, IDENTITY, order)
+    # The type follows from the description. As a key, it lets later filters run before the shuffle.
+    return first_per_key(readable, (*IDENTITY, "transaction_type"), order)
 
 
 def dated(transactions: DataFrame) -> DataFrame:

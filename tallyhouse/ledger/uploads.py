@@ -27,7 +27,12 @@ class ScreenedFiles:
 
     @property
     def refused(self) -> DataFrame:
-        return self.outcomes.where(F.col("status") != LOADED).select(*FILE, "status", "reason")
+        return refused(self.outcomes)
+
+
+def refused(outcomes: DataFrame) -> DataFrame:
+    """The files that were not loaded, with their reasons."""
+    return outcomes.where(F.col("status") != LOADED).select(*FILE, "status", "reason")
 
 
 def screen(parsed_files: DataFrame) -> ScreenedFiles:
@@ -37,13 +42,13 @@ def screen(parsed_files: DataFrame) -> ScreenedFiles:
     outcomes = materialize(
         file_outcomes(rows), refused=F.count_if(is_refused), records=F.sum("records_loaded")
     )
-    refused_ids = outcomes.rows.where(is_refused).select(*FILE)
+    accepted = attach(data_records(rows), refused(outcomes.rows), FILE, "anti")
     counts = {
         "files": outcomes.count,
         "files_refused": outcomes.metrics["refused"],
         "records_accepted": outcomes.metrics["records"] or 0,
     }
-    return ScreenedFiles(outcomes.rows, attach(data_records(rows), refused_ids, FILE, "anti"), counts)
+    return ScreenedFiles(outcomes.rows, accepted, counts)
 
 
 def file_outcomes(parsed_files: DataFrame) -> DataFrame:

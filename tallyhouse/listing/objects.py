@@ -3,25 +3,36 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.columns import with_column_once
+
 LAYERS = ("raw", "cleansed", "staging")
 
-_VERSIONED = r"(?s)^(.*)/([^/]+)_(\d{8}_\d{6})\.csv\z"
-_IN_LAYER = rf"(?s)^(.*)/({'|'.join(LAYERS)})/[^/]*\z"
-_RAW_STATEMENT = r"/raw/statement_[^/]*\.csv\z"
-_DATED_STATEMENT = r"(?s)^(.*/raw)/statement_[^/]*_(\d{4}-\d\d-\d\d)_(\d{4}-\d\d-\d\d)\.csv\z"
+_STAMPED_ENDING = r"(?s)._\d{8}_\d{6}\.csv"
+_DATED_STATEMENT = r"(?s)^statement_.*_\d{4}-\d\d-\d\d_\d{4}-\d\d-\d\d\.csv\z"
+
+
+def _split_path(rows: DataFrame, path: str, parent: str, name: str) -> DataFrame:
+    """Split ``path`` at its last slash into two columns; rows without a slash are left out."""
+    return (
+        rows.where(F.col(path).contains("/"))
+        .withColumn(name, F.substring_index(path, "/", -1))
+        .withColumn(parent, F.left(path, F.length(path) - F.length(name) - 1))
+    )
 
 
-def _with_key_parts(objects: DataFrame, pattern: str, *names: str) -> DataFrame:
-    """The objects whose key matches, with the pattern's groups as columns."""
-    key = F.col("object_key")
-    parts = {name: F.regexp_extract(key, pattern, group) for group, name in enumerate(names, 1)}
-    return objects.where(key.rlike(pattern)).withColumns(parts)
+def _files(objects: DataFrame) -> DataFrame:
+    """Add ``folder`` and ``file``, and for a ``dataset_YYYYMMDD_HHMMSS.csv`` file its ``stamp``."""
+    file = F.col("file")
+    stamp = F.when(file.substr(-21, 21).rlike(_STAMPED_ENDING), file.substr(-19, 15))
+    return with_column_once(_split_path(objects, "object_key", "folder", "file"), "stamp", stamp)
 
 
 def latest_versions(objects: DataFrame) -> DataFrame:
     """The greatest stamp of every ``folder/dataset_stamp.csv``, and the bytes in older versions."""
     return (
-        _with_key_parts(objects, _VERSIONED, "folder", "dataset", "stamp")
+        _files(objects)
+        .where(F.isnotnull("stamp"))
+        .withColumn("dataset", F.left("file", F.length("file") - len("_YYYYMMDD_HHMMSS.csv")))
         .groupBy("holder_id", "folder", "dataset")
         .agg(
             F.max("stamp").alias("version"),
@@ -37,11 +48,10 @@ def stale_layers(objects: DataFrame) -> DataFrame:
 
     An uploaded statement has no stamp in its name, so its modification time stands in for one.
     """
-    key = F.col("object_key")
+    file = F.col("file")
+    is_upload = (F.col("layer") == "raw") & file.startswith("statement_") & file.endswith(".csv")
     modified = F.translate(F.substring(F.col("modified_at").cast("string"), 1, 19), " -:", "_")
-    version = F.when(key.rlike(_VERSIONED), F.substring(key, -19, 15)).when(
-        key.rlike(_RAW_STATEMENT), modified
-    )
+    version = F.coalesce("stamp", F.when(is_upload, modified))
 
     def newest(layer: str) -> Column:
         return F.max(F.when(F.col("layer") == layer, F.col("version")))
@@ -56,7 +66,8 @@ def stale_layers(objects: DataFrame) -> DataFrame:
     )
     versions = [f"{layer}_version" for layer in LAYERS]
     return (
-        _with_key_parts(objects, _IN_LAYER, "root", "layer")
+        _split_path(_files(objects), "folder", "root", "layer")
+        .where(F.col("layer").isin(*LAYERS))
         .withColumn("version", version)
         .groupBy("holder_id", "root")
         .agg(*[newest(layer).alias(f"{layer}_version") for layer in LAYERS], status.alias("status"))
@@ -66,15 +77,18 @@ def stale_layers(objects: DataFrame) -> DataFrame:
 
 def statement_gaps(objects: DataFrame) -> DataFrame:
     """The runs of days, between a raw folder's first and last statements, that none covers."""
-    first, last, covered = F.col("first"), F.col("last"), F.col("covered_until")
+    file, first, last, covered = map(F.col, ("file", "first", "last", "covered_until"))
+    statements = objects.where(F.col("object_key").contains("/raw/statement_"))
     earlier = (
         Window.partitionBy("holder_id", "folder")
         .orderBy(first)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        _with_key_parts(objects, _DATED_STATEMENT, "folder", "first", "last")
-        .withColumns({"first": first.try_cast("date"), "last": last.try_cast("date")})
+        _split_path(statements, "object_key", "folder", "file")
+        .where(F.col("folder").endswith("/raw") & file.rlike(_DATED_STATEMENT))
+        .withColumn("first", file.substr(-25, 10).try_cast("date"))
+        .withColumn("last", file.substr(-14, 10).try_cast("date"))
         .groupBy("holder_id", "folder", first)
         .agg(F.max(last).alias("last"))
         .where(first <= last)

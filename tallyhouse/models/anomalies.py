@@ -13,21 +13,39 @@ from tallyhouse.ledger.cards import with_merchant
 from tallyhouse.operators.joins import attach
 from tallyhouse.sources.scratch import materialize
 
-# The habits of all accounts weigh as much as this many of an account's own transactions.
-PRIOR_WEIGHT = 5
+# The habits of all accounts weigh as much as this many of an account's own transactions. Of 5, 20
+# and 50, this predicted left-out hours best.
+PRIOR_WEIGHT = 20
 
 # Sizes follow a Student's t on a log scale, with a floor under the spread for fixed amounts.
 _DEGREES_OF_FREEDOM = 8
 _MIN_VARIANCE = 0.05
 
+# A counterparty with at least this share of an account's transactions is no surprise at all.
+_REGULAR_SHARE = 0.02
+
 SURPRISES = ("amount", "time", "counterparty")
 
 
 def score_transactions(transactions: DataFrame) -> DataFrame:
-    """Each transaction's three surprises, their sum ``score``, and the ``main_reason`` for it.
+    """Each transaction's three surprises, its overall ``score``, and the ``main_reason`` for it.
 
-    What a transaction lacks, such as a time, adds no surprise.
+    The score adds up the surprises, each in multiples of its mean over all transactions, so that
+    the commonest kind does not drown the others. What a transaction lacks adds no surprise.
     """
+    surprises = {reason: F.col(f"{reason}_surprise") for reason in SURPRISES}
+    means = {reason: F.round(F.avg(surprise), 3) for reason, surprise in surprises.items()}
+    judged = materialize(_surprises(transactions), **means)
+    parts = [
+        F.struct((surprise / (judged.metrics[reason] or 1)).alias("size"), F.lit(reason).alias("why"))
+        for reason, surprise in surprises.items()
+    ]
+    return judged.rows.withColumns(
+        {"score": sum(part["size"] for part in parts), "main_reason": F.greatest(*parts)["why"]}
+    )
+
+
+def _surprises(transactions: DataFrame) -> DataFrame:
     rows = materialize(
         with_merchant(transactions).select(
             "line_id",
@@ -48,22 +66,19 @@ def score_transactions(transactions: DataFrame) -> DataFrame:
             F.sum(F.col("size") * F.col("size")).alias("squares"),
         )
     ).rows
-    dealings = rows.groupBy(*habit, "merchant").agg(F.count("*").alias("dealings"))
+    shop = ["transaction_type", "merchant"]
+    dealings = rows.groupBy("account_id", *shop).agg(F.count("*").alias("own_dealings"))
+    popularity = dealings.groupBy(*shop).agg(F.sum("own_dealings").alias("all_dealings"))
 
-    judged = attach(rows, dealings, [*habit, "merchant"])
+    judged = attach(rows, attach(dealings, popularity, shop), ["account_id", *shop])
     judged = attach(judged, _profiles(hourly, habit, "own"), habit)
     judged = attach(judged, _profiles(hourly, ["transaction_type"], "all"), ["transaction_type"])
-    surprises = dict(zip(SURPRISES, (_size_surprise(), _hour_surprise(), _counterparty_surprise())))
-    columns = [F.col(f"{name}_surprise") for name in SURPRISES]
-    reasons = [F.struct(column.alias("surprise"), F.lit(name).alias("name")) for name, column in zip(SURPRISES, columns)]
-    return judged.withColumns(
-        {f"{name}_surprise": or_zero(surprise) for name, surprise in surprises.items()}
-    ).select(
+    return judged.select(
         "line_id",
         "account_id",
-        *columns,
-        sum(columns).alias("score"),
-        F.greatest(*reasons)["name"].alias("main_reason"),
+        or_zero(_size_surprise()).alias("amount_surprise"),
+        or_zero(_hour_surprise()).alias("time_surprise"),
+        or_zero(_counterparty_surprise()).alias("counterparty_surprise"),
     )
 
 
@@ -88,15 +103,20 @@ def _size_surprise() -> Column:
     return (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p((size - mean) ** 2 / variance / _DEGREES_OF_FREEDOM)
 
 
+def _share(own_count: Column, all_count: Column, among: str) -> Column:
+    """The share of the account's other transactions that have a trait, leaning on everyone's."""
+    usual_share = F.try_divide(all_count, F.col("all")[among])
+    return (own_count - 1 + PRIOR_WEIGHT * usual_share) / (F.col("own")[among] - 1 + PRIOR_WEIGHT)
+
+
 def _hour_surprise() -> Column:
     """How much rarer the hour is for the account than an average hour of the day."""
-    hour, own, everyone = F.col("hour"), F.col("own"), F.col("all")
-    usual_share = F.try_divide(F.get(everyone.hours, hour), everyone.timed)
-    share = (F.get(own.hours, hour) - 1 + PRIOR_WEIGHT * usual_share) / (own.timed - 1 + PRIOR_WEIGHT)
+    hour = F.col("hour")
+    share = _share(F.get("own.hours", hour), F.get("all.hours", hour), among="timed")
     return F.greatest(-F.log(24 * share), F.lit(0.0))
 
 
 def _counterparty_surprise() -> Column:
-    """Half the log rarity of the counterparty for the account, as new shops are commonplace."""
-    rarity = F.col("own.named") / F.col("dealings")
-    return F.when(F.isnotnull("merchant"), F.log(rarity) / 2)
+    """How much rarer the counterparty is for the account than one of its regular ones."""
+    share = _share(F.col("own_dealings"), F.col("all_dealings"), among="named")
+    return F.when(F.isnotnull("merchant"), F.greatest(-F.log(share / _REGULAR_SHARE), F.lit(0.0)))

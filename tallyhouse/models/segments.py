@@ -23,7 +23,9 @@ def segment_accounts(transactions: DataFrame, segments: int = 5) -> DataFrame:
         (F.count_if(is_type(name)) / F.count("*")).alias(share) for name, share in zip(TYPES, SHARES)
     ]
     accounts = materialize(transactions.groupBy("account_id").agg(*shares))
-    if accounts.count == 0:
+    # Spark's k-means fails when asked for more segments than there are distinct points.
+    segments = accounts.rows.select(SHARES).distinct().limit(segments).count()
+    if segments < 2:
         return accounts.rows.withColumn("segment", F.lit(0))
 
     assembler = VectorAssembler(inputCols=SHARES, outputCol="features")

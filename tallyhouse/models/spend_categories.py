@@ -7,7 +7,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.ledger.cards import card_payments
+from tallyhouse.ledger.cards import card_payments, with_merchant
 from tallyhouse.operators.selection import first_per_key
 from tallyhouse.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ def predict_categories(
     role = F.when(F.isnull("tag"), "untagged").when(F.to_date("datetime") < test_from, "train")
     is_train = F.col("role") == "train"
     payments = materialize(
-        card_payments(transactions)
+        with_merchant(card_payments(transactions))
         .join(tags, "line_id", "left")
         .withColumns({"role": role.otherwise("test"), "shop": _shop_text()})
         .select("line_id", "account_id", "tag", "role", "shop", "spend"),

@@ -8,8 +8,9 @@ from tallyhouse.operators.ordered import Scan, forward_fill, next_known
 
 
 def anchor(timestamp: Column, value: Column) -> Column:
-    """A known point as a struct of ``time`` and ``value``; null where the value is unknown."""
-    return F.when(value.isNotNull(), F.struct(timestamp.alias("time"), value.alias("value")))
+    """A known point as a struct of ``time``, its ``micros`` and ``value``; null if unknown."""
+    point = F.struct(timestamp.alias("time"), micros(timestamp).alias("micros"), value.alias("value"))
+    return F.when(value.isNotNull(), point)
 
 
 def surrounding_anchors(timestamp: Column, value: Column) -> dict[str, Scan]:
@@ -24,7 +25,6 @@ def interpolate(timestamp: Column, before: Column, after: Column) -> Column:
     Without a later anchor the earlier value holds, and without an earlier one the result is null.
     Only the drift from the earlier value is inexact, so known and held values stay exact.
     """
-    start = micros(before["time"])
-    elapsed = (micros(timestamp) - start) / (micros(after["time"]) - start)
+    elapsed = (micros(timestamp) - before["micros"]) / (after["micros"] - before["micros"])
     drift = ((after["value"] - before["value"]).cast("double") * elapsed).cast("decimal(28,12)")
     return before["value"] + F.coalesce(drift, F.lit(0))

@@ -3,6 +3,7 @@
 from bisect import bisect_left
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ def previous_greater(
 ) -> DataFrame:
     """For each probe row, the latest earlier non-probe row of its key with a greater ``size``.
 
-    ``size`` is a non-null integer, and ``label`` an integer array that identifies a row and sorts
-    in row order. The result has the labels ``probe`` and ``match``; unmatched probes are absent.
+    ``size`` is a non-null integer, and ``label`` a fixed-length integer array that identifies a
+    row and sorts in row order. The result has the labels ``probe`` and ``match`` of each match.
 
     Each slice is walked once, keeping only the rows that no later row outgrows. A hot key's probe
     also visits the end of the latest earlier slice that holds anything greater.
@@ -64,7 +65,9 @@ def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     negated_sizes, labels = [], []
     for batch in batches:
         probes, matches = [], []
-        for opens, is_probe, size, label in zip(*batch.to_pydict().values()):
+        opening, probing, sizes = (np.asarray(column).tolist() for column in batch.columns[:3])
+        row_labels = np.asarray(batch["_label"].flatten()).reshape(len(batch), -1).tolist()
+        for opens, is_probe, size, label in zip(opening, probing, sizes, row_labels):
             if opens:
                 negated_sizes, labels = [], []
             greater = bisect_left(negated_sizes, -size)

@@ -61,10 +61,9 @@ def _solve(
             .groupBy(*ordered.slice_keys)
             .agg(*[F.max_by(parameter, "_position").alias(parameter) for parameter in _PARAMETERS])
         )
+        by_slice = Window.partitionBy(*ordered.keys).orderBy(SLICE)
         starts = _compose(whole_slices, ordered.keys, [SLICE], family).select(
-            *ordered.keys,
-            (F.col(SLICE) + 1).alias(SLICE),
-            family.apply(a, b, start).alias("_start"),
+            *ordered.slice_keys, F.lag(family.apply(a, b, start)).over(by_slice).alias("_start")
         )
         rows = attach(rows, F.broadcast(starts), ordered.slice_keys)
         start = F.coalesce("_start", start)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.columns import with_column_once
 from tallyhouse.operators.joins import attach
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.storage import Written
@@ -17,13 +18,13 @@ from tallyhouse.sources.storage import Written
 SLICE = "_slice"
 
 MIN_SLICE_ROWS_SETTING = "spark.tallyhouse.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
+DEFAULT_MIN_SLICE_ROWS = 25_000
 
 # Slices grow with the data so that there are never more cuts than this. It bounds every table
 # that has one row per slice, and those are the only ones this package broadcasts by force.
 MAX_CUTS = 100_000
 
-_SLICES_PER_SHUFFLE_PARTITION = 4
+_SLICES_PER_SHUFFLE_PARTITION = 8
 _SAMPLES_PER_SLICE = 16
 
 
@@ -76,11 +77,13 @@ def _number_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Written
 ) -> DataFrame:
     """Count the cuts at or before each row, by a binary search unrolled into projections."""
-    rows = attach(rows, F.broadcast(cuts.rows), keys)
-    rows = rows.withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
-    passed, position = F.col(SLICE), F.struct(*order)
+    rows = attach(rows, F.broadcast(cuts.rows), keys).withColumns(
+        {SLICE: F.when(F.isnotnull("_cuts"), 0), "_at": F.struct(*order)}
+    )
+    passed = F.col(SLICE)
     for power in reversed(range(cuts.metrics["most"].bit_length())):
         further = passed + 2**power
-        reached = F.get("_cuts", further - 1) <= position
+        reached = F.get("_cuts", further - 1) <= F.col("_at")
         rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(passed))
-    return rows.drop("_cuts")
+    # A filter on the slice must not be pushed through the steps: it would triple in size at each.
+    return with_column_once(rows.drop("_cuts", "_at"), SLICE, passed)

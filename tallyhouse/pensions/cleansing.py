@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import currency_amount, is_malformed, worksheet_time
+from tallyhouse.functions.text import slug
 from tallyhouse.operators.columns import require_columns, with_column_once
 from tallyhouse.operators.selection import latest_per_key
 
@@ -47,6 +48,11 @@ def on_platforms(rows: DataFrame, allowed: DataFrame) -> DataFrame:
     return rows.join(allowed, "platform", "semi")
 
 
+def with_slug(rows: DataFrame) -> DataFrame:
+    """Add ``platform_slug``, the name under which a platform's output is stored."""
+    return rows.withColumn("platform_slug", slug(F.col("platform")))
+
+
 def typed_rows(rows: DataFrame) -> DataFrame:
     """Add ``timestamp``, ``value`` and ``malformed_time``. Blank or bad values go null."""
     text = F.col("time_text")

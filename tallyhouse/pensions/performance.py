@@ -93,9 +93,11 @@ def performance(cleansed: DataFrame, keys: Sequence[str] = POT) -> DataFrame:
     invested, actual, imputed = F.col("cash_invested"), F.col("valuation"), F.col("imputed")
 
     def gains(value: Column, prefix: str) -> list[Column]:
+        # Nine places shed the binary noise that would tip an exact tie either way.
+        share = percentage(value - invested, invested).cast("decimal(38,9)")
         return [
             to_pence(value - invested).alias(f"{prefix}_absolute"),
-            F.bround(percentage(value - invested, invested), 2).alias(f"{prefix}_percentage"),
+            F.bround(share, 2).cast("double").alias(f"{prefix}_percentage"),
         ]
 
     return (

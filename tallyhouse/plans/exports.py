@@ -4,7 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.ledger.balances import DAILY_SCHEMA
 from tallyhouse.ledger.transactions import LINE_ORDER, chronological
+from tallyhouse.pensions.cleansing import POT, with_slug
+from tallyhouse.pensions.performance import PERFORMANCE_SCHEMA
 from tallyhouse.sources.csv_tables import read_csv, write_csv
 from tallyhouse.sources.scratch import scratch_scope
 
@@ -23,6 +26,24 @@ def export_transactions(
         write_csv(numbered.sortWithinPartitions("account_id", "position"), folder)
 
 
+def export_daily_balances(daily: DataFrame, folder: str) -> None:
+    """Write daily balances to a new folder, by account and date across the files."""
+    write_csv(daily.orderBy("account_id", "date"), folder)
+
+
+def export_performance(performance: DataFrame, folder: str) -> None:
+    """Write performance to a new folder, with a subfolder per platform slug, in time order."""
+    in_order = with_slug(performance).orderBy("platform_slug", *POT, "timestamp")
+    write_csv(in_order, folder, partition_by=["platform_slug"])
+
+
 def read_exported_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an export back with its types."""
     return read_csv(spark, folder, EXPORTED_TRANSACTIONS)
+
+
+def read_exported_daily_balances(spark: SparkSession, folder: str) -> DataFrame:
+    return read_csv(spark, folder, DAILY_SCHEMA)
+
+
+def read_exported_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return read_csv(spark, folder, PERFORMANCE_SCHEMA, recursiveFileLookup=True)

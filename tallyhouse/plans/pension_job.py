@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MalformedDataError, NoVersionError
-from tallyhouse.functions.text import slug
 from tallyhouse.operators.columns import empty_table
 from tallyhouse.operators.joins import attach
 from tallyhouse.pensions import audits, cleansing, revisions, workbooks
-from tallyhouse.pensions.cleansing import CASHFLOW, POT, SNAPSHOT
+from tallyhouse.pensions.cleansing import CASHFLOW, POT, SNAPSHOT, with_slug
 from tallyhouse.pensions.performance import PERFORMANCE_SCHEMA, performance
 from tallyhouse.sources.layers import DEFAULT_ENVIRONMENT, Lake, Layer, Version, fresh_stamp
 from tallyhouse.sources.scratch import scratch_scope
@@ -121,7 +120,7 @@ class PensionJob:
             version.write(SKIPPED_POTS, coverage.where(is_skipped))
             written = version.write(
                 PERFORMANCE,
-                _with_slug(performance(cleansed)),
+                with_slug(performance(cleansed)),
                 partition_by=["platform_slug"],
                 platforms=F.collect_set("platform"),
             )
@@ -130,7 +129,7 @@ class PensionJob:
 
     def latest_performance(self) -> DataFrame:
         """Each platform's newest staged series. One without any is warned of and left out."""
-        awaited = dict(_with_slug(self.allowed).collect())
+        awaited = dict(with_slug(self.allowed).collect())
         parts = [empty_table(self.spark, PERFORMANCE_SCHEMA)]
         for version in self.staging.newest_first():
             held = version.metrics.get(PERFORMANCE, {}).get("platforms", [])
@@ -156,7 +155,7 @@ class PensionJob:
         with scratch_scope(), self.staging.publish(stamp) as version:
             runs = revisions.performance_by_run(raw, self.allowed)
             version.write(LATEST_RUNS, runs.groupBy(*POT).agg(F.max("version").alias("version")))
-            rows = _with_slug(runs).withColumn("run", F.col("version"))
+            rows = with_slug(runs).withColumn("run", F.col("version"))
             version.write(PAST_RUNS, rows.hint("rebalance", *folders), partition_by=folders)
         log.info("backfilled version %s: %s", version.stamp, version.metrics)
         return version
@@ -164,10 +163,8 @@ class PensionJob:
     def latest_backfilled(self) -> DataFrame:
         """Each pot's series from the newest run that staged it, which may not be the last run."""
         version = self.staging.latest(PAST_RUNS)
-        newest = version.read(LATEST_RUNS)
-        return _with_slug(attach(version.read(PAST_RUNS), newest, [*POT, "version"], "semi")).drop(
-            "run"
-        )
+        newest = attach(version.read(PAST_RUNS), version.read(LATEST_RUNS), [*POT, "version"], "semi")
+        return with_slug(newest).drop("run")
 
     def _write_sides(self, version: Version, cleansed: DataFrame) -> None:
         for side, dataset in CLEANSED_DATASETS.items():
@@ -175,10 +172,6 @@ class PensionJob:
             log.info("cleansed %d rows into %s", written.count, dataset)
 
 
-def _with_slug(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("platform_slug", slug(F.col("platform")))
-
-
 def read_latest_sides(layer: Layer, datasets: Mapping[str, str]) -> DataFrame:
     """Stack the latest version of each side's dataset; the two are resolved independently."""
     return cleansing.stack_sides(

@@ -77,6 +77,13 @@ def transactions_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_doubles(exports.read_exported_transactions(spark, folder))
 
 
+def daily_balances_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged daily balances, exported as CSV files and read back with their types."""
+    folder = inputs.new_lake(spark).path("exports", DAILY_BALANCES)
+    exports.export_daily_balances(_staged_balances(spark, data_dir), folder)
+    return money_as_doubles(exports.read_exported_daily_balances(spark, folder))
+
+
 def ledger_versioned_publish(
     spark: SparkSession,
     data_dir: str,
@@ -156,6 +163,13 @@ def performance_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_doubles(pension_dashboard.performance_series(staged))
 
 
+def performance_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged performance, exported as CSV files per platform and read back with its types."""
+    folder = inputs.new_lake(spark).path("exports", pension_job.PERFORMANCE)
+    exports.export_performance(_staged_performance(spark, data_dir), folder)
+    return money_as_doubles(exports.read_exported_performance(spark, folder))
+
+
 def performance_publish_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pot's newest published series, after backfilling every past run."""
     job = _new_pension_job(spark, data_dir)

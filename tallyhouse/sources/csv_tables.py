@@ -4,6 +4,8 @@ The dialect is the common one, with doubled quotes, and it keeps padding and mic
 Spark's defaults drop. Further options are passed on to Spark's reader or writer.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -25,9 +27,10 @@ _DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, path: str, **options) -> None:
-    """Write to a new folder, keeping the order of the rows within each partition."""
-    rows.write.options(**{**_DIALECT, "maxRecordsPerFile": ROWS_PER_FILE, **options}).csv(path)
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options) -> None:
+    """Write to a new folder. Rows sorted by ``partition_by`` first keep their order in the files."""
+    writer = rows.write.options(**{**_DIALECT, "maxRecordsPerFile": ROWS_PER_FILE, **options})
+    writer.partitionBy(*partition_by).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:

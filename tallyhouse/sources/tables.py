@@ -22,3 +22,13 @@ PENSION_CASHFLOWS = (
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out a table that has fewer splits than there are cores, so that all help to parse it.
+
+    A larger table is returned as it is, and so is one of a single split, which is too small to
+    repay the shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if 1 < rows.rdd.getNumPartitions() <= cores // 2 else rows

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.sources.storage import Folder
 
 
 def watch_table(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
     """A stream of the rows of the Parquet files that arrive in a folder."""
+    Folder(spark, folder).create()
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 

@@ -1,6 +1,7 @@
 """From raw statement lines to typed, categorised, de-duplicated transactions."""
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,11 +39,16 @@ FILE_ORDER = ("file_id", "record_no")
 UNDATED_MONTH = 999_999
 
 
+@cache
+def _parsed(name: str) -> Column:
+    """A text column's parsed value. Building the expression is slow enough to do it only once."""
+    return (statement_time if name == "date_time" else number)(F.col(name))
+
+
 def with_parsed_time(lines: DataFrame) -> DataFrame:
     """Add ``datetime``, and ``malformed_time`` for text that is neither blank nor a time."""
-    text = F.col("date_time")
-    parsed = with_column_once(lines, "datetime", statement_time(text))
-    return parsed.withColumn("malformed_time", is_malformed(text, F.col("datetime")))
+    parsed = with_column_once(lines, "datetime", _parsed("date_time"))
+    return parsed.withColumn("malformed_time", is_malformed(F.col("date_time"), F.col("datetime")))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -55,7 +61,7 @@ def typed_lines(lines: DataFrame, rules: Iterable[Rule] = DEFAULT_RULES) -> Data
     lines = require_columns(lines, LINE_COLUMNS, "statement lines")
     stripped = lines.withColumn("_stripped", strip(F.col("description")))
     typed = with_column_once(stripped, "transaction_type", categorize(F.col("_stripped"), rules))
-    numbers = {name: number(F.col(name)) for name in ("amount", "running_balance")}
+    numbers = {name: _parsed(name) for name in ("amount", "running_balance")}
     return with_parsed_time(typed).withColumns(numbers).drop("_stripped", "date_time")
 
 

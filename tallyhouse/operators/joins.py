@@ -5,6 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many rows of a few fixed-width columns make a hash table of some 100 MB.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
+    """Mark a table of fixed-width columns for broadcast if its row count, ``at_most``, allows it.
+
+    The other side of the join is then never shuffled. A longer table is joined by shuffle.
+    """
+    return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys
+
 
 def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table with at most one row per key. Null keys equal each other.

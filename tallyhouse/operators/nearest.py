@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.columns import with_column_once
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordered import OrderedRows
 from tallyhouse.operators.slicing import SLICE
+from tallyhouse.sources.scratch import materialize
 
 
 def previous_greater(
@@ -42,23 +44,37 @@ def previous_greater(
 
 
 def _visits_to_earlier_slices(rows: DataFrame, ordered: OrderedRows) -> DataFrame:
+    """Copy each hot probe to the latest earlier slice with a greater size, found by bisection.
+
+    For every slice, ``peak_k`` is the greatest size in the 2^k slices that end with it. From the
+    slice before its own, a probe leaps back over every such stretch that holds nothing greater.
+    """
     hot = rows.where(F.col(SLICE).isNotNull())
-    peaks = (
-        hot.where(~F.col("_probe"))
-        .groupBy(*ordered.slice_keys)
-        .agg(F.max("_size").alias("peak"))
-        .groupBy(*ordered.keys)
-        .agg(F.collect_list(F.struct(F.col(SLICE).alias("slice"), "peak")).alias("_peaks"))
+    powers = range(ordered.cut_count.bit_length())
+    by_slice = Window.partitionBy(*ordered.keys).orderBy(SLICE)
+    slices = (
+        hot.groupBy(*ordered.slice_keys)
+        .agg(F.max(F.when(~F.col("_probe"), F.col("_size"))).alias("peak_0"))
+        .withColumn("_place", F.row_number().over(by_slice) - 2)
     )
-    holding_greater = F.filter(
-        "_peaks", lambda other: (other.slice < F.col(SLICE)) & (other.peak > F.col("_size"))
-    )
-    return (
-        attach(hot.where("_probe"), F.broadcast(peaks), ordered.keys, "inner")
-        .withColumn(SLICE, F.array_max(holding_greater)["slice"])
-        .where(F.col(SLICE).isNotNull())
-        .drop("_peaks")
+    for power in powers[:-1]:
+        peak = F.col(f"peak_{power}")
+        longer = F.greatest(peak, F.lag(peak, 2**power).over(by_slice))
+        slices = slices.withColumn(f"peak_{power + 1}", longer)
+    slices = materialize(slices).rows
+    peaks = F.sort_array(F.collect_list(F.struct(SLICE, *[f"peak_{power}" for power in powers])))
+
+    probes = hot.where("_probe")
+    probes = attach(probes, F.broadcast(slices[[*ordered.slice_keys, "_place"]]), ordered.slice_keys)
+    probes = attach(
+        probes, F.broadcast(slices.groupBy(*ordered.keys).agg(peaks.alias("_peaks"))), ordered.keys
     )
+    place = F.col("_place")
+    for power in reversed(powers):
+        holds_greater = F.get("_peaks", place)[f"peak_{power}"] > F.col("_size")
+        probes = probes.withColumn("_place", F.when(holds_greater, place).otherwise(place - 2**power))
+    visits = probes.withColumn(SLICE, F.get("_peaks", place)[SLICE]).select(rows.columns)
+    return with_column_once(visits, SLICE, F.col(SLICE)).where(F.col(SLICE).isNotNull())
 
 
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

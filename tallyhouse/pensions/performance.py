@@ -151,18 +151,11 @@ def combined_series(cleansed: DataFrame) -> DataFrame:
     """
     own = materialize(moments(cleansed)).rows
     holdings = own.groupBy("holder_id").agg(F.collect_set("platform").alias("platforms"))
-    visits = attach(own, holdings, ["holder_id"]).select(
-        "holder_id",
-        F.explode(F.array_remove("platforms", F.col("platform"))).alias("platform"),
-        "timestamp",
-    )
-    every_moment = (
-        own.unionByName(visits, allowMissingColumns=True)
-        .groupBy(*POT, "timestamp")
-        .agg(*[F.max(name).alias(name) for name in ("flow", "valuation", "snapshot_count")])
-    )
+    instants = own.groupBy("holder_id", "timestamp").agg(F.collect_set("platform").alias("present"))
+    absent = F.explode(F.array_except("platforms", "present")).alias("platform")
+    visits = attach(instants, holdings, ["holder_id"]).select("holder_id", absent, "timestamp")
     return (
-        _history(every_moment)
+        _history(own.unionByName(visits, allowMissingColumns=True))
         .groupBy("holder_id", "timestamp")
         .agg(
             F.count("*").alias("pot_count"),

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MalformedDataError, NoVersionError
@@ -26,6 +26,9 @@ MISSING_SHEETS, FAILED_WORKBOOKS, QUARANTINE = "missing_sheets", "failed_workboo
 PERFORMANCE, SKIPPED_POTS = "performance", "skipped_pots"
 PAST_RUNS, LATEST_RUNS = "performance_by_run", "latest_run_by_pot"
 
+# Every holder has runs of their own, so without a limit a backfill would write millions of tiny files.
+MAX_RUN_FOLDERS = 200
+
 
 @dataclass(frozen=True)
 class StagingOutcome:
@@ -143,20 +146,29 @@ class PensionJob:
         return reduce(DataFrame.unionByName, parts)
 
     def backfill(
-        self, snapshots: DataFrame, cashflows: DataFrame, stamp: str | None = None
+        self,
+        snapshots: DataFrame,
+        cashflows: DataFrame,
+        stamp: str | None = None,
+        max_run_folders: int = MAX_RUN_FOLDERS,
     ) -> Version:
-        """Stage what every past run would have staged, split by run and platform slug.
+        """Stage what every past run would have staged, split by run version and platform slug.
 
-        An index of each pot's newest run is written beside it, so that readers of the newest series
-        need not scan the older ones to find it.
+        Beyond ``max_run_folders`` versions, neighbouring ones share a folder and are sorted within
+        it. An index of each pot's newest run is written too, so readers need not search for it.
         """
         raw = cleansing.stack_sides(snapshots, cashflows)
         folders = ["run", "platform_slug"]
         with scratch_scope(), self.staging.publish(stamp) as version:
             runs = revisions.performance_by_run(raw, self.allowed)
             version.write(LATEST_RUNS, runs.groupBy(*POT).agg(F.max("version").alias("version")))
-            rows = with_slug(runs).withColumn("run", F.col("version"))
-            version.write(PAST_RUNS, rows.hint("rebalance", *folders), partition_by=folders)
+            rows = (
+                with_slug(runs)
+                .withColumn("run", _run_folder(raw, max_run_folders))
+                .hint("rebalance", *folders)
+                .sortWithinPartitions(*folders, "version", "holder_id", "timestamp")
+            )
+            version.write(PAST_RUNS, rows, partition_by=folders)
         log.info("backfilled version %s: %s", version.stamp, version.metrics)
         return version
 
@@ -172,6 +184,15 @@ class PensionJob:
             log.info("cleansed %d rows into %s", written.count, dataset)
 
 
+def _run_folder(raw: DataFrame, max_folders: int) -> Column:
+    """A row's ``version`` or, where that would make too many folders, its day, month or year."""
+    lengths = [len(form) for form in ("YYYYMMDD_HHMMSS", "YYYYMMDD", "YYYYMM", "YYYY")]
+    counts = [F.count_distinct(F.substring("version_stamp", 1, length)) for length in lengths]
+    folders = raw.select("version_stamp").distinct().agg(*counts).first()
+    fitting = [length for length, count in zip(lengths, folders) if count <= max_folders]
+    return F.substring("version", 1, max(fitting, default=lengths[-1]))
+
+
 def read_latest_sides(layer: Layer, datasets: Mapping[str, str]) -> DataFrame:
     """Stack the latest version of each side's dataset; the two are resolved independently."""
     return cleansing.stack_sides(

@@ -55,11 +55,7 @@ def land(uploads: DataFrame, folder: str) -> int:
             landed = sum(_write_once(files, root, **upload) for upload in batch.to_pylist())
             yield pa.record_batch({"landed": [landed]})
 
-    counts = (
-        uploads.select(*FILE, "csv_text")
-        .repartition("file_id")
-        .mapInArrow(write_files, "landed bigint")
-    )
+    counts = uploads.select(*FILE, "csv_text").mapInArrow(write_files, "landed bigint")
     return counts.agg(F.sum("landed")).first()[0] or 0
 
 

@@ -3,19 +3,27 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
 class Written:
-    """A table as read back from storage, with the figures gathered while writing it."""
+    """A table in storage, with the figures gathered while writing it."""
 
-    rows: DataFrame
+    spark: SparkSession
+    path: str
+    schema: StructType
     metrics: dict[str, Any]
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
     @property
     def count(self) -> int:
         return self.metrics["rows"]
@@ -29,7 +37,7 @@ def write_parquet(
     named = [aggregate.alias(name) for name, aggregate in metrics.items()]
     observed = rows.observe(observation, F.count(F.lit(1)).alias("rows"), *named)
     observed.write.partitionBy(*partition_by).parquet(path)
-    return Written(rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get)
+    return Written(rows.sparkSession, path, rows.schema, observation.get)
 
 
 class Folder:

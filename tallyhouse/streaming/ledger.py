@@ -4,6 +4,7 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.rules import DEFAULT_RULES, Rule
 from tallyhouse.ledger import transactions
 from tallyhouse.ledger.transactions import IDENTITY, LINE_ORDER, TRANSACTION_COLUMNS
+from tallyhouse.operators.joins import attach, broadcast_if_few
 from tallyhouse.operators.selection import first_per_key
 from tallyhouse.plans.ledger_job import DOMAIN, QUARANTINE
 from tallyhouse.sources.keyed_table import UPDATED, KeyedTable, Scope, step_stamp
 from tallyhouse.sources.layers import Lake, Layer
 from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.storage import Written
 from tallyhouse.streaming import runner
 
 log = logging.getLogger(__name__)
@@ -29,14 +32,21 @@ _STORED_SCHEMA = (
 
 @dataclass(frozen=True)
 class Increment:
-    """What one batch did: its typed ``lines``, their ``months``, and the transactions changed."""
+    """One batch of typed lines, and what it does to the stored transactions."""
 
     step: int
-    lines: DataFrame
-    months: Sequence[int]
-    changed: DataFrame
+    batch: Written
     table: KeyedTable
 
+    @property
+    def months(self) -> list[int]:
+        return self.batch.metrics["months"]
+
+    @cached_property
+    def changed(self) -> DataFrame:
+        """The transactions that the batch inserted or updated."""
+        return self.table.changes(self.step)
+
     @property
     def replaced(self) -> DataFrame:
         """The stored copies that gave way to a repeat with a lower ``line_id``."""
@@ -47,9 +57,17 @@ class Increment:
         offsets = range(-margin, margin + 1)
         return F.col("month").isin({month + offset for month in self.months for offset in offsets})
 
-    def stored(self, scope: Scope) -> DataFrame:
-        """The transactions in ``scope`` as they stand after this batch."""
-        return self.table.read(scope, through=self.step)
+    def narrow(self, keys: DataFrame, on: Sequence[str], how: str = "semi") -> Scope:
+        """A scope that joins to ``keys``, which has at most two rows for each line of the batch.
+
+        Unless the batch is huge, the stored rows are thereby thinned out before any shuffle.
+        """
+        few = broadcast_if_few(keys, at_most=2 * self.batch.count)
+        return lambda rows: attach(rows, few, on, how)
+
+    def stored(self, where: Column, scope: Scope = lambda rows: rows) -> DataFrame:
+        """The stored transactions that meet a condition on their key and lie in ``scope``."""
+        return self.table.read(lambda rows: scope(rows.where(where)), through=self.step)
 
 
 class LedgerView(ABC):
@@ -116,19 +134,19 @@ class LiveLedger:
                 with self._quarantine.publish(step_stamp(step)) as version:
                     version.write("lines", transactions.malformed_lines(lines))
 
-            months = batch.metrics["months"]
-            counts = {"transactions": self._merge_transactions(step, batch.rows, months)}
-            increment = Increment(step, batch.rows, months, self._table.changes(step), self._table)
+            increment = Increment(step, batch, self._table)
+            counts = {"transactions": self._merge_transactions(increment)}
             counts |= {view.name: view.update(increment) for view in self.views}
         log.info("applied batch %d of %d lines: %s", step, batch.count, counts)
         return counts
 
-    def _merge_transactions(
-        self, step: int, lines: DataFrame, months: Sequence[int]
-    ) -> dict[str, int]:
+    def _merge_transactions(self, increment: Increment) -> dict[str, int]:
+        readable = increment.batch.rows.where(~F.col("malformed_time"))
+        instant = ["account_id", "datetime"]
+        at_those_instants = increment.narrow(readable.select(instant).distinct(), instant)
         return self._table.merge(
-            step,
-            first_per_key(lines.where(~F.col("malformed_time")), IDENTITY, LINE_ORDER),
-            against=self._table.read(lambda stored: stored.where(F.col("month").isin(months))),
+            increment.step,
+            first_per_key(readable, IDENTITY, LINE_ORDER),
+            against=increment.stored(increment.in_months(), at_those_instants),
             replace_if=lambda new, old: new.line_id < old.line_id,
         )

@@ -78,7 +78,7 @@ def stream_pension_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(lake: Lake, data_dir: str, name: str, schema: str, unit: str) -> DataFrame:
-    history = tables.read_table(lake.spark, data_dir, name)
+    history = tables.spread(tables.read_table(lake.spark, data_dir, name), unit)
     return runner.replay(history, lake.path("arrivals", name), schema, unit, BATCHES)
 
 

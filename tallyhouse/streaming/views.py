@@ -1,5 +1,7 @@
 """Views of the live ledger. Each recomputes only the part that a batch can have affected."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,13 +10,16 @@ from tallyhouse.ledger import activity, balances, cards, transfers
 from tallyhouse.ledger.transactions import UNDATED_MONTH, dated
 from tallyhouse.ledger.transfers import ROUTE, SETTLEMENT_TIME
 from tallyhouse.operators.joins import attach
+from tallyhouse.sources.keyed_table import Scope
 from tallyhouse.streaming.ledger import Increment, LedgerView
 
 _ACCOUNT = ("account_id",)
 
 
-def _time_spans(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.min("datetime").alias("since"), F.max("datetime").alias("until"))
+def _with_time_span(increment: Increment, changed: DataFrame, keys: Sequence[str]) -> Scope:
+    """Narrow to the keys of ``changed``, adding its first and last times: ``since``, ``until``."""
+    span = F.min("datetime").alias("since"), F.max("datetime").alias("until")
+    return increment.narrow(changed.groupBy(*keys).agg(*span), keys, "inner")
 
 
 def _micros(name: str) -> Column:
@@ -33,21 +38,16 @@ class DailyBalances(LedgerView):
             return dated(rows).withColumn("date", F.to_date("datetime"))
 
         days = with_date(increment.changed).select(*self.key).distinct()
-
-        def on_changed_days(rows: DataFrame) -> DataFrame:
-            return attach(rows, days, self.key, "semi")
-
-        affected = increment.stored(
-            lambda stored: on_changed_days(with_date(stored.where(increment.in_months())))
-        )
-        return self.table.merge(
-            increment.step, balances.daily_balances(affected), against=self.table.read(on_changed_days)
-        )
+        on_those_days = increment.narrow(days, self.key)
+        booked = increment.stored(increment.in_months(), lambda rows: on_those_days(with_date(rows)))
+        known = self.table.read(on_those_days)
+        return self.table.merge(increment.step, balances.daily_balances(booked), against=known)
 
     def with_changes(self, step: int) -> DataFrame:
         """The table after a step, each day marked ``inserted``, ``updated`` or ``unchanged``."""
         changes = self.table.changes(step).select(*self.key, "change")
-        return attach(self.table.read(through=step), changes, self.key).fillna("unchanged", ["change"])
+        marked = attach(self.table.read(through=step), changes, self.key)
+        return marked.fillna("unchanged", ["change"])
 
 
 class CurrentBalances(LedgerView):
@@ -65,19 +65,19 @@ class CurrentBalances(LedgerView):
 
     def update(self, increment: Increment) -> dict[str, int]:
         # A repeat with a lower id can hand the last place to another transaction of that instant.
-        instant = [*_ACCOUNT, "datetime"]
-        newest = dated(increment.changed).groupBy(*_ACCOUNT).agg(F.max("datetime").alias("datetime"))
-        contenders = increment.stored(
-            lambda stored: attach(stored.where(increment.in_months()), newest, instant, "semi")
-        ).select(
+        changed = dated(increment.changed)
+        newest = changed.groupBy(*_ACCOUNT).agg(F.max("datetime").alias("datetime"))
+        at_that_instant = increment.narrow(newest, newest.columns)
+        contenders = increment.stored(increment.in_months(), at_that_instant).select(
             *_ACCOUNT,
             "line_id",
             F.col("datetime").alias("as_of"),
             "running_balance",
             F.lit(True).alias("is_fresh"),
         )
-        loads = increment.lines.groupBy(*_ACCOUNT).agg(F.max("loaded_at").alias("last_loaded_at"))
-        known = self.table.read(lambda stored: attach(stored, loads, _ACCOUNT, "semi"))
+        lines = increment.batch.rows
+        loads = lines.groupBy(*_ACCOUNT).agg(F.max("loaded_at").alias("last_loaded_at"))
+        known = self.table.read(increment.narrow(loads, _ACCOUNT))
         rows = (
             known.unionByName(contenders, allowMissingColumns=True)
             .unionByName(loads, allowMissingColumns=True)
@@ -105,15 +105,11 @@ class OverdraftAlerts(LedgerView):
     key = ("account_id", "line_id")
 
     def update(self, increment: Increment) -> dict[str, int]:
-        spans = _time_spans(dated(increment.changed), _ACCOUNT)
+        with_span = _with_time_span(increment, dated(increment.changed), _ACCOUNT)
         since = F.col("since")
-
-        def with_span(rows: DataFrame) -> DataFrame:
-            return attach(rows, spans, _ACCOUNT, "inner")
-
-        from_first_month = F.col("month") >= min(increment.months, default=UNDATED_MONTH)
         tail = increment.stored(
-            lambda stored: with_span(stored.where(from_first_month)).where(F.col("datetime") >= since)
+            F.col("month") >= min(increment.months, default=UNDATED_MONTH),
+            lambda rows: with_span(rows).where(F.col("datetime") >= since),
         )
         unsettled = with_span(self.table.read(with_span)).where(
             F.isnull("recovered_at") | (F.col("recovered_at") >= since)
@@ -138,11 +134,7 @@ class CardBursts(LedgerView):
 
     def update(self, increment: Increment) -> dict[str, int]:
         payments = dated(increment.changed).where(F.isnull("previous") & cards.is_card_payment())
-        spans = _time_spans(payments, _ACCOUNT)
-
-        def with_span(rows: DataFrame) -> DataFrame:
-            return attach(rows, spans, _ACCOUNT, "inner")
-
+        with_span = _with_time_span(increment, payments, _ACCOUNT)
         in_reach = (
             with_span(self.table.read(with_span))
             .where(_micros("since") - _micros("ended_at") <= cards.BURST_GAP)
@@ -166,17 +158,14 @@ class TransferConfirmations(LedgerView):
 
     def update(self, increment: Increment) -> dict[str, int]:
         changed_legs = transfers.legs(increment.changed).union(transfers.legs(increment.replaced))
-        spans = _time_spans(changed_legs, ROUTE)
+        with_span = _with_time_span(increment, changed_legs, ROUTE)
 
         def near_a_change(rows: DataFrame, time: str, after: int = 0) -> DataFrame:
-            near = _micros(time).between(_micros("since") - SETTLEMENT_TIME, _micros("until") + after)
-            return attach(rows, spans, ROUTE, "inner").where(near).drop("since", "until")
+            earliest, latest = _micros("since") - SETTLEMENT_TIME, _micros("until") + after
+            return with_span(rows).where(_micros(time).between(earliest, latest)).select(rows.columns)
 
-        stored_legs = transfers.legs(
-            increment.stored(
-                lambda stored: stored.where(increment.in_months(margin=1) & transfers.is_transfer())
-            )
-        )
+        nearby_transfers = increment.in_months(margin=1) & transfers.is_transfer()
+        stored_legs = transfers.legs(increment.stored(nearby_transfers))
         confirmed = transfers.confirmations(near_a_change(stored_legs, "datetime", SETTLEMENT_TIME))
         return self.table.merge(
             increment.step,

@@ -155,12 +155,19 @@ def test_malformed_times_are_quarantined_or_fail_a_strict_run(spark, lake, platf
     assert version.metrics["pension_cashflows"] == {"rows": 1}
 
 
-def test_a_backfill_keeps_every_run(spark, lake, platforms):
-    snapshots = copies(spark, ("1", "1/1/2025", "5"), ("3", "1/1/2025", "6"))
-    version = PensionJob(lake, platforms).backfill(snapshots, copies(spark, ("2", "1/1/2025", "4")))
+@pytest.mark.parametrize(
+    "limit, folders", [(3, {"20250102_090000", "20250103_090000"}), (2, {"202501"})]
+)
+def test_a_backfill_keeps_every_run(spark, lake, platforms, limit, folders):
+    first, second, third = (f"2025010{day}_090000" for day in (1, 2, 3))
+    snapshots = copies(spark, (first, "1/1/2025", "5"), (third, "1/1/2025", "6"))
+    cashflows = copies(spark, (second, "1/1/2025", "4"))
+    version = PensionJob(lake, platforms).backfill(snapshots, cashflows, max_run_folders=limit)
     runs = version.read(pension_job.PAST_RUNS)
-    assert tuples(runs, "version", "pension_value") == [("2", 5), ("3", 6)]
-    assert all("/platform_slug=alpha_fund/" in file for file in runs.inputFiles())
+    assert tuples(runs, "version", "pension_value") == [(second, 5), (third, 6)]
+    assert {"/".join(file.split("/")[-3:-1]) for file in runs.inputFiles()} == {
+        f"run={folder}/platform_slug=alpha_fund" for folder in folders
+    }
 
 
 def test_valuation_history_grows_copy_by_copy(spark, lake, platforms, monkeypatch):

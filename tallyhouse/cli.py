@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from tallyhouse.plans.ledger_job import TRANSACTIONS, LedgerJob
 from tallyhouse.plans.pension_job import PensionJob
 from tallyhouse.session import build_session
 from tallyhouse.sources import statement_files, tables, workbooks
-from tallyhouse.sources.layers import DEFAULT_ENVIRONMENT, Lake
+from tallyhouse.sources.layers import DEFAULT_ENVIRONMENT, STAMP_FORMAT, Lake, stamp_of
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.streaming.files import StatementInbox
 from tallyhouse.streaming.ledger import LiveLedger
@@ -159,11 +160,16 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
         rows.show(truncate=False)
 
 
+def time_stamp(text: str) -> str:
+    """Accept only ``YYYYMMDD_HHMMSS``, as any other version would sort wrongly among the rest."""
+    return stamp_of(datetime.strptime(text, STAMP_FORMAT))
+
+
 def _parser() -> argparse.ArgumentParser:
     lake, stamp, platforms, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     lake.add_argument("--root", required=True, help="folder or URI that holds the layers")
     lake.add_argument("--environment", default=DEFAULT_ENVIRONMENT, help="default: %(default)s")
-    stamp.add_argument("--stamp", help="version to write or resume; default: the time in UTC")
+    stamp.add_argument("--stamp", type=time_stamp, help="version to write or resume; default: now")
     named = platforms.add_mutually_exclusive_group()
     named.add_argument("--platform", action="append", help="a pension platform; may be repeated")
     named.add_argument("--platforms", help="Parquet table of platforms and their asset classes")
@@ -173,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *options) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
+        about = run.__doc__
+        added = commands.add_parser(name, parents=options, help=about, description=about)
         added.set_defaults(run=run)
         return added
 
@@ -200,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, lake, platforms)
     stream.add_argument("source", choices=["files", "lines", "sheets"])
-    stream.add_argument("--every", help="polling interval, as '1 minute'; default: catch up and end")
+    stream.add_argument("--every", help="poll at an interval like '1 minute' instead of ending")
     stream.add_argument("--files-per-batch", type=int, default=10_000)
 
     query = command("query", _query, output)

@@ -13,7 +13,9 @@ WHITE_SPACE = (
 
 def strip(text: Column) -> Column:
     """Remove surrounding white space, including the tabs and no-break spaces ``trim`` leaves."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Most text starts and ends in printable ASCII, which two bytes are enough to tell.
+    first, last = (text.cast("binary").substr(at, 1).between(b"!", b"~") for at in (1, -1))
+    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def slug(text: Column) -> Column:

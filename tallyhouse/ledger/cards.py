@@ -92,7 +92,9 @@ def recurring_payments(transactions: DataFrame, min_days: int = 4) -> DataFrame:
     )
 
 
-def unusual_spend(transactions: DataFrame, threshold: int = 10, min_payments: int = 20) -> DataFrame:
+def unusual_spend(
+    transactions: DataFrame, threshold: int = 10, min_payments: int = 20
+) -> DataFrame:
     """Payments more than ``threshold`` median deviations above their account's median spend."""
     account = ["account_id"]
     median = F.col("median").cast("decimal(20,6)")

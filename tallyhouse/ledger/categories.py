@@ -1,18 +1,22 @@
 """Categorising transactions with a rule table, and finding the rules that are missing."""
 
+from collections.abc import Mapping
 from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.rules import UNMATCHED, Rule, lowest_match
+from tallyhouse.functions.rules import UNMATCHED, Rule, matches
 from tallyhouse.functions.text import opening_words, strip
 from tallyhouse.ledger.transactions import is_type
-from tallyhouse.operators.columns import with_column_once
+from tallyhouse.operators.columns import with_bisection, with_column_once
 from tallyhouse.operators.joins import attach
 from tallyhouse.sources.scratch import materialize
 
-RULES_PER_PASS = 1_000
+RULES_PER_PASS = 500
+
+# Appended to a rule's text, this byte gives the first byte string past all that the rule matches.
+_RANGE_ENDS = {"equals": b"\x00", "prefix": b"\xff"}
 
 
 def recategorize(
@@ -20,10 +24,9 @@ def recategorize(
 ) -> DataFrame:
     """Give each transaction the ``category`` of the matching rule with the lowest ``rule_no``.
 
-    The rules are compiled into one expression, so matching needs no shuffle. A list longer than
-    ``rules_per_pass`` is fetched and applied in parts.
+    The rules are compiled into expressions, so matching needs no shuffle. A list longer than
+    ``rules_per_pass`` is fetched and applied in several passes.
     """
-    text = F.col("text")
     rows = transactions.select(
         "line_id",
         "account_id",
@@ -35,7 +38,7 @@ def recategorize(
     remaining = ((rule_no, Rule(*rule)) for rule_no, *rule in listed)
     part = dict(islice(remaining, rules_per_pass))
     while part:
-        rows = with_column_once(rows, "rule_no", F.least("rule_no", lowest_match(text, part)))
+        rows = _apply_rules(rows, part)
         if part := dict(islice(remaining, rules_per_pass)):
             rows = materialize(rows).rows
     return attach(rows, rules.select("rule_no", "category"), ["rule_no"]).select(
@@ -47,6 +50,34 @@ def recategorize(
     )
 
 
+def _apply_rules(rows: DataFrame, rules: Mapping[int, Rule]) -> DataFrame:
+    """Lower ``rule_no`` to the number of any of these rules that matches ``text``.
+
+    In byte order, the texts that an exact or prefix rule matches form one range. The winner between
+    each two range ends is worked out here, so a row needs only a binary search among them.
+    """
+    ranges = [
+        (number, rule.match_text.encode(), rule.match_text.encode() + _RANGE_ENDS[rule.match_kind])
+        for number, rule in rules.items()
+        if rule.match_kind in _RANGE_ENDS
+    ]
+    edges = sorted({b"", *(edge for _, *ends in ranges for edge in ends)})
+    winners = [
+        min((number for number, low, high in ranges if low <= edge < high), default=None)
+        for edge in edges
+    ]
+    text = F.col("text")
+    rows = with_bisection(rows, "_edge", F.lit(edges), text.cast("binary"), len(edges))
+    by_range = F.get(F.lit(winners).cast("array<bigint>"), F.col("_edge") - 1)
+    one_by_one = [
+        F.when(matches(text, rule), number)
+        for number, rule in rules.items()
+        if rule.match_kind not in _RANGE_ENDS
+    ]
+    lowest = F.least("rule_no", by_range, *one_by_one)
+    return with_column_once(rows, "rule_no", lowest).drop("_edge")
+
+
 def uncategorized_patterns(transactions: DataFrame) -> DataFrame:
     """The transactions that no rule recognised, grouped by the first two words describing them."""
     return (

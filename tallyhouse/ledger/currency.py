@@ -12,8 +12,8 @@ HOME_CURRENCY = "GBP"
 def with_rate(rows: DataFrame, rates: DataFrame, day: Column) -> DataFrame:
     """Add the ``rate_date`` and ``gbp_per_unit`` in force on ``day`` for the row's ``currency``.
 
-    The rates are spread over the days until the next one, which turns the as-of lookup into equality
-    joins with tables no larger than currencies times days. Pounds have the rate 1 and no date.
+    Pounds have the rate 1 and no date. Each rate is spread over the days until the next, which
+    turns the as-of lookup into equality joins with tables no larger than currencies times days.
     """
     calendar = _rate_calendar(rates)
     last_days = calendar.groupBy("currency").agg(F.max("_day").alias("_last_day"))

@@ -6,6 +6,7 @@ WITH counts AS (
     GROUP BY 1, 2
 )
 SELECT month, merchant,
-    (sum(estimated_payments) OVER (PARTITION BY month))::BIGINT AS month_payments, estimated_payments
+    (sum(estimated_payments) OVER (PARTITION BY month))::BIGINT AS month_payments,
+    estimated_payments
 FROM counts
 QUALIFY estimated_payments >= 0.01 * month_payments

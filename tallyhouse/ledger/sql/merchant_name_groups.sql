@@ -6,7 +6,8 @@ WITH RECURSIVE shops AS (
     SELECT a.merchant, b.merchant AS other
     FROM shops a JOIN shops b ON length(a.merchant) - length(b.merchant) IN (0, 1)
     WHERE length(b.merchant) >= 8
-        AND (left(a.merchant, 4) = left(b.merchant, 4) OR right(a.merchant, 4) = right(b.merchant, 4))
+        AND (left(a.merchant, 4) = left(b.merchant, 4)
+            OR right(a.merchant, 4) = right(b.merchant, 4))
         AND list_bool_or([
             left(a.merchant, i - 1) = left(b.merchant, i - 1)
                 AND ends_with(b.merchant, substr(a.merchant, i + 1))

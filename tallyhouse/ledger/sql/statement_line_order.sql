@@ -1,6 +1,7 @@
 -- uses: typed_lines
 WITH steps AS (
-    SELECT *, lag(datetime) OVER (PARTITION BY account_id, statement_id ORDER BY line_id) AS previous
+    SELECT *,
+        lag(datetime) OVER (PARTITION BY account_id, statement_id ORDER BY line_id) AS previous
     FROM typed_lines
     WHERE datetime IS NOT NULL
 ), directions AS (

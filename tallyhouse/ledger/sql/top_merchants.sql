@@ -6,7 +6,8 @@ WITH shops AS (
     GROUP BY 1, 2
 )
 SELECT account_id, merchant,
-    (row_number() OVER (PARTITION BY account_id ORDER BY spent DESC, merchant))::INTEGER AS position,
+    (row_number() OVER (PARTITION BY account_id ORDER BY spent DESC, merchant))::INTEGER
+        AS position,
     payment_count, spent::DOUBLE AS total_spend, spent::DOUBLE / account_spent AS spend_share
 FROM shops
 WHERE merchant IS NOT NULL

@@ -2,7 +2,9 @@
 -- uses: typed_lines
 SELECT *,
     nullif(
-        regexp_replace(trim(regexp_replace(lower(counterparty), ' +', ' ', 'g'), ' '), ' #\d+$', ''),
+        regexp_replace(
+            trim(regexp_replace(lower(counterparty), ' +', ' ', 'g'), ' '), ' #\d+$', ''
+        ),
         ''
     ) AS merchant
 FROM typed_lines

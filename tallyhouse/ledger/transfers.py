@@ -48,6 +48,7 @@ def confirmations(transfer_legs: DataFrame) -> DataFrame:
     """Each out leg with the time of the first in leg on its route within the settlement time."""
     rows = transfer_legs.withColumn("arrives", F.col("direction") == "in").drop("direction")
     sent, arrived = F.col("datetime"), F.col("arrived")
+    in_time = micros(arrived) - micros(sent) <= SETTLEMENT_TIME
     return (
         OrderedRows.of(rows, ROUTE, ["datetime", "arrives", "line_id"])
         .scan(arrived=next_known(F.when(F.col("arrives"), F.col("datetime"))))
@@ -56,7 +57,7 @@ def confirmations(transfer_legs: DataFrame) -> DataFrame:
             "line_id",
             *ROUTE,
             sent.alias("sent_at"),
-            F.when(micros(arrived) - micros(sent) <= SETTLEMENT_TIME, arrived).alias("confirmed_at"),
+            F.when(in_time, arrived).alias("confirmed_at"),
         )
     )
 
@@ -111,12 +112,9 @@ def _numbered_events(transfer_legs: DataFrame) -> DataFrame:
     event = F.col("event")
     happens = F.when(F.col("direction") == "out", F.lit(["sent", "overdue"]))
     events = transfer_legs.withColumn("event", F.explode(happens.otherwise(F.lit(["arrived"]))))
-    timed = events.withColumns(
-        {
-            "at": micros(F.col("datetime")) + F.when(event == "overdue", SETTLEMENT_TIME).otherwise(0),
-            "tie": F.when(event == "sent", 0).when(event == "arrived", 1).otherwise(2),
-        }
-    )
+    delay = F.when(event == "overdue", SETTLEMENT_TIME).otherwise(0)
+    tie = F.when(event == "sent", 0).when(event == "arrived", 1).otherwise(2)
+    timed = events.withColumns({"at": micros(F.col("datetime")) + delay, "tie": tie})
     ordered = OrderedRows.of(timed.drop("datetime"), ROUTE, ["at", "tie", "line_id"])
     return ordered.scan(
         sent_so_far=running_sum((event == "sent").cast("int")),

@@ -12,7 +12,8 @@ SELECT holder_id, array_to_string(parts[1:-3], '/') AS root,
     max(version) FILTER (layer = 'staging') AS staging_version,
     CASE WHEN raw_version NOTNULL AND (cleansed_version ISNULL OR cleansed_version < raw_version)
             THEN 'needs_cleansing'
-        WHEN cleansed_version NOTNULL AND (staging_version ISNULL OR staging_version < cleansed_version)
+        WHEN cleansed_version NOTNULL
+            AND (staging_version ISNULL OR staging_version < cleansed_version)
             THEN 'needs_staging'
         ELSE 'current' END AS status
 FROM placed

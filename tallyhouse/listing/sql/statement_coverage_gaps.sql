@@ -13,7 +13,8 @@ WITH named AS (
         ))::DATE AS date
     FROM named
 ), steps AS (
-    SELECT *, lead(date) OVER (PARTITION BY holder_id, folder ORDER BY date) AS next_date FROM covered
+    SELECT *, lead(date) OVER (PARTITION BY holder_id, folder ORDER BY date) AS next_date
+    FROM covered
 )
 SELECT holder_id, folder, date + 1 AS gap_start, next_date - 1 AS gap_end,
     (next_date - date - 1)::INTEGER AS missing_days

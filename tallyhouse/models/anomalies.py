@@ -36,12 +36,10 @@ def score_transactions(transactions: DataFrame) -> DataFrame:
     surprises = {reason: F.col(f"{reason}_surprise") for reason in SURPRISES}
     means = {reason: F.round(F.avg(surprise), 3) for reason, surprise in surprises.items()}
     judged = materialize(_surprises(transactions), **means)
-    parts = [
-        F.struct((surprise / (judged.metrics[reason] or 1)).alias("size"), F.lit(reason).alias("why"))
-        for reason, surprise in surprises.items()
-    ]
+    parts = {why: surprise / (judged.metrics[why] or 1) for why, surprise in surprises.items()}
+    ranked = [F.struct(part.alias("part"), F.lit(why).alias("why")) for why, part in parts.items()]
     return judged.rows.withColumns(
-        {"score": sum(part["size"] for part in parts), "main_reason": F.greatest(*parts)["why"]}
+        {"score": sum(parts.values()), "main_reason": F.greatest(*ranked)["why"]}
     )
 
 
@@ -100,7 +98,8 @@ def _size_surprise() -> Column:
     mean = F.try_divide(total + usual, others + 1)
     scatter = squares - 2 * mean * total + others * mean**2
     variance = F.greatest(F.try_divide(scatter + usual_variance, others + 1), F.lit(_MIN_VARIANCE))
-    return (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p((size - mean) ** 2 / variance / _DEGREES_OF_FREEDOM)
+    squared_distance = (size - mean) ** 2 / variance
+    return (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(squared_distance / _DEGREES_OF_FREEDOM)
 
 
 def _share(own_count: Column, all_count: Column, among: str) -> Column:

@@ -1,0 +1,14 @@
+"""Estimates together with how well they did."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+
+@dataclass(frozen=True)
+class Backtest:
+    """Estimated rows, their ``error``, and that of assuming no change; None with no outcomes."""
+
+    rows: DataFrame
+    error: float | None
+    baseline_error: float | None

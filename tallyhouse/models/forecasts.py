@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.ledger.balances import by_month, in_next_month
+from tallyhouse.models.backtest import Backtest
 from tallyhouse.operators.joins import attach
 from tallyhouse.sources.scratch import materialize
 
@@ -18,12 +19,12 @@ MONTHS_REMEMBERED = 12
 RECENCY_WEIGHTS = [0.0, 0.15, 0.3, 0.5, 0.75, 1.0]
 
 
-def forecast_withdrawals(monthly: DataFrame, first_month: str = "2024-12") -> DataFrame:
+def forecast_withdrawals(monthly: DataFrame, first_month: str = "2024-12") -> Backtest:
     """Forecast, at each month from ``first_month`` on, the account's withdrawals in the next.
 
     On a log scale, the forecast blends the latest month with the median of the account's recent
     months. Each month uses the blend that had erred least until then, over all accounts. The mean
-    error is logged beside that of repeating the latest month.
+    error is reported beside that of repeating the latest month.
     """
     latest = F.log1p("withdrawals")
     recent = by_month().rowsBetween(1 - MONTHS_REMEMBERED, Window.currentRow)
@@ -56,8 +57,9 @@ def forecast_withdrawals(monthly: DataFrame, first_month: str = "2024-12") -> Da
         model=F.avg(_error(F.log1p("forecast"))),
         repeating=F.avg(_error(latest)),
     )
-    log.info("mean log error %(model)s; %(repeating)s by repeating the month", forecasts.metrics)
-    return forecasts.rows
+    errors = forecasts.metrics["model"], forecasts.metrics["repeating"]
+    log.info("the mean log error is %s, against %s by repeating the last month", *errors)
+    return Backtest(forecasts.rows, *errors)
 
 
 def _error(log_forecast: Column) -> Column:

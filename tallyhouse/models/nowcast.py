@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero, ratio
+from tallyhouse.models.backtest import Backtest
 from tallyhouse.operators.joins import attach
 from tallyhouse.pensions.cleansing import POT
 from tallyhouse.sources.scratch import materialize
@@ -19,41 +20,45 @@ MAX_DAILY_MOVE = 0.05
 _EXACT = "decimal(28,18)"
 
 
-def nowcast(periods: DataFrame) -> DataFrame:
+def nowcast(periods: DataFrame) -> Backtest:
     """Estimate each pot's latest valuation with the latest valuation of every pot hidden.
 
     The valuation before it grows with a platform index learned from all earlier periods, and the
-    cashflows since then take half of that growth. The median error is logged beside that of
+    cashflows since then take half of that growth. The median error is reported beside that of
     holding the earlier valuation flat.
     """
     periods = materialize(periods).rows
     last_ends = periods.groupBy(*POT).agg(F.max("end_at").alias("last_end"))
-    marked = attach(periods, last_ends, POT).withColumn("hidden", F.col("end_at") == F.col("last_end"))
+    is_last = F.col("end_at") == F.col("last_end")
+    marked = attach(periods, last_ends, POT).withColumn("hidden", is_last)
     index = materialize(_platform_index(marked)).rows
 
     latest = marked.where("hidden")
     for edge in ("start", "end"):
-        at_edge = index.toDF("platform", "day", f"{edge}_level")
-        latest = attach(latest.withColumn("day", F.to_date(f"{edge}_at")), at_edge, ["platform", "day"])
+        latest = latest.withColumn("day", F.to_date(f"{edge}_at"))
+        latest = attach(latest, index.toDF("platform", "day", f"{edge}_level"), ["platform", "day"])
     growth = F.exp(F.col("end_level") - F.col("start_level"))
+    estimate = F.col("start_value") * growth + F.col("net_flow") * F.sqrt(growth)
     estimates = materialize(
         latest.select(
             *POT,
             F.col("end_at").alias("valued_at"),
             F.col("start_value").alias("previous_value"),
             F.col("end_value").alias("actual_value"),
-            (F.col("start_value") * growth + F.col("net_flow") * F.sqrt(growth)).alias("estimated_value"),
+            estimate.alias("estimated_value"),
         ),
         model=_median_error("estimated_value"),
         holding=_median_error("previous_value"),
     )
-    log.info("median error %(model)s; %(holding)s by holding the last valuation", estimates.metrics)
-    return estimates.rows
+    errors = estimates.metrics["model"], estimates.metrics["holding"]
+    log.info("the median error is %s, against %s by holding the last valuation", *errors)
+    return Backtest(estimates.rows, *errors)
 
 
 def _median_error(estimate: str) -> Column:
     actual = F.col("actual_value")
-    return F.percentile_approx(F.when(actual > 0, ratio(F.abs(actual - F.col(estimate)), actual)), 0.5)
+    error = ratio(F.abs(actual - F.col(estimate)), actual)
+    return F.percentile_approx(F.when(actual > 0, error), 0.5)
 
 
 def _platform_index(periods: DataFrame) -> DataFrame:
@@ -65,7 +70,7 @@ def _platform_index(periods: DataFrame) -> DataFrame:
     days, log_growth = F.datediff("end_at", "start_at"), F.log1p("period_return")
     teaches = ~F.col("hidden") & (days > 0) & (F.abs(log_growth) <= MAX_DAILY_MOVE * F.sqrt(days))
     edges = F.stack(F.lit(2), F.to_date("start_at"), F.lit(1), F.to_date("end_at"), F.lit(-1))
-    signed_weight = F.col("sign") * F.pow(days, -1.5)
+    signed_weight = F.when(teaches, F.col("sign") * F.pow(days, -1.5))
     by_day = Window.partitionBy("platform").orderBy("day")
     rate = ratio(F.sum("weighted_rate").over(by_day), F.sum("weight").over(by_day))
     until_yesterday = by_day.rowsBetween(Window.unboundedPreceding, -1)
@@ -73,8 +78,8 @@ def _platform_index(periods: DataFrame) -> DataFrame:
         periods.select("*", edges.alias("day", "sign"))
         .groupBy("platform", "day")
         .agg(
-            F.sum(F.when(teaches, signed_weight).cast(_EXACT)).alias("weight"),
-            F.sum(F.when(teaches, signed_weight * log_growth / days).cast(_EXACT)).alias("weighted_rate"),
+            F.sum(signed_weight.cast(_EXACT)).alias("weight"),
+            F.sum(ratio(signed_weight * log_growth, days).cast(_EXACT)).alias("weighted_rate"),
         )
         .withColumn("step", rate * F.datediff(F.lead("day").over(by_day), "day"))
         .select("platform", "day", or_zero(F.sum("step").over(until_yesterday)).alias("level"))

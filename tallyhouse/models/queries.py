@@ -26,7 +26,7 @@ def spend_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def withdrawals_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's forecast withdrawals for the next month, beside what happened."""
     monthly = monthly_balances(inputs.daily(spark, data_dir))
-    return money_as_doubles(forecasts.forecast_withdrawals(monthly))
+    return money_as_doubles(forecasts.forecast_withdrawals(monthly).rows)
 
 
 def balance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,8 @@ def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pension_value_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each pot's latest value, made without seeing it."""
-    return money_as_doubles(nowcast.nowcast(period_returns(inputs.pension_rows(spark, data_dir))))
+    periods = period_returns(inputs.pension_rows(spark, data_dir))
+    return money_as_doubles(nowcast.nowcast(periods).rows)
 
 
 def transaction_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:

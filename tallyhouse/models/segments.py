@@ -20,7 +20,8 @@ _ACCOUNTS_PER_TASK = 500_000
 def segment_accounts(transactions: DataFrame, segments: int = 5) -> DataFrame:
     """Each account's share of every transaction type, and its k-means ``segment`` from 0."""
     shares = [
-        (F.count_if(is_type(name)) / F.count("*")).alias(share) for name, share in zip(TYPES, SHARES)
+        (F.count_if(is_type(name)) / F.count("*")).alias(share)
+        for name, share in zip(TYPES, SHARES)
     ]
     accounts = materialize(transactions.groupBy("account_id").agg(*shares))
     # Spark's k-means fails when asked for more segments than there are distinct points.

@@ -11,6 +11,8 @@ from tallyhouse.ledger.cards import card_payments, with_merchant
 from tallyhouse.operators.selection import first_per_key
 from tallyhouse.sources.scratch import materialize
 
+PREDICTION = "predicted_category"
+
 # The hashed feature space grows with the training set, between these powers of two.
 _FEATURE_BITS = (12, 18)
 _SMOOTHING = 0.01
@@ -24,8 +26,8 @@ def predict_categories(
     Payments that are tagged and dated before ``test_from`` have the ``role`` train, and only their
     tags are learned from. Without any, there is no prediction.
     """
-    latest_first = [F.desc("tagged_at"), F.asc_nulls_last("spend_category")]
-    tags = first_per_key(labels, ["line_id"], latest_first).withColumnRenamed("spend_category", "tag")
+    labels = labels.withColumnRenamed("spend_category", "tag")
+    tags = first_per_key(labels, ["line_id"], [F.desc("tagged_at"), F.asc_nulls_last("tag")])
     role = F.when(F.isnull("tag"), "untagged").when(F.to_date("datetime") < test_from, "train")
     is_train = F.col("role") == "train"
     payments = materialize(
@@ -37,7 +39,7 @@ def predict_categories(
     )
     reported = ["line_id", "account_id", "tag", "role"]
     if not payments.metrics["train"]:
-        return payments.rows.select(*reported, F.lit(None).cast("string").alias("predicted_category"))
+        return payments.rows.select(*reported, F.lit(None).cast("string").alias(PREDICTION))
 
     fewest, most = _FEATURE_BITS
     bits = min(max(payments.metrics["train"].bit_length() + 3, fewest), most)
@@ -46,8 +48,8 @@ def predict_categories(
     training = described.where(is_train)
     classes = StringIndexer(inputCol="tag", outputCol="label").fit(training)
     model = NaiveBayes(smoothing=_SMOOTHING).fit(classes.transform(training))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=classes.labels)
-    return naming.transform(model.transform(described)).select(*reported, "predicted_category")
+    naming = IndexToString(inputCol="prediction", outputCol=PREDICTION, labels=classes.labels)
+    return naming.transform(model.transform(described)).select(*reported, PREDICTION)
 
 
 def _shop_text() -> Column:

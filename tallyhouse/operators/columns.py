@@ -27,6 +27,23 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def with_bisection(
+    rows: DataFrame, name: str, ascending: Column, value: Column, max_length: int
+) -> DataFrame:
+    """Add the number of elements of a sorted array that are at most ``value``; null without array.
+
+    The binary search is unrolled into projections, so it runs in generated code.
+    """
+    passed = F.col(name)
+    rows = rows.withColumns({name: F.when(ascending.isNotNull(), 0), "_sought": value})
+    for power in reversed(range(max_length.bit_length())):
+        further = passed + 2**power
+        reached = F.get(ascending, further - 1) <= F.col("_sought")
+        rows = rows.withColumn(name, F.when(reached, further).otherwise(passed))
+    # A filter on the result must not be pushed through the steps: it would triple in size at each.
+    return with_column_once(rows.drop("_sought"), name, passed)
+
+
 def money_as_doubles(rows: DataFrame) -> DataFrame:
     """Turn exact decimal columns into doubles, the form that charts and notebooks expect."""
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]

@@ -9,8 +9,8 @@ from tallyhouse.operators.ordered import Scan, forward_fill, next_known
 
 def anchor(timestamp: Column, value: Column) -> Column:
     """A known point as a struct of ``time``, its ``micros`` and ``value``; null if unknown."""
-    point = F.struct(timestamp.alias("time"), micros(timestamp).alias("micros"), value.alias("value"))
-    return F.when(value.isNotNull(), point)
+    fields = timestamp.alias("time"), micros(timestamp).alias("micros"), value.alias("value")
+    return F.when(value.isNotNull(), F.struct(*fields))
 
 
 def surrounding_anchors(timestamp: Column, value: Column) -> dict[str, Scan]:

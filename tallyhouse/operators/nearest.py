@@ -62,17 +62,16 @@ def _visits_to_earlier_slices(rows: DataFrame, ordered: OrderedRows) -> DataFram
         longer = F.greatest(peak, F.lag(peak, 2**power).over(by_slice))
         slices = slices.withColumn(f"peak_{power + 1}", longer)
     slices = materialize(slices).rows
-    peaks = F.sort_array(F.collect_list(F.struct(SLICE, *[f"peak_{power}" for power in powers])))
+    entry = F.struct(SLICE, *[f"peak_{power}" for power in powers])
+    peaks = slices.groupBy(*ordered.keys).agg(F.sort_array(F.collect_list(entry)).alias("_peaks"))
+    places = slices.select(*ordered.slice_keys, "_place")
 
-    probes = hot.where("_probe")
-    probes = attach(probes, F.broadcast(slices[[*ordered.slice_keys, "_place"]]), ordered.slice_keys)
-    probes = attach(
-        probes, F.broadcast(slices.groupBy(*ordered.keys).agg(peaks.alias("_peaks"))), ordered.keys
-    )
+    probes = attach(hot.where("_probe"), F.broadcast(places), ordered.slice_keys)
+    probes = attach(probes, F.broadcast(peaks), ordered.keys)
     place = F.col("_place")
     for power in reversed(powers):
         holds_greater = F.get("_peaks", place)[f"peak_{power}"] > F.col("_size")
-        probes = probes.withColumn("_place", F.when(holds_greater, place).otherwise(place - 2**power))
+        probes = probes.withColumn("_place", place - F.when(holds_greater, 0).otherwise(2**power))
     visits = probes.withColumn(SLICE, F.get("_peaks", place)[SLICE]).select(rows.columns)
     return with_column_once(visits, SLICE, F.col(SLICE)).where(F.col(SLICE).isNotNull())
 

@@ -78,8 +78,8 @@ class OrderedRows:
         if self.cut_count == 0:
             return replace(self, sliced=scanned)
 
-        position = F.struct(*self.order)
-        summaries = [scan.summarize_slice(name, position).alias(name) for name, scan in scans.items()]
+        at = F.struct(*self.order)
+        summaries = [scan.summarize_slice(name, at).alias(name) for name, scan in scans.items()]
         by_slice = Window.partitionBy(*self.keys).orderBy(SLICE)
         carried = [scan.across_slices(name, by_slice).alias(name) for name, scan in scans.items()]
         carries = (

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import with_column_once
+from tallyhouse.operators.columns import with_bisection
 from tallyhouse.operators.joins import attach
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.storage import Written
@@ -41,7 +41,10 @@ def slice_hot_keys(
         if cuts.count == 0:
             break
         if cuts.metrics["total"] <= MAX_CUTS:
-            return _number_slices(table.rows, keys, order, cuts), cuts.metrics["total"]
+            rows = attach(table.rows, F.broadcast(cuts.rows), keys)
+            longest = cuts.metrics["most"]
+            sliced = with_bisection(rows, SLICE, F.col("_cuts"), F.struct(*order), longest)
+            return sliced.drop("_cuts"), cuts.metrics["total"]
         slice_rows *= 2
     return table.rows.withColumn(SLICE, F.lit(None).cast("int")), 0
 
@@ -71,19 +74,3 @@ def _cut_points(
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
     )
     return materialize(cuts, total=F.sum(F.size("_cuts")), most=F.max(F.size("_cuts")))
-
-
-def _number_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Written
-) -> DataFrame:
-    """Count the cuts at or before each row, by a binary search unrolled into projections."""
-    rows = attach(rows, F.broadcast(cuts.rows), keys).withColumns(
-        {SLICE: F.when(F.isnotnull("_cuts"), 0), "_at": F.struct(*order)}
-    )
-    passed = F.col(SLICE)
-    for power in reversed(range(cuts.metrics["most"].bit_length())):
-        further = passed + 2**power
-        reached = F.get("_cuts", further - 1) <= F.col("_at")
-        rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(passed))
-    # A filter on the slice must not be pushed through the steps: it would triple in size at each.
-    return with_column_once(rows.drop("_cuts", "_at"), SLICE, passed)

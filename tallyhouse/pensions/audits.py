@@ -79,7 +79,7 @@ def suggest_platform_names(raw: DataFrame, platforms: DataFrame, max_edits: int
     piece_no, length = F.col("piece_no"), F.col("length")
     each_piece = F.explode(F.sequence(F.lit(0), F.lit(max_edits)))
     each_offset = F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits)))
-    start, end = (F.floor(length * no / (max_edits + 1)).cast("int") for no in (piece_no, piece_no + 1))
+    start, end = ((length * no / (max_edits + 1)).cast("int") for no in (piece_no, piece_no + 1))
     known = (
         platforms.select("platform", F.trim(F.lower("platform")).alias("known"))
         .withColumn("length", F.length("known"))

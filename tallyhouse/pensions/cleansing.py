@@ -23,11 +23,15 @@ def is_side(side: str) -> Column:
     return F.col("side") == side
 
 
-def stack_sides(snapshots: DataFrame | None = None, cashflows: DataFrame | None = None) -> DataFrame:
+def stack_sides(
+    snapshots: DataFrame | None = None, cashflows: DataFrame | None = None
+) -> DataFrame:
     """Stack the tables given under a ``side`` column; columns that one lacks are null in it."""
     sides = {SNAPSHOT: snapshots, CASHFLOW: cashflows}
     tagged = [
-        rows.select(F.lit(side).alias("side"), "*") for side, rows in sides.items() if rows is not None
+        rows.select(F.lit(side).alias("side"), "*")
+        for side, rows in sides.items()
+        if rows is not None
     ]
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tagged)
 

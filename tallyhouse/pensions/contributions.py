@@ -69,9 +69,8 @@ def realised_gains(cleansed: DataFrame) -> DataFrame:
     """
     value, paid, cost = F.col("value"), or_zero("paid"), F.col("cost_before")
     worth_before = or_zero("growth") + paid - value
-    share_taken = (
-        F.when(value >= 0, 0.0).when(-value >= worth_before, 1.0).otherwise(ratio(-value, worth_before))
-    )
+    part_of_worth = F.when(-value >= worth_before, 1.0).otherwise(ratio(-value, worth_before))
+    share_taken = F.when(value < 0, part_of_worth).otherwise(0.0)
     cashflows = (
         _in_time_order(cleansed.where(value.isNotNull()))
         .scan(paid=running_sum(F.when(is_side(CASHFLOW), value)))
@@ -82,7 +81,9 @@ def realised_gains(cleansed: DataFrame) -> DataFrame:
             last_added=previous_known(F.greatest(value, F.lit(0))),
         )
     )
-    costed = linear_recurrence(cashflows, "cost_before", or_zero("last_kept"), or_zero("last_added"))
+    costed = linear_recurrence(
+        cashflows, "cost_before", scale=or_zero("last_kept"), shift=or_zero("last_added")
+    )
     released = cost * share_taken
     return costed.rows.where(value < 0).select(
         "row_id",

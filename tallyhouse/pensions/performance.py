@@ -48,7 +48,7 @@ def valuations(cleansed: DataFrame, keys: Sequence[str] = POT) -> DataFrame:
 
 
 def latest_valuations(cleansed: DataFrame) -> DataFrame:
-    """One row per valued pot: when it was last valued (``valued_at``), and its ``pension_value``."""
+    """One row per valued pot: its latest ``pension_value``, and that valuation's ``valued_at``."""
     return (
         cleansed.where(is_side(SNAPSHOT))
         .dropna(subset=["timestamp", "value"])
@@ -116,7 +116,7 @@ def performance(cleansed: DataFrame, keys: Sequence[str] = POT) -> DataFrame:
 
 
 def daily_values(cleansed: DataFrame) -> DataFrame:
-    """Each pot's cash invested and imputed value at every midnight between its first and last event."""
+    """Each pot's cash invested and imputed value at each midnight within its series."""
 
     def day_before(timestamp: str) -> Column:
         """The date of the last midnight strictly before the timestamp."""

@@ -3,7 +3,8 @@ WITH indexed AS (
     SELECT *, product(factor) OVER (PARTITION BY holder_id, platform ORDER BY end_at) AS level
     FROM growth_periods
 ), ratios AS (
-    SELECT *, level / greatest(1, max(level) OVER (PARTITION BY holder_id, platform ORDER BY end_at))
+    SELECT *,
+        level / greatest(1, max(level) OVER (PARTITION BY holder_id, platform ORDER BY end_at))
         AS ratio
     FROM indexed
 )

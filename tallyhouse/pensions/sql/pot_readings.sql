@@ -5,7 +5,8 @@ WITH spans AS (
     FROM pot_events
     GROUP BY 1, 2
 ), midnights AS (
-    SELECT *, unnest(generate_series(first_at::DATE::TIMESTAMP, last_at, INTERVAL 1 DAY)) AS timestamp
+    SELECT *,
+        unnest(generate_series(first_at::DATE::TIMESTAMP, last_at, INTERVAL 1 DAY)) AS timestamp
     FROM spans
 ), asked AS (
     SELECT 'own' AS grid, * FROM pot_events

@@ -1,7 +1,8 @@
 -- uses: cashflows, valuations
 WITH RECURSIVE numbered AS (
     SELECT c.*, v.timestamp AS valued_at, v.value AS valued,
-        row_number() OVER (PARTITION BY c.holder_id, c.platform ORDER BY c.timestamp, row_id) AS step
+        row_number() OVER (PARTITION BY c.holder_id, c.platform ORDER BY c.timestamp, row_id)
+            AS step
     FROM cashflows c
     ASOF LEFT JOIN valuations v
         ON v.holder_id = c.holder_id AND v.platform = c.platform AND c.timestamp > v.timestamp

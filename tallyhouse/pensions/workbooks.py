@@ -128,8 +128,8 @@ def screen(landed: DataFrame, allowed: DataFrame) -> ScreenedWorkbooks:
     layouts = materialize(_layouts(_headers(landed))).rows
     readable = layouts.where(F.isnull("reason"))
     records = _named_cells(attach(_records(landed), readable, _SHEET, "inner"))
-    first_bad = F.min(F.struct("row_id", "time_text"))
-    bad_time = F.format_string("malformed time in row %d: %s", first_bad.row_id, first_bad.time_text)
+    first = F.min(F.struct("row_id", "time_text"))
+    bad_time = F.format_string("malformed time in row %d: %s", first.row_id, first.time_text)
     failures = materialize(
         cleansing.malformed_rows(records, allowed)
         .groupBy(*_SHEET)
@@ -151,7 +151,8 @@ def _layouts(headers: DataFrame) -> DataFrame:
     )
     return (
         headers.withColumn("names", _clean_names(F.col("header")))
-        .withColumns({"absent": F.concat_ws(", ", *lacking), "colliding": F.concat_ws(", ", repeated)})
+        .withColumn("absent", F.concat_ws(", ", *lacking))
+        .withColumn("colliding", F.concat_ws(", ", repeated))
         .select(*_SHEET, names, reason.alias("reason"))
     )
 

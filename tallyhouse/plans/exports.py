@@ -20,7 +20,7 @@ EXPORTED_TRANSACTIONS = (
 def export_transactions(
     transactions: DataFrame, folder: str, order: Sequence[str] = LINE_ORDER
 ) -> None:
-    """Write transactions to a new folder; within every file, an account's rows are in time order."""
+    """Write transactions to a new folder, each account's in time order within every file."""
     with scratch_scope():
         numbered = chronological(transactions, order)
         write_csv(numbered.sortWithinPartitions("account_id", "position"), folder)

@@ -65,16 +65,16 @@ class LedgerJob:
         with self.reports.publish() as report:
             listed = report.write(INCOMPLETE_FILES, lacking)
         if listed.count:
-            log.warning("%d files lack columns; see %s", listed.count, report.path(INCOMPLETE_FILES))
+            log.warning("%d files lack columns; see %s", listed.count, listed.path)
         return RawStatements(statement_files.data_records(rows), listed.rows)
 
     def cleanse_files(self, stamp: str | None = None) -> Version:
-        """Cleanse all files in the raw folder, listing those that are refused with their reasons."""
+        """Cleanse all files in the raw folder, listing the refused ones with their reasons."""
         with scratch_scope(), self.cleansed.publish(stamp) as version:
             files = uploads.screen(statement_files.read_landed(self.spark, self.raw_folder))
             if refused := version.write(REFUSED_FILES, files.refused).count:
                 log.warning("refused %d files, listed in %s", refused, version.path(REFUSED_FILES))
-            version.notes.update(files=files.counts["files"], rows_in=files.counts["records_accepted"])
+            version.notes.update(files.counts, rows_in=files.counts["records_accepted"])
             cleansed = transactions.cleanse(files.accepted, FILE_ORDER, self.rules)
             self._write_transactions(version, cleansed, FILE_ORDER)
         return version
@@ -108,7 +108,9 @@ class LedgerJob:
     def publish_balances(self, daily: DataFrame, stamp: str | None = None, **notes) -> Version:
         """Publish daily balances as a full version, by default stamped with the current time."""
         with self.staging.publish(stamp) as version:
-            written = version.write(DAILY_BALANCES, daily, negative_days=audits.negative_day_count())
+            written = version.write(
+                DAILY_BALANCES, daily, negative_days=audits.negative_day_count()
+            )
             version.notes.update(notes)
         log.info("staged %d daily balances as version %s: %s", written.count, version.stamp, notes)
         if written.count == 0:
@@ -128,7 +130,8 @@ class LedgerJob:
     def _write_transactions(self, version: Version, rows: DataFrame, order: Sequence[str]) -> None:
         nulls = audits.null_counts()
         types = {
-            f"type_{name}": F.count_if(transactions.is_type(name)) for name in categories(self.rules)
+            f"type_{name}": F.count_if(transactions.is_type(name))
+            for name in categories(self.rules)
         }
         written = version.write(TRANSACTIONS, rows, **nulls, **types)
         version.notes["source_order"] = list(order)

@@ -116,6 +116,6 @@ class ValuationHistory:
         unseen = attach(copies, known, self._COPY, "anti").join(newest, "holder_id")
         if late := unseen.where(F.col("version_stamp") < F.col("newest")).first():
             raise TallyhouseError(
-                f"copy {late.version_stamp} of holder {late.holder_id} is older than {late.newest}, "
-                "which is already in the history; build a new history from all copies"
+                f"copy {late.version_stamp} of holder {late.holder_id} is older than copy "
+                f"{late.newest} in the history; build a new history from all copies"
             )

@@ -26,7 +26,7 @@ MISSING_SHEETS, FAILED_WORKBOOKS, QUARANTINE = "missing_sheets", "failed_workboo
 PERFORMANCE, SKIPPED_POTS = "performance", "skipped_pots"
 PAST_RUNS, LATEST_RUNS = "performance_by_run", "latest_run_by_pot"
 
-# Every holder has runs of their own, so without a limit a backfill would write millions of tiny files.
+# Every holder has runs of their own, so a folder for each could mean millions of tiny files.
 MAX_RUN_FOLDERS = 200
 
 
@@ -175,8 +175,8 @@ class PensionJob:
     def latest_backfilled(self) -> DataFrame:
         """Each pot's series from the newest run that staged it, which may not be the last run."""
         version = self.staging.latest(PAST_RUNS)
-        newest = attach(version.read(PAST_RUNS), version.read(LATEST_RUNS), [*POT, "version"], "semi")
-        return with_slug(newest).drop("run")
+        runs, newest = version.read(PAST_RUNS), version.read(LATEST_RUNS)
+        return with_slug(attach(runs, newest, [*POT, "version"], "semi")).drop("run")
 
     def _write_sides(self, version: Version, cleansed: DataFrame) -> None:
         for side, dataset in CLEANSED_DATASETS.items():
@@ -206,7 +206,7 @@ def land_workbooks(lake: Lake, worksheet_rows: DataFrame, stamp: str | None = No
     with lake.layer(DOMAIN, "raw").publish(stamp) as version:
         missing = version.write(MISSING_SHEETS, workbooks.missing_sheets(worksheet_rows))
         if missing.count:
-            log.warning("%d sheets are missing; see %s", missing.count, version.path(MISSING_SHEETS))
+            log.warning("%d sheets are missing; see %s", missing.count, missing.path)
         for side, dataset in RAW_DATASETS.items():
             sheets = workbooks.sheet_to_land(worksheet_rows, side, missing.rows)
             written = version.write(dataset, sheets, records=F.count_if(is_record))

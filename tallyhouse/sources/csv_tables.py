@@ -16,6 +16,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -28,7 +29,7 @@ ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options) -> None:
-    """Write to a new folder. Rows sorted by ``partition_by`` first keep their order in the files."""
+    """Write to a new folder. Rows sorted by ``partition_by`` first keep their order."""
     writer = rows.write.options(**{**_DIALECT, "maxRecordsPerFile": ROWS_PER_FILE, **options})
     writer.partitionBy(*partition_by).csv(path)
 

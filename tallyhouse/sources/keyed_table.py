@@ -17,7 +17,7 @@ from tallyhouse.operators.columns import empty_table
 from tallyhouse.operators.selection import first_per_key
 from tallyhouse.sources.layers import Layer, Version
 
-INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
+CHANGES = INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 
 # Narrows a read to part of the table. It must keep or drop all versions of a key alike.
 Scope = Callable[[DataFrame], DataFrame]
@@ -89,7 +89,7 @@ class KeyedTable:
         in_force = self._versions_in_force()
         stored = self._combine(in_force) if against is None else against
         changes = self._compare(rows, stored, replace_if, delete_missing)
-        counts = {kind: F.count_if(F.col("change") == kind) for kind in (INSERTED, UPDATED, DELETED)}
+        counts = {kind: F.count_if(F.col("change") == kind) for kind in CHANGES}
         with self._layer.publish(step_stamp(step)) as version:
             version.write("changes", changes.sortWithinPartitions(*self._cluster_by), **counts)
             if len(in_force) >= self._compact_every:

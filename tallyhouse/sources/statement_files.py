@@ -183,12 +183,13 @@ def _with_layout(files: DataFrame) -> DataFrame:
     """From the ``header`` record, find where the required columns stand and which are absent."""
     names = F.col("names")
     absent = [F.when(~F.array_contains(names, name), name) for name in REQUIRED_HEADERS]
+    places = [F.array_position(names, name).cast("int") - 1 for name in REQUIRED_HEADERS]
     header_fields = F.transform(csv.fields(F.col("header")), csv.unquote)
     return files.withColumn("names", F.coalesce(header_fields, F.array())).withColumns(
         {
             "column_count": F.size(names),
             "missing_columns": F.nullif(F.concat_ws(", ", *absent), F.lit("")),
-            "places": F.array(*[F.array_position(names, name) - 1 for name in REQUIRED_HEADERS]),
+            "places": F.array(*places),
         }
     )
 
@@ -196,7 +197,7 @@ def _with_layout(files: DataFrame) -> DataFrame:
 def _required_fields(records: DataFrame) -> DataFrame:
     is_data = F.col("record_no") != HEADER_RECORD
     columns = list(REQUIRED_HEADERS.values())
-    picked = {name: F.get("fields", F.col("places")[i].cast("int")) for i, name in enumerate(columns)}
+    picked = {name: F.get("fields", F.col("places")[i]) for i, name in enumerate(columns)}
     return (
         records.withColumn("fields", F.when(is_data, csv.fields(F.col("record"))))
         .withColumns(picked)
@@ -222,8 +223,8 @@ def _parse_split_files(lines: DataFrame) -> DataFrame:
         OrderedRows.of(numbered, FILE, order), "open", if_inside - if_outside, if_outside
     )
     continues = F.col("was_open").eqNullSafe(1.0)
-    without_line_end = F.when(F.col("open") == 1, line).otherwise(F.regexp_replace(line, r"\r\z", ""))
-    parts = F.sort_array(F.collect_list(F.struct(*order, without_line_end.alias("text"))))
+    text = F.when(F.col("open") == 1, line).otherwise(F.regexp_replace(line, r"\r\z", ""))
+    parts = F.sort_array(F.collect_list(F.struct(*order, text.alias("text"))))
     records = (
         OrderedRows.of(quoting.rows, FILE, order)
         .scan(was_open=previous_known(F.col("open")))

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.ledger import uploads
@@ -16,9 +16,11 @@ from tallyhouse.streaming import runner
 
 log = logging.getLogger(__name__)
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class StatementInbox:
-    """Watches the raw folder. A batch's records, refusals and log entries are published together."""
+    """Watches the raw folder. A batch's records, refusals and log are published together."""
 
     def __init__(self, lake: Lake):
         self.spark = lake.spark
@@ -49,7 +51,7 @@ class StatementInbox:
         """Start ingesting the files that earlier runs have not seen."""
         Folder(self.spark, self.folder).create()
         arrivals = statement_files.watch_landed(
-            self.spark, self.folder, files_per_batch, whole_file_bytes
+            _with_pooled_listing(self.spark), self.folder, files_per_batch, whole_file_bytes
         )
         return runner.start(arrivals, self._apply, self._progress, every)
 
@@ -62,3 +64,14 @@ class StatementInbox:
             version.write(REFUSED_FILES, files.refused)
             version.write("outcomes", files.outcomes)
         log.info("ingested batch %d: %s", step, files.counts)
+
+
+def _with_pooled_listing(spark: SparkSession) -> SparkSession:
+    """A copy of the session that looks a batch's files up in a task per core, not one per file."""
+    session = spark.newSession()
+    tasks = str(spark.sparkContext.defaultParallelism)
+    wanted = {_LISTING_TASKS_SETTING: tasks, **spark.conf.getAll}
+    for name, value in wanted.items() - session.conf.getAll.items():
+        if spark.conf.isModifiable(name) or name.startswith("spark.tallyhouse."):
+            session.conf.set(name, value)
+    return session

@@ -1,8 +1,8 @@
 -- uses: card_payments
 WITH marked AS (
     SELECT *,
-        datetime > lag(datetime) OVER (PARTITION BY account_id ORDER BY datetime) + INTERVAL 10 MINUTE
-            AS opens
+        datetime > lag(datetime) OVER (PARTITION BY account_id ORDER BY datetime)
+            + INTERVAL 10 MINUTE AS opens
     FROM card_payments
     WHERE datetime IS NOT NULL
 ), numbered AS (

@@ -39,7 +39,9 @@ class DailyBalances(LedgerView):
 
         days = with_date(increment.changed).select(*self.key).distinct()
         on_those_days = increment.narrow(days, self.key)
-        booked = increment.stored(increment.in_months(), lambda rows: on_those_days(with_date(rows)))
+        booked = increment.stored(
+            increment.in_months(), lambda rows: on_those_days(with_date(rows))
+        )
         known = self.table.read(on_those_days)
         return self.table.merge(increment.step, balances.daily_balances(booked), against=known)
 
@@ -162,7 +164,8 @@ class TransferConfirmations(LedgerView):
 
         def near_a_change(rows: DataFrame, time: str, after: int = 0) -> DataFrame:
             earliest, latest = _micros("since") - SETTLEMENT_TIME, _micros("until") + after
-            return with_span(rows).where(_micros(time).between(earliest, latest)).select(rows.columns)
+            is_near = _micros(time).between(earliest, latest)
+            return with_span(rows).where(is_near).select(rows.columns)
 
         nearby_transfers = increment.in_months(margin=1) & transfers.is_transfer()
         stored_legs = transfers.legs(increment.stored(nearby_transfers))

@@ -15,7 +15,8 @@ WITH observations AS (
 ), standing AS (
     FROM month_ends JOIN observations USING (holder_id)
     WHERE timestamp::DATE <= month_end
-    QUALIFY timestamp = max(timestamp) OVER (PARTITION BY holder_id, month_end, account_id, platform)
+    QUALIFY timestamp
+        = max(timestamp) OVER (PARTITION BY holder_id, month_end, account_id, platform)
 ), converted AS (
     SELECT s.*, balance * if(s.currency = 'GBP', 1, rate) AS pounds
     FROM standing s

@@ -273,8 +273,8 @@ def _worksheet_rows(random: Random) -> list[dict]:
                 cells = [row[sources.get((name or "").lower(), "entry_note")] for name in header]
                 grid.append(_mostly(random, cells, [cells[:2], [], [*cells, "surplus"]], 0.15))
             place = {"holder_id": holder_id, "sheet_name": _mostly(random, sheet, [sheet.lower()])}
-            first = _mostly(random, 1, [2], 0.03)
-            rows += [{**place, "row_no": no, "cells": cells} for no, cells in enumerate(grid, first)]
+            numbered = enumerate(grid, _mostly(random, 1, [2], 0.03))
+            rows += [{**place, "row_no": row_no, "cells": cells} for row_no, cells in numbered]
     return rows
 
 
@@ -282,7 +282,8 @@ def _store_objects(random: Random) -> list[dict]:
     keys = set()
     for _ in range(500):
         first = date(2024, 1, 1) + timedelta(days=5 * random.randrange(20))
-        last = _mostly(random, first + timedelta(days=random.choice([-1, 0, 4, 19])), ["2024-02-30"])
+        length = timedelta(days=random.choice([-1, 0, 4, 19]))
+        last = _mostly(random, first + length, ["2024-02-30"])
         stamp = f"2024{random.choice(['0330', '0331', '9999'])}_013000"
         dataset = random.choice(["daily", "daily_x", "", "60/40", "é\n&", "statement_x"])
         file = random.choice([f"{dataset}_{stamp}", f"statement_{random.choice(['1_', '_', ''])}"])

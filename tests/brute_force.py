@@ -56,6 +56,14 @@ def file_records(file: dict) -> list[dict]:
     ]
 
 
+def header_checks(data_dir: str) -> list[dict]:
+    return list(map(header_check, read_input(data_dir, "statement_files")))
+
+
+def all_file_records(data_dir: str) -> list[dict]:
+    return [row for file in read_input(data_dir, "statement_files") for row in file_records(file)]
+
+
 def statement_time(text: str) -> datetime | None:
     shape = re.fullmatch(r"(\d\d?)-(\d\d?)-(\d{4}) (\d\d?):(\d\d?):(\d\d?)\.(\d{1,6})", text, re.A)
     if not shape or not 1678 <= int(shape[3]) <= 2261:
@@ -81,6 +89,26 @@ def file_outcome(file: dict) -> dict:
     }
 
 
+def file_outcomes(data_dir: str) -> list[dict]:
+    return list(map(file_outcome, read_input(data_dir, "statement_files")))
+
+
+def refused_files(data_dir: str) -> list[dict]:
+    refusals = []
+    for file in read_input(data_dir, "statement_files"):
+        reasons = [
+            f"malformed time in record {row['record_no']}: {row['date_time']}"
+            for row in file_records(file)
+            if row["date_time"] and not statement_time(row["date_time"])
+        ]
+        if missing := header_check(file)["missing_columns"]:
+            reasons.append(f"missing columns: {missing}")
+        if reasons:
+            outcome = pick(file_outcome(file), "file_id", "account_id", "status")
+            refusals.append(outcome | {"reason": reasons[0]})
+    return refusals
+
+
 def accepted_lines(data_dir: str, first_line_id: int = 0) -> list[dict]:
     """The records of the accepted files, numbered in file order as if they were loaded lines."""
     files = sorted(read_input(data_dir, "statement_files"), key=lambda file: file["file_id"])
@@ -89,6 +117,60 @@ def accepted_lines(data_dir: str, first_line_id: int = 0) -> list[dict]:
     return [row | {"line_id": line_id} for line_id, row in enumerate(rows, first_line_id)]
 
 
+def balances_from_files(data_dir: str) -> list[dict]:
+    return defined_rows("daily_balances", data_dir, statement_lines=accepted_lines(data_dir))
+
+
+def merged_transactions(data_dir: str) -> list[dict]:
+    incoming = {row["line_id"]: row for row in accepted_lines(data_dir, first_line_id=10**12)}
+    pooled = read_input(data_dir, "statement_lines") + list(incoming.values())
+    merged = []
+    for row in defined_rows("statement_cleanse", data_dir, statement_lines=pooled):
+        source = ("stored", row.pop("line_id"), 0)
+        if record := incoming.get(source[1]):
+            source = ("inserted", record["file_id"], record["record_no"])
+        merged.append(dict(zip(("origin", "source_id", "record_no"), source)) | row)
+    return merged
+
+
+def _balances_known_at(moment: datetime, data_dir: str) -> list[dict]:
+    lines = [row for row in read_input(data_dir, "statement_lines") if row["loaded_at"] < moment]
+    return defined_rows("daily_balances", data_dir, statement_lines=lines)
+
+
+def balance_versions(data_dir: str) -> list[dict]:
+    return [
+        {"version": "20250101_000000", **row, "is_latest": False}
+        for row in _balances_known_at(datetime(2025, 1, 1), data_dir)
+    ] + [
+        {"version": "20250801_000000", **row, "is_latest": True}
+        for row in defined_rows("daily_balances", data_dir)
+    ]
+
+
+def upserted_balances(data_dir: str) -> list[dict]:
+    stored = grouped(_balances_known_at(datetime(2025, 7, 1), data_dir), "account_id", "date")
+    days = defined_rows("daily_balances", data_dir)
+    for day in days:
+        before = stored[day["account_id"], day["date"]]
+        day["change"] = "inserted" if not before else "unchanged" if before == [day] else "updated"
+    return days
+
+
+def balances_by_currency(data_dir: str) -> list[dict]:
+    kept = {row["line_id"] for row in defined_rows("statement_cleanse", data_dir)}
+    lines = [
+        row | {"currency": "unknown" if row["currency"] is None else row["currency"].upper()}
+        for row in read_input(data_dir, "statement_lines")
+        if row["line_id"] in kept
+    ]
+    return [
+        {"account_id": day["account_id"], "currency": currency} | day
+        for (currency,), rows in grouped(lines, "currency").items()
+        for day in defined_rows("daily_balances", data_dir, statement_lines=rows)
+    ]
+
+
 def workbook_performance(data_dir: str) -> list[dict]:
     """Performance from the workbooks that have usable headers and no malformed pension time."""
     copies = {name: [] for name in SHEET_TABLES.values()}
@@ -117,7 +199,8 @@ def workbook_performance(data_dir: str) -> list[dict]:
         if error["field"] == "time_text":
             usable[error["holder_id"]] = 0
     passed = {
-        name: [row for row in rows if usable[row["holder_id"]] == 2] for name, rows in copies.items()
+        name: [row for row in rows if usable[row["holder_id"]] == 2]
+        for name, rows in copies.items()
     }
     return defined_rows("pension_performance", data_dir, **passed)
 
@@ -125,13 +208,14 @@ def workbook_performance(data_dir: str) -> list[dict]:
 def newest_published_series(data_dir: str) -> list[dict]:
     """Treat each run as a holder of its own, then keep each pot's greatest run."""
     raw = {name: read_input(data_dir, name) for name in SHEET_TABLES.values()}
-    runs = sorted({(row["holder_id"], row["version_stamp"]) for rows in raw.values() for row in rows})
+    runs = sorted(grouped(sum(raw.values(), []), "holder_id", "version_stamp"))
     seen = {name: [] for name in raw}
     for name, rows in raw.items():
         copies = grouped(rows, "holder_id", "version_stamp")
         for number, run in enumerate(runs):
             made = [copy for copy in copies if copy[0] == run[0] and copy <= run]
-            seen[name] += [row | {"holder_id": number} for row in (copies[max(made)] if made else [])]
+            if made:
+                seen[name] += [row | {"holder_id": number} for row in copies[max(made)]]
     published = [
         {"holder_id": runs[row["holder_id"]][0], **pick(row, "platform", "timestamp")}
         | {"platform_slug": _snake(row["platform"]), "version": runs[row["holder_id"]][1]}
@@ -142,8 +226,8 @@ def newest_published_series(data_dir: str) -> list[dict]:
     return [row for rows in pots for row in max(grouped(rows, "version").items())[1]]
 
 
-def matched_legs(legs: list[dict]) -> list[dict]:
-    partners = {}
+def matched_legs(data_dir: str) -> list[dict]:
+    legs, partners = defined_rows("transfer_legs", data_dir), {}
     in_order = sorted(legs, key=lambda leg: (leg["datetime"], leg["line_id"]))
     for route in grouped(in_order, "from_account_id", "to_account_id", "amount").values():
         for sent in (leg for leg in route if leg["direction"] == "out"):
@@ -169,7 +253,9 @@ def edit_distance(left: str, right: str) -> int:
     return above[-1]
 
 
-def name_suggestions(latest_rows: list[dict], known: list[str]) -> list[dict]:
+def name_suggestions(data_dir: str) -> list[dict]:
+    latest_rows = [row for row in defined_rows("sheet_rows", data_dir) if row["is_latest"]]
+    known = [row["platform"] for row in read_input(data_dir, "platforms")]
     suggestions = []
     for (typed,), rows in grouped(latest_rows, "platform").items():
         if typed is not None and typed not in known:
@@ -206,8 +292,9 @@ def annual_factor(amounts: list[float], ages: list[float], value: float) -> floa
 
 def money_weighted_returns(data_dir: str) -> list[dict]:
     cashflows = grouped(defined_rows("cashflows", data_dir), "holder_id", "platform")
+    valuations = grouped(defined_rows("valuations", data_dir), "holder_id", "platform")
     returns = []
-    for pot, valued in grouped(defined_rows("valuations", data_dir), "holder_id", "platform").items():
+    for pot, valued in valuations.items():
         at, value = max((row["timestamp"], float(row["value"])) for row in valued)
         flows = [row for row in cashflows[pot] if row["timestamp"] <= at]
         if any(row["value"] and row["timestamp"] < at for row in flows):

@@ -55,14 +55,6 @@ def small_slices(spark):
         yield
 
 
-@pytest.fixture(params=["small", "awkward"])
-def data_dir(request) -> str:
-    """The sample tables as they are, and the awkward tables with their hot keys cut."""
-    if request.param == "awkward":
-        request.getfixturevalue("small_slices")
-    return request.getfixturevalue(f"{request.param}_dir")
-
-
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

@@ -29,9 +29,10 @@ def test_statements_to_dashboard_and_export(spark, run, tmp_path, capsys):
 
 
 def test_workbooks_to_export(spark, run, tmp_path):
-    (tmp_path / "in" / "1").mkdir(parents=True)
+    workbook = tmp_path / "in" / "1"
+    workbook.mkdir(parents=True)
     for sheet, rows in (("Balance Sheet", SNAPSHOTS), ("Pension Cashflows", CASHFLOWS)):
-        with open(tmp_path / "in" / "1" / f"{sheet}.csv", "w", encoding="utf-8", newline="") as file:
+        with open(workbook / f"{sheet}.csv", "w", encoding="utf-8", newline="") as file:
             csv.writer(file).writerows(rows)
     platforms = ["--platform", "Alpha Fund", "--platform", "Beta Life"]
     assert run("pensions", "--workbooks", tmp_path / "in", *platforms) == 0
@@ -47,5 +48,6 @@ def test_a_failed_job_exits_with_an_error(run, caplog):
 def test_queries_can_be_listed_and_run(spark, small_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "stale_layers" in capsys.readouterr().out
-    assert main(["query", "stale_layers", "--tables", small_dir, "--output", f"{tmp_path}/out"]) == 0
-    assert "status" in spark.read.parquet(f"{tmp_path}/out").columns
+    output = str(tmp_path / "out")
+    assert main(["query", "stale_layers", "--tables", small_dir, "--output", output]) == 0
+    assert "status" in spark.read.parquet(output).columns

@@ -61,7 +61,9 @@ def test_spend_quantiles_are_close_in_rank(spark, medium_dir):
             assert first <= last and first - slack <= share * len(spends) <= last + slack
 
 
-def test_active_accounts_are_close_to_exact_counts(spark, data_dir):
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def test_active_accounts_are_close_to_exact_counts(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
     rows = [row for row in defined_rows("transactions", data_dir) if row["datetime"]]
     estimates = records(QUERIES["approx_active_accounts"](spark, data_dir))
     assert {row["date"] for row in estimates} == {row["datetime"].date() for row in rows}
@@ -92,19 +94,23 @@ def test_the_latest_tag_stands(spark, awkward_dir):
     assert len(found) == len(defined_rows("card_payments", awkward_dir))
     for row in found:
         _, latest = max(grouped(labels[row["line_id"],], "tagged_at").items(), default=(None, []))
-        assert row["tag"] == min({label["spend_category"] for label in latest} - {None}, default=None)
+        tags = {label["spend_category"] for label in latest} - {None}
+        assert row["tag"] == min(tags, default=None)
         assert row["predicted_category"] in ("food", "fuel", "Zoo")
 
 
 def test_forecasts_beat_repeating_and_ignore_the_future(daily):
     monthly = monthly_balances(daily)
-    forecast = forecasts.forecast_withdrawals(monthly)
+    backtest = forecasts.forecast_withdrawals(monthly)
+    forecast = backtest.rows
     known = np.log1p(frame(forecast)[["withdrawals", "next_withdrawals", "forecast"]].dropna())
     errors = known.sub(known.next_withdrawals, axis=0).abs().mean()
     assert errors.forecast < 0.8 * errors.withdrawals
+    assert backtest.error == pytest.approx(errors.forecast)
+    assert backtest.baseline_error == pytest.approx(errors.withdrawals)
 
     earlier, columns = F.col("month") <= "2025-02", ("account_id", "month", "forecast")
-    made_then = forecasts.forecast_withdrawals(monthly.where(earlier))
+    made_then = forecasts.forecast_withdrawals(monthly.where(earlier)).rows
     assert tuples(made_then, *columns) == tuples(forecast.where(earlier), *columns)
 
 
@@ -120,7 +126,8 @@ def test_overdraft_risk_ranks_later_months_and_ignores_the_future(daily):
 
 
 def test_overdraft_risk_without_any_overdraft_is_a_small_constant(daily):
-    risks = overdraft_risk.predict_risk(daily.withColumn("closing_balance", F.abs("closing_balance")))
+    in_credit = daily.withColumn("closing_balance", F.abs("closing_balance"))
+    risks = overdraft_risk.predict_risk(in_credit)
     [(risk,)] = tuples(risks.select("risk").distinct())
     assert 0 < risk < 0.01
 
@@ -145,17 +152,20 @@ def test_fewer_accounts_than_segments(transactions, count):
 
 def test_nowcast_beats_holding_flat_and_cannot_see_the_answer(spark, medium_dir):
     cleansed = materialize(inputs.pension_rows(spark, medium_dir)).rows
-    estimates = nowcast.nowcast(period_returns(cleansed))
+    backtest = nowcast.nowcast(period_returns(cleansed))
+    estimates = backtest.rows
     pots = frame(estimates.where("actual_value > 0"))
     errors = (pots[["estimated_value", "previous_value"]].div(pots.actual_value, axis=0) - 1).abs()
     assert errors.estimated_value.median() < 0.6 * errors.previous_value.median()
+    assert backtest.error == pytest.approx(errors.estimated_value.median(), rel=0.1)
 
     is_answer = (F.col("side") == "snapshot") & (F.col("timestamp") == F.col("valued_at"))
     altered = cleansed.join(latest_valuations(cleansed), list(POT), "left").withColumn(
         "value", F.col("value") + F.when(is_answer, 17).otherwise(0)
     )
     columns = (*POT, "estimated_value")
-    assert tuples(nowcast.nowcast(period_returns(altered)), *columns) == tuples(estimates, *columns)
+    blind = nowcast.nowcast(period_returns(altered)).rows
+    assert tuples(blind, *columns) == tuples(estimates, *columns)
 
 
 @pytest.mark.parametrize("reason", anomalies.SURPRISES)

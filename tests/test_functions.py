@@ -65,6 +65,8 @@ def test_number(spark):
         "0.00005": "0.0001",
         "-5e-5": "-0.0001",
         "0e99": "0",
+        "0" * 60 + "1." + "4" * 60: "1.4444",
+        "1" + "0" * 60 + "e-59": "10",
         "1e-999999999999": "0",
         "99999999999999.99994": "99999999999999.9999",
     }
@@ -119,7 +121,8 @@ def test_ratio_key_separates_what_doubles_cannot(spark):
 
 def test_dates(spark):
     skipped_by_the_clocks = datetime(2024, 3, 31, 1, 30, 0, 5)
-    instants = {skipped_by_the_clocks: 1711848600000005, datetime(1969, 12, 31, 23, 59, 59, 1): -999999}
+    before_1970 = datetime(1969, 12, 31, 23, 59, 59, 1)
+    instants = {skipped_by_the_clocks: 1711848600000005, before_1970: -999999}
     check(spark, dates.micros, instants, "timestamp_ntz")
     years = {datetime(2024, 4, 5, 23, 59): 2023, datetime(2024, 4, 6): 2024}
     check(spark, dates.tax_year, years, "timestamp_ntz")

@@ -109,9 +109,10 @@ def test_previous_greater(ordered, rows):
 
 
 def test_exact_median(spark, rows, small_slices):
+    valued = [row for row in rows if row["value"] is not None]
     expected = [
         {"key": key, "total": len(group), "median": statistics.median(r["value"] for r in group)}
-        for (key,), group in grouped([row for row in rows if row["value"] is not None], "key").items()
+        for (key,), group in grouped(valued, "key").items()
     ]
     assert_same_rows(exact_median(table(spark, SCHEMA, rows), ["key"], "value"), expected)
 

@@ -146,7 +146,8 @@ def test_stages_fail_without_a_version_to_read(spark, lake, platforms):
 
 def test_malformed_times_are_quarantined_or_fail_a_strict_run(spark, lake, platforms):
     job = PensionJob(lake, platforms)
-    raw = copies(spark, ("1", "soon", "5")), copies(spark, ("1", "old", "5"), ("2", "1/1/2025", "5"))
+    cashflows = copies(spark, ("1", "superseded junk", "5"), ("2", "1/1/2025", "5"))
+    raw = copies(spark, ("1", "soon", "5")), cashflows
     with pytest.raises(MalformedDataError):
         job.cleanse_copies(*raw, strict=True)
     assert job.cleansed.stamps() == []
@@ -185,4 +186,5 @@ def test_valuation_history_grows_copy_by_copy(spark, lake, platforms, monkeypatc
     assert history.add(copies(spark, *stated))["rows"] == 0
     with pytest.raises(TallyhouseError, match="older than"):
         history.add(copies(spark, ("0", "1/1/2025", "1")))
-    assert tuples(history.read(), "valid_from", "valid_to", "value") == [("1", "3", 5), ("3", None, 6)]
+    runs = tuples(history.read(), "valid_from", "valid_to", "value")
+    assert runs == [("1", "3", 5), ("3", None, 6)]

@@ -1,145 +1,76 @@
 """Every query with an exact result, against its SQL definition or a brute-force version."""
 
-from datetime import datetime
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
+from tallyhouse import inputs
 from tallyhouse.catalog import QUERIES
 from tallyhouse.definitions import is_defined
+from tallyhouse.ledger.categories import recategorize
+from tallyhouse.operators.slicing import MIN_SLICE_ROWS_SETTING
+from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.sources.tables import read_table
 from tests import brute_force
-from tests.brute_force import pick
-from tests.support import assert_same_rows, defined_rows, physical_plan, read_input
-
-DEFINED = [name for name in QUERIES if is_defined(name)]
-DEFINED_STREAMS = [name for name in QUERIES if name.startswith("stream_") and is_defined(name[7:])]
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_equals_its_definition(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    plan = physical_plan(result)
-    for unscalable in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython"):
-        assert unscalable not in plan
-    assert_same_rows(result, defined_rows(name, data_dir))
-
-
-@pytest.mark.parametrize("name", DEFINED_STREAMS)
-def test_stream_equals_its_definition(spark, awkward_dir, name):
-    expected = defined_rows(name.removeprefix("stream_"), awkward_dir)
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
-
-
-@pytest.mark.parametrize("name", DEFINED + DEFINED_STREAMS)
-def test_awkward_tables_exercise_every_definition(awkward_dir, name):
-    assert defined_rows(name.removeprefix("stream_"), awkward_dir)
-
-
-def test_header_check(spark, data_dir):
-    expected = list(map(brute_force.header_check, read_input(data_dir, "statement_files")))
-    assert_same_rows(QUERIES["statement_header_check"](spark, data_dir), expected)
-
-
-def test_csv_read(spark, data_dir):
-    files = read_input(data_dir, "statement_files")
-    expected = [row for file in files for row in brute_force.file_records(file)]
-    assert_same_rows(QUERIES["statement_csv_read"](spark, data_dir), expected)
-
-
-def test_file_stream_log(spark, awkward_dir):
-    expected = list(map(brute_force.file_outcome, read_input(awkward_dir, "statement_files")))
-    assert_same_rows(QUERIES["stream_statement_files"](spark, awkward_dir), expected)
-
-
-def test_refused_files(spark, awkward_dir):
-    outcomes = map(brute_force.file_outcome, read_input(awkward_dir, "statement_files"))
-    columns = ("file_id", "account_id", "status")
-    expected = [pick(row, *columns) for row in outcomes if row["status"] != "loaded"]
-    refused = QUERIES["refused_statement_files"](spark, awkward_dir)
-    assert_same_rows(refused.dropna().drop("reason"), expected)
-
-
-def test_daily_balances_by_currency(spark, data_dir):
-    kept = {row["line_id"] for row in defined_rows("statement_cleanse", data_dir)}
-    lines = [
-        row | {"currency": "unknown" if row["currency"] is None else row["currency"].upper()}
-        for row in read_input(data_dir, "statement_lines")
-        if row["line_id"] in kept
-    ]
-    expected = [
-        {"account_id": day["account_id"], "currency": currency} | day
-        for (currency,), rows in brute_force.grouped(lines, "currency").items()
-        for day in defined_rows("daily_balances", data_dir, statement_lines=rows)
-    ]
-    assert_same_rows(QUERIES["daily_balances_by_currency"](spark, data_dir), expected)
-
-
-def test_ledger_refresh(spark, data_dir):
-    lines = brute_force.accepted_lines(data_dir)
-    expected = defined_rows("daily_balances", data_dir, statement_lines=lines)
-    assert_same_rows(QUERIES["ledger_refresh"](spark, data_dir), expected)
-
-
-def test_statement_merge(spark, data_dir):
-    incoming = {row["line_id"]: row for row in brute_force.accepted_lines(data_dir, 10**12)}
-    pooled = read_input(data_dir, "statement_lines") + list(incoming.values())
-    expected = []
-    for row in defined_rows("statement_cleanse", data_dir, statement_lines=pooled):
-        source = {"origin": "stored", "source_id": row.pop("line_id"), "record_no": 0}
-        if record := incoming.get(source["source_id"]):
-            source = {"origin": "inserted", "source_id": record["file_id"]} | pick(record, "record_no")
-        expected.append(source | row)
-    assert_same_rows(QUERIES["statement_merge"](spark, data_dir), expected)
-
-
-def balances_known_at(moment: datetime, data_dir: str) -> list[dict]:
-    lines = [row for row in read_input(data_dir, "statement_lines") if row["loaded_at"] < moment]
-    return defined_rows("daily_balances", data_dir, statement_lines=lines)
-
-
-def test_versioned_publish(spark, data_dir):
-    expected = [
-        {"version": "20250101_000000", **row, "is_latest": False}
-        for row in balances_known_at(datetime(2025, 1, 1), data_dir)
-    ] + [
-        {"version": "20250801_000000", **row, "is_latest": True}
-        for row in defined_rows("daily_balances", data_dir)
-    ]
-    assert_same_rows(QUERIES["ledger_versioned_publish"](spark, data_dir), expected)
-
-
-def test_daily_balances_upsert(spark, data_dir):
-    known = balances_known_at(datetime(2025, 7, 1), data_dir)
-    stored = {(row["account_id"], row["date"]): row for row in known}
-    expected = defined_rows("daily_balances", data_dir)
-    for row in expected:
-        before = stored.get((row["account_id"], row["date"]))
-        row["change"] = "inserted" if not before else "unchanged" if before == row else "updated"
-    assert_same_rows(QUERIES["daily_balances_upsert"](spark, data_dir), expected)
-
-
-def test_pension_refresh(spark, data_dir):
-    expected = brute_force.workbook_performance(data_dir)
-    assert expected
-    assert_same_rows(QUERIES["pension_refresh"](spark, data_dir), expected)
-
-
-def test_backfill_by_platform(spark, data_dir):
-    expected = brute_force.newest_published_series(data_dir)
-    assert_same_rows(QUERIES["performance_publish_by_platform"](spark, data_dir), expected)
-
-
-def test_transfer_matching(spark, data_dir):
-    expected = brute_force.matched_legs(defined_rows("transfer_legs", data_dir))
-    assert_same_rows(QUERIES["transfer_matching"](spark, data_dir), expected)
-
-
-def test_platform_name_suggestions(spark, data_dir):
-    latest = [row for row in defined_rows("sheet_rows", data_dir) if row["is_latest"]]
-    known = [row["platform"] for row in read_input(data_dir, "platforms")]
-    expected = brute_force.name_suggestions(latest, known)
-    assert_same_rows(QUERIES["platform_name_suggestions"](spark, data_dir), expected)
-
-
-def test_money_weighted_return(spark, data_dir):
-    expected = brute_force.money_weighted_returns(data_dir)
-    assert_same_rows(QUERIES["money_weighted_return"](spark, data_dir), expected)
+from tests.support import assert_same_rows, defined_rows, physical_plan, records
+
+EXPECTED = {
+    name: partial(defined_rows, name.removeprefix("stream_"))
+    for name in QUERIES
+    if is_defined(name.removeprefix("stream_"))
+} | {
+    "statement_header_check": brute_force.header_checks,
+    "statement_csv_read": brute_force.all_file_records,
+    "refused_statement_files": brute_force.refused_files,
+    "stream_statement_files": brute_force.file_outcomes,
+    "ledger_refresh": brute_force.balances_from_files,
+    "statement_merge": brute_force.merged_transactions,
+    "ledger_versioned_publish": brute_force.balance_versions,
+    "daily_balances_upsert": brute_force.upserted_balances,
+    "daily_balances_by_currency": brute_force.balances_by_currency,
+    "transfer_matching": brute_force.matched_legs,
+    "pension_refresh": brute_force.workbook_performance,
+    "performance_publish_by_platform": brute_force.newest_published_series,
+    "platform_name_suggestions": brute_force.name_suggestions,
+    "money_weighted_return": brute_force.money_weighted_returns,
+}
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython")
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """Start the selected cases side by side, as each spends most of its time being planned.
+
+    On the awkward tables, keys of more than a few rows are cut as hot keys are on a cluster.
+    """
+    sessions = {"small_dir": spark, "awkward_dir": spark.newSession()}
+    sessions["awkward_dir"].conf.set(MIN_SLICE_ROWS_SETTING, "4")
+    folders = {tables: request.getfixturevalue(tables) for tables in sessions}
+
+    def run(name: str, tables: str) -> tuple[str, list[dict]]:
+        with scratch_scope():
+            result = QUERIES[name](sessions[tables], folders[tables])
+            return physical_plan(result), records(result)
+
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    with ThreadPoolExecutor(5) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+@pytest.mark.parametrize("name", EXPECTED)
+def test_query_gives_the_expected_rows(request, outcomes, name, tables):
+    expected = EXPECTED[name](request.getfixturevalue(tables))
+    assert expected or tables == "small_dir", "the awkward tables must exercise every query"
+    plan, rows = outcomes[name, tables].result()
+    assert_same_rows(rows, expected)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+def test_a_long_rule_list_is_applied_in_passes(spark, awkward_dir):
+    rules = read_table(spark, awkward_dir, "category_rules")
+    categorized = recategorize(inputs.transactions(spark, awkward_dir), rules, rules_per_pass=4)
+    assert_same_rows(categorized, defined_rows("recategorize_by_rules", awkward_dir))

@@ -1,6 +1,7 @@
 """Layers, keyed tables, scratch space and files. All file contents are made up for the tests."""
 
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -76,7 +77,14 @@ def test_environments_are_apart(spark, lake, layer):
 def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
     schema = "key string, value int"
     stored = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_every=2)
-    states = [{"a": 1, None: 2}, {"a": 1, None: None, "b": 3}, {"b": 3}, {"a": 4, "b": 3}, {}, {"b": 5}]
+    states = [
+        {"a": 1, None: 2},
+        {"a": 1, None: None, "b": 3},
+        {"b": 3},
+        {"a": 4, "b": 3},
+        {},
+        {"b": 5},
+    ]
     for step, state in enumerate(states):
         stored.merge(step, table(spark, schema, state.items()), delete_missing=True)
     for step, state in enumerate(states):
@@ -126,13 +134,15 @@ def test_landing_twice_adds_nothing(spark, awkward_dir, tmp_path):
 
 def test_files_split_between_tasks_read_like_whole_ones(spark, awkward_dir, tmp_path, small_slices):
     statement_files.land(read_table(spark, awkward_dir, "statement_files"), str(tmp_path))
-    files = read_input(awkward_dir, "statement_files")
-    expected = [row for file in files for row in brute_force.file_records(file)]
-    tiny_splits = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"}
-    with settings(spark, tiny_splits | {"spark.sql.files.maxPartitionNum": "8"}):
+    tiny_splits = {
+        "spark.sql.files.maxPartitionBytes": "300",
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.maxPartitionNum": "8",
+    }
+    with settings(spark, tiny_splits):
         rows = statement_files.read_landed(spark, str(tmp_path), whole_file_bytes=200)
-    assert_same_rows(statement_files.data_records(rows), expected)
-    assert rows.where("record_no = 0").count() == len(files)
+    assert_same_rows(statement_files.data_records(rows), brute_force.all_file_records(awkward_dir))
+    assert rows.where("record_no = 0").count() == len(read_input(awkward_dir, "statement_files"))
 
 
 def test_bank_exports_are_ordered_by_their_last_day(spark, tmp_path):
@@ -145,7 +155,8 @@ def test_bank_exports_are_ordered_by_their_last_day(spark, tmp_path):
 
 def test_exported_workbooks_become_worksheet_rows(spark, tmp_path):
     (tmp_path / "7").mkdir()
-    (tmp_path / "7" / "Balance Sheet.csv").write_text('Platform,Value\r\nA,"£1,000"\r\n', "utf-8-sig")
+    sheet = tmp_path / "7" / "Balance Sheet.csv"
+    sheet.write_text('Platform,Value\r\nA,"£1,000"\r\n', "utf-8-sig")
     assert tuples(workbooks.read_exported(spark, str(tmp_path))) == [
         (7, "Balance Sheet", 1, ["Platform", "Value"]),
         (7, "Balance Sheet", 2, ["A", "£1,000"]),
@@ -154,7 +165,8 @@ def test_exported_workbooks_become_worksheet_rows(spark, tmp_path):
 
 def test_csv_tables_lose_nothing_and_take_options(spark, tmp_path):
     schema = "note string, at timestamp_ntz"
-    notes = [" padded\t", "#hash", 'a;"b"', "\\", "x\r\ny\rz", "食堂", " "]
+    notes = [" padded\t", "#hash", '""', 'a;"b"', "\\", "x\r\ny\rz", "食堂", " "]
+    notes += map("".join, product('a";\\\r\n\0 ', repeat=4))
     rows = table(spark, schema, [(note, datetime(2024, 3, 31, 1, 30, 0, 1)) for note in notes])
     write_csv(rows, str(tmp_path / "out"), sep=";")
     assert tuples(read_csv(spark, str(tmp_path / "out"), schema, sep=";")) == tuples(rows)

@@ -13,7 +13,7 @@ from tallyhouse.streaming.ledger import LiveLedger
 from tallyhouse.streaming.pensions import LivePensions
 from tallyhouse.streaming.runner import watch_table
 from tests import brute_force
-from tests.support import assert_same_rows, defined_rows, fail_once, read_input, tuples
+from tests.support import assert_same_rows, defined_rows, fail_once, tuples
 
 DEFINITIONS = {
     views.DailyBalances: "daily_balances",
@@ -77,7 +77,7 @@ def test_each_file_is_ingested_exactly_once(spark, lake, awkward_dir, monkeypatc
     statement_files.land(uploads, inbox.folder)
     stop_then_resume(monkeypatch, inbox.follow, while_publishing="/loaded/")
 
-    outcomes = list(map(brute_force.file_outcome, read_input(awkward_dir, "statement_files")))
+    outcomes = brute_force.file_outcomes(awkward_dir)
     assert_same_rows(inbox.outcomes().drop("reason"), outcomes)
     assert inbox.refused().count() == sum(row["status"] != "loaded" for row in outcomes)
     loaded = inbox.records()
@@ -87,12 +87,15 @@ def test_each_file_is_ingested_exactly_once(spark, lake, awkward_dir, monkeypatc
 
 def test_pensions_follow_copies_split_over_batches(spark, lake, awkward_dir, monkeypatch):
     pensions = LivePensions(lake, read_table(spark, awkward_dir, "platforms"))
-    schemas = {"asset_snapshots": tables.ASSET_SNAPSHOTS, "pension_cashflows": tables.PENSION_CASHFLOWS}
+    schemas = {
+        "asset_snapshots": tables.ASSET_SNAPSHOTS,
+        "pension_cashflows": tables.PENSION_CASHFLOWS,
+    }
 
     def deliver(half: int) -> None:
         for name in schemas:
-            rows = read_table(spark, awkward_dir, name)
-            rows.where(F.floor(rows.row_id / 25) % 2 == half).write.parquet(lake.path(name, str(half)))
+            rows = read_table(spark, awkward_dir, name).where(f"row_id div 25 % 2 = {half}")
+            rows.write.parquet(lake.path(name, str(half)))
 
     def start():
         streams = [watch_table(spark, lake.path(name), schemas[name], 100) for name in schemas]

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.money import sum_where
 from tallyhouse.functions.parsing import is_malformed, number, statement_time
 from tallyhouse.ledger.transactions import IDENTITY, dated, typed_lines
@@ -77,6 +78,27 @@ def stage_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def lateness(lines: DataFrame, grace_days: int = 14) -> DataFrame:
+    """Per account and booking month, how late its transactions were first seen.
+
+    A transaction is late when its first copy was loaded more than ``grace_days`` after the month
+    ended. ``complete_at`` is when the last of them arrived; repeats do not move it.
+    """
+    first_seen = F.col("first_seen")
+    return (
+        dated(typed_lines(lines))
+        .groupBy(*IDENTITY)
+        .agg(F.min("loaded_at").alias("first_seen"))
+        .groupBy("account_id", month_label("datetime").alias("month"))
+        .agg(
+            F.count("*").alias("transaction_count"),
+            F.count_if(F.datediff(first_seen, F.last_day("datetime")) > grace_days).alias("late"),
+            F.max(F.datediff(first_seen, "datetime")).alias("longest_wait_days"),
+            F.max(first_seen).alias("complete_at"),
+        )
+    )
+
+
 def parse_errors(lines: DataFrame) -> DataFrame:
     """One row per time or number whose text is neither blank nor valid."""
     parsers = {"date_time": statement_time, "amount": number, "running_balance": number}

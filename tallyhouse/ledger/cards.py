@@ -1,4 +1,4 @@
-"""Card spending: favourite shops, regular and unusual payments, double charges and refunds."""
+"""Card spending: favourite shops, unusual payments, double charges, refunds and bursts."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,10 +15,6 @@ from tallyhouse.operators.ranks import exact_median
 from tallyhouse.operators.selection import top_per_key
 from tallyhouse.sources.scratch import materialize
 
-# The gaps, in days, at which payments count as weekly or monthly.
-WEEKLY_GAP = (6, 8)
-MONTHLY_GAP = (27, 34)
-
 # A burst is at least this many payments, each at most this long after the one before.
 BURST_PAYMENTS = 5
 BURST_GAP = 10 * MINUTE
@@ -62,36 +58,6 @@ def top_merchants(transactions: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def recurring_payments(transactions: DataFrame, min_days: int = 4) -> DataFrame:
-    """Payees whom an account pays weekly or monthly, at three quarters of the gaps or more."""
-    payee = ["account_id", "merchant"]
-    previous_date = F.lag("date").over(Window.partitionBy(*payee).orderBy("date"))
-    payment_days = (
-        with_merchant(dated(transactions))
-        .where((F.col("amount") < 0) & F.isnotnull("merchant"))
-        .groupBy(*payee, F.to_date("datetime").alias("date"))
-        .agg(F.max_by(-F.col("amount"), F.struct("datetime", "line_id")).alias("last_amount"))
-        .withColumn("gap", F.datediff("date", previous_date))
-    )
-
-    def mostly(gap: tuple[int, int]) -> Column:
-        return 4 * F.count_if(F.col("gap").between(*gap)) >= 3 * F.count("gap")
-
-    cadence = F.when(mostly(WEEKLY_GAP), "weekly").when(mostly(MONTHLY_GAP), "monthly")
-    next_due = F.when(F.col("cadence") == "weekly", F.date_add("last_date", 7))
-    return (
-        payment_days.groupBy(*payee)
-        .agg(
-            cadence.alias("cadence"),
-            F.count("*").alias("payment_days"),
-            F.max("date").alias("last_date"),
-            F.max_by("last_amount", "date").alias("last_amount"),
-        )
-        .where(F.isnotnull("cadence") & (F.col("payment_days") >= min_days))
-        .withColumn("next_due", next_due.otherwise(F.add_months("last_date", 1)))
-    )
-
-
 def unusual_spend(
     transactions: DataFrame, threshold: int = 10, min_payments: int = 20
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyhouse.ledger import (
     categories,
     currency,
     merchants,
+    recurring,
     transfers,
     uploads,
 )
@@ -62,6 +63,11 @@ def ledger_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.stage_counts(inputs.lines(spark, data_dir))
 
 
+def statement_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each month's transactions took to arrive, and so when its figures became final."""
+    return audits.lateness(inputs.lines(spark, data_dir))
+
+
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line dropped as a repeat, beside the line kept."""
     return audits.duplicate_lines(inputs.lines(spark, data_dir))
@@ -115,7 +121,12 @@ def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly payments, and when the next is due."""
-    return money_as_doubles(cards.recurring_payments(inputs.transactions(spark, data_dir)))
+    return money_as_doubles(recurring.recurring_payments(inputs.transactions(spark, data_dir)))
+
+
+def recurring_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular payments whose amount changed after being steady, such as a dearer subscription."""
+    return money_as_doubles(recurring.price_changes(inputs.transactions(spark, data_dir)))
 
 
 def unusual_card_spend(spark: SparkSession, data_dir: str) -> DataFrame:

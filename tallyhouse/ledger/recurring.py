@@ -1,0 +1,79 @@
+"""Regular payments, such as rent and subscriptions.
+
+Payments are first reduced to one row per account, payee and day, which bounds the windows here.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.money import percentage
+from tallyhouse.ledger.cards import with_merchant
+from tallyhouse.ledger.transactions import dated
+
+# The gaps, in days, at which payments count as weekly or monthly.
+WEEKLY_GAP = (6, 8)
+MONTHLY_GAP = (27, 34)
+
+_PAYEE = ("account_id", "merchant")
+
+
+def _earlier(name: str, steps: int = 1) -> Column:
+    return F.lag(name, steps).over(Window.partitionBy(*_PAYEE).orderBy("date"))
+
+
+def _payment_days(transactions: DataFrame) -> DataFrame:
+    """Each day on which a payee was paid, with its last amount and the ``gap`` since the last."""
+    return (
+        with_merchant(dated(transactions))
+        .where((F.col("amount") < 0) & F.isnotnull("merchant"))
+        .groupBy(*_PAYEE, F.to_date("datetime").alias("date"))
+        .agg(F.max_by(-F.col("amount"), F.struct("datetime", "line_id")).alias("paid"))
+        .withColumn("gap", F.datediff("date", _earlier("date")))
+    )
+
+
+def recurring_payments(transactions: DataFrame, min_days: int = 4) -> DataFrame:
+    """Payees whom an account pays weekly or monthly, at three quarters of the gaps or more."""
+
+    def mostly(gap: tuple[int, int]) -> Column:
+        return 4 * F.count_if(F.col("gap").between(*gap)) >= 3 * F.count("gap")
+
+    cadence = F.when(mostly(WEEKLY_GAP), "weekly").when(mostly(MONTHLY_GAP), "monthly")
+    next_due = F.when(F.col("cadence") == "weekly", F.date_add("last_date", 7))
+    return (
+        _payment_days(transactions)
+        .groupBy(*_PAYEE)
+        .agg(
+            cadence.alias("cadence"),
+            F.count("*").alias("payment_days"),
+            F.max("date").alias("last_date"),
+            F.max_by("paid", "date").alias("last_amount"),
+        )
+        .where(F.isnotnull("cadence") & (F.col("payment_days") >= min_days))
+        .withColumn("next_due", next_due.otherwise(F.add_months("last_date", 1)))
+    )
+
+
+def price_changes(transactions: DataFrame, steady_for: int = 3) -> DataFrame:
+    """Weekly or monthly payments that differ from the ``steady_for`` equal ones before them."""
+    old, new = F.col("old_amount"), F.col("new_amount")
+    amounts = [_earlier("paid", steps) for steps in range(1, steady_for + 1)]
+    gaps = F.array(*[_earlier("gap", steps) for steps in range(steady_for)])
+
+    def all_gaps(gap: tuple[int, int]) -> Column:
+        return F.forall(gaps, lambda days: days.between(*gap))
+
+    cadence = F.when(all_gaps(WEEKLY_GAP), "weekly").when(all_gaps(MONTHLY_GAP), "monthly")
+    was_steady = F.size(F.array_distinct(F.array(*amounts))) == 1
+    return (
+        _payment_days(transactions)
+        .select(
+            *_PAYEE,
+            F.col("date").alias("changed_on"),
+            cadence.alias("cadence"),
+            F.when(was_steady, amounts[0]).alias("old_amount"),
+            F.col("paid").alias("new_amount"),
+        )
+        .where(F.isnotnull("cadence") & (old != new))
+        .withColumn("change_percentage", percentage(new - old, old))
+    )

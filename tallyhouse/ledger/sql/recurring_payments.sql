@@ -1,20 +1,10 @@
--- uses: transactions
-WITH days AS (
-    SELECT account_id, merchant, datetime::DATE AS date,
-        last(-amount ORDER BY datetime, line_id) AS paid
-    FROM transactions
-    WHERE datetime IS NOT NULL AND amount < 0 AND merchant IS NOT NULL
-    GROUP BY 1, 2, 3
-), gaps AS (
-    SELECT *, date - lag(date) OVER (PARTITION BY account_id, merchant ORDER BY date) AS gap
-    FROM days
-)
+-- uses: payment_days
 SELECT account_id, merchant,
     CASE WHEN count(*) FILTER (gap BETWEEN 6 AND 8) >= 0.75 * count(gap) THEN 'weekly'
         WHEN count(*) FILTER (gap BETWEEN 27 AND 34) >= 0.75 * count(gap) THEN 'monthly'
     END AS cadence,
     count(*) AS payment_days, max(date) AS last_date, arg_max(paid, date)::DOUBLE AS last_amount,
     (last_date + if(cadence = 'weekly', INTERVAL 7 DAY, INTERVAL 1 MONTH))::DATE AS next_due
-FROM gaps
+FROM payment_days
 GROUP BY 1, 2
-HAVING payment_days >= 4 AND cadence IS NOT NULL
+HAVING count(*) >= 4 AND cadence IS NOT NULL

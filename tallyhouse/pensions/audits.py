@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.parsing import is_malformed
 from tallyhouse.operators.joins import attach
+from tallyhouse.operators.ordered import OrderedRows, next_known, previous_known, running_sum
 from tallyhouse.pensions import cleansing
 from tallyhouse.pensions.cleansing import CASHFLOW, POT, SNAPSHOT, is_side
-from tallyhouse.pensions.performance import performance
+from tallyhouse.pensions.performance import moments, performance
 from tallyhouse.sources.scratch import materialize
 
 BOTH_SIDES = "both"
@@ -64,6 +66,32 @@ def stage_counts(raw: DataFrame, allowed: DataFrame) -> DataFrame:
     )
 
 
+def valuation_spikes(cleansed: DataFrame, factor: int = 3) -> DataFrame:
+    """Valuations that look mistyped: over ``factor`` times off what both neighbours imply.
+
+    A neighbour implies its own value adjusted by the cashflows in between, so a large payment or
+    withdrawal is no spike, and neither is a jump that lasts.
+    """
+    value, paid = F.col("valuation"), or_zero("paid")
+    implied = [F.col("implied_by_previous"), F.col("implied_by_next")]
+    lower, higher = F.least(*implied), F.greatest(*implied)
+    kind = F.when(value > factor * higher, "too_high").when(factor * value < lower, "too_low")
+    return (
+        OrderedRows.of(moments(cleansed), POT, ["timestamp"])
+        .scan(paid=running_sum(F.col("flow")))
+        .scan(gain_before=previous_known(value - paid), gain_after=next_known(value - paid))
+        .rows.select(
+            *POT,
+            "timestamp",
+            value,
+            (paid + F.col("gain_before")).alias("implied_by_previous"),
+            (paid + F.col("gain_after")).alias("implied_by_next"),
+        )
+        .withColumn("kind", F.when(lower > 0, kind))
+        .dropna()
+    )
+
+
 def suggest_platform_names(raw: DataFrame, platforms: DataFrame, max_edits: int = 2) -> DataFrame:
     """The typed platform names that match no known one, each with the nearest known name.
 

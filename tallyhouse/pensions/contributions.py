@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import tax_year
+from tallyhouse.functions.dates import month_label, tax_year
 from tallyhouse.functions.money import or_zero, ratio, sum_where
 from tallyhouse.operators.ordered import OrderedRows, forward_fill, previous_known, running_sum
 from tallyhouse.operators.recurrences import linear_recurrence
@@ -61,6 +61,33 @@ def tax_year_totals(cleansed: DataFrame) -> DataFrame:
     )
 
 
+def missed_contributions(cleansed: DataFrame, min_streak: int = 3) -> DataFrame:
+    """The breaks in paying into a pot that follow at least ``min_streak`` months in a row.
+
+    A break that lasts to the last month in which the holder paid into any pot has not ``resumed``.
+    """
+    month, next_month = F.col("month"), F.col("next_month")
+    in_order = Window.partitionBy(*POT).orderBy(month)
+    streak_start = F.lag(month, min_streak - 1).over(in_order)
+    last_missed = F.coalesce(F.add_months(next_month, -1), "last_month")
+    return (
+        cleansed.where(is_side(CASHFLOW) & F.isnotnull("timestamp") & (F.col("value") > 0))
+        .groupBy(*POT, F.trunc(F.to_date("timestamp"), "month").alias("month"))
+        .agg(F.sum("value").alias("last_paid"))
+        .withColumn("last_month", F.max(month).over(Window.partitionBy("holder_id")))
+        .withColumns({"next_month": F.lead(month).over(in_order), "streak_start": streak_start})
+        .where(F.add_months("streak_start", min_streak - 1) == month)
+        .select(
+            *POT,
+            month_label(F.add_months(month, 1)).alias("first_missed"),
+            F.months_between(last_missed, month).cast("int").alias("months_missed"),
+            "last_paid",
+            next_month.isNotNull().alias("resumed"),
+        )
+        .where(F.col("months_missed") > 0)
+    )
+
+
 def realised_gains(cleansed: DataFrame) -> DataFrame:
     """Split each withdrawal into returned cost and realised gain, at average cost.
 

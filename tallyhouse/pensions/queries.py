@@ -51,6 +51,11 @@ def platform_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.suggest_platform_names(inputs.latest_sheets(spark, data_dir), known)
 
 
+def valuation_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valuations so far from both of their neighbours that they are probably mistyped."""
+    return money_as_doubles(audits.valuation_spikes(inputs.pension_rows(spark, data_dir)))
+
+
 def running_cash_invested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running total of each pot's contributions, cashflow by cashflow."""
     cashflows = inputs.pension_rows(spark, data_dir, CASHFLOW)
@@ -68,6 +73,12 @@ def tax_year_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_doubles(contributions.tax_year_totals(cashflows))
 
 
+def missed_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The breaks in a pot's monthly contributions, and whether they have resumed."""
+    cashflows = inputs.pension_rows(spark, data_dir, CASHFLOW)
+    return money_as_doubles(contributions.missed_contributions(cashflows))
+
+
 def realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each withdrawal split into returned cost and realised gain."""
     return money_as_doubles(contributions.realised_gains(inputs.pension_rows(spark, data_dir)))

@@ -1,0 +1,45 @@
+"""What each holder earns, spends and saves, over all of their accounts."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import month_label
+from tallyhouse.functions.money import ratio, sum_where
+from tallyhouse.ledger.currency import in_pounds
+from tallyhouse.ledger.transactions import dated, is_type
+from tallyhouse.operators.joins import attach
+
+
+def monthly_cash_flow(
+    transactions: DataFrame, accounts: DataFrame, rates: DataFrame, allowed: DataFrame
+) -> DataFrame:
+    """Each holder's income, spending and pension payments per month, in pounds.
+
+    Moves between a holder's own accounts count as none of these, and card refunds lower spending.
+    Payments to the ``allowed`` platforms are saved, not spent. ``savings_rate`` is the share of
+    income that was not spent. ``unconverted`` counts transactions without an amount in pounds.
+    """
+    pounds = F.col("amount_gbp")
+    to_pension = is_type("transfer_out") & (pounds < 0) & F.isnotnull("platform")
+    is_income = (pounds > 0) & ~is_type("card")
+    platforms = allowed.select("platform", F.col("platform").alias("counterparty"))
+    figures = {
+        "income": sum_where(is_income, pounds),
+        "spending": sum_where(~is_income & ~to_pension, -pounds),
+        "pension_payments": sum_where(to_pension, -pounds),
+        "unconverted": F.count_if(pounds.isNull()),
+    }
+    per_peer = (
+        attach(in_pounds(dated(transactions), rates), platforms, ["counterparty"])
+        .groupBy("account_id", "peer_account_id", month_label("datetime").alias("month"))
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+    )
+    owners = accounts.select("account_id", "holder_id")
+    owned = attach(per_peer, owners, ["account_id"], "inner")
+    return (
+        attach(owned, owners.toDF("peer_account_id", "peer_holder_id"), ["peer_account_id"])
+        .where(~F.col("holder_id").eqNullSafe(F.col("peer_holder_id")))
+        .groupBy("holder_id", "month")
+        .agg(*[F.sum(name).alias(name) for name in figures])
+        .withColumn("savings_rate", 1 - ratio(F.col("spending"), F.col("income")))
+    )

@@ -6,7 +6,7 @@ from tallyhouse import inputs
 from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.pensions.cleansing import CASHFLOW
 from tallyhouse.sources.tables import read_table
-from tallyhouse.wealth import holdings, reconciliation
+from tallyhouse.wealth import cash_flow, holdings, reconciliation
 
 
 def net_worth_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +21,16 @@ def net_worth_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_doubles(net_worth)
 
 
+def holder_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holder's monthly income, spending and savings rate, without moves between accounts."""
+    return cash_flow.monthly_cash_flow(
+        inputs.transactions(spark, data_dir),
+        read_table(spark, data_dir, "accounts"),
+        read_table(spark, data_dir, "fx_rates"),
+        inputs.pension_platforms(spark, data_dir),
+    )
+
+
 def asset_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holder's latest recorded wealth by asset class."""
     assets, platforms = inputs.asset_rows(spark, data_dir), inputs.platforms(spark, data_dir)

@@ -150,7 +150,8 @@ def _statement_lines(random: Random) -> list[dict]:
     for account_id, every in ((5, 7), (6, 31)):
         for turn in range(9):
             moment = datetime(2024, 5, 26) + timedelta(days=every * turn + random.choice([0, 0, 1]))
-            regular = {"account_id": account_id, "counterparty": "Gym", "amount": "-20"}
+            price = "-20" if turn < 5 else "-22.50"
+            regular = {"account_id": account_id, "counterparty": "Gym", "amount": price}
             lines.append(_line(random, moment) | regular)
     for account_id in random.sample(range(100, 160), 50):
         link = {"account_id": account_id, "peer_account_id": account_id + 1, "amount": "-1"}

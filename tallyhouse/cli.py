@@ -1,52 +1,29 @@
-"""The command line: run a job, a stream, an export or a ready-made query."""
+"""Run a job, a stream, an export or a ready-made query."""
 
-import argparse
 import logging
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tallyhouse import inputs
+from tallyhouse import commands
 from tallyhouse.catalog import QUERIES
 from tallyhouse.errors import TallyhouseError
-from tallyhouse.ledger import dashboard as ledger_dashboard
-from tallyhouse.pensions import dashboard as pension_dashboard
-from tallyhouse.plans import exports, ledger_job, pension_job
-from tallyhouse.plans.ledger_job import TRANSACTIONS, LedgerJob
-from tallyhouse.plans.pension_job import PensionJob
 from tallyhouse.session import build_session
-from tallyhouse.sources import statement_files, tables, workbooks
-from tallyhouse.sources.layers import DEFAULT_ENVIRONMENT, STAMP_FORMAT, Lake, stamp_of
+from tallyhouse.sources.layers import DEFAULT_ENVIRONMENT, STAMP_FORMAT, stamp_of
 from tallyhouse.sources.scratch import scratch_scope
-from tallyhouse.streaming.files import StatementInbox
-from tallyhouse.streaming.ledger import LiveLedger
-from tallyhouse.streaming.pensions import LivePensions
-from tallyhouse.streaming.runner import watch_table
-from tallyhouse.streaming.views import ALL_VIEWS
 
 log = logging.getLogger("tallyhouse")
 
-LEDGER_TABLES = {
-    "ledger_kpis": ledger_dashboard.kpis,
-    "balance_series": ledger_dashboard.balance_series,
-    "calendar_heatmap": ledger_dashboard.calendar_heatmap,
-}
-PENSION_TABLES = {
-    "pension_kpis": pension_dashboard.kpis,
-    "performance_series": pension_dashboard.performance_series,
-}
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the process's exit status."""
     args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    log.setLevel(logging.INFO)
     if args.run is None:
         for name, query in QUERIES.items():
             print(f"{name:34}{query.__doc__}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
     try:
         with scratch_scope():
             args.run(build_session(), args)
@@ -56,163 +33,92 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _ledger(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the bank job over the statement files in the raw folder, landing any new ones first."""
-    uploads = None
-    if args.statements:
-        uploads = statement_files.exported_uploads(spark, args.statements)
-    elif args.uploads:
-        uploads = spark.read.parquet(args.uploads)
-    ledger_job.refresh(spark, args.root, args.environment, new_uploads=uploads, stamp=args.stamp)
-
-
-def _ledger_lines(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Cleanse and stage a table of statement lines that are already loaded."""
-    job = LedgerJob(_lake(spark, args))
-    cleansed = job.cleanse_lines(spark.read.parquet(args.lines), args.stamp, args.strict)
-    job.stage_balances(cleansed.stamp)
-
-
-def _pensions(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the pension job over the holders' workbooks."""
-    if args.workbooks:
-        rows = workbooks.read_exported(spark, args.workbooks)
-    else:
-        rows = spark.read.parquet(args.worksheet_rows)
-    pension_job.refresh(
-        spark,
-        args.root,
-        args.environment,
-        worksheet_rows=rows,
-        platforms=_platforms(spark, args),
-        stamp=args.stamp,
-    )
-
-
-def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build a dashboard table from the newest staged data."""
-    if args.table in LEDGER_TABLES:
-        rows = LEDGER_TABLES[args.table](LedgerJob(_lake(spark, args)).latest_balances())
-    else:
-        rows = PENSION_TABLES[args.table](_staged_performance(spark, args))
-    _deliver(rows, args)
-
+def time_stamp(text: str) -> str:
+    """Accept only ``YYYYMMDD_HHMMSS``, as any other version would sort wrongly among the rest."""
+    return stamp_of(datetime.strptime(text, STAMP_FORMAT))
 
-def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the newest version of a dataset as CSV files."""
-    job = LedgerJob(_lake(spark, args))
-    if args.dataset == TRANSACTIONS:
-        version = job.cleansed.latest(TRANSACTIONS)
-        order = version.notes["source_order"]
-        exports.export_transactions(version.read(TRANSACTIONS), args.output, order)
-    elif args.dataset == ledger_job.DAILY_BALANCES:
-        exports.export_daily_balances(job.staging.read_latest(args.dataset), args.output)
-    else:
-        exports.export_performance(_staged_performance(spark, args), args.output)
 
+def _lake(parser: ArgumentParser) -> None:
+    parser.add_argument("--root", required=True, help="folder or URI that holds the layers")
+    parser.add_argument("--environment", default=DEFAULT_ENVIRONMENT, help="default: %(default)s")
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Follow arriving statement files, statement lines or sheet copies."""
-    lake = _lake(spark, args)
 
-    def arrivals(name: str, schema: str) -> DataFrame:
-        return watch_table(spark, lake.path("arrivals", name), schema, args.files_per_batch)
+def _stamp(parser: ArgumentParser) -> None:
+    parser.add_argument("--stamp", type=time_stamp, help="the run's version; default: now, in UTC")
 
-    if args.source == "files":
-        stream = StatementInbox(lake).follow(args.files_per_batch, args.every)
-    elif args.source == "lines":
-        ledger = LiveLedger(lake, [view(lake) for view in ALL_VIEWS])
-        stream = ledger.follow(arrivals("statement_lines", tables.STATEMENT_LINES), args.every)
-    else:
-        stream = LivePensions(lake, _platforms(spark, args)).follow(
-            arrivals("asset_snapshots", tables.ASSET_SNAPSHOTS),
-            arrivals("pension_cashflows", tables.PENSION_CASHFLOWS),
-            args.every,
-        )
-    stream.awaitTermination()
 
+def _strict(parser: ArgumentParser) -> None:
+    parser.add_argument("--strict", action="store_true", help="fail on any malformed time")
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query over a folder of input tables."""
-    _deliver(QUERIES[args.name](spark, args.tables), args)
 
+def _statements(parser: ArgumentParser) -> None:
+    either = parser.add_mutually_exclusive_group()
+    either.add_argument("--statements", help="folder of the bank's statement_*.csv exports")
+    either.add_argument("--uploads", help="Parquet table of uploaded statement files")
 
-def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
-    return Lake(spark, args.root, args.environment)
 
+def _lines(parser: ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--lines", required=required, help="Parquet table of statement lines")
 
-def _platforms(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if args.platforms:
-        return spark.read.parquet(args.platforms)
-    if args.platform:
-        return inputs.named_pension_platforms(spark, args.platform)
-    raise TallyhouseError("name the pension platforms with --platform or --platforms")
 
+def _workbooks(parser: ArgumentParser) -> None:
+    either = parser.add_mutually_exclusive_group(required=True)
+    either.add_argument("--workbooks", help="folder of <holder_id>/<sheet name>.csv files")
+    either.add_argument("--worksheet-rows", help="Parquet table of worksheet rows")
 
-def _staged_performance(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return PensionJob(_lake(spark, args), _platforms(spark, args)).latest_performance()
 
+def _snapshots(parser: ArgumentParser) -> None:
+    parser.add_argument("--snapshots", required=True, help="Parquet table of valuation copies")
 
-def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show(truncate=False)
 
+def _platforms(parser: ArgumentParser) -> None:
+    either = parser.add_mutually_exclusive_group()
+    either.add_argument("--platform", action="append", help="a pension platform; may be repeated")
+    either.add_argument("--platforms", help="Parquet table of platforms and their asset classes")
 
-def time_stamp(text: str) -> str:
-    """Accept only ``YYYYMMDD_HHMMSS``, as any other version would sort wrongly among the rest."""
-    return stamp_of(datetime.strptime(text, STAMP_FORMAT))
 
+def _output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="new folder for the result; default: print its top rows")
 
-def _parser() -> argparse.ArgumentParser:
-    lake, stamp, platforms, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    lake.add_argument("--root", required=True, help="folder or URI that holds the layers")
-    lake.add_argument("--environment", default=DEFAULT_ENVIRONMENT, help="default: %(default)s")
-    stamp.add_argument("--stamp", type=time_stamp, help="version to write or resume; default: now")
-    named = platforms.add_mutually_exclusive_group()
-    named.add_argument("--platform", action="append", help="a pension platform; may be repeated")
-    named.add_argument("--platforms", help="Parquet table of platforms and their asset classes")
-    output.add_argument("--output", help="new folder for the result; default: print its top rows")
 
-    parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tallyhouse", description=__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, *options) -> argparse.ArgumentParser:
-        about = run.__doc__
-        added = commands.add_parser(name, parents=options, help=about, description=about)
+    def command(run: Callable, *options: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        name = run.__name__.replace("_", "-")
+        added = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
+        for add_options in options:
+            add_options(added)
         return added
 
-    source = command("ledger", _ledger, lake, stamp).add_mutually_exclusive_group()
-    source.add_argument("--statements", help="folder of the bank's statement_*.csv exports")
-    source.add_argument("--uploads", help="Parquet table of uploaded statement files")
-
-    lines = command("ledger-lines", _ledger_lines, lake, stamp)
-    lines.add_argument("--lines", required=True, help="Parquet table of statement lines")
-    lines.add_argument("--strict", action="store_true", help="fail on any malformed time")
+    command(commands.ledger, _lake, _statements, _stamp)
+    command(commands.ledger_lines, _lake, _lines, _stamp, _strict)
+    _lines(command(commands.merge_statements, _lake, _statements), required=False)
+    command(commands.upsert_balances, _lake, _lines)
+    command(commands.pensions, _lake, _workbooks, _platforms, _stamp)
+    command(commands.valuation_history, _lake, _snapshots, _platforms)
 
-    pensions = command("pensions", _pensions, lake, stamp, platforms)
-    source = pensions.add_mutually_exclusive_group(required=True)
-    source.add_argument("--workbooks", help="folder of <holder_id>/<sheet name>.csv files")
-    source.add_argument("--worksheet-rows", help="Parquet table of worksheet rows")
+    copies = command(commands.pension_copies, _lake, _snapshots, _platforms, _stamp, _strict)
+    copies.add_argument("--cashflows", required=True, help="Parquet table of cashflow copies")
+    copies.add_argument("--backfill", action="store_true", help="stage every past run")
 
-    dashboard = command("dashboard", _dashboard, lake, platforms, output)
-    dashboard.add_argument("table", choices=[*LEDGER_TABLES, *PENSION_TABLES])
+    dashboard = command(commands.dashboard, _lake, _platforms, _output)
+    dashboard.add_argument("table", choices=[*commands.LEDGER_TABLES, *commands.PENSION_TABLES])
 
-    export = command("export", _export, lake, platforms)
-    datasets = [TRANSACTIONS, ledger_job.DAILY_BALANCES, pension_job.PERFORMANCE]
-    export.add_argument("dataset", choices=datasets)
+    export = command(commands.export, _lake, _platforms)
+    export.add_argument("dataset", choices=commands.EXPORTS)
     export.add_argument("--output", required=True, help="new folder for the CSV files")
 
-    stream = command("stream", _stream, lake, platforms)
+    stream = command(commands.stream, _lake, _platforms)
     stream.add_argument("source", choices=["files", "lines", "sheets"])
     stream.add_argument("--every", help="poll at an interval like '1 minute' instead of ending")
     stream.add_argument("--files-per-batch", type=int, default=10_000)
 
-    query = command("query", _query, output)
+    query = command(commands.query, _output)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
 
-    commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
+    subparsers.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
     return parser

@@ -39,14 +39,11 @@ def name_groups(transactions: DataFrame, min_length: int = 8) -> DataFrame:
         shop_payments(transactions)
         .groupBy("merchant")
         .agg(F.count("*").alias("payment_count"))
+        .withColumn("node", _digest(F.col("merchant")))
     ).rows
-    long_enough = names.where(F.length("merchant") >= min_length).select("merchant")
-    components = connected_components(materialize(_single_edit_links(long_enough)))
-    members = materialize(
-        attach(names, components.withColumnRenamed("node", "merchant"), ["merchant"]).withColumn(
-            "component", F.coalesce("component", "merchant")
-        )
-    ).rows
+    links = materialize(_single_edit_links(names.where(F.length("merchant") >= min_length)))
+    grouped = attach(names, connected_components(links), ["node"])
+    members = materialize(grouped.withColumn("component", F.coalesce("component", "node"))).rows
     most_used_first = F.struct(-F.col("payment_count"), "merchant")
     groups = members.groupBy("component").agg(
         F.min_by("merchant", most_used_first).alias("standard_name"),
@@ -57,6 +54,11 @@ def name_groups(transactions: DataFrame, min_length: int = 8) -> DataFrame:
     )
 
 
+def _digest(text: Column) -> Column:
+    """Sixteen bytes that stand for a text, so that a long name is not shuffled once per letter."""
+    return F.unhex(F.md5(text))
+
+
 def _single_edit_links(names: DataFrame) -> DataFrame:
     """Links that connect every two names one edit apart, without listing all such pairs.
 
@@ -64,22 +66,16 @@ def _single_edit_links(names: DataFrame) -> DataFrame:
     names that share a position and rest are linked to the first of them. They differ by an
     insertion when a rest of one is the other.
     """
-
-    def digest(text: Column) -> Column:
-        return F.unhex(F.md5(text))
-
-    name, place = F.col("a"), F.col("place")
-    rests = (
-        names.toDF("a")
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(name))))
-        .withColumn("rest", digest(F.overlay(name, F.lit(""), place, 1)))
+    name, place = F.col("merchant"), F.col("place")
+    rests = names.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(name)))).select(
+        F.col("node").alias("a"), place, _digest(F.overlay(name, F.lit(""), place, 1)).alias("rest")
     )
     firsts = (
         rests.groupBy("place", "rest")
-        .agg(F.min(name).alias("b"), F.count("*").alias("sharing"))
+        .agg(F.min("a").alias("b"), F.count("*").alias("sharing"))
         .where(F.col("sharing") > 1)
     )
-    wholes = names.toDF("b").withColumn("rest", digest(F.col("b")))
+    wholes = names.select("node", "node").toDF("b", "rest")
     substitutions = attach(rests, firsts, ["place", "rest"], "inner").select("a", "b")
     insertions = attach(rests, wholes, ["rest"], "inner").select("a", "b")
     return undirected_links(substitutions.union(insertions))

@@ -20,8 +20,8 @@ SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.tallyhouse.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
 
-# Slices grow with the data so that there are never more cuts than this. It bounds every table
-# that has one row per slice, and those are the only ones this package broadcasts by force.
+# Slices grow with the data so that there are never more cuts than this. It bounds the tables
+# that have one row per slice, which is what makes it safe to broadcast them.
 MAX_CUTS = 100_000
 
 _SLICES_PER_SHUFFLE_PARTITION = 8

@@ -17,9 +17,11 @@ from tallyhouse.operators.joins import attach
 from tallyhouse.pensions import cleansing, revisions
 from tallyhouse.plans import ledger_job, pension_job
 from tallyhouse.sources import statement_files
-from tallyhouse.sources.keyed_table import INSERTED, KeyedTable
+from tallyhouse.sources.keyed_table import INSERTED, KeyedTable, never
 from tallyhouse.sources.layers import Lake, Version
 from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.streaming.ledger import LiveLedger
+from tallyhouse.streaming.views import DailyBalances
 
 log = logging.getLogger(__name__)
 
@@ -42,11 +44,12 @@ class StatementBook:
         return self._table.read().drop("month")
 
     def start_from(self, lines: DataFrame) -> None:
-        """Fill the table from the statement lines already loaded. Does nothing a second time."""
+        """Fill the table from the statement lines already loaded. Safe to repeat."""
+        step = self._table.next_step()
         stored = transactions.cleanse(lines, rules=self.rules).withColumns(
             {"origin": F.lit("stored"), "source_id": F.col("line_id"), "record_no": F.lit(0)}
         )
-        self._table.merge(0, transactions.with_month(stored))
+        self._table.merge(step, transactions.with_month(stored), replace_if=never)
 
     def merge(self, new_uploads: DataFrame) -> Version:
         """Insert the transactions that are not stored yet, and publish a report of the merge."""
@@ -62,13 +65,29 @@ class StatementBook:
                 self._table.next_step(),
                 incoming.rows,
                 against=self._table.read(lambda stored: stored.where(in_months)),
-                replace_if=lambda new, old: F.lit(False),
+                replace_if=never,
             )[INSERTED]
             report.notes.update(files.counts, inserted=inserted, known=incoming.count - inserted)
         log.info("merged statement files: %s", report.notes)
         return report
 
 
+class BalanceBook:
+    """The stored daily balances, corrected as late and overlapping statement lines are loaded."""
+
+    def __init__(self, lake: Lake, rules: Sequence[Rule] = DEFAULT_RULES):
+        self._ledger = LiveLedger(lake, [DailyBalances], rules, name="upserted")
+        self._daily = self._ledger.views[DailyBalances]
+
+    def read(self) -> DataFrame:
+        """Every day, with the ``change`` that the last upsert made to it."""
+        return self._daily.with_changes(self._daily.table.next_step() - 1)
+
+    def upsert(self, lines: DataFrame) -> dict[str, int]:
+        """Insert the new days of an increment, update those that it changes, and count both."""
+        return self._ledger.apply(self._daily.table.next_step(), lines)[DailyBalances.name]
+
+
 class ValuationHistory:
     """The history of every valuation, extended as newer copies of the sheet are added."""
 
@@ -100,7 +119,7 @@ class ValuationHistory:
         step = self._history.next_step()
         copies = snapshots.groupBy(*self._COPY).count()
         self._reject_late(copies, known=self._copies.read(through=step - 1))
-        self._copies.merge(step, copies, replace_if=lambda new, old: F.lit(False))
+        self._copies.merge(step, copies, replace_if=never)
         fresh = self._copies.changes(step).select(*self._COPY)
         standing = self._history.read(lambda stored: stored.join(fresh, "holder_id", "semi")).where(
             F.isnull("valid_to")

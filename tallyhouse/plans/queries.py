@@ -19,12 +19,10 @@ from tallyhouse.pensions import workbooks
 from tallyhouse.pensions.cleansing import POT
 from tallyhouse.plans import exports, ledger_job, pension_job
 from tallyhouse.plans.ledger_job import DAILY_BALANCES, TRANSACTIONS, LedgerJob
-from tallyhouse.plans.merges import StatementBook, ValuationHistory
+from tallyhouse.plans.merges import BalanceBook, StatementBook, ValuationHistory
 from tallyhouse.plans.pension_job import RAW_DATASETS, PensionJob
 from tallyhouse.sources.layers import stamp_of
 from tallyhouse.sources.tables import read_table
-from tallyhouse.streaming.ledger import LiveLedger
-from tallyhouse.streaming.views import DailyBalances
 
 
 def ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,13 +111,10 @@ def daily_balances_upsert(
     spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 7, 1)
 ) -> DataFrame:
     """Daily balances stored at ``cut_off`` and then updated, showing which days changed."""
-    lake = inputs.new_lake(spark)
-    daily = DailyBalances(lake)
-    ledger = LiveLedger(lake, [daily])
-    lines = inputs.lines(spark, data_dir)
-    ledger.apply(0, lines.where(_loaded_before(cut_off)))
-    ledger.apply(1, lines.where(~_loaded_before(cut_off)))
-    return money_as_doubles(daily.with_changes(1))
+    book, lines = BalanceBook(inputs.new_lake(spark)), inputs.lines(spark, data_dir)
+    book.upsert(lines.where(_loaded_before(cut_off)))
+    book.upsert(lines.where(~_loaded_before(cut_off)))
+    return money_as_doubles(book.read())
 
 
 def pension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

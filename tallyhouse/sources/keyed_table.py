@@ -23,6 +23,16 @@ CHANGES = INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 Scope = Callable[[DataFrame], DataFrame]
 
 
+def differs(new: Column, old: Column) -> Column:
+    """Replace a stored row whenever a value differs, nulls counting as equal."""
+    return new != old
+
+
+def never(new: Column, old: Column) -> Column:
+    """Only insert, and leave stored rows as they are."""
+    return F.lit(False)
+
+
 def step_stamp(step: int) -> str:
     """The layer version that stands for a step, such that text order is step order."""
     return f"{step:012d}"
@@ -71,7 +81,7 @@ class KeyedTable:
         step: int,
         rows: DataFrame,
         against: DataFrame | None = None,
-        replace_if: Callable[[Column, Column], Column] = lambda new, old: new != old,
+        replace_if: Callable[[Column, Column], Column] = differs,
         delete_missing: bool = False,
     ) -> dict[str, int]:
         """Merge ``rows``, which have one row per key, and count the changes by kind.

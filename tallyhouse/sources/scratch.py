@@ -5,10 +5,10 @@ scanned many times with column pruning.
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -21,8 +21,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 class _ScratchFolder(Folder):
     """A new folder under a random name: the only kind that this package ever removes."""
 
-    def __init__(self, spark: SparkSession):
-        self.location = scratch_path(spark, "table")
+    def __init__(self, spark: SparkSession, label: str):
+        application = spark.sparkContext.applicationId
+        self.location = f"{_shared_folder(spark)}/tallyhouse-{application}/{label}-{uuid4().hex}"
         super().__init__(spark, self.location)
 
     def remove(self) -> None:
@@ -32,29 +33,32 @@ class _ScratchFolder(Folder):
 _made_in_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("scratch", default=None)
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if shared := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return shared.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise TallyhouseError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    return context.getCheckpointDir()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared checkpoint folder."""
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise TallyhouseError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/tallyhouse-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+    folder = _ScratchFolder(spark, label)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder.location
 
 
 def materialize(rows: DataFrame, **metrics: Column) -> Written:
     """Compute ``rows`` once into a scratch table and read it back."""
-    folder = _ScratchFolder(rows.sparkSession)
-    if (made := _made_in_scope.get()) is not None:
-        made.append(folder)
-    return write_parquet(rows, folder.location, **metrics)
+    return write_parquet(rows, scratch_path(rows.sparkSession, "table"), **metrics)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove, on leaving the block, the tables that ``materialize`` made inside it.
+    """Remove, on leaving the block, the scratch folders that were made inside it.
 
     Use it around work that writes its results elsewhere. Outside any scope, scratch tables stay,
     because the DataFrames handed to the caller read from them.

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -78,9 +78,9 @@ class LedgerView(ABC):
     key: tuple[str, ...]
     cluster_by: tuple[str, ...] = ()
 
-    def __init__(self, lake: Lake):
-        location = lake.path(DOMAIN, "live", self.name)
-        self.table = KeyedTable(lake.spark, location, self.schema, self.key, self.cluster_by)
+    def __init__(self, spark: SparkSession, folder: str):
+        location = f"{folder}/{self.name}"
+        self.table = KeyedTable(spark, location, self.schema, self.key, self.cluster_by)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -94,15 +94,20 @@ class LiveLedger:
     """Cleansed transactions that stay equal to a batch run over all the lines seen so far."""
 
     def __init__(
-        self, lake: Lake, views: Iterable[LedgerView] = (), rules: Sequence[Rule] = DEFAULT_RULES
+        self,
+        lake: Lake,
+        views: Iterable[type[LedgerView]] = (),
+        rules: Sequence[Rule] = DEFAULT_RULES,
+        name: str = "live",
     ):
-        self.views = list(views)
+        folder = lake.path(DOMAIN, name)
+        self.views = {view: view(lake.spark, folder) for view in views}
         self.rules = rules
-        self._progress = lake.path(DOMAIN, "live", "_progress")
-        self._quarantine = Layer(lake.spark, lake.path(DOMAIN, "live", QUARANTINE))
+        self._progress = f"{folder}/_progress"
+        self._quarantine = Layer(lake.spark, f"{folder}/{QUARANTINE}")
         self._table = KeyedTable(
             lake.spark,
-            lake.path(DOMAIN, "live", "transactions"),
+            f"{folder}/transactions",
             _STORED_SCHEMA,
             key=IDENTITY,
             cluster_by=["month", "account_id", "datetime"],
@@ -121,7 +126,7 @@ class LiveLedger:
 
     def apply(self, step: int, lines: DataFrame) -> dict[str, dict[str, int]]:
         """Apply one numbered batch to the transactions and every view; count each one's changes."""
-        for view in self.views:
+        for view in self.views.values():
             if view.table.next_step() < min(step, self._table.next_step()):
                 raise ValueError(f"the view {view.name} has missed earlier batches")
         with scratch_scope():
@@ -136,7 +141,7 @@ class LiveLedger:
 
             increment = Increment(step, batch, self._table)
             counts = {"transactions": self._merge_transactions(increment)}
-            counts |= {view.name: view.update(increment) for view in self.views}
+            counts |= {view.name: view.update(increment) for view in self.views.values()}
         log.info("applied batch %d of %d lines: %s", step, batch.count, counts)
         return counts
 

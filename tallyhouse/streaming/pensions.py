@@ -5,21 +5,23 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, broadcast_if_few
 from tallyhouse.pensions import cleansing
 from tallyhouse.pensions.cleansing import POT, RAW_COLUMNS
 from tallyhouse.pensions.performance import PERFORMANCE_SCHEMA, performance
 from tallyhouse.plans.pension_job import DOMAIN
 from tallyhouse.sources.keyed_table import KeyedTable, Scope
 from tallyhouse.sources.layers import Lake
-from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.streaming import runner
 
 log = logging.getLogger(__name__)
 
+_SHEET_ROW = ["holder_id", "side", "row_id"]
 
-def _holders_of(rows: DataFrame) -> Scope:
-    holders = rows.select("holder_id").distinct()
+
+def _holders_of(rows: DataFrame, row_count: int) -> Scope:
+    holders = broadcast_if_few(rows.select("holder_id").distinct(), at_most=row_count)
     return lambda stored: attach(stored, holders, ["holder_id"], "semi")
 
 
@@ -34,7 +36,7 @@ class LivePensions:
             lake.path(DOMAIN, "live", "sheets"),
             "side string, row_id bigint, holder_id bigint, version_stamp string, platform string, "
             "time_text string, value_text string",
-            key=["holder_id", "side", "row_id"],
+            key=_SHEET_ROW,
         )
         self._performance = KeyedTable(
             lake.spark,
@@ -55,14 +57,15 @@ class LivePensions:
 
     def apply(self, step: int, raw: DataFrame) -> dict[str, int]:
         """Apply one numbered batch, which may hold parts of copies and outdated ones."""
-        known = self._sheets.read(_holders_of(raw))
-        pooled = known.unionByName(raw.select(known.columns))
-        newest = cleansing.latest_copies(pooled).dropDuplicates(["holder_id", "side", "row_id"])
-        self._sheets.merge(step, newest, against=known, delete_missing=True)
-
-        affected = _holders_of(self._sheets.changes(step))
-        cleansed = cleansing.cleanse(self._sheets.read(affected, through=step), self.allowed)
         with scratch_scope():
+            batch = materialize(raw.select("side", *RAW_COLUMNS))
+            known = self._sheets.read(_holders_of(batch.rows, batch.count))
+            pooled = known.unionByName(batch.rows)
+            newest = cleansing.latest_copies(pooled).dropDuplicates(_SHEET_ROW)
+            changed = self._sheets.merge(step, newest, against=known, delete_missing=True)["rows"]
+
+            affected = _holders_of(self._sheets.changes(step), changed)
+            cleansed = cleansing.cleanse(self._sheets.read(affected, through=step), self.allowed)
             counts = self._performance.merge(
                 step,
                 performance(cleansed),

@@ -86,8 +86,8 @@ def _replayed_lines(lake: Lake, data_dir: str) -> DataFrame:
     return _replayed(lake, data_dir, "statement_lines", tables.STATEMENT_LINES, "statement_id")
 
 
-def _caught_up(view_type: type[LedgerView], spark: SparkSession, data_dir: str) -> DataFrame:
+def _caught_up(view: type[LedgerView], spark: SparkSession, data_dir: str) -> DataFrame:
     lake = inputs.new_lake(spark)
-    view = view_type(lake)
-    LiveLedger(lake, [view]).follow(_replayed_lines(lake, data_dir)).awaitTermination()
-    return money_as_doubles(view.read())
+    ledger = LiveLedger(lake, [view])
+    ledger.follow(_replayed_lines(lake, data_dir)).awaitTermination()
+    return money_as_doubles(ledger.views[view].read())

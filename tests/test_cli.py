@@ -1,6 +1,7 @@
 """The command line, from CSV files on disk to dashboards and exports."""
 
 import csv
+from pathlib import Path
 
 import pytest
 
@@ -12,8 +13,8 @@ from tests.test_pension_job import CASHFLOWS, SERIES, SNAPSHOTS
 
 
 @pytest.fixture
-def run(spark, tmp_path):
-    return lambda *words: main([*map(str, words), "--root", str(tmp_path / "lake")])
+def run(lake):
+    return lambda *words: main([*map(str, words), "--root", lake.root])
 
 
 def test_statements_to_dashboard_and_export(spark, run, tmp_path, capsys):
@@ -40,6 +41,29 @@ def test_workbooks_to_export(spark, run, tmp_path):
     assert tuples(exports.read_exported_performance(spark, str(tmp_path / "out"))) == SERIES
 
 
+@pytest.mark.parametrize(
+    "command, published",
+    [
+        ("ledger-lines --lines {statement_lines}", "bank-statements/staging"),
+        ("upsert-balances --lines {statement_lines}", "bank-statements/upserted/daily_balances"),
+        ("merge-statements --uploads {statement_files}", "bank-statements/merged_transactions"),
+        (
+            "valuation-history --snapshots {asset_snapshots} --platforms {platforms}",
+            "pensions/valuation_history",
+        ),
+        (
+            "pension-copies --snapshots {asset_snapshots} --cashflows {pension_cashflows}"
+            " --platforms {platforms}",
+            "pensions/staging",
+        ),
+    ],
+)
+def test_jobs_over_tables_publish_a_version(lake, run, small_dir, command, published):
+    tables = {file.stem: file for file in Path(small_dir).glob("*.parquet")}
+    assert run(*[word.format(**tables) for word in command.split()]) == 0
+    assert len(lake.layer(*published.split("/", 1)).stamps()) == 1
+
+
 def test_a_failed_job_exits_with_an_error(run, caplog):
     assert run("ledger") == 1
     assert "no statements have landed" in caplog.text

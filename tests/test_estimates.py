@@ -99,6 +99,12 @@ def test_the_latest_tag_stands(spark, awkward_dir):
         assert row["predicted_category"] in ("food", "fuel", "Zoo")
 
 
+def test_a_single_known_category_is_given_to_all(spark, medium_dir, transactions):
+    labels = read_table(spark, medium_dir, "spend_labels").withColumn("spend_category", F.lit("x"))
+    predicted = predict_categories(transactions, labels).select("predicted_category").distinct()
+    assert tuples(predicted) == [("x",)]
+
+
 def test_forecasts_beat_repeating_and_ignore_the_future(daily):
     monthly = monthly_balances(daily)
     backtest = forecasts.forecast_withdrawals(monthly)

@@ -11,7 +11,7 @@ from tallyhouse.ledger import dashboard
 from tallyhouse.ledger.transactions import cleanse
 from tallyhouse.plans import exports, ledger_job
 from tallyhouse.plans.ledger_job import DAILY_BALANCES, REFUSED_FILES, TRANSACTIONS, LedgerJob
-from tallyhouse.plans.merges import StatementBook
+from tallyhouse.plans.merges import BalanceBook, StatementBook
 from tallyhouse.sources.storage import Folder
 from tallyhouse.sources.tables import STATEMENT_LINES, read_table
 from tests.support import fail_once, table, tuples
@@ -168,6 +168,18 @@ def test_a_merge_can_be_stopped_and_repeated(lake, lines, uploads, monkeypatch):
     assert book.read().count() == 11
 
 
+def test_an_upsert_can_be_stopped_and_repeated(lake, lines, monkeypatch):
+    book = BalanceBook(lake)
+    assert book.upsert(lines.where("line_id > 0"))["inserted"] == 1
+    restated = lines.where("line_id = 0").fillna("90", ["running_balance"])
+    fail_once(monkeypatch, Folder, "write_text", lambda folder, *_: DAILY_BALANCES in folder.uri)
+    with pytest.raises(InterruptedError):
+        book.upsert(restated)
+    for change in ("updated", "unchanged"):
+        book.upsert(restated)
+        assert tuples(book.read(), "closing_balance", "withdrawals", "change") == [(90, 10, change)]
+
+
 def test_exported_files_are_standard_csv_in_order(spark, awkward_dir, tmp_path, small_slices):
     transactions = cleanse(read_table(spark, awkward_dir, "statement_lines"))
     exports.export_transactions(transactions, str(tmp_path / "out"))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import joins
 from tallyhouse.sources import statement_files, tables
 from tallyhouse.sources.storage import Folder
 from tallyhouse.sources.tables import read_table
@@ -34,7 +35,7 @@ def stop_then_resume(monkeypatch, start, while_publishing: str) -> None:
 
 def test_ledger_views_survive_a_stop_between_tables(spark, lake, awkward_dir, monkeypatch):
     lines, inbox = read_table(spark, awkward_dir, "statement_lines"), lake.path("inbox")
-    ledger = LiveLedger(lake, [view(lake) for view in views.ALL_VIEWS])
+    ledger = LiveLedger(lake, views.ALL_VIEWS)
 
     def start():
         return ledger.follow(watch_table(spark, inbox, tables.STATEMENT_LINES, 100))
@@ -46,28 +47,30 @@ def test_ledger_views_survive_a_stop_between_tables(spark, lake, awkward_dir, mo
     stop_then_resume(monkeypatch, start, while_publishing="/flow_windows/")
 
     assert_same_rows(ledger.read(), defined_rows("statement_cleanse", awkward_dir))
-    for view in ledger.views:
-        assert_same_rows(view.read(), defined_rows(DEFINITIONS[type(view)], awkward_dir))
+    for kind, view in ledger.views.items():
+        assert_same_rows(view.read(), defined_rows(DEFINITIONS[kind], awkward_dir))
     malformed = [row for row in defined_rows("typed_lines", awkward_dir) if row["malformed"]]
     assert set(tuples(ledger.quarantined(), "line_id")) == {(row["line_id"],) for row in malformed}
 
 
-def test_a_few_late_lines_correct_every_view(spark, lake, awkward_dir):
+def test_a_few_late_lines_correct_every_view(spark, lake, awkward_dir, monkeypatch):
+    # The first batch is then too large to broadcast, and the second is not.
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 500)
     lines = read_table(spark, awkward_dir, "statement_lines")
-    ledger = LiveLedger(lake, [view(lake) for view in views.ALL_VIEWS])
+    ledger = LiveLedger(lake, views.ALL_VIEWS)
     late = (F.col("line_id") < 300) & F.coalesce("date_time", F.lit("")).startswith("27-10-2024")
     ledger.apply(0, lines.where(~late))
     counts = ledger.apply(1, lines.where(late))
     assert 0 < counts["daily_balances"]["rows"] <= 10
-    for view in ledger.views:
-        assert_same_rows(view.read(), defined_rows(DEFINITIONS[type(view)], awkward_dir))
+    for kind, view in ledger.views.items():
+        assert_same_rows(view.read(), defined_rows(DEFINITIONS[kind], awkward_dir))
 
 
 def test_a_view_cannot_join_after_missing_batches(spark, lake, small_dir):
     lines = read_table(spark, small_dir, "statement_lines")
     LiveLedger(lake).apply(0, lines)
     with pytest.raises(ValueError, match="missed earlier batches"):
-        LiveLedger(lake, [views.DailyBalances(lake)]).apply(1, lines)
+        LiveLedger(lake, [views.DailyBalances]).apply(1, lines)
 
 
 def test_each_file_is_ingested_exactly_once(spark, lake, awkward_dir, monkeypatch):

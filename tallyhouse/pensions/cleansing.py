@@ -52,9 +52,14 @@ def on_platforms(rows: DataFrame, allowed: DataFrame) -> DataFrame:
     return rows.join(allowed, "platform", "semi")
 
 
-def with_slug(rows: DataFrame) -> DataFrame:
-    """Add ``platform_slug``, the name under which a platform's output is stored."""
-    return rows.withColumn("platform_slug", slug(F.col("platform")))
+def with_slug_folder(rows: DataFrame) -> DataFrame:
+    """Add ``platform_slug`` as the name of the folder for a platform's output.
+
+    A slug with accents is percent-encoded, as a JVM in a plain C locale cannot open such a path.
+    """
+    name = slug(F.col("platform"))
+    is_ascii = F.octet_length("platform") == F.length("platform")
+    return rows.withColumn("platform_slug", F.when(is_ascii, name).otherwise(F.url_encode(name)))
 
 
 def typed_rows(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.ledger.balances import DAILY_SCHEMA
 from tallyhouse.ledger.transactions import LINE_ORDER, chronological
-from tallyhouse.pensions.cleansing import POT, with_slug
+from tallyhouse.pensions.cleansing import POT, with_slug_folder
 from tallyhouse.pensions.performance import PERFORMANCE_SCHEMA
 from tallyhouse.sources.csv_tables import read_csv, write_csv
 from tallyhouse.sources.scratch import scratch_scope
@@ -33,7 +33,7 @@ def export_daily_balances(daily: DataFrame, folder: str) -> None:
 
 def export_performance(performance: DataFrame, folder: str) -> None:
     """Write performance to a new folder, with a subfolder per platform slug, in time order."""
-    in_order = with_slug(performance).orderBy("platform_slug", *POT, "timestamp")
+    in_order = with_slug_folder(performance).orderBy("platform_slug", *POT, "timestamp")
     write_csv(in_order, folder, partition_by=["platform_slug"])
 
 

@@ -3,19 +3,20 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MalformedDataError, NoVersionError
+from tallyhouse.functions.text import slug
 from tallyhouse.operators.columns import empty_table
 from tallyhouse.operators.joins import attach
 from tallyhouse.pensions import audits, cleansing, revisions, workbooks
-from tallyhouse.pensions.cleansing import CASHFLOW, POT, SNAPSHOT, with_slug
+from tallyhouse.pensions.cleansing import CASHFLOW, POT, SNAPSHOT, with_slug_folder
 from tallyhouse.pensions.performance import PERFORMANCE_SCHEMA, performance
 from tallyhouse.sources.layers import DEFAULT_ENVIRONMENT, Lake, Layer, Version, fresh_stamp
 from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.sources.storage import Written
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +24,7 @@ DOMAIN = "pensions"
 RAW_DATASETS = {SNAPSHOT: "asset_snapshots_raw", CASHFLOW: "cashflows_raw"}
 CLEANSED_DATASETS = {SNAPSHOT: "pension_snapshots", CASHFLOW: "pension_cashflows"}
 MISSING_SHEETS, FAILED_WORKBOOKS, QUARANTINE = "missing_sheets", "failed_workbooks", "quarantine"
-PERFORMANCE, SKIPPED_POTS = "performance", "skipped_pots"
+PERFORMANCE, POT_VERSIONS, SKIPPED_POTS = "performance", "latest_version_by_pot", "skipped_pots"
 PAST_RUNS, LATEST_RUNS = "performance_by_run", "latest_run_by_pot"
 
 # Every holder has runs of their own, so a folder for each could mean millions of tiny files.
@@ -66,10 +67,10 @@ class PensionJob:
         """Cleanse the latest landed sheets, listing the workbooks that fail with their reasons."""
         landed = read_latest_sides(self.raw, RAW_DATASETS)
         with scratch_scope(), self.cleansed.publish(stamp) as version:
-            screened = workbooks.screen(landed, self.allowed)
-            if faults := version.write(FAILED_WORKBOOKS, screened.failures).count:
-                log.warning("%d sheets failed; see %s", faults, version.path(FAILED_WORKBOOKS))
-            self._write_sides(version, screened.cleansed)
+            books = workbooks.screen(landed, self.allowed)
+            failed = _write_cleansed(version, books.cleansed, FAILED_WORKBOOKS, books.failures)
+        if failed.count:
+            log.warning("%d sheets failed; see %s", failed.count, failed.path)
         return version
 
     def cleanse_copies(
@@ -94,13 +95,14 @@ class PensionJob:
     ) -> Version:
         """Cleanse the given raw rows of both sides into two datasets under one version."""
         with self.cleansed.publish(stamp) as version:
-            quarantined = version.write(QUARANTINE, cleansing.malformed_rows(raw, self.allowed))
-            if malformed := quarantined.count:
-                problem = f"{malformed} rows have a malformed time; see {version.path(QUARANTINE)}"
+            malformed = cleansing.malformed_rows(raw, self.allowed)
+            cleansed = cleansing.cleanse(raw, self.allowed)
+            quarantined = _write_cleansed(version, cleansed, QUARANTINE, malformed)
+            if quarantined.count:
+                problem = f"{quarantined.count} rows have a malformed time; see {quarantined.path}"
                 if strict:
                     raise MalformedDataError(problem)
                 log.warning(problem)
-            self._write_sides(version, cleansing.cleanse(raw, self.allowed))
         return version
 
     def latest_cleansed(self) -> DataFrame:
@@ -120,30 +122,45 @@ class PensionJob:
             return StagingOutcome(None, coverage.where(is_skipped))
 
         with scratch_scope(), self.staging.publish(stamp) as version:
+            index = self._index(coverage.where(~is_skipped), version.stamp)
+            found = {name: F.collect_set(name) for name in ("platform", "version")}
+            version.write(POT_VERSIONS, index, **found)
             version.write(SKIPPED_POTS, coverage.where(is_skipped))
-            written = version.write(
-                PERFORMANCE,
-                with_slug(performance(cleansed)),
-                partition_by=["platform_slug"],
-                platforms=F.collect_set("platform"),
-            )
+            rows = with_slug_folder(performance(cleansed))
+            written = version.write(PERFORMANCE, rows, partition_by=["platform_slug"])
         log.info("staged %d rows of %d pots as version %s", written.count, staged, version.stamp)
         return StagingOutcome(version, version.read(SKIPPED_POTS))
 
+    def _index(self, staged_pots: DataFrame, stamp: str) -> DataFrame:
+        """The newest version of every pot ever staged, carried on from the run before."""
+        pots = staged_pots.select(*POT, F.lit(stamp).alias("version"))
+        for earlier in self.staging.newest_first():
+            if earlier.stamp < stamp and POT_VERSIONS in earlier:
+                return _newest_by_pot(pots.union(earlier.read(POT_VERSIONS)))
+        return pots
+
     def latest_performance(self) -> DataFrame:
-        """Each platform's newest staged series. One without any is warned of and left out."""
-        awaited = dict(with_slug(self.allowed).collect())
-        parts = [empty_table(self.spark, PERFORMANCE_SCHEMA)]
-        for version in self.staging.newest_first():
-            held = version.metrics.get(PERFORMANCE, {}).get("platforms", [])
-            if found := {name: awaited.pop(name) for name in held if name in awaited}:
-                rows = version.read(PERFORMANCE).where(F.col("platform_slug").isin(*found.values()))
-                parts.append(rows.where(F.col("platform").isin(*found)).drop("platform_slug"))
-            if not awaited:
-                break
-        for name in sorted(awaited):
+        """The newest staged series, resolved separately for each platform of each holder.
+
+        So a pot that the last run skipped still shows its earlier series. A platform without any
+        staged data is warned of, and only the folders of the allowed platforms are read.
+        """
+        folders = dict(with_slug_folder(self.allowed).collect())
+        newest = next((each for each in self.staging.newest_first() if POT_VERSIONS in each), None)
+        found = newest.metrics[POT_VERSIONS] if newest else {"platform": []}
+        for name in sorted(folders.keys() - found["platform"]):
             log.warning("platform %s has no staged performance", name)
-        return reduce(DataFrame.unionByName, parts)
+        if newest is None:
+            return empty_table(self.spark, PERFORMANCE_SCHEMA)
+
+        rows = (
+            self.staging.read_history(PERFORMANCE, map(self.staging.find, found["version"]))
+            .where(F.col("platform_slug").isin(list(folders.values())))
+            .where(F.col("platform").isin(list(folders)))
+        )
+        if len(found["version"]) > 1:
+            rows = attach(rows, newest.read(POT_VERSIONS), [*POT, "version"], "semi")
+        return rows.drop("platform_slug", "version")
 
     def backfill(
         self,
@@ -161,9 +178,9 @@ class PensionJob:
         folders = ["run", "platform_slug"]
         with scratch_scope(), self.staging.publish(stamp) as version:
             runs = revisions.performance_by_run(raw, self.allowed)
-            version.write(LATEST_RUNS, runs.groupBy(*POT).agg(F.max("version").alias("version")))
+            version.write(LATEST_RUNS, _newest_by_pot(runs))
             rows = (
-                with_slug(runs)
+                with_slug_folder(runs)
                 .withColumn("run", _run_folder(raw, max_run_folders))
                 .hint("rebalance", *folders)
                 .sortWithinPartitions(*folders, "version", "holder_id", "timestamp")
@@ -176,12 +193,26 @@ class PensionJob:
         """Each pot's series from the newest run that staged it, which may not be the last run."""
         version = self.staging.latest(PAST_RUNS)
         runs, newest = version.read(PAST_RUNS), version.read(LATEST_RUNS)
-        return with_slug(attach(runs, newest, [*POT, "version"], "semi")).drop("run")
+        rows = attach(runs, newest, [*POT, "version"], "semi").drop("run")
+        return rows.withColumn("platform_slug", slug(F.col("platform")))
+
+
+def _write_cleansed(
+    version: Version, cleansed: DataFrame, rejects_name: str, rejects: DataFrame
+) -> Written:
+    """Write each side as a dataset of its own, and the rejects, which are returned."""
+    sides = {
+        dataset: cleansed.where(cleansing.is_side(side)).drop("side")
+        for side, dataset in CLEANSED_DATASETS.items()
+    }
+    written = version.write_all({**sides, rejects_name: rejects})
+    for dataset in sides:
+        log.info("cleansed %d rows into %s", written[dataset].count, dataset)
+    return written[rejects_name]
+
 
-    def _write_sides(self, version: Version, cleansed: DataFrame) -> None:
-        for side, dataset in CLEANSED_DATASETS.items():
-            written = version.write(dataset, cleansed.where(cleansing.is_side(side)).drop("side"))
-            log.info("cleansed %d rows into %s", written.count, dataset)
+def _newest_by_pot(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*POT).agg(F.max("version").alias("version"))
 
 
 def _run_folder(raw: DataFrame, max_folders: int) -> Column:
@@ -207,9 +238,11 @@ def land_workbooks(lake: Lake, worksheet_rows: DataFrame, stamp: str | None = No
         missing = version.write(MISSING_SHEETS, workbooks.missing_sheets(worksheet_rows))
         if missing.count:
             log.warning("%d sheets are missing; see %s", missing.count, missing.path)
-        for side, dataset in RAW_DATASETS.items():
-            sheets = workbooks.sheet_to_land(worksheet_rows, side, missing.rows)
-            written = version.write(dataset, sheets, records=F.count_if(is_record))
+        sheets = {
+            dataset: workbooks.sheet_to_land(worksheet_rows, side, missing.rows)
+            for side, dataset in RAW_DATASETS.items()
+        }
+        for dataset, written in version.write_all(sheets, records=F.count_if(is_record)).items():
             log.info("landed %d records in %s", written.metrics["records"], dataset)
     return version
 

@@ -13,12 +13,14 @@ version again writes a further attempt that takes the earlier one's place.
 import json
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -65,6 +67,20 @@ class Version:
         self.metrics[dataset] = written.metrics
         return written
 
+    def write_all(self, datasets: Mapping[str, DataFrame], **metrics: Column) -> dict[str, Written]:
+        """Add independent datasets side by side, so that one uses the cores another leaves idle."""
+
+        def write(dataset: str) -> Written:
+            return self.write(dataset, datasets[dataset], **metrics)
+
+        # Wrapped afresh for each thread, which needs its own copy of the caller's job properties.
+        with ThreadPoolExecutor(len(datasets)) as pool:
+            started = {
+                dataset: pool.submit(inheritable_thread_target(self.layer.spark)(write), dataset)
+                for dataset in datasets
+            }
+        return {dataset: writing.result() for dataset, writing in started.items()}
+
 
 class Layer:
     """A folder of versioned datasets."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import NoVersionError
 from tallyhouse.functions import csv
 from tallyhouse.functions.parsing import null_if_missing
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, broadcast_if_few
 from tallyhouse.operators.ordered import OrderedRows, previous_known, running_sum
 from tallyhouse.operators.recurrences import linear_recurrence
 from tallyhouse.sources.storage import Folder
@@ -225,15 +225,16 @@ def _parse_split_files(lines: DataFrame) -> DataFrame:
     continues = F.col("was_open").eqNullSafe(1.0)
     text = F.when(F.col("open") == 1, line).otherwise(F.regexp_replace(line, r"\r\z", ""))
     parts = F.sort_array(F.collect_list(F.struct(*order, text.alias("text"))))
-    records = (
+    records = materialize(
         OrderedRows.of(quoting.rows, FILE, order)
         .scan(was_open=previous_known(F.col("open")))
         .where(continues | ~line.isin("", "\r"))
         .scan(begun=running_sum((~continues).cast("int")))
         .rows.groupBy(*FILE, (F.col("begun") - 1).alias("record_no"))
         .agg(F.array_join(parts["text"], "\n").alias("record"))
-    )
+    ).rows
     is_header = F.col("record_no") == HEADER_RECORD
-    layouts = _with_layout(records.where(is_header).select(*FILE, F.col("record").alias("header")))
-    laid_out = attach(records, layouts.select(*FILE, "missing_columns", "places"), FILE)
+    headers = records.where(is_header).withColumnRenamed("record", "header")
+    layouts = materialize(_with_layout(headers).select(*FILE, "missing_columns", "places"))
+    laid_out = attach(records, broadcast_if_few(layouts.rows, layouts.count), FILE)
     return _required_fields(laid_out.where(is_header | F.isnull("missing_columns")))

@@ -16,6 +16,7 @@ from tallyhouse.streaming import runner
 
 log = logging.getLogger(__name__)
 
+RECORDS, OUTCOMES = "records", "outcomes"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -30,7 +31,7 @@ class StatementInbox:
 
     def records(self) -> DataFrame:
         """The raw table: the records of all loaded files."""
-        return self._loaded.read_history("records").drop("version")
+        return self._loaded.read_history(RECORDS).drop("version")
 
     def refused(self) -> DataFrame:
         """The files set aside, with their reasons."""
@@ -40,7 +41,7 @@ class StatementInbox:
         """The ingestion log, with one row per file."""
         if not self._loaded.stamps():
             return empty_table(self.spark, uploads.OUTCOME_SCHEMA)
-        return self._loaded.read_history("outcomes").drop("version")
+        return self._loaded.read_history(OUTCOMES).drop("version")
 
     def follow(
         self,
@@ -60,9 +61,9 @@ class StatementInbox:
             return
         files = uploads.screen(statement_files.parse_arrivals(arrivals))
         with self._loaded.publish(step_stamp(step)) as version:
-            version.write("records", files.accepted)
-            version.write(REFUSED_FILES, files.refused)
-            version.write("outcomes", files.outcomes)
+            version.write_all(
+                {RECORDS: files.accepted, REFUSED_FILES: files.refused, OUTCOMES: files.outcomes}
+            )
         log.info("ingested batch %d: %s", step, files.counts)
 
 

@@ -110,11 +110,15 @@ def test_refresh_stages_performance_and_lists_what_it_left_out(lake, platforms,
     assert run.cleansed.read("pension_snapshots").where("row_id = 8").first().other_columns == {}
 
 
-def test_each_platform_is_read_from_its_own_latest_version(lake, platforms, refresh):
-    refresh((SNAPSHOTS, CASHFLOWS))
-    refresh((SNAPSHOTS[:2], CASHFLOWS[:2]))
+def test_each_pot_is_read_from_its_own_latest_version(spark, lake, platforms, refresh):
+    refresh((SNAPSHOTS, CASHFLOWS), (SNAPSHOTS, CASHFLOWS))
+    refresh((SNAPSHOTS[:2], CASHFLOWS[:2]), (SNAPSHOTS, []))
     newer_alpha = (1, "Alpha Fund", datetime(2025, 1, 6), 1000, None, 900, None, None, -100, -10)
-    assert tuples(PensionJob(lake, platforms).latest_performance()) == [newer_alpha, *SERIES[3:]]
+    expected = [newer_alpha, *SERIES[3:], *[(2, *row[1:]) for row in SERIES]]
+    assert tuples(PensionJob(lake, platforms).latest_performance()) == expected
+
+    beta = PensionJob(lake, named_pension_platforms(spark, ["Beta Life"])).latest_performance()
+    assert tuples(beta) == [row for row in expected if row[1] == "Beta Life"]
 
 
 def test_nothing_is_staged_when_no_pot_has_both_sides(lake, refresh):

@@ -45,16 +45,18 @@ def pension_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleansing.pension_platforms(platforms(spark, data_dir))
 
 
-def sheet_copies(spark: SparkSession, data_dir: str, side: str | None = None) -> DataFrame:
-    """Every raw copy of both sheets, or of one ``side`` only."""
-    return cleansing.stack_sides(
+def sheet_tables(
+    spark: SparkSession, data_dir: str, side: str | None = None
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """The raw copies of the valuation and cashflow sheets; with a ``side``, only of that one."""
+    return (
         read_table(spark, data_dir, "asset_snapshots") if side != CASHFLOW else None,
         read_table(spark, data_dir, "pension_cashflows") if side != SNAPSHOT else None,
     )
 
 
 def latest_sheets(spark: SparkSession, data_dir: str, side: str | None = None) -> DataFrame:
-    return cleansing.latest_copies(sheet_copies(spark, data_dir, side))
+    return cleansing.latest_copies(*sheet_tables(spark, data_dir, side))
 
 
 def pension_rows(spark: SparkSession, data_dir: str, side: str | None = None) -> DataFrame:

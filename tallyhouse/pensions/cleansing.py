@@ -36,10 +36,18 @@ def stack_sides(
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tagged)
 
 
-def latest_copies(raw: DataFrame) -> DataFrame:
-    """Each holder's newest copy of each sheet. The two may come from different runs."""
-    raw = require_columns(raw, RAW_COLUMNS, "raw sheet copies")
-    return latest_per_key(raw, ["side", "holder_id"], "version_stamp")
+def latest_copies(
+    snapshots: DataFrame | None = None, cashflows: DataFrame | None = None
+) -> DataFrame:
+    """Each holder's newest copy of each sheet, stacked. The two may come from different runs."""
+
+    def newest(copies: DataFrame | None) -> DataFrame | None:
+        if copies is None:
+            return None
+        copies = require_columns(copies, RAW_COLUMNS, "raw sheet copies")
+        return latest_per_key(copies, ["holder_id"], "version_stamp")
+
+    return stack_sides(newest(snapshots), newest(cashflows))
 
 
 def pension_platforms(platforms: DataFrame) -> DataFrame:

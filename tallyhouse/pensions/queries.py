@@ -14,7 +14,7 @@ from tallyhouse.pensions import (
     revisions,
     workbooks,
 )
-from tallyhouse.pensions.cleansing import CASHFLOW
+from tallyhouse.pensions.cleansing import CASHFLOW, stack_sides
 from tallyhouse.sources.tables import read_table
 
 
@@ -31,7 +31,7 @@ def worksheet_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worksheet_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet rows added or removed between successive raw copies."""
-    return revisions.version_diff(inputs.sheet_copies(spark, data_dir))
+    return revisions.version_diff(stack_sides(*inputs.sheet_tables(spark, data_dir)))
 
 
 def pension_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,8 +87,7 @@ class PensionJob:
         for side, copies in ((SNAPSHOT, snapshots), (CASHFLOW, cashflows)):
             if copies.isEmpty():
                 raise NoVersionError(f"there is no version of {RAW_DATASETS[side]}")
-        raw = cleansing.latest_copies(cleansing.stack_sides(snapshots, cashflows))
-        return self.publish_cleansed(raw, stamp, strict)
+        return self.publish_cleansed(cleansing.latest_copies(snapshots, cashflows), stamp, strict)
 
     def publish_cleansed(
         self, raw: DataFrame, stamp: str | None = None, strict: bool = False

@@ -137,7 +137,7 @@ def worksheet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def pension_cleanse(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The typed pension rows that cleansing publishes from each holder's newest sheet copies."""
     job = _new_pension_job(spark, data_dir)
-    job.cleanse_copies(*_sheet_tables(spark, data_dir), strict=strict)
+    job.cleanse_copies(*inputs.sheet_tables(spark, data_dir), strict=strict)
     columns = ["side", "row_id", *POT, "timestamp", "value", "entry_note"]
     return money_as_doubles(job.latest_cleansed().select(columns))
 
@@ -168,7 +168,7 @@ def performance_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def performance_publish_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pot's newest published series, after backfilling every past run."""
     job = _new_pension_job(spark, data_dir)
-    job.backfill(*_sheet_tables(spark, data_dir))
+    job.backfill(*inputs.sheet_tables(spark, data_dir))
     figures = ["cash_invested", "pension_value", "imputed_pension_value"]
     newest = job.latest_backfilled().select(*POT, "timestamp", "platform_slug", "version", *figures)
     return money_as_doubles(newest)
@@ -198,10 +198,6 @@ def _new_pension_job(spark: SparkSession, data_dir: str) -> PensionJob:
     return PensionJob(inputs.new_lake(spark), inputs.platforms(spark, data_dir))
 
 
-def _sheet_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("asset_snapshots", "pension_cashflows")]
-
-
 def _staged_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     job = _new_pension_job(spark, data_dir)
     job.publish_cleansed(inputs.latest_sheets(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.joins import attach, broadcast_if_few
+from tallyhouse.operators.selection import latest_per_key
 from tallyhouse.pensions import cleansing
 from tallyhouse.pensions.cleansing import POT, RAW_COLUMNS
 from tallyhouse.pensions.performance import PERFORMANCE_SCHEMA, performance
@@ -17,7 +18,8 @@ from tallyhouse.streaming import runner
 
 log = logging.getLogger(__name__)
 
-_SHEET_ROW = ["holder_id", "side", "row_id"]
+_SHEET = ["holder_id", "side"]
+_SHEET_ROW = [*_SHEET, "row_id"]
 
 
 def _holders_of(rows: DataFrame, row_count: int) -> Scope:
@@ -61,7 +63,7 @@ class LivePensions:
             batch = materialize(raw.select("side", *RAW_COLUMNS))
             known = self._sheets.read(_holders_of(batch.rows, batch.count))
             pooled = known.unionByName(batch.rows)
-            newest = cleansing.latest_copies(pooled).dropDuplicates(_SHEET_ROW)
+            newest = latest_per_key(pooled, _SHEET, "version_stamp").dropDuplicates(_SHEET_ROW)
             changed = self._sheets.merge(step, newest, against=known, delete_missing=True)["rows"]
 
             affected = _holders_of(self._sheets.changes(step), changed)

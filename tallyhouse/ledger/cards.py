@@ -21,6 +21,7 @@ BURST_GAP = 10 * MINUTE
 
 
 def with_merchant(transactions: DataFrame) -> DataFrame:
+    """Add ``merchant``: the counterparty's name in its normal form, or null."""
     return with_column_once(transactions, "merchant", merchant_name(F.col("counterparty")))
 
 
@@ -192,4 +193,5 @@ def payment_runs(transactions: DataFrame, known_runs: DataFrame | None = None) -
 
 
 def bursts(runs: DataFrame, min_payments: int = BURST_PAYMENTS) -> DataFrame:
+    """The runs of ``payment_runs`` that are long enough to report."""
     return runs.where(F.col("payment_count") >= min_payments)

@@ -80,6 +80,7 @@ def cleanse(
 
 
 def dated(transactions: DataFrame) -> DataFrame:
+    """The transactions that have a booking time."""
     return transactions.where(F.col("datetime").isNotNull())
 
 

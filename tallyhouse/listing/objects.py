@@ -8,7 +8,8 @@ from tallyhouse.operators.columns import with_column_once
 LAYERS = ("raw", "cleansed", "staging")
 
 _STAMPED_ENDING = r"(?s)._\d{8}_\d{6}\.csv"
-_DATED_STATEMENT = r"(?s)^statement_.*_\d{4}-\d\d-\d\d_\d{4}-\d\d-\d\d\.csv\z"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_DATED_STATEMENT = rf"(?s)^statement_.*_{_DATE}_{_DATE}\.csv\z"
 
 
 def _split_path(rows: DataFrame, path: str, parent: str, name: str) -> DataFrame:

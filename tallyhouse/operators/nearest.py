@@ -77,6 +77,7 @@ def _visits_to_earlier_slices(rows: DataFrame, ordered: OrderedRows) -> DataFram
 
 
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer probes from a stack of the rows so far whose sizes fall from oldest to newest."""
     negated_sizes, labels = [], []
     for batch in batches:
         probes, matches = [], []

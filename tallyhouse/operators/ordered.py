@@ -22,7 +22,13 @@ from tallyhouse.sources.storage import Written
 
 @dataclass(frozen=True)
 class Scan:
-    """A window figure over ``value``, and how to put it together from slices."""
+    """A window figure over ``value``, and how to put it together from slices.
+
+    The three functions get the name of a column that holds the value. ``within_slice`` computes the
+    figure over one slice's window. ``summarize_slice`` aggregates a slice, given the row order.
+    ``across_slices`` turns those summaries into what each slice carries in, and ``merge`` combines
+    a row's own figure with that, which is null for a key that was not cut.
+    """
 
     value: Column
     within_slice: Callable[[str, WindowSpec], Column]
@@ -66,6 +72,7 @@ class OrderedRows:
         return self.sliced.where(F.col(SLICE).isNotNull())
 
     def where(self, condition: Column) -> "OrderedRows":
+        """Drop rows before further scans, keeping the slices."""
         return replace(self, sliced=self.sliced.where(condition))
 
     def scan(self, **scans: Scan) -> "OrderedRows":

@@ -83,6 +83,7 @@ def _compose(
             functions = np.stack([batch[name].to_numpy() for name in _PARAMETERS])
             earlier = batch["_position"].to_numpy() - 1
             earlier_in_batch = np.minimum(earlier, np.arange(len(batch)))
+            # Each pass doubles the number of rows that a function stands for.
             reach = 1
             while (due := np.flatnonzero(earlier_in_batch >= reach)).size:
                 functions[:, due] = compose(functions[:, due - reach], functions[:, due])

@@ -144,19 +144,17 @@ class PensionJob:
         So a pot that the last run skipped still shows its earlier series. A platform without any
         staged data is warned of, and only the folders of the allowed platforms are read.
         """
-        folders = dict(with_slug_folder(self.allowed).collect())
         newest = next((each for each in self.staging.newest_first() if POT_VERSIONS in each), None)
         found = newest.metrics[POT_VERSIONS] if newest else {"platform": []}
-        for name in sorted(folders.keys() - found["platform"]):
-            log.warning("platform %s has no staged performance", name)
+        unstaged = self.allowed.where(~F.col("platform").isin(found["platform"]))
+        for row in unstaged.toLocalIterator():
+            log.warning("platform %s has no staged performance", row.platform)
         if newest is None:
             return empty_table(self.spark, PERFORMANCE_SCHEMA)
 
-        rows = (
-            self.staging.read_history(PERFORMANCE, map(self.staging.find, found["version"]))
-            .where(F.col("platform_slug").isin(list(folders.values())))
-            .where(F.col("platform").isin(list(folders)))
-        )
+        rows = self.staging.read_history(PERFORMANCE, map(self.staging.find, found["version"]))
+        wanted = with_slug_folder(self.allowed)
+        rows = rows.join(wanted, wanted.columns, "semi").select(rows.columns)
         if len(found["version"]) > 1:
             rows = attach(rows, newest.read(POT_VERSIONS), [*POT, "version"], "semi")
         return rows.drop("platform_slug", "version")

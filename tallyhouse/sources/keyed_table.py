@@ -62,6 +62,7 @@ class KeyedTable:
         self._compact_every = compact_every
 
     def next_step(self) -> int:
+        """The number after the last completed step; 0 for a new table."""
         stamps = self._layer.stamps()
         return int(stamps[-1]) + 1 if stamps else 0
 

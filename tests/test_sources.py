@@ -3,11 +3,12 @@
 from datetime import datetime
 from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import NoVersionError
+from tallyhouse.errors import NoVersionError, TallyhouseError
 from tallyhouse.sources import statement_files, workbooks
 from tallyhouse.sources.csv_tables import read_csv, write_csv
 from tallyhouse.sources.keyed_table import KeyedTable
@@ -124,6 +125,21 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
     assert scratch_path(spark, "x").rpartition("/")[0].endswith(str(outside.parent))
 
 
+def test_a_cluster_must_name_a_shared_checkpoint_folder():
+    context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    cluster = Mock(sparkContext=context, **{"conf.get.return_value": None})
+    with pytest.raises(TallyhouseError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "table")
+
+
+def test_broken_quoting_affects_no_other_file(spark):
+    header = ",".join(statement_files.REQUIRED_HEADERS)
+    texts = [f'{header}\n,1,"never closed\n,2,x"y"z', f'"{header}', f"{header}\n,3,GBP,fine,4"]
+    schema = "file_id bigint, csv_text string, account_id bigint"
+    rows = statement_files.parse_uploads(table(spark, schema, enumerate(texts)))
+    assert tuples(rows.drop("missing_columns"))[-1] == (2, 1, None, None, "3", "GBP", "fine", "4")
+
+
 def test_landing_twice_adds_nothing(spark, awkward_dir, tmp_path):
     uploads = read_table(spark, awkward_dir, "statement_files")
     folder = tmp_path / "raw folder"

@@ -39,16 +39,31 @@ FILE_ORDER = ("file_id", "record_no")
 UNDATED_MONTH = 999_999
 
 
+# Building an expression takes hundreds of calls into the JVM, so these are built only once.
 @cache
-def _parsed(name: str) -> Column:
-    """A text column's parsed value. Building the expression is slow enough to do it only once."""
-    return (statement_time if name == "date_time" else number)(F.col(name))
+def _line_expressions() -> dict[str, Column]:
+    return {
+        "datetime": statement_time(F.col("date_time")),
+        "malformed_time": is_malformed(F.col("date_time"), F.col("datetime")),
+        "amount": number(F.col("amount")),
+        "running_balance": number(F.col("running_balance")),
+        "_stripped": strip(F.col("description")),
+    }
+
+
+@cache
+def _type_expression(rules: tuple[Rule, ...]) -> Column:
+    return categorize(F.col("_stripped"), rules)
+
+
+def _derive(lines: DataFrame, *names: str) -> DataFrame:
+    return lines.withColumns({name: _line_expressions()[name] for name in names})
 
 
 def with_parsed_time(lines: DataFrame) -> DataFrame:
     """Add ``datetime``, and ``malformed_time`` for text that is neither blank nor a time."""
-    parsed = with_column_once(lines, "datetime", _parsed("date_time"))
-    return parsed.withColumn("malformed_time", is_malformed(F.col("date_time"), F.col("datetime")))
+    parsed = with_column_once(lines, "datetime", _line_expressions()["datetime"])
+    return _derive(parsed, "malformed_time")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -59,10 +74,10 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 def typed_lines(lines: DataFrame, rules: Iterable[Rule] = DEFAULT_RULES) -> DataFrame:
     """Parse and categorise every line, keeping repeats and malformed times. Bad numbers go null."""
     lines = require_columns(lines, LINE_COLUMNS, "statement lines")
-    stripped = lines.withColumn("_stripped", strip(F.col("description")))
-    typed = with_column_once(stripped, "transaction_type", categorize(F.col("_stripped"), rules))
-    numbers = {name: _parsed(name) for name in ("amount", "running_balance")}
-    return with_parsed_time(typed).withColumns(numbers).drop("_stripped", "date_time")
+    stripped = _derive(lines, "_stripped")
+    typed = with_column_once(stripped, "transaction_type", _type_expression(tuple(rules)))
+    parsed = _derive(with_parsed_time(typed), "amount", "running_balance")
+    return parsed.drop("_stripped", "date_time")
 
 
 def cleanse(

@@ -4,7 +4,7 @@ Valuations and cashflows travel in one table, told apart by ``side``, so that th
 scan, shuffle and sort.
 """
 
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,15 +70,19 @@ def with_slug_folder(rows: DataFrame) -> DataFrame:
     return rows.withColumn("platform_slug", F.when(is_ascii, name).otherwise(F.url_encode(name)))
 
 
+# Building an expression takes hundreds of calls into the JVM, so these are built only once.
+@cache
+def _parsers() -> tuple[Column, Column, Column]:
+    time_text = F.col("time_text")
+    malformed = is_malformed(F.trim(time_text), F.col("timestamp"))
+    return worksheet_time(time_text), currency_amount(F.col("value_text")), malformed
+
+
 def typed_rows(rows: DataFrame) -> DataFrame:
     """Add ``timestamp``, ``value`` and ``malformed_time``. Blank or bad values go null."""
-    text = F.col("time_text")
-    return with_column_once(rows, "timestamp", worksheet_time(text)).withColumns(
-        {
-            "value": currency_amount(F.col("value_text")),
-            "malformed_time": is_malformed(F.trim(text), F.col("timestamp")),
-        }
-    )
+    timestamp, value, malformed = _parsers()
+    timed = with_column_once(rows, "timestamp", timestamp)
+    return timed.withColumns({"value": value, "malformed_time": malformed})
 
 
 def cleanse(rows: DataFrame, allowed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 from uuid import uuid4
 
@@ -82,23 +82,36 @@ class WordwiseEncoder:
     # These lead bytes of UTF-8 begin no kind of white space.
     _STARTS_WORD = _IN_WORD | np.isin(np.arange(256), [*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], cut_at_words: bool = True):
+    def __init__(
+        self,
+        encode: Callable[[list[bytes]], list[bytes]],
+        cut_at_words: bool = True,
+        special_tokens: Sequence[str] = (),
+    ):
         self._encode = encode
         self._cut_at_words = cut_at_words
+        self._special = [regex.compile(regex.escape(token.encode())) for token in special_tokens]
         self._known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets that delimit each text's."""
-        data, offsets = flat_bytes(texts)
+    def safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """Whether UTF-8 text may be cut before each of its bytes; never in or by a special token."""
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
         if self._cut_at_words:
             marks = np.flatnonzero(self._ENDS_WORD.take(data[1:-1])) + 1
             mark, before_word = data[marks], self._STARTS_WORD[data[marks + 1]]
-            breaks = before_word & (mark == ord("\n"))
-            spaces = before_word & (mark == ord(" "))
+            breaks, spaces = before_word & (mark == ord("\n")), before_word & (mark == ord(" "))
             is_cut[marks[spaces | breaks | self._IN_WORD[data[marks - 1]]]] = True
             is_cut[marks[breaks] + 1] = True
+        for special in self._special:
+            for match in special.finditer(data.tobytes(), overlapped=True):
+                is_cut[max(match.start() - 1, 0) : match.end() + 1] = False
+        return is_cut
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the offsets that delimit each text's."""
+        data, offsets = flat_bytes(texts)
+        is_cut = self.safe_cuts(data)
+        is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
@@ -359,6 +372,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         docs.select(F.col("doc_id").cast("long"), "text")
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
+        .withColumn("text", F.make_valid_utf8("text"))
         .mapInArrow(write, "part int, file string, n_docs long, n_tokens long")
         .write.parquet(f"{folder}/manifest")
     )
@@ -398,15 +412,36 @@ def _load_tokenizer(path: str) -> WordwiseEncoder:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and all(regex.fullmatch(r"<\S+", t.content) and not (t.lstrip or t.rstrip) for t in added)
+        and all(token.content.isascii() for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     )
 
-    def encode(words: list[bytes]) -> list[bytes]:
-        texts = [word.decode(errors="replace") for word in words]
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def encode(texts: list[bytes]) -> list[bytes]:
+        decoded = [text.decode() for text in texts]
+        encodings = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         return [struct.pack(f"<{len(each)}I", *each.ids) for each in encodings]
 
-    return WordwiseEncoder(encode, splits_at_words)
+    if not splits_at_words:
+        return WordwiseEncoder(encode, cut_at_words=False)
+
+    # A byte-level token is spelt with one character for each of its bytes.
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def encode_in_runs(words: list[bytes]) -> list[bytes]:
+        """A call costs as much as a word, so words are strung together where cutting is safe."""
+        data, offsets = flat_bytes(pa.array(words, pa.binary()))
+        joined = data.tobytes()
+        ends_run = ~encoder.safe_cuts(data)[offsets]
+        ends_run[::100] = True
+        runs = [joined[start:stop] for start, stop in pairwise(offsets[ends_run].tolist())]
+        ids = np.frombuffer(b"".join(encode(runs)), ID)
+        bounds = np.searchsorted(np.r_[0, np.cumsum(token_bytes[ids])], offsets)
+        return _packed_ids(ids, bounds).to_numpy(zero_copy_only=False).tolist()
+
+    encoder = WordwiseEncoder(encode_in_runs, special_tokens=[token.content for token in added])
+    return encoder
 
 
 def _write_file(

@@ -206,15 +206,17 @@ def fly(chances: np.ndarray, totals: np.ndarray, rng: np.random.Generator) -> np
 def land(chances: np.ndarray, totals: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Settle the last few units, drawing among the outcomes that keep the totals best.
 
-    Words come first: of all outcomes, the half percent nearest in words remain, and then the half
-    of those nearest in documents. One is drawn by how likely independent draws would make it.
+    Words come first: the outcomes within a twentieth of an average document of the best remain,
+    and of those the ones within half a document of the best count. One is then drawn by how likely
+    independent draws would make it.
     """
     undecided = np.flatnonzero((chances > 0) & (chances < 1))
     open_chances = chances[undecided]
     outcomes = np.arange(2 ** len(undecided))[:, None] >> np.arange(len(undecided)) & 1
-    for measure, share in ((totals[1], 0.005), (totals[0], 0.5)):
+    documents, words = totals
+    for measure, slack in ((words, words.sum() / documents.sum() / 20), (documents, 0.5)):
         miss = np.abs(((outcomes - open_chances) * measure[undecided]).sum(axis=1))
-        outcomes = outcomes[miss <= np.quantile(miss, share, method="lower") + 1e-6]
+        outcomes = outcomes[miss <= miss.min() + slack]
     likelihood = np.where(outcomes, open_chances, 1 - open_chances).prod(axis=1)
     landed = chances.copy()
     landed[undecided] = outcomes[rng.choice(len(outcomes), p=likelihood / likelihood.sum())]

@@ -6,7 +6,6 @@ In DataFrames, a text's ids are one binary value of little-endian unsigned 32-bi
 import base64
 import os
 import struct
-import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache, partial
 from itertools import chain, pairwise
@@ -94,7 +93,7 @@ class WordwiseEncoder:
         self._known: dict[bytes, bytes] = {}
 
     def safe_cuts(self, data: np.ndarray) -> np.ndarray:
-        """Whether UTF-8 text may be cut before each of its bytes; never in or by a special token."""
+        """Whether UTF-8 text may be cut before each byte; never in or by a special token."""
         is_cut = np.zeros(len(data) + 1, bool)
         if self._cut_at_words:
             marks = np.flatnonzero(self._ENDS_WORD.take(data[1:-1])) + 1

@@ -37,7 +37,8 @@ def textbook_entropy(training, text):
 
 def identify(spark, models, texts):
     rows = spark.createDataFrame(enumerate(texts), "n long, text string").coalesce(1)
-    return [found for _, found in sorted(rows.select("n", identify_language(spark, models)).collect())]
+    identified = rows.select("n", identify_language(spark, models))
+    return [found for _, found in sorted(identified.collect())]
 
 
 @pytest.fixture(scope="module")
@@ -54,12 +55,14 @@ def test_entropy_equals_the_textbook_recursion(spark, models, training_rows):
     training = " ".join(text for text, lang in training_rows if lang == "north")
     texts = [prose(900, 8), "Karimo, KAXQ-sen 12 tu"]
     expected = [textbook_entropy(training, text) for text in texts]
-    assert [found.cross_entropy for found in identify(spark, models, texts)] == pytest.approx(expected)
+    entropies = [found.cross_entropy for found in identify(spark, models, texts)]
+    assert entropies == pytest.approx(expected)
 
 
 def test_known_languages_pass_and_an_unknown_one_is_rejected(spark, models):
     unknown = "why would anybody hyphenate wryly through fifty awkward myths"
-    *known, other = identify(spark, models, [*(prose(901, 30, lang) for lang in SYLLABLES), unknown])
+    texts = [prose(901, 30, lang) for lang in SYLLABLES]
+    *known, other = identify(spark, models, [*texts, unknown])
     assert [found.lang_pred for found in known] == list(SYLLABLES)
     assert all(found.score > 0.9 and not found.rejected for found in known)
     assert other.rejected and other.score < 0.5 and other.lang_pred in SYLLABLES

@@ -91,7 +91,8 @@ def test_the_matrix_has_exact_margins_and_the_law_of_a_uniform_shuffle():
     senders, receivers = np.array([2, 0, 1, 2]), np.array([3, 0, 2])
     drawn = Counter()
     for seed in range(2000):
-        matrix = np.array([sampling.communication_row(senders, receivers, n, seed) for n in range(4)])
+        rows = [sampling.communication_row(senders, receivers, n, seed) for n in range(4)]
+        matrix = np.array(rows)
         assert (matrix.sum(axis=1) == senders).all() and (matrix.sum(axis=0) == receivers).all()
         drawn[tuple(matrix[:, 0])] += 1
     for column, count in drawn.items():

@@ -66,7 +66,7 @@ def test_varied_presentation_saves_a_branch_that_content_alone_would_lose():
         ("<article><p>x<aside>no</aside><p>y<form>no</form><div id=comments><p>no", "x y"),
         ('<div class="page has-sidebar"><p>x</p><div class="left-sidebar">no</div></div>', "x"),
         ("<form><nav>no</nav><main><p>x</p></main></form>", "x"),
-        ("<div><a href=/>Home</a> <a href=/b>About</a></div><p>see <a>this</a> too", "see this too"),
+        ("<div><a href=/>Home</a> <a href=/b>About</a></div><p>see <a>it</a> too", "see it too"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></b>d<p unclosed='", "a b c d"),
         ("<p>x</p><script>never closed", "x"),
         ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),

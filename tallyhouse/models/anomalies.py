@@ -70,7 +70,9 @@ def _surprises(transactions: DataFrame) -> DataFrame:
 
     judged = attach(rows, attach(dealings, popularity, shop), ["account_id", *shop])
     judged = attach(judged, _profiles(hourly, habit, "own"), habit)
-    judged = attach(judged, _profiles(hourly, ["transaction_type"], "all"), ["transaction_type"])
+    # One row for each of the few transaction types.
+    everyone = F.broadcast(_profiles(hourly, ["transaction_type"], "all"))
+    judged = judged.join(everyone, "transaction_type", "left")
     return judged.select(
         "line_id",
         "account_id",

@@ -1,10 +1,12 @@
-"""Segments of accounts with a similar mix of transaction types."""
+"""Segments of accounts with a similar mix of transaction types.
 
-import math
+K-means runs over all accounts at normal parallelism. Spark's own seeds itself from rows picked by
+position, so its segments would change with the partitioning. Here the start comes from a coarse
+histogram of the accounts, and centres are exact decimal means, so every run agrees.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.ledger.transactions import is_type
@@ -13,8 +15,11 @@ from tallyhouse.sources.scratch import materialize
 TYPES = ("card", "transfer_in", "transfer_out", "fee", "other")
 SHARES = [f"{name}_share" for name in TYPES]
 
-_SEEDS = (1, 2)
-_ACCOUNTS_PER_TASK = 500_000
+# Shares add up to one, so this grid has some 50,000 cells at most, however many accounts there are.
+_GRID_STEPS = 20
+_STARTS = 10
+_MAX_ITERATIONS = 50
+_TOLERANCE = 1e-3
 
 
 def segment_accounts(transactions: DataFrame, segments: int = 5) -> DataFrame:
@@ -23,22 +28,54 @@ def segment_accounts(transactions: DataFrame, segments: int = 5) -> DataFrame:
         (F.count_if(is_type(name)) / F.count("*")).alias(share)
         for name, share in zip(TYPES, SHARES)
     ]
-    accounts = materialize(transactions.groupBy("account_id").agg(*shares))
-    # Spark's k-means fails when asked for more segments than there are distinct points.
-    segments = accounts.rows.select(SHARES).distinct().limit(segments).count()
-    if segments < 2:
-        return accounts.rows.withColumn("segment", F.lit(0))
-
-    assembler = VectorAssembler(inputCols=SHARES, outputCol="features")
-    # The seeding draws rows by position, so a fixed layout makes every run find the same segments.
-    training = assembler.transform(
-        accounts.rows.repartition(
-            math.ceil(accounts.count / _ACCOUNTS_PER_TASK), "account_id"
-        ).sortWithinPartitions("account_id")
+    accounts = materialize(transactions.groupBy("account_id").agg(*shares)).rows
+    means = [F.avg(F.col(share).cast("decimal(13,12)")).cast("double") for share in SHARES]
+
+    cell = [F.floor(F.col(share) * _GRID_STEPS) for share in SHARES]
+    histogram = np.array(sorted(accounts.groupBy(*cell).agg(F.count("*"), *means).collect()))
+    if not len(histogram):
+        return accounts.withColumn("segment", F.lit(0))
+    centres = _best_start(histogram[:, -len(SHARES) :], histogram[:, len(SHARES)], segments)
+
+    for _ in range(_MAX_ITERATIONS):
+        before = centres.copy()
+        for segment, *centre in accounts.groupBy(_nearest(centres)).agg(*means).collect():
+            centres[segment] = centre
+        if np.abs(centres - before).max() < _TOLERANCE:
+            break
+    return accounts.withColumn("segment", _nearest(centres))
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The number of the centre nearest to an account's shares; the lowest of equally near ones."""
+    distances = F.array(
+        *[
+            sum((F.col(share) - at) ** 2 for share, at in zip(SHARES, centre))
+            for centre in centres.tolist()
+        ]
     )
-    fits = [
-        KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment").fit(training)
-        for seed in _SEEDS
-    ]
-    best = min(fits, key=lambda fit: round(fit.summary.trainingCost / accounts.count, 10))
-    return best.transform(assembler.transform(accounts.rows)).drop("features")
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _best_start(cells: np.ndarray, weights: np.ndarray, segments: int) -> np.ndarray:
+    """The tightest of several k-means++ fits to the cells of the histogram."""
+    rng = np.random.default_rng(0)
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((cells[:, None] - centres) ** 2).sum(axis=2)
+
+    def fit() -> np.ndarray:
+        chosen, chances = [], weights
+        while len(chosen) < min(segments, len(cells)):
+            chosen.append(rng.choice(len(cells), p=chances / chances.sum()))
+            chances = weights * distances(cells[chosen]).min(axis=1)
+        centres = cells[chosen]
+        for _ in range(_MAX_ITERATIONS):
+            nearest = distances(centres).argmin(axis=1)
+            for segment in np.unique(nearest):
+                own = nearest == segment
+                centres[segment] = np.average(cells[own], axis=0, weights=weights[own])
+        return centres
+
+    fits = [fit() for _ in range(_STARTS)]
+    return min(fits, key=lambda centres: weights @ distances(centres).min(axis=1))

@@ -13,8 +13,8 @@ from tallyhouse.sources.scratch import materialize
 
 PREDICTION = "predicted_category"
 
-# The hashed feature space grows with the training set, between these powers of two.
-_FEATURE_BITS = (12, 18)
+# Terms are hashed into this many features, whatever the amount of data.
+HASH_WIDTH = 2**17
 _SMOOTHING = 0.01
 
 
@@ -41,9 +41,7 @@ def predict_categories(
     if not payments.metrics["train"]:
         return payments.rows.select(*reported, F.lit(None).cast("string").alias(PREDICTION))
 
-    fewest, most = _FEATURE_BITS
-    bits = min(max(payments.metrics["train"].bit_length() + 3, fewest), most)
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**bits, binary=True)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_WIDTH, binary=True)
     described = hashing.transform(payments.rows.withColumn("terms", _terms()))
     training = described.where(is_train)
     classes = StringIndexer(inputCol="tag", outputCol="label").fit(training)

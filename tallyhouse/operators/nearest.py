@@ -1,6 +1,5 @@
 """Finding the nearest earlier row with a greater value, without comparing all pairs."""
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +23,8 @@ def previous_greater(
     ``size`` is a non-null integer, and ``label`` a fixed-length integer array that identifies a
     row and sorts in row order. The result has the labels ``probe`` and ``match`` of each match.
 
-    Each slice is walked once, keeping only the rows that no later row outgrows. A hot key's probe
-    also visits the end of the latest earlier slice that holds anything greater.
+    All the probes of a batch search their slices together, by leaps over range maxima. A hot key's
+    probe also visits the end of the latest earlier slice that holds anything greater.
     """
     rows = ordered.sliced.select(
         *ordered.slice_keys, is_probe.alias("_probe"), size.alias("_size"), label.alias("_label")
@@ -38,7 +37,7 @@ def previous_greater(
         rows.withColumn("_opens", F.row_number().over(in_order) == 1)
         .sortWithinPartitions(*ordered.slice_keys, "_label")
         .select("_opens", "_probe", "_size", "_label")
-        .mapInArrow(_walk, StructType().add("probe", label_type).add("match", label_type))
+        .mapInArrow(_search, StructType().add("probe", label_type).add("match", label_type))
     )
     return matches.groupBy("probe").agg(F.max("match").alias("match"))
 
@@ -66,7 +65,7 @@ def _visits_to_earlier_slices(rows: DataFrame, ordered: OrderedRows) -> DataFram
     peaks = slices.groupBy(*ordered.keys).agg(F.sort_array(F.collect_list(entry)).alias("_peaks"))
     places = slices.select(*ordered.slice_keys, "_place")
 
-    probes = attach(hot.where("_probe"), F.broadcast(places), ordered.slice_keys)
+    probes = attach(hot.where(F.col("_probe")), F.broadcast(places), ordered.slice_keys)
     probes = attach(probes, F.broadcast(peaks), ordered.keys)
     place = F.col("_place")
     for power in reversed(powers):
@@ -76,21 +75,28 @@ def _visits_to_earlier_slices(rows: DataFrame, ordered: OrderedRows) -> DataFram
     return with_column_once(visits, SLICE, F.col(SLICE)).where(F.col(SLICE).isNotNull())
 
 
-def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer probes from a stack of the rows so far whose sizes fall from oldest to newest."""
-    negated_sizes, labels = [], []
-    for batch in batches:
-        probes, matches = [], []
-        opening, probing, sizes = (np.asarray(column).tolist() for column in batch.columns[:3])
-        row_labels = np.asarray(batch["_label"].flatten()).reshape(len(batch), -1).tolist()
-        for opens, is_probe, size, label in zip(opening, probing, sizes, row_labels):
-            if opens:
-                negated_sizes, labels = [], []
-            greater = bisect_left(negated_sizes, -size)
-            if not is_probe:
-                negated_sizes[greater:], labels[greater:] = [-size], [label]
-            elif greater:
-                probes.append(label)
-                matches.append(labels[greater - 1])
-        columns = [pa.array(found, batch["_label"].type) for found in (probes, matches)]
-        yield pa.record_batch(columns, names=["probe", "match"])
+def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer each batch's probes at once, carrying on the rows that no later one outgrows."""
+    carried, nothing = [], np.iinfo(np.int64).min
+    for arrived in batches:
+        rows = pa.concat_batches([*carried, arrived])
+        opens, is_probe, sizes = (np.array(column) for column in rows.columns[:3])
+        slice_starts = np.maximum.accumulate(np.where(opens, np.arange(len(rows)), 0))
+
+        # peaks[k][i] is the greatest size on offer among the 2^k rows that end with row i.
+        peaks = [np.where(is_probe, nothing, sizes.astype(np.int64))]
+        while (reach := 2 ** (len(peaks) - 1)) < len(rows):
+            last = peaks[-1]
+            peaks.append(np.r_[last[:reach], np.maximum(last[reach:], last[:-reach])])
+
+        probes = np.flatnonzero(is_probe)
+        places = probes - 1
+        for power, peak in reversed(list(enumerate(peaks))):
+            places -= 2**power * (peak[np.maximum(places, 0)] <= sizes[probes])
+        found = places >= slice_starts[probes]
+        labels = [rows["_label"].take(chosen[found]) for chosen in (probes, places)]
+        yield pa.record_batch(labels, names=["probe", "match"])
+
+        tail = peaks[0][slice_starts[-1] :]
+        greatest_later = np.r_[np.maximum.accumulate(tail[::-1])[::-1][1:], nothing]
+        carried = [rows[slice_starts[-1] :].filter(tail > greatest_later)]

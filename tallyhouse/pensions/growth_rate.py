@@ -3,13 +3,13 @@
 The rate has to be searched for, and one Spark job per trial would read the cashflows dozens of
 times. So Spark first reduces them to a few sums per day, from which their worth at any rate follows
 to full precision. The search then runs on those sums, whose number is bounded by the calendar
-however many cashflows the pot has.
+however many cashflows the pot has, and for all the pots of a batch at once.
 """
 
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,6 @@ LOWEST_FACTOR, HIGHEST_FACTOR = 0.01, 10.0
 
 # Growth over part of a day is a power series; after seven terms the rest is below 1e-16.
 _SERIES_TERMS = 7
-_GRID = np.linspace(0, 1, 65)
 _FINEST_STEP = 1e-6
 _FLOAT_NOISE = 1e-15
 
@@ -45,7 +44,7 @@ def money_weighted_returns(cleansed: DataFrame) -> DataFrame:
     odd_years = age % DAY / YEAR
     series = [F.sum(flow * odd_years**k) / math.factorial(k) for k in range(1, _SERIES_TERMS)]
     sums = F.array(F.col("days") / 365, F.sum(F.abs(flow)), F.sum("value").cast("double"), *series)
-    solve = F.pandas_udf(_annual_factors, "double")
+    solve = F.arrow_udf(_annual_factors, "double")
     return (
         attach(rows.where(is_side(CASHFLOW)), latest_valuations(rows), POT, "inner")
         .withColumn("age", micros(F.col("valued_at")) - micros(F.col("timestamp")))
@@ -62,7 +61,7 @@ def money_weighted_returns(cleansed: DataFrame) -> DataFrame:
             F.sum("cashflows").alias("cashflow_count"),
             F.bool_or("at_work").alias("at_work"),
         )
-        .where("at_work")
+        .where(F.col("at_work"))
         .select(
             *pot,
             "cashflow_count",
@@ -71,38 +70,54 @@ def money_weighted_returns(cleansed: DataFrame) -> DataFrame:
     )
 
 
-def _annual_factors(daily_sums: pd.Series, values: pd.Series) -> pd.Series:
-    return pd.Series(list(map(_annual_factor, daily_sums, values)), dtype="Float64")
-
-
-def _annual_factor(daily_sums: np.ndarray, value: float) -> float | None:
-    days = daily_sums.reshape(-1, 2 + _SERIES_TERMS)
-    years, gross, series = days[:, 0], days[:, 1], days[:, 2:]
-    # Weights of a bound on the second derivative of the excess in the logarithm of the factor.
-    bend = gross * (years + 1 / 365) ** 2 * HIGHEST_FACTOR ** (1 / 365)
-
-    def excess(factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        growth = factors[:, None] ** years
-        powers = np.vander(np.log(factors), _SERIES_TERMS, increasing=True)
-        return (growth @ series * powers).sum(axis=1) - value, growth
-
-    def lowest_crossing(low: float, high: float, sign: float) -> float | None:
-        """Refine, from the left, each grid cell in which the curve could dip through zero."""
-        factors = low * (high / low) ** _GRID
-        step = math.log(high / low) * _GRID[1]
-        heights, growth = excess(factors)
-        heights = sign * heights + _FLOAT_NOISE * (growth @ gross)
-        lowest_possible = np.minimum(heights[:-1], heights[1:]) - growth[1:] @ bend * step**2 / 8
-        for cell in np.flatnonzero(lowest_possible < 0):
-            (left, right), (above, below) = factors[cell : cell + 2], heights[cell : cell + 2]
-            if step > _FINEST_STEP:
-                if crossing := lowest_crossing(left, right, sign):
-                    return crossing
-            elif below < 0:
-                return left + (right - left) * max(above, 0) / (max(above, 0) - below)
-        return None
-
-    at_lowest, at_highest = excess(np.array([LOWEST_FACTOR, HIGHEST_FACTOR]))[0]
-    if at_lowest * at_highest >= 0:
-        return None
-    return lowest_crossing(LOWEST_FACTOR, HIGHEST_FACTOR, np.sign(at_lowest))
+def _annual_factors(daily_sums: pa.Array, values: pa.Array) -> pa.Array:
+    """Halve, for all pots together, every stretch of factors in which the lowest root may lie."""
+    days = daily_sums.flatten().to_numpy().reshape(-1, 2 + _SERIES_TERMS)
+    n_days = daily_sums.value_lengths().to_numpy() // days.shape[1]
+    first_day, targets = np.cumsum(n_days) - n_days, values.to_numpy()
+
+    def measure(pots: np.ndarray, logs: np.ndarray) -> np.ndarray:
+        """At these logarithms of the factor: the excess, its noise, and a bound on its bend."""
+        owner = np.repeat(np.arange(len(pots)), n_days[pots])
+        own_days = days[first_day[pots][owner] + np.arange(len(owner)) - owner.searchsorted(owner)]
+        years, gross, series = own_days[:, 0], own_days[:, 1], own_days[:, 2:]
+        within_day = (series * np.vander(logs, _SERIES_TERMS, increasing=True)[owner]).sum(axis=1)
+        bend = gross * (years + 1 / 365) ** 2 * HIGHEST_FACTOR ** (1 / 365)
+        growth = np.exp(logs[owner] * years)
+        worth, size, bend = (np.bincount(owner, growth * by) for by in (within_day, gross, bend))
+        return np.array([worth - targets[pots], _FLOAT_NOISE * size, bend])
+
+    everyone = np.arange(len(targets))
+    lowest, highest = math.log(LOWEST_FACTOR), math.log(HIGHEST_FACTOR)
+    at_lowest = measure(everyone, np.full(len(targets), lowest))
+    at_highest = measure(everyone, np.full(len(targets), highest))
+    sign = np.sign(at_lowest[0])
+
+    # The open stretches, by pot and from the left, with the heights at their ends. A height is the
+    # excess signed so as to start above zero.
+    pots = np.flatnonzero(sign * at_highest[0] < 0)
+    starts, width = np.full(len(pots), lowest), highest - lowest
+    left, right = (sign[pots] * end[0, pots] + end[1, pots] for end in (at_lowest, at_highest))
+    bends = at_highest[2, pots]
+    while width > _FINEST_STEP and len(pots):
+        width /= 2
+        excess, noise, middle_bends = measure(pots, starts + width)
+        middle = sign[pots] * excess + noise
+        halves = [
+            np.column_stack(pair).ravel()
+            for pair in zip(
+                (pots, starts, left, middle, middle_bends),
+                (pots, starts + width, middle, right, bends),
+            )
+        ]
+        pots, starts, left, right, bends = halves
+        may_dip = np.minimum(left, right) < bends * width**2 / 8
+        crossings = np.cumsum(right < 0) - (right < 0)
+        none_before = crossings == crossings[pots.searchsorted(pots)]
+        pots, starts, left, right, bends = (half[may_dip & none_before] for half in halves)
+
+    crossed = right < 0
+    above = np.maximum(left[crossed], 0)
+    factors = np.full(len(targets), np.nan)
+    factors[pots[crossed]] = np.exp(starts[crossed] + width * above / (above - right[crossed]))
+    return pa.array(factors, mask=np.isnan(factors))

@@ -1,7 +1,7 @@
 """Run a job, a stream, an export or a ready-made query."""
 
 import logging
-from argparse import ArgumentParser
+from argparse import ArgumentParser, BooleanOptionalAction
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -57,6 +57,10 @@ def _statements(parser: ArgumentParser) -> None:
     either.add_argument("--uploads", help="Parquet table of uploaded statement files")
 
 
+def _rules(parser: ArgumentParser) -> None:
+    parser.add_argument("--rules", help="Parquet table of the rules that give transaction types")
+
+
 def _lines(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--lines", required=required, help="Parquet table of statement lines")
 
@@ -93,10 +97,19 @@ def _parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    command(commands.ledger, _lake, _statements, _stamp)
-    command(commands.ledger_lines, _lake, _lines, _stamp, _strict)
-    _lines(command(commands.merge_statements, _lake, _statements), required=False)
-    command(commands.upsert_balances, _lake, _lines)
+    ledger = command(commands.ledger, _lake, _statements, _rules, _stamp)
+    ledger.add_argument(
+        "--by-currency",
+        action=BooleanOptionalAction,
+        help="a ledger per account and file currency; default: with --statements or if last time",
+    )
+    ledger.add_argument(
+        "--booking-order", action="store_true", help="read newest-first statements from their end"
+    )
+    command(commands.ledger_lines, _lake, _lines, _rules, _stamp, _strict)
+    command(commands.repair_ledger, _lake, _lines, _stamp)
+    _lines(command(commands.merge_statements, _lake, _statements, _rules), required=False)
+    command(commands.upsert_balances, _lake, _lines, _rules)
     command(commands.pensions, _lake, _workbooks, _platforms, _stamp)
     command(commands.valuation_history, _lake, _snapshots, _platforms)
 
@@ -111,7 +124,7 @@ def _parser() -> ArgumentParser:
     export.add_argument("dataset", choices=commands.EXPORTS)
     export.add_argument("--output", required=True, help="new folder for the CSV files")
 
-    stream = command(commands.stream, _lake, _platforms)
+    stream = command(commands.stream, _lake, _platforms, _rules)
     stream.add_argument("source", choices=["files", "lines", "sheets"])
     stream.add_argument("--every", help="poll at an interval like '1 minute' instead of ending")
     stream.add_argument("--files-per-batch", type=int, default=10_000)

@@ -1,18 +1,21 @@
 """What each command of the command line does, given its parsed arguments."""
 
+import logging
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse import inputs
 from tallyhouse.catalog import QUERIES
 from tallyhouse.errors import TallyhouseError
+from tallyhouse.functions.rules import DEFAULT_RULES, Rule, rules_from_table
 from tallyhouse.ledger import dashboard as ledger_dashboard
+from tallyhouse.ledger.transactions import cleanse
 from tallyhouse.pensions import dashboard as pension_dashboard
+from tallyhouse.pensions.cleansing import named_pension_platforms
 from tallyhouse.plans import exports, ledger_job, pension_job
 from tallyhouse.plans.ledger_job import DAILY_BALANCES, TRANSACTIONS, LedgerJob
 from tallyhouse.plans.merges import BalanceBook, StatementBook, ValuationHistory
-from tallyhouse.plans.pension_job import PERFORMANCE, PensionJob
+from tallyhouse.plans.pension_job import CLEANSED_DATASETS, PERFORMANCE, PensionJob
 from tallyhouse.sources import statement_files, tables, workbooks
 from tallyhouse.sources.layers import Lake
 from tallyhouse.streaming.files import StatementInbox
@@ -21,6 +24,9 @@ from tallyhouse.streaming.pensions import LivePensions
 from tallyhouse.streaming.runner import watch_table
 from tallyhouse.streaming.views import ALL_VIEWS
 
+log = logging.getLogger(__name__)
+
+SKIPPED_FILES = "skipped_files"
 LEDGER_TABLES = {
     "ledger_kpis": ledger_dashboard.kpis,
     "balance_series": ledger_dashboard.balance_series,
@@ -30,25 +36,43 @@ PENSION_TABLES = {
     "pension_kpis": pension_dashboard.kpis,
     "performance_series": pension_dashboard.performance_series,
 }
-EXPORTS = (TRANSACTIONS, DAILY_BALANCES, PERFORMANCE)
+EXPORTS = (TRANSACTIONS, DAILY_BALANCES, PERFORMANCE, *CLEANSED_DATASETS.values())
 
 
 def ledger(spark: SparkSession, args: Namespace) -> None:
     """Run the bank job over the statement files in the raw folder, landing any new ones first."""
-    uploads = _uploads(spark, args)
-    ledger_job.refresh(spark, args.root, args.environment, new_uploads=uploads, stamp=args.stamp)
+    by_currency = args.by_currency
+    if by_currency is None:
+        last = next(LedgerJob(_lake(spark, args)).cleansed.newest_first(), None)
+        by_currency = bool(args.statements or last and last.notes.get("by_currency"))
+    ledger_job.refresh(
+        spark,
+        args.root,
+        args.environment,
+        new_uploads=_uploads(spark, args),
+        stamp=args.stamp,
+        rules=_rules(spark, args),
+        by_currency=by_currency,
+        booking_order=args.booking_order,
+    )
 
 
 def ledger_lines(spark: SparkSession, args: Namespace) -> None:
     """Cleanse and stage a table of statement lines that are already loaded."""
-    job = LedgerJob(_lake(spark, args))
+    job = LedgerJob(_lake(spark, args), _rules(spark, args))
     cleansed = job.cleanse_lines(spark.read.parquet(args.lines), args.stamp, args.strict)
     job.stage_balances(cleansed.stamp)
 
 
+def repair_ledger(spark: SparkSession, args: Namespace) -> None:
+    """Stage a table of statement lines with its missing amounts and balances worked out."""
+    cleansed = cleanse(spark.read.parquet(args.lines))
+    LedgerJob(_lake(spark, args)).stage_repaired(cleansed, args.stamp)
+
+
 def merge_statements(spark: SparkSession, args: Namespace) -> None:
     """Merge statement files into the stored transactions, after any lines given to start from."""
-    book = StatementBook(_lake(spark, args))
+    book = StatementBook(_lake(spark, args), _rules(spark, args))
     if args.lines:
         book.start_from(spark.read.parquet(args.lines))
     if (uploads := _uploads(spark, args)) is not None:
@@ -57,13 +81,14 @@ def merge_statements(spark: SparkSession, args: Namespace) -> None:
 
 def upsert_balances(spark: SparkSession, args: Namespace) -> None:
     """Bring the stored daily balances up to date with an increment of statement lines."""
-    BalanceBook(_lake(spark, args)).upsert(spark.read.parquet(args.lines))
+    BalanceBook(_lake(spark, args), _rules(spark, args)).upsert(spark.read.parquet(args.lines))
 
 
 def pensions(spark: SparkSession, args: Namespace) -> None:
     """Run the pension job over the holders' workbooks."""
     if args.workbooks:
-        rows = workbooks.read_exported(spark, args.workbooks)
+        rows, skipped = workbooks.read_exported(spark, args.workbooks)
+        _report_skipped(skipped, _lake(spark, args), pension_job.DOMAIN)
     else:
         rows = spark.read.parquet(args.worksheet_rows)
     pension_job.refresh(
@@ -110,8 +135,12 @@ def export(spark: SparkSession, args: Namespace) -> None:
         exports.export_transactions(version.read(TRANSACTIONS), args.output, order)
     elif args.dataset == DAILY_BALANCES:
         exports.export_daily_balances(job.staging.read_latest(DAILY_BALANCES), args.output)
-    else:
+    elif args.dataset == PERFORMANCE:
         exports.export_performance(_pension_job(spark, args).latest_performance(), args.output)
+    else:
+        cleansed = _lake(spark, args).layer(pension_job.DOMAIN, "cleansed")
+        _, records = exports.export_cleansed_sheet(cleansed.read_latest(args.dataset), args.output)
+        log.info("exported %d records of %s", records, args.dataset)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -125,7 +154,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         running = StatementInbox(lake).follow(args.files_per_batch, args.every)
     elif args.source == "lines":
         lines = arrivals("statement_lines", tables.STATEMENT_LINES)
-        running = LiveLedger(lake, ALL_VIEWS).follow(lines, args.every)
+        running = LiveLedger(lake, ALL_VIEWS, _rules(spark, args)).follow(lines, args.every)
     else:
         running = LivePensions(lake, _platforms(spark, args)).follow(
             arrivals("asset_snapshots", tables.ASSET_SNAPSHOTS),
@@ -146,15 +175,31 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
 
 def _uploads(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if args.statements:
-        return statement_files.exported_uploads(spark, args.statements)
+        uploads, skipped = statement_files.read_exports(spark, args.statements)
+        _report_skipped(skipped, _lake(spark, args), ledger_job.DOMAIN)
+        return uploads
     return spark.read.parquet(args.uploads) if args.uploads else None
 
 
+def _report_skipped(skipped: DataFrame, lake: Lake, domain: str, shown: int = 20) -> None:
+    """Publish the list of the input files that were not read, and warn of the first few."""
+    with lake.layer(domain, "reports").publish() as report:
+        listed = report.write(SKIPPED_FILES, skipped)
+    if listed.count:
+        log.warning("skipped %d files, all listed in %s", listed.count, listed.path)
+        for path, reason in listed.rows.orderBy("path").take(shown):
+            log.warning("skipped %s: %s", path, reason)
+
+
+def _rules(spark: SparkSession, args: Namespace) -> tuple[Rule, ...]:
+    return rules_from_table(spark.read.parquet(args.rules)) if args.rules else DEFAULT_RULES
+
+
 def _platforms(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.platforms:
         return spark.read.parquet(args.platforms)
     if args.platform:
-        return inputs.named_pension_platforms(spark, args.platform)
+        return named_pension_platforms(spark, args.platform)
     raise TallyhouseError("name the pension platforms with --platform or --platforms")
 
 

@@ -19,8 +19,11 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def records(text: Column) -> Column:
-    """An array of the text's records; empty lines are not records."""
+def records(text: Column, keep_empty: bool = False) -> Column:
+    """An array of the text's records. Empty lines are left out, unless ``keep_empty``."""
+    if keep_empty:
+        line = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+        return F.regexp_extract_all(text, F.lit(line), 1)
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
@@ -42,8 +45,7 @@ def unquote(field: Column) -> Column:
     return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
-    """Whether a quoted field is still open at the end of one physical line."""
-    text = F.concat(F.lit('"'), line) if starts_inside else line
-    open_field = rf'"{_IN_QUOTES}\z'
-    return text.rlike(f"^(?:(?!{open_field}){_FIELD},)*+{open_field}")
+def has_unclosed_quote(text: Column) -> Column:
+    """Whether a field opens with a quote that the rest of the text never closes."""
+    closed_field, stray_quote = rf'(?<![^,\n])"{_IN_QUOTES}"', r'(?<=[^,\n])"'
+    return text.rlike(rf'\A(?:[^"]++|{closed_field}|{stray_quote})*+"')

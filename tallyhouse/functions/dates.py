@@ -13,7 +13,7 @@ YEAR = 365 * DAY
 
 def micros(timestamp: Column) -> Column:
     """Microseconds since 1970 on the wall clock, so clock changes never stretch a gap."""
-    seconds = (timestamp - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(18,6)")
+    seconds = (timestamp - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18,6)")
     return (seconds * SECOND).cast("long")
 
 

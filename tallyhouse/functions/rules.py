@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNMATCHED = "other"
@@ -28,6 +28,16 @@ DEFAULT_RULES = (
 )
 
 
+def rules_from_table(table: DataFrame) -> tuple[Rule, ...]:
+    """The rules of a table, by ``rule_no``, that give a type which the daily flows add up.
+
+    They are compiled into one expression. Rules for finer categories are left to ``recategorize``.
+    """
+    gives_type = F.col("category").isin(*{rule.category for rule in DEFAULT_RULES})
+    listed = table.where(gives_type).select("rule_no", "match_kind", "match_text", "category")
+    return tuple(Rule(*rule) for _, *rule in sorted(listed.collect()))
+
+
 def matches(text: Column, rule: Rule) -> Column:
     """A literal, case-sensitive test. An unknown kind of match never succeeds."""
     if rule.match_kind == "equals":

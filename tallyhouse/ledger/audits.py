@@ -11,14 +11,17 @@ from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordered import OrderedRows, key_total, position, previous_known
 from tallyhouse.sources.scratch import materialize
 
+# The gaps that are audited, with the column that each one counts.
+NULL_COUNTS = {
+    "null_datetimes": "datetime",
+    "null_amounts": "amount",
+    "null_balances": "running_balance",
+}
+
 
 def null_counts() -> dict[str, Column]:
     """Aggregates that count the transactions lacking a time, an amount or a balance."""
-    return {
-        "null_datetimes": F.count_if(F.isnull("datetime")),
-        "null_amounts": F.count_if(F.isnull("amount")),
-        "null_balances": F.count_if(F.isnull("running_balance")),
-    }
+    return {name: F.count_if(F.isnull(column)) for name, column in NULL_COUNTS.items()}
 
 
 def negative_day_count() -> Column:

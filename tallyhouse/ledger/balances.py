@@ -14,7 +14,7 @@ from tallyhouse.functions.money import sum_where, to_pence
 from tallyhouse.functions.text import currency_code
 from tallyhouse.ledger.transactions import LINE_ORDER, dated, is_type
 from tallyhouse.operators.columns import require_columns
-from tallyhouse.operators.ordered import OrderedRows, next_known, previous_known
+from tallyhouse.operators.ordered import OrderedRows, next_known, previous_known, running_sum
 
 DAILY_SCHEMA = (
     "account_id bigint, date date, opening_balance decimal(28,2), closing_balance decimal(28,2), "
@@ -78,6 +78,56 @@ def daily_balances(
     )
 
 
+def daily_key(daily: DataFrame) -> list[str]:
+    """The columns that tell daily series apart: the account, and ``currency`` if they have it."""
+    return ["account_id", *{"currency"}.intersection(daily.columns)]
+
+
+def repair(transactions: DataFrame) -> DataFrame:
+    """Fill the null balances and amounts of dated transactions from their neighbours.
+
+    A balance follows from the nearest stated one before it, or else after it, if all the amounts in
+    between are stated. An amount is then the step from the balance before. Stated figures never
+    change, and ``amount_source`` and ``balance_source`` say where each figure comes from.
+    """
+    amount, balance = F.col("amount"), F.col("running_balance")
+    total, gaps = F.col("total"), F.col("gaps")
+    # While no amount is missing, the balance stays a fixed distance from the total of the amounts.
+    anchor = F.when(balance.isNotNull(), F.struct((balance - total).alias("offset"), gaps))
+    forward, backward = (
+        F.when(F.col(side)["gaps"] == gaps, F.col(side)["offset"] + total)
+        for side in ("before", "after")
+    )
+    filled = F.coalesce(balance, forward, backward)
+    step = filled - F.col("previous.balance")
+    rows = dated(transactions).select("line_id", "account_id", "datetime", amount, balance)
+    return (
+        OrderedRows.of(rows, ["account_id"], ["datetime", "line_id"])
+        .scan(
+            total=running_sum(F.coalesce(amount, F.lit(0))),
+            gaps=running_sum(amount.isNull().cast("int")),
+        )
+        .scan(before=previous_known(anchor), after=next_known(anchor))
+        .scan(previous=previous_known(F.struct(filled.alias("balance"))))
+        .rows.select(
+            "line_id",
+            "account_id",
+            "datetime",
+            F.coalesce(amount, step).alias("amount"),
+            filled.alias("running_balance"),
+            F.when(amount.isNotNull(), "stated")
+            .when(step.isNotNull(), "derived")
+            .otherwise("missing")
+            .alias("amount_source"),
+            F.when(balance.isNotNull(), "stated")
+            .when(forward.isNotNull(), "forward")
+            .when(backward.isNotNull(), "backward")
+            .otherwise("missing")
+            .alias("balance_source"),
+        )
+    )
+
+
 def by_currency(transactions: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:
     """Daily balances per account and currency; a missing currency counts as ``unknown``."""
     coded = transactions.withColumn("currency", currency_code(F.col("currency")))

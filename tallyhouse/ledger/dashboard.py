@@ -1,16 +1,19 @@
-"""The figures and chart tables of the bank dashboard, all built from daily balances."""
+"""The figures and chart tables of the bank dashboard, all built from daily balances.
+
+Where the balances are kept apart by currency, so is every figure here.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, weekday_name
 from tallyhouse.functions.money import money_label, sign_class
-from tallyhouse.ledger.balances import FLOWS, by_date
+from tallyhouse.ledger.balances import FLOWS, daily_key
 
 
 def kpis(daily: DataFrame) -> DataFrame:
     """Each account's latest closing balance and total flows, with display labels."""
-    totals = daily.groupBy("account_id").agg(
+    totals = daily.groupBy(*daily_key(daily)).agg(
         F.max_by("closing_balance", "date").alias("current_balance"),
         *[F.sum(flow).alias(f"total_{flow}") for flow in FLOWS],
     )
@@ -23,10 +26,11 @@ def kpis(daily: DataFrame) -> DataFrame:
 
 def balance_series(daily: DataFrame) -> DataFrame:
     """The points of the closing balance line and the signed net change bars."""
+    by_date = Window.partitionBy(*daily_key(daily)).orderBy("date")
     return daily.select(
-        "account_id",
+        *daily_key(daily),
         "date",
-        F.row_number().over(by_date()).cast("long").alias("position"),
+        F.row_number().over(by_date).cast("long").alias("position"),
         "closing_balance",
         "net_change",
         sign_class(F.col("net_change")).alias("change_sign"),
@@ -35,9 +39,9 @@ def balance_series(daily: DataFrame) -> DataFrame:
 
 def calendar_heatmap(daily: DataFrame) -> DataFrame:
     """Month-by-day cells of net change, with a colour range symmetric about zero per account."""
-    largest_change = F.max(F.abs("net_change")).over(Window.partitionBy("account_id"))
+    largest_change = F.max(F.abs("net_change")).over(Window.partitionBy(*daily_key(daily)))
     return daily.withColumn("range_high", largest_change).select(
-        "account_id",
+        *daily_key(daily),
         "date",
         month_label("date").alias("month"),
         F.dayofmonth("date").alias("day"),

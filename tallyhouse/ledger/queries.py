@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse import inputs
 from tallyhouse.ledger import (
     activity,
     audits,
@@ -15,139 +14,163 @@ from tallyhouse.ledger import (
     transfers,
     uploads,
 )
+from tallyhouse.ledger.transactions import cleanse
 from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.sources.statement_files import check_headers, parse_uploads
-from tallyhouse.sources.tables import read_table
 
 
 def statement_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded statement has the required columns, and which it lacks."""
-    return check_headers(read_table(spark, data_dir, "statement_files"))
+    files = spark.read.parquet(f"{data_dir}/statement_files.parquet")
+    return check_headers(files)
 
 
 def refused_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads that the bank job would refuse, each with what must be put right."""
-    files = parse_uploads(read_table(spark, data_dir, "statement_files"))
+    files = spark.read.parquet(f"{data_dir}/statement_files.parquet")
+    files = parse_uploads(files)
     return uploads.refused(uploads.file_outcomes(files))
 
 
 def statement_line_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's place in its statement's booking order, allowing for newest-first exports."""
-    return audits.booking_order(inputs.lines(spark, data_dir))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return audits.booking_order(lines)
 
 
 def statement_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every statement time and number that cannot be parsed."""
-    return audits.parse_errors(inputs.lines(spark, data_dir))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return audits.parse_errors(lines)
 
 
 def transaction_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each account's transactions lack a time, an amount or a balance."""
-    return audits.null_audit(inputs.transactions(spark, data_dir))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return audits.null_audit(cleanse(lines))
 
 
 def transaction_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's transactions counted by type, most frequent first."""
-    return audits.type_distribution(inputs.transactions(spark, data_dir))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return audits.type_distribution(cleanse(lines))
 
 
 def negative_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overdrawn days of every known account, flagging accounts without any day."""
-    listed = read_table(spark, data_dir, "accounts").select("account_id")
-    known = listed.union(inputs.lines(spark, data_dir).select("account_id"))
-    return money_as_doubles(audits.negative_balance_audit(inputs.daily(spark, data_dir), known))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    listed = spark.read.parquet(f"{data_dir}/accounts.parquet").select("account_id")
+    daily = balances.daily_balances(cleanse(lines))
+    known = listed.union(lines.select("account_id"))
+    return money_as_doubles(audits.negative_balance_audit(daily, known))
 
 
 def ledger_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each account's lines between the raw layer and daily balances."""
-    return audits.stage_counts(inputs.lines(spark, data_dir))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return audits.stage_counts(lines)
 
 
 def statement_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each month's transactions took to arrive, and so when its figures became final."""
-    return audits.lateness(inputs.lines(spark, data_dir))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return audits.lateness(lines)
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line dropped as a repeat, beside the line kept."""
-    return audits.duplicate_lines(inputs.lines(spark, data_dir))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return audits.duplicate_lines(lines)
 
 
 def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions whose running balance does not follow from the one before."""
-    return money_as_doubles(audits.balance_breaks(inputs.transactions(spark, data_dir)))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return money_as_doubles(audits.balance_breaks(cleanse(lines)))
 
 
 def recategorize_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's category under the replaceable rule table."""
-    rules = read_table(spark, data_dir, "category_rules")
-    return categories.recategorize(inputs.transactions(spark, data_dir), rules)
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    rules = spark.read.parquet(f"{data_dir}/category_rules.parquet")
+    return categories.recategorize(cleanse(lines), rules)
 
 
 def uncategorized_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening words of the descriptions that no default rule recognises."""
-    return categories.uncategorized_patterns(inputs.transactions(spark, data_dir))
-
-
-def daily_balances_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily balances kept apart by currency, for accounts that hold more than one."""
-    return money_as_doubles(balances.by_currency(inputs.transactions(spark, data_dir)))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return categories.uncategorized_patterns(cleanse(lines))
 
 
 def monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's balances and flows by calendar month."""
-    return money_as_doubles(balances.monthly_balances(inputs.daily(spark, data_dir)))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    daily = balances.daily_balances(cleanse(lines))
+    return money_as_doubles(balances.monthly_balances(daily))
 
 
 def calendar_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's balance on every calendar day, quiet days included."""
-    return money_as_doubles(balances.calendar_balances(inputs.daily(spark, data_dir)))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    daily = balances.daily_balances(cleanse(lines))
+    return money_as_doubles(balances.calendar_balances(daily))
 
 
 def overdraft_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken period that an account spent overdrawn."""
-    return money_as_doubles(balances.overdraft_spells(inputs.daily(spark, data_dir)))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    daily = balances.daily_balances(cleanse(lines))
+    return money_as_doubles(balances.overdraft_spells(daily))
 
 
 def rolling_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's trailing 7-day and 30-day flows."""
-    return money_as_doubles(balances.rolling_flows(inputs.daily(spark, data_dir)))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    daily = balances.daily_balances(cleanse(lines))
+    return money_as_doubles(balances.rolling_flows(daily))
 
 
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten shops at which each account spends most by card."""
-    return money_as_doubles(cards.top_merchants(inputs.transactions(spark, data_dir)))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return money_as_doubles(cards.top_merchants(cleanse(lines)))
 
 
 def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly payments, and when the next is due."""
-    return money_as_doubles(recurring.recurring_payments(inputs.transactions(spark, data_dir)))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return money_as_doubles(recurring.recurring_payments(cleanse(lines)))
 
 
 def recurring_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular payments whose amount changed after being steady, such as a dearer subscription."""
-    return money_as_doubles(recurring.price_changes(inputs.transactions(spark, data_dir)))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return money_as_doubles(recurring.price_changes(cleanse(lines)))
 
 
 def unusual_card_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card payments far larger than is usual for their account."""
-    return money_as_doubles(cards.unusual_spend(inputs.transactions(spark, data_dir)))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return money_as_doubles(cards.unusual_spend(cleanse(lines)))
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card payments that repeat a shop and amount within ten minutes."""
-    return money_as_doubles(cards.double_charges(inputs.transactions(spark, data_dir)))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return money_as_doubles(cards.double_charges(cleanse(lines)))
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card refund with the payment that it most likely reverses."""
-    return money_as_doubles(cards.match_refunds(inputs.transactions(spark, data_dir)))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return money_as_doubles(cards.match_refunds(cleanse(lines)))
 
 
 def transactions_in_gbp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction in pounds, at the latest rate for its day."""
-    rates = read_table(spark, data_dir, "fx_rates")
-    converted = currency.in_pounds(inputs.transactions(spark, data_dir), rates).select(
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    rates = spark.read.parquet(f"{data_dir}/fx_rates.parquet")
+    converted = currency.in_pounds(cleanse(lines), rates).select(
         "line_id", "account_id", "currency", "amount", "rate_date", "gbp_per_unit", "amount_gbp"
     )
     return money_as_doubles(converted)
@@ -155,41 +178,50 @@ def transactions_in_gbp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money in and out by every combination of month, area and transaction type."""
-    rates, accounts = (read_table(spark, data_dir, name) for name in ("fx_rates", "accounts"))
-    return activity.flow_cube(inputs.transactions(spark, data_dir), rates, accounts)
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    rates = spark.read.parquet(f"{data_dir}/fx_rates.parquet")
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return activity.flow_cube(cleanse(lines), rates, accounts)
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and upper percentiles of card payments, by currency and month."""
-    return activity.spend_quantiles(inputs.transactions(spark, data_dir))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return activity.spend_quantiles(cleanse(lines))
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct accounts and shops active over each trailing 30 days."""
-    return activity.active_accounts(inputs.transactions(spark, data_dir))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return activity.active_accounts(cleanse(lines))
 
 
 def transfer_fee_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank charge with the transaction that it was for, and its rate."""
-    return money_as_doubles(transfers.attribute_fees(inputs.transactions(spark, data_dir)))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return money_as_doubles(transfers.attribute_fees(cleanse(lines)))
 
 
 def transfer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legs of transfers between accounts, paired one to one."""
-    legs = transfers.legs(inputs.transactions(spark, data_dir))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    legs = transfers.legs(cleanse(lines))
     return money_as_doubles(transfers.match_legs(legs))
 
 
 def transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of accounts that transfers link, directly or through others."""
-    return transfers.account_groups(transfers.legs(inputs.transactions(spark, data_dir)))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return transfers.account_groups(transfers.legs(cleanse(lines)))
 
 
 def merchant_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of each shop's name, grouped under the most used one."""
-    return merchants.name_groups(inputs.transactions(spark, data_dir))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return merchants.name_groups(cleanse(lines))
 
 
 def frequent_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shops that take at least one percent of a month's card payments."""
-    return merchants.frequent_merchants(inputs.transactions(spark, data_dir))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return merchants.frequent_merchants(cleanse(lines))

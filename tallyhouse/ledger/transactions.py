@@ -35,6 +35,7 @@ IDENTITY = ("datetime", "account_id", "amount", "description")
 # The columns that give the source order of loaded lines and of records read from files.
 LINE_ORDER = ("line_id",)
 FILE_ORDER = ("file_id", "record_no")
+BOOKING_ORDER = ("file_id", "booking_no")
 
 UNDATED_MONTH = 999_999
 
@@ -68,7 +69,7 @@ def with_parsed_time(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The raw lines that cleansing leaves out because their time cannot be read."""
-    return with_parsed_time(lines).where("malformed_time").select(lines.columns)
+    return with_parsed_time(lines).where(F.col("malformed_time")).select(lines.columns)
 
 
 def typed_lines(lines: DataFrame, rules: Iterable[Rule] = DEFAULT_RULES) -> DataFrame:
@@ -80,18 +81,42 @@ def typed_lines(lines: DataFrame, rules: Iterable[Rule] = DEFAULT_RULES) -> Data
     return parsed.drop("_stripped", "date_time")
 
 
+def ledger_key(rows: DataFrame) -> list[str]:
+    """The columns that tell ledgers apart: the account, and ``ledger_currency`` if rows have it."""
+    return ["account_id", *{"ledger_currency"}.intersection(rows.columns)]
+
+
 def cleanse(
     lines: DataFrame, order: Sequence[str] = LINE_ORDER, rules: Iterable[Rule] = DEFAULT_RULES
 ) -> DataFrame:
     """One row per transaction: the first of its lines in source ``order``, with all its columns.
 
-    Lines repeat each other when account, parsed time, parsed amount and unchanged description are
+    Lines repeat each other when ledger, parsed time, parsed amount and unchanged description are
     equal, nulls included. Undated lines stay; those with a malformed time are left out.
     """
     lines = require_columns(lines, (*order, *LINE_COLUMNS), "statement lines")
     readable = typed_lines(lines, rules).where(~F.col("malformed_time")).drop("malformed_time")
     # The type follows from the description. As a key, it lets later filters run before the shuffle.
-    return first_per_key(readable, (*IDENTITY, "transaction_type"), order)
+    keys = dict.fromkeys([*IDENTITY, *ledger_key(lines), "transaction_type"])
+    return first_per_key(readable, list(keys), order)
+
+
+def cleanse_keeping_malformed(lines: DataFrame, rules: Iterable[Rule] = DEFAULT_RULES) -> DataFrame:
+    """The rows of ``cleanse`` and, from the same parse, every line that it would leave out.
+
+    On those lines alone, the struct ``unparsed`` holds the text of the time and the numbers.
+    """
+    lines = require_columns(lines, (*LINE_ORDER, *LINE_COLUMNS), "statement lines")
+    texts = F.struct("date_time", "amount", "running_balance")
+    malformed = F.col("malformed_time")
+    typed = typed_lines(lines.withColumn("unparsed", texts), rules).withColumns(
+        {
+            "unparsed": F.when(malformed, F.col("unparsed")),
+            "_apart": F.when(malformed, F.col("line_id")),
+        }
+    )
+    firsts = first_per_key(typed.drop("malformed_time"), (*IDENTITY, "_apart"), LINE_ORDER)
+    return firsts.drop("_apart")
 
 
 def dated(transactions: DataFrame) -> DataFrame:
@@ -110,8 +135,8 @@ def is_type(*transaction_types: str) -> Column:
 
 
 def chronological(transactions: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:
-    """Number each account's transactions in ``position``: by time, undated last, then source."""
-    rows = transactions.select(*order, *TRANSACTION_COLUMNS, F.isnull("datetime").alias("undated"))
-    ordered = OrderedRows.of(rows, ["account_id"], ["undated", "datetime", *order])
-    account_id, *details = TRANSACTION_COLUMNS
-    return ordered.scan(position=position()).rows.select(account_id, "position", *details)
+    """Number each ledger's stored transactions by time, undated last, then source order."""
+    ledger, details = ledger_key(transactions), TRANSACTION_COLUMNS[1:]
+    rows = transactions.select(*order, *ledger, *details, F.isnull("datetime").alias("undated"))
+    ordered = OrderedRows.of(rows, ledger, ["undated", "datetime", *order], stored=True)
+    return ordered.scan(position=position()).rows.select(*ledger, "position", *details)

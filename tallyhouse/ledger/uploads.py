@@ -5,14 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.parsing import statement_time
 from tallyhouse.ledger.transactions import with_parsed_time
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, broadcast_if_few
+from tallyhouse.operators.ordered import OrderedRows, previous_known
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.statement_files import FILE, HEADER_RECORD, data_records
+from tallyhouse.sources.statement_files import FILE, HEADER_RECORD, MISNAMED, data_records
 
-LOADED, MISSING_COLUMNS, MALFORMED_TIME = "loaded", "missing_columns", "malformed_time"
+LOADED = "loaded"
+REFUSAL_SCHEMA = "file_id bigint, account_id bigint, status string, reason string"
 OUTCOME_SCHEMA = (
-    "file_id bigint, account_id bigint, status string, reason string, records_loaded bigint, "
+    f"{REFUSAL_SCHEMA}, records_loaded bigint, "
     "first_datetime timestamp_ntz, last_datetime timestamp_ntz"
 )
 
@@ -52,31 +55,64 @@ def screen(parsed_files: DataFrame) -> ScreenedFiles:
 
 
 def file_outcomes(parsed_files: DataFrame) -> DataFrame:
-    """One row per file: its ``status``, the ``reason`` if refused, and what it holds if loaded."""
+    """One row per file: its ``status``, the ``reason`` if refused, and what it holds if loaded.
+
+    If the files were read with their ``ledger_currency``, those whose name states none are refused.
+    """
+    by_currency = "ledger_currency" in parsed_files.columns
+    misnamed = F.isnull("ledger_currency") if by_currency else F.lit(False)
     bad_record = F.when(F.col("malformed_time"), F.struct("record_no", "date_time"))
     files = (
         with_parsed_time(parsed_files)
         .groupBy(*FILE)
         .agg(
+            F.bool_or(misnamed).alias("misnamed"),
             F.max("missing_columns").alias("missing"),
+            F.bool_or("unclosed_quote").alias("unclosed"),
             F.min(bad_record).alias("bad"),
             F.count_if(F.col("record_no") != HEADER_RECORD).alias("records"),
             F.min("datetime").alias("first"),
             F.max("datetime").alias("last"),
         )
     )
-    lacks_columns, has_bad_time = F.isnotnull("missing"), F.isnotnull("bad")
-    loaded = ~lacks_columns & ~has_bad_time
-    status = F.when(lacks_columns, MISSING_COLUMNS).when(has_bad_time, MALFORMED_TIME)
-    reason = F.when(lacks_columns, F.format_string("missing columns: %s", "missing")).when(
-        has_bad_time,
-        F.format_string("malformed time in record %d: %s", "bad.record_no", "bad.date_time"),
-    )
-    return files.select(
+    bad_time = F.format_string("malformed time in record %d: %s", "bad.record_no", "bad.date_time")
+    lacking = F.format_string("missing columns: %s", "missing")
+    # Each status with its test and its reason. The first that applies counts.
+    faults = [
+        ("misnamed", F.col("misnamed"), MISNAMED),
+        ("missing_columns", F.isnotnull("missing"), lacking),
+        ("unclosed_quote", F.col("unclosed"), "a quoted field is never closed"),
+        ("malformed_time", F.isnotnull("bad"), bad_time),
+    ]
+    status = F.coalesce(*[F.when(applies, name) for name, applies, _ in faults], F.lit(LOADED))
+    loaded = F.col("status") == LOADED
+    return files.withColumn("status", status).select(
         *FILE,
-        status.otherwise(LOADED).alias("status"),
-        reason.alias("reason"),
+        "status",
+        F.coalesce(*[F.when(applies, reason) for _, applies, reason in faults]).alias("reason"),
         F.when(loaded, F.col("records")).otherwise(0).alias("records_loaded"),
         F.when(loaded, F.col("first")).alias("first_datetime"),
         F.when(loaded, F.col("last")).alias("last_datetime"),
     )
+
+
+def with_booking_order(records: DataFrame) -> DataFrame:
+    """Add ``booking_no``, which orders a file's records from the oldest to the newest.
+
+    It is ``record_no``, negated in a file whose times fall more often than they rise.
+    """
+    time, previous = F.col("time"), F.col("previous")
+    timed = records.select(*FILE, "record_no", statement_time(F.col("date_time")).alias("time"))
+    backwards = materialize(
+        OrderedRows.of(timed, FILE, ["record_no"])
+        .scan(previous=previous_known(time))
+        .rows.groupBy(*FILE)
+        .agg((F.count_if(time < previous) > F.count_if(time > previous)).alias("newest_first"))
+        .where(F.col("newest_first"))
+    )
+    direction = F.when(F.col("newest_first"), -1).otherwise(1)
+    return (
+        records.join(broadcast_if_few(backwards.rows, backwards.count), list(FILE), "left")
+        .withColumn("booking_no", direction * F.col("record_no"))
+        .drop("newest_first")
+    )

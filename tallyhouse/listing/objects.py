@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import with_column_once
+from tallyhouse.operators.ordered import OrderedRows, key_total, next_known, running_sum
+from tallyhouse.sources.scratch import materialize
 
 LAYERS = ("raw", "cleansed", "staging")
 
 _STAMPED_ENDING = r"(?s)._\d{8}_\d{6}\.csv"
+_LAYERED_KEY = rf"(?s)^(.*?)/({'|'.join(LAYERS)})/(.+)_(\d{{8}}_\d{{6}})\.csv\z"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _DATED_STATEMENT = rf"(?s)^statement_.*_{_DATE}_{_DATE}\.csv\z"
 
@@ -103,3 +106,53 @@ def statement_gaps(objects: DataFrame) -> DataFrame:
         )
         .where(F.col("missing_days") > 0)
     )
+
+
+def retention_plan(objects: DataFrame) -> DataFrame:
+    """Whether each stored version can expire, and how many kept objects were built from it.
+
+    Every dataset's newest version stays, and so do the sources of whatever stays: for each dataset
+    of the layer before, the newest version that existed by then. So the layers are decided from
+    staging back to raw.
+    """
+    groups = enumerate(("root", "layer", "dataset", "version"), 1)
+    parts = {name: F.regexp_extract("object_key", _LAYERED_KEY, n) for n, name in groups}
+    versions = materialize(
+        objects.select("holder_id", "object_key", "size_bytes")
+        .where(F.col("object_key").rlike(_LAYERED_KEY))
+        .withColumns(parts)
+    ).rows
+
+    store = ["holder_id", "root"]
+    is_user = F.isnull("object_key").cast("long")
+    # A version serves the kept objects from its own stamp up to that of its dataset's next version.
+    needed_by = F.coalesce("next_users_before", "users") - F.col("users_before")
+    action = F.when(F.isnull("next_users_before"), "keep_latest").when(needed_by > 0, "keep_source")
+    plans = []
+    for layer in reversed(LAYERS):
+        rows = versions.where(F.col("layer") == layer)
+        if plans:
+            users = plans[-1].where(F.col("action") != "expire")
+            users = users.select(*store, "version", F.col("object_key").alias("user_key"))
+            mixed = rows.unionByName(users, allowMissingColumns=True)
+            rows = (
+                OrderedRows.of(mixed, store, ["version", "user_key", "object_key"])
+                .scan(users_before=running_sum(is_user), users=key_total(is_user))
+                .rows.where(is_user == 0)
+            )
+        else:
+            rows = rows.withColumns(dict.fromkeys(["users_before", "users"], F.lit(0).cast("long")))
+        plans.append(
+            OrderedRows.of(rows, [*store, "dataset"], ["version"])
+            .scan(next_users_before=next_known(F.col("users_before")))
+            .rows.select(
+                *store,
+                "object_key",
+                "version",
+                "size_bytes",
+                action.otherwise("expire").alias("action"),
+                needed_by.alias("needed_by"),
+            )
+        )
+    staging, cleansed, raw = plans
+    return staging.union(cleansed).union(raw).drop("root")

@@ -3,19 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.listing import objects
-from tallyhouse.sources.tables import read_table
 
 
 def latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every dataset in every holder's store."""
-    return objects.latest_versions(read_table(spark, data_dir, "store_objects"))
+    listing = spark.read.parquet(f"{data_dir}/store_objects.parquet")
+    return objects.latest_versions(listing)
 
 
 def stale_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each store's last run finished, and else the stage to restart from."""
-    return objects.stale_layers(read_table(spark, data_dir, "store_objects"))
+    listing = spark.read.parquet(f"{data_dir}/store_objects.parquet")
+    return objects.stale_layers(listing)
 
 
 def statement_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date ranges that no raw statement of an account covers."""
-    return objects.statement_gaps(read_table(spark, data_dir, "store_objects"))
+    listing = spark.read.parquet(f"{data_dir}/store_objects.parquet")
+    return objects.statement_gaps(listing)
+
+
+def version_retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored versions can expire, keeping the newest and all that they were built from."""
+    listing = spark.read.parquet(f"{data_dir}/store_objects.parquet")
+    return objects.retention_plan(listing)

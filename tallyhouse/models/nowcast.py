@@ -33,7 +33,7 @@ def nowcast(periods: DataFrame) -> Backtest:
     marked = attach(periods, last_ends, POT).withColumn("hidden", is_last)
     index = materialize(_platform_index(marked)).rows
 
-    latest = marked.where("hidden")
+    latest = marked.where(F.col("hidden"))
     for edge in ("start", "end"):
         latest = latest.withColumn("day", F.to_date(f"{edge}_at"))
         latest = attach(latest, index.toDF("platform", "day", f"{edge}_level"), ["platform", "day"])

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse import inputs
-from tallyhouse.ledger.balances import monthly_balances
+from tallyhouse.ledger.balances import daily_balances, monthly_balances
+from tallyhouse.ledger.transactions import cleanse
 from tallyhouse.models import (
     anomalies,
     forecasts,
@@ -13,43 +13,57 @@ from tallyhouse.models import (
     spend_categories,
 )
 from tallyhouse.operators.columns import money_as_doubles
+from tallyhouse.pensions import cleansing
 from tallyhouse.pensions.returns import period_returns
-from tallyhouse.sources.tables import read_table
 
 
 def spend_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A spending category for every card payment, learned from holders' tags."""
-    labels = read_table(spark, data_dir, "spend_labels")
-    return spend_categories.predict_categories(inputs.transactions(spark, data_dir), labels)
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    labels = spark.read.parquet(f"{data_dir}/spend_labels.parquet")
+    return spend_categories.predict_categories(cleanse(lines), labels)
 
 
 def withdrawals_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's forecast withdrawals for the next month, beside what happened."""
-    monthly = monthly_balances(inputs.daily(spark, data_dir))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    daily = daily_balances(cleanse(lines))
+    monthly = monthly_balances(daily)
     return money_as_doubles(forecasts.forecast_withdrawals(monthly).rows)
 
 
 def balance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The straight trend of each account's closing balance, projected 30 days ahead."""
-    return forecasts.balance_trends(inputs.daily(spark, data_dir))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    daily = daily_balances(cleanse(lines))
+    return forecasts.balance_trends(daily)
 
 
 def overdraft_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that an account in credit at a month's end is overdrawn in the next."""
-    return overdraft_risk.predict_risk(inputs.daily(spark, data_dir))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    daily = daily_balances(cleanse(lines))
+    return overdraft_risk.predict_risk(daily)
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of accounts, by their mix of transaction types."""
-    return segments.segment_accounts(inputs.transactions(spark, data_dir))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return segments.segment_accounts(cleanse(lines))
 
 
 def pension_value_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each pot's latest value, made without seeing it."""
-    periods = period_returns(inputs.pension_rows(spark, data_dir))
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    periods = period_returns(cleansed)
     return money_as_doubles(nowcast.nowcast(periods).rows)
 
 
 def transaction_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each transaction's amount, time and counterparty are for its account."""
-    return anomalies.score_transactions(inputs.transactions(spark, data_dir))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return anomalies.score_transactions(cleanse(lines))

@@ -48,14 +48,23 @@ class OrderedRows:
 
     @classmethod
     def of(
-        cls, rows: DataFrame | Written, keys: Sequence[str], order: Sequence[str]
+        cls,
+        rows: DataFrame | Written,
+        keys: Sequence[str],
+        order: Sequence[str],
+        stored: bool = False,
     ) -> "OrderedRows":
         """The ``order`` columns must be unique within a key.
 
-        A DataFrame is written to scratch first, so select only the columns that are needed.
+        The rows are read more than once. A DataFrame is therefore written to scratch first, so
+        select only the columns that are needed, unless it comes from files that are ``stored``.
         """
-        table = rows if isinstance(rows, Written) else materialize(rows)
-        sliced, cut_count = slice_hot_keys(table, keys, order)
+        if stored:
+            row_count = rows.count()
+        else:
+            table = rows if isinstance(rows, Written) else materialize(rows)
+            rows, row_count = table.rows, table.count
+        sliced, cut_count = slice_hot_keys(rows, row_count, keys, order)
         return cls(sliced, tuple(keys), tuple(order), cut_count)
 
     @property

@@ -29,31 +29,31 @@ _SAMPLES_PER_SLICE = 16
 
 
 def slice_hot_keys(
-    table: Written, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, int]:
     """Add the column ``_slice``, and return the rows with the number of cuts made.
 
     It counts a hot key's slices from 0 in row order, and is null for a key that fits one slice.
     """
-    slice_rows = _slice_rows(table)
-    while table.count > slice_rows:
-        cuts = _cut_points(table.rows, keys, order, slice_rows)
+    slice_rows = _slice_rows(rows, row_count)
+    while row_count > slice_rows:
+        cuts = _cut_points(rows, keys, order, slice_rows)
         if cuts.count == 0:
             break
         if cuts.metrics["total"] <= MAX_CUTS:
-            rows = attach(table.rows, F.broadcast(cuts.rows), keys)
+            with_cuts = attach(rows, F.broadcast(cuts.rows), keys)
             longest = cuts.metrics["most"]
-            sliced = with_bisection(rows, SLICE, F.col("_cuts"), F.struct(*order), longest)
+            sliced = with_bisection(with_cuts, SLICE, F.col("_cuts"), F.struct(*order), longest)
             return sliced.drop("_cuts"), cuts.metrics["total"]
         slice_rows *= 2
-    return table.rows.withColumn(SLICE, F.lit(None).cast("int")), 0
+    return rows.withColumn(SLICE, F.lit(None).cast("int")), 0
 
 
-def _slice_rows(table: Written) -> int:
-    settings = table.rows.sparkSession.conf
+def _slice_rows(rows: DataFrame, row_count: int) -> int:
+    settings = rows.sparkSession.conf
     wanted = _SLICES_PER_SHUFFLE_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    return max(smallest, math.ceil(table.count / min(wanted, MAX_CUTS // 2)))
+    return max(smallest, math.ceil(row_count / min(wanted, MAX_CUTS // 2)))
 
 
 def _cut_points(

@@ -4,9 +4,10 @@ Valuations and cashflows travel in one table, told apart by ``side``, so that th
 scan, shuffle and sort.
 """
 
+from collections.abc import Iterable
 from functools import cache, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import currency_amount, is_malformed, worksheet_time
@@ -55,19 +56,27 @@ def pension_platforms(platforms: DataFrame) -> DataFrame:
     return platforms.where(F.col("asset_class") == "pension").select("platform")
 
 
+def named_pension_platforms(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """A platform table from a list of names, for those who keep no such table."""
+    platform = F.explode(F.lit(sorted(set(names)))).alias("platform")
+    return spark.range(1).select(platform, F.lit("pension").alias("asset_class"))
+
+
 def on_platforms(rows: DataFrame, allowed: DataFrame) -> DataFrame:
     """The rows whose platform is in ``allowed``, exactly in case and spaces."""
     return rows.join(allowed, "platform", "semi")
 
 
 def with_slug_folder(rows: DataFrame) -> DataFrame:
-    """Add ``platform_slug`` as the name of the folder for a platform's output.
+    """Add the ``platform_slug``, and ``slug_folder``, the name of the folder for its output.
 
-    A slug with accents is percent-encoded, as a JVM in a plain C locale cannot open such a path.
+    The two differ only for a slug with accents. Its folder is percent-encoded, as a JVM in a plain
+    C locale cannot open such a path.
     """
-    name = slug(F.col("platform"))
-    is_ascii = F.octet_length("platform") == F.length("platform")
-    return rows.withColumn("platform_slug", F.when(is_ascii, name).otherwise(F.url_encode(name)))
+    name = F.col("platform_slug")
+    folder = F.when(F.octet_length(name) == F.length(name), name).otherwise(F.url_encode(name))
+    slugged = rows.withColumn("platform_slug", slug(F.col("platform")))
+    return slugged.withColumn("slug_folder", folder)
 
 
 # Building an expression takes hundreds of calls into the JVM, so these are built only once.
@@ -85,19 +94,17 @@ def typed_rows(rows: DataFrame) -> DataFrame:
     return timed.withColumns({"value": value, "malformed_time": malformed})
 
 
+def cleansed_columns(rows: DataFrame) -> list[str]:
+    """The columns that raw or typed rows have once cleansed; those not known here pass through."""
+    leading = ["side", "row_id", *POT, "timestamp", "value"]
+    spent = {*leading, "time_text", "value_text", "token_amount", "malformed_time"}
+    return leading + [name for name in rows.columns if name not in spent]
+
+
 def cleanse(rows: DataFrame, allowed: DataFrame) -> DataFrame:
     """Type the rows on the ``allowed`` platforms, leaving out those with a malformed time.
 
     Repeats and undated rows stay, and columns that are not known here pass through.
     """
-    leading = ["side", "row_id", *POT, "timestamp", "value"]
-    spent = {*leading, "time_text", "value_text", "token_amount"}
-    passed_through = [F.col(f"`{name}`") for name in rows.columns if name not in spent]
     readable = typed_rows(on_platforms(rows, allowed)).where(~F.col("malformed_time"))
-    return readable.select(*leading, *passed_through)
-
-
-def malformed_rows(rows: DataFrame, allowed: DataFrame) -> DataFrame:
-    """The raw rows that ``cleanse`` leaves out because their time cannot be read."""
-    typed = typed_rows(on_platforms(rows, allowed))
-    return typed.where("malformed_time").drop("timestamp", "value", "malformed_time")
+    return readable.select([F.col(f"`{name}`") for name in cleansed_columns(rows)])

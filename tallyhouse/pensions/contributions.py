@@ -64,17 +64,21 @@ def tax_year_totals(cleansed: DataFrame) -> DataFrame:
 def missed_contributions(cleansed: DataFrame, min_streak: int = 3) -> DataFrame:
     """The breaks in paying into a pot that follow at least ``min_streak`` months in a row.
 
-    A break that lasts to the last month in which the holder paid into any pot has not ``resumed``.
+    A break that has not ``resumed`` lasts as far as the holder's sheets go: through the last month
+    with a payment into any pot, or the last that ended before any later valuation or withdrawal.
     """
+    is_payment = is_side(CASHFLOW) & (F.col("value") > 0)
     month, next_month = F.col("month"), F.col("next_month")
     in_order = Window.partitionBy(*POT).orderBy(month)
     streak_start = F.lag(month, min_streak - 1).over(in_order)
     last_missed = F.coalesce(F.add_months(next_month, -1), "last_month")
+    settled = F.when(F.isnotnull("last_paid"), month).otherwise(F.add_months(month, -1))
     return (
-        cleansed.where(is_side(CASHFLOW) & F.isnotnull("timestamp") & (F.col("value") > 0))
+        cleansed.where(F.isnotnull("timestamp"))
         .groupBy(*POT, F.trunc(F.to_date("timestamp"), "month").alias("month"))
-        .agg(F.sum("value").alias("last_paid"))
-        .withColumn("last_month", F.max(month).over(Window.partitionBy("holder_id")))
+        .agg(F.sum(F.when(is_payment, F.col("value"))).alias("last_paid"))
+        .withColumn("last_month", F.max(settled).over(Window.partitionBy("holder_id")))
+        .where(F.isnotnull("last_paid"))
         .withColumns({"next_month": F.lead(month).over(in_order), "streak_start": streak_start})
         .where(F.add_months("streak_start", min_streak - 1) == month)
         .select(

@@ -34,7 +34,8 @@ def performance_series(performance: DataFrame) -> DataFrame:
         "gain_loss_absolute",
         "gain_loss_percentage",
     ]
-    ordered = OrderedRows.of(performance.select(*POT, "timestamp", *figures), POT, ["timestamp"])
+    staged = performance.select(*POT, "timestamp", *figures)
+    ordered = OrderedRows.of(staged, POT, ["timestamp"], stored=True)
     gain_sign = sign_class(F.col("gain_loss_absolute")).alias("gain_sign")
     return ordered.scan(position=position()).rows.select(
         *POT, "timestamp", "position", *figures, gain_sign

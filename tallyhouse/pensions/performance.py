@@ -120,7 +120,7 @@ def daily_values(cleansed: DataFrame) -> DataFrame:
 
     def day_before(timestamp: str) -> Column:
         """The date of the last midnight strictly before the timestamp."""
-        return F.to_date(F.col(timestamp) - F.expr("INTERVAL 1 MICROSECOND"))
+        return F.to_date(F.col(timestamp) - F.make_dt_interval(secs=F.lit(0.000001)))
 
     last_day = F.coalesce(day_before("next_event"), F.to_date("timestamp"))
     midnight = F.col("date").cast("timestamp_ntz")

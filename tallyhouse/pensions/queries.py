@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse import inputs
 from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.pensions import (
     audits,
+    cleansing,
     contributions,
     growth_rate,
     performance,
@@ -14,122 +14,204 @@ from tallyhouse.pensions import (
     revisions,
     workbooks,
 )
-from tallyhouse.pensions.cleansing import CASHFLOW, stack_sides
-from tallyhouse.sources.tables import read_table
 
 
 def worksheet_header_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each worksheet header with its clean name, and whether it is typed, kept or dropped."""
-    return workbooks.header_map(read_table(spark, data_dir, "worksheet_rows"))
+    sheet_rows = spark.read.parquet(f"{data_dir}/worksheet_rows.parquet")
+    return workbooks.header_map(sheet_rows)
 
 
 def worksheet_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time and value on a pension platform that cannot be parsed, in the latest sheets."""
-    allowed = inputs.pension_platforms(spark, data_dir)
-    return audits.parse_errors(inputs.latest_sheets(spark, data_dir), allowed)
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    latest = cleansing.latest_copies(snapshots, cashflows)
+    return audits.parse_errors(latest, allowed)
 
 
 def worksheet_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet rows added or removed between successive raw copies."""
-    return revisions.version_diff(stack_sides(*inputs.sheet_tables(spark, data_dir)))
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    return revisions.version_diff(cleansing.stack_sides(snapshots, cashflows))
 
 
 def pension_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per holder, the raw versions used and the rows that come out of each stage."""
-    allowed = inputs.pension_platforms(spark, data_dir)
-    return audits.stage_counts(inputs.latest_sheets(spark, data_dir), allowed)
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    latest = cleansing.latest_copies(snapshots, cashflows)
+    return audits.stage_counts(latest, allowed)
 
 
 def platform_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pots have both valuations and cashflows, and which lack a side."""
-    return audits.coverage(inputs.pension_rows(spark, data_dir))
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    return audits.coverage(cleansed)
 
 
 def platform_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-typed platform names that match no known one, with the name probably meant."""
-    known = inputs.platforms(spark, data_dir)
-    return audits.suggest_platform_names(inputs.latest_sheets(spark, data_dir), known)
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    latest = cleansing.latest_copies(snapshots, cashflows)
+    return audits.suggest_platform_names(latest, known)
 
 
 def valuation_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valuations so far from both of their neighbours that they are probably mistyped."""
-    return money_as_doubles(audits.valuation_spikes(inputs.pension_rows(spark, data_dir)))
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    return money_as_doubles(audits.valuation_spikes(cleansed))
 
 
 def running_cash_invested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running total of each pot's contributions, cashflow by cashflow."""
-    cashflows = inputs.pension_rows(spark, data_dir, CASHFLOW)
-    return money_as_doubles(contributions.running_invested(cashflows))
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    paid = cleansing.cleanse(cleansing.latest_copies(cashflows=cashflows), allowed)
+    return money_as_doubles(contributions.running_invested(paid))
 
 
 def snapshot_gain_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot with the cash invested as of its time, and the gain on it."""
-    return money_as_doubles(contributions.snapshot_gains(inputs.pension_rows(spark, data_dir)))
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    return money_as_doubles(contributions.snapshot_gains(cleansed))
 
 
 def tax_year_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holder's pension payments and withdrawals per tax year."""
-    cashflows = inputs.pension_rows(spark, data_dir, CASHFLOW)
-    return money_as_doubles(contributions.tax_year_totals(cashflows))
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    paid = cleansing.cleanse(cleansing.latest_copies(cashflows=cashflows), allowed)
+    return money_as_doubles(contributions.tax_year_totals(paid))
 
 
 def missed_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breaks in a pot's monthly contributions, and whether they have resumed."""
-    cashflows = inputs.pension_rows(spark, data_dir, CASHFLOW)
-    return money_as_doubles(contributions.missed_contributions(cashflows))
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    return money_as_doubles(contributions.missed_contributions(cleansed))
 
 
 def realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each withdrawal split into returned cost and realised gain."""
-    return money_as_doubles(contributions.realised_gains(inputs.pension_rows(spark, data_dir)))
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    return money_as_doubles(contributions.realised_gains(cleansed))
 
 
 def pension_daily_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pot's cash invested and imputed value on a daily grid."""
-    return money_as_doubles(performance.daily_values(inputs.pension_rows(spark, data_dir)))
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    return money_as_doubles(performance.daily_values(cleansed))
 
 
 def combined_pension_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of a holder's pots added up into one series."""
-    return money_as_doubles(performance.combined_series(inputs.pension_rows(spark, data_dir)))
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    return money_as_doubles(performance.combined_series(cleansed))
 
 
 def pension_period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market gain and return between each two successive valuations."""
-    return money_as_doubles(_periods(spark, data_dir))
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    return money_as_doubles(returns.period_returns(cleansed))
 
 
 def time_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pot's growth, independent of how much was paid in."""
-    return returns.time_weighted_returns(_periods(spark, data_dir))
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    return returns.time_weighted_returns(returns.period_returns(cleansed))
 
 
 def pension_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pot's deepest fall from an earlier peak, apart from its cashflows."""
-    return returns.drawdowns(_periods(spark, data_dir))
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    return returns.drawdowns(returns.period_returns(cleansed))
 
 
 def money_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly growth at which each pot's cashflows would reach its latest value."""
-    cleansed = inputs.pension_rows(spark, data_dir)
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
     return money_as_doubles(growth_rate.money_weighted_returns(cleansed))
 
 
 def platform_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pension platforms compared by their holders' gains, overall and head to head."""
-    gains = platforms.pot_gains(inputs.pension_rows(spark, data_dir))
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    gains = platforms.pot_gains(cleansed)
     return money_as_doubles(platforms.compare(gains))
 
 
 def pension_peer_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each pot's gain ranks among the pots on its platform."""
-    return platforms.peer_percentiles(platforms.pot_gains(inputs.pension_rows(spark, data_dir)))
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    return platforms.peer_percentiles(platforms.pot_gains(cleansed))
 
 
 def platform_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the monthly returns of each two platforms move together."""
-    return platforms.return_correlations(_periods(spark, data_dir))
-
-
-def _periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.period_returns(inputs.pension_rows(spark, data_dir))
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    return platforms.return_correlations(returns.period_returns(cleansed))

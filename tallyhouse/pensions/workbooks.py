@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.parsing import null_if_missing
 from tallyhouse.functions.text import slug
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, broadcast_if_few
 from tallyhouse.pensions import cleansing
 from tallyhouse.pensions.cleansing import CASHFLOW, SNAPSHOT
 from tallyhouse.sources.scratch import materialize
@@ -128,16 +128,18 @@ def screen(landed: DataFrame, allowed: DataFrame) -> ScreenedWorkbooks:
     layouts = materialize(_layouts(_headers(landed))).rows
     readable = layouts.where(F.isnull("reason"))
     records = _named_cells(attach(_records(landed), readable, _SHEET, "inner"))
+    typed = materialize(cleansing.typed_rows(cleansing.on_platforms(records, allowed))).rows
     first = F.min(F.struct("row_id", "time_text"))
     bad_time = F.format_string("malformed time in row %d: %s", first.row_id, first.time_text)
     failures = materialize(
-        cleansing.malformed_rows(records, allowed)
+        typed.where(F.col("malformed_time"))
         .groupBy(*_SHEET)
         .agg(bad_time.alias("reason"))
         .union(layouts.where(F.isnotnull("reason")).select(*_SHEET, "reason"))
-    ).rows
-    passed = records.join(failures, "holder_id", "anti").drop("sheet_name")
-    return ScreenedWorkbooks(cleansing.cleanse(passed, allowed), failures)
+    )
+    failed = broadcast_if_few(failures.rows.select("holder_id"), failures.count)
+    passed = typed.join(failed, "holder_id", "anti").drop("sheet_name")
+    return ScreenedWorkbooks(passed.select(cleansing.cleansed_columns(passed)), failures.rows)
 
 
 def _layouts(headers: DataFrame) -> DataFrame:

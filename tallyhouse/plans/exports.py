@@ -1,16 +1,23 @@
 """CSV exports for spreadsheets and other tools."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.ledger.balances import DAILY_SCHEMA
-from tallyhouse.ledger.transactions import LINE_ORDER, chronological
-from tallyhouse.pensions.cleansing import POT, with_slug_folder
+from tallyhouse.ledger.balances import DAILY_SCHEMA, daily_key
+from tallyhouse.ledger.transactions import LINE_ORDER, chronological, ledger_key
+from tallyhouse.pensions.cleansing import CASHFLOW, POT, SNAPSHOT, stack_sides, with_slug_folder
 from tallyhouse.pensions.performance import PERFORMANCE_SCHEMA
+from tallyhouse.plans.pension_job import CLEANSED_DATASETS
 from tallyhouse.sources.csv_tables import read_csv, write_csv
+from tallyhouse.sources.layers import Layer, Version
 from tallyhouse.sources.scratch import scratch_scope
 
+log = logging.getLogger(__name__)
+
 EXPORTED_TRANSACTIONS = (
     "account_id bigint, position bigint, datetime timestamp_ntz, amount decimal(18,4), "
     "running_balance decimal(18,4), currency string, transaction_type string, description string"
@@ -20,29 +27,72 @@ EXPORTED_TRANSACTIONS = (
 def export_transactions(
     transactions: DataFrame, folder: str, order: Sequence[str] = LINE_ORDER
 ) -> None:
-    """Write transactions to a new folder, each account's in time order within every file."""
+    """Write stored transactions to a new folder, each ledger's in time order within every file."""
     with scratch_scope():
         numbered = chronological(transactions, order)
-        write_csv(numbered.sortWithinPartitions("account_id", "position"), folder)
+        write_csv(numbered.sortWithinPartitions(*ledger_key(numbered), "position"), folder)
 
 
 def export_daily_balances(daily: DataFrame, folder: str) -> None:
     """Write daily balances to a new folder, by account and date across the files."""
-    write_csv(daily.orderBy("account_id", "date"), folder)
+    write_csv(daily.orderBy(*daily_key(daily), "date"), folder)
 
 
 def export_performance(performance: DataFrame, folder: str) -> None:
     """Write performance to a new folder, with a subfolder per platform slug, in time order."""
-    in_order = with_slug_folder(performance).orderBy("platform_slug", *POT, "timestamp")
-    write_csv(in_order, folder, partition_by=["platform_slug"])
-
-
-def read_exported_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return read_csv(spark, folder, EXPORTED_TRANSACTIONS)
-
-
-def read_exported_daily_balances(spark: SparkSession, folder: str) -> DataFrame:
-    return read_csv(spark, folder, DAILY_SCHEMA)
+    in_order = with_slug_folder(performance).orderBy("slug_folder", *POT, "timestamp")
+    write_csv(in_order.drop("platform_slug"), folder, partition_by=["slug_folder"])
+
+
+def export_cleansed_sheet(cleansed: DataFrame, folder: str) -> tuple[StructType, int]:
+    """Write cleansed snapshots or cashflows to a new folder; return their columns and number.
+
+    Every workbook may have further columns of its own, and one header for them all would grow with
+    the number of holders. They travel in the cell ``other_columns`` as a JSON object instead.
+    """
+    if "other_columns" in cleansed.columns:
+        filled = F.map_filter("other_columns", lambda _, cell: cell.isNotNull())
+        cleansed = cleansed.withColumn("other_columns", F.to_json(filled))
+    counted = Observation()
+    in_order = cleansed.sortWithinPartitions("holder_id", "row_id")
+    write_csv(in_order.observe(counted, F.count("*").alias("records")), folder)
+    return cleansed.schema, counted.get["records"]
+
+
+def publish_cleansed_sheets(cleansed: Version, exports: Layer, stamp: str | None = None) -> Version:
+    """Export both datasets of a cleansed pension version as CSV, under one new version."""
+    with exports.publish(stamp) as version:
+        for dataset in CLEANSED_DATASETS.values():
+            schema, records = export_cleansed_sheet(cleansed.read(dataset), version.path(dataset))
+            version.schemas[dataset] = schema.jsonValue()
+            version.metrics[dataset] = {"rows": records}
+            log.info("exported %d records of %s to %s", records, dataset, version.path(dataset))
+        version.notes["source_version"] = cleansed.stamp
+    return version
+
+
+def read_published_sheets(version: Version) -> DataFrame:
+    """Both datasets of ``publish_cleansed_sheets``, stacked, with their types restored."""
+    datasets = CLEANSED_DATASETS[SNAPSHOT], CLEANSED_DATASETS[CASHFLOW]
+    spark = version.layer.spark
+    rows = stack_sides(*[read_csv(spark, version.path(d), version.schema(d)) for d in datasets])
+    if "other_columns" in rows.columns:
+        rows = rows.withColumn("other_columns", F.from_json("other_columns", "map<string, string>"))
+    return rows
+
+
+def read_exported_transactions(
+    spark: SparkSession, folder: str, by_currency: bool = False
+) -> DataFrame:
+    ledger = "account_id bigint, ledger_currency string" if by_currency else "account_id bigint"
+    return read_csv(spark, folder, EXPORTED_TRANSACTIONS.replace("account_id bigint", ledger))
+
+
+def read_exported_daily_balances(
+    spark: SparkSession, folder: str, by_currency: bool = False
+) -> DataFrame:
+    ledger = "account_id bigint, currency string" if by_currency else "account_id bigint"
+    return read_csv(spark, folder, DAILY_SCHEMA.replace("account_id bigint", ledger))
 
 
 def read_exported_performance(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,13 +7,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MalformedDataError, NoVersionError
-from tallyhouse.functions.rules import DEFAULT_RULES, Rule, categories
+from tallyhouse.functions.rules import DEFAULT_RULES, Rule, categories, rules_from_table
 from tallyhouse.ledger import audits, balances, transactions, uploads
-from tallyhouse.ledger.transactions import FILE_ORDER, LINE_ORDER
+from tallyhouse.ledger.transactions import BOOKING_ORDER, FILE_ORDER, LINE_ORDER
 from tallyhouse.operators.columns import empty_table
 from tallyhouse.sources import statement_files
 from tallyhouse.sources.layers import DEFAULT_ENVIRONMENT, Lake, Version, fresh_stamp
@@ -22,7 +22,7 @@ from tallyhouse.sources.scratch import materialize, scratch_scope
 log = logging.getLogger(__name__)
 
 DOMAIN = "bank-statements"
-TRANSACTIONS, DAILY_BALANCES = "transactions", "daily_balances"
+TRANSACTIONS, DAILY_BALANCES, REPAIRED_LEDGER = "transactions", "daily_balances", "repaired_ledger"
 QUARANTINE, REFUSED_FILES, INCOMPLETE_FILES = "quarantine", "refused_files", "incomplete_files"
 
 
@@ -36,7 +36,7 @@ class LedgerRun:
 
 @dataclass(frozen=True)
 class RawStatements:
-    """The unparsed records of the raw folder, and the files that lack required columns."""
+    """The unparsed records of the raw folder, and the files that cannot be read."""
 
     records: DataFrame
     incomplete_files: DataFrame
@@ -61,50 +61,98 @@ class LedgerJob:
     def read_raw(self) -> RawStatements:
         """Read the raw folder as text, and publish a list of the files that cannot be read."""
         rows = materialize(statement_files.read_landed(self.spark, self.raw_folder)).rows
-        lacking = rows.select(*statement_files.FILE, "missing_columns").dropna()
+        faulty = F.isnotnull("missing_columns") | F.col("unclosed_quote")
+        lacking = rows.where(faulty).select(
+            *statement_files.FILE, "missing_columns", "unclosed_quote"
+        )
         with self.reports.publish() as report:
             listed = report.write(INCOMPLETE_FILES, lacking)
         if listed.count:
-            log.warning("%d files lack columns; see %s", listed.count, listed.path)
+            log.warning("%d files cannot be read; see %s", listed.count, listed.path)
         return RawStatements(statement_files.data_records(rows), listed.rows)
 
-    def cleanse_files(self, stamp: str | None = None) -> Version:
-        """Cleanse all files in the raw folder, listing the refused ones with their reasons."""
+    def cleanse_files(
+        self, stamp: str | None = None, by_currency: bool = False, booking_order: bool = False
+    ) -> Version:
+        """Cleanse all files in the raw folder, listing the refused ones with their reasons.
+
+        ``by_currency`` keeps a ledger for each account and currency in the files' names. With
+        ``booking_order``, the records of a file that runs newest first count from its end.
+        """
         with scratch_scope(), self.cleansed.publish(stamp) as version:
-            files = uploads.screen(statement_files.read_landed(self.spark, self.raw_folder))
+            landed = statement_files.read_landed(self.spark, self.raw_folder, by_currency)
+            files = uploads.screen(landed)
             if refused := version.write(REFUSED_FILES, files.refused).count:
                 log.warning("refused %d files, listed in %s", refused, version.path(REFUSED_FILES))
-            version.notes.update(files.counts, rows_in=files.counts["records_accepted"])
-            cleansed = transactions.cleanse(files.accepted, FILE_ORDER, self.rules)
-            self._write_transactions(version, cleansed, FILE_ORDER)
+            records, order = files.accepted, FILE_ORDER
+            if booking_order:
+                records, order = uploads.with_booking_order(records), BOOKING_ORDER
+            cleansed = transactions.cleanse(records, order, self.rules)
+            version.write(TRANSACTIONS, cleansed, **self._audits(F.lit(True)))
+            version.notes.update(
+                files.counts,
+                rows_in=files.counts["records_accepted"],
+                source_order=order,
+                by_currency=by_currency,
+            )
+        _log_audits(version)
         return version
 
     def cleanse_lines(
         self, lines: DataFrame, stamp: str | None = None, strict: bool = False
     ) -> Version:
-        """Cleanse loaded lines. Malformed times are quarantined or, if ``strict``, fail the run."""
-        cleansed = transactions.cleanse(lines, LINE_ORDER, self.rules)
+        """Cleanse loaded lines. Malformed times are quarantined or, if ``strict``, fail the run.
+
+        The lines are read and parsed once, for both datasets and all the audit figures.
+        """
+        counted = Observation()
+        observed = lines.observe(counted, F.count("*").alias("lines"))
+        rows = transactions.cleanse_keeping_malformed(observed, self.rules)
+        readable = F.isnull("unparsed")
+        columns = {
+            TRANSACTIONS: rows.drop("unparsed").columns,
+            QUARANTINE: rows.drop("datetime").columns,
+        }
+        dealt = rows.withColumn("dataset", F.when(readable, TRANSACTIONS).otherwise(QUARANTINE))
         with self.cleansed.publish(stamp) as version:
-            if malformed := version.write(QUARANTINE, transactions.malformed_lines(lines)).count:
+            audited = version.write_group("lines", dealt, columns, **self._audits(readable))
+            version.metrics[TRANSACTIONS] |= audited
+            if malformed := version.metrics[QUARANTINE]["rows"]:
                 problem = f"{malformed} lines have a malformed time; see {version.path(QUARANTINE)}"
                 if strict:
                     raise MalformedDataError(problem)
                 log.warning(problem)
-            version.notes["rows_in"] = lines.count()
-            self._write_transactions(version, cleansed, LINE_ORDER)
+            # Spark drops an observation from a plan that turns out to have no rows.
+            any_rows = malformed or version.metrics[TRANSACTIONS]["rows"]
+            rows_in = counted.get["lines"] if any_rows else 0
+            version.notes.update(rows_in=rows_in, source_order=LINE_ORDER)
+        _log_audits(version)
         return version
 
     def stage_balances(self, stamp: str | None = None) -> Version:
         """Stage the daily balances of the latest cleansed version; fails if there is none."""
         source = self.cleansed.latest(TRANSACTIONS)
-        order = source.notes.get("source_order", LINE_ORDER)
+        cleansed, order = source.read(TRANSACTIONS), source.notes.get("source_order", LINE_ORDER)
+        daily = balances.daily_balances(cleansed, order, transactions.ledger_key(cleansed))
         return self.publish_balances(
-            balances.daily_balances(source.read(TRANSACTIONS), order),
+            daily.withColumnRenamed("ledger_currency", "currency"),
             stamp,
             source_version=source.stamp,
             rows_in=source.metrics[TRANSACTIONS]["rows"],
         )
 
+    def stage_repaired(self, cleansed: DataFrame, stamp: str | None = None) -> Version:
+        """Publish loaded transactions with their gaps filled, as a dataset of its own."""
+        with scratch_scope(), self.staging.publish(stamp) as version:
+            written = version.write(
+                REPAIRED_LEDGER,
+                balances.repair(cleansed),
+                amounts_filled=F.count_if(F.col("amount_source") == "derived"),
+                balances_filled=F.count_if(F.col("balance_source").isin("forward", "backward")),
+            )
+        log.info("staged the repaired ledger as version %s: %s", version.stamp, written.metrics)
+        return version
+
     def publish_balances(self, daily: DataFrame, stamp: str | None = None, **notes) -> Version:
         """Publish daily balances as a full version, by default stamped with the current time."""
         with self.staging.publish(stamp) as version:
@@ -127,17 +175,18 @@ class LedgerJob:
             log.warning("%s; run the bank job first", absent)
             return empty_table(self.spark, balances.DAILY_SCHEMA)
 
-    def _write_transactions(self, version: Version, rows: DataFrame, order: Sequence[str]) -> None:
-        nulls = audits.null_counts()
-        types = {
-            f"type_{name}": F.count_if(transactions.is_type(name))
-            for name in categories(self.rules)
-        }
-        written = version.write(TRANSACTIONS, rows, **nulls, **types)
-        version.notes["source_order"] = list(order)
-        log.info("cleansed %d lines: %s", version.notes["rows_in"], written.metrics)
-        if gaps := {name: written.metrics[name] for name in nulls if written.metrics[name]}:
-            log.warning("transactions with missing values were kept: %s", gaps)
+    def _audits(self, is_transaction: Column) -> dict[str, Column]:
+        """Aggregates that count the transactions with each kind of gap, and of each type."""
+        tests = {name: F.isnull(column) for name, column in audits.NULL_COUNTS.items()}
+        tests |= {f"type_{name}": transactions.is_type(name) for name in categories(self.rules)}
+        return {name: F.count_if(is_transaction & test) for name, test in tests.items()}
+
+
+def _log_audits(version: Version) -> None:
+    figures = version.metrics[TRANSACTIONS]
+    log.info("cleansed %d lines: %s", version.notes["rows_in"], figures)
+    if gaps := {name: figures[name] for name in audits.NULL_COUNTS if figures[name]}:
+        log.warning("transactions with missing values were kept: %s", gaps)
 
 
 def refresh(
@@ -147,17 +196,23 @@ def refresh(
     *,
     new_uploads: DataFrame | None = None,
     stamp: str | None = None,
-    rules: Sequence[Rule] = DEFAULT_RULES,
+    rules: Sequence[Rule] | DataFrame = DEFAULT_RULES,
+    by_currency: bool = False,
+    booking_order: bool = False,
 ) -> LedgerRun:
     """Run the whole bank job: land any uploads, cleanse the raw folder, and stage daily balances.
 
     A stage that fails raises, and publishes nothing. Running again is always safe. Given the
     ``stamp`` of a stopped run, the stages that it completed are kept and only the rest is done.
+
+    ``rules`` is a list or a rule table. ``LedgerJob.cleanse_files`` explains the last two options.
     """
+    if isinstance(rules, DataFrame):
+        rules = rules_from_table(rules)
     job = LedgerJob(Lake(spark, root, environment), rules)
     stamp = stamp or fresh_stamp(job.cleansed, job.staging)
     log.info("bank job run %s in %s", stamp, environment)
     if new_uploads is not None:
         job.land(new_uploads)
-    cleansed = job.cleansed.find(stamp) or job.cleanse_files(stamp)
+    cleansed = job.cleansed.find(stamp) or job.cleanse_files(stamp, by_currency, booking_order)
     return LedgerRun(cleansed, job.staging.find(stamp) or job.stage_balances(stamp))

@@ -1,6 +1,8 @@
 """Batch jobs that bring a stored table up to date instead of publishing it afresh.
 
-If one of them stops, run it again with the same input.
+Any of them may stop at any point and be run again, with the same input or another. A job with two
+tables first stores its input under a new step. It then brings the derived table up to date with
+all the steps that this table has not seen, so it also finishes whatever a stopped run left open.
 """
 
 import logging
@@ -9,11 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import TallyhouseError
 from tallyhouse.functions.rules import DEFAULT_RULES, Rule
 from tallyhouse.ledger import transactions, uploads
 from tallyhouse.ledger.transactions import FILE_ORDER, IDENTITY, TRANSACTION_SCHEMA
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import broadcast_if_few
 from tallyhouse.pensions import cleansing, revisions
 from tallyhouse.plans import ledger_job, pension_job
 from tallyhouse.sources import statement_files
@@ -76,8 +77,8 @@ class BalanceBook:
     """The stored daily balances, corrected as late and overlapping statement lines are loaded."""
 
     def __init__(self, lake: Lake, rules: Sequence[Rule] = DEFAULT_RULES):
-        self._ledger = LiveLedger(lake, [DailyBalances], rules, name="upserted")
-        self._daily = self._ledger.views[DailyBalances]
+        self._ledger = LiveLedger(lake, rules=rules, name="upserted")
+        self._daily = DailyBalances(lake.spark, lake.path(ledger_job.DOMAIN, "upserted"))
 
     def read(self) -> DataFrame:
         """Every day, with the ``change`` that the last upsert made to it."""
@@ -85,21 +86,24 @@ class BalanceBook:
 
     def upsert(self, lines: DataFrame) -> dict[str, int]:
         """Insert the new days of an increment, update those that it changes, and count both."""
-        return self._ledger.apply(self._daily.table.next_step(), lines)[DailyBalances.name]
+        self._ledger.apply(self._ledger.next_step(), lines)
+        with scratch_scope():
+            counts = self._daily.update(self._ledger.changes_since(self._daily.table.next_step()))
+        log.info("upserted daily balances: %s", counts)
+        return counts
 
 
 class ValuationHistory:
     """The history of every valuation, extended as newer copies of the sheet are added."""
 
-    _COPY = ("holder_id", "version_stamp")
-
     def __init__(self, lake: Lake, platforms: DataFrame):
         self.allowed = cleansing.pension_platforms(platforms)
         self._copies = KeyedTable(
             lake.spark,
-            lake.path(pension_job.DOMAIN, "valuation_history_copies"),
-            "holder_id bigint, version_stamp string, count bigint",
-            key=self._COPY,
+            lake.path(pension_job.DOMAIN, "valuation_copies"),
+            "row_id bigint, holder_id bigint, version_stamp string, platform string, "
+            "time_text string, value_text string",
+            key=("holder_id", "version_stamp", "row_id"),
         )
         self._history = KeyedTable(
             lake.spark,
@@ -114,27 +118,34 @@ class ValuationHistory:
     def add(self, snapshots: DataFrame) -> dict[str, int]:
         """Add whole copies: close the rows that they change, open new ones, and count both.
 
-        A copy that was added before is ignored. One older than a holder's last is an error.
+        A copy that was added before is ignored. Newer copies continue from a holder's open rows.
+        One that is older than the holder's last has that holder's history worked out again.
         """
-        step = self._history.next_step()
-        copies = snapshots.groupBy(*self._COPY).count()
-        self._reject_late(copies, known=self._copies.read(through=step - 1))
-        self._copies.merge(step, copies, replace_if=never)
-        fresh = self._copies.changes(step).select(*self._COPY)
-        standing = self._history.read(lambda stored: stored.join(fresh, "holder_id", "semi")).where(
-            F.isnull("valid_to")
-        )
-        added = attach(snapshots, fresh, self._COPY, "semi")
-        continued = revisions.valuation_history(added, self.allowed, standing)
-        counts = self._history.merge(step, continued, against=standing)
+        step, first_unseen = self._copies.next_step(), self._history.next_step()
+        with scratch_scope():
+            offered = materialize(snapshots.select("holder_id").distinct())
+            holders = broadcast_if_few(offered.rows, offered.count)
+            stored = self._copies.read().join(holders, "holder_id", "semi")
+            self._copies.merge(step, snapshots, against=stored, replace_if=never)
+
+            fresh = self._copies.changes(step, first_unseen).select(*cleansing.RAW_COLUMNS)
+            earliest = fresh.groupBy("holder_id").agg(F.min("version_stamp").alias("earliest"))
+            late = materialize(
+                self._copies.read(through=first_unseen - 1)
+                .join(earliest, "holder_id")
+                .where(F.col("version_stamp") >= F.col("earliest"))
+                .select("holder_id")
+                .distinct()
+            )
+            known = self._history.read(lambda rows: rows.join(earliest, "holder_id", "semi"))
+            against = standing = known.where(F.isnull("valid_to"))
+            if late.count:
+                standing = standing.join(late.rows, "holder_id", "anti")
+                against = standing.unionByName(known.join(late.rows, "holder_id", "semi"))
+                all_copies = self._copies.read().join(late.rows, "holder_id", "semi")
+                fresh = fresh.join(late.rows, "holder_id", "anti").unionByName(all_copies)
+
+            continued = revisions.valuation_history(fresh, self.allowed, standing)
+            counts = self._history.merge(step, continued, against, delete_missing=True)
         log.info("added sheet copies to the valuation history: %s", counts)
         return counts
-
-    def _reject_late(self, copies: DataFrame, known: DataFrame) -> None:
-        newest = known.groupBy("holder_id").agg(F.max("version_stamp").alias("newest"))
-        unseen = attach(copies, known, self._COPY, "anti").join(newest, "holder_id")
-        if late := unseen.where(F.col("version_stamp") < F.col("newest")).first():
-            raise TallyhouseError(
-                f"copy {late.version_stamp} of holder {late.holder_id} is older than copy "
-                f"{late.newest} in the history; build a new history from all copies"
-            )

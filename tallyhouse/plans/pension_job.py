@@ -4,19 +4,17 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MalformedDataError, NoVersionError
-from tallyhouse.functions.text import slug
 from tallyhouse.operators.columns import empty_table
 from tallyhouse.operators.joins import attach
 from tallyhouse.pensions import audits, cleansing, revisions, workbooks
 from tallyhouse.pensions.cleansing import CASHFLOW, POT, SNAPSHOT, with_slug_folder
 from tallyhouse.pensions.performance import PERFORMANCE_SCHEMA, performance
 from tallyhouse.sources.layers import DEFAULT_ENVIRONMENT, Lake, Layer, Version, fresh_stamp
-from tallyhouse.sources.scratch import scratch_scope
-from tallyhouse.sources.storage import Written
+from tallyhouse.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -27,9 +25,6 @@ MISSING_SHEETS, FAILED_WORKBOOKS, QUARANTINE = "missing_sheets", "failed_workboo
 PERFORMANCE, POT_VERSIONS, SKIPPED_POTS = "performance", "latest_version_by_pot", "skipped_pots"
 PAST_RUNS, LATEST_RUNS = "performance_by_run", "latest_run_by_pot"
 
-# Every holder has runs of their own, so a folder for each could mean millions of tiny files.
-MAX_RUN_FOLDERS = 200
-
 
 @dataclass(frozen=True)
 class StagingOutcome:
@@ -68,7 +63,8 @@ class PensionJob:
         landed = read_latest_sides(self.raw, RAW_DATASETS)
         with scratch_scope(), self.cleansed.publish(stamp) as version:
             books = workbooks.screen(landed, self.allowed)
-            failed = _write_cleansed(version, books.cleansed, FAILED_WORKBOOKS, books.failures)
+            failed = version.write(FAILED_WORKBOOKS, books.failures)
+            _write_cleansed(version, books.cleansed)
         if failed.count:
             log.warning("%d sheets failed; see %s", failed.count, failed.path)
         return version
@@ -93,12 +89,11 @@ class PensionJob:
         self, raw: DataFrame, stamp: str | None = None, strict: bool = False
     ) -> Version:
         """Cleanse the given raw rows of both sides into two datasets under one version."""
+        typed = cleansing.typed_rows(cleansing.on_platforms(raw, self.allowed))
         with self.cleansed.publish(stamp) as version:
-            malformed = cleansing.malformed_rows(raw, self.allowed)
-            cleansed = cleansing.cleanse(raw, self.allowed)
-            quarantined = _write_cleansed(version, cleansed, QUARANTINE, malformed)
-            if quarantined.count:
-                problem = f"{quarantined.count} rows have a malformed time; see {quarantined.path}"
+            _write_cleansed(version, typed)
+            if malformed := version.metrics[QUARANTINE]["rows"]:
+                problem = f"{malformed} rows have a malformed time; see {version.path(QUARANTINE)}"
                 if strict:
                     raise MalformedDataError(problem)
                 log.warning(problem)
@@ -111,22 +106,23 @@ class PensionJob:
     def stage_performance(self, stamp: str | None = None) -> StagingOutcome:
         """Stage performance, one output per platform slug. Without a full pot, write nothing."""
         cleansed = self.latest_cleansed()
-        coverage = audits.coverage(cleansed)
         is_skipped = F.col("status") != audits.BOTH_SIDES
-        staged, skipped = coverage.agg(F.count_if(~is_skipped), F.count_if(is_skipped)).first()
-        if skipped:
-            log.warning("skipped %d pots that lack either valuations or cashflows", skipped)
-        if not staged:
-            log.warning("no pot has both valuations and cashflows, so nothing was staged")
-            return StagingOutcome(None, coverage.where(is_skipped))
-
-        with scratch_scope(), self.staging.publish(stamp) as version:
-            index = self._index(coverage.where(~is_skipped), version.stamp)
-            found = {name: F.collect_set(name) for name in ("platform", "version")}
-            version.write(POT_VERSIONS, index, **found)
-            version.write(SKIPPED_POTS, coverage.where(is_skipped))
-            rows = with_slug_folder(performance(cleansed))
-            written = version.write(PERFORMANCE, rows, partition_by=["platform_slug"])
+        with scratch_scope():
+            coverage = materialize(audits.coverage(cleansed), staged=F.count_if(~is_skipped))
+            staged = coverage.metrics["staged"]
+            if skipped := coverage.count - staged:
+                log.warning("skipped %d pots that lack either valuations or cashflows", skipped)
+            if not staged:
+                log.warning("no pot has both valuations and cashflows, so nothing was staged")
+                return StagingOutcome(None, audits.coverage(cleansed))
+
+            with self.staging.publish(stamp) as version:
+                index = self._index(coverage.rows.where(~is_skipped), version.stamp)
+                found = {name: F.collect_set(name) for name in ("platform", "version")}
+                version.write(POT_VERSIONS, index, **found)
+                version.write(SKIPPED_POTS, coverage.rows.where(is_skipped))
+                rows = with_slug_folder(performance(cleansed))
+                written = version.write(PERFORMANCE, rows, partition_by=["slug_folder"])
         log.info("staged %d rows of %d pots as version %s", written.count, staged, version.stamp)
         return StagingOutcome(version, version.read(SKIPPED_POTS))
 
@@ -153,34 +149,29 @@ class PensionJob:
             return empty_table(self.spark, PERFORMANCE_SCHEMA)
 
         rows = self.staging.read_history(PERFORMANCE, map(self.staging.find, found["version"]))
-        wanted = with_slug_folder(self.allowed)
+        wanted = with_slug_folder(self.allowed).drop("platform_slug")
         rows = rows.join(wanted, wanted.columns, "semi").select(rows.columns)
         if len(found["version"]) > 1:
             rows = attach(rows, newest.read(POT_VERSIONS), [*POT, "version"], "semi")
-        return rows.drop("platform_slug", "version")
+        return rows.drop("platform_slug", "slug_folder", "version")
 
     def backfill(
-        self,
-        snapshots: DataFrame,
-        cashflows: DataFrame,
-        stamp: str | None = None,
-        max_run_folders: int = MAX_RUN_FOLDERS,
+        self, snapshots: DataFrame, cashflows: DataFrame, stamp: str | None = None
     ) -> Version:
-        """Stage what every past run would have staged, split by run version and platform slug.
+        """Stage what every past run would have staged, in a folder per run and platform slug.
 
-        Beyond ``max_run_folders`` versions, neighbouring ones share a folder and are sorted within
-        it. An index of each pot's newest run is written too, so readers need not search for it.
+        An index of each pot's newest run is written too, so readers need not search for it.
         """
         raw = cleansing.stack_sides(snapshots, cashflows)
-        folders = ["run", "platform_slug"]
+        folders = ["run", "slug_folder"]
         with scratch_scope(), self.staging.publish(stamp) as version:
             runs = revisions.performance_by_run(raw, self.allowed)
             version.write(LATEST_RUNS, _newest_by_pot(runs))
             rows = (
                 with_slug_folder(runs)
-                .withColumn("run", _run_folder(raw, max_run_folders))
+                .withColumnRenamed("version", "run")
                 .hint("rebalance", *folders)
-                .sortWithinPartitions(*folders, "version", "holder_id", "timestamp")
+                .sortWithinPartitions(*folders, "holder_id", "timestamp")
             )
             version.write(PAST_RUNS, rows, partition_by=folders)
         log.info("backfilled version %s: %s", version.stamp, version.metrics)
@@ -189,38 +180,32 @@ class PensionJob:
     def latest_backfilled(self) -> DataFrame:
         """Each pot's series from the newest run that staged it, which may not be the last run."""
         version = self.staging.latest(PAST_RUNS)
-        runs, newest = version.read(PAST_RUNS), version.read(LATEST_RUNS)
-        rows = attach(runs, newest, [*POT, "version"], "semi").drop("run")
-        return rows.withColumn("platform_slug", slug(F.col("platform")))
+        runs = version.read(PAST_RUNS).withColumnRenamed("run", "version")
+        return runs.join(version.read(LATEST_RUNS), [*POT, "version"], "semi").drop("slug_folder")
 
 
-def _write_cleansed(
-    version: Version, cleansed: DataFrame, rejects_name: str, rejects: DataFrame
-) -> Written:
-    """Write each side as a dataset of its own, and the rejects, which are returned."""
-    sides = {
-        dataset: cleansed.where(cleansing.is_side(side)).drop("side")
-        for side, dataset in CLEANSED_DATASETS.items()
-    }
-    written = version.write_all({**sides, rejects_name: rejects})
-    for dataset in sides:
-        log.info("cleansed %d rows into %s", written[dataset].count, dataset)
-    return written[rejects_name]
+def _write_cleansed(version: Version, rows: DataFrame) -> None:
+    """Write each side as a dataset, and any rows marked ``malformed_time``, all in one pass."""
+    own_columns = [name for name in cleansing.cleansed_columns(rows) if name != "side"]
+    columns = dict.fromkeys(CLEANSED_DATASETS.values(), own_columns)
+    dataset = F.when(cleansing.is_side(SNAPSHOT), CLEANSED_DATASETS[SNAPSHOT]).otherwise(
+        CLEANSED_DATASETS[CASHFLOW]
+    )
+    if "malformed_time" in rows.columns:
+        malformed = F.col("malformed_time")
+        dataset = F.when(malformed, QUARANTINE).otherwise(dataset)
+        columns[QUARANTINE] = rows.drop("timestamp", "value", "malformed_time").columns
+        texts = {name: F.when(malformed, F.col(name)) for name in ("time_text", "value_text")}
+        rows = rows.withColumns(texts)
+    version.write_group("sheets", rows.withColumn("dataset", dataset), columns)
+    for name in CLEANSED_DATASETS.values():
+        log.info("cleansed %d rows into %s", version.metrics[name]["rows"], name)
 
 
 def _newest_by_pot(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*POT).agg(F.max("version").alias("version"))
 
 
-def _run_folder(raw: DataFrame, max_folders: int) -> Column:
-    """A row's ``version`` or, where that would make too many folders, its day, month or year."""
-    lengths = [len(form) for form in ("YYYYMMDD_HHMMSS", "YYYYMMDD", "YYYYMM", "YYYY")]
-    counts = [F.count_distinct(F.substring("version_stamp", 1, length)) for length in lengths]
-    folders = raw.select("version_stamp").distinct().agg(*counts).first()
-    fitting = [length for length, count in zip(lengths, folders) if count <= max_folders]
-    return F.substring("version", 1, max(fitting, default=lengths[-1]))
-
-
 def read_latest_sides(layer: Layer, datasets: Mapping[str, str]) -> DataFrame:
     """Stack the latest version of each side's dataset; the two are resolved independently."""
     return cleansing.stack_sides(

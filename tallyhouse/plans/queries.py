@@ -9,50 +9,81 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import inputs
 from tallyhouse.ledger import balances, transactions
 from tallyhouse.ledger import dashboard as ledger_dashboard
 from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.operators.joins import attach
+from tallyhouse.pensions import cleansing, workbooks
 from tallyhouse.pensions import dashboard as pension_dashboard
-from tallyhouse.pensions import workbooks
 from tallyhouse.pensions.cleansing import POT
 from tallyhouse.plans import exports, ledger_job, pension_job
 from tallyhouse.plans.ledger_job import DAILY_BALANCES, TRANSACTIONS, LedgerJob
 from tallyhouse.plans.merges import BalanceBook, StatementBook, ValuationHistory
 from tallyhouse.plans.pension_job import RAW_DATASETS, PensionJob
-from tallyhouse.sources.layers import stamp_of
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.layers import Lake, stamp_of
+from tallyhouse.sources.scratch import scratch_path
 
 
 def ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily balances that the whole bank job stages from the uploaded statement files."""
-    uploads = read_table(spark, data_dir, "statement_files")
-    run = ledger_job.refresh(spark, inputs.new_lake(spark).root, new_uploads=uploads)
+    uploads = spark.read.parquet(f"{data_dir}/statement_files.parquet")
+    run = ledger_job.refresh(spark, scratch_path(spark, "lake"), new_uploads=uploads)
+    return money_as_doubles(run.staged.read(DAILY_BALANCES))
+
+
+def multi_ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily balances per account and file currency, in booking order and under the rule table."""
+    run = ledger_job.refresh(
+        spark,
+        scratch_path(spark, "lake"),
+        new_uploads=spark.read.parquet(f"{data_dir}/statement_files.parquet"),
+        rules=spark.read.parquet(f"{data_dir}/category_rules.parquet"),
+        by_currency=True,
+        booking_order=True,
+    )
     return money_as_doubles(run.staged.read(DAILY_BALANCES))
 
 
 def statement_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five required fields of every record in the landed statement files, as text."""
-    job = LedgerJob(inputs.new_lake(spark))
-    job.land(read_table(spark, data_dir, "statement_files"))
+    files = spark.read.parquet(f"{data_dir}/statement_files.parquet")
+    job = LedgerJob(Lake(spark, scratch_path(spark, "lake")))
+    job.land(files)
     return job.read_raw().records
 
 
 def statement_cleanse(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The transactions that cleansing publishes from the loaded statement lines."""
-    job = LedgerJob(inputs.new_lake(spark))
-    cleansed = job.cleanse_lines(inputs.lines(spark, data_dir), strict=strict).read(TRANSACTIONS)
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    job = LedgerJob(Lake(spark, scratch_path(spark, "lake")))
+    cleansed = job.cleanse_lines(lines, strict=strict).read(TRANSACTIONS)
     return money_as_doubles(cleansed.select("line_id", *transactions.TRANSACTION_COLUMNS))
 
 
 def daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's daily balances and flows, staged from the latest cleansed version."""
-    job = LedgerJob(inputs.new_lake(spark))
-    job.cleanse_lines(inputs.lines(spark, data_dir).select("line_id", *transactions.LINE_COLUMNS))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    job = LedgerJob(Lake(spark, scratch_path(spark, "lake")))
+    job.cleanse_lines(lines.select("line_id", *transactions.LINE_COLUMNS))
     return money_as_doubles(job.stage_balances().read(DAILY_BALANCES))
 
 
+def daily_balances_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily balances staged apart by currency, for accounts whose lines are in more than one."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    job = LedgerJob(Lake(spark, scratch_path(spark, "lake")))
+    job.publish_balances(balances.by_currency(transactions.cleanse(lines)))
+    return money_as_doubles(job.latest_balances())
+
+
+def ledger_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger as published with its null amounts and balances worked out, and their origins."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    job = LedgerJob(Lake(spark, scratch_path(spark, "lake")))
+    version = job.stage_repaired(transactions.cleanse(lines))
+    return money_as_doubles(version.read(ledger_job.REPAIRED_LEDGER))
+
+
 def ledger_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bank dashboard's headline figures for each account."""
     return money_as_doubles(ledger_dashboard.kpis(_staged_balances(spark, data_dir)))
@@ -70,14 +101,17 @@ def calendar_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions, exported as chronological CSV files and read back with their types."""
-    folder = inputs.new_lake(spark).path("exports", TRANSACTIONS)
-    exports.export_transactions(inputs.transactions(spark, data_dir), folder)
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    lake = Lake(spark, scratch_path(spark, "lake"))
+    cleansed = LedgerJob(lake).cleanse_lines(lines.select("line_id", *transactions.LINE_COLUMNS))
+    folder = lake.path("exports", TRANSACTIONS)
+    exports.export_transactions(cleansed.read(TRANSACTIONS), folder)
     return money_as_doubles(exports.read_exported_transactions(spark, folder))
 
 
 def daily_balances_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged daily balances, exported as CSV files and read back with their types."""
-    folder = inputs.new_lake(spark).path("exports", DAILY_BALANCES)
+    folder = Lake(spark, scratch_path(spark, "lake")).path("exports", DAILY_BALANCES)
     exports.export_daily_balances(_staged_balances(spark, data_dir), folder)
     return money_as_doubles(exports.read_exported_daily_balances(spark, folder))
 
@@ -89,8 +123,8 @@ def ledger_versioned_publish(
     later: datetime = datetime(2025, 8, 1),
 ) -> DataFrame:
     """Two versions of daily balances: as known at ``earlier``, and of all lines as ``later``."""
-    job = LedgerJob(inputs.new_lake(spark))
-    lines = inputs.lines(spark, data_dir)
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    job = LedgerJob(Lake(spark, scratch_path(spark, "lake")))
     for moment, known in ((earlier, lines.where(_loaded_before(earlier))), (later, lines)):
         job.publish_balances(balances.daily_balances(transactions.cleanse(known)), stamp_of(moment))
     is_latest = F.col("version") == job.staging.latest(DAILY_BALANCES).stamp
@@ -101,9 +135,11 @@ def ledger_versioned_publish(
 
 def statement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions after merging in the uploaded statement files."""
-    book = StatementBook(inputs.new_lake(spark))
-    book.start_from(inputs.lines(spark, data_dir))
-    book.merge(read_table(spark, data_dir, "statement_files"))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    files = spark.read.parquet(f"{data_dir}/statement_files.parquet")
+    book = StatementBook(Lake(spark, scratch_path(spark, "lake")))
+    book.start_from(lines)
+    book.merge(files)
     return money_as_doubles(book.read())
 
 
@@ -111,7 +147,8 @@ def daily_balances_upsert(
     spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 7, 1)
 ) -> DataFrame:
     """Daily balances stored at ``cut_off`` and then updated, showing which days changed."""
-    book, lines = BalanceBook(inputs.new_lake(spark)), inputs.lines(spark, data_dir)
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    book = BalanceBook(Lake(spark, scratch_path(spark, "lake")))
     book.upsert(lines.where(_loaded_before(cut_off)))
     book.upsert(lines.where(~_loaded_before(cut_off)))
     return money_as_doubles(book.read())
@@ -119,16 +156,17 @@ def daily_balances_upsert(
 
 def pension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The performance that the whole pension job stages from the holders' workbooks."""
-    lake, platforms = inputs.new_lake(spark), inputs.platforms(spark, data_dir)
-    rows = read_table(spark, data_dir, "worksheet_rows")
+    rows = spark.read.parquet(f"{data_dir}/worksheet_rows.parquet")
+    platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    lake = Lake(spark, scratch_path(spark, "lake"))
     pension_job.refresh(spark, lake.root, worksheet_rows=rows, platforms=platforms)
     return money_as_doubles(PensionJob(lake, platforms).latest_performance())
 
 
 def worksheet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the two sheets as landed in the raw layer."""
-    rows = read_table(spark, data_dir, "worksheet_rows")
-    version = pension_job.land_workbooks(inputs.new_lake(spark), rows)
+    rows = spark.read.parquet(f"{data_dir}/worksheet_rows.parquet")
+    version = pension_job.land_workbooks(Lake(spark, scratch_path(spark, "lake")), rows)
     cells = workbooks.cells(pension_job.read_latest_sides(version.layer, RAW_DATASETS))
     datasets = {sheet: RAW_DATASETS[side] for side, sheet in workbooks.SHEETS.items()}
     return cells.withColumnRenamed("sheet_name", "dataset").replace(datasets, subset=["dataset"])
@@ -136,12 +174,38 @@ def worksheet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pension_cleanse(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The typed pension rows that cleansing publishes from each holder's newest sheet copies."""
-    job = _new_pension_job(spark, data_dir)
-    job.cleanse_copies(*inputs.sheet_tables(spark, data_dir), strict=strict)
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    job = PensionJob(Lake(spark, scratch_path(spark, "lake")), known_platforms)
+    job.cleanse_copies(snapshots, cashflows, strict=strict)
     columns = ["side", "row_id", *POT, "timestamp", "value", "entry_note"]
     return money_as_doubles(job.latest_cleansed().select(columns))
 
 
+def pension_cleansed_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleansed workbooks, exported as CSV and read back, with a row for each further cell."""
+    rows = spark.read.parquet(f"{data_dir}/worksheet_rows.parquet")
+    platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    lake = Lake(spark, scratch_path(spark, "lake"))
+    pension_job.land_workbooks(lake, rows)
+    cleansed = PensionJob(lake, platforms).cleanse_workbooks()
+    exported = exports.publish_cleansed_sheets(cleansed, lake.layer(pension_job.DOMAIN, "exports"))
+    cells = exports.read_published_sheets(exported).select(
+        "*", F.explode_outer("other_columns").alias("column_name", "cell")
+    )
+    return cells.select(
+        "holder_id",
+        "side",
+        F.col("row_id").alias("row_no"),
+        "column_name",
+        "platform",
+        "timestamp",
+        F.col("value").cast("double"),
+        "cell",
+    )
+
+
 def pension_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pot's series of cash invested, value and gain, staged from the cleansed layer."""
     return money_as_doubles(_staged_performance(spark, data_dir))
@@ -160,15 +224,18 @@ def performance_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def performance_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged performance, exported as CSV files per platform and read back with its types."""
-    folder = inputs.new_lake(spark).path("exports", pension_job.PERFORMANCE)
+    folder = Lake(spark, scratch_path(spark, "lake")).path("exports", pension_job.PERFORMANCE)
     exports.export_performance(_staged_performance(spark, data_dir), folder)
     return money_as_doubles(exports.read_exported_performance(spark, folder))
 
 
 def performance_publish_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pot's newest published series, after backfilling every past run."""
-    job = _new_pension_job(spark, data_dir)
-    job.backfill(*inputs.sheet_tables(spark, data_dir))
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    job = PensionJob(Lake(spark, scratch_path(spark, "lake")), known_platforms)
+    job.backfill(snapshots, cashflows)
     figures = ["cash_invested", "pension_value", "imputed_pension_value"]
     newest = job.latest_backfilled().select(*POT, "timestamp", "platform_slug", "version", *figures)
     return money_as_doubles(newest)
@@ -176,8 +243,9 @@ def performance_publish_by_platform(spark: SparkSession, data_dir: str) -> DataF
 
 def valuation_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valuation as stated, corrected or withdrawn: older copies first, then the newest."""
-    history = ValuationHistory(inputs.new_lake(spark), inputs.platforms(spark, data_dir))
-    snapshots = read_table(spark, data_dir, "asset_snapshots")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    history = ValuationHistory(Lake(spark, scratch_path(spark, "lake")), known_platforms)
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
     newest = snapshots.groupBy("holder_id").agg(F.max("version_stamp").alias("version_stamp"))
     history.add(attach(snapshots, newest, newest.columns, "anti"))
     history.add(snapshots)
@@ -189,17 +257,19 @@ def _loaded_before(moment: datetime) -> Column:
 
 
 def _staged_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    job = LedgerJob(inputs.new_lake(spark))
-    job.publish_balances(inputs.daily(spark, data_dir))
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    daily = balances.daily_balances(transactions.cleanse(lines))
+    job = LedgerJob(Lake(spark, scratch_path(spark, "lake")))
+    job.publish_balances(daily)
     return job.latest_balances()
 
 
-def _new_pension_job(spark: SparkSession, data_dir: str) -> PensionJob:
-    return PensionJob(inputs.new_lake(spark), inputs.platforms(spark, data_dir))
-
-
 def _staged_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    job = _new_pension_job(spark, data_dir)
-    job.publish_cleansed(inputs.latest_sheets(spark, data_dir))
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    latest = cleansing.latest_copies(snapshots, cashflows)
+    job = PensionJob(Lake(spark, scratch_path(spark, "lake")), known_platforms)
+    job.publish_cleansed(latest)
     job.stage_performance()
     return job.latest_performance()

@@ -9,6 +9,9 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Statement text is dear to parse for its size, so even a table of a few megabytes is split.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

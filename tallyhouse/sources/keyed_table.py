@@ -1,12 +1,18 @@
 """A Parquet table that is kept up to date by numbered merges.
 
-A merge writes only the rows that it changes, as one version of a ``Layer``; readers take the last
-change of each key. Every so often a merge also writes the whole table, so that a read never has
-more than a few versions to combine. Repeating a completed step does nothing, which is what lets a
-stream or a batch job stop anywhere and run again.
+A merge writes only the rows that it changes, as a new part; readers take the last change of each
+key. A small record then commits the step and names all the parts in force, so neither a merge nor
+a read ever lists the history. When there are too many parts, the newest are compacted into one.
+An older part is rewritten only once as many rows have changed after it as it holds itself, so each
+row is rewritten a logarithmic number of times. Repeating a completed step does nothing, which is
+what lets a stream stop anywhere and be offered the same batch again.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterator, Sequence
+from itertools import takewhile
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +21,10 @@ from pyspark.sql.types import StructType
 from tallyhouse.errors import NoVersionError
 from tallyhouse.operators.columns import empty_table
 from tallyhouse.operators.selection import first_per_key
-from tallyhouse.sources.layers import Layer, Version
+from tallyhouse.sources.storage import Folder, write_parquet
 
 CHANGES = INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
+_RECORD = "{:012d}.json"
 
 # Narrows a read to part of the table. It must keep or drop all versions of a key alike.
 Scope = Callable[[DataFrame], DataFrame]
@@ -33,9 +40,21 @@ def never(new: Column, old: Column) -> Column:
     return F.lit(False)
 
 
-def step_stamp(step: int) -> str:
-    """The layer version that stands for a step, such that text order is step order."""
-    return f"{step:012d}"
+class Part(NamedTuple):
+    """A folder of changes. Unless it ``revises`` older rows, they all have new keys."""
+
+    folder: str
+    rows: int
+    revises: bool
+
+
+class Commit(NamedTuple):
+    """A completed step: where its changes lie, their counts, and the parts, newest first."""
+
+    step: int
+    folder: str
+    counts: dict[str, int]
+    parts: list[Part]
 
 
 class KeyedTable:
@@ -52,30 +71,36 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         cluster_by: Sequence[str] = (),
-        compact_every: int = 16,
+        max_parts: int = 16,
     ):
-        self._layer = Layer(spark, location)
+        self._spark = spark
+        self._location = location
+        self._records = Folder(spark, f"{location}/_published")
+        self._known_commits = 0
         self._schema = StructType.fromDDL(schema)
         self._key = list(key)
         self._values = [name for name in self._schema.names if name not in key]
         self._cluster_by = list(cluster_by or key)
-        self._compact_every = compact_every
+        self._max_parts = max_parts
 
     def next_step(self) -> int:
         """The number after the last completed step; 0 for a new table."""
-        stamps = self._layer.stamps()
-        return int(stamps[-1]) + 1 if stamps else 0
+        return next((commit.step + 1 for commit in self._commits()), 0)
 
     def read(self, scope: Scope | None = None, through: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood after step ``through``."""
-        return self._combine(self._versions_in_force(through), scope)
+        return self._combine(self._parts(through), scope)
 
-    def changes(self, step: int) -> DataFrame:
-        """The rows that a step changed, with the kind of ``change`` and the ``previous`` values."""
-        version = self._layer.find(step_stamp(step))
-        if version is None:
-            raise NoVersionError(f"{self._layer.location} has no step {step}")
-        return version.read("changes")
+    def changes(self, step: int, since: int | None = None) -> DataFrame:
+        """The rows that a step changed, with the kind of ``change`` and the ``previous`` values.
+
+        With ``since``, also those that the steps from that one on changed.
+        """
+        first = step if since is None else since
+        commits = list(takewhile(lambda commit: commit.step >= first, self._commits(step)))
+        if not commits or commits[0].step != step:
+            raise NoVersionError(f"{self._location} has no step {step}")
+        return self._scan([commit.folder for commit in commits]).drop("step")
 
     def merge(
         self,
@@ -91,49 +116,87 @@ class KeyedTable:
         every stored key of ``rows``. A new key is inserted. A known key is updated when
         ``replace_if`` holds for the structs of its new and old values. With ``delete_missing``,
         the keys of that part which ``rows`` lacks are deleted.
+
+        A completed step is skipped by its number alone, so new input needs a new number.
         """
-        if done := self._layer.find(step_stamp(step)):
-            return done.metrics["changes"]
+        stored = self.read() if against is None else against
+        return self._commit(step, self._compare(rows, stored, replace_if, delete_missing))
+
+    def append(self, step: int, rows: DataFrame) -> dict[str, int]:
+        """Insert ``rows`` without looking at the stored ones, for a table that only ever grows."""
+        filled = rows.unionByName(empty_table(self._spark, self._schema), allowMissingColumns=True)
+        typed = filled.select([F.col(field.name).cast(field.dataType) for field in self._schema])
+        return self._commit(step, typed.withColumn("change", F.lit(INSERTED)))
+
+    def _commits(self, through: int | None = None) -> Iterator[Commit]:
+        """The completed steps up to ``through``, newest first, loaded as they are asked for."""
+        self._known_commits = self._records.count_numbered(_RECORD, self._known_commits)
+        for number in reversed(range(self._known_commits)):
+            commit = Commit(**json.loads(self._records.read_text(_RECORD.format(number))))
+            if through is None or commit.step <= through:
+                yield commit._replace(parts=[Part(*part) for part in commit.parts])
+
+    def _parts(self, through: int | None = None) -> list[Part]:
+        return next((commit.parts for commit in self._commits(through)), [])
+
+    def _commit(self, step: int, changes: DataFrame) -> dict[str, int]:
         if step < self.next_step():
-            raise ValueError(f"{self._layer.location} is already past step {step}")
-
-        in_force = self._versions_in_force()
-        stored = self._combine(in_force) if against is None else against
-        changes = self._compare(rows, stored, replace_if, delete_missing)
-        counts = {kind: F.count_if(F.col("change") == kind) for kind in CHANGES}
-        with self._layer.publish(step_stamp(step)) as version:
-            version.write("changes", changes.sortWithinPartitions(*self._cluster_by), **counts)
-            if len(in_force) >= self._compact_every:
-                whole = self._combine([version, *in_force]).repartitionByRange(*self._cluster_by)
-                version.write("whole", whole.sortWithinPartitions(*self._cluster_by))
-        return version.metrics["changes"]
-
-    def _versions_in_force(self, through: int | None = None) -> list[Version]:
-        """Newest first, back to the last version that holds the whole table."""
-        versions = []
-        for version in self._layer.newest_first():
-            if through is None or int(version.stamp) <= through:
-                versions.append(version)
-                if "whole" in version:
-                    break
-        return versions
-
-    def _combine(self, versions: Sequence[Version], scope: Scope | None = None) -> DataFrame:
-        if not versions:
-            return empty_table(self._layer.spark, self._schema)
-        increments = [version for version in versions if "whole" not in version]
-        parts = [self._layer.read_history("changes", increments)] if increments else []
-        if "whole" in versions[-1]:
-            whole = self._layer.read_history("whole", versions[-1:])
-            parts.append(whole.withColumn("change", F.lit(INSERTED)))
-        rows = parts[0].unionByName(parts[1], allowMissingColumns=True) if parts[1:] else parts[0]
+            if (done := next(self._commits(step), None)) and done.step == step:
+                return done.counts
+            raise ValueError(f"{self._location} is already past step {step}")
+
+        folder = f"changes/{step:012d}-{uuid4().hex[:12]}"
+        counts = write_parquet(
+            changes.withColumn("step", F.lit(step).cast("long")).sortWithinPartitions(
+                *self._cluster_by
+            ),
+            f"{self._location}/{folder}",
+            **{kind: F.count_if(F.col("change") == kind) for kind in CHANGES},
+        ).metrics
+        parts = self._parts()
+        if counts["rows"]:
+            parts.insert(0, Part(folder, counts["rows"], counts["rows"] > counts[INSERTED]))
+        if len(parts) > self._max_parts:
+            parts = self._compact(step, parts)
+        record = json.dumps(Commit(step, folder, counts, parts)._asdict())
+        self._records.write_text(_RECORD.format(self._known_commits), record)
+        return counts
+
+    def _compact(self, step: int, parts: list[Part]) -> list[Part]:
+        """Rewrite the newest parts as one, up to the first that is larger than all before it."""
+        taken = 2
+        while taken < len(parts) and parts[taken].rows <= sum(part.rows for part in parts[:taken]):
+            taken += 1
+        newer, older = parts[:taken], parts[taken:]
+        rows = self._last_changes(newer)
+        if not older:
+            rows = rows.where(F.col("change") != DELETED)
+        folder = f"compacted/{step:012d}-{uuid4().hex[:12]}"
+        ranged = rows.drop("previous").repartitionByRange(*self._cluster_by)
+        clustered = ranged.sortWithinPartitions(*self._cluster_by)
+        written = write_parquet(clustered, f"{self._location}/{folder}")
+        revises = bool(older) and any(part.revises for part in newer)
+        return [Part(folder, written.count, revises), *older]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        previous = StructType([self._schema[name] for name in self._values])
+        schema = StructType(list(self._schema)).add("change", "string").add("previous", previous)
+        reader = self._spark.read.schema(schema.add("step", "long"))
+        return reader.parquet(*[f"{self._location}/{folder}" for folder in folders])
+
+    def _last_changes(self, parts: Sequence[Part], scope: Scope | None = None) -> DataFrame:
+        rows = self._scan([part.folder for part in parts])
         if scope:
             rows = scope(rows)
-        counts = [version.metrics["changes"] for version in increments]
-        if any(count[UPDATED] or count[DELETED] for count in counts):
-            rows = first_per_key(rows, self._key, [F.desc("version")])
-            rows = rows.where(F.col("change") != DELETED)
-        return rows.select(self._schema.names)
+        if any(part.revises for part in parts):
+            rows = first_per_key(rows, self._key, [F.desc("step")])
+        return rows
+
+    def _combine(self, parts: Sequence[Part], scope: Scope | None) -> DataFrame:
+        if not parts:
+            return empty_table(self._spark, self._schema)
+        standing = self._last_changes(parts, scope).where(F.col("change") != DELETED)
+        return standing.select(self._schema.names)
 
     def _compare(
         self,

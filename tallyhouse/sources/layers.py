@@ -22,6 +22,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import NoVersionError
@@ -41,11 +42,14 @@ class Version:
     schemas: dict[str, Any] = field(default_factory=dict, repr=False)
     metrics: dict[str, dict[str, Any]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    groups: dict[str, str] = field(default_factory=dict, repr=False)
 
     def __contains__(self, dataset: str) -> bool:
         return dataset in self.schemas
 
     def path(self, dataset: str) -> str:
+        if dataset in self.groups:
+            return f"{self.path(self.groups[dataset])}/dataset={dataset}"
         return f"{self.layer.location}/{dataset}/version={self.stamp}/attempt={self.attempt}"
 
     def schema(self, dataset: str) -> StructType:
@@ -67,6 +71,23 @@ class Version:
         self.metrics[dataset] = written.metrics
         return written
 
+    def write_group(
+        self, group: str, rows: DataFrame, columns: Mapping[str, Sequence[str]], **metrics: Column
+    ) -> dict[str, Any]:
+        """Add several datasets in one pass over ``rows``, whose column ``dataset`` deals them out.
+
+        ``columns`` names each dataset's own. The datasets become subfolders of ``group``, and the
+        ``metrics`` over all the rows are returned.
+        """
+        sizes = {f"rows_of_{name}": F.count_if(F.col("dataset") == name) for name in columns}
+        found = write_parquet(rows, self.path(group), ["dataset"], **sizes, **metrics).metrics
+        for name, own in columns.items():
+            self.groups[name] = group
+            self.schemas[name] = StructType([rows.schema[column] for column in own]).jsonValue()
+            self.metrics[name] = {"rows": found[f"rows_of_{name}"]}
+            Folder(self.layer.spark, self.path(name)).create()
+        return {name: found[name] for name in metrics}
+
     def write_all(self, datasets: Mapping[str, DataFrame], **metrics: Column) -> dict[str, Written]:
         """Add independent datasets side by side, so that one uses the cores another leaves idle."""
 
@@ -90,28 +111,26 @@ class Layer:
         self.location = str(location).rstrip("/")
         self._published = Folder(spark, f"{self.location}/_published")
 
-    def _attempts(self) -> dict[str, str]:
-        """The standing attempt of each published version."""
-        records = (name.split(".") for name in self._published.names() if name.endswith(".json"))
-        return {stamp: attempt for stamp, attempt, _ in records}
-
-    def _load(self, stamp: str, attempt: str) -> Version:
-        record = json.loads(self._published.read_text(f"{stamp}.{attempt}.json"))
-        return Version(self, stamp, attempt, **record)
+    def _count_attempts(self, stamp: str) -> int:
+        if not re.fullmatch(r"[\w-]+", stamp, re.ASCII):
+            raise ValueError(f"a version may hold only letters, digits, '_' and '-': {stamp!r}")
+        return self._published.count_numbered(stamp + ".{}.json")
 
     def stamps(self) -> list[str]:
         """The stamps of all published versions, oldest first."""
-        return sorted(self._attempts())
+        records = (name for name in self._published.names() if name.endswith(".json"))
+        return sorted({name.partition(".")[0] for name in records})
 
     def newest_first(self) -> Iterator[Version]:
         """The published versions, loaded one by one as they are asked for."""
-        for stamp, attempt in sorted(self._attempts().items(), reverse=True):
-            yield self._load(stamp, attempt)
+        return map(self.find, reversed(self.stamps()))
 
     def find(self, stamp: str) -> Version | None:
-        """The version published under ``stamp``, if there is one."""
-        attempt = self._attempts().get(stamp)
-        return self._load(stamp, attempt) if attempt else None
+        """The version published under ``stamp``, if there is one. The layer is not listed."""
+        if not (attempts := self._count_attempts(stamp)):
+            return None
+        record = json.loads(self._published.read_text(f"{stamp}.{attempts - 1}.json"))
+        return Version(self, stamp, **record)
 
     def latest(self, dataset: str) -> Version:
         """The greatest version, in text order, that holds the dataset."""
@@ -130,20 +149,21 @@ class Layer:
         if not holding:
             raise NoVersionError(f"{self.location} has no version of {dataset}")
         schema = holding[0].schema(dataset).add("version", "string").add("attempt", "string")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/{dataset}")
-        return reader.parquet(*[version.path(dataset) for version in holding]).drop("attempt")
+        folder = f"{self.location}/{holding[0].groups.get(dataset, dataset)}"
+        reader = self.spark.read.schema(schema).option("basePath", folder)
+        rows = reader.parquet(*[version.path(dataset) for version in holding])
+        return rows.select(schema.names).drop("attempt")
 
     @contextmanager
     def publish(self, stamp: str | None = None) -> Iterator[Version]:
         """Write a version inside the block; it is published only if the block completes."""
         stamp = stamp or fresh_stamp(self)
-        if not re.fullmatch(r"[\w-]+", stamp, re.ASCII):
-            raise ValueError(f"a version may hold only letters, digits, '_' and '-': {stamp!r}")
-        earlier = int(self._attempts().get(stamp, "0").split("-")[0])
-        version = Version(self, stamp, f"{earlier + 1:06d}-{uuid.uuid4().hex[:12]}")
+        earlier = self._count_attempts(stamp)
+        version = Version(self, stamp, f"{earlier:06d}-{uuid.uuid4().hex[:12]}")
         yield version
-        record = {"schemas": version.schemas, "metrics": version.metrics, "notes": version.notes}
-        self._published.write_text(f"{stamp}.{version.attempt}.json", json.dumps(record))
+        kept = ("attempt", "schemas", "metrics", "notes", "groups")
+        record = json.dumps({name: getattr(version, name) for name in kept})
+        self._published.write_text(f"{stamp}.{earlier}.json", record)
 
 
 @dataclass(frozen=True)
@@ -167,8 +187,7 @@ def stamp_of(moment: datetime) -> str:
 
 def fresh_stamp(*layers: Layer) -> str:
     """The current UTC time as a stamp, moved on past any that these layers already use."""
-    taken = {stamp for layer in layers for stamp in layer.stamps()}
     moment = datetime.now(UTC)
-    while stamp_of(moment) in taken:
+    while any(layer.find(stamp_of(moment)) for layer in layers):
         moment += timedelta(seconds=1)
     return stamp_of(moment)

@@ -1,7 +1,11 @@
-"""Statement CSV files: landing uploads in a folder, and reading them whatever their layout."""
+"""Statement CSV files: landing uploads in a folder, and reading them whatever their layout.
+
+One parser reads every file, whatever its size. As with any CSV that may hold line breaks in
+quotes, the work is shared out between files and not within one.
+"""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -11,10 +15,6 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import NoVersionError
 from tallyhouse.functions import csv
 from tallyhouse.functions.parsing import null_if_missing
-from tallyhouse.operators.joins import attach, broadcast_if_few
-from tallyhouse.operators.ordered import OrderedRows, previous_known, running_sum
-from tallyhouse.operators.recurrences import linear_recurrence
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.storage import Folder
 
 # The headers that a statement must have, with the column that each becomes.
@@ -29,12 +29,14 @@ REQUIRED_HEADERS = {
 FILE = ("file_id", "account_id")
 HEADER_RECORD = 0
 
-# A file up to this size is read by one task; a larger one is split between tasks.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+RECORD_SCHEMA = "file_id bigint, record_no bigint, account_id bigint, " + ", ".join(
+    f"{name} string" for name in REQUIRED_HEADERS.values()
+)
 
 _SUBFOLDERS = 64
-_LANDED_NAME = r"/account_(-?\d+)_file_(-?\d+)\.csv\z"
-_EXPORTED_NAME = r"/statement_(\d+)_[^/]*(\d{4}-\d\d-\d\d)\.csv\z"
+_LANDED_NAME = r"/account_(-?\d+)_file_(-?\d+)(?:_([A-Z]{3}))?\.csv\z"
+_EXPORTED_NAME = r"(?s)^statement_(\d+)_([A-Z]{3})_.*\.csv\z"
+MISNAMED = "the name is not statement_<number>_<CURRENCY>_....csv"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LANDED_FILES = {"pathGlobFilter": "account_*_file_*.csv", "recursiveFileLookup": "true"}
 
@@ -43,7 +45,8 @@ def land(uploads: DataFrame, folder: str) -> int:
     """Write each upload (``file_id``, ``account_id``, ``csv_text``) as a file; count the new ones.
 
     The executors write the files. A file appears whole or not at all, and one that has already
-    landed is left alone, so a retried task or a repeated run does no harm.
+    landed is left alone, so a retried task or a repeated run does no harm. If the upload has a
+    ``file_name`` that states a currency, the landed name ends in that currency.
     """
     spark = uploads.sparkSession
     target = Folder(spark, folder)
@@ -56,16 +59,24 @@ def land(uploads: DataFrame, folder: str) -> int:
             landed = sum(_write_once(files, root, **upload) for upload in batch.to_pylist())
             yield pa.record_batch({"landed": [landed]})
 
-    counts = uploads.select(*FILE, "csv_text").mapInArrow(write_files, "landed bigint")
+    name = F.col("file_name") if "file_name" in uploads.columns else F.lit("")
+    currency = F.regexp_extract(name, _EXPORTED_NAME, 2).alias("currency")
+    counts = uploads.select(*FILE, currency, "csv_text").mapInArrow(write_files, "landed bigint")
     return counts.agg(F.sum("landed")).first()[0] or 0
 
 
 def _write_once(
-    files: arrow_fs.FileSystem, root: str, file_id: int, account_id: int, csv_text: str
+    files: arrow_fs.FileSystem,
+    root: str,
+    file_id: int,
+    account_id: int,
+    currency: str | None,
+    csv_text: str,
 ) -> bool:
     # Spark lists subfolders in parallel, and skips files of no bytes.
     folder = f"{root}/{file_id % _SUBFOLDERS:02d}"
-    path = f"{folder}/account_{account_id}_file_{file_id}.csv"
+    ending = f"_{currency}.csv" if currency else ".csv"
+    path = f"{folder}/account_{account_id}_file_{file_id}{ending}"
     if files.get_file_info(path).is_file:
         return False
     files.create_dir(folder)
@@ -76,62 +87,45 @@ def _write_once(
     return True
 
 
-def exported_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the bank's own ``statement_<account>_..._<last day>.csv`` exports as uploads.
+def read_exports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The bank's own exports as uploads, and the ``path`` and ``reason`` of every other file.
 
-    ``file_id`` rises with the last day covered, and is the same whenever the same text is read.
+    ``file_id`` rises with the last date in the name, if there is one, and is the same whenever the
+    same text is read.
     """
-    files = spark.read.format("binaryFile").load(
-        folder, pathGlobFilter="statement_*.csv", recursiveFileLookup=True
+    name = F.col("file_name")
+    files = (
+        spark.read.format("binaryFile")
+        .load(folder, recursiveFileLookup=True)
+        .withColumn("file_name", F.substring_index("path", "/", -1))
+        .withColumn("account_id", F.regexp_extract(name, _EXPORTED_NAME, 1).try_cast("long"))
     )
-    account_id = F.regexp_extract("path", _EXPORTED_NAME, 1).try_cast("long")
-    last_day = F.unix_date(F.regexp_extract("path", _EXPORTED_NAME, 2).try_cast("date"))
-    fingerprint = F.shiftrightunsigned(F.xxhash64(account_id, "content"), 18)
-    file_id = F.shiftleft(last_day.cast("long"), 46) + fingerprint
-    return files.select(
-        file_id.alias("file_id"), account_id.alias("account_id"), _text("content").alias("csv_text")
-    ).dropna(subset=list(FILE))
-
-
-def watch_landed(
-    spark: SparkSession, folder: str, files_per_batch: int, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """A stream of the files that land in the folder; a large one comes as its ``path`` alone."""
-
-    def arrivals() -> DataFrame:
-        reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        return reader.load(folder, maxFilesPerTrigger=files_per_batch, **_LANDED_FILES)
-
-    fits_one_task = F.col("length") <= whole_file_bytes
-    return _as_uploads(arrivals().where(fits_one_task)).unionByName(
-        arrivals().where(~fits_one_task).select("path"), allowMissingColumns=True
+    last_date = F.regexp_extract(name, r"(?s).*(\d{4}-\d\d-\d\d)", 1).try_cast("date")
+    last_day = F.least(F.greatest(F.unix_date(last_date), F.lit(0)), F.lit(2**17 - 1))
+    fingerprint = F.xxhash64("account_id", F.regexp_extract(name, _EXPORTED_NAME, 2), "content")
+    file_id = F.shiftleft(last_day.cast("long"), 46) + F.shiftrightunsigned(fingerprint, 18)
+    uploads = files.where(F.isnotnull("account_id")).select(
+        file_id.alias("file_id"), "account_id", name, _text("content").alias("csv_text")
     )
+    skipped = files.where(F.isnull("account_id")).select("path", F.lit(MISNAMED).alias("reason"))
+    return uploads, skipped
 
 
-def parse_arrivals(batch: DataFrame) -> DataFrame:
-    """Read one batch of ``watch_landed`` into rows like those of ``parse_uploads``."""
-    rows = parse_uploads(batch.where(F.isnull("path")))
-    large_files = [row.path for row in batch.select("path").dropna().collect()]
-    if not large_files:
-        return rows
-    return rows.unionByName(
-        _parse_split_files(batch.sparkSession.read.text(large_files, lineSep="\n"))
-    )
+def watch_landed(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream of the files that land in the folder, as uploads."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    return _as_uploads(reader.load(folder, maxFilesPerTrigger=files_per_batch, **_LANDED_FILES))
+
 
+def read_landed(spark: SparkSession, folder: str, with_currency: bool = False) -> DataFrame:
+    """Read every landed file into rows like those of ``parse_uploads``.
 
-def read_landed(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """Read every landed file into rows like those of ``parse_uploads``."""
+    ``with_currency`` adds the ``ledger_currency`` that the upload's name stated, or null.
+    """
     if not Folder(spark, folder).exists():
         raise NoVersionError(f"no statements have landed in {folder}")
     files = spark.read.format("binaryFile").load(folder, **_LANDED_FILES)
-    fits_one_task = F.col("_metadata.file_size") <= whole_file_bytes
-    rows = parse_uploads(_as_uploads(files.where(fits_one_task)))
-    if files.where(~fits_one_task).isEmpty():
-        return rows
-    lines = spark.read.options(**_LANDED_FILES).text(folder, lineSep="\n").where(~fits_one_task)
-    return rows.unionByName(_parse_split_files(lines))
+    return parse_uploads(_as_uploads(files), carried=["ledger_currency"] if with_currency else [])
 
 
 def check_headers(uploads: DataFrame) -> DataFrame:
@@ -142,42 +136,55 @@ def check_headers(uploads: DataFrame) -> DataFrame:
     )
 
 
-def parse_uploads(uploads: DataFrame) -> DataFrame:
+def parse_uploads(uploads: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per record with the five required fields as text, without any shuffle.
 
-    Every file also has a row for its header, numbered 0, whose ``missing_columns`` names the
-    required headers that it lacks. Such a file has no other rows.
+    Every file also has a row for its header, numbered 0. Its ``missing_columns`` names the required
+    headers that the file lacks, and ``unclosed_quote`` says that it ends inside a quoted field, so
+    that its records cannot be told apart. Such files have no other rows. The ``carried`` columns of
+    an upload are repeated on all of its rows.
     """
     text = F.col("csv_text")
     files = _with_layout(
-        uploads.select(*FILE, csv.without_byte_order_mark(text).alias("csv_text")).withColumn(
-            "header", csv.first_record(text)
-        )
+        uploads.select(*FILE, *carried, csv.without_byte_order_mark(text).alias("csv_text"))
+        .withColumn("header", csv.first_record(text))
+        .withColumn("unclosed_quote", csv.has_unclosed_quote(text))
+    )
+    readable = F.isnull("missing_columns") & ~F.col("unclosed_quote")
+    records = F.when(readable, csv.records(text)).otherwise(F.array("header"))
+    is_data = F.col("record_no") != HEADER_RECORD
+    columns = list(REQUIRED_HEADERS.values())
+    faults = ["missing_columns", "unclosed_quote"]
+    return (
+        files.select("*", F.posexplode(records).alias("record_no", "record"))
+        .withColumn("fields", F.when(is_data, csv.fields(F.col("record"))))
+        .withColumns({name: F.get("fields", F.col("places")[i]) for i, name in enumerate(columns)})
+        .withColumns({name: csv.unquote(F.col(name)) for name in columns})
+        .withColumns({name: null_if_missing(F.col(name)) for name in columns})
+        .withColumn("record_no", F.col("record_no").cast("long"))
+        .select("file_id", "record_no", "account_id", *columns, *carried, *faults)
     )
-    records = F.when(F.isnull("missing_columns"), csv.records(text)).otherwise(F.array("header"))
-    return _required_fields(files.select("*", F.posexplode(records).alias("record_no", "record")))
 
 
 def data_records(rows: DataFrame) -> DataFrame:
     """Leave out the rows that stand for headers."""
-    return rows.where(F.col("record_no") != HEADER_RECORD).drop("missing_columns")
+    return rows.where(F.col("record_no") != HEADER_RECORD).drop("missing_columns", "unclosed_quote")
 
 
 def _text(content: str) -> Column:
     return F.make_valid_utf8(F.col(content).cast("string"))
 
 
-def _with_file_ids(rows: DataFrame, *columns: Column) -> DataFrame:
-    account_id, file_id = (
-        F.regexp_extract("_metadata.file_path", _LANDED_NAME, group).try_cast("long")
-        for group in (1, 2)
-    )
-    named = rows.select(file_id.alias("file_id"), account_id.alias("account_id"), *columns)
-    return named.dropna(subset=list(FILE))
-
-
 def _as_uploads(files: DataFrame) -> DataFrame:
-    return _with_file_ids(files, _text("content").alias("csv_text"))
+    account_id, file_id, currency = (
+        F.regexp_extract("path", _LANDED_NAME, group) for group in (1, 2, 3)
+    )
+    return files.select(
+        file_id.try_cast("long").alias("file_id"),
+        account_id.try_cast("long").alias("account_id"),
+        F.nullif(currency, F.lit("")).alias("ledger_currency"),
+        _text("content").alias("csv_text"),
+    ).dropna(subset=list(FILE))
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
@@ -193,49 +200,3 @@ def _with_layout(files: DataFrame) -> DataFrame:
             "places": F.array(*places),
         }
     )
-
-
-def _required_fields(records: DataFrame) -> DataFrame:
-    is_data = F.col("record_no") != HEADER_RECORD
-    columns = list(REQUIRED_HEADERS.values())
-    picked = {name: F.get("fields", F.col("places")[i]) for i, name in enumerate(columns)}
-    return (
-        records.withColumn("fields", F.when(is_data, csv.fields(F.col("record"))))
-        .withColumns(picked)
-        .withColumns({name: csv.unquote(F.col(name)) for name in columns})
-        .withColumns({name: null_if_missing(F.col(name)) for name in columns})
-        .withColumn("record_no", F.col("record_no").cast("long"))
-        .select("file_id", "record_no", "account_id", *columns, "missing_columns")
-    )
-
-
-def _parse_split_files(lines: DataFrame) -> DataFrame:
-    """Parse files that were read in splits, by joining up the lines of multi-line records."""
-    line, order = F.col("line"), ["split_start", "line_no"]
-    numbered = _with_file_ids(
-        lines,
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("line_no"),
-        _text("value").alias("line"),
-    )
-    # Whether a line ends inside quotes (0 or 1) is a linear function of whether it starts there.
-    if_outside, if_inside = (csv.ends_inside_quotes(line, at).cast("int") for at in (False, True))
-    quoting = linear_recurrence(
-        OrderedRows.of(numbered, FILE, order), "open", if_inside - if_outside, if_outside
-    )
-    continues = F.col("was_open").eqNullSafe(1.0)
-    text = F.when(F.col("open") == 1, line).otherwise(F.regexp_replace(line, r"\r\z", ""))
-    parts = F.sort_array(F.collect_list(F.struct(*order, text.alias("text"))))
-    records = materialize(
-        OrderedRows.of(quoting.rows, FILE, order)
-        .scan(was_open=previous_known(F.col("open")))
-        .where(continues | ~line.isin("", "\r"))
-        .scan(begun=running_sum((~continues).cast("int")))
-        .rows.groupBy(*FILE, (F.col("begun") - 1).alias("record_no"))
-        .agg(F.array_join(parts["text"], "\n").alias("record"))
-    ).rows
-    is_header = F.col("record_no") == HEADER_RECORD
-    headers = records.where(is_header).withColumnRenamed("record", "header")
-    layouts = materialize(_with_layout(headers).select(*FILE, "missing_columns", "places"))
-    laid_out = attach(records, broadcast_if_few(layouts.rows, layouts.count), FILE)
-    return _required_fields(laid_out.where(is_header | F.isnull("missing_columns")))

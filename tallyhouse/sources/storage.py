@@ -57,6 +57,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._make_path(self._path, name))
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -66,6 +69,20 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def count_numbered(self, pattern: str, known: int = 0) -> int:
+        """How many of the gapless files ``pattern.format(0)``, ``pattern.format(1)``... exist.
+
+        The folder is not listed. If no file has been added to the ``known`` ones, that takes one
+        look; otherwise about two for each doubling of the number added.
+        """
+        leap = 1
+        while pattern.format(known + leap - 1) in self:
+            known, leap = known + leap, 2 * leap
+        while leap := leap // 2:
+            if pattern.format(known + leap - 1) in self:
+                known += leap
+        return known
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._make_path(self._path, name))
         try:

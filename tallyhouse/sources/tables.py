@@ -1,8 +1,5 @@
-"""The input tables: one Parquet dataset each, named ``<table>.parquet`` in a data folder."""
+"""The schemas of the input tables that also arrive as streams, which cannot infer one."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-# Streams cannot infer a schema, so the tables that also arrive as streams declare theirs.
 STATEMENT_LINES = (
     "line_id bigint, account_id bigint, statement_id bigint, loaded_at timestamp_ntz, "
     "date_time string, amount string, currency string, description string, "
@@ -17,18 +14,3 @@ PENSION_CASHFLOWS = (
     "row_id bigint, holder_id bigint, version_stamp string, platform string, time_text string, "
     "value_text string, entry_note string"
 )
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal out a table that has fewer splits than there are cores, so that all help to parse it.
-
-    A larger table is returned as it is, and so is one of a single split, which is too small to
-    repay the shuffle.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 1 < rows.rdd.getNumPartitions() <= cores // 2 else rows

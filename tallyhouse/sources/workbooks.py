@@ -8,24 +8,31 @@ from tallyhouse.functions import csv
 _SHEET_FILE = r"/(\d+)/([^/]+)\.csv\z"
 
 
-def read_exported(spark: SparkSession, folder: str) -> DataFrame:
+def read_exported(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Read ``<folder>/<holder_id>/<sheet name>.csv`` files as worksheet rows.
 
     The columns are ``holder_id``, ``sheet_name``, ``row_no`` (1 is the header) and ``cells``, so
-    sheets with different headers share one table.
+    sheets with different headers share one table. Blank rows stay, so that ``row_no`` is the number
+    that the holder sees. Also returned are the ``path`` and ``reason`` of every other file.
     """
-    files = spark.read.format("binaryFile").load(
-        folder, pathGlobFilter="*.csv", recursiveFileLookup=True
+    files = (
+        spark.read.format("binaryFile")
+        .load(folder, recursiveFileLookup=True)
+        .withColumn("holder_id", F.regexp_extract("path", _SHEET_FILE, 1).try_cast("long"))
     )
     text = csv.without_byte_order_mark(F.make_valid_utf8(F.col("content").cast("string")))
-    return (
-        files.where(F.col("path").rlike(_SHEET_FILE))
+    reason = (
+        F.when(~F.col("path").endswith(".csv"), "the name does not end in .csv")
+        .when(F.isnull("holder_id"), "the folder's name is not a holder's number")
+        .when(csv.has_unclosed_quote(text), "a quoted field is never closed")
+    )
+    rows = (
+        files.where(reason.isNull())
         .select(
-            F.regexp_extract("path", _SHEET_FILE, 1).cast("long").alias("holder_id"),
+            "holder_id",
             F.regexp_extract("path", _SHEET_FILE, 2).alias("sheet_name"),
-            csv.records(text).alias("records"),
+            F.posexplode(csv.records(text, keep_empty=True)).alias("index", "record"),
         )
-        .select("holder_id", "sheet_name", F.posexplode("records").alias("index", "record"))
         .select(
             "holder_id",
             "sheet_name",
@@ -33,3 +40,4 @@ def read_exported(spark: SparkSession, folder: str) -> DataFrame:
             F.transform(csv.fields(F.col("record")), csv.unquote).alias("cells"),
         )
     )
+    return rows, files.select("path", reason.alias("reason")).dropna()

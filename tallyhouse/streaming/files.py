@@ -6,64 +6,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.ledger import uploads
-from tallyhouse.operators.columns import empty_table
 from tallyhouse.plans.ledger_job import DOMAIN, REFUSED_FILES
 from tallyhouse.sources import statement_files
-from tallyhouse.sources.keyed_table import step_stamp
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.layers import Lake
 from tallyhouse.sources.storage import Folder
 from tallyhouse.streaming import runner
 
 log = logging.getLogger(__name__)
 
-RECORDS, OUTCOMES = "records", "outcomes"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class StatementInbox:
-    """Watches the raw folder. A batch's records, refusals and log are published together."""
+    """Watches the raw folder. Each table takes a batch wholly or not at all, the log last."""
 
     def __init__(self, lake: Lake):
         self.spark = lake.spark
         self.folder = lake.path(DOMAIN, "raw")
-        self._loaded = lake.layer(DOMAIN, "loaded")
-        self._progress = lake.path(DOMAIN, "loaded", "_progress")
+        loaded, file = lake.path(DOMAIN, "loaded"), statement_files.FILE
+        self._progress = f"{loaded}/_progress"
+        self._records = KeyedTable(
+            self.spark, f"{loaded}/records", statement_files.RECORD_SCHEMA, [*file, "record_no"]
+        )
+        self._refused = KeyedTable(
+            self.spark, f"{loaded}/{REFUSED_FILES}", uploads.REFUSAL_SCHEMA, file
+        )
+        self._outcomes = KeyedTable(self.spark, f"{loaded}/outcomes", uploads.OUTCOME_SCHEMA, file)
 
     def records(self) -> DataFrame:
         """The raw table: the records of all loaded files."""
-        return self._loaded.read_history(RECORDS).drop("version")
+        return self._records.read()
 
     def refused(self) -> DataFrame:
         """The files set aside, with their reasons."""
-        return self._loaded.read_history(REFUSED_FILES).drop("version")
+        return self._refused.read()
 
     def outcomes(self) -> DataFrame:
         """The ingestion log, with one row per file."""
-        if not self._loaded.stamps():
-            return empty_table(self.spark, uploads.OUTCOME_SCHEMA)
-        return self._loaded.read_history(OUTCOMES).drop("version")
+        return self._outcomes.read()
 
-    def follow(
-        self,
-        files_per_batch: int = 10_000,
-        every: str | None = None,
-        whole_file_bytes: int = statement_files.WHOLE_FILE_BYTES,
-    ) -> StreamingQuery:
+    def follow(self, files_per_batch: int = 10_000, every: str | None = None) -> StreamingQuery:
         """Start ingesting the files that earlier runs have not seen."""
         Folder(self.spark, self.folder).create()
         arrivals = statement_files.watch_landed(
-            _with_pooled_listing(self.spark), self.folder, files_per_batch, whole_file_bytes
+            _with_pooled_listing(self.spark), self.folder, files_per_batch
         )
         return runner.start(arrivals, self._apply, self._progress, every)
 
     def _apply(self, step: int, arrivals: DataFrame) -> None:
-        if self._loaded.find(step_stamp(step)):
-            return
-        files = uploads.screen(statement_files.parse_arrivals(arrivals))
-        with self._loaded.publish(step_stamp(step)) as version:
-            version.write_all(
-                {RECORDS: files.accepted, REFUSED_FILES: files.refused, OUTCOMES: files.outcomes}
-            )
+        files = uploads.screen(statement_files.parse_uploads(arrivals))
+        self._records.append(step, files.accepted)
+        self._refused.append(step, files.refused)
+        self._outcomes.append(step, files.outcomes)
         log.info("ingested batch %d: %s", step, files.counts)
 
 

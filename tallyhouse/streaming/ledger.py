@@ -16,10 +16,11 @@ from tallyhouse.ledger.transactions import IDENTITY, LINE_ORDER, TRANSACTION_COL
 from tallyhouse.operators.joins import attach, broadcast_if_few
 from tallyhouse.operators.selection import first_per_key
 from tallyhouse.plans.ledger_job import DOMAIN, QUARANTINE
-from tallyhouse.sources.keyed_table import UPDATED, KeyedTable, Scope, step_stamp
-from tallyhouse.sources.layers import Lake, Layer
+from tallyhouse.sources.keyed_table import UPDATED, KeyedTable, Scope
+from tallyhouse.sources.layers import Lake
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.storage import Written
+from tallyhouse.sources.tables import STATEMENT_LINES
 from tallyhouse.streaming import runner
 
 log = logging.getLogger(__name__)
@@ -32,11 +33,12 @@ _STORED_SCHEMA = (
 
 @dataclass(frozen=True)
 class Increment:
-    """One batch of typed lines, and what it does to the stored transactions."""
+    """Typed lines, and what they did to the transactions in one step or all ``since`` another."""
 
     step: int
     batch: Written
     table: KeyedTable
+    since: int | None = None
 
     @property
     def months(self) -> list[int]:
@@ -45,7 +47,7 @@ class Increment:
     @cached_property
     def changed(self) -> DataFrame:
         """The transactions that the batch inserted or updated."""
-        return self.table.changes(self.step)
+        return self.table.changes(self.step, self.since)
 
     @property
     def replaced(self) -> DataFrame:
@@ -104,7 +106,9 @@ class LiveLedger:
         self.views = {view: view(lake.spark, folder) for view in views}
         self.rules = rules
         self._progress = f"{folder}/_progress"
-        self._quarantine = Layer(lake.spark, f"{folder}/{QUARANTINE}")
+        self._quarantine = KeyedTable(
+            lake.spark, f"{folder}/{QUARANTINE}", STATEMENT_LINES, key=LINE_ORDER
+        )
         self._table = KeyedTable(
             lake.spark,
             f"{folder}/transactions",
@@ -118,7 +122,18 @@ class LiveLedger:
 
     def quarantined(self) -> DataFrame:
         """The raw lines set aside for a malformed time."""
-        return self._quarantine.read_history("lines").drop("version")
+        return self._quarantine.read()
+
+    def next_step(self) -> int:
+        """A number that no batch has used, not even one that was stopped halfway."""
+        return max(self._quarantine.next_step(), self._table.next_step())
+
+    def changes_since(self, first_step: int) -> Increment:
+        """All that has happened to the transactions from a step on, as one increment."""
+        step = self._table.next_step() - 1
+        changed = self._table.changes(step, first_step).select("month")
+        batch = materialize(changed, months=F.collect_set("month"))
+        return Increment(step, batch, self._table, first_step)
 
     def follow(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start applying a stream of statement lines, from where the last run stopped."""
@@ -135,9 +150,7 @@ class LiveLedger:
                 typed.select(*_STORED_COLUMNS, "loaded_at", "malformed_time"),
                 months=F.collect_set("month"),
             )
-            if not self._quarantine.find(step_stamp(step)):
-                with self._quarantine.publish(step_stamp(step)) as version:
-                    version.write("lines", transactions.malformed_lines(lines))
+            self._quarantine.append(step, transactions.malformed_lines(lines))
 
             increment = Increment(step, batch, self._table)
             counts = {"transactions": self._merge_transactions(increment)}

@@ -7,10 +7,10 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse import inputs
 from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.sources import statement_files, tables
 from tallyhouse.sources.layers import Lake
+from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.streaming import runner, views
 from tallyhouse.streaming.files import StatementInbox
 from tallyhouse.streaming.ledger import LedgerView, LiveLedger
@@ -21,8 +21,8 @@ BATCHES = 3
 
 def stream_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingestion log after every uploaded statement has landed in the watched folder."""
-    inbox = StatementInbox(inputs.new_lake(spark))
-    uploads = tables.read_table(spark, data_dir, "statement_files")
+    inbox = StatementInbox(Lake(spark, scratch_path(spark, "lake")))
+    uploads = spark.read.parquet(f"{data_dir}/statement_files.parquet")
     landed = statement_files.land(uploads, inbox.folder)
     inbox.follow(files_per_batch=max(1, math.ceil(landed / BATCHES))).awaitTermination()
     return inbox.outcomes().drop("reason")
@@ -30,7 +30,7 @@ def stream_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_statement_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansed transactions, kept current as lines arrive."""
-    lake = inputs.new_lake(spark)
+    lake = Lake(spark, scratch_path(spark, "lake"))
     ledger = LiveLedger(lake)
     ledger.follow(_replayed_lines(lake, data_dir)).awaitTermination()
     return money_as_doubles(ledger.read())
@@ -68,8 +68,9 @@ def stream_flow_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pension_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pension performance, kept current as copies of the two sheets arrive."""
-    lake = inputs.new_lake(spark)
-    pensions = LivePensions(lake, inputs.platforms(spark, data_dir))
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    lake = Lake(spark, scratch_path(spark, "lake"))
+    pensions = LivePensions(lake, known_platforms)
     pensions.follow(
         _replayed(lake, data_dir, "asset_snapshots", tables.ASSET_SNAPSHOTS, "version_stamp"),
         _replayed(lake, data_dir, "pension_cashflows", tables.PENSION_CASHFLOWS, "version_stamp"),
@@ -78,7 +79,7 @@ def stream_pension_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(lake: Lake, data_dir: str, name: str, schema: str, unit: str) -> DataFrame:
-    history = tables.spread(tables.read_table(lake.spark, data_dir, name), unit)
+    history = lake.spark.read.parquet(f"{data_dir}/{name}.parquet")
     return runner.replay(history, lake.path("arrivals", name), schema, unit, BATCHES)
 
 
@@ -87,7 +88,7 @@ def _replayed_lines(lake: Lake, data_dir: str) -> DataFrame:
 
 
 def _caught_up(view: type[LedgerView], spark: SparkSession, data_dir: str) -> DataFrame:
-    lake = inputs.new_lake(spark)
+    lake = Lake(spark, scratch_path(spark, "lake"))
     ledger = LiveLedger(lake, [view])
     ledger.follow(_replayed_lines(lake, data_dir)).awaitTermination()
     return money_as_doubles(ledger.views[view].read())

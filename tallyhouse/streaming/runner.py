@@ -26,7 +26,7 @@ def replay(history: DataFrame, folder: str, schema: str, unit: str, batches: int
     spark = history.sparkSession
     part = F.pmod(F.xxhash64(unit), F.lit(batches))
     history.withColumn("part", part).write.partitionBy("part").parquet(folder)
-    files = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    files = spark.read.format("binaryFile").load(folder).count()
     return watch_table(spark, folder, schema, max(1, math.ceil(files / batches)))
 
 

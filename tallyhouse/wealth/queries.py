@@ -2,47 +2,51 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse import inputs
+from tallyhouse.ledger.balances import daily_balances
+from tallyhouse.ledger.transactions import cleanse
 from tallyhouse.operators.columns import money_as_doubles
-from tallyhouse.pensions.cleansing import CASHFLOW
-from tallyhouse.sources.tables import read_table
+from tallyhouse.pensions import cleansing
 from tallyhouse.wealth import cash_flow, holdings, reconciliation
 
 
 def net_worth_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holder's month-end net worth in pounds."""
-    net_worth = holdings.monthly_net_worth(
-        inputs.daily(spark, data_dir),
-        read_table(spark, data_dir, "accounts"),
-        read_table(spark, data_dir, "fx_rates"),
-        inputs.asset_rows(spark, data_dir),
-        inputs.platforms(spark, data_dir),
-    )
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    rates = spark.read.parquet(f"{data_dir}/fx_rates.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    daily = daily_balances(cleanse(lines))
+    assets = cleansing.cleanse(cleansing.latest_copies(snapshots), known_platforms)
+    net_worth = holdings.monthly_net_worth(daily, accounts, rates, assets, known_platforms)
     return money_as_doubles(net_worth)
 
 
 def holder_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holder's monthly income, spending and savings rate, without moves between accounts."""
-    return cash_flow.monthly_cash_flow(
-        inputs.transactions(spark, data_dir),
-        read_table(spark, data_dir, "accounts"),
-        read_table(spark, data_dir, "fx_rates"),
-        inputs.pension_platforms(spark, data_dir),
-    )
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    rates = spark.read.parquet(f"{data_dir}/fx_rates.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    return cash_flow.monthly_cash_flow(cleanse(lines), accounts, rates, allowed)
 
 
 def asset_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holder's latest recorded wealth by asset class."""
-    assets, platforms = inputs.asset_rows(spark, data_dir), inputs.platforms(spark, data_dir)
-    return money_as_doubles(holdings.asset_allocation(assets, platforms))
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    assets = cleansing.cleanse(cleansing.latest_copies(snapshots), known_platforms)
+    return money_as_doubles(holdings.asset_allocation(assets, known_platforms))
 
 
 def contribution_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank payment to a pension platform, with its entry in the cashflow sheet if any."""
-    reconciled = reconciliation.reconcile_contributions(
-        inputs.transactions(spark, data_dir),
-        read_table(spark, data_dir, "accounts"),
-        inputs.pension_rows(spark, data_dir, CASHFLOW),
-        inputs.pension_platforms(spark, data_dir),
-    )
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    paid = cleansing.cleanse(cleansing.latest_copies(cashflows=cashflows), allowed)
+    reconciled = reconciliation.reconcile_contributions(cleanse(lines), accounts, paid, allowed)
     return money_as_doubles(reconciled)

@@ -189,11 +189,13 @@ def _statement_files(random: Random, lines: list[dict]) -> list[dict]:
             ending = random.choice(["\n", "\r\n"])
             csv.writer(text, quoting=quoting, lineterminator=ending).writerow(row)
         texts.append(text.getvalue())
+    names = ["statement_7_GBP_.csv", "statement_8_EUR_a\n (1).csv", "statement_9_GBP_../x.csv"] * 3
+    names += ["../same name.csv", "statement_7_gbp_x.csv", "statement_7_GBP_x.csv\n"]
     return [
         {
             "file_id": file_id,
             "account_id": 1 + len(text) % 2,
-            "file_name": "../same name.csv",
+            "file_name": names[file_id % len(names)],
             "uploaded_at": datetime(2025, 8, 1),
             "csv_text": text,
         }
@@ -317,6 +319,10 @@ def _category_rules() -> list[dict]:
         (12, "prefix", "Sent_money", "wildcard"),
         (13, "equals", "plain ", "padded"),
         (14, "contains", "\\", "backslash"),
+        (60, "prefix", "Card transaction", "card"),
+        (55, "contains", "refund", "transfer_in"),
+        (61, "contains", " money", "transfer_out"),
+        (62, "equals", "Cashback", "fee"),
     ]
     return [dict(zip(("rule_no", "match_kind", "match_text", "category"), rule)) for rule in rules]
 

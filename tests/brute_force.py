@@ -5,6 +5,7 @@ import io
 import re
 from collections import defaultdict
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 import numpy as np
 
@@ -121,6 +122,74 @@ def balances_from_files(data_dir: str) -> list[dict]:
     return defined_rows("daily_balances", data_dir, statement_lines=accepted_lines(data_dir))
 
 
+def balances_by_ledger(data_dir: str) -> list[dict]:
+    """Each ledger by itself, its descriptions led by the default wording for their rule's type."""
+    wording = {
+        "fee": "Bank Charges for",
+        "transfer_in": "Received money",
+        "transfer_out": "Sent money",
+        "card": "Card transaction",
+    }
+    tests = {"equals": str.__eq__, "prefix": str.startswith, "contains": str.__contains__}
+    rules = sorted(read_input(data_dir, "category_rules"), key=lambda rule: rule["rule_no"])
+    rules = [rule for rule in rules if rule["category"] in wording and rule["match_kind"] in tests]
+
+    def reworded(text: str | None) -> str | None:
+        for rule in rules if text else []:
+            if tests[rule["match_kind"]](text.strip(), rule["match_text"]):
+                return f"{wording[rule['category']]} {text}"
+        return text and f"other {text}"
+
+    ledgers = defaultdict(list)
+    for file in sorted(read_input(data_dir, "statement_files"), key=lambda file: file["file_id"]):
+        named = re.fullmatch(r"statement_[0-9]+_([A-Z]{3})_.*\.csv", file["file_name"], re.DOTALL)
+        if named and file_outcome(file)["status"] == "loaded":
+            rows = file_records(file)
+            times = [statement_time(row["date_time"]) for row in rows if row["date_time"]]
+            falls = sum((after < before) - (after > before) for before, after in pairwise(times))
+            ledgers[named[1]] += reversed(rows) if falls > 0 else rows
+    days = []
+    for currency, rows in ledgers.items():
+        lines = [
+            row | {"line_id": line_id, "description": reworded(row["description"])}
+            for line_id, row in enumerate(rows)
+        ]
+        own_days = defined_rows("daily_balances", data_dir, statement_lines=lines)
+        days += [pick(day, "account_id") | {"currency": currency} | day for day in own_days]
+    return days
+
+
+def repaired_ledger(data_dir: str) -> list[dict]:
+    dated = [row for row in defined_rows("transactions", data_dir) if row["datetime"]]
+    repaired = []
+    for rows in grouped(dated, "account_id").values():
+        rows.sort(key=lambda row: (row["datetime"], row["line_id"]))
+        amounts, stated = ([row[name] for row in rows] for name in ("amount", "running_balance"))
+        known = [place for place, balance in enumerate(stated) if balance is not None]
+        previous = None
+        for place, row in enumerate(rows):
+            before = max((other for other in known if other < place), default=None)
+            after = min((other for other in known if other > place), default=None)
+            balance, origin = None, "missing"
+            if stated[place] is not None:
+                balance, origin = stated[place], "stated"
+            elif before is not None and None not in (since := amounts[before + 1 : place + 1]):
+                balance, origin = stated[before] + sum(since), "forward"
+            elif after is not None and None not in (until := amounts[place + 1 : after + 1]):
+                balance, origin = stated[after] - sum(until), "backward"
+            amount, source = row["amount"], "missing" if row["amount"] is None else "stated"
+            if amount is None and None not in (balance, previous):
+                amount, source = balance - previous, "derived"
+            figures = {"amount": amount, "running_balance": balance}
+            repaired.append(
+                pick(row, "line_id", "account_id", "datetime")
+                | {name: None if value is None else float(value) for name, value in figures.items()}
+                | {"amount_source": source, "balance_source": origin}
+            )
+            previous = balance
+    return repaired
+
+
 def merged_transactions(data_dir: str) -> list[dict]:
     incoming = {row["line_id"]: row for row in accepted_lines(data_dir, first_line_id=10**12)}
     pooled = read_input(data_dir, "statement_lines") + list(incoming.values())
@@ -171,8 +240,8 @@ def balances_by_currency(data_dir: str) -> list[dict]:
     ]
 
 
-def workbook_performance(data_dir: str) -> list[dict]:
-    """Performance from the workbooks that have usable headers and no malformed pension time."""
+def _passed_workbooks(data_dir: str) -> dict[str, list[dict]]:
+    """The records of the workbooks that have usable headers and no malformed pension time."""
     copies = {name: [] for name in SHEET_TABLES.values()}
     usable = defaultdict(int)
     sheets = grouped(read_input(data_dir, "worksheet_rows"), "holder_id", "sheet_name")
@@ -191,6 +260,7 @@ def workbook_performance(data_dir: str) -> list[dict]:
                     "platform": _cell(row["cells"], names.index("platform")),
                     "time_text": _cell(row["cells"], names.index("timestamp")),
                     "value_text": _cell(row["cells"], names.index("value")),
+                    "cells": {name: _cell(row["cells"], at) for at, name in enumerate(names)},
                 }
                 for row in rows
                 if row["row_no"] > 1
@@ -198,11 +268,37 @@ def workbook_performance(data_dir: str) -> list[dict]:
     for error in defined_rows("worksheet_parse_errors", data_dir, **copies):
         if error["field"] == "time_text":
             usable[error["holder_id"]] = 0
-    passed = {
+    return {
         name: [row for row in rows if usable[row["holder_id"]] == 2]
         for name, rows in copies.items()
     }
-    return defined_rows("pension_performance", data_dir, **passed)
+
+
+def workbook_performance(data_dir: str) -> list[dict]:
+    return defined_rows("pension_performance", data_dir, **_passed_workbooks(data_dir))
+
+
+def exported_cells(data_dir: str) -> list[dict]:
+    passed = _passed_workbooks(data_dir)
+    raw = {
+        (side, row["holder_id"], row["row_id"]): row["cells"]
+        for side, rows in zip(("snapshot", "cashflow"), passed.values())
+        for row in rows
+    }
+    exported = []
+    for row in defined_rows("pension_cleanse", data_dir, **passed):
+        spent = ["", "platform", "timestamp", "value"]
+        spent += ["token_amount"] if row["side"] == "snapshot" else []
+        cells = raw[row["side"], row["holder_id"], row["row_id"]].items()
+        further = [(name, cell) for name, cell in cells if cell is not None and name not in spent]
+        exported += [
+            pick(row, "holder_id", "side")
+            | {"row_no": row["row_id"], "column_name": name}
+            | pick(row, "platform", "timestamp", "value")
+            | {"cell": cell}
+            for name, cell in further or [(None, None)]
+        ]
+    return exported
 
 
 def newest_published_series(data_dir: str) -> list[dict]:

@@ -20,6 +20,7 @@ def spark():
             # A zone with clock changes, which no result may depend on.
             "spark.sql.session.timeZone": "Europe/London",
             "spark.driver.memory": "4g",
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parent.parent),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -30,6 +31,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,14 +1,15 @@
 """Building small tables, running SQL definitions, and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -89,6 +90,22 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(observer: Callable[[DataFrame], object]) -> Iterator[None]:
+    """Show ``observer`` every DataFrame that any thread writes inside the block."""
+
+    def watched(write):
+        def watching(writer, *args, **options):
+            observer(writer._df)
+            return write(writer, *args, **options)
+
+        return watching
+
+    formats = {name: watched(getattr(DataFrameWriter, name)) for name in ("parquet", "csv")}
+    with patch.multiple(DataFrameWriter, **formats):
+        yield
+
+
 def fail_once(monkeypatch, owner: object, name: str, when=lambda *args, **kwargs: True) -> None:
     """Make the first matching call of ``owner.name`` raise, as if the job had been stopped."""
     original = getattr(owner, name)

@@ -7,8 +7,8 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.plans import exports
-from tests.support import tuples
-from tests.test_ledger_job import DAYS, STATEMENT
+from tests.support import table, tuples
+from tests.test_ledger_job import DAYS, HEADER, STATEMENT
 from tests.test_pension_job import CASHFLOWS, SERIES, SNAPSHOTS
 
 
@@ -25,26 +25,68 @@ def test_statements_to_dashboard_and_export(spark, run, tmp_path, capsys):
     assert "£245.50" in capsys.readouterr().out
     for dataset in ("daily_balances", "transactions"):
         assert run("export", dataset, "--output", tmp_path / dataset) == 0
-    assert tuples(exports.read_exported_daily_balances(spark, f"{tmp_path}/daily_balances")) == DAYS
-    assert exports.read_exported_transactions(spark, f"{tmp_path}/transactions").count() == 11
+    daily = exports.read_exported_daily_balances(spark, f"{tmp_path}/daily_balances", True)
+    assert tuples(daily) == [(1, "GBP", *day[1:]) for day in DAYS]
+    assert exports.read_exported_transactions(spark, f"{tmp_path}/transactions", True).count() == 11
 
 
-def test_workbooks_to_export(spark, run, tmp_path):
+def test_currencies_rules_booking_order_and_misnamed_files(spark, lake, run, tmp_path, caplog):
+    # Made-up statements. The one in euros runs newest first, and its last two lines tie in time.
+    shared = "01-03-2025 09:00:00.0,10,,Received money,10\n"
+    later = "02-03-2025 09:00:00.0,-1,,Acme levy,5\n02-03-2025 09:00:00.0,-4,,Sent money,6\n"
+    files = {
+        "statement_5_GBP_march.csv": HEADER + shared,
+        "statement_5_EUR_2025-03-01_2025-03-31 (1).csv": HEADER + later + shared,
+        "march.csv": HEADER + shared,
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in files.items():
+        (tmp_path / "in" / name).write_text(text)
+    schema = "rule_no bigint, match_kind string, match_text string, category string"
+    rules = [(1, "prefix", "Acme", "shopping"), (2, "contains", "levy", "fee")]
+    table(spark, schema, rules).write.parquet(str(tmp_path / "rules"))
+
+    def staged() -> list[tuple]:
+        daily = lake.layer("bank-statements", "staging").read_latest("daily_balances")
+        return tuples(daily, "currency", "closing_balance", "fees")
+
+    assert run("ledger", "--statements", tmp_path / "in") == 0
+    assert staged() == [("EUR", 6, 0), ("EUR", 10, 0), ("GBP", 10, 0)]
+    assert "/march.csv: the name is not statement_" in caplog.text
+    assert run("ledger", "--booking-order", "--rules", tmp_path / "rules") == 0
+    assert staged() == [("EUR", 5, 1), ("EUR", 10, 0), ("GBP", 10, 0)]
+
+
+def test_workbooks_to_export(spark, lake, run, tmp_path):
     workbook = tmp_path / "in" / "1"
     workbook.mkdir(parents=True)
     for sheet, rows in (("Balance Sheet", SNAPSHOTS), ("Pension Cashflows", CASHFLOWS)):
         with open(workbook / f"{sheet}.csv", "w", encoding="utf-8", newline="") as file:
             csv.writer(file).writerows(rows)
+    (workbook / "Budget.xlsx").write_text("not a sheet")
+    (tmp_path / "in" / "Balance Sheet.csv").write_text("not in a holder's folder")
     platforms = ["--platform", "Alpha Fund", "--platform", "Beta Life"]
     assert run("pensions", "--workbooks", tmp_path / "in", *platforms) == 0
     assert run("export", "performance", "--output", tmp_path / "out", *platforms) == 0
     assert tuples(exports.read_exported_performance(spark, str(tmp_path / "out"))) == SERIES
+    assert tuples(lake.layer("pensions", "reports").read_latest("skipped_files"), "reason") == [
+        ("the folder's name is not a holder's number",),
+        ("the name does not end in .csv",),
+    ]
+
+    for dataset, count in (("pension_snapshots", 6), ("pension_cashflows", 8)):
+        assert run("export", dataset, "--output", tmp_path / dataset) == 0
+        texts = [file.read_text("utf-8") for file in sorted((tmp_path / dataset).glob("*.csv"))]
+        exported = [row for text in texts for row in csv.DictReader(text.splitlines())]
+        assert len(exported) == count
+    assert exported[0]["other_columns"] == '{"entry_note":"between snapshots"}'
 
 
 @pytest.mark.parametrize(
     "command, published",
     [
         ("ledger-lines --lines {statement_lines}", "bank-statements/staging"),
+        ("repair-ledger --lines {statement_lines}", "bank-statements/staging"),
         ("upsert-balances --lines {statement_lines}", "bank-statements/upserted/daily_balances"),
         ("merge-statements --uploads {statement_files}", "bank-statements/merged_transactions"),
         (

@@ -8,7 +8,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse import inputs
 from tallyhouse.catalog import QUERIES
 from tallyhouse.ledger.balances import monthly_balances
 from tallyhouse.models import anomalies, forecasts, nowcast, overdraft_risk, segments
@@ -17,7 +16,7 @@ from tallyhouse.pensions.cleansing import POT
 from tallyhouse.pensions.performance import latest_valuations
 from tallyhouse.pensions.returns import period_returns
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import read_table
+from tests import inputs
 from tests.brute_force import grouped
 from tests.support import defined_rows, read_input, records, tuples
 
@@ -77,7 +76,7 @@ def test_active_accounts_are_close_to_exact_counts(request, spark, tables):
 
 
 def test_spend_categories_generalise_without_test_tags(spark, medium_dir, transactions):
-    labels = read_table(spark, medium_dir, "spend_labels")
+    labels = spark.read.parquet(f"{medium_dir}/spend_labels.parquet")
     predicted = predict_categories(transactions, labels)
     held_out = frame(predicted.where("role = 'test'"))
     assert (held_out.tag == held_out.predicted_category).mean() > 0.85
@@ -100,7 +99,8 @@ def test_the_latest_tag_stands(spark, awkward_dir):
 
 
 def test_a_single_known_category_is_given_to_all(spark, medium_dir, transactions):
-    labels = read_table(spark, medium_dir, "spend_labels").withColumn("spend_category", F.lit("x"))
+    labels = spark.read.parquet(f"{medium_dir}/spend_labels.parquet")
+    labels = labels.withColumn("spend_category", F.lit("x"))
     predicted = predict_categories(transactions, labels).select("predicted_category").distinct()
     assert tuples(predicted) == [("x",)]
 

@@ -13,7 +13,7 @@ from tallyhouse.plans import exports, ledger_job
 from tallyhouse.plans.ledger_job import DAILY_BALANCES, REFUSED_FILES, TRANSACTIONS, LedgerJob
 from tallyhouse.plans.merges import BalanceBook, StatementBook
 from tallyhouse.sources.storage import Folder
-from tallyhouse.sources.tables import STATEMENT_LINES, read_table
+from tallyhouse.sources.tables import STATEMENT_LINES
 from tests.support import fail_once, table, tuples
 
 HEADER = "Date Time,Amount,Currency,Description,Running Balance,Extra\n"
@@ -113,7 +113,8 @@ def test_malformed_times_are_quarantined_or_fail_a_strict_run(lake, lines):
         job.cleanse_lines(lines, strict=True)
     assert job.cleansed.stamps() == []
     version = job.cleanse_lines(lines)
-    assert tuples(version.read(ledger_job.QUARANTINE), "line_id", "date_time") == [(2, "soon")]
+    quarantined = version.read(ledger_job.QUARANTINE)
+    assert tuples(quarantined, "line_id", "unparsed.*") == [(2, "soon", "-10", None)]
     assert (version.notes["rows_in"], version.metrics[TRANSACTIONS]["rows"]) == (3, 1)
 
 
@@ -151,7 +152,7 @@ def test_rules_can_be_replaced(lake, lines):
 def test_files_without_required_columns_are_listed(lake, uploads):
     job = LedgerJob(lake)
     job.land(uploads)
-    assert tuples(job.read_raw().incomplete_files) == [(1, 1, "Amount, Currency")]
+    assert tuples(job.read_raw().incomplete_files) == [(1, 1, "Amount, Currency", False)]
 
 
 def test_a_merge_can_be_stopped_and_repeated(lake, lines, uploads, monkeypatch):
@@ -180,8 +181,55 @@ def test_an_upsert_can_be_stopped_and_repeated(lake, lines, monkeypatch):
         assert tuples(book.read(), "closing_balance", "withdrawals", "change") == [(90, 10, change)]
 
 
+@pytest.mark.parametrize("stopped_in", [ledger_job.QUARANTINE, TRANSACTIONS, DAILY_BALANCES])
+def test_a_stopped_upsert_loses_nothing_whatever_comes_next(spark, lake, monkeypatch, stopped_in):
+    def days(*numbers: int):
+        rows = [
+            {"line_id": day, "account_id": 1, "date_time": f"{day}-01-2025 8:00:00.0"}
+            for day in numbers
+        ]
+        return table(spark, STATEMENT_LINES, rows)
+
+    def stop(increment) -> None:
+        fail_once(monkeypatch, Folder, "write_text", lambda at, *_: f"/{stopped_in}/" in at.uri)
+        with pytest.raises(InterruptedError):
+            book.upsert(increment)
+
+    def stored() -> list[int]:
+        counts = tuples(book.read(), "date", "transaction_count")
+        return [day.day for day, count in counts for _ in range(count)]
+
+    book = BalanceBook(lake)
+    stop(days(1))
+    book.upsert(days(1, 2))
+    assert stored() == [1, 2]
+    stop(days(3))
+    book.upsert(days(4))
+    assert stored() == ([1, 2, 3, 4] if stopped_in == DAILY_BALANCES else [1, 2, 4])
+    book.upsert(days(3))
+    assert stored() == [1, 2, 3, 4]
+
+
+def test_gaps_are_filled_from_the_nearest_stated_balance(spark, lake):
+    figures = [("5", None), ("1", "10"), ("2", None), (None, None), ("4", "20"), (None, None)]
+    line = {"account_id": 1, "date_time": "1-1-2025 8:00:00.0"}
+    rows = [
+        line | {"line_id": no, "description": str(no), "amount": amount, "running_balance": balance}
+        for no, (amount, balance) in enumerate(figures)
+    ]
+    version = LedgerJob(lake).stage_repaired(cleanse(table(spark, STATEMENT_LINES, rows)))
+    assert [row[3:] for row in tuples(version.read(ledger_job.REPAIRED_LEDGER))] == [
+        (5, 9, "stated", "backward"),
+        (1, 10, "stated", "stated"),
+        (2, 12, "stated", "forward"),
+        (4, 16, "derived", "backward"),
+        (4, 20, "stated", "stated"),
+        (None, None, "missing", "missing"),
+    ]
+
+
 def test_exported_files_are_standard_csv_in_order(spark, awkward_dir, tmp_path, small_slices):
-    transactions = cleanse(read_table(spark, awkward_dir, "statement_lines"))
+    transactions = cleanse(spark.read.parquet(f"{awkward_dir}/statement_lines.parquet"))
     exports.export_transactions(transactions, str(tmp_path / "out"))
     descriptions = set()
     for file in (tmp_path / "out").glob("*.csv"):

@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.errors import MalformedDataError, NoVersionError, TallyhouseError
-from tallyhouse.inputs import named_pension_platforms
+from tallyhouse.errors import MalformedDataError, NoVersionError
 from tallyhouse.pensions import dashboard
+from tallyhouse.pensions.cleansing import named_pension_platforms
 from tallyhouse.plans import pension_job
 from tallyhouse.plans.merges import ValuationHistory
 from tallyhouse.plans.pension_job import PensionJob
@@ -103,7 +103,7 @@ def test_refresh_stages_performance_and_lists_what_it_left_out(lake, platforms,
     assert "platform Gamma has no staged performance" in caplog.text
     assert run.raw.metrics["asset_snapshots_raw"]["records"] == 32
 
-    outputs = Path(run.staging.version.path("performance")).glob("platform_slug=*")
+    outputs = Path(run.staging.version.path("performance")).glob("slug_folder=*")
     assert sorted(folder.name.split("=")[1] for folder in outputs) == ["alpha_fund", "beta_life"]
     cashflow = run.cleansed.read("pension_cashflows").where("row_id = 2").first()
     assert cashflow.other_columns == {"entry_note": "between snapshots"}
@@ -160,19 +160,20 @@ def test_malformed_times_are_quarantined_or_fail_a_strict_run(spark, lake, platf
     assert version.metrics["pension_cashflows"] == {"rows": 1}
 
 
-@pytest.mark.parametrize(
-    "limit, folders", [(3, {"20250102_090000", "20250103_090000"}), (2, {"202501"})]
-)
-def test_a_backfill_keeps_every_run(spark, lake, platforms, limit, folders):
-    first, second, third = (f"2025010{day}_090000" for day in (1, 2, 3))
-    snapshots = copies(spark, (first, "1/1/2025", "5"), (third, "1/1/2025", "6"))
-    cashflows = copies(spark, (second, "1/1/2025", "4"))
-    version = PensionJob(lake, platforms).backfill(snapshots, cashflows, max_run_folders=limit)
+def test_a_backfill_keeps_every_run_in_a_folder_of_its_own(spark, lake):
+    stamps = [f"2025{number:04d}_090000" for number in range(210)]
+    snapshots = copies(spark, *[(stamp, "1/1/2025", str(no)) for no, stamp in enumerate(stamps)])
+    cashflows = copies(spark, (stamps[1], "1/1/2025", "4"))
+    job = PensionJob(lake, named_pension_platforms(spark, ["Éclat Fund"]))
+    renamed = [raw.replace("Alpha Fund", "Éclat Fund") for raw in (snapshots, cashflows)]
+    version = job.backfill(*renamed)
     runs = version.read(pension_job.PAST_RUNS)
-    assert tuples(runs, "version", "pension_value") == [(second, 5), (third, 6)]
-    assert {"/".join(file.split("/")[-3:-1]) for file in runs.inputFiles()} == {
-        f"run={folder}/platform_slug=alpha_fund" for folder in folders
-    }
+    assert tuples(runs, "pension_value", "run", "platform_slug") == [
+        (no, stamp, "éclat_fund") for no, stamp in enumerate(stamps) if no
+    ]
+    assert sorted(file.split("/")[-3] for file in runs.inputFiles()) == [
+        f"run={stamp}" for stamp in stamps[1:]
+    ]
 
 
 def test_valuation_history_grows_copy_by_copy(spark, lake, platforms, monkeypatch):
@@ -188,7 +189,20 @@ def test_valuation_history_grows_copy_by_copy(spark, lake, platforms, monkeypatc
     assert (counts["updated"], counts["inserted"]) == (1, 1)
 
     assert history.add(copies(spark, *stated))["rows"] == 0
-    with pytest.raises(TallyhouseError, match="older than"):
-        history.add(copies(spark, ("0", "1/1/2025", "1")))
     runs = tuples(history.read(), "valid_from", "valid_to", "value")
     assert runs == [("1", "3", 5), ("3", None, 6)]
+
+
+@pytest.mark.parametrize("stopped_in", ["/valuation_copies/", "/valuation_history/"])
+def test_a_stopped_history_loses_nothing(spark, lake, platforms, monkeypatch, stopped_in):
+    history = ValuationHistory(lake, platforms)
+    stated = copies(spark, *[(stamp, "1/1/2025", value) for stamp, value in zip("1234", "5565")])
+    # After each stop comes first a larger input, then another one, and at last the stopped one.
+    for stopped, added in (("1", "12"), ("3", "4"), ("", "3")):
+        if stopped:
+            fail_once(monkeypatch, Folder, "write_text", lambda at, *_: stopped_in in at.uri)
+            with pytest.raises(InterruptedError):
+                history.add(stated.where(stated.version_stamp == stopped))
+        history.add(stated.where(stated.version_stamp.isin(*added)))
+    runs = tuples(history.read(), "valid_from", "valid_to", "value")
+    assert runs == [("1", "3", 5), ("3", "4", 6), ("4", None, 5)]

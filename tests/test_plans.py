@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from tallyhouse import inputs
 from tallyhouse.catalog import QUERIES
 from tallyhouse.pensions.performance import performance
-from tests.support import physical_plan
+from tallyhouse.sources.scratch import materialize
+from tests import inputs
+from tests.support import physical_plan, watching_writes
 
 
 def shuffles(plan: str) -> int:
@@ -29,11 +30,31 @@ def test_transfers_are_picked_out_before_the_shuffle(spark, small_dir):
     assert re.search(r"Filter \(transaction_type#\d+ = transfer_in\)", before_shuffle)
 
 
-def test_performance_figures_share_one_shuffle_sort_and_window(spark, small_dir):
-    plan = physical_plan(performance(inputs.pension_rows(spark, small_dir)))
+def test_performance_takes_one_shuffle_to_collapse_and_one_for_all_figures(spark, small_dir):
+    cleansed, writes = materialize(inputs.pension_rows(spark, small_dir)).rows, []
+    with watching_writes(writes.append):
+        plan = physical_plan(performance(cleansed))
+    assert [shuffles(physical_plan(rows)) for rows in writes] == [1]
     assert (shuffles(plan), plan.count("Sort ["), plan.count("Window [")) == (1, 1, 1)
 
 
+@pytest.mark.parametrize(
+    "name, parser, writes",
+    [
+        ("statement_cleanse", "date_time#", 1),
+        ("daily_balances", "date_time#", 2),
+        ("transactions_csv_export", "date_time#", 2),
+        ("performance_series", "trim(time_text#", 6),
+        ("pension_refresh", "trim(time_text#", 13),
+    ],
+)
+def test_a_job_parses_its_input_in_one_of_few_writes(spark, small_dir, name, parser, writes):
+    plans = []
+    with watching_writes(lambda rows: plans.append(physical_plan(rows))):
+        QUERIES[name](spark, small_dir)
+    assert (sum(parser in plan for plan in plans), len(plans)) == (1, writes)
+
+
 @pytest.mark.parametrize("name", ["statement_parse_errors", "statement_header_check"])
 def test_row_checks_need_no_shuffle(spark, small_dir, name):
     assert shuffles(physical_plan(QUERIES[name](spark, small_dir))) == 0

@@ -3,17 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse import inputs
 from tallyhouse.ledger.balances import daily_balances
 from tallyhouse.ledger.transactions import cleanse, dated
 from tallyhouse.pensions.cleansing import POT
 from tallyhouse.pensions.performance import performance
+from tests import inputs
 from tests.support import tuples
 
 
 @pytest.fixture(scope="module")
 def lines(spark, awkward_dir):
-    return inputs.lines(spark, awkward_dir)
+    return spark.read.parquet(f"{awkward_dir}/statement_lines.parquet")
 
 
 @pytest.fixture(scope="module")

@@ -1,19 +1,18 @@
 """Every query with an exact result, against its SQL definition or a brute-force version."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
 
-from tallyhouse import inputs
 from tallyhouse.catalog import QUERIES
 from tallyhouse.definitions import is_defined
 from tallyhouse.ledger.categories import recategorize
 from tallyhouse.operators.slicing import MIN_SLICE_ROWS_SETTING
 from tallyhouse.sources.scratch import scratch_scope
-from tallyhouse.sources.tables import read_table
-from tests import brute_force
-from tests.support import assert_same_rows, defined_rows, physical_plan, records
+from tests import brute_force, inputs
+from tests.support import assert_same_rows, defined_rows, physical_plan, records, watching_writes
 
 EXPECTED = {
     name: partial(defined_rows, name.removeprefix("stream_"))
@@ -25,6 +24,9 @@ EXPECTED = {
     "refused_statement_files": brute_force.refused_files,
     "stream_statement_files": brute_force.file_outcomes,
     "ledger_refresh": brute_force.balances_from_files,
+    "multi_ledger_refresh": brute_force.balances_by_ledger,
+    "ledger_repair": brute_force.repaired_ledger,
+    "pension_cleansed_csv_export": brute_force.exported_cells,
     "statement_merge": brute_force.merged_transactions,
     "ledger_versioned_publish": brute_force.balance_versions,
     "daily_balances_upsert": brute_force.upserted_balances,
@@ -35,6 +37,8 @@ EXPECTED = {
     "platform_name_suggestions": brute_force.name_suggestions,
     "money_weighted_return": brute_force.money_weighted_returns,
 }
+# Streams write from sessions of their own, which inherit this setting.
+CASE_SETTING = "spark.tallyhouse.testCase"
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython")
 
 
@@ -42,20 +46,29 @@ UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "Ba
 def outcomes(request, spark):
     """Start the selected cases side by side, as each spends most of its time being planned.
 
-    On the awkward tables, keys of more than a few rows are cut as hot keys are on a cluster.
+    On the awkward tables, keys of more than a few rows are cut as hot keys are on a cluster, and
+    the plan of every write on the way to the result is kept.
     """
-    sessions = {"small_dir": spark, "awkward_dir": spark.newSession()}
-    sessions["awkward_dir"].conf.set(MIN_SLICE_ROWS_SETTING, "4")
-    folders = {tables: request.getfixturevalue(tables) for tables in sessions}
+    folders = {tables: request.getfixturevalue(tables) for tables in ("small_dir", "awkward_dir")}
+    writes = defaultdict(list)
+
+    def keep_plan(rows) -> None:
+        if name := rows.sparkSession.conf.get(CASE_SETTING, None):
+            writes[name, "awkward_dir"].append(physical_plan(rows))
 
     def run(name: str, tables: str) -> tuple[str, list[dict]]:
+        session = spark
+        if tables == "awkward_dir":
+            session = spark.newSession()
+            session.conf.set(MIN_SLICE_ROWS_SETTING, "4")
+            session.conf.set(CASE_SETTING, name)
         with scratch_scope():
-            result = QUERIES[name](sessions[tables], folders[tables])
-            return physical_plan(result), records(result)
+            result = QUERIES[name](session, folders[tables])
+            return "".join([*writes[name, tables], physical_plan(result)]), records(result)
 
     selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
-    with ThreadPoolExecutor(5) as pool:
+    with watching_writes(keep_plan), ThreadPoolExecutor(5) as pool:
         yield {case: pool.submit(run, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
@@ -71,6 +84,6 @@ def test_query_gives_the_expected_rows(request, outcomes, name, tables):
 
 
 def test_a_long_rule_list_is_applied_in_passes(spark, awkward_dir):
-    rules = read_table(spark, awkward_dir, "category_rules")
+    rules = spark.read.parquet(f"{awkward_dir}/category_rules.parquet")
     categorized = recategorize(inputs.transactions(spark, awkward_dir), rules, rules_per_pass=4)
     assert_same_rows(categorized, defined_rows("recategorize_by_rules", awkward_dir))

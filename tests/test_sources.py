@@ -1,5 +1,7 @@
 """Layers, keyed tables, scratch space and files. All file contents are made up for the tests."""
 
+import json
+from collections import Counter
 from datetime import datetime
 from itertools import product
 from pathlib import Path
@@ -9,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import NoVersionError, TallyhouseError
+from tallyhouse.ledger.uploads import file_outcomes
 from tallyhouse.sources import statement_files, workbooks
 from tallyhouse.sources.csv_tables import read_csv, write_csv
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.layers import Lake, fresh_stamp
 from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.storage import Folder
 from tests import brute_force
 from tests.support import assert_same_rows, physical_plan, read_input, settings, table, tuples
 
@@ -77,7 +80,7 @@ def test_environments_are_apart(spark, lake, layer):
 
 def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
     schema = "key string, value int"
-    stored = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_every=2)
+    stored = KeyedTable(spark, str(tmp_path), schema, ["key"], max_parts=2)
     states = [
         {"a": 1, None: 2},
         {"a": 1, None: None, "b": 3},
@@ -97,6 +100,46 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
     ]
 
 
+def test_compaction_leaves_a_larger_older_part_alone(spark, tmp_path):
+    schema = "id bigint, value int"
+    stored = KeyedTable(spark, str(tmp_path), schema, ["id"], max_parts=2)
+    stored.merge(0, spark.range(100).withColumn("value", F.lit(0)))
+    first_files = set(stored.read().inputFiles())
+    for step, state in enumerate([{0: 1}, {0: 1, 1: 2}, {1: 3}], 1):
+        few = stored.read(lambda rows: rows.where(F.col("id") < 3))
+        stored.merge(step, table(spark, schema, state.items()), few, delete_missing=True)
+    files = stored.read().inputFiles()
+    assert first_files < set(files) and len({Path(file).parent for file in files}) == 2
+    assert dict(tuples(stored.read())) == {1: 3} | dict.fromkeys(range(3, 100), 0)
+
+
+def test_a_merge_does_the_same_file_work_at_step_ten_and_ten_thousand(spark, tmp_path, monkeypatch):
+    calls = Counter()
+    for name in ("names", "read_text", "write_text", "__contains__"):
+
+        def counted(*args, name=name, original=getattr(Folder, name)):
+            calls[name] += 1
+            return original(*args)
+
+        monkeypatch.setattr(Folder, name, counted)
+
+    def work_at(step: int) -> Counter:
+        stored = KeyedTable(spark, str(tmp_path / str(step)), "id bigint, value int", ["id"])
+        stored.merge(0, spark.range(2).withColumn("value", F.lit(0)))
+        # The steps in between changed nothing, so their records differ only in the number.
+        records = tmp_path / str(step) / "_published"
+        first = json.loads((records / f"{0:012d}.json").read_text())
+        for idle in range(1, step):
+            (records / f"{idle:012d}.json").write_text(json.dumps(first | {"step": idle}))
+        assert stored.next_step() == step
+        calls.clear()
+        assert stored.merge(step, spark.range(2).withColumn("value", F.lit(1)))["updated"] == 2
+        stored.changes(step)
+        return calls.copy()
+
+    assert work_at(10) == work_at(10_000) and "names" not in calls
+
+
 def test_keyed_table_applies_a_step_once(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"])
     first = stored.merge(3, spark.range(2).withColumn("value", F.lit(1)))
@@ -137,26 +180,40 @@ def test_broken_quoting_affects_no_other_file(spark):
     texts = [f'{header}\n,1,"never closed\n,2,x"y"z', f'"{header}', f"{header}\n,3,GBP,fine,4"]
     schema = "file_id bigint, csv_text string, account_id bigint"
     rows = statement_files.parse_uploads(table(spark, schema, enumerate(texts)))
-    assert tuples(rows.drop("missing_columns"))[-1] == (2, 1, None, None, "3", "GBP", "fine", "4")
+    last = tuples(statement_files.data_records(rows))[-1]
+    assert last == (2, 1, None, None, "3", "GBP", "fine", "4")
 
 
 def test_landing_twice_adds_nothing(spark, awkward_dir, tmp_path):
-    uploads = read_table(spark, awkward_dir, "statement_files")
+    uploads = spark.read.parquet(f"{awkward_dir}/statement_files.parquet")
     folder = tmp_path / "raw folder"
     assert statement_files.land(uploads, str(folder)) == uploads.count()
     assert statement_files.land(uploads, str(folder)) == 0
     assert sum(file.is_file() for file in folder.rglob("*")) == uploads.count()
 
 
-def test_files_split_between_tasks_read_like_whole_ones(spark, awkward_dir, tmp_path, small_slices):
-    statement_files.land(read_table(spark, awkward_dir, "statement_files"), str(tmp_path))
+def test_the_size_of_a_file_decides_nothing(spark, tmp_path):
+    header = ",".join([*statement_files.REQUIRED_HEADERS, "Memo"])
+    endings = [',1,GBP,"never closed,2\n,2,GBP,x,4\n', ',1,GBP,12" pizza,9\r']
+    texts = [f"{header}\n,,,,,{'x' * size}\n{end}" for size in (1, 33 << 20) for end in endings]
+    for file_id, text in enumerate(texts):
+        (tmp_path / f"account_1_file_{file_id}.csv").write_bytes(text.encode())
+    rows = materialize(statement_files.read_landed(spark, str(tmp_path))).rows
+    outcomes = tuples(file_outcomes(rows), "file_id", "status", "records_loaded")
+    assert [outcome[1:] for outcome in outcomes] == [("unclosed_quote", 0), ("loaded", 2)] * 2
+    assert tuples(rows.where(F.col("record_no") == 2), "running_balance") == [("9\r",)] * 2
+
+
+def test_files_read_alike_whatever_the_split_size(spark, awkward_dir, tmp_path):
+    uploads = spark.read.parquet(f"{awkward_dir}/statement_files.parquet")
+    statement_files.land(uploads, str(tmp_path))
     tiny_splits = {
         "spark.sql.files.maxPartitionBytes": "300",
         "spark.sql.files.openCostInBytes": "0",
         "spark.sql.files.maxPartitionNum": "8",
     }
     with settings(spark, tiny_splits):
-        rows = statement_files.read_landed(spark, str(tmp_path), whole_file_bytes=200)
+        rows = materialize(statement_files.read_landed(spark, str(tmp_path))).rows
     assert_same_rows(statement_files.data_records(rows), brute_force.all_file_records(awkward_dir))
     assert rows.where("record_no = 0").count() == len(read_input(awkward_dir, "statement_files"))
 
@@ -165,17 +222,22 @@ def test_bank_exports_are_ordered_by_their_last_day(spark, tmp_path):
     (tmp_path / "statement_42_GBP_2025-01-01_2025-07-25.csv").write_text("later")
     (tmp_path / "statement_42_GBP_2025-01-01_2025-02-01.csv").write_text("earlier")
     (tmp_path / "statement_notes.csv").write_text("not a statement")
-    found = tuples(statement_files.exported_uploads(spark, str(tmp_path)))
-    assert [row[1:] for row in found] == [(42, "earlier"), (42, "later")]
+    (tmp_path / "statement_42_GBP_2025-01-01_2025-03-01 (1).csv").write_text("a second download")
+    (tmp_path / "statement_42_GBP_march.csv").write_text("undated")
+    uploads, skipped = statement_files.read_exports(spark, str(tmp_path))
+    found = [row[1:] for row in tuples(uploads.drop("file_name"))]
+    assert found == [(42, text) for text in ("undated", "earlier", "a second download", "later")]
+    assert [Path(path).name for path, _ in tuples(skipped)] == ["statement_notes.csv"]
 
 
 def test_exported_workbooks_become_worksheet_rows(spark, tmp_path):
     (tmp_path / "7").mkdir()
     sheet = tmp_path / "7" / "Balance Sheet.csv"
-    sheet.write_text('Platform,Value\r\nA,"£1,000"\r\n', "utf-8-sig")
-    assert tuples(workbooks.read_exported(spark, str(tmp_path))) == [
+    sheet.write_text('Platform,Value\r\n\r\nA,"£1,000"\r\n', "utf-8-sig")
+    assert tuples(workbooks.read_exported(spark, str(tmp_path))[0]) == [
         (7, "Balance Sheet", 1, ["Platform", "Value"]),
-        (7, "Balance Sheet", 2, ["A", "£1,000"]),
+        (7, "Balance Sheet", 2, [""]),
+        (7, "Balance Sheet", 3, ["A", "£1,000"]),
     ]
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import joins
 from tallyhouse.sources import statement_files, tables
 from tallyhouse.sources.storage import Folder
-from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming import views
 from tallyhouse.streaming.files import StatementInbox
 from tallyhouse.streaming.ledger import LiveLedger
@@ -34,7 +33,7 @@ def stop_then_resume(monkeypatch, start, while_publishing: str) -> None:
 
 
 def test_ledger_views_survive_a_stop_between_tables(spark, lake, awkward_dir, monkeypatch):
-    lines, inbox = read_table(spark, awkward_dir, "statement_lines"), lake.path("inbox")
+    lines, inbox = spark.read.parquet(f"{awkward_dir}/statement_lines.parquet"), lake.path("inbox")
     ledger = LiveLedger(lake, views.ALL_VIEWS)
 
     def start():
@@ -56,7 +55,7 @@ def test_ledger_views_survive_a_stop_between_tables(spark, lake, awkward_dir, mo
 def test_a_few_late_lines_correct_every_view(spark, lake, awkward_dir, monkeypatch):
     # The first batch is then too large to broadcast, and the second is not.
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 500)
-    lines = read_table(spark, awkward_dir, "statement_lines")
+    lines = spark.read.parquet(f"{awkward_dir}/statement_lines.parquet")
     ledger = LiveLedger(lake, views.ALL_VIEWS)
     late = (F.col("line_id") < 300) & F.coalesce("date_time", F.lit("")).startswith("27-10-2024")
     ledger.apply(0, lines.where(~late))
@@ -67,16 +66,17 @@ def test_a_few_late_lines_correct_every_view(spark, lake, awkward_dir, monkeypat
 
 
 def test_a_view_cannot_join_after_missing_batches(spark, lake, small_dir):
-    lines = read_table(spark, small_dir, "statement_lines")
+    lines = spark.read.parquet(f"{small_dir}/statement_lines.parquet")
     LiveLedger(lake).apply(0, lines)
     with pytest.raises(ValueError, match="missed earlier batches"):
         LiveLedger(lake, [views.DailyBalances]).apply(1, lines)
 
 
 def test_each_file_is_ingested_exactly_once(spark, lake, awkward_dir, monkeypatch):
-    inbox, uploads = StatementInbox(lake), read_table(spark, awkward_dir, "statement_files")
+    inbox = StatementInbox(lake)
+    uploads = spark.read.parquet(f"{awkward_dir}/statement_files.parquet")
     statement_files.land(uploads.where("file_id >= 20"), inbox.folder)
-    inbox.follow(whole_file_bytes=600).awaitTermination()
+    inbox.follow().awaitTermination()
     statement_files.land(uploads, inbox.folder)
     stop_then_resume(monkeypatch, inbox.follow, while_publishing="/loaded/")
 
@@ -89,7 +89,7 @@ def test_each_file_is_ingested_exactly_once(spark, lake, awkward_dir, monkeypatc
 
 
 def test_pensions_follow_copies_split_over_batches(spark, lake, awkward_dir, monkeypatch):
-    pensions = LivePensions(lake, read_table(spark, awkward_dir, "platforms"))
+    pensions = LivePensions(lake, spark.read.parquet(f"{awkward_dir}/platforms.parquet"))
     schemas = {
         "asset_snapshots": tables.ASSET_SNAPSHOTS,
         "pension_cashflows": tables.PENSION_CASHFLOWS,
@@ -97,8 +97,8 @@ def test_pensions_follow_copies_split_over_batches(spark, lake, awkward_dir, mon
 
     def deliver(half: int) -> None:
         for name in schemas:
-            rows = read_table(spark, awkward_dir, name).where(f"row_id div 25 % 2 = {half}")
-            rows.write.parquet(lake.path(name, str(half)))
+            rows = spark.read.parquet(f"{awkward_dir}/{name}.parquet")
+            rows.where(f"row_id div 25 % 2 = {half}").write.parquet(lake.path(name, str(half)))
 
     def start():
         streams = [watch_table(spark, lake.path(name), schemas[name], 100) for name in schemas]

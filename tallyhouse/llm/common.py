@@ -1,7 +1,8 @@
 """What several corpus jobs share: whole-array word splitting, and a join that survives hot keys."""
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-class Words(NamedTuple):
+@dataclass
+class Words:
     """The words of some texts in reading order, as indices into their distinct spellings."""
 
     spellings: pa.Array
@@ -65,6 +67,12 @@ class Words(NamedTuple):
         rows = pc.list_parent_indices(parts).to_numpy()[present]
         return cls(encoded.dictionary, encoded.indices.to_numpy()[present], rows, len(texts))
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word, which is the same in every batch."""
+        spelt = self.spellings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spelt), np.uint64, len(spelt))[self.ids]
+
     def count(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The number of words in each text, or of the ``chosen`` ones."""
         return np.bincount(self.rows[chosen], minlength=self.n_texts)
@@ -77,15 +85,13 @@ class Words(NamedTuple):
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """A 64-bit hash of the ``width`` words from each word on, and whether there are as many.
 
-        A window stops at the end of its text. Equal windows get equal hashes in every batch.
+        A window stops at the end of its text.
         """
-        spelt = self.spellings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        single = np.fromiter(map(xxhash.xxh3_64_intdigest, spelt), np.uint64, len(spelt))[self.ids]
-        remaining = np.cumsum(self.count())[self.rows] - np.arange(len(single))
-        hashes = single.copy()
+        hashes = self.hashes.copy()
+        remaining = np.cumsum(self.count())[self.rows] - np.arange(len(hashes))
         for ahead in range(1, width):
             hashes *= np.uint64(0x9E3779B97F4A7C15)
-            hashes[:-ahead] += single[ahead:] * (remaining[:-ahead] > ahead)
+            hashes[:-ahead] += self.hashes[ahead:] * (remaining[:-ahead] > ahead)
         return scramble(hashes), remaining >= width
 
 

@@ -205,6 +205,7 @@ FROM measured LEFT JOIN verdicts USING (host)
 # co-training", COLT 1998)
 # ---------------------------------------------------------------------------------------------
 
+WORD_SLOTS = 32
 METADATA_COLUMNS = ("source", "lang", "n_chars")
 METADATA_SLOTS = 1 << 15
 # A metadata value is believed only as it outweighs this many documents of average quality.
@@ -238,9 +239,9 @@ def co_train(
     docs: DataFrame,
     labels: DataFrame,
     metadata_columns: Sequence[str] = METADATA_COLUMNS,
-    max_labelled: int = 50_000,
+    max_labelled: int = 30_000,
     rounds: int = 3,
-    offers_per_round: int = 10_000,
+    offers_per_round: int = 5_000,
     confidence: float = 0.95,
 ) -> QualityModel:
     """Fit one classifier on the text and one on the metadata, and let each teach the other.
@@ -255,7 +256,7 @@ def co_train(
     counts each time. Without both good and bad labels there is nothing to learn, and the model
     gives even odds. Columns other than ``doc_id``, ``text`` and the metadata are ignored.
     """
-    describe = F.arrow_udf(_content_features, "array<double>")
+    describe = F.arrow_udf(_content_features, "array<float>")
     votes = (
         labels.groupBy("doc_id")
         .agg(F.avg(F.col("quality").cast("double")).alias("vote"))
@@ -353,7 +354,7 @@ def _metadata_slots(docs: DataFrame, columns: Sequence[str]) -> Column:
 
 
 def _content_features(batch: pa.Array) -> pa.Array:
-    """What a text is made of and how much it repeats itself; the log of its length comes first."""
+    """A text's log length, its kinds of word, how it repeats itself, and its hashed words."""
     described = []
     for _, texts in text_slices(batch):
         words = Words.split(texts)
@@ -372,14 +373,17 @@ def _content_features(batch: pa.Array) -> pa.Array:
         echoes = (np.diff(words.ids, prepend=-1) == 0) & (np.diff(words.rows, prepend=-1) == 0)
         counts += [words.count(echoes), words.count(_in_repeated_windows(words, 3))]
         n_distinct = _count_distinct(words.rows, words.ids, len(texts))
+        slots = words.rows * WORD_SLOTS + (words.hashes.view(np.int64) & (WORD_SLOTS - 1))
+        bag = np.bincount(slots, minlength=len(texts) * WORD_SLOTS).reshape(len(texts), -1)
         columns = [
             np.log1p(words.count()),
             np.log(n_chars / n_words),
             np.log1p(n_distinct) / np.log1p(n_words),
             *[count / n_words for count in counts],
+            bag / n_words[:, None],
         ]
         described.append(np.column_stack(columns))
-    features = np.vstack(described)
+    features = np.vstack(described, dtype=np.float32)
     offsets = np.arange(len(features) + 1, dtype=np.int32) * features.shape[1]
     return pa.ListArray.from_arrays(offsets, features.ravel())
 
@@ -396,11 +400,13 @@ def _even_odds(features: np.ndarray) -> np.ndarray:
     return np.zeros(len(features))
 
 
-def _fit_logistic(features: np.ndarray, truth: np.ndarray, weights: np.ndarray) -> Margin:
+def _fit_logistic(
+    features: np.ndarray, truth: np.ndarray, weights: np.ndarray, penalty: float = 1.0
+) -> Margin:
     """Ridge logistic regression on standardised features, by Newton's method."""
     centre, spread = features.mean(axis=0), features.std(axis=0) + 0.05
     design = np.c_[(features - centre) / spread, np.ones(len(features))]
-    ridge = np.r_[np.ones(features.shape[1]), 0.01]
+    ridge = np.r_[np.full(features.shape[1], penalty), 0.01]
     coefficients = np.zeros(design.shape[1])
     for _ in range(50):
         chance = _sigmoid(design @ coefficients)
@@ -451,6 +457,6 @@ def _fit_view(
     informative = unseen[truth == 1].mean() > unseen[truth == 0].mean()
     n_good, n_bad = truth.sum(), len(truth) - truth.sum()
     softened = np.where(truth == 1, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    calibrate = _fit_logistic(unseen * informative, softened, np.ones(len(truth)))
+    calibrate = _fit_logistic(unseen * informative, softened, np.ones(len(truth)), penalty=0.01)
     margin = fit(rows, labels, weights)
     return lambda new_rows: calibrate(margin(new_rows)[:, None])

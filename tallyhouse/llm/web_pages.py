@@ -399,13 +399,36 @@ def prune_page(page: Page, importance: Mapping[int, float], min_importance: floa
     for scope in (_IN_ARTICLE, _IN_MAIN, _ANYWHERE):
         if 4 * sum(len(b.text) for b, _ in weighed if b.element.scope >= scope) >= total:
             break
+    around_paragraphs = _article_nodes(page, [block for block, _ in weighed]) if not scope else ()
     return " ".join(
         block.text
         for block, value in weighed
-        if block.element.scope >= scope or value * BESIDE_ARTICLE_WEIGHT >= min_importance
+        if (block.element.scope >= scope if scope else block.node in around_paragraphs)
+        or value * BESIDE_ARTICLE_WEIGHT >= min_importance
     )
 
 
+def _article_nodes(page: Page, blocks: list[Block]) -> set[int]:
+    """Where no article is declared: the smallest branch with all paragraphs, if they prevail."""
+    chars = Counter()
+    for block in blocks:
+        if block.element.block_tag in PARAGRAPHS:
+            chars[page.parents[block.node]] += len(block.text)
+    in_paragraphs = chars.total()
+    if 2 * in_paragraphs <= sum(len(block.text) for block in blocks):
+        return set(page.parents)
+    # Parents come before their children.
+    for top, parent in reversed(page.parents.items()):
+        if chars[top] == in_paragraphs:
+            break
+        chars[parent] += chars[top]
+    inside = {top}
+    for node, parent in page.parents.items():
+        if parent in inside:
+            inside.add(node)
+    return inside
+
+
 def _prune_pages(
     batches: Iterator[pa.RecordBatch], min_importance: float
 ) -> Iterator[pa.RecordBatch]:

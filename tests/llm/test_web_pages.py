@@ -22,9 +22,9 @@ def extracted(spark, rows):
 def unmarked_page(n):
     """A made-up page whose markup gives no hint of which part is the article."""
     return (
-        f"<html><body><div>Welcome to the gazette</div><div>{prose(n % 2, 12, 'south')}</div>"
+        f"<html><body><div><p>Welcome to the gazette</div><div><p>{prose(n % 2, 12, 'south')}</div>"
         f"<div><h1>Story {n}</h1><p>{prose(n)}</p><p>{prose(1000 + n)}</p>"
-        "<div>Tell a friend about this story</div></div><div>All rights reserved</div>"
+        "<div>Tell a friend about this story</div></div><div><p>All rights reserved</div>"
     )
 
 
@@ -68,11 +68,13 @@ def test_varied_presentation_saves_a_branch_that_content_alone_would_lose():
         ("<form><nav>no</nav><main><p>x</p></main></form>", "x"),
         ("<div><a href=/>Home</a> <a href=/b>About</a></div><p>see <a>it</a> too", "see it too"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></b>d<p unclosed='", "a b c d"),
+        ("<div>no</div><div><p>a long story</p><div>fig</div></div>no", "a long story fig"),
+        ("<div>loose text throughout</div><div><p>x</div>", "loose text throughout x"),
         ("<p>x</p><script>never closed", "x"),
         ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_a_page_by_itself(page, text):
     assert prune_page(parse_page(page), {}, web_pages.MIN_IMPORTANCE) == text

@@ -382,7 +382,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     location = Folder(spark, f"{folder}/blocks").uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, path = FileSystem.from_uri(location)
+        filesystem, path = FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with filesystem.open_input_file(f"{path}/{entry['file']}") as source:
                 yield from TokenFile(source).documents(entry["first_token"])
@@ -451,7 +451,7 @@ def _write_file(
     encoder = _load_tokenizer(tokenizer_path)
     part = TaskContext.get().partitionId()
     name = f"part-{part:06d}-{uuid4().hex}.pfor"
-    filesystem, path = FileSystem.from_uri(folder)
+    filesystem, path = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
     doc_ids, lengths, block_sizes, waiting = [], [], [[0]], np.empty(0, ID)
     with filesystem.open_output_stream(f"{path}/{name}") as sink:
         for batch in chain([first], batches):

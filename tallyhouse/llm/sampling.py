@@ -183,11 +183,16 @@ def fly(chances: np.ndarray, totals: np.ndarray, rng: np.random.Generator) -> np
     odds that make the move fair, until one is decided. All disjoint triples move at once.
     """
     chances = chances.copy()
-    while len(undecided := np.flatnonzero((chances > 0) & (chances < 1))) > LANDING_SIZE:
-        n_triples = max((len(undecided) - LANDING_SIZE) // 3, 1)
-        # Longest first and like with like, so that no giant is left for the landing.
-        lengths = totals[1, undecided] * rng.uniform(0.8, 1.2, len(undecided))
-        triples = undecided[np.argsort(-lengths, kind="stable")[: 3 * n_triples]].reshape(-1, 3)
+    open_units = np.flatnonzero((chances > 0) & (chances < 1))
+    if len(open_units) <= LANDING_SIZE:
+        return chances
+    # Like flies with like, since a long document hardly moves beside two short ones. Some of every
+    # length stay behind, so that the landing can make up for whatever the last two units become.
+    lengths = totals[1, open_units] * rng.uniform(0.8, 1.2, len(open_units))
+    staying = (2 * np.arange(LANDING_SIZE - 2) + 1) * len(open_units) // (2 * LANDING_SIZE - 4)
+    flying = np.delete(open_units[np.argsort(-lengths, kind="stable")], staying)
+    while n_triples := len(flying := flying[chances[flying] % 1 > 0]) // 3:
+        triples = flying[: 3 * n_triples].reshape(-1, 3)
         documents, words = totals[:, triples]
         direction = np.cross(documents, words)
         alike = ~direction.any(axis=1)

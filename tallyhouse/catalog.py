@@ -1,21 +1,30 @@
-"""The ready-made queries of all packages, by name."""
+"""The ready-made queries by name: the ``run_<name>`` functions of all the job modules."""
 
 import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.ledger import queries as ledger
-from tallyhouse.listing import queries as listing
-from tallyhouse.models import queries as models
-from tallyhouse.pensions import queries as pensions
-from tallyhouse.plans import queries as jobs
+from tallyhouse.ledger import activity, balances, cards, categories, transfers, uploads
+from tallyhouse.ledger import audits as ledger_audits
+from tallyhouse.listing import objects
+from tallyhouse.models import forecasts, spending
+from tallyhouse.pensions import audits as pension_audits
+from tallyhouse.pensions import contributions, performance, returns, revisions, workbooks
+from tallyhouse.plans import exports, ledger_job, merges, pension_job
 from tallyhouse.streaming import queries as streams
-from tallyhouse.wealth import queries as wealth
+from tallyhouse.wealth import holdings
+
+_MODULES = [
+    *(ledger_job, pension_job, merges, exports),
+    *(uploads, ledger_audits, categories, balances, cards, activity, transfers),
+    *(workbooks, pension_audits, revisions, contributions, performance, returns),
+    *(objects, holdings, streams, spending, forecasts),
+]
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (jobs, ledger, pensions, listing, wealth, streams, models)
+    name.removeprefix("run_"): function
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
+    if name.startswith("run_")
 }

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.catalog import QUERIES
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.functions.rules import DEFAULT_RULES, Rule, rules_from_table
-from tallyhouse.ledger import dashboard as ledger_dashboard
+from tallyhouse.ledger import balances
 from tallyhouse.ledger.transactions import cleanse
-from tallyhouse.pensions import dashboard as pension_dashboard
+from tallyhouse.pensions import performance
 from tallyhouse.pensions.cleansing import named_pension_platforms
 from tallyhouse.plans import exports, ledger_job, pension_job
 from tallyhouse.plans.ledger_job import DAILY_BALANCES, TRANSACTIONS, LedgerJob
@@ -28,13 +28,13 @@ log = logging.getLogger(__name__)
 
 SKIPPED_FILES = "skipped_files"
 LEDGER_TABLES = {
-    "ledger_kpis": ledger_dashboard.kpis,
-    "balance_series": ledger_dashboard.balance_series,
-    "calendar_heatmap": ledger_dashboard.calendar_heatmap,
+    "ledger_kpis": balances.kpis,
+    "balance_series": balances.balance_series,
+    "calendar_heatmap": balances.calendar_heatmap,
 }
 PENSION_TABLES = {
-    "pension_kpis": pension_dashboard.kpis,
-    "performance_series": pension_dashboard.performance_series,
+    "pension_kpis": performance.kpis,
+    "performance_series": performance.performance_series,
 }
 EXPORTS = (TRANSACTIONS, DAILY_BALANCES, PERFORMANCE, *CLEANSED_DATASETS.values())
 

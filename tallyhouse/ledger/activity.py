@@ -1,16 +1,61 @@
-"""Summaries of activity across all accounts."""
+"""Activity across all accounts, and the conversion to pounds that lets it be added up."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_between, month_label
 from tallyhouse.functions.money import or_zero, sum_where
 from tallyhouse.functions.text import currency_code
 from tallyhouse.ledger.cards import card_payments, with_merchant
-from tallyhouse.ledger.currency import in_pounds
-from tallyhouse.ledger.transactions import dated
+from tallyhouse.ledger.transactions import cleanse, dated
+from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.operators.joins import attach
 
+HOME_CURRENCY = "GBP"
+
+
+def with_rate(rows: DataFrame, rates: DataFrame, day: Column) -> DataFrame:
+    """Add the ``rate_date`` and ``gbp_per_unit`` in force on ``day`` for the row's ``currency``.
+
+    Pounds have the rate 1 and no date. Each rate is spread over the days until the next, which
+    turns the as-of lookup into equality joins with tables no larger than currencies times days.
+    """
+    calendar = _rate_calendar(rates)
+    last_days = calendar.groupBy("currency").agg(F.max("_day").alias("_last_day"))
+    is_home = F.col("currency") == HOME_CURRENCY
+    lookup_day = F.when(day.isNotNull() & ~is_home, F.least(day, "_last_day"))
+    rows = attach(rows.withColumn("currency", F.upper("currency")), last_days, ["currency"])
+    return (
+        attach(rows.withColumn("_day", lookup_day), calendar, ["currency", "_day"])
+        .withColumn("gbp_per_unit", F.when(is_home, 1.0).otherwise(F.col("gbp_per_unit")))
+        .drop("_day", "_last_day")
+    )
+
+
+def _rate_calendar(rates: DataFrame) -> DataFrame:
+    rate, rate_date = F.col("gbp_per_unit"), F.col("rate_date")
+    next_date = F.lead(rate_date).over(Window.partitionBy("currency").orderBy(rate_date))
+    return (
+        rates.where((rate > 0) & (rate < float("inf")))
+        .groupBy("currency", rate_date)
+        .agg(F.max_by(rate, F.struct("published_at", rate)).alias("gbp_per_unit"))
+        .withColumn("until", F.coalesce(F.date_sub(next_date, 1), rate_date))
+        .withColumn("_day", F.explode(days_between(rate_date, F.col("until"))))
+        .drop("until")
+    )
+
+
+def in_pounds(transactions: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add the rate of each transaction's day and ``amount_gbp``, null where there is no rate."""
+    return with_rate(transactions, rates, F.to_date("datetime")).withColumn(
+        "amount_gbp", F.col("amount").cast("double") * F.col("gbp_per_unit")
+    )
+
+
+# ---------------------------------------------------------------------------------------------
+# Summaries of activity across all accounts
+# ---------------------------------------------------------------------------------------------
+
 ALL = "(all)"
 
 # With 2^14 registers a distinct count has a standard error of 0.8 percent, in at most 16 kB.
@@ -116,3 +161,38 @@ def flow_windows(transactions: DataFrame, days: int = 7, weight: Column | None =
         .groupBy("window_start", "currency", "transaction_type")
         .agg(F.sum("count").alias("transaction_count"), or_zero(F.sum("net")).alias("net_amount"))
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Jobs over a folder of input tables
+# ---------------------------------------------------------------------------------------------
+
+
+def run_transactions_in_gbp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction in pounds, at the latest rate for its day."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    rates = spark.read.parquet(f"{data_dir}/fx_rates.parquet")
+    converted = in_pounds(cleanse(lines), rates).select(
+        "line_id", "account_id", "currency", "amount", "rate_date", "gbp_per_unit", "amount_gbp"
+    )
+    return money_as_doubles(converted)
+
+
+def run_flow_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money in and out by every combination of month, area and transaction type."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    rates = spark.read.parquet(f"{data_dir}/fx_rates.parquet")
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    return flow_cube(cleanse(lines), rates, accounts)
+
+
+def run_approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and upper percentiles of card payments, by currency and month."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return spend_quantiles(cleanse(lines))
+
+
+def run_approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct accounts and shops active over each trailing 30 days."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return active_accounts(cleanse(lines))

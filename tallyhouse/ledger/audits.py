@@ -1,12 +1,14 @@
 """Data-quality reports over statement lines, transactions and daily balances."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.money import sum_where
 from tallyhouse.functions.parsing import is_malformed, number, statement_time
-from tallyhouse.ledger.transactions import IDENTITY, dated, typed_lines
+from tallyhouse.ledger import balances
+from tallyhouse.ledger.transactions import IDENTITY, cleanse, dated, typed_lines
+from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordered import OrderedRows, key_total, position, previous_known
 from tallyhouse.sources.scratch import materialize
@@ -185,3 +187,65 @@ def booking_order(lines: DataFrame) -> DataFrame:
     rows = directed.select(*reported, time.isNull().alias("untimed"), time, tie_break.alias("tie"))
     ordered = OrderedRows.of(rows, statement, ["untimed", "time", "tie"])
     return ordered.scan(position=position()).rows.select(*reported, "position")
+
+
+# ---------------------------------------------------------------------------------------------
+# Jobs over a folder of input tables
+# ---------------------------------------------------------------------------------------------
+
+
+def run_statement_line_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's place in its statement's booking order, allowing for newest-first exports."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return booking_order(lines)
+
+
+def run_statement_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every statement time and number that cannot be parsed."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return parse_errors(lines)
+
+
+def run_transaction_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each account's transactions lack a time, an amount or a balance."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return null_audit(cleanse(lines))
+
+
+def run_transaction_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's transactions counted by type, most frequent first."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return type_distribution(cleanse(lines))
+
+
+def run_negative_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overdrawn days of every known account, flagging accounts without any day."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    listed = spark.read.parquet(f"{data_dir}/accounts.parquet").select("account_id")
+    daily = balances.daily_balances(cleanse(lines))
+    known = listed.union(lines.select("account_id"))
+    return money_as_doubles(negative_balance_audit(daily, known))
+
+
+def run_ledger_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each account's lines between the raw layer and daily balances."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return stage_counts(lines)
+
+
+def run_statement_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each month's transactions took to arrive, and so when its figures became final."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return lateness(lines)
+
+
+def run_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line dropped as a repeat, beside the line kept."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return duplicate_lines(lines)
+
+
+def run_balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions whose running balance does not follow from the one before."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return money_as_doubles(balance_breaks(cleanse(lines)))

@@ -6,14 +6,14 @@ it is. That is why the functions over daily rows can use plain windows per accou
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import days_between, month_label
-from tallyhouse.functions.money import sum_where, to_pence
+from tallyhouse.functions.dates import days_between, month_label, weekday_name
+from tallyhouse.functions.money import money_label, sign_class, sum_where, to_pence
 from tallyhouse.functions.text import currency_code
-from tallyhouse.ledger.transactions import LINE_ORDER, dated, is_type
-from tallyhouse.operators.columns import require_columns
+from tallyhouse.ledger.transactions import LINE_ORDER, cleanse, dated, is_type
+from tallyhouse.operators.columns import money_as_doubles, require_columns
 from tallyhouse.operators.ordered import OrderedRows, next_known, previous_known, running_sum
 
 DAILY_SCHEMA = (
@@ -224,3 +224,85 @@ def rolling_flows(daily: DataFrame) -> DataFrame:
         F.sum("fees").over(month).alias("fees_30d"),
         F.count("*").over(month).alias("active_days_30d"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# The figures and chart tables of the bank dashboard, all built from daily balances.
+#
+# Where the balances are kept apart by currency, so is every figure here.
+# ---------------------------------------------------------------------------------------------
+
+
+def kpis(daily: DataFrame) -> DataFrame:
+    """Each account's latest closing balance and total flows, with display labels."""
+    totals = daily.groupBy(*daily_key(daily)).agg(
+        F.max_by("closing_balance", "date").alias("current_balance"),
+        *[F.sum(flow).alias(f"total_{flow}") for flow in FLOWS],
+    )
+    return totals.select(
+        "*",
+        money_label(F.col("current_balance")).alias("balance_label"),
+        *[money_label(F.col(f"total_{flow}")).alias(f"{flow}_label") for flow in FLOWS],
+    )
+
+
+def balance_series(daily: DataFrame) -> DataFrame:
+    """The points of the closing balance line and the signed net change bars."""
+    by_date = Window.partitionBy(*daily_key(daily)).orderBy("date")
+    return daily.select(
+        *daily_key(daily),
+        "date",
+        F.row_number().over(by_date).cast("long").alias("position"),
+        "closing_balance",
+        "net_change",
+        sign_class(F.col("net_change")).alias("change_sign"),
+    )
+
+
+def calendar_heatmap(daily: DataFrame) -> DataFrame:
+    """Month-by-day cells of net change, with a colour range symmetric about zero per account."""
+    largest_change = F.max(F.abs("net_change")).over(Window.partitionBy(*daily_key(daily)))
+    return daily.withColumn("range_high", largest_change).select(
+        *daily_key(daily),
+        "date",
+        month_label("date").alias("month"),
+        F.dayofmonth("date").alias("day"),
+        weekday_name("date").alias("weekday"),
+        "net_change",
+        "closing_balance",
+        (-F.col("range_high")).alias("range_low"),
+        "range_high",
+    )
+
+
+# ---------------------------------------------------------------------------------------------
+# Jobs over a folder of input tables
+# ---------------------------------------------------------------------------------------------
+
+
+def run_monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's balances and flows by calendar month."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    daily = daily_balances(cleanse(lines))
+    return money_as_doubles(monthly_balances(daily))
+
+
+def run_calendar_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's balance on every calendar day, quiet days included."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    daily = daily_balances(cleanse(lines))
+    return money_as_doubles(calendar_balances(daily))
+
+
+def run_overdraft_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unbroken period that an account spent overdrawn."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    daily = daily_balances(cleanse(lines))
+    return money_as_doubles(overdraft_spells(daily))
+
+
+def run_rolling_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's trailing 7-day and 30-day flows."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    daily = daily_balances(cleanse(lines))
+    return money_as_doubles(rolling_flows(daily))

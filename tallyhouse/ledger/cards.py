@@ -1,17 +1,17 @@
-"""Card spending: favourite shops, unusual payments, double charges, refunds and bursts."""
+"""Card spending: shops, unusual and repeated payments, refunds, bursts and regular payments."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import DAY, MINUTE, SECOND, micros
-from tallyhouse.functions.money import ratio
+from tallyhouse.functions.dates import DAY, MINUTE, SECOND, micros, month_label
+from tallyhouse.functions.money import percentage, ratio
 from tallyhouse.functions.text import merchant_name
-from tallyhouse.ledger.transactions import dated, is_type
-from tallyhouse.operators.columns import with_column_once
+from tallyhouse.ledger.transactions import IDENTITY, cleanse, dated, is_type, typed_lines
+from tallyhouse.operators.columns import money_as_doubles, with_column_once
+from tallyhouse.operators.components import connected_components, undirected_links
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.nearest import previous_greater
-from tallyhouse.operators.ordered import OrderedRows, previous_known
-from tallyhouse.operators.ranks import exact_median
+from tallyhouse.operators.ordered import OrderedRows, exact_median, previous_known
 from tallyhouse.operators.selection import top_per_key
 from tallyhouse.sources.scratch import materialize
 
@@ -195,3 +195,311 @@ def payment_runs(transactions: DataFrame, known_runs: DataFrame | None = None) -
 def bursts(runs: DataFrame, min_payments: int = BURST_PAYMENTS) -> DataFrame:
     """The runs of ``payment_runs`` that are long enough to report."""
     return runs.where(F.col("payment_count") >= min_payments)
+
+
+# ---------------------------------------------------------------------------------------------
+# Shops across all accounts: the spellings of their names, and the most frequent ones
+# ---------------------------------------------------------------------------------------------
+
+
+def frequent_merchants(transactions: DataFrame, min_percent: float = 1) -> DataFrame:
+    """The shops that take at least ``min_percent`` of a month's card payments.
+
+    Partial aggregation already shrinks the popular shops to a row per task, so the counts are exact
+    and no sketch is needed.
+    """
+    counts = (
+        shop_payments(dated(transactions))
+        .groupBy(month_label("datetime").alias("month"), "merchant")
+        .agg(F.count("*").alias("estimated_payments"))
+    )
+    totals = counts.groupBy("month").agg(F.sum("estimated_payments").alias("month_payments"))
+    return (
+        attach(counts, totals, ["month"], "inner")
+        .where(100 * F.col("estimated_payments") >= min_percent * F.col("month_payments"))
+        .select("month", "merchant", "month_payments", "estimated_payments")
+    )
+
+
+def name_groups(transactions: DataFrame, min_length: int = 8) -> DataFrame:
+    """Group shop names that are chains of single edits apart, under the most used spelling.
+
+    Names shorter than ``min_length`` stay alone, as one edit often makes another real name of them.
+    """
+    names = materialize(
+        shop_payments(transactions)
+        .groupBy("merchant")
+        .agg(F.count("*").alias("payment_count"))
+        .withColumn("node", _digest(F.col("merchant")))
+    ).rows
+    links = materialize(_single_edit_links(names.where(F.length("merchant") >= min_length)))
+    grouped = attach(names, connected_components(links), ["node"])
+    members = materialize(grouped.withColumn("component", F.coalesce("component", "node"))).rows
+    most_used_first = F.struct(-F.col("payment_count"), "merchant")
+    groups = members.groupBy("component").agg(
+        F.min_by("merchant", most_used_first).alias("standard_name"),
+        F.count("*").alias("group_size"),
+    )
+    return attach(members, groups, ["component"]).select(
+        "merchant", "standard_name", "group_size", "payment_count"
+    )
+
+
+def _digest(text: Column) -> Column:
+    """Sixteen bytes that stand for a text, so that a long name is not shuffled once per letter."""
+    return F.unhex(F.md5(text))
+
+
+def _single_edit_links(names: DataFrame) -> DataFrame:
+    """Links that connect every two names one edit apart, without listing all such pairs.
+
+    Two names differ by a substitution when deleting the same position leaves the same rest; all the
+    names that share a position and rest are linked to the first of them. They differ by an
+    insertion when a rest of one is the other.
+    """
+    name, place = F.col("merchant"), F.col("place")
+    rests = names.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(name)))).select(
+        F.col("node").alias("a"), place, _digest(F.overlay(name, F.lit(""), place, 1)).alias("rest")
+    )
+    firsts = (
+        rests.groupBy("place", "rest")
+        .agg(F.min("a").alias("b"), F.count("*").alias("sharing"))
+        .where(F.col("sharing") > 1)
+    )
+    wholes = names.select("node", "node").toDF("b", "rest")
+    substitutions = attach(rests, firsts, ["place", "rest"], "inner").select("a", "b")
+    insertions = attach(rests, wholes, ["rest"], "inner").select("a", "b")
+    return undirected_links(substitutions.union(insertions))
+
+
+# ---------------------------------------------------------------------------------------------
+# Regular payments, such as rent and subscriptions.
+#
+# Payments are first reduced to one row per account, payee and day, which bounds the windows here.
+# ---------------------------------------------------------------------------------------------
+
+# The gaps, in days, at which payments count as weekly or monthly.
+WEEKLY_GAP = (6, 8)
+MONTHLY_GAP = (27, 34)
+
+_PAYEE = ("account_id", "merchant")
+
+
+def _earlier(name: str, steps: int = 1) -> Column:
+    return F.lag(name, steps).over(Window.partitionBy(*_PAYEE).orderBy("date"))
+
+
+def _payment_days(transactions: DataFrame) -> DataFrame:
+    """Each day on which a payee was paid, with its last amount and the ``gap`` since the last."""
+    return (
+        with_merchant(dated(transactions))
+        .where((F.col("amount") < 0) & F.isnotnull("merchant"))
+        .groupBy(*_PAYEE, F.to_date("datetime").alias("date"))
+        .agg(F.max_by(-F.col("amount"), F.struct("datetime", "line_id")).alias("paid"))
+        .withColumn("gap", F.datediff("date", _earlier("date")))
+    )
+
+
+def recurring_payments(transactions: DataFrame, min_days: int = 4) -> DataFrame:
+    """Payees whom an account pays weekly or monthly, at three quarters of the gaps or more."""
+
+    def mostly(gap: tuple[int, int]) -> Column:
+        return 4 * F.count_if(F.col("gap").between(*gap)) >= 3 * F.count("gap")
+
+    cadence = F.when(mostly(WEEKLY_GAP), "weekly").when(mostly(MONTHLY_GAP), "monthly")
+    next_due = F.when(F.col("cadence") == "weekly", F.date_add("last_date", 7))
+    return (
+        _payment_days(transactions)
+        .groupBy(*_PAYEE)
+        .agg(
+            cadence.alias("cadence"),
+            F.count("*").alias("payment_days"),
+            F.max("date").alias("last_date"),
+            F.max_by("paid", "date").alias("last_amount"),
+        )
+        .where(F.isnotnull("cadence") & (F.col("payment_days") >= min_days))
+        .withColumn("next_due", next_due.otherwise(F.add_months("last_date", 1)))
+    )
+
+
+def price_changes(transactions: DataFrame, steady_for: int = 3) -> DataFrame:
+    """Weekly or monthly payments that differ from the ``steady_for`` equal ones before them."""
+    old, new = F.col("old_amount"), F.col("new_amount")
+    amounts = [_earlier("paid", steps) for steps in range(1, steady_for + 1)]
+    gaps = F.array(*[_earlier("gap", steps) for steps in range(steady_for)])
+
+    def all_gaps(gap: tuple[int, int]) -> Column:
+        return F.forall(gaps, lambda days: days.between(*gap))
+
+    cadence = F.when(all_gaps(WEEKLY_GAP), "weekly").when(all_gaps(MONTHLY_GAP), "monthly")
+    was_steady = F.size(F.array_distinct(F.array(*amounts))) == 1
+    return (
+        _payment_days(transactions)
+        .select(
+            *_PAYEE,
+            F.col("date").alias("changed_on"),
+            cadence.alias("cadence"),
+            F.when(was_steady, amounts[0]).alias("old_amount"),
+            F.col("paid").alias("new_amount"),
+        )
+        .where(F.isnotnull("cadence") & (old != new))
+        .withColumn("change_percentage", percentage(new - old, old))
+    )
+
+
+# ---------------------------------------------------------------------------------------------
+# What holders say about their payments
+# ---------------------------------------------------------------------------------------------
+
+GENUINE = "genuine"
+# Each alert, with the verdict by which a holder confirms it.
+ALERT_VERDICTS = {"double_charge": "charged_twice", "unusual_spend": "wrong_amount"}
+
+
+def reviewed_payments(lines: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The card payments, each with the ``verdict`` that stands on it, or null.
+
+    A review may be of any repeat of a payment. The latest stands, even if it withdraws the verdict;
+    of simultaneous ones, the last in alphabetical order.
+    """
+    review = F.struct("reviewed_at", "verdict")
+    latest = reviews.groupBy("line_id").agg(F.max(review).alias("review"))
+    return (
+        typed_lines(lines)
+        .where(is_card_payment() & ~F.col("malformed_time"))
+        .join(latest, "line_id", "left")
+        .groupBy(*IDENTITY, "transaction_type")
+        .agg(
+            F.min("line_id").alias("line_id"),
+            F.min_by("counterparty", "line_id").alias("counterparty"),
+            F.max("review")["verdict"].alias("verdict"),
+        )
+        .drop("description")
+    )
+
+
+def alert_outcomes(payments: DataFrame) -> DataFrame:
+    """Per month and alert: how often it was raised, reviewed and confirmed, and what it missed.
+
+    ``precision`` is the confirmed share of the reviewed alerts, and ``recall`` the share of the
+    matching complaints that had an alert. Verdicts are opinions, so both are only estimates.
+    """
+    payments = materialize(payments).rows
+    alerts = {"double_charge": double_charges(payments), "unusual_spend": unusual_spend(payments)}
+    marked = dated(payments)
+    for name, raised in alerts.items():
+        marked = marked.join(raised.select("line_id", F.lit(True).alias(name)), "line_id", "left")
+    outcomes = [
+        F.struct(
+            F.lit(name).alias("alert"),
+            F.isnotnull(name).alias("is_raised"),
+            F.col("verdict").eqNullSafe(verdict).alias("is_complaint"),
+        )
+        for name, verdict in ALERT_VERDICTS.items()
+    ]
+    is_raised, is_complaint = F.col("is_raised"), F.col("is_complaint")
+    return (
+        marked.select("datetime", "verdict", F.inline(F.array(*outcomes)))
+        .groupBy(month_label("datetime").alias("month"), "alert")
+        .agg(
+            F.count_if(is_raised).alias("raised"),
+            F.count_if(is_raised & F.isnotnull("verdict")).alias("reviewed"),
+            F.count_if(is_raised & is_complaint).alias("confirmed"),
+            F.count_if(~is_raised & is_complaint).alias("missed"),
+        )
+        .withColumn("precision", F.try_divide("confirmed", "reviewed"))
+        .withColumn("recall", F.try_divide("confirmed", F.col("confirmed") + F.col("missed")))
+    )
+
+
+def disputed_merchants(payments: DataFrame, z: float = 2.0) -> DataFrame:
+    """The shops whose share of disputed reviews is above that of all shops, beyond chance.
+
+    ``lowest_rate`` is the lower end of the Wilson interval at ``z`` standard errors, so a shop with
+    few reviews needs a far higher rate to be listed than one with many.
+    """
+    n, rate = F.col("reviewed"), F.col("dispute_rate")
+    shops = materialize(
+        with_merchant(payments)
+        .dropna(subset=["merchant", "verdict"])
+        .groupBy("merchant")
+        .agg(
+            F.count("*").alias("reviewed"),
+            F.count_if(F.col("verdict") != GENUINE).alias("disputed"),
+        ),
+        usual=F.try_divide(F.sum("disputed"), F.sum(n)),
+    )
+    margin = z * F.sqrt(rate * (1 - rate) * n + z**2 / 4)
+    return (
+        shops.rows.withColumn("dispute_rate", F.col("disputed") / n)
+        .withColumn("lowest_rate", (F.col("disputed") + z**2 / 2 - margin) / (n + z**2))
+        .withColumn("usual_rate", F.lit(shops.metrics["usual"]).cast("double"))
+        .where(F.col("lowest_rate") > F.col("usual_rate"))
+    )
+
+
+# ---------------------------------------------------------------------------------------------
+# Jobs over a folder of input tables
+# ---------------------------------------------------------------------------------------------
+
+
+def run_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten shops at which each account spends most by card."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return money_as_doubles(top_merchants(cleanse(lines)))
+
+
+def run_recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and monthly payments, and when the next is due."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return money_as_doubles(recurring_payments(cleanse(lines)))
+
+
+def run_recurring_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular payments whose amount changed after being steady, such as a dearer subscription."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return money_as_doubles(price_changes(cleanse(lines)))
+
+
+def run_unusual_card_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card payments far larger than is usual for their account."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return money_as_doubles(unusual_spend(cleanse(lines)))
+
+
+def run_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card payments that repeat a shop and amount within ten minutes."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return money_as_doubles(double_charges(cleanse(lines)))
+
+
+def run_refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card refund with the payment that it most likely reverses."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return money_as_doubles(match_refunds(cleanse(lines)))
+
+
+def run_merchant_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of each shop's name, grouped under the most used one."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return name_groups(cleanse(lines))
+
+
+def run_frequent_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shops that take at least one percent of a month's card payments."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return frequent_merchants(cleanse(lines))
+
+
+def run_card_alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the two card alerts compare with holders' own verdicts, month by month."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    reviews = spark.read.parquet(f"{data_dir}/line_reviews.parquet")
+    return alert_outcomes(reviewed_payments(lines, reviews))
+
+
+def run_disputed_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shops whose reviewed payments are disputed clearly more often than is usual."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    reviews = spark.read.parquet(f"{data_dir}/line_reviews.parquet")
+    return disputed_merchants(reviewed_payments(lines, reviews))

@@ -3,12 +3,12 @@
 from collections.abc import Mapping
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import UNMATCHED, Rule, matches
 from tallyhouse.functions.text import opening_words, strip
-from tallyhouse.ledger.transactions import is_type
+from tallyhouse.ledger.transactions import cleanse, is_type
 from tallyhouse.operators.columns import with_bisection, with_column_once
 from tallyhouse.operators.joins import attach
 from tallyhouse.sources.scratch import materialize
@@ -89,3 +89,21 @@ def uncategorized_patterns(transactions: DataFrame) -> DataFrame:
             F.min("line_id").alias("first_line_id"),
         )
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Jobs over a folder of input tables
+# ---------------------------------------------------------------------------------------------
+
+
+def run_recategorize_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction's category under the replaceable rule table."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    rules = spark.read.parquet(f"{data_dir}/category_rules.parquet")
+    return recategorize(cleanse(lines), rules)
+
+
+def run_uncategorized_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The opening words of the descriptions that no default rule recognises."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return uncategorized_patterns(cleanse(lines))

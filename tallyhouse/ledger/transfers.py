@@ -1,12 +1,13 @@
 """Transfers between accounts of the bank: their legs, partners, fees and networks."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import HOUR, micros
 from tallyhouse.functions.money import percentage
 from tallyhouse.functions.text import strip
-from tallyhouse.ledger.transactions import dated, is_type
+from tallyhouse.ledger.transactions import cleanse, dated, is_type
+from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.operators.components import connected_components, undirected_links
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordered import OrderedRows, next_known, running_sum
@@ -160,3 +161,26 @@ def attribute_fees(transactions: DataFrame, charge_prefix: str = CHARGE_PREFIX)
     return attach(charges, chargeable, ["account_id", "charged_ref"]).withColumn(
         "fee_percentage", percentage(F.col("fee"), F.abs("charged_amount"))
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Jobs over a folder of input tables
+# ---------------------------------------------------------------------------------------------
+
+
+def run_transfer_fee_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank charge with the transaction that it was for, and its rate."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return money_as_doubles(attribute_fees(cleanse(lines)))
+
+
+def run_transfer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legs of transfers between accounts, paired one to one."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return money_as_doubles(match_legs(legs(cleanse(lines))))
+
+
+def run_transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of accounts that transfers link, directly or through others."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    return account_groups(legs(cleanse(lines)))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import statement_time
@@ -10,7 +10,14 @@ from tallyhouse.ledger.transactions import with_parsed_time
 from tallyhouse.operators.joins import attach, broadcast_if_few
 from tallyhouse.operators.ordered import OrderedRows, previous_known
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.statement_files import FILE, HEADER_RECORD, MISNAMED, data_records
+from tallyhouse.sources.statement_files import (
+    FILE,
+    HEADER_RECORD,
+    MISNAMED,
+    check_headers,
+    data_records,
+    parse_uploads,
+)
 
 LOADED = "loaded"
 REFUSAL_SCHEMA = "file_id bigint, account_id bigint, status string, reason string"
@@ -116,3 +123,21 @@ def with_booking_order(records: DataFrame) -> DataFrame:
         .withColumn("booking_no", direction * F.col("record_no"))
         .drop("newest_first")
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Jobs over a folder of input tables
+# ---------------------------------------------------------------------------------------------
+
+
+def run_statement_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each uploaded statement has the required columns, and which it lacks."""
+    files = spark.read.parquet(f"{data_dir}/statement_files.parquet")
+    return check_headers(files)
+
+
+def run_refused_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads that the bank job would refuse, each with what must be put right."""
+    files = spark.read.parquet(f"{data_dir}/statement_files.parquet")
+    files = parse_uploads(files)
+    return refused(file_outcomes(files))

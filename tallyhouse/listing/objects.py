@@ -1,6 +1,6 @@
 """What the keys of stored objects say about versions, unfinished runs and missing statements."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import with_column_once
@@ -156,3 +156,32 @@ def retention_plan(objects: DataFrame) -> DataFrame:
         )
     staging, cleansed, raw = plans
     return staging.union(cleansed).union(raw).drop("root")
+
+
+# ---------------------------------------------------------------------------------------------
+# Jobs over a folder of input tables
+# ---------------------------------------------------------------------------------------------
+
+
+def run_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest version of every dataset in every holder's store."""
+    listing = spark.read.parquet(f"{data_dir}/store_objects.parquet")
+    return latest_versions(listing)
+
+
+def run_stale_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each store's last run finished, and else the stage to restart from."""
+    listing = spark.read.parquet(f"{data_dir}/store_objects.parquet")
+    return stale_layers(listing)
+
+
+def run_statement_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges that no raw statement of an account covers."""
+    listing = spark.read.parquet(f"{data_dir}/store_objects.parquet")
+    return statement_gaps(listing)
+
+
+def run_version_retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored versions can expire, keeping the newest and all that they were built from."""
+    listing = spark.read.parquet(f"{data_dir}/store_objects.parquet")
+    return retention_plan(listing)

@@ -1,18 +1,41 @@
-"""Where each account's withdrawals and balance are heading."""
+"""Estimates of what comes next: withdrawals, balances, overdrafts and pension values."""
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import or_zero
-from tallyhouse.ledger.balances import by_month, in_next_month
-from tallyhouse.models.backtest import Backtest
+from tallyhouse.functions.dates import month_label
+from tallyhouse.functions.money import or_zero, ratio
+from tallyhouse.ledger.audits import negative_day_count
+from tallyhouse.ledger.balances import by_month, daily_balances, in_next_month, monthly_balances
+from tallyhouse.ledger.transactions import cleanse
+from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.operators.joins import attach
+from tallyhouse.pensions import cleansing
+from tallyhouse.pensions.cleansing import POT
+from tallyhouse.pensions.returns import period_returns
 from tallyhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+
+@dataclass(frozen=True)
+class Backtest:
+    """Estimated rows, their ``error``, and that of assuming no change; None with no outcomes."""
+
+    rows: DataFrame
+    error: float | None
+    baseline_error: float | None
+
+
+# ---------------------------------------------------------------------------------------------
+# Where each account's withdrawals and balance are heading
+# ---------------------------------------------------------------------------------------------
+
 MONTHS_REMEMBERED = 12
 
 # The weights that a forecast may give to the latest month, against the account's usual level.
@@ -82,3 +105,199 @@ def balance_trends(daily: DataFrame, days_ahead: int = 30) -> DataFrame:
         )
         .where(F.col("day_count") >= 2)
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# The chance that an account now in credit closes a day overdrawn next month
+# ---------------------------------------------------------------------------------------------
+
+_RECENT_MONTHS = 3
+_REGULARIZATION = 0.02
+
+# Fitted weights are cut to this many places, so that the order of distributed sums does not show.
+_WEIGHT_PLACES = 4
+
+
+def predict_risk(daily: DataFrame, test_from: str = "2024-12") -> DataFrame:
+    """One row per account and month that it closed in credit, with its ``risk`` for the next.
+
+    A logistic regression is fitted on the months before ``test_from`` whose outcome is known
+    (``role`` train). A month is described only by itself and earlier ones. If the training months
+    all ended alike, every row gets their smoothed overdraft rate.
+    """
+    features = _features()
+    outcome, is_train = F.col("overdrawn_next"), F.col("role") == "train"
+    role = F.when(outcome.isNull(), "open").when(F.col("month") < test_from, "train")
+    months = materialize(
+        _account_months(daily)
+        .withColumns({"overdrawn_next": in_next_month(F.col("negative_days") > 0), **features})
+        .where(F.col("closing") >= 0)
+        .select("account_id", "month", outcome, role.otherwise("test").alias("role"), *features),
+        train=F.count_if(is_train),
+        overdrawn=F.count_if(is_train & outcome),
+    )
+    train, overdrawn = months.metrics["train"], months.metrics["overdrawn"]
+    if 0 < overdrawn < train:
+        risk = _fit(months.rows.where(is_train), list(features))
+    else:
+        risk = F.lit((overdrawn + 1) / (train + 2))
+    return months.rows.select("account_id", "month", outcome, "role", risk.alias("risk"))
+
+
+def _account_months(daily: DataFrame) -> DataFrame:
+    return daily.groupBy("account_id", month_label("date").alias("month")).agg(
+        F.max_by("closing_balance", "date").alias("closing"),
+        F.min("closing_balance").alias("lowest"),
+        F.max("closing_balance").alias("highest"),
+        negative_day_count().alias("negative_days"),
+        F.sum("withdrawals").alias("withdrawals"),
+        F.sum("deposits").alias("deposits"),
+    )
+
+
+def _features() -> dict[str, Column]:
+    """Mostly balances measured in months of the account's own spending, on a compressed scale."""
+    so_far = by_month().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lately = by_month().rowsBetween(1 - _RECENT_MONTHS, Window.currentRow)
+    spending = F.avg("withdrawals").over(so_far).cast("double") + 1
+    swing = F.avg(F.col("highest") - F.col("lowest")).over(lately).cast("double") + 1
+    saving = F.avg(F.col("deposits") - F.col("withdrawals")).over(lately)
+    was_overdrawn = (F.col("negative_days") > 0).cast("double")
+    features = {
+        "cushion": F.asinh(F.col("closing") / spending),
+        "lowest_cushion": F.asinh(F.col("lowest") / spending),
+        "recent_lowest_cushion": F.asinh(F.min("lowest").over(lately) / spending),
+        "swings_covered": F.asinh(F.col("closing") / swing),
+        "saving_rate": F.asinh(saving / spending),
+        "overdrawn_now": was_overdrawn,
+        "overdrawn_share": F.avg(was_overdrawn).over(so_far),
+    }
+    return {name: or_zero(feature) for name, feature in features.items()}
+
+
+def _fit(training: DataFrame, features: list[str]) -> Column:
+    """Fit the regression, and return its probability as a plain column expression."""
+    examples = VectorAssembler(inputCols=features, outputCol="features").transform(
+        training.withColumn("label", F.col("overdrawn_next").cast("double"))
+    )
+    model = LogisticRegression(regParam=_REGULARIZATION, maxIter=30).fit(examples)
+    intercept, *weights = (
+        round(float(weight), _WEIGHT_PLACES) for weight in (model.intercept, *model.coefficients)
+    )
+    log_odds = sum((F.col(name) * weight for name, weight in zip(features, weights)), intercept)
+    return 1 / (1 + F.exp(-log_odds))
+
+
+# ---------------------------------------------------------------------------------------------
+# Estimating what a pension is worth now, from how the other pots on its platform have moved
+# ---------------------------------------------------------------------------------------------
+
+# A period whose log growth exceeds this, times the root of its days, is taken for a typing error.
+MAX_DAILY_MOVE = 0.05
+
+# Weights and rates are summed as decimals, so the sums cancel exactly and every run agrees.
+_EXACT = "decimal(28,18)"
+
+
+def nowcast(periods: DataFrame) -> Backtest:
+    """Estimate each pot's latest valuation with the latest valuation of every pot hidden.
+
+    The valuation before it grows with a platform index learned from all earlier periods, and the
+    cashflows since then take half of that growth. The median error is reported beside that of
+    holding the earlier valuation flat.
+    """
+    periods = materialize(periods).rows
+    last_ends = periods.groupBy(*POT).agg(F.max("end_at").alias("last_end"))
+    is_last = F.col("end_at") == F.col("last_end")
+    marked = attach(periods, last_ends, POT).withColumn("hidden", is_last)
+    index = materialize(_platform_index(marked)).rows
+
+    latest = marked.where(F.col("hidden"))
+    for edge in ("start", "end"):
+        latest = latest.withColumn("day", F.to_date(f"{edge}_at"))
+        latest = attach(latest, index.toDF("platform", "day", f"{edge}_level"), ["platform", "day"])
+    growth = F.exp(F.col("end_level") - F.col("start_level"))
+    estimate = F.col("start_value") * growth + F.col("net_flow") * F.sqrt(growth)
+    estimates = materialize(
+        latest.select(
+            *POT,
+            F.col("end_at").alias("valued_at"),
+            F.col("start_value").alias("previous_value"),
+            F.col("end_value").alias("actual_value"),
+            estimate.alias("estimated_value"),
+        ),
+        model=_median_error("estimated_value"),
+        holding=_median_error("previous_value"),
+    )
+    errors = estimates.metrics["model"], estimates.metrics["holding"]
+    log.info("the median error is %s, against %s by holding the last valuation", *errors)
+    return Backtest(estimates.rows, *errors)
+
+
+def _median_error(estimate: str) -> Column:
+    actual = F.col("actual_value")
+    error = ratio(F.abs(actual - F.col(estimate)), actual)
+    return F.percentile_approx(F.when(actual > 0, error), 0.5)
+
+
+def _platform_index(periods: DataFrame) -> DataFrame:
+    """Each platform's log growth up to every day on which a period starts or ends.
+
+    A day's rate is the weighted mean rate of the visible periods that span it, short ones weighing
+    most. Each period adds its weight on its first day and takes it back on its last.
+    """
+    days, log_growth = F.datediff("end_at", "start_at"), F.log1p("period_return")
+    teaches = ~F.col("hidden") & (days > 0) & (F.abs(log_growth) <= MAX_DAILY_MOVE * F.sqrt(days))
+    edges = F.stack(F.lit(2), F.to_date("start_at"), F.lit(1), F.to_date("end_at"), F.lit(-1))
+    signed_weight = F.when(teaches, F.col("sign") * F.pow(days, -1.5))
+    by_day = Window.partitionBy("platform").orderBy("day")
+    rate = ratio(F.sum("weighted_rate").over(by_day), F.sum("weight").over(by_day))
+    until_yesterday = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        periods.select("*", edges.alias("day", "sign"))
+        .groupBy("platform", "day")
+        .agg(
+            F.sum(signed_weight.cast(_EXACT)).alias("weight"),
+            F.sum(ratio(signed_weight * log_growth, days).cast(_EXACT)).alias("weighted_rate"),
+        )
+        .withColumn("step", rate * F.datediff(F.lead("day").over(by_day), "day"))
+        .select("platform", "day", or_zero(F.sum("step").over(until_yesterday)).alias("level"))
+    )
+
+
+# ---------------------------------------------------------------------------------------------
+# Jobs over a folder of input tables
+# ---------------------------------------------------------------------------------------------
+
+
+def run_withdrawals_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's forecast withdrawals for the next month, beside what happened."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    daily = daily_balances(cleanse(lines))
+    monthly = monthly_balances(daily)
+    return money_as_doubles(forecast_withdrawals(monthly).rows)
+
+
+def run_balance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The straight trend of each account's closing balance, projected 30 days ahead."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    daily = daily_balances(cleanse(lines))
+    return balance_trends(daily)
+
+
+def run_overdraft_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that an account in credit at a month's end is overdrawn in the next."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    daily = daily_balances(cleanse(lines))
+    return predict_risk(daily)
+
+
+def run_pension_value_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate of each pot's latest value, made without seeing it."""
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    periods = period_returns(cleansed)
+    return money_as_doubles(nowcast(periods).rows)

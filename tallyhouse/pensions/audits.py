@@ -1,10 +1,11 @@
 """Data-quality reports over the valuation and cashflow sheets."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.parsing import is_malformed
+from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordered import OrderedRows, next_known, previous_known, running_sum
 from tallyhouse.pensions import cleansing
@@ -23,7 +24,7 @@ def parse_errors(raw: DataFrame, allowed: DataFrame) -> DataFrame:
         for text, result in parsed.items()
     }
     return (
-        cleansing.typed_rows(cleansing.on_platforms(raw, allowed))
+        cleansing.typed_rows(raw.join(allowed, "platform", "semi"))
         .withColumns(rejected)
         .unpivot(["side", "row_id", "holder_id"], list(parsed), "field", "raw_text")
         .where(F.isnotnull("raw_text"))
@@ -133,3 +134,57 @@ def suggest_platform_names(raw: DataFrame, platforms: DataFrame, max_edits: int
         )
     )
     return attach(unknown, nearest, ["typed_name"])
+
+
+# ---------------------------------------------------------------------------------------------
+# Jobs over a folder of input tables
+# ---------------------------------------------------------------------------------------------
+
+
+def run_worksheet_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time and value on a pension platform that cannot be parsed, in the latest sheets."""
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    latest = cleansing.latest_copies(snapshots, cashflows)
+    return parse_errors(latest, allowed)
+
+
+def run_pension_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per holder, the raw versions used and the rows that come out of each stage."""
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    latest = cleansing.latest_copies(snapshots, cashflows)
+    return stage_counts(latest, allowed)
+
+
+def run_platform_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pots have both valuations and cashflows, and which lack a side."""
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    return coverage(cleansed)
+
+
+def run_platform_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-typed platform names that match no known one, with the name probably meant."""
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    latest = cleansing.latest_copies(snapshots, cashflows)
+    return suggest_platform_names(latest, known)
+
+
+def run_valuation_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valuations so far from both of their neighbours that they are probably mistyped."""
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    return money_as_doubles(valuation_spikes(cleansed))

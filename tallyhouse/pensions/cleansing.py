@@ -62,11 +62,6 @@ def named_pension_platforms(spark: SparkSession, names: Iterable[str]) -> DataFr
     return spark.range(1).select(platform, F.lit("pension").alias("asset_class"))
 
 
-def on_platforms(rows: DataFrame, allowed: DataFrame) -> DataFrame:
-    """The rows whose platform is in ``allowed``, exactly in case and spaces."""
-    return rows.join(allowed, "platform", "semi")
-
-
 def with_slug_folder(rows: DataFrame) -> DataFrame:
     """Add the ``platform_slug``, and ``slug_folder``, the name of the folder for its output.
 
@@ -106,5 +101,5 @@ def cleanse(rows: DataFrame, allowed: DataFrame) -> DataFrame:
 
     Repeats and undated rows stay, and columns that are not known here pass through.
     """
-    readable = typed_rows(on_platforms(rows, allowed)).where(~F.col("malformed_time"))
+    readable = typed_rows(rows.join(allowed, "platform", "semi")).where(~F.col("malformed_time"))
     return readable.select([F.col(f"`{name}`") for name in cleansed_columns(rows)])

@@ -1,12 +1,14 @@
 """What has been paid into and taken out of each pot."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, tax_year
 from tallyhouse.functions.money import or_zero, ratio, sum_where
+from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.operators.ordered import OrderedRows, forward_fill, previous_known, running_sum
 from tallyhouse.operators.recurrences import linear_recurrence
+from tallyhouse.pensions import cleansing
 from tallyhouse.pensions.cleansing import CASHFLOW, POT, SNAPSHOT, is_side
 
 
@@ -125,3 +127,56 @@ def realised_gains(cleansed: DataFrame) -> DataFrame:
         (-value - released).alias("realised_gain"),
         (cost - released).alias("cost_after"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Jobs over a folder of input tables
+# ---------------------------------------------------------------------------------------------
+
+
+def run_running_cash_invested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running total of each pot's contributions, cashflow by cashflow."""
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    paid = cleansing.cleanse(cleansing.latest_copies(cashflows=cashflows), allowed)
+    return money_as_doubles(running_invested(paid))
+
+
+def run_snapshot_gain_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each snapshot with the cash invested as of its time, and the gain on it."""
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    return money_as_doubles(snapshot_gains(cleansed))
+
+
+def run_tax_year_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holder's pension payments and withdrawals per tax year."""
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    paid = cleansing.cleanse(cleansing.latest_copies(cashflows=cashflows), allowed)
+    return money_as_doubles(tax_year_totals(paid))
+
+
+def run_missed_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The breaks in a pot's monthly contributions, and whether they have resumed."""
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    return money_as_doubles(missed_contributions(cleansed))
+
+
+def run_realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each withdrawal split into returned cost and realised gain."""
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    return money_as_doubles(realised_gains(cleansed))

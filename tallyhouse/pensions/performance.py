@@ -2,14 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_between
-from tallyhouse.functions.money import MONEY_TOTAL, percentage, to_pence
-from tallyhouse.operators.interpolation import interpolate, surrounding_anchors
+from tallyhouse.functions.money import (
+    MONEY_TOTAL,
+    money_label,
+    percentage,
+    percentage_label,
+    sign_class,
+    to_pence,
+)
+from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.operators.joins import attach
-from tallyhouse.operators.ordered import OrderedRows, Scan, key_total, next_known, running_sum
+from tallyhouse.operators.ordered import (
+    OrderedRows,
+    Scan,
+    interpolate,
+    key_total,
+    next_known,
+    position,
+    running_sum,
+    surrounding_anchors,
+)
+from tallyhouse.operators.selection import first_per_key
+from tallyhouse.pensions import cleansing
 from tallyhouse.pensions.cleansing import CASHFLOW, POT, SNAPSHOT, is_side
 from tallyhouse.sources.scratch import materialize
 
@@ -166,3 +184,66 @@ def combined_series(cleansed: DataFrame) -> DataFrame:
         .where(F.col("own_events") > 0)
         .drop("own_events")
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# The figures and chart tables of the pension dashboard, built from staged performance
+# ---------------------------------------------------------------------------------------------
+
+
+def kpis(performance: DataFrame) -> DataFrame:
+    """Each pot's latest actual figures, which are null when its last event is not a valuation."""
+    return first_per_key(performance, POT, [F.desc("timestamp")]).select(
+        *POT,
+        "timestamp",
+        "pension_value",
+        "cash_invested",
+        "gain_loss_absolute",
+        "gain_loss_percentage",
+        money_label(F.col("pension_value")).alias("value_label"),
+        money_label(F.col("cash_invested")).alias("invested_label"),
+        money_label(F.col("gain_loss_absolute")).alias("gain_label"),
+        percentage_label(F.col("gain_loss_percentage")).alias("percentage_label"),
+    )
+
+
+def performance_series(performance: DataFrame) -> DataFrame:
+    """The points of the value and cash invested lines, and of the signed gain bars."""
+    figures = [
+        "cash_invested",
+        "pension_value",
+        "imputed_pension_value",
+        "gain_loss_absolute",
+        "gain_loss_percentage",
+    ]
+    staged = performance.select(*POT, "timestamp", *figures)
+    ordered = OrderedRows.of(staged, POT, ["timestamp"], stored=True)
+    gain_sign = sign_class(F.col("gain_loss_absolute")).alias("gain_sign")
+    return ordered.scan(position=position()).rows.select(
+        *POT, "timestamp", "position", *figures, gain_sign
+    )
+
+
+# ---------------------------------------------------------------------------------------------
+# Jobs over a folder of input tables
+# ---------------------------------------------------------------------------------------------
+
+
+def run_pension_daily_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pot's cash invested and imputed value on a daily grid."""
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    return money_as_doubles(daily_values(cleansed))
+
+
+def run_combined_pension_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of a holder's pots added up into one series."""
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
+    return money_as_doubles(combined_series(cleansed))

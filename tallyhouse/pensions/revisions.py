@@ -5,7 +5,7 @@ The windows here run over one row per copy, never over the rows of a copy.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import sum_where
@@ -102,3 +102,15 @@ def performance_by_run(raw: DataFrame, allowed: DataFrame) -> DataFrame:
     )
     seen = cleansing.cleanse(raw, allowed).join(copies_seen, ["side", "holder_id", "version_stamp"])
     return performance(seen, [*POT, "version"])
+
+
+# ---------------------------------------------------------------------------------------------
+# Jobs over a folder of input tables
+# ---------------------------------------------------------------------------------------------
+
+
+def run_worksheet_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet rows added or removed between successive raw copies."""
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    return version_diff(cleansing.stack_sides(snapshots, cashflows))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
@@ -128,7 +128,7 @@ def screen(landed: DataFrame, allowed: DataFrame) -> ScreenedWorkbooks:
     layouts = materialize(_layouts(_headers(landed))).rows
     readable = layouts.where(F.isnull("reason"))
     records = _named_cells(attach(_records(landed), readable, _SHEET, "inner"))
-    typed = materialize(cleansing.typed_rows(cleansing.on_platforms(records, allowed))).rows
+    typed = materialize(cleansing.typed_rows(records.join(allowed, "platform", "semi"))).rows
     first = F.min(F.struct("row_id", "time_text"))
     bad_time = F.format_string("malformed time in row %d: %s", first.row_id, first.time_text)
     failures = materialize(
@@ -175,3 +175,14 @@ def _named_cells(records: DataFrame) -> DataFrame:
         cell("value").alias("value_text"),
         F.map_from_arrays(others, F.transform(others, cell)).alias("other_columns"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Jobs over a folder of input tables
+# ---------------------------------------------------------------------------------------------
+
+
+def run_worksheet_header_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each worksheet header with its clean name, and whether it is typed, kept or dropped."""
+    sheet_rows = spark.read.parquet(f"{data_dir}/worksheet_rows.parquet")
+    return header_map(sheet_rows)

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.ledger.balances import DAILY_SCHEMA, daily_key
-from tallyhouse.ledger.transactions import LINE_ORDER, chronological, ledger_key
+from tallyhouse.ledger.transactions import LINE_COLUMNS, LINE_ORDER, chronological, ledger_key
+from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.pensions.cleansing import CASHFLOW, POT, SNAPSHOT, stack_sides, with_slug_folder
 from tallyhouse.pensions.performance import PERFORMANCE_SCHEMA
-from tallyhouse.plans.pension_job import CLEANSED_DATASETS
+from tallyhouse.plans import pension_job
+from tallyhouse.plans.ledger_job import DAILY_BALANCES, TRANSACTIONS, LedgerJob, stage_loaded_lines
+from tallyhouse.plans.pension_job import CLEANSED_DATASETS, PensionJob, stage_latest_copies
 from tallyhouse.sources.csv_tables import read_csv, write_csv
-from tallyhouse.sources.layers import Layer, Version
-from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.sources.layers import Lake, Layer, Version
+from tallyhouse.sources.scratch import scratch_path, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -97,3 +100,55 @@ def read_exported_daily_balances(
 
 def read_exported_performance(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, folder, PERFORMANCE_SCHEMA, recursiveFileLookup=True)
+
+
+# ---------------------------------------------------------------------------------------------
+# Each job run once over a folder of input tables, into a new lake, and read back
+# ---------------------------------------------------------------------------------------------
+
+
+def run_transactions_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions, exported as chronological CSV files and read back with their types."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    lake = Lake(spark, scratch_path(spark, "lake"))
+    cleansed = LedgerJob(lake).cleanse_lines(lines.select("line_id", *LINE_COLUMNS))
+    folder = lake.path("exports", TRANSACTIONS)
+    export_transactions(cleansed.read(TRANSACTIONS), folder)
+    return money_as_doubles(read_exported_transactions(spark, folder))
+
+
+def run_daily_balances_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged daily balances, exported as CSV files and read back with their types."""
+    folder = Lake(spark, scratch_path(spark, "lake")).path("exports", DAILY_BALANCES)
+    export_daily_balances(stage_loaded_lines(spark, data_dir), folder)
+    return money_as_doubles(read_exported_daily_balances(spark, folder))
+
+
+def run_pension_cleansed_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleansed workbooks, exported as CSV and read back, with a row for each further cell."""
+    rows = spark.read.parquet(f"{data_dir}/worksheet_rows.parquet")
+    platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    lake = Lake(spark, scratch_path(spark, "lake"))
+    pension_job.land_workbooks(lake, rows)
+    cleansed = PensionJob(lake, platforms).cleanse_workbooks()
+    exported = publish_cleansed_sheets(cleansed, lake.layer(pension_job.DOMAIN, "exports"))
+    cells = read_published_sheets(exported).select(
+        "*", F.explode_outer("other_columns").alias("column_name", "cell")
+    )
+    return cells.select(
+        "holder_id",
+        "side",
+        F.col("row_id").alias("row_no"),
+        "column_name",
+        "platform",
+        "timestamp",
+        F.col("value").cast("double"),
+        "cell",
+    )
+
+
+def run_performance_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged performance, exported as CSV files per platform and read back with its types."""
+    folder = Lake(spark, scratch_path(spark, "lake")).path("exports", pension_job.PERFORMANCE)
+    export_performance(stage_latest_copies(spark, data_dir), folder)
+    return money_as_doubles(read_exported_performance(spark, folder))

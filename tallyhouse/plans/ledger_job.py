@@ -6,6 +6,7 @@ Every stage publishes one version, whose record also holds the stage's audit fig
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,10 @@ from tallyhouse.errors import MalformedDataError, NoVersionError
 from tallyhouse.functions.rules import DEFAULT_RULES, Rule, categories, rules_from_table
 from tallyhouse.ledger import audits, balances, transactions, uploads
 from tallyhouse.ledger.transactions import BOOKING_ORDER, FILE_ORDER, LINE_ORDER
-from tallyhouse.operators.columns import empty_table
+from tallyhouse.operators.columns import empty_table, money_as_doubles
 from tallyhouse.sources import statement_files
-from tallyhouse.sources.layers import DEFAULT_ENVIRONMENT, Lake, Version, fresh_stamp
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.layers import DEFAULT_ENVIRONMENT, Lake, Version, fresh_stamp, stamp_of
+from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -216,3 +217,114 @@ def refresh(
         job.land(new_uploads)
     cleansed = job.cleansed.find(stamp) or job.cleanse_files(stamp, by_currency, booking_order)
     return LedgerRun(cleansed, job.staging.find(stamp) or job.stage_balances(stamp))
+
+
+# ---------------------------------------------------------------------------------------------
+# Each job run once over a folder of input tables, into a new lake, and read back
+# ---------------------------------------------------------------------------------------------
+
+
+def run_ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily balances that the whole bank job stages from the uploaded statement files."""
+    files = spark.read.parquet(f"{data_dir}/statement_files.parquet")
+    run = refresh(spark, scratch_path(spark, "lake"), new_uploads=files)
+    return money_as_doubles(run.staged.read(DAILY_BALANCES))
+
+
+def run_multi_ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily balances per account and file currency, in booking order and under the rule table."""
+    run = refresh(
+        spark,
+        scratch_path(spark, "lake"),
+        new_uploads=spark.read.parquet(f"{data_dir}/statement_files.parquet"),
+        rules=spark.read.parquet(f"{data_dir}/category_rules.parquet"),
+        by_currency=True,
+        booking_order=True,
+    )
+    return money_as_doubles(run.staged.read(DAILY_BALANCES))
+
+
+def run_statement_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five required fields of every record in the landed statement files, as text."""
+    files = spark.read.parquet(f"{data_dir}/statement_files.parquet")
+    job = LedgerJob(Lake(spark, scratch_path(spark, "lake")))
+    job.land(files)
+    return job.read_raw().records
+
+
+def run_statement_cleanse(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The transactions that cleansing publishes from the loaded statement lines."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    job = LedgerJob(Lake(spark, scratch_path(spark, "lake")))
+    cleansed = job.cleanse_lines(lines, strict=strict).read(TRANSACTIONS)
+    return money_as_doubles(cleansed.select("line_id", *transactions.TRANSACTION_COLUMNS))
+
+
+def run_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's daily balances and flows, staged from the latest cleansed version."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    job = LedgerJob(Lake(spark, scratch_path(spark, "lake")))
+    job.cleanse_lines(lines.select("line_id", *transactions.LINE_COLUMNS))
+    return money_as_doubles(job.stage_balances().read(DAILY_BALANCES))
+
+
+def run_daily_balances_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily balances staged apart by currency, for accounts whose lines are in more than one."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    job = LedgerJob(Lake(spark, scratch_path(spark, "lake")))
+    job.publish_balances(balances.by_currency(transactions.cleanse(lines)))
+    return money_as_doubles(job.latest_balances())
+
+
+def run_ledger_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger as published with its null amounts and balances worked out, and their origins."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    job = LedgerJob(Lake(spark, scratch_path(spark, "lake")))
+    version = job.stage_repaired(transactions.cleanse(lines))
+    return money_as_doubles(version.read(REPAIRED_LEDGER))
+
+
+def run_ledger_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bank dashboard's headline figures for each account."""
+    return money_as_doubles(balances.kpis(stage_loaded_lines(spark, data_dir)))
+
+
+def run_balance_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table behind the closing balance and net change charts."""
+    return money_as_doubles(balances.balance_series(stage_loaded_lines(spark, data_dir)))
+
+
+def run_calendar_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of each account's cash flow calendar."""
+    return money_as_doubles(balances.calendar_heatmap(stage_loaded_lines(spark, data_dir)))
+
+
+def run_ledger_versioned_publish(
+    spark: SparkSession,
+    data_dir: str,
+    earlier: datetime = datetime(2025, 1, 1),
+    later: datetime = datetime(2025, 8, 1),
+) -> DataFrame:
+    """Two versions of daily balances: as known at ``earlier``, and of all lines as ``later``."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    job = LedgerJob(Lake(spark, scratch_path(spark, "lake")))
+    for moment, known in ((earlier, lines.where(loaded_before(earlier))), (later, lines)):
+        job.publish_balances(balances.daily_balances(transactions.cleanse(known)), stamp_of(moment))
+    is_latest = F.col("version") == job.staging.latest(DAILY_BALANCES).stamp
+    history = job.staging.read_history(DAILY_BALANCES)
+    figures = history.drop("version").columns
+    return money_as_doubles(history.select("version", *figures, is_latest.alias("is_latest")))
+
+
+def loaded_before(moment: datetime) -> Column:
+    """Whether a line had arrived before this moment, which like its ``loaded_at`` has no zone."""
+    return F.col("loaded_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def stage_loaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the daily balances of the loaded lines, and read them back as a dashboard would."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    daily = balances.daily_balances(transactions.cleanse(lines))
+    job = LedgerJob(Lake(spark, scratch_path(spark, "lake")))
+    job.publish_balances(daily)
+    return job.latest_balances()

@@ -7,20 +7,23 @@ all the steps that this table has not seen, so it also finishes whatever a stopp
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import DEFAULT_RULES, Rule
 from tallyhouse.ledger import transactions, uploads
 from tallyhouse.ledger.transactions import FILE_ORDER, IDENTITY, TRANSACTION_SCHEMA
-from tallyhouse.operators.joins import broadcast_if_few
+from tallyhouse.operators.columns import money_as_doubles
+from tallyhouse.operators.joins import attach, broadcast_if_few
 from tallyhouse.pensions import cleansing, revisions
 from tallyhouse.plans import ledger_job, pension_job
+from tallyhouse.plans.ledger_job import loaded_before
 from tallyhouse.sources import statement_files
 from tallyhouse.sources.keyed_table import INSERTED, KeyedTable, never
 from tallyhouse.sources.layers import Lake, Version
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
 from tallyhouse.streaming.ledger import LiveLedger
 from tallyhouse.streaming.views import DailyBalances
 
@@ -149,3 +152,40 @@ class ValuationHistory:
             counts = self._history.merge(step, continued, against, delete_missing=True)
         log.info("added sheet copies to the valuation history: %s", counts)
         return counts
+
+
+# ---------------------------------------------------------------------------------------------
+# Each job run once over a folder of input tables, into a new lake, and read back
+# ---------------------------------------------------------------------------------------------
+
+
+def run_statement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored transactions after merging in the uploaded statement files."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    files = spark.read.parquet(f"{data_dir}/statement_files.parquet")
+    book = StatementBook(Lake(spark, scratch_path(spark, "lake")))
+    book.start_from(lines)
+    book.merge(files)
+    return money_as_doubles(book.read())
+
+
+def run_daily_balances_upsert(
+    spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 7, 1)
+) -> DataFrame:
+    """Daily balances stored at ``cut_off`` and then updated, showing which days changed."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    book = BalanceBook(Lake(spark, scratch_path(spark, "lake")))
+    book.upsert(lines.where(loaded_before(cut_off)))
+    book.upsert(lines.where(~loaded_before(cut_off)))
+    return money_as_doubles(book.read())
+
+
+def run_valuation_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valuation as stated, corrected or withdrawn: older copies first, then the newest."""
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    history = ValuationHistory(Lake(spark, scratch_path(spark, "lake")), known_platforms)
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    newest = snapshots.groupBy("holder_id").agg(F.max("version_stamp").alias("version_stamp"))
+    history.add(attach(snapshots, newest, newest.columns, "anti"))
+    history.add(snapshots)
+    return money_as_doubles(history.read())

@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MalformedDataError, NoVersionError
-from tallyhouse.operators.columns import empty_table
+from tallyhouse.operators.columns import empty_table, money_as_doubles
 from tallyhouse.operators.joins import attach
 from tallyhouse.pensions import audits, cleansing, revisions, workbooks
 from tallyhouse.pensions.cleansing import CASHFLOW, POT, SNAPSHOT, with_slug_folder
-from tallyhouse.pensions.performance import PERFORMANCE_SCHEMA, performance
+from tallyhouse.pensions.performance import (
+    PERFORMANCE_SCHEMA,
+    kpis,
+    performance,
+    performance_series,
+)
 from tallyhouse.sources.layers import DEFAULT_ENVIRONMENT, Lake, Layer, Version, fresh_stamp
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +94,7 @@ class PensionJob:
         self, raw: DataFrame, stamp: str | None = None, strict: bool = False
     ) -> Version:
         """Cleanse the given raw rows of both sides into two datasets under one version."""
-        typed = cleansing.typed_rows(cleansing.on_platforms(raw, self.allowed))
+        typed = cleansing.typed_rows(raw.join(self.allowed, "platform", "semi"))
         with self.cleansed.publish(stamp) as version:
             _write_cleansed(version, typed)
             if malformed := version.metrics[QUARANTINE]["rows"]:
@@ -252,3 +257,77 @@ def refresh(
     if staged := job.staging.find(stamp):
         return PensionRun(raw, cleansed, StagingOutcome(staged, staged.read(SKIPPED_POTS)))
     return PensionRun(raw, cleansed, job.stage_performance(stamp))
+
+
+# ---------------------------------------------------------------------------------------------
+# Each job run once over a folder of input tables, into a new lake, and read back
+# ---------------------------------------------------------------------------------------------
+
+
+def run_pension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The performance that the whole pension job stages from the holders' workbooks."""
+    rows = spark.read.parquet(f"{data_dir}/worksheet_rows.parquet")
+    platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    lake = Lake(spark, scratch_path(spark, "lake"))
+    refresh(spark, lake.root, worksheet_rows=rows, platforms=platforms)
+    return money_as_doubles(PensionJob(lake, platforms).latest_performance())
+
+
+def run_worksheet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the two sheets as landed in the raw layer."""
+    rows = spark.read.parquet(f"{data_dir}/worksheet_rows.parquet")
+    version = land_workbooks(Lake(spark, scratch_path(spark, "lake")), rows)
+    cells = workbooks.cells(read_latest_sides(version.layer, RAW_DATASETS))
+    datasets = {sheet: RAW_DATASETS[side] for side, sheet in workbooks.SHEETS.items()}
+    return cells.withColumnRenamed("sheet_name", "dataset").replace(datasets, subset=["dataset"])
+
+
+def run_pension_cleanse(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The typed pension rows that cleansing publishes from each holder's newest sheet copies."""
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    job = PensionJob(Lake(spark, scratch_path(spark, "lake")), known_platforms)
+    job.cleanse_copies(snapshots, cashflows, strict=strict)
+    columns = ["side", "row_id", *POT, "timestamp", "value", "entry_note"]
+    return money_as_doubles(job.latest_cleansed().select(columns))
+
+
+def run_pension_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pot's series of cash invested, value and gain, staged from the cleansed layer."""
+    return money_as_doubles(stage_latest_copies(spark, data_dir))
+
+
+def run_pension_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pension dashboard's headline figures for each pot."""
+    return money_as_doubles(kpis(stage_latest_copies(spark, data_dir)))
+
+
+def run_performance_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table behind the pension value and gain charts."""
+    staged = stage_latest_copies(spark, data_dir)
+    return money_as_doubles(performance_series(staged))
+
+
+def run_performance_publish_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pot's newest published series, after backfilling every past run."""
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    job = PensionJob(Lake(spark, scratch_path(spark, "lake")), known_platforms)
+    job.backfill(snapshots, cashflows)
+    figures = ["cash_invested", "pension_value", "imputed_pension_value"]
+    newest = job.latest_backfilled().select(*POT, "timestamp", "platform_slug", "version", *figures)
+    return money_as_doubles(newest)
+
+
+def stage_latest_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleanse and stage the newest sheet copies, and read them back as a dashboard would."""
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    latest = cleansing.latest_copies(snapshots, cashflows)
+    job = PensionJob(Lake(spark, scratch_path(spark, "lake")), known_platforms)
+    job.publish_cleansed(latest)
+    job.stage_performance()
+    return job.latest_performance()

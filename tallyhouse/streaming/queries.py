@@ -19,7 +19,7 @@ from tallyhouse.streaming.pensions import LivePensions
 BATCHES = 3
 
 
-def stream_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingestion log after every uploaded statement has landed in the watched folder."""
     inbox = StatementInbox(Lake(spark, scratch_path(spark, "lake")))
     uploads = spark.read.parquet(f"{data_dir}/statement_files.parquet")
@@ -28,7 +28,7 @@ def stream_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return inbox.outcomes().drop("reason")
 
 
-def stream_statement_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_statement_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansed transactions, kept current as lines arrive."""
     lake = Lake(spark, scratch_path(spark, "lake"))
     ledger = LiveLedger(lake)
@@ -36,37 +36,37 @@ def stream_statement_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_doubles(ledger.read())
 
 
-def stream_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily balances, with past days corrected as late lines arrive."""
     return _caught_up(views.DailyBalances, spark, data_dir)
 
 
-def stream_current_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_current_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's latest balance, whatever the order in which its lines arrive."""
     return _caught_up(views.CurrentBalances, spark, data_dir)
 
 
-def stream_overdraft_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_overdraft_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overdraft alerts that still stand once all lines have arrived."""
     return _caught_up(views.OverdraftAlerts, spark, data_dir)
 
 
-def stream_card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of five or more card payments, each within ten minutes of the one before."""
     return _caught_up(views.CardBursts, spark, data_dir)
 
 
-def stream_transfer_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_transfer_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outgoing transfers, confirmed as their receiving legs arrive."""
     return _caught_up(views.TransferConfirmations, spark, data_dir)
 
 
-def stream_flow_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_flow_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding seven-day totals by currency and transaction type."""
     return _caught_up(views.FlowWindows, spark, data_dir)
 
 
-def stream_pension_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_pension_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pension performance, kept current as copies of the two sheets arrive."""
     known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
     lake = Lake(spark, scratch_path(spark, "lake"))

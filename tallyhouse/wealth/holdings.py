@@ -1,12 +1,18 @@
-"""Net worth and its split by asset class."""
+"""A holder's bank accounts and pensions together: net worth, cash flow and reconciliation."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.money import ratio, sum_where
-from tallyhouse.ledger.currency import with_rate
+from tallyhouse.ledger.activity import in_pounds, with_rate
+from tallyhouse.ledger.balances import daily_balances
+from tallyhouse.ledger.transactions import cleanse, dated, is_type
+from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.operators.joins import attach
-from tallyhouse.pensions.cleansing import POT, SNAPSHOT, is_side
+from tallyhouse.operators.selection import first_per_key
+from tallyhouse.pensions import cleansing
+from tallyhouse.pensions.cleansing import CASHFLOW, POT, SNAPSHOT, is_side
 from tallyhouse.pensions.performance import latest_valuations
 from tallyhouse.sources.scratch import materialize
 
@@ -90,3 +96,134 @@ def _monthly_valuations(assets: DataFrame, platforms: DataFrame) -> DataFrame:
         .agg(F.max_by("value", F.struct("timestamp", "row_id")).alias("value"))
         .join(platforms, "platform")
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# What each holder earns, spends and saves, over all of their accounts
+# ---------------------------------------------------------------------------------------------
+
+
+def monthly_cash_flow(
+    transactions: DataFrame, accounts: DataFrame, rates: DataFrame, allowed: DataFrame
+) -> DataFrame:
+    """Each holder's income, spending and pension payments per month, in pounds.
+
+    Moves between a holder's own accounts count as none of these, and card refunds lower spending.
+    Payments to the ``allowed`` platforms are saved, not spent. ``savings_rate`` is the share of
+    income that was not spent. ``unconverted`` counts transactions without an amount in pounds.
+    """
+    pounds = F.col("amount_gbp")
+    to_pension = is_type("transfer_out") & (pounds < 0) & F.isnotnull("platform")
+    is_income = (pounds > 0) & ~is_type("card")
+    platforms = allowed.select("platform", F.col("platform").alias("counterparty"))
+    figures = {
+        "income": sum_where(is_income, pounds),
+        "spending": sum_where(~is_income & ~to_pension, -pounds),
+        "pension_payments": sum_where(to_pension, -pounds),
+        "unconverted": F.count_if(pounds.isNull()),
+    }
+    per_peer = (
+        attach(in_pounds(dated(transactions), rates), platforms, ["counterparty"])
+        .groupBy("account_id", "peer_account_id", month_label("datetime").alias("month"))
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+    )
+    owners = accounts.select("account_id", "holder_id")
+    owned = attach(per_peer, owners, ["account_id"], "inner")
+    return (
+        attach(owned, owners.toDF("peer_account_id", "peer_holder_id"), ["peer_account_id"])
+        .where(~F.col("holder_id").eqNullSafe(F.col("peer_holder_id")))
+        .groupBy("holder_id", "month")
+        .agg(*[F.sum(name).alias(name) for name in figures])
+        .withColumn("savings_rate", 1 - ratio(F.col("spending"), F.col("income")))
+    )
+
+
+# ---------------------------------------------------------------------------------------------
+# Checking bank payments to pension platforms against the holders' cashflow sheets
+# ---------------------------------------------------------------------------------------------
+
+
+def reconcile_contributions(
+    transactions: DataFrame,
+    accounts: DataFrame,
+    cleansed: DataFrame,
+    allowed: DataFrame,
+    max_lag_days: int = 5,
+) -> DataFrame:
+    """Each payment to an allowed platform, with the first equal cashflow noted soon after it.
+
+    Each cashflow is offered to the few days on which it could have been paid, and the best offer is
+    kept, so the join has one candidate per payment.
+    """
+    same_payment = [*POT, "paid_on", "amount"]
+    payments = (
+        dated(transactions)
+        .where(is_type("transfer_out") & (F.col("amount") < 0))
+        .select(
+            "line_id",
+            "account_id",
+            F.col("counterparty").alias("platform"),
+            F.to_date("datetime").alias("paid_on"),
+            (-F.col("amount")).alias("amount"),
+        )
+    )
+    owners = accounts.select("account_id", "holder_id")
+    owned = attach(payments.join(allowed, "platform", "semi"), owners, ["account_id"], "inner")
+    offers = (
+        cleansed.where(is_side(CASHFLOW) & F.isnotnull("timestamp"))
+        .withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_lag_days))))
+        .withColumn("paid_on", F.date_sub(F.to_date("timestamp"), F.col("lag_days")))
+        .withColumnsRenamed({"value": "amount", "row_id": "cashflow_row_id"})
+    )
+    best = first_per_key(offers, same_payment, ["timestamp", "cashflow_row_id"])
+    return attach(owned, best, same_payment).select(
+        "line_id", *same_payment, "cashflow_row_id", "lag_days"
+    )
+
+
+# ---------------------------------------------------------------------------------------------
+# Jobs over a folder of input tables
+# ---------------------------------------------------------------------------------------------
+
+
+def run_net_worth_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holder's month-end net worth in pounds."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    rates = spark.read.parquet(f"{data_dir}/fx_rates.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    daily = daily_balances(cleanse(lines))
+    assets = cleansing.cleanse(cleansing.latest_copies(snapshots), known_platforms)
+    net_worth = monthly_net_worth(daily, accounts, rates, assets, known_platforms)
+    return money_as_doubles(net_worth)
+
+
+def run_holder_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holder's monthly income, spending and savings rate, without moves between accounts."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    rates = spark.read.parquet(f"{data_dir}/fx_rates.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    return monthly_cash_flow(cleanse(lines), accounts, rates, allowed)
+
+
+def run_asset_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holder's latest recorded wealth by asset class."""
+    snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    assets = cleansing.cleanse(cleansing.latest_copies(snapshots), known_platforms)
+    return money_as_doubles(asset_allocation(assets, known_platforms))
+
+
+def run_contribution_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank payment to a pension platform, with its entry in the cashflow sheet if any."""
+    lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
+    accounts = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
+    allowed = cleansing.pension_platforms(known_platforms)
+    paid = cleansing.cleanse(cleansing.latest_copies(cashflows=cashflows), allowed)
+    reconciled = reconcile_contributions(cleanse(lines), accounts, paid, allowed)
+    return money_as_doubles(reconciled)

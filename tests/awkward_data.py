@@ -97,6 +97,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "platforms": [{"platform": name, "asset_class": kind} for name, kind in PLATFORMS.items()],
         "category_rules": _category_rules(),
         "fx_rates": _fx_rates(random),
+        "line_reviews": _line_reviews(random, lines),
     }
 
 
@@ -229,6 +230,21 @@ def _spend_labels(random: Random, lines: list[dict]) -> list[dict]:
     ]
 
 
+def _line_reviews(random: Random, lines: list[dict]) -> list[dict]:
+    """Verdicts that repeat, tie and are withdrawn. Only the usual shop is seldom disputed."""
+    complaints = ["charged_twice", "wrong_amount", "not_recognised", None]
+    return [
+        {
+            "line_id": line["line_id"],
+            "verdict": _mostly(
+                random, "genuine", complaints, 0.1 if line["counterparty"] == SHOPS[0] else 0.9
+            ),
+            "reviewed_at": datetime(2025, 8, random.randint(1, 2)),
+        }
+        for line in random.choices(lines, k=len(lines))
+    ]
+
+
 def _sheet_row(random: Random, valuations: bool, dirt: float) -> dict:
     monthly = datetime(2024, random.randint(1, 12), random.choice([5, 6]))
     moment = _mostly(random, monthly, INSTANTS[:4], 0.25) + _mostly(random, GAPS[0], GAPS, 0.2)

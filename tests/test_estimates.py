@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import QUERIES
 from tallyhouse.ledger.balances import monthly_balances
-from tallyhouse.models import anomalies, forecasts, nowcast, overdraft_risk, segments
-from tallyhouse.models.spend_categories import predict_categories
+from tallyhouse.models import forecasts, spending
+from tallyhouse.models.spending import predict_categories
 from tallyhouse.pensions.cleansing import POT
 from tallyhouse.pensions.performance import latest_valuations
 from tallyhouse.pensions.returns import period_returns
@@ -121,44 +121,44 @@ def test_forecasts_beat_repeating_and_ignore_the_future(daily):
 
 
 def test_overdraft_risk_ranks_later_months_and_ignores_the_future(daily):
-    risks = overdraft_risk.predict_risk(daily)
+    risks = forecasts.predict_risk(daily)
     held_out = frame(risks.where("role = 'test'"))
     assert held_out.risk.between(0, 1).all()
     assert area_under_curve(held_out.risk, held_out.overdrawn_next) > 0.85
 
-    made_then = overdraft_risk.predict_risk(daily.where("date < '2025-01-01'"))
+    made_then = forecasts.predict_risk(daily.where("date < '2025-01-01'"))
     columns = ("account_id", "month", "risk")
     assert tuples(made_then, *columns) == tuples(risks.where("month <= '2024-12'"), *columns)
 
 
 def test_overdraft_risk_without_any_overdraft_is_a_small_constant(daily):
     in_credit = daily.withColumn("closing_balance", F.abs("closing_balance"))
-    risks = overdraft_risk.predict_risk(in_credit)
+    risks = forecasts.predict_risk(in_credit)
     [(risk,)] = tuples(risks.select("risk").distinct())
     assert 0 < risk < 0.01
 
 
 def test_segments_are_tight_and_repeatable(transactions):
-    segmented = segments.segment_accounts(transactions)
+    segmented = spending.segment_accounts(transactions)
     accounts = frame(segmented)
-    shares = accounts[segments.SHARES]
+    shares = accounts[spending.SHARES]
     centres = shares.groupby(accounts.segment).mean()
     distances = ((shares.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == [0, 1, 2, 3, 4]
     assert (distances.argmin(axis=1) == accounts.segment).mean() >= 0.95
     assert distances.min(axis=1).sum() < 0.5 * ((shares - shares.mean()) ** 2).to_numpy().sum()
-    assert tuples(segments.segment_accounts(transactions.repartition(5))) == tuples(segmented)
+    assert tuples(spending.segment_accounts(transactions.repartition(5))) == tuples(segmented)
 
 
 @pytest.mark.parametrize("count", [1, 2])
 def test_fewer_accounts_than_segments(transactions, count):
     few = transactions.withColumn("account_id", F.col("account_id") % count)
-    assert tuples(segments.segment_accounts(few), "segment") == [(no,) for no in range(count)]
+    assert tuples(spending.segment_accounts(few), "segment") == [(no,) for no in range(count)]
 
 
 def test_nowcast_beats_holding_flat_and_cannot_see_the_answer(spark, medium_dir):
     cleansed = materialize(inputs.pension_rows(spark, medium_dir)).rows
-    backtest = nowcast.nowcast(period_returns(cleansed))
+    backtest = forecasts.nowcast(period_returns(cleansed))
     estimates = backtest.rows
     pots = frame(estimates.where("actual_value > 0"))
     errors = (pots[["estimated_value", "previous_value"]].div(pots.actual_value, axis=0) - 1).abs()
@@ -170,11 +170,11 @@ def test_nowcast_beats_holding_flat_and_cannot_see_the_answer(spark, medium_dir)
         "value", F.col("value") + F.when(is_answer, 17).otherwise(0)
     )
     columns = (*POT, "estimated_value")
-    blind = nowcast.nowcast(period_returns(altered)).rows
+    blind = forecasts.nowcast(period_returns(altered)).rows
     assert tuples(blind, *columns) == tuples(estimates, *columns)
 
 
-@pytest.mark.parametrize("reason", anomalies.SURPRISES)
+@pytest.mark.parametrize("reason", spending.SURPRISES)
 def test_planted_anomalies_score_high(transactions, reason):
     # The oddities are made up for the test, and planted in a few ordinary card payments.
     planted = (F.col("line_id") % 199 == 0) & (F.col("transaction_type") == "card")
@@ -185,7 +185,14 @@ def test_planted_anomalies_score_high(transactions, reason):
     }[reason]
     altered = transactions.withColumn(column, F.when(planted, oddity).otherwise(F.col(column)))
     marks = transactions.select("line_id", planted.alias("planted"))
-    scores = frame(anomalies.score_transactions(altered).join(marks, "line_id"))
+    scores = frame(spending.score_transactions(altered).join(marks, "line_id"))
     assert len(scores) == transactions.count() and np.isfinite(scores.score).all()
     assert area_under_curve(scores[f"{reason}_surprise"], scores.planted) > 0.85
     assert area_under_curve(scores.score, scores.planted) > 0.7
+
+
+def test_payments_that_holders_dispute_score_higher(spark, medium_dir, transactions):
+    reviews = spark.read.parquet(f"{medium_dir}/line_reviews.parquet").dropna()
+    scores = frame(spending.score_transactions(transactions).join(reviews, "line_id"))
+    assert area_under_curve(scores.amount_surprise, scores.verdict == "wrong_amount") > 0.7
+    assert area_under_curve(scores.score, scores.verdict != "genuine") > 0.6

@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.errors import MalformedDataError, MissingColumnsError, NoVersionError
 from tallyhouse.functions.rules import Rule
-from tallyhouse.ledger import dashboard
+from tallyhouse.ledger import balances
 from tallyhouse.ledger.transactions import cleanse
 from tallyhouse.plans import exports, ledger_job
 from tallyhouse.plans.ledger_job import DAILY_BALANCES, REFUSED_FILES, TRANSACTIONS, LedgerJob
@@ -65,7 +65,7 @@ def test_refresh_stages_balances_and_reports_its_audits(spark, lake, uploads, ca
     run = ledger_job.refresh(spark, lake.root, new_uploads=uploads)
     daily = LedgerJob(lake).latest_balances()
     assert tuples(daily) == DAYS
-    assert tuples(dashboard.kpis(daily)) == [
+    assert tuples(balances.kpis(daily)) == [
         (1, -15.0, 1000.0, 245.5, 1.5, "£-15.00", "£1,000.00", "£245.50", "£1.50")
     ]
     assert tuples(run.cleansed.read(REFUSED_FILES), "file_id", "reason") == REFUSALS
@@ -133,7 +133,7 @@ def test_without_input_stages_fail_and_dashboards_warn(spark, lake, caplog):
     for stage in (job.cleanse_files, job.stage_balances):
         with pytest.raises(NoVersionError):
             stage()
-    assert dashboard.kpis(job.latest_balances()).isEmpty()
+    assert balances.kpis(job.latest_balances()).isEmpty()
     assert "run the bank job first" in caplog.text
 
 

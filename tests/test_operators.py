@@ -7,14 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingColumnsError
-from tallyhouse.operators import ordered as scans
 from tallyhouse.operators import slicing
+from tallyhouse.operators import ordered as scans
 from tallyhouse.operators.columns import require_columns
 from tallyhouse.operators.components import connected_components, undirected_links
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.nearest import previous_greater
-from tallyhouse.operators.ordered import OrderedRows
-from tallyhouse.operators.ranks import exact_median
+from tallyhouse.operators.ordered import OrderedRows, exact_median
 from tallyhouse.operators.recurrences import clamped_recurrence, linear_recurrence
 from tallyhouse.operators.selection import first_per_key, latest_per_key
 from tallyhouse.sources.scratch import materialize

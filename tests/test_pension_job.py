@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.errors import MalformedDataError, NoVersionError
-from tallyhouse.pensions import dashboard
+from tallyhouse.pensions import performance
 from tallyhouse.pensions.cleansing import named_pension_platforms
 from tallyhouse.plans import pension_job
 from tallyhouse.plans.merges import ValuationHistory
@@ -89,7 +89,7 @@ def test_refresh_stages_performance_and_lists_what_it_left_out(lake, platforms,
     )
     staged = PensionJob(lake, platforms).latest_performance()
     assert tuples(staged) == SERIES
-    assert tuples(dashboard.kpis(staged), "value_label", "invested_label", "gain_label") == [
+    assert tuples(performance.kpis(staged), "value_label", "invested_label", "gain_label") == [
         ("£5.00", "£0.00", "£5.00"),
         (None, "£2,000.00", None),
     ]

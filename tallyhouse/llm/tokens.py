@@ -5,6 +5,7 @@ In DataFrames, a text's ids are one binary value of little-endian unsigned 32-bi
 
 import base64
 import os
+import re
 import struct
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache, partial
@@ -14,13 +15,12 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Split
 
 from tallyhouse.llm.common import flat_bytes, text_slices
 from tallyhouse.sources.scratch import scratch_path
@@ -89,7 +89,7 @@ class WordwiseEncoder:
     ):
         self._encode = encode
         self._cut_at_words = cut_at_words
-        self._special = [regex.compile(regex.escape(token.encode())) for token in special_tokens]
+        self._special = [re.compile(re.escape(token.encode())) for token in special_tokens]
         self._known: dict[bytes, bytes] = {}
 
     def safe_cuts(self, data: np.ndarray) -> np.ndarray:
@@ -102,7 +102,7 @@ class WordwiseEncoder:
             is_cut[marks[spaces | breaks | self._IN_WORD[data[marks - 1]]]] = True
             is_cut[marks[breaks] + 1] = True
         for special in self._special:
-            for match in special.finditer(data.tobytes(), overlapped=True):
+            for match in special.finditer(data.tobytes()):
                 is_cut[max(match.start() - 1, 0) : match.end() + 1] = False
         return is_cut
 
@@ -210,14 +210,15 @@ class BpeTransducer:
         self._packed = {token: struct.pack("<I", rank) for token, rank in ranks.items()}
         self._lengths = {packed: len(token) for token, packed in self._packed.items()}
         self._beginnings = {token[:end] for token in ranks for end in range(1, len(token))}
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        # This engine has the same Unicode tables as tiktoken's; the regex module's are newer.
+        self._split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._arcs: dict[bytes, tuple[bytes, bytes]] = {}
         self._finals: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The packed ids of a text. As in tiktoken, a piece that is a token is taken as it is."""
         output = []
-        for match in self._split(text.decode(errors="replace")):
+        for match, _ in self._split(text.decode(errors="replace")):
             piece = match.encode()
             if whole := self._packed.get(piece):
                 output.append(whole)

@@ -18,7 +18,9 @@ from tests.llm.corpus import ODD_DOCUMENTS, prose
 
 RANKS = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
 TOKENIZER = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
-FRAGMENTS = [*" \n\t\r'.,=_-0é日🙂\xa0\x85\x1c ", "  ", "'s", "'ll", "the", "a", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r'.,=_-0é日🙂\xa0\x85\x1c\u2003", "  ", "'s", "'ll"]
+# The last is a letter only in the newest versions of Unicode.
+FRAGMENTS += ["the", "a", "<|endoftext|>", "\u088f"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=6)
 
 

@@ -1,4 +1,4 @@
-"""What several corpus jobs share: whole-array word splitting, and a join that survives hot keys."""
+"""What several corpus jobs share: word splitting, bounded samples and a join for hot keys."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize
@@ -95,6 +95,16 @@ class Words:
         return scramble(hashes), remaining >= width
 
 
+def collect_sample(rows: DataFrame, n_rows: int, size: int, draw: Column) -> pa.Table:
+    """The ``size`` of the ``n_rows`` rows whose 64-bit hash ``draw`` is lowest, in that order.
+
+    A sort with a limit would send that many rows from every partition to one task. The hashes are
+    uniform, so all but a small surplus can be ruled out where they lie.
+    """
+    share = (1.1 * size + 1000) / max(n_rows, 1)
+    return rows.where(draw / 2.0**64 + 0.5 < share).orderBy(draw).limit(size).toArrow()
+
+
 def join_group_figures(rows: DataFrame, figures: DataFrame, key: str, group_size: str) -> DataFrame:
     """Give each row the figures of its group, although one group may hold much of the table.
 

@@ -12,6 +12,7 @@ fixed greatest size, come to the driver, to be broadcast as sorted arrays of has
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -172,19 +173,25 @@ def _estimate(counts: DataFrame, max_grams: int) -> list[LanguageModel]:
     )
     # A context has no more rows than the alphabet has letters.
     same_context = Window.partitionBy("lang", F.left(gram, order - 1))
-    table = (
+    smoothed = materialize(
         grams.withColumn("context_total", F.sum("n").over(same_context))
         .join(per_order, ["lang", "order"])
-        .orderBy((F.col("occurrences") / F.col("all_occurrences")).desc(), "order", "lang", "gram")
-        .limit(max_grams)
         .select(
             "lang",
+            "order",
             F.reverse(gram).alias("backwards"),
             ((F.col("n") - F.col("discount")) / F.col("context_total")).alias("mass"),
+            F.floor(16 * F.log2(F.col("all_occurrences") / F.col("occurrences"))).alias("rarity"),
         )
-        .toArrow()
-        .to_pandas()
-    )
+    ).rows
+
+    # There are at most 1,024 steps of rarity. Their counts say where to cut, before any sorting.
+    steps = sorted(smoothed.groupBy("rarity").count().collect())
+    totals = accumulate(count for _, count in steps)
+    rarest = next((step for (step, _), total in zip(steps, totals) if total >= max_grams), 1024)
+    commonest = smoothed.where(F.col("rarity") <= rarest)
+    kept = commonest.orderBy("rarity", "order", "backwards", "lang").limit(max_grams)
+    table = kept.select("lang", "backwards", "mass").toArrow().to_pandas()
 
     models = []
     for lang, rows in table.groupby("lang"):

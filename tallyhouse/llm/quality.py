@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tallyhouse.llm.common import Words, join_group_figures, scramble, text_slices
+from tallyhouse.llm.common import Words, collect_sample, join_group_figures, scramble, text_slices
 from tallyhouse.sources.scratch import materialize
 
 # ---------------------------------------------------------------------------------------------
@@ -270,11 +270,12 @@ def co_train(
             describe("text").alias("content"),
             _metadata_slots(docs, metadata_columns).alias("metadata"),
         )
-        .join(votes, "doc_id", "left")
-    ).rows
+        .join(votes, "doc_id", "left"),
+        labelled=F.count("label"),
+    )
     shuffled = F.xxhash64("doc_id", "content", "metadata")
-    labelled = examples.where(F.col("label").isNotNull())
-    known = labelled.orderBy(shuffled).limit(max_labelled).toArrow()
+    labelled = examples.rows.where(F.col("label").isNotNull())
+    known = collect_sample(labelled, examples.metrics["labelled"], max_labelled, shuffled)
     truth = known["label"].to_numpy()
     if len(np.unique(truth)) < 2:
         return QualityModel(tuple(metadata_columns), 0.0, _even_odds, _even_odds)
@@ -288,13 +289,8 @@ def co_train(
     )
     sure = float(np.log(confidence / (1 - confidence)))
     for round_no in range(1, rounds + 1):
-        offers = (
-            examples.where(F.col("label").isNull())
-            .where(_has_pseudo_label(model, sure))
-            .orderBy(shuffled)
-            .limit(round_no * offers_per_round)
-            .toArrow()
-        )
+        confident = examples.rows.where(F.isnull("label")).where(_has_pseudo_label(model, sure))
+        offers = collect_sample(confident, confident.count(), round_no * offers_per_round, shuffled)
         if not len(offers):
             break
         texts, pages = _matrix(offers["content"]), _matrix(offers["metadata"])

@@ -2,9 +2,10 @@
 
 After Chen and others, "SPANN: highly-efficient billion-scale approximate nearest neighbor search",
 NeurIPS 2021. Only the centroids, linked into a graph, are held in memory. A vector near the border
-of its cluster is also posted to the clusters next to it. A query opens the lists whose centroids
-are at most a certain ratio further away than its nearest, and that ratio is set by measuring recall
-against brute force. Lists and queries meet in tiles of bounded size, scored exactly.
+of its cluster is also posted to the clusters next to it. A query finds its nearest centroids in the
+graph and prunes those more than a certain ratio further away than the first. How many it finds,
+and that ratio, are set by measuring recall against brute force. Lists and queries meet in tiles of
+bounded size, where they are scored exactly.
 """
 
 from collections.abc import Iterator
@@ -16,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.common import collect_sample
 from tallyhouse.sources.scratch import materialize
 
 GRAPH_DEGREE = 24
-MIN_LISTS_OPENED = 3
+MIN_LISTS_OPENED = 4
 MIN_SAMPLE_PER_LIST = 16
 POINTS_AT_ONCE = 256
 _MATCHES = "query_id long, vec_id long, score double"
@@ -77,6 +79,7 @@ class VectorIndex:
     graph: CentroidGraph
     postings: DataFrame
     list_sizes: np.ndarray
+    n_nearest: int
     ratio: float
     measured_recall: float
 
@@ -84,7 +87,7 @@ class VectorIndex:
 def build_index(
     vectors: DataFrame,
     k: int = 5,
-    recall: float = 0.98,
+    recall: float = 0.97,
     list_size: int = 128,
     max_replicas: int = 4,
     closure: float = 1.2,
@@ -103,13 +106,14 @@ def build_index(
     Repeated rows count once, and other columns are ignored.
     """
     usable = _usable(vectors)
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
+    ids = usable.select("vec_id", F.size("embedding").alias("length")).distinct()
+    lengths = ids.groupBy("length").count()
     if not (commonest := lengths.orderBy(F.col("count").desc(), "length").first()):
         return None
     dimensions, count = commonest
     usable = usable.where(F.size("embedding") == dimensions)
     sample_rows = max(max_sample_values // dimensions, 1)
-    sample = usable.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
+    sample = collect_sample(usable, count, sample_rows, F.xxhash64("vec_id"))
     n_lists = max(min(-(-count // list_size), len(sample) // MIN_SAMPLE_PER_LIST), 1)
     centroids = _balanced_centroids(_unit(_matrix(sample["embedding"])), n_lists)
     graph = CentroidGraph(np.unique(np.round(centroids, 6), axis=0))
@@ -127,9 +131,12 @@ def build_index(
     list_sizes = np.zeros(len(graph.centroids), np.int64)
     list_sizes[sizes["list"].to_numpy()] = sizes["count"].to_numpy()
 
-    needed = _ratios_needed(graph, postings.rows, sample[:n_trials], k)
-    ratio = float(np.quantile(needed, recall, method="higher")) + 1e-4
-    return VectorIndex(graph, postings.rows, list_sizes, ratio, float((needed <= ratio).mean()))
+    # Half of the misses allowed may come from too few centroids, and half from pruning.
+    ranks, ratios = _reach_needed(graph, postings.rows, sample[:n_trials], k)
+    n_nearest = max(int(np.quantile(ranks, (1 + recall) / 2, method="higher")), MIN_LISTS_OPENED)
+    ratio = float(np.quantile(ratios, (1 + recall) / 2, method="higher")) + 1e-4
+    measured = float(np.mean((ranks <= n_nearest) & (ratios <= ratio)))
+    return VectorIndex(graph, postings.rows, list_sizes, n_nearest, ratio, measured)
 
 
 def search(
@@ -141,18 +148,21 @@ def search(
     vectors in double precision. Ties go to the smaller id. Queries that could not be indexed get
     no rows, and neither does any query without an index. Long lists and popular lists are cut, so
     a task holds about ``tile_rows`` vectors and as many queries.
+
+    The nearest eighth of a query's lists is searched first. The others then report only what
+    reaches the ``k``-th score found there, so the matches do not multiply with the lists opened.
     """
     spark = queries.sparkSession
     if index is None:
         return _best(spark.createDataFrame([], _MATCHES), k)
     shared = spark.sparkContext.broadcast((index.graph, index.list_sizes > k))
-    ratio = index.ratio
+    n_nearest, ratio = index.n_nearest, index.ratio
 
     def route(embeddings: pa.Array) -> pa.Array:
         opened = []
         for start in range(0, len(embeddings), POINTS_AT_ONCE):
             points = _unit(_matrix(embeddings[start : start + POINTS_AT_ONCE]))
-            opened.append(_lists_to_open(*shared.value, points, ratio))
+            opened.append(_lists_to_open(*shared.value, points, n_nearest, ratio))
         return pa.concat_arrays(opened)
 
     routed = materialize(
@@ -161,8 +171,22 @@ def search(
         .dropDuplicates(["vec_id"])
         .withColumn("lists", F.arrow_udf(route, "array<int>")("embedding"))
     ).rows
-    entry = ["vec_id", "embedding", F.explode("lists").alias("list")]
-    asking, posted = routed.select(*entry), index.postings.select(*entry)
+    nearest_lists = F.slice("lists", 1, F.ceil(F.size("lists") / 8).cast("int"))
+    first = routed.withColumns({"lists": nearest_lists, "to_reach": F.lit(None).cast("double")})
+    so_far = materialize(_best(_scan_lists(index, first, k, tile_rows), k)).rows
+    to_reach = so_far.where(F.col("rank") == k).select(
+        F.col("query_id").alias("vec_id"), F.col("score").alias("to_reach")
+    )
+    rest = routed.withColumn("lists", F.array_except("lists", nearest_lists))
+    better = _scan_lists(index, rest.join(to_reach, "vec_id", "left"), k, tile_rows)
+    return _best(so_far.drop("rank").unionByName(better), k)
+
+
+def _scan_lists(index: VectorIndex, routed: DataFrame, k: int, tile_rows: int) -> DataFrame:
+    """The best ``k`` in each tile of a query's ``lists`` that attain its score ``to_reach``."""
+    spark = routed.sparkSession
+    asking = routed.withColumn("list", F.explode("lists")).drop("lists")
+    posted = index.postings.withColumn("list", F.explode("lists")).drop("lists")
 
     # One row per list, of which the bounded sample allows only so many.
     asked = asking.groupBy("list").count().toArrow()
@@ -186,12 +210,13 @@ def search(
 
     def score_tile(block: pa.Table, page: pa.Table) -> pa.Table:
         asker, found, scores = _top_matches(block, page, k)
-        return pa.table(
+        matches = pa.table(
             [block["vec_id"].take(asker), page["vec_id"].take(found), pa.array(scores)],
             ["query_id", "vec_id", "score"],
         )
+        return matches.filter(scores >= block["to_reach"].fill_null(-np.inf).to_numpy()[asker])
 
-    return _best(tiled[0].cogroup(tiled[1]).applyInArrow(score_tile, _MATCHES), k)
+    return tiled[0].cogroup(tiled[1]).applyInArrow(score_tile, _MATCHES)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -255,7 +280,7 @@ def _closure_lists(
     A list is passed over if its centroid is nearer to one already chosen than to the point, since
     a query that opens the one will mostly open the other.
     """
-    lists, distances = graph.nearest(points, 4 * max_replicas)
+    lists, distances = graph.nearest(points, 6 * max_replicas)
     centroids = graph.centroids[lists]
     apart = _distance(centroids @ centroids.transpose(0, 2, 1))
     chosen = np.zeros(lists.shape, bool)
@@ -268,19 +293,20 @@ def _closure_lists(
 
 
 def _lists_to_open(
-    graph: CentroidGraph, long_enough: np.ndarray, points: np.ndarray, ratio: float
+    graph: CentroidGraph, long_enough: np.ndarray, points: np.ndarray, n_nearest: int, ratio: float
 ) -> pa.Array:
-    """The lists within ``ratio`` of each point's nearest, and on to one that can fill an answer."""
-    width = 32
-    while True:
-        lists, distances = graph.nearest(points, width)
-        chosen = distances <= ratio * distances[:, :1]
-        chosen |= np.cumsum(long_enough[lists], axis=1) - long_enough[lists] == 0
-        chosen[:, :MIN_LISTS_OPENED] = True
-        # The far half of a beam is unreliable, so the choice must end before it.
-        if width >= len(long_enough) or not chosen[:, width // 2].any():
-            return _ragged(lists, chosen)
+    """Of each point's nearest lists, those within ``ratio``; at least up to one that has enough."""
+    # The far end of a beam is unreliable, so it is wider than what is taken from it.
+    width = n_nearest + GRAPH_DEGREE
+    lists, distances = graph.nearest(points, width)
+    while width < len(long_enough) and not long_enough[lists].any(axis=1).all():
         width *= 2
+        lists, distances = graph.nearest(points, width)
+    chosen = distances <= ratio * distances[:, :1]
+    chosen[:, n_nearest:] = False
+    chosen[:, :MIN_LISTS_OPENED] = True
+    chosen |= np.cumsum(long_enough[lists], axis=1) - long_enough[lists] == 0
+    return _ragged(lists, chosen)
 
 
 def _top_matches(
@@ -311,10 +337,10 @@ def _top_matches(
     return tuple(np.concatenate(column) for column in zip(*matches))
 
 
-def _ratios_needed(
+def _reach_needed(
     graph: CentroidGraph, postings: DataFrame, trials: pa.Table, k: int
-) -> np.ndarray:
-    """For each true neighbour of the trial queries, the least ratio that opens one of its lists."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each true neighbour of a trial query, the rank and distance ratio of its nearest list."""
     trials = trials.sort_by("vec_id")
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -333,7 +359,7 @@ def _ratios_needed(
 
     truth = _best(postings.mapInArrow(brute_force, f"{_MATCHES}, lists array<int>"), k).toArrow()
     if not len(truth):
-        return np.ones(1)
+        return np.ones(1), np.ones(1)
     distances = _distance(_unit(_matrix(trials["embedding"])) @ graph.centroids.T)
     ratios = distances / distances.min(axis=1, keepdims=True)
     asker = np.searchsorted(trials["vec_id"].to_numpy(), truth["query_id"].to_numpy())
@@ -341,4 +367,4 @@ def _ratios_needed(
     neighbour = pc.list_parent_indices(lists).to_numpy()
     needed = np.full(len(truth), np.inf)
     np.minimum.at(needed, neighbour, ratios[asker[neighbour], lists.flatten().to_numpy()])
-    return needed
+    return (ratios[asker] <= needed[:, None]).sum(axis=1), needed

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import neighbours
+from tallyhouse.llm.common import collect_sample
 from tallyhouse.llm.neighbours import CentroidGraph, build_index, search
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -27,7 +28,7 @@ def test_clustered_vectors_are_found_by_opening_few_lists(spark):
     clusters = np.maximum(rng.integers(-20, 40, 3000), 0)
     points = rng.normal(size=(40, 16))[clusters] + 0.25 * rng.normal(size=(3000, 16))
     vectors = spark.createDataFrame(enumerate(points.tolist()), VECTORS).coalesce(2)
-    index = build_index(vectors, list_size=32)
+    index = build_index(vectors, recall=0.98, list_size=32)
     found = search(index, vectors.where(F.col("vec_id") % 20 == 0), tile_rows=24).collect()
 
     assert sorted((row.query_id, row.rank) for row in found) == [
@@ -36,10 +37,17 @@ def test_clustered_vectors_are_found_by_opening_few_lists(spark):
     assert recall(found, points) >= 0.93 and index.measured_recall >= 0.98
     assert index.postings.count() == 3000 < index.list_sizes.sum()
     assert index.list_sizes.max() < 4 * index.list_sizes.mean()
-    opened = neighbours._lists_to_open(index.graph, index.list_sizes > 5, unit(points), index.ratio)
+    opened = neighbours._lists_to_open(
+        index.graph, index.list_sizes > 5, unit(points), index.n_nearest, index.ratio
+    )
     assert len(opened.flatten()) / 3000 < 0.25 * len(index.list_sizes)
 
 
+def test_the_sample_is_that_of_sorting_all_rows(spark):
+    rows, draw = spark.range(200_000), F.xxhash64("id")
+    assert collect_sample(rows, 200_000, 500, draw) == rows.orderBy(draw).limit(500).toArrow()
+
+
 def test_the_graph_finds_the_nearest_centroid():
     rng = np.random.default_rng(1)
     centroids, points = unit(rng.normal(size=(2000, 12))), unit(rng.normal(size=(300, 12)))

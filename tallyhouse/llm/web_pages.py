@@ -49,10 +49,11 @@ FURNITURE = set(
 )
 # Words in a class, id or role that name something other than the article.
 FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog footer header "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply share sidebar social sponsor sponsored subscribe toolbar".split()
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
+    "comment comments complementary consent contentinfo cookie cookies copyright dialog foot "
+    "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination "
+    "popup promo related replies reply share side sidebar social sponsor sponsored subscribe "
+    "toolbar topbar".split()
 )
 # The open elements that a start tag ends, besides a paragraph or heading.
 IMPLIED_ENDS = {
@@ -217,7 +218,8 @@ def _hash(text: str, seed: int = 0) -> int:
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, int, frozenset[str]]:
     """An element's label in the tree, the scope that it opens, and its marks as furniture."""
-    given = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+    hyphenated = re.sub("(?<=[a-z])(?=[A-Z])", "-", attributes).lower()
+    given = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(hyphenated)}
     if tag in ("html", "body"):
         return tag, _ANYWHERE, frozenset()
     named = " ".join(given.get(name, "") for name in ("class", "id", "role"))
@@ -266,7 +268,7 @@ def parse_page(html: str) -> Page:
     parts = [None] * 4 + _MARKUP.split(html.removeprefix("\ufeff"))
     for ending, tag, attributes, text in zip(parts[1::5], parts[2::5], parts[3::5], parts[4::5]):
         tag = tag and tag.lower()
-        if tag in VOID:
+        if tag in VOID or tag == "svg" and attributes.endswith("/"):
             if pieces and tag in ("br", "hr"):
                 pieces.append(" ")
         elif ending:
@@ -409,19 +411,26 @@ def prune_page(page: Page, importance: Mapping[int, float], min_importance: floa
 
 
 def _article_nodes(page: Page, blocks: list[Block]) -> set[int]:
-    """Where no article is declared: the smallest branch with all paragraphs, if they prevail."""
-    chars = Counter()
+    """The nodes of the article on a page that declares none, but is mostly paragraphs.
+
+    It is the smallest branch with the headline and most of the paragraphs, or else with them all.
+    """
+    chars, headlines = Counter(), Counter()
     for block in blocks:
-        if block.element.block_tag in PARAGRAPHS:
+        if block.element.block_tag == "h1":
+            headlines[page.parents[block.node]] += 1
+        elif block.element.block_tag in PARAGRAPHS:
             chars[page.parents[block.node]] += len(block.text)
-    in_paragraphs = chars.total()
+    in_paragraphs, has_headline = chars.total(), bool(headlines)
     if 2 * in_paragraphs <= sum(len(block.text) for block in blocks):
         return set(page.parents)
+    needed = in_paragraphs // 2 + 1 if has_headline else in_paragraphs
     # Parents come before their children.
     for top, parent in reversed(page.parents.items()):
-        if chars[top] == in_paragraphs:
+        if chars[top] >= needed and (headlines[top] or not has_headline):
             break
         chars[parent] += chars[top]
+        headlines[parent] += headlines[top]
     inside = {top}
     for node, parent in page.parents.items():
         if parent in inside:

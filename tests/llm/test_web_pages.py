@@ -70,11 +70,13 @@ def test_varied_presentation_saves_a_branch_that_content_alone_would_lose():
         ("<table><tr><td>a<td>b<tr><td>c</table></div></b>d<p unclosed='", "a b c d"),
         ("<div>no</div><div><p>a long story</p><div>fig</div></div>no", "a long story fig"),
         ("<div>loose text throughout</div><div><p>x</div>", "loose text throughout x"),
+        ("<div><h1>T</h1><div><p>a long story</div></div><div><p>me too</div>", "T a long story"),
+        ('<p><svg/>x</p><div class="siteFooter"><p>no</div>', "x"),
         ("<p>x</p><script>never closed", "x"),
         ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(14),
+    ids=range(16),
 )
 def test_a_page_by_itself(page, text):
     assert prune_page(parse_page(page), {}, web_pages.MIN_IMPORTANCE) == text

@@ -23,7 +23,7 @@ def unmarked_page(n):
     """A made-up page whose markup gives no hint of which part is the article."""
     return (
         f"<html><body><div><p>Welcome to the gazette</div><div><p>{prose(n % 2, 12, 'south')}</div>"
-        f"<div><h1>Story {n}</h1><p>{prose(n)}</p><p>{prose(1000 + n)}</p>"
+        f"<div><p>Story {n}</p><p>{prose(n)}</p><p>{prose(1000 + n)}</p>"
         "<div>Tell a friend about this story</div></div><div><p>All rights reserved</div>"
     )
 

@@ -18,9 +18,14 @@ from tallyhouse.llm.sampling import mix_documents, rotating_weights
 from tallyhouse.llm.tokens import encode_texts
 from tallyhouse.sources.scratch import scratch_path, scratch_scope
 
+# Spark sends Python 10,000 rows at a time, which for documents is tens of megabytes that both sides
+# then hold outside the heap. The stages that read texts in Python ask for less.
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the co-trained classifier finds bad, and those without words."""
+    spark.conf.set(ARROW_BATCH_BYTES, "2000k")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = co_train(docs, labels)
     return docs.where(judge_quality(docs, model)["kept"])
@@ -31,6 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document is judged by its text alone, so one with a null or wrong ``lang`` can stay.
     """
+    spark.conf.set(ARROW_BATCH_BYTES, "2000k")
     models = train_languages(docs)
     return docs.where(~identify_language(spark, models)["rejected"])
 
@@ -40,6 +46,7 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A repeated row stays once, and a row without an id is nobody's copy.
     """
+    spark.conf.set(ARROW_BATCH_BYTES, "2000k")
     return drop_near_duplicates(docs, min_percent=80)
 
 
@@ -53,6 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give ``doc_id``, ``n_tokens`` and ``token_ids`` for every row; a null text has no ids."""
+    spark.conf.set(ARROW_BATCH_BYTES, "2000k")
     return encode_texts(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
 
 

@@ -1,7 +1,7 @@
 """Drawing a training set from a corpus: mixing its sources, and shuffling it into shards."""
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -234,15 +234,15 @@ def land(chances: np.ndarray, totals: np.ndarray, rng: np.random.Generator) -> n
 # ---------------------------------------------------------------------------------------------
 
 CELLS_PER_TASK = 8
-# ``monotonically_increasing_id`` keeps a row's place in its partition in this many low bits.
-_PLACE_BITS = 33
+# A sender is a run of this many rows of one file, or the rest of the file.
+SENDER_ROWS = 1 << 20
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a uniform shuffle of the corpus into 40 equally long shards."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     text = F.coalesce("text", F.lit(""))
-    return shuffle_into_shards(documents, n_shards=40, is_file_scan=True).select(
+    return shuffle_into_shards(documents, n_shards=40, stored=True).select(
         "doc_id",
         (F.octet_length(text).cast("long") + 16).alias("size"),
         F.crc32(text).alias("text_crc32"),
@@ -254,57 +254,82 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffle_into_shards(
-    rows: DataFrame, n_shards: int, seed: int = 0, is_file_scan: bool = False
+    rows: DataFrame, n_shards: int, seed: int = 0, stored: bool = False
 ) -> DataFrame:
     """Give each row a ``shard`` and a gapless ``slot`` in it, every arrangement equally likely.
 
     Shards differ by one row at most. Each is cut into cells of consecutive slots, so that no task
-    sorts a whole shard. How many rows each input partition sends to each cell is drawn exactly as
-    a uniform permutation would have it. A partition permutes its rows over those quotas, the rows
-    are exchanged once, and each cell permutes what it receives.
+    sorts a whole shard. How many rows each partition of the input sends to each cell is drawn
+    exactly as a uniform permutation would have it. A sender permutes its rows over those quotas,
+    the rows are exchanged once, and each cell permutes what it receives.
 
-    The partitions must hold the same rows when they are counted, sent, and sent again after a lost
-    executor. The rows are therefore stored first, unless ``is_file_scan`` says that they come
-    straight from files. The same files, settings and ``seed`` give the same result.
+    Senders are runs of rows in Parquet files, not Spark's own partitions, which may be cut anew
+    when an executor is lost. The rows are therefore written out first, unless they are a whole
+    table that is ``stored`` already. The same files, shuffle partitions and ``seed`` give the same
+    result.
 
     No value is ever looked at, so nulls, long texts and repeated rows are placed like any others.
     Columns named ``shard`` or ``slot`` are replaced, and no rows give no rows.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")
-    if not is_file_scan:
+    if not stored:
         rows = materialize(rows).rows
-    counted = dict(rows.groupBy(F.spark_partition_id()).count().collect())
-    senders = np.array([counted.get(part, 0) for part in range(max(counted, default=0) + 1)])
+    origin = rows.metadataColumn("_metadata")
+    file = F.struct(origin["file_path"], F.xxhash64(origin["file_path"]).alias("key")).alias("file")
+    # One row per file, like the listing that Spark itself holds.
+    files = sorted(rows.groupBy(file).agg(F.count("*"), F.max(origin["row_index"]) + 1).collect())
+    if any(counted != length for _, counted, length in files):
+        raise ValueError("rows that are filtered do not count as stored")
+    senders, first_sender = [], {}
+    for (_, key), length, _ in files:
+        first_sender[key] = len(senders)
+        senders += [min(SENDER_ROWS, length - start) for start in range(0, length, SENDER_ROWS)]
+    senders = np.array(senders)
 
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cells_per_shard = -(-CELLS_PER_TASK * tasks // n_shards)
 
-    def address(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def address(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         shard_sizes = (senders.sum() + np.arange(n_shards)[::-1]) // n_shards
         bounds = shard_sizes[:, None] * np.arange(cells_per_shard + 1) // cells_per_shard
         cell_sizes, first_slots = np.diff(bounds).ravel(), bounds[:, :-1].ravel()
-        destinations = None
-        for batch in batches:
-            partitions, places = np.divmod(batch.to_numpy(), 1 << _PLACE_BITS)
-            if destinations is None:
-                quotas = communication_row(senders, cell_sizes, partitions[0], seed)
-                destinations = np.repeat(np.arange(len(quotas)), quotas)
-                np.random.default_rng([seed % 2**64, 1, partitions[0]]).shuffle(destinations)
-            cells = destinations[places]
-            yield pa.StructArray.from_arrays(
-                [(cells // cells_per_shard).astype(np.int32), first_slots[cells]],
-                ["number", "first_slot"],
-            )
-
-    # Until the last step, ``slot`` holds where a row comes from and ``shard`` the cell it goes to.
-    cell = F.arrow_udf(address, "number int, first_slot long")("slot")
-    within_cell = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "slot"), "slot")
+
+        @lru_cache(maxsize=1)
+        def destinations(sender: int) -> np.ndarray:
+            quotas = communication_row(senders, cell_sizes, sender, seed)
+            rng = np.random.default_rng([seed % 2**64, 1, sender])
+            return rng.permutation(np.repeat(np.arange(len(quotas)), quotas))
+
+        for keys, row_indices in batches:
+            runs, places = np.divmod(row_indices.to_numpy(), SENDER_ROWS)
+            in_batch, of_row = np.unique(keys.to_numpy(), return_inverse=True)
+            own_senders = np.array([first_sender[key] for key in in_batch])[of_row] + runs
+            cells = np.empty(len(places), np.int32)
+            for sender in np.unique(own_senders):
+                own = own_senders == sender
+                cells[own] = destinations(sender)[places[own]]
+            columns = {
+                "task": cells % tasks,
+                "shard": cells // cells_per_shard,
+                "first_slot": first_slots[cells],
+                "serial": own_senders * SENDER_ROWS + places,
+            }
+            yield pa.record_batch(columns).to_struct_array()
+
+    cell = F.arrow_udf(address, "task int, shard int, first_slot long, serial long")
+    within_cell = Window.partitionBy("task", "shard", "first_slot").orderBy(
+        F.xxhash64(F.lit(seed), "serial"), "serial"
+    )
+    slot = F.col("first_slot") + F.row_number().over(within_cell) - 1
     return (
-        rows.withColumn("slot", F.monotonically_increasing_id())
-        .withColumn("shard", cell)
-        .withColumn("slot", F.col("shard.first_slot") + F.row_number().over(within_cell) - 1)
-        .withColumn("shard", F.col("shard.number"))
+        rows.select(
+            F.struct("*").dropFields("shard", "slot").alias("row"),
+            cell(F.xxhash64(origin["file_path"]), origin["row_index"]).alias("cell"),
+        )
+        .select("row", "cell.*")
+        .repartitionById(tasks, "task")
+        .select("row.*", "shard", slot.alias("slot"))
     )
 
 

@@ -2,12 +2,15 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import sampling
 from tallyhouse.llm.sampling import mix_documents, plan_mix, rotating_weights, shuffle_into_shards
 from tests.llm.corpus import ODD_DOCUMENTS
+from tests.support import physical_plan, settings
 
 
 def test_targets_are_capped_and_the_excess_is_shared_again(spark):
@@ -87,6 +90,20 @@ def test_shards_have_exact_sizes_gapless_slots_and_no_trace_of_the_order(spark):
     assert neighbours_together == pytest.approx(0.1, abs=0.015)
 
 
+def test_shards_do_not_depend_on_how_spark_splits_the_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sampling, "SENDER_ROWS", 300)
+    for name, ids in (("a", range(1000)), ("b", range(1000, 1100))):
+        pq.write_table(pa.table({"id": ids}), tmp_path / f"{name}.parquet", row_group_size=70)
+    rows = spark.read.parquet(str(tmp_path))
+    first, second = (shuffle_into_shards(rows, 4, stored=True) for _ in range(2))
+    expected = sorted(first.collect())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        assert sorted(second.collect()) == expected
+    assert sorted(row[1:] for row in expected) == [(n // 275, n % 275) for n in range(1100)]
+    with pytest.raises(ValueError, match="filtered"):
+        shuffle_into_shards(rows.where(F.col("id") > 5), 4, stored=True)
+
+
 def test_the_matrix_has_exact_margins_and_the_law_of_a_uniform_shuffle():
     senders, receivers = np.array([2, 0, 1, 2]), np.array([3, 0, 2])
     drawn = Counter()
@@ -115,5 +132,5 @@ def test_odd_rows_fill_more_shards_than_there_are_rows(odd_documents):
 
 def test_sample_documents_are_exchanged_once_and_alike_in_every_run(spark, small_dir):
     first, second = (sampling.document_shards(spark, small_dir) for _ in range(2))
-    assert first._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert physical_plan(first).count("Exchange") == 1
     assert sorted(first.collect()) == sorted(second.collect())

@@ -5,10 +5,12 @@ from argparse import ArgumentParser, BooleanOptionalAction
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.sql import SparkSession
+
 from tallyhouse import commands
 from tallyhouse.catalog import QUERIES
 from tallyhouse.errors import TallyhouseError
-from tallyhouse.session import build_session
+from tallyhouse.session import TUNING
 from tallyhouse.sources.layers import DEFAULT_ENVIRONMENT, STAMP_FORMAT, stamp_of
 from tallyhouse.sources.scratch import scratch_scope
 
@@ -26,7 +28,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         with scratch_scope():
-            args.run(build_session(), args)
+            spark = SparkSession.builder.appName("tallyhouse").config(map=TUNING).getOrCreate()
+            args.run(spark, args)
     except TallyhouseError as error:
         log.error("%s", error)
         return 1

@@ -8,8 +8,6 @@ from tallyhouse.functions.money import or_zero, sum_where
 from tallyhouse.functions.text import currency_code
 from tallyhouse.ledger.cards import card_payments, with_merchant
 from tallyhouse.ledger.transactions import cleanse, dated
-from tallyhouse.operators.columns import money_as_doubles
-from tallyhouse.operators.joins import attach
 
 HOME_CURRENCY = "GBP"
 
@@ -24,11 +22,13 @@ def with_rate(rows: DataFrame, rates: DataFrame, day: Column) -> DataFrame:
     last_days = calendar.groupBy("currency").agg(F.max("_day").alias("_last_day"))
     is_home = F.col("currency") == HOME_CURRENCY
     lookup_day = F.when(day.isNotNull() & ~is_home, F.least(day, "_last_day"))
-    rows = attach(rows.withColumn("currency", F.upper("currency")), last_days, ["currency"])
+    rows = rows.withColumn("currency", F.upper("currency"))
     return (
-        attach(rows.withColumn("_day", lookup_day), calendar, ["currency", "_day"])
+        rows.join(last_days, "currency", "left")
+        .withColumn("_day", lookup_day)
+        .join(calendar, ["currency", "_day"], "left")
         .withColumn("gbp_per_unit", F.when(is_home, 1.0).otherwise(F.col("gbp_per_unit")))
-        .drop("_day", "_last_day")
+        .select(*rows.columns, "rate_date", "gbp_per_unit")
     )
 
 
@@ -85,7 +85,7 @@ def flow_cube(transactions: DataFrame, rates: DataFrame, accounts: DataFrame) ->
     )
     dimensions = ["month", "home_area", "transaction_type"]
     return (
-        attach(per_account, accounts.select("account_id", "home_area"), ["account_id"])
+        per_account.join(accounts.select("account_id", "home_area"), "account_id", "left")
         .fillna("unknown", ["home_area"])
         .cube(*dimensions)
         .agg(
@@ -175,7 +175,7 @@ def run_transactions_in_gbp(spark: SparkSession, data_dir: str) -> DataFrame:
     converted = in_pounds(cleanse(lines), rates).select(
         "line_id", "account_id", "currency", "amount", "rate_date", "gbp_per_unit", "amount_gbp"
     )
-    return money_as_doubles(converted)
+    return converted.withColumn("amount", F.col("amount").cast("double"))
 
 
 def run_flow_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,6 @@ from tallyhouse.functions.money import sum_where
 from tallyhouse.functions.parsing import is_malformed, number, statement_time
 from tallyhouse.ledger import balances
 from tallyhouse.ledger.transactions import IDENTITY, cleanse, dated, typed_lines
-from tallyhouse.operators.columns import money_as_doubles
-from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordered import OrderedRows, key_total, position, previous_known
 from tallyhouse.sources.scratch import materialize
 
@@ -130,8 +128,11 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     kept = F.col("kept")
+    same_transaction = [F.col(f"line.{key}").eqNullSafe(F.col(f"first.{key}")) for key in IDENTITY]
     return (
-        attach(rows, repeated, IDENTITY, "inner")
+        rows.alias("line")
+        .join(repeated.alias("first"), same_transaction)
+        .select("line.*", "kept", "copies")
         .where(F.col("line_id") != kept.line_id)
         .select(
             "line_id",
@@ -224,7 +225,8 @@ def run_negative_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = spark.read.parquet(f"{data_dir}/accounts.parquet").select("account_id")
     daily = balances.daily_balances(cleanse(lines))
     known = listed.union(lines.select("account_id"))
-    return money_as_doubles(negative_balance_audit(daily, known))
+    report = negative_balance_audit(daily, known)
+    return report.withColumn("lowest_balance", F.col("lowest_balance").cast("double"))
 
 
 def run_ledger_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,4 +250,6 @@ def run_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions whose running balance does not follow from the one before."""
     lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
-    return money_as_doubles(balance_breaks(cleanse(lines)))
+    report = balance_breaks(cleanse(lines))
+    money = ("expected_balance", "running_balance", "difference")
+    return report.withColumns({name: F.col(name).cast("double") for name in money})

@@ -13,7 +13,7 @@ from tallyhouse.functions.dates import days_between, month_label, weekday_name
 from tallyhouse.functions.money import money_label, sign_class, sum_where, to_pence
 from tallyhouse.functions.text import currency_code
 from tallyhouse.ledger.transactions import LINE_ORDER, cleanse, dated, is_type
-from tallyhouse.operators.columns import money_as_doubles, require_columns
+from tallyhouse.operators.columns import require_columns
 from tallyhouse.operators.ordered import OrderedRows, next_known, previous_known, running_sum
 
 DAILY_SCHEMA = (
@@ -22,6 +22,7 @@ DAILY_SCHEMA = (
     "withdrawals decimal(28,2), fees decimal(28,2)"
 )
 FLOWS = ("deposits", "withdrawals", "fees")
+DAILY_MONEY = ("opening_balance", "closing_balance", "net_change", *FLOWS)
 
 
 def by_date() -> WindowSpec:
@@ -284,25 +285,30 @@ def run_monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's balances and flows by calendar month."""
     lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
     daily = daily_balances(cleanse(lines))
-    return money_as_doubles(monthly_balances(daily))
+    report = monthly_balances(daily)
+    return report.withColumns({name: F.col(name).cast("double") for name in DAILY_MONEY})
 
 
 def run_calendar_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's balance on every calendar day, quiet days included."""
     lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
     daily = daily_balances(cleanse(lines))
-    return money_as_doubles(calendar_balances(daily))
+    report = calendar_balances(daily)
+    return report.withColumn("balance", F.col("balance").cast("double"))
 
 
 def run_overdraft_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken period that an account spent overdrawn."""
     lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
     daily = daily_balances(cleanse(lines))
-    return money_as_doubles(overdraft_spells(daily))
+    report = overdraft_spells(daily)
+    return report.withColumn("lowest_balance", F.col("lowest_balance").cast("double"))
 
 
 def run_rolling_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's trailing 7-day and 30-day flows."""
     lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
     daily = daily_balances(cleanse(lines))
-    return money_as_doubles(rolling_flows(daily))
+    report = rolling_flows(daily)
+    money = ("withdrawals_7d", "withdrawals_30d", "deposits_30d", "fees_30d")
+    return report.withColumns({name: F.col(name).cast("double") for name in money})

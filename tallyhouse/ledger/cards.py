@@ -7,9 +7,8 @@ from tallyhouse.functions.dates import DAY, MINUTE, SECOND, micros, month_label
 from tallyhouse.functions.money import percentage, ratio
 from tallyhouse.functions.text import merchant_name
 from tallyhouse.ledger.transactions import IDENTITY, cleanse, dated, is_type, typed_lines
-from tallyhouse.operators.columns import money_as_doubles, with_column_once
+from tallyhouse.operators.columns import with_column_once
 from tallyhouse.operators.components import connected_components, undirected_links
-from tallyhouse.operators.joins import attach
 from tallyhouse.operators.nearest import previous_greater
 from tallyhouse.operators.ordered import OrderedRows, exact_median, previous_known
 from tallyhouse.operators.selection import top_per_key
@@ -49,7 +48,7 @@ def top_merchants(transactions: DataFrame, limit: int = 10) -> DataFrame:
     totals = per_shop.groupBy("account_id").agg(F.sum("total_spend").alias("account_spend"))
     named = per_shop.where(F.isnotnull("merchant"))
     top = top_per_key(named, ["account_id"], [F.desc("total_spend"), "merchant"], limit, "position")
-    return attach(top, totals, ["account_id"]).select(
+    return top.join(totals, "account_id", "left").select(
         "account_id",
         "merchant",
         "position",
@@ -72,14 +71,15 @@ def unusual_spend(
         .where(F.col("total") >= min_payments)
         .select(*account, median.alias("median_spend"))
     ).rows
-    distances = attach(payments, centres, account, "inner").withColumn("distance", F.abs(excess))
+    distances = payments.join(centres, account).withColumn("distance", F.abs(excess))
     norms = (
         exact_median(distances, [*account, "median_spend"], "distance")
         .where(median > 0)
         .select(*account, "median_spend", median.alias("median_deviation"))
     )
     return (
-        attach(payments, norms, account, "inner")
+        payments.join(norms, account)
+        .select(*payments.columns, "median_spend", "median_deviation")
         .where(excess > threshold * F.col("median_deviation"))
         .withColumn("score", ratio(excess, F.col("median_deviation")))
     )
@@ -123,7 +123,10 @@ def match_refunds(transactions: DataFrame, within_days: int = 90) -> DataFrame:
         .where(is_refund | F.isnotnull("merchant"))
     ).rows
     refunding_shops = events.where(is_refund).select(*shop).distinct()
-    events = materialize(attach(events, refunding_shops, shop, "semi"))
+    same_shop = [F.col(f"event.{key}").eqNullSafe(F.col(f"shop.{key}")) for key in shop]
+    events = materialize(
+        events.alias("event").join(refunding_shops.alias("shop"), same_shop, "semi")
+    )
 
     # Refunds sort ahead of payments at the same instant, which are not earlier than they are.
     order = ["at", "is_payment", "line_id"]
@@ -143,7 +146,7 @@ def match_refunds(transactions: DataFrame, within_days: int = 90) -> DataFrame:
         return F.when(F.col("at") - paid_at <= within_days * DAY, match)
 
     return (
-        attach(refunds, larger, ["line_id"])
+        refunds.join(larger, "line_id", "left")
         .withColumn("match", F.coalesce(if_recent("full"), if_recent("partial")))
         .select(
             "line_id",
@@ -215,7 +218,7 @@ def frequent_merchants(transactions: DataFrame, min_percent: float = 1) -> DataF
     )
     totals = counts.groupBy("month").agg(F.sum("estimated_payments").alias("month_payments"))
     return (
-        attach(counts, totals, ["month"], "inner")
+        counts.join(totals, "month")
         .where(100 * F.col("estimated_payments") >= min_percent * F.col("month_payments"))
         .select("month", "merchant", "month_payments", "estimated_payments")
     )
@@ -233,14 +236,15 @@ def name_groups(transactions: DataFrame, min_length: int = 8) -> DataFrame:
         .withColumn("node", _digest(F.col("merchant")))
     ).rows
     links = materialize(_single_edit_links(names.where(F.length("merchant") >= min_length)))
-    grouped = attach(names, connected_components(links), ["node"])
+    grouped = names.join(connected_components(links), "node", "left")
     members = materialize(grouped.withColumn("component", F.coalesce("component", "node"))).rows
     most_used_first = F.struct(-F.col("payment_count"), "merchant")
-    groups = members.groupBy("component").agg(
+    groups = members.groupBy(F.col("component").alias("group")).agg(
         F.min_by("merchant", most_used_first).alias("standard_name"),
         F.count("*").alias("group_size"),
     )
-    return attach(members, groups, ["component"]).select(
+    # A null-safe key shuffles the aggregate afresh, which lets Spark split a hot group.
+    return members.join(groups, F.col("component").eqNullSafe(F.col("group")), "left").select(
         "merchant", "standard_name", "group_size", "payment_count"
     )
 
@@ -267,8 +271,8 @@ def _single_edit_links(names: DataFrame) -> DataFrame:
         .where(F.col("sharing") > 1)
     )
     wholes = names.select("node", "node").toDF("b", "rest")
-    substitutions = attach(rests, firsts, ["place", "rest"], "inner").select("a", "b")
-    insertions = attach(rests, wholes, ["rest"], "inner").select("a", "b")
+    substitutions = rests.join(firsts, ["place", "rest"]).select("a", "b")
+    insertions = rests.join(wholes, "rest").select("a", "b")
     return undirected_links(substitutions.union(insertions))
 
 
@@ -446,37 +450,45 @@ def disputed_merchants(payments: DataFrame, z: float = 2.0) -> DataFrame:
 def run_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten shops at which each account spends most by card."""
     lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
-    return money_as_doubles(top_merchants(cleanse(lines)))
+    report = top_merchants(cleanse(lines))
+    return report.withColumn("total_spend", F.col("total_spend").cast("double"))
 
 
 def run_recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly payments, and when the next is due."""
     lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
-    return money_as_doubles(recurring_payments(cleanse(lines)))
+    report = recurring_payments(cleanse(lines))
+    return report.withColumn("last_amount", F.col("last_amount").cast("double"))
 
 
 def run_recurring_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular payments whose amount changed after being steady, such as a dearer subscription."""
     lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
-    return money_as_doubles(price_changes(cleanse(lines)))
+    report = price_changes(cleanse(lines))
+    money = ("old_amount", "new_amount")
+    return report.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def run_unusual_card_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card payments far larger than is usual for their account."""
     lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
-    return money_as_doubles(unusual_spend(cleanse(lines)))
+    report = unusual_spend(cleanse(lines))
+    money = ("spend", "median_spend", "median_deviation")
+    return report.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def run_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card payments that repeat a shop and amount within ten minutes."""
     lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
-    return money_as_doubles(double_charges(cleanse(lines)))
+    report = double_charges(cleanse(lines))
+    return report.withColumn("spend", F.col("spend").cast("double"))
 
 
 def run_refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card refund with the payment that it most likely reverses."""
     lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
-    return money_as_doubles(match_refunds(cleanse(lines)))
+    report = match_refunds(cleanse(lines))
+    return report.withColumn("refund", F.col("refund").cast("double"))
 
 
 def run_merchant_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:

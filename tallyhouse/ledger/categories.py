@@ -10,7 +10,6 @@ from tallyhouse.functions.rules import UNMATCHED, Rule, matches
 from tallyhouse.functions.text import opening_words, strip
 from tallyhouse.ledger.transactions import cleanse, is_type
 from tallyhouse.operators.columns import with_bisection, with_column_once
-from tallyhouse.operators.joins import attach
 from tallyhouse.sources.scratch import materialize
 
 RULES_PER_PASS = 500
@@ -41,7 +40,7 @@ def recategorize(
         rows = _apply_rules(rows, part)
         if part := dict(islice(remaining, rules_per_pass)):
             rows = materialize(rows).rows
-    return attach(rows, rules.select("rule_no", "category"), ["rule_no"]).select(
+    return rows.join(rules.select("rule_no", "category"), "rule_no", "left").select(
         "line_id",
         "account_id",
         "transaction_type",

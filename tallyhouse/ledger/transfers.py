@@ -7,9 +7,7 @@ from tallyhouse.functions.dates import HOUR, micros
 from tallyhouse.functions.money import percentage
 from tallyhouse.functions.text import strip
 from tallyhouse.ledger.transactions import cleanse, dated, is_type
-from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.operators.components import connected_components, undirected_links
-from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordered import OrderedRows, next_known, running_sum
 from tallyhouse.operators.recurrences import clamped_recurrence
 from tallyhouse.sources.scratch import materialize
@@ -105,7 +103,7 @@ def match_legs(transfer_legs: DataFrame) -> DataFrame:
         F.stack(F.lit(2), "out_id", "in_id", "in_id", "out_id").alias("line_id", "matched_line_id")
     )
     all_legs = events.where(F.col("event") != "overdue").select("line_id", "direction", *ROUTE)
-    return attach(all_legs, partners, ["line_id"])
+    return all_legs.join(partners, "line_id", "left")
 
 
 def _numbered_events(transfer_legs: DataFrame) -> DataFrame:
@@ -128,7 +126,7 @@ def account_groups(transfer_legs: DataFrame) -> DataFrame:
     pairs = transfer_legs.select("from_account_id", "to_account_id").toDF("a", "b")
     links = materialize(undirected_links(pairs))
     members = materialize(connected_components(links)).rows
-    groups = members.groupBy("component").agg(
+    groups = members.groupBy(F.col("component").alias("group")).agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
     degrees = (
@@ -136,8 +134,11 @@ def account_groups(transfer_legs: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.count("*").alias("linked_accounts"))
     )
-    return attach(members.join(degrees, "node"), groups, ["component"]).select(
-        F.col("node").alias("account_id"), "group_id", "group_size", "linked_accounts"
+    # A null-safe key shuffles the aggregate afresh, which lets Spark split a hot group.
+    return (
+        members.join(degrees, "node")
+        .join(groups, F.col("component").eqNullSafe(F.col("group")), "left")
+        .select(F.col("node").alias("account_id"), "group_id", "group_size", "linked_accounts")
     )
 
 
@@ -158,8 +159,11 @@ def attribute_fees(transactions: DataFrame, charge_prefix: str = CHARGE_PREFIX)
             F.min_by("amount", "line_id").alias("charged_amount"),
         )
     )
-    return attach(charges, chargeable, ["account_id", "charged_ref"]).withColumn(
-        "fee_percentage", percentage(F.col("fee"), F.abs("charged_amount"))
+    return charges.join(chargeable, ["account_id", "charged_ref"], "left").select(
+        *charges.columns,
+        "charged_line_id",
+        "charged_amount",
+        percentage(F.col("fee"), F.abs("charged_amount")).alias("fee_percentage"),
     )
 
 
@@ -171,13 +175,16 @@ def attribute_fees(transactions: DataFrame, charge_prefix: str = CHARGE_PREFIX)
 def run_transfer_fee_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank charge with the transaction that it was for, and its rate."""
     lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
-    return money_as_doubles(attribute_fees(cleanse(lines)))
+    report = attribute_fees(cleanse(lines))
+    money = ("fee", "charged_amount")
+    return report.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def run_transfer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legs of transfers between accounts, paired one to one."""
     lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
-    return money_as_doubles(match_legs(legs(cleanse(lines))))
+    report = match_legs(legs(cleanse(lines)))
+    return report.withColumn("amount", F.col("amount").cast("double"))
 
 
 def run_transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import statement_time
 from tallyhouse.ledger.transactions import with_parsed_time
-from tallyhouse.operators.joins import attach, broadcast_if_few
 from tallyhouse.operators.ordered import OrderedRows, previous_known
+from tallyhouse.session import MAX_BROADCAST_KEYS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.statement_files import (
     FILE,
@@ -52,7 +52,9 @@ def screen(parsed_files: DataFrame) -> ScreenedFiles:
     outcomes = materialize(
         file_outcomes(rows), refused=F.count_if(is_refused), records=F.sum("records_loaded")
     )
-    accepted = attach(data_records(rows), refused(outcomes.rows), FILE, "anti")
+    records, refusals = data_records(rows).alias("record"), refused(outcomes.rows).alias("refusal")
+    same_file = [F.col(f"record.{key}").eqNullSafe(F.col(f"refusal.{key}")) for key in FILE]
+    accepted = records.join(refusals, same_file, "anti")
     counts = {
         "files": outcomes.count,
         "files_refused": outcomes.metrics["refused"],
@@ -118,8 +120,9 @@ def with_booking_order(records: DataFrame) -> DataFrame:
         .where(F.col("newest_first"))
     )
     direction = F.when(F.col("newest_first"), -1).otherwise(1)
+    files = F.broadcast(backwards.rows) if backwards.count <= MAX_BROADCAST_KEYS else backwards.rows
     return (
-        records.join(broadcast_if_few(backwards.rows, backwards.count), list(FILE), "left")
+        records.join(files, list(FILE), "left")
         .withColumn("booking_no", direction * F.col("record_no"))
         .drop("newest_first")
     )

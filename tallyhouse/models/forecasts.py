@@ -13,8 +13,6 @@ from tallyhouse.functions.money import or_zero, ratio
 from tallyhouse.ledger.audits import negative_day_count
 from tallyhouse.ledger.balances import by_month, daily_balances, in_next_month, monthly_balances
 from tallyhouse.ledger.transactions import cleanse
-from tallyhouse.operators.columns import money_as_doubles
-from tallyhouse.operators.joins import attach
 from tallyhouse.pensions import cleansing
 from tallyhouse.pensions.cleansing import POT
 from tallyhouse.pensions.returns import period_returns
@@ -74,9 +72,10 @@ def forecast_withdrawals(monthly: DataFrame, first_month: str = "2024-12") -> Ba
         .agg(F.min_by(weight, F.struct("past_error", weight)).alias("weight"))
     )
     forecasts = materialize(
-        attach(history.where(F.col("month") >= first_month), best_weights, ["month"])
-        .withColumn("forecast", F.expm1(blend))
-        .drop("usual", "weight"),
+        history.where(F.col("month") >= first_month)
+        .join(best_weights, "month", "left")
+        .select(*history.columns, F.expm1(blend).alias("forecast"))
+        .drop("usual"),
         model=F.avg(_error(F.log1p("forecast"))),
         repeating=F.avg(_error(latest)),
     )
@@ -209,13 +208,20 @@ def nowcast(periods: DataFrame) -> Backtest:
     periods = materialize(periods).rows
     last_ends = periods.groupBy(*POT).agg(F.max("end_at").alias("last_end"))
     is_last = F.col("end_at") == F.col("last_end")
-    marked = attach(periods, last_ends, POT).withColumn("hidden", is_last)
+    # A null-safe key shuffles the aggregate afresh, which lets Spark split a hot pot.
+    same_pot = [F.col(f"period.{key}").eqNullSafe(F.col(f"pot.{key}")) for key in POT]
+    marked = (
+        periods.alias("period")
+        .join(last_ends.alias("pot"), same_pot, "left")
+        .select("period.*", "last_end", is_last.alias("hidden"))
+    )
     index = materialize(_platform_index(marked)).rows
 
     latest = marked.where(F.col("hidden"))
     for edge in ("start", "end"):
         latest = latest.withColumn("day", F.to_date(f"{edge}_at"))
-        latest = attach(latest, index.toDF("platform", "day", f"{edge}_level"), ["platform", "day"])
+        levels = index.toDF("platform", "day", f"{edge}_level")
+        latest = latest.join(levels, ["platform", "day"], "left")
     growth = F.exp(F.col("end_level") - F.col("start_level"))
     estimate = F.col("start_value") * growth + F.col("net_flow") * F.sqrt(growth)
     estimates = materialize(
@@ -275,7 +281,9 @@ def run_withdrawals_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
     daily = daily_balances(cleanse(lines))
     monthly = monthly_balances(daily)
-    return money_as_doubles(forecast_withdrawals(monthly).rows)
+    report = forecast_withdrawals(monthly).rows
+    money = ("withdrawals", "next_withdrawals")
+    return report.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def run_balance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,4 +308,6 @@ def run_pension_value_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     allowed = cleansing.pension_platforms(known_platforms)
     cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
     periods = period_returns(cleansed)
-    return money_as_doubles(nowcast(periods).rows)
+    report = nowcast(periods).rows
+    money = ("previous_value", "actual_value")
+    return report.withColumns({name: F.col(name).cast("double") for name in money})

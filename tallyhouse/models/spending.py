@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero
 from tallyhouse.ledger.cards import card_payments, with_merchant
 from tallyhouse.ledger.transactions import cleanse, is_type
-from tallyhouse.operators.joins import attach
 from tallyhouse.operators.selection import first_per_key
 from tallyhouse.sources.scratch import materialize
 
@@ -214,8 +213,24 @@ def _surprises(transactions: DataFrame) -> DataFrame:
     dealings = rows.groupBy("account_id", *shop).agg(F.count("*").alias("own_dealings"))
     popularity = dealings.groupBy(*shop).agg(F.sum("own_dealings").alias("all_dealings"))
 
-    judged = attach(rows, attach(dealings, popularity, shop), ["account_id", *shop])
-    judged = attach(judged, _profiles(hourly, habit, "own"), habit)
+    # Null-safe keys match the lines without a merchant, and let Spark split hot shops and accounts.
+    same_shop = [F.col(f"line.{key}").eqNullSafe(F.col(f"norm.{key}")) for key in shop]
+    same_habit = [F.col(f"line.{key}").eqNullSafe(F.col(f"norm.{key}")) for key in habit]
+    same_account = F.col("line.account_id") == F.col("norm.account_id")
+    familiarity = (
+        dealings.alias("line")
+        .join(popularity.alias("norm"), same_shop, "left")
+        .select("line.*", "all_dealings")
+    )
+    profiles = _profiles(hourly, habit, "own")
+    judged = (
+        rows.alias("line")
+        .join(familiarity.alias("norm"), [same_account, *same_shop], "left")
+        .select("line.*", "own_dealings", "all_dealings")
+        .alias("line")
+        .join(profiles.alias("norm"), same_habit, "left")
+        .select("line.*", *profiles.drop(*habit).columns)
+    )
     # One row for each of the few transaction types.
     everyone = F.broadcast(_profiles(hourly, ["transaction_type"], "all"))
     judged = judged.join(everyone, "transaction_type", "left")

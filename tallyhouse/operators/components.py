@@ -9,7 +9,6 @@ and Todor, "In-database connected component analysis", ICDE 2020.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.storage import Written
 
@@ -29,7 +28,7 @@ def connected_components(links: Written) -> DataFrame:
     settled = renamings.pop()
     for earlier in reversed(renamings):
         onward = settled.toDF("component", "_final")
-        settled = attach(earlier, onward, ["component"]).select(
+        settled = earlier.join(onward, "component", "left").select(
             "node", F.coalesce("_final", "component").alias("component")
         )
     return settled
@@ -50,6 +49,6 @@ def _rename_to_neighbours(links: DataFrame, seed: int) -> DataFrame:
 
 def _contract(links: DataFrame, renaming: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        renamed = attach(links, renaming.toDF(end, "component"), [end], "inner")
+        renamed = links.join(renaming.toDF(end, "component"), end)
         links = renamed.withColumn(end, F.col("component")).drop("component")
     return undirected_links(links)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.columns import with_column_once
-from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordered import OrderedRows
 from tallyhouse.operators.slicing import SLICE
 from tallyhouse.sources.scratch import materialize
@@ -65,8 +64,15 @@ def _visits_to_earlier_slices(rows: DataFrame, ordered: OrderedRows) -> DataFram
     peaks = slices.groupBy(*ordered.keys).agg(F.sort_array(F.collect_list(entry)).alias("_peaks"))
     places = slices.select(*ordered.slice_keys, "_place")
 
-    probes = attach(hot.where(F.col("_probe")), F.broadcast(places), ordered.slice_keys)
-    probes = attach(probes, F.broadcast(peaks), ordered.keys)
+    same_slice = [F.col(f"probe.{k}").eqNullSafe(F.col(f"slice.{k}")) for k in ordered.slice_keys]
+    same_key = [F.col(f"probe.{k}").eqNullSafe(F.col(f"whole.{k}")) for k in ordered.keys]
+    probes = (
+        hot.where(F.col("_probe"))
+        .alias("probe")
+        .join(F.broadcast(places.alias("slice")), same_slice, "left")
+        .join(F.broadcast(peaks.alias("whole")), same_key, "left")
+        .select("probe.*", "_place", "_peaks")
+    )
     place = F.col("_place")
     for power in reversed(powers):
         holds_greater = F.get("_peaks", place)[f"peak_{power}"] > F.col("_size")

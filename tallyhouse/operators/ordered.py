@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import micros
-from tallyhouse.operators.joins import attach
 from tallyhouse.operators.slicing import SLICE, slice_hot_keys
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.storage import Written
@@ -105,7 +104,9 @@ class OrderedRows:
             .agg(*summaries)
             .select(*self.slice_keys, F.struct(*carried).alias("_carried"))
         )
-        merged = attach(scanned, F.broadcast(carries), self.slice_keys).withColumns(
+        same_slice = [F.col(f"own.{k}").eqNullSafe(F.col(f"carry.{k}")) for k in self.slice_keys]
+        joined = scanned.alias("own").join(F.broadcast(carries.alias("carry")), same_slice, "left")
+        merged = joined.select("own.*", "_carried").withColumns(
             {name: scan.merge(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
         )
         return replace(self, sliced=merged.drop("_carried"))

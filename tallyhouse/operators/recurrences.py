@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordered import OrderedRows
 from tallyhouse.operators.slicing import SLICE
 
@@ -65,7 +64,12 @@ def _solve(
         starts = _compose(whole_slices, ordered.keys, [SLICE], family).select(
             *ordered.slice_keys, F.lag(family.apply(a, b, start)).over(by_slice).alias("_start")
         )
-        rows = attach(rows, F.broadcast(starts), ordered.slice_keys)
+        same_slice = [F.col(f"own.{k}").eqNullSafe(F.col(f"carry.{k}")) for k in ordered.slice_keys]
+        rows = (
+            rows.alias("own")
+            .join(F.broadcast(starts.alias("carry")), same_slice, "left")
+            .select("own.*", "_start")
+        )
         start = F.coalesce("_start", start)
     solved = rows.withColumn(name, family.apply(a, b, start))
     return replace(ordered, sliced=solved.drop(*_PARAMETERS, "_position", "_start"))

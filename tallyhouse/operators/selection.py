@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach
-
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
@@ -28,4 +26,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """All rows of each key's greatest ``version``."""
     latest = rows.groupBy(*keys).agg(F.max(version).alias(version))
-    return attach(rows, latest, [*keys, version], "semi")
+    # A null-safe key shuffles the aggregate afresh, which lets Spark split a hot key.
+    is_latest = [F.col(f"own.{key}").eqNullSafe(F.col(f"latest.{key}")) for key in (*keys, version)]
+    return rows.alias("own").join(latest.alias("latest"), is_latest, "semi")

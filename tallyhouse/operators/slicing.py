@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import with_bisection
-from tallyhouse.operators.joins import attach
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.storage import Written
 
@@ -41,7 +40,12 @@ def slice_hot_keys(
         if cuts.count == 0:
             break
         if cuts.metrics["total"] <= MAX_CUTS:
-            with_cuts = attach(rows, F.broadcast(cuts.rows), keys)
+            same_key = [F.col(f"own.{key}").eqNullSafe(F.col(f"hot.{key}")) for key in keys]
+            with_cuts = (
+                rows.alias("own")
+                .join(F.broadcast(cuts.rows.alias("hot")), same_key, "left")
+                .select("own.*", "_cuts")
+            )
             longest = cuts.metrics["most"]
             sliced = with_bisection(with_cuts, SLICE, F.col("_cuts"), F.struct(*order), longest)
             return sliced.drop("_cuts"), cuts.metrics["total"]

@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.parsing import is_malformed
-from tallyhouse.operators.columns import money_as_doubles
-from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordered import OrderedRows, next_known, previous_known, running_sum
 from tallyhouse.pensions import cleansing
 from tallyhouse.pensions.cleansing import CASHFLOW, POT, SNAPSHOT, is_side
@@ -133,7 +131,7 @@ def suggest_platform_names(raw: DataFrame, platforms: DataFrame, max_edits: int
             F.min("distance").alias("distance"),
         )
     )
-    return attach(unknown, nearest, ["typed_name"])
+    return unknown.join(nearest, "typed_name", "left")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -187,4 +185,6 @@ def run_valuation_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
     allowed = cleansing.pension_platforms(known_platforms)
     cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
-    return money_as_doubles(valuation_spikes(cleansed))
+    report = valuation_spikes(cleansed)
+    money = ("valuation", "implied_by_previous", "implied_by_next")
+    return report.withColumns({name: F.col(name).cast("double") for name in money})

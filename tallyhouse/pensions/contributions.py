@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, tax_year
 from tallyhouse.functions.money import or_zero, ratio, sum_where
-from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.operators.ordered import OrderedRows, forward_fill, previous_known, running_sum
 from tallyhouse.operators.recurrences import linear_recurrence
 from tallyhouse.pensions import cleansing
@@ -140,7 +139,9 @@ def run_running_cash_invested(spark: SparkSession, data_dir: str) -> DataFrame:
     known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
     allowed = cleansing.pension_platforms(known_platforms)
     paid = cleansing.cleanse(cleansing.latest_copies(cashflows=cashflows), allowed)
-    return money_as_doubles(running_invested(paid))
+    report = running_invested(paid)
+    money = ("value", "cash_invested")
+    return report.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def run_snapshot_gain_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +151,9 @@ def run_snapshot_gain_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
     allowed = cleansing.pension_platforms(known_platforms)
     cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
-    return money_as_doubles(snapshot_gains(cleansed))
+    report = snapshot_gains(cleansed)
+    money = ("pension_value", "cash_invested", "gain_loss_absolute")
+    return report.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def run_tax_year_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +162,9 @@ def run_tax_year_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
     allowed = cleansing.pension_platforms(known_platforms)
     paid = cleansing.cleanse(cleansing.latest_copies(cashflows=cashflows), allowed)
-    return money_as_doubles(tax_year_totals(paid))
+    report = tax_year_totals(paid)
+    money = ("paid_in", "taken_out", "net_to_date")
+    return report.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def run_missed_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +174,8 @@ def run_missed_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
     allowed = cleansing.pension_platforms(known_platforms)
     cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
-    return money_as_doubles(missed_contributions(cleansed))
+    report = missed_contributions(cleansed)
+    return report.withColumn("last_paid", F.col("last_paid").cast("double"))
 
 
 def run_realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,4 +185,5 @@ def run_realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
     allowed = cleansing.pension_platforms(known_platforms)
     cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
-    return money_as_doubles(realised_gains(cleansed))
+    report = realised_gains(cleansed)
+    return report.withColumn("withdrawn", F.col("withdrawn").cast("double"))

@@ -14,8 +14,6 @@ from tallyhouse.functions.money import (
     sign_class,
     to_pence,
 )
-from tallyhouse.operators.columns import money_as_doubles
-from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordered import (
     OrderedRows,
     Scan,
@@ -37,6 +35,13 @@ PERFORMANCE_SCHEMA = (
     "gain_loss_absolute decimal(28,2), gain_loss_percentage double, "
     "imputed_gain_loss_absolute decimal(28,2), imputed_gain_loss_percentage double"
 )
+PERFORMANCE_MONEY = (
+    "cash_invested",
+    "pension_value",
+    "imputed_pension_value",
+    "gain_loss_absolute",
+    "imputed_gain_loss_absolute",
+)
 
 
 def moments(cleansed: DataFrame, keys: Sequence[str] = POT) -> DataFrame:
@@ -168,10 +173,14 @@ def combined_series(cleansed: DataFrame) -> DataFrame:
     platform, which bounds how often a moment is copied.
     """
     own = materialize(moments(cleansed)).rows
-    holdings = own.groupBy("holder_id").agg(F.collect_set("platform").alias("platforms"))
+    holdings = own.groupBy(F.col("holder_id").alias("owner")).agg(
+        F.collect_set("platform").alias("platforms")
+    )
     instants = own.groupBy("holder_id", "timestamp").agg(F.collect_set("platform").alias("present"))
     absent = F.explode(F.array_except("platforms", "present")).alias("platform")
-    visits = attach(instants, holdings, ["holder_id"]).select("holder_id", absent, "timestamp")
+    # A null-safe key shuffles the aggregate afresh, which lets Spark split a hot holder.
+    same_holder = F.col("holder_id").eqNullSafe(F.col("owner"))
+    visits = instants.join(holdings, same_holder, "left").select("holder_id", absent, "timestamp")
     return (
         _history(own.unionByName(visits, allowMissingColumns=True))
         .groupBy("holder_id", "timestamp")
@@ -236,7 +245,9 @@ def run_pension_daily_values(spark: SparkSession, data_dir: str) -> DataFrame:
     known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
     allowed = cleansing.pension_platforms(known_platforms)
     cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
-    return money_as_doubles(daily_values(cleansed))
+    report = daily_values(cleansed)
+    money = ("cash_invested", "imputed_pension_value")
+    return report.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def run_combined_pension_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,4 +257,6 @@ def run_combined_pension_series(spark: SparkSession, data_dir: str) -> DataFrame
     known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
     allowed = cleansing.pension_platforms(known_platforms)
     cleansed = cleansing.cleanse(cleansing.latest_copies(snapshots, cashflows), allowed)
-    return money_as_doubles(combined_series(cleansed))
+    report = combined_series(cleansed)
+    money = ("cash_invested", "imputed_pension_value")
+    return report.withColumns({name: F.col(name).cast("double") for name in money})

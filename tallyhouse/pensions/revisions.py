@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import sum_where
-from tallyhouse.operators.joins import attach
 from tallyhouse.pensions import cleansing
 from tallyhouse.pensions.cleansing import CASHFLOW, POT, SNAPSHOT, is_side
 from tallyhouse.pensions.performance import performance, valuations
@@ -38,7 +37,7 @@ def version_diff(raw: DataFrame) -> DataFrame:
     comparisons = F.stack(F.lit(2), "earlier", "version_stamp", "version_stamp", "later")
     is_after = F.col("version_stamp") == F.col("version")
     return (
-        attach(counts, _neighbouring_versions(raw, sheet), [*sheet, "version_stamp"])
+        counts.join(_neighbouring_versions(raw, sheet), [*sheet, "version_stamp"], "left")
         .select("*", comparisons.alias("previous_version", "version"))
         .dropna(subset=["previous_version", "version"])
         .groupBy(*sheet, "version", *content, "previous_version")
@@ -60,13 +59,17 @@ def valuation_history(
     """
     cleansed = cleansing.cleanse(cleansing.stack_sides(snapshots), allowed)
     versions = _neighbouring_versions(snapshots, ["holder_id"])
-    stated = attach(
-        valuations(cleansed, [*POT, "version_stamp"]), versions, ["holder_id", "version_stamp"]
+    stated = valuations(cleansed, [*POT, "version_stamp"]).join(
+        versions, ["holder_id", "version_stamp"], "left"
     )
     spans = stated.withColumnsRenamed({"version_stamp": "valid_from", "later": "valid_to"})
     if standing is not None:
-        firsts = versions.groupBy("holder_id").agg(F.min("version_stamp").alias("valid_to"))
-        until_first = attach(standing.drop("valid_to"), firsts, ["holder_id"])
+        firsts = versions.groupBy(F.col("holder_id").alias("owner")).agg(
+            F.min("version_stamp").alias("valid_to")
+        )
+        # A null-safe key shuffles the aggregate afresh, which lets Spark split a hot holder.
+        same_holder = F.col("holder_id").eqNullSafe(F.col("owner"))
+        until_first = standing.drop("valid_to").join(firsts, same_holder, "left").drop("owner")
         spans = spans.unionByName(until_first, allowMissingColumns=True)
 
     statement = [*POT, "timestamp", "value"]

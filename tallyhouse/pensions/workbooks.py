@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.parsing import null_if_missing
 from tallyhouse.functions.text import slug
-from tallyhouse.operators.joins import attach, broadcast_if_few
 from tallyhouse.pensions import cleansing
 from tallyhouse.pensions.cleansing import CASHFLOW, SNAPSHOT
+from tallyhouse.session import MAX_BROADCAST_KEYS
 from tallyhouse.sources.scratch import materialize
 
 # The sheets that a workbook must have, and the headers that the jobs read in them. The platform
@@ -21,7 +21,7 @@ TYPED_NAMES = ("timestamp", "value")
 DROPPED_FROM_SNAPSHOTS = "token_amount"
 
 HEADER_ROW = 1
-_SHEET = ("holder_id", "sheet_name")
+_SHEET = ["holder_id", "sheet_name"]
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,8 @@ def cells(worksheet_rows: DataFrame) -> DataFrame:
     """One row per record and header position, with the header's and the record's text."""
     index = F.col("index")
     return (
-        attach(_records(worksheet_rows), _headers(worksheet_rows), _SHEET, "inner")
+        _records(worksheet_rows)
+        .join(_headers(worksheet_rows), _SHEET)
         .select("*", F.posexplode("header").alias("index", "name"))
         .select(
             *_SHEET,
@@ -108,7 +109,7 @@ def header_map(worksheet_rows: DataFrame) -> DataFrame:
     )
     name = F.col("clean_name")
     action = F.when(name.isin(*TYPED_NAMES), "typed").when(_is_dropped(name), "dropped")
-    return attach(columns, filled, [*_SHEET, "index"]).select(
+    return columns.join(filled, [*_SHEET, "index"], "left").select(
         *_SHEET,
         (F.col("index") + 1).alias("column_no"),
         F.coalesce(F.get("header", F.col("index")), F.lit("")).alias("raw_name"),
@@ -127,7 +128,7 @@ def screen(landed: DataFrame, allowed: DataFrame) -> ScreenedWorkbooks:
     """
     layouts = materialize(_layouts(_headers(landed))).rows
     readable = layouts.where(F.isnull("reason"))
-    records = _named_cells(attach(_records(landed), readable, _SHEET, "inner"))
+    records = _named_cells(_records(landed).join(readable, _SHEET))
     typed = materialize(cleansing.typed_rows(records.join(allowed, "platform", "semi"))).rows
     first = F.min(F.struct("row_id", "time_text"))
     bad_time = F.format_string("malformed time in row %d: %s", first.row_id, first.time_text)
@@ -137,7 +138,9 @@ def screen(landed: DataFrame, allowed: DataFrame) -> ScreenedWorkbooks:
         .agg(bad_time.alias("reason"))
         .union(layouts.where(F.isnotnull("reason")).select(*_SHEET, "reason"))
     )
-    failed = broadcast_if_few(failures.rows.select("holder_id"), failures.count)
+    failed = failures.rows.select("holder_id")
+    if failures.count <= MAX_BROADCAST_KEYS:
+        failed = F.broadcast(failed)
     passed = typed.join(failed, "holder_id", "anti").drop("sheet_name")
     return ScreenedWorkbooks(passed.select(cleansing.cleansed_columns(passed)), failures.rows)
 

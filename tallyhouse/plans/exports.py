@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.ledger.balances import DAILY_SCHEMA, daily_key
+from tallyhouse.ledger.balances import DAILY_MONEY, DAILY_SCHEMA, daily_key
 from tallyhouse.ledger.transactions import LINE_COLUMNS, LINE_ORDER, chronological, ledger_key
-from tallyhouse.operators.columns import money_as_doubles
 from tallyhouse.pensions.cleansing import CASHFLOW, POT, SNAPSHOT, stack_sides, with_slug_folder
-from tallyhouse.pensions.performance import PERFORMANCE_SCHEMA
+from tallyhouse.pensions.performance import PERFORMANCE_MONEY, PERFORMANCE_SCHEMA
 from tallyhouse.plans import pension_job
 from tallyhouse.plans.ledger_job import DAILY_BALANCES, TRANSACTIONS, LedgerJob, stage_loaded_lines
 from tallyhouse.plans.pension_job import CLEANSED_DATASETS, PensionJob, stage_latest_copies
-from tallyhouse.sources.csv_tables import read_csv, write_csv
+from tallyhouse.sources.csv_tables import CSV_OUTPUT, read_csv
 from tallyhouse.sources.layers import Lake, Layer, Version
 from tallyhouse.sources.scratch import scratch_path, scratch_scope
 
@@ -33,18 +32,20 @@ def export_transactions(
     """Write stored transactions to a new folder, each ledger's in time order within every file."""
     with scratch_scope():
         numbered = chronological(transactions, order)
-        write_csv(numbered.sortWithinPartitions(*ledger_key(numbered), "position"), folder)
+        in_order = numbered.sortWithinPartitions(*ledger_key(numbered), "position")
+        in_order.write.options(**CSV_OUTPUT).csv(folder)
 
 
 def export_daily_balances(daily: DataFrame, folder: str) -> None:
     """Write daily balances to a new folder, by account and date across the files."""
-    write_csv(daily.orderBy(*daily_key(daily), "date"), folder)
+    daily.orderBy(*daily_key(daily), "date").write.options(**CSV_OUTPUT).csv(folder)
 
 
 def export_performance(performance: DataFrame, folder: str) -> None:
     """Write performance to a new folder, with a subfolder per platform slug, in time order."""
     in_order = with_slug_folder(performance).orderBy("slug_folder", *POT, "timestamp")
-    write_csv(in_order.drop("platform_slug"), folder, partition_by=["slug_folder"])
+    writer = in_order.drop("platform_slug").write.options(**CSV_OUTPUT)
+    writer.partitionBy("slug_folder").csv(folder)
 
 
 def export_cleansed_sheet(cleansed: DataFrame, folder: str) -> tuple[StructType, int]:
@@ -58,7 +59,7 @@ def export_cleansed_sheet(cleansed: DataFrame, folder: str) -> tuple[StructType,
         cleansed = cleansed.withColumn("other_columns", F.to_json(filled))
     counted = Observation()
     in_order = cleansed.sortWithinPartitions("holder_id", "row_id")
-    write_csv(in_order.observe(counted, F.count("*").alias("records")), folder)
+    in_order.observe(counted, F.count("*").alias("records")).write.options(**CSV_OUTPUT).csv(folder)
     return cleansed.schema, counted.get["records"]
 
 
@@ -114,14 +115,17 @@ def run_transactions_csv_export(spark: SparkSession, data_dir: str) -> DataFrame
     cleansed = LedgerJob(lake).cleanse_lines(lines.select("line_id", *LINE_COLUMNS))
     folder = lake.path("exports", TRANSACTIONS)
     export_transactions(cleansed.read(TRANSACTIONS), folder)
-    return money_as_doubles(read_exported_transactions(spark, folder))
+    exported = read_exported_transactions(spark, folder)
+    money = ("amount", "running_balance")
+    return exported.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def run_daily_balances_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged daily balances, exported as CSV files and read back with their types."""
     folder = Lake(spark, scratch_path(spark, "lake")).path("exports", DAILY_BALANCES)
     export_daily_balances(stage_loaded_lines(spark, data_dir), folder)
-    return money_as_doubles(read_exported_daily_balances(spark, folder))
+    exported = read_exported_daily_balances(spark, folder)
+    return exported.withColumns({name: F.col(name).cast("double") for name in DAILY_MONEY})
 
 
 def run_pension_cleansed_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,4 +155,5 @@ def run_performance_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged performance, exported as CSV files per platform and read back with its types."""
     folder = Lake(spark, scratch_path(spark, "lake")).path("exports", pension_job.PERFORMANCE)
     export_performance(stage_latest_copies(spark, data_dir), folder)
-    return money_as_doubles(read_exported_performance(spark, folder))
+    exported = read_exported_performance(spark, folder)
+    return exported.withColumns({name: F.col(name).cast("double") for name in PERFORMANCE_MONEY})

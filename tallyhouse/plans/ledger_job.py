@@ -15,7 +15,7 @@ from tallyhouse.errors import MalformedDataError, NoVersionError
 from tallyhouse.functions.rules import DEFAULT_RULES, Rule, categories, rules_from_table
 from tallyhouse.ledger import audits, balances, transactions, uploads
 from tallyhouse.ledger.transactions import BOOKING_ORDER, FILE_ORDER, LINE_ORDER
-from tallyhouse.operators.columns import empty_table, money_as_doubles
+from tallyhouse.operators.columns import empty_table
 from tallyhouse.sources import statement_files
 from tallyhouse.sources.layers import DEFAULT_ENVIRONMENT, Lake, Version, fresh_stamp, stamp_of
 from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
@@ -228,7 +228,10 @@ def run_ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily balances that the whole bank job stages from the uploaded statement files."""
     files = spark.read.parquet(f"{data_dir}/statement_files.parquet")
     run = refresh(spark, scratch_path(spark, "lake"), new_uploads=files)
-    return money_as_doubles(run.staged.read(DAILY_BALANCES))
+    published = run.staged.read(DAILY_BALANCES)
+    return published.withColumns(
+        {name: F.col(name).cast("double") for name in balances.DAILY_MONEY}
+    )
 
 
 def run_multi_ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +244,10 @@ def run_multi_ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         by_currency=True,
         booking_order=True,
     )
-    return money_as_doubles(run.staged.read(DAILY_BALANCES))
+    published = run.staged.read(DAILY_BALANCES)
+    return published.withColumns(
+        {name: F.col(name).cast("double") for name in balances.DAILY_MONEY}
+    )
 
 
 def run_statement_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +263,9 @@ def run_statement_cleanse(spark: SparkSession, data_dir: str, strict: bool = Fal
     lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
     job = LedgerJob(Lake(spark, scratch_path(spark, "lake")))
     cleansed = job.cleanse_lines(lines, strict=strict).read(TRANSACTIONS)
-    return money_as_doubles(cleansed.select("line_id", *transactions.TRANSACTION_COLUMNS))
+    report = cleansed.select("line_id", *transactions.TRANSACTION_COLUMNS)
+    money = ("amount", "running_balance")
+    return report.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def run_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +273,10 @@ def run_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
     job = LedgerJob(Lake(spark, scratch_path(spark, "lake")))
     job.cleanse_lines(lines.select("line_id", *transactions.LINE_COLUMNS))
-    return money_as_doubles(job.stage_balances().read(DAILY_BALANCES))
+    published = job.stage_balances().read(DAILY_BALANCES)
+    return published.withColumns(
+        {name: F.col(name).cast("double") for name in balances.DAILY_MONEY}
+    )
 
 
 def run_daily_balances_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +284,10 @@ def run_daily_balances_by_currency(spark: SparkSession, data_dir: str) -> DataFr
     lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
     job = LedgerJob(Lake(spark, scratch_path(spark, "lake")))
     job.publish_balances(balances.by_currency(transactions.cleanse(lines)))
-    return money_as_doubles(job.latest_balances())
+    published = job.latest_balances()
+    return published.withColumns(
+        {name: F.col(name).cast("double") for name in balances.DAILY_MONEY}
+    )
 
 
 def run_ledger_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,22 +295,30 @@ def run_ledger_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")
     job = LedgerJob(Lake(spark, scratch_path(spark, "lake")))
     version = job.stage_repaired(transactions.cleanse(lines))
-    return money_as_doubles(version.read(REPAIRED_LEDGER))
+    published = version.read(REPAIRED_LEDGER)
+    money = ("amount", "running_balance")
+    return published.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def run_ledger_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bank dashboard's headline figures for each account."""
-    return money_as_doubles(balances.kpis(stage_loaded_lines(spark, data_dir)))
+    report = balances.kpis(stage_loaded_lines(spark, data_dir))
+    money = ("current_balance", "total_deposits", "total_withdrawals", "total_fees")
+    return report.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def run_balance_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table behind the closing balance and net change charts."""
-    return money_as_doubles(balances.balance_series(stage_loaded_lines(spark, data_dir)))
+    report = balances.balance_series(stage_loaded_lines(spark, data_dir))
+    money = ("closing_balance", "net_change")
+    return report.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def run_calendar_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of each account's cash flow calendar."""
-    return money_as_doubles(balances.calendar_heatmap(stage_loaded_lines(spark, data_dir)))
+    report = balances.calendar_heatmap(stage_loaded_lines(spark, data_dir))
+    money = ("net_change", "closing_balance", "range_low", "range_high")
+    return report.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def run_ledger_versioned_publish(
@@ -313,7 +335,10 @@ def run_ledger_versioned_publish(
     is_latest = F.col("version") == job.staging.latest(DAILY_BALANCES).stamp
     history = job.staging.read_history(DAILY_BALANCES)
     figures = history.drop("version").columns
-    return money_as_doubles(history.select("version", *figures, is_latest.alias("is_latest")))
+    published = history.select("version", *figures, is_latest.alias("is_latest"))
+    return published.withColumns(
+        {name: F.col(name).cast("double") for name in balances.DAILY_MONEY}
+    )
 
 
 def loaded_before(moment: datetime) -> Column:

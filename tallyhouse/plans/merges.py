@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import DEFAULT_RULES, Rule
 from tallyhouse.ledger import transactions, uploads
+from tallyhouse.ledger.balances import DAILY_MONEY
 from tallyhouse.ledger.transactions import FILE_ORDER, IDENTITY, TRANSACTION_SCHEMA
-from tallyhouse.operators.columns import money_as_doubles
-from tallyhouse.operators.joins import attach, broadcast_if_few
 from tallyhouse.pensions import cleansing, revisions
 from tallyhouse.plans import ledger_job, pension_job
 from tallyhouse.plans.ledger_job import loaded_before
+from tallyhouse.session import MAX_BROADCAST_KEYS
 from tallyhouse.sources import statement_files
 from tallyhouse.sources.keyed_table import INSERTED, KeyedTable, never
 from tallyhouse.sources.layers import Lake, Version
@@ -127,7 +127,9 @@ class ValuationHistory:
         step, first_unseen = self._copies.next_step(), self._history.next_step()
         with scratch_scope():
             offered = materialize(snapshots.select("holder_id").distinct())
-            holders = broadcast_if_few(offered.rows, offered.count)
+            holders = offered.rows
+            if offered.count <= MAX_BROADCAST_KEYS:
+                holders = F.broadcast(holders)
             stored = self._copies.read().join(holders, "holder_id", "semi")
             self._copies.merge(step, snapshots, against=stored, replace_if=never)
 
@@ -166,7 +168,9 @@ def run_statement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     book = StatementBook(Lake(spark, scratch_path(spark, "lake")))
     book.start_from(lines)
     book.merge(files)
-    return money_as_doubles(book.read())
+    stored = book.read()
+    money = ("amount", "running_balance")
+    return stored.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def run_daily_balances_upsert(
@@ -177,7 +181,8 @@ def run_daily_balances_upsert(
     book = BalanceBook(Lake(spark, scratch_path(spark, "lake")))
     book.upsert(lines.where(loaded_before(cut_off)))
     book.upsert(lines.where(~loaded_before(cut_off)))
-    return money_as_doubles(book.read())
+    stored = book.read()
+    return stored.withColumns({name: F.col(name).cast("double") for name in DAILY_MONEY})
 
 
 def run_valuation_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,6 +191,7 @@ def run_valuation_revision_history(spark: SparkSession, data_dir: str) -> DataFr
     history = ValuationHistory(Lake(spark, scratch_path(spark, "lake")), known_platforms)
     snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
     newest = snapshots.groupBy("holder_id").agg(F.max("version_stamp").alias("version_stamp"))
-    history.add(attach(snapshots, newest, newest.columns, "anti"))
+    history.add(snapshots.join(newest, newest.columns, "anti").select(snapshots.columns))
     history.add(snapshots)
-    return money_as_doubles(history.read())
+    stored = history.read()
+    return stored.withColumn("value", F.col("value").cast("double"))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MalformedDataError, NoVersionError
-from tallyhouse.operators.columns import empty_table, money_as_doubles
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.columns import empty_table
 from tallyhouse.pensions import audits, cleansing, revisions, workbooks
 from tallyhouse.pensions.cleansing import CASHFLOW, POT, SNAPSHOT, with_slug_folder
 from tallyhouse.pensions.performance import (
+    PERFORMANCE_MONEY,
     PERFORMANCE_SCHEMA,
     kpis,
     performance,
@@ -157,7 +157,8 @@ class PensionJob:
         wanted = with_slug_folder(self.allowed).drop("platform_slug")
         rows = rows.join(wanted, wanted.columns, "semi").select(rows.columns)
         if len(found["version"]) > 1:
-            rows = attach(rows, newest.read(POT_VERSIONS), [*POT, "version"], "semi")
+            current = newest.read(POT_VERSIONS)
+            rows = rows.join(current, [*POT, "version"], "semi").select(rows.columns)
         return rows.drop("platform_slug", "slug_folder", "version")
 
     def backfill(
@@ -270,7 +271,8 @@ def run_pension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
     lake = Lake(spark, scratch_path(spark, "lake"))
     refresh(spark, lake.root, worksheet_rows=rows, platforms=platforms)
-    return money_as_doubles(PensionJob(lake, platforms).latest_performance())
+    published = PensionJob(lake, platforms).latest_performance()
+    return published.withColumns({name: F.col(name).cast("double") for name in PERFORMANCE_MONEY})
 
 
 def run_worksheet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,23 +292,29 @@ def run_pension_cleanse(spark: SparkSession, data_dir: str, strict: bool = False
     job = PensionJob(Lake(spark, scratch_path(spark, "lake")), known_platforms)
     job.cleanse_copies(snapshots, cashflows, strict=strict)
     columns = ["side", "row_id", *POT, "timestamp", "value", "entry_note"]
-    return money_as_doubles(job.latest_cleansed().select(columns))
+    published = job.latest_cleansed().select(columns)
+    return published.withColumn("value", F.col("value").cast("double"))
 
 
 def run_pension_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pot's series of cash invested, value and gain, staged from the cleansed layer."""
-    return money_as_doubles(stage_latest_copies(spark, data_dir))
+    published = stage_latest_copies(spark, data_dir)
+    return published.withColumns({name: F.col(name).cast("double") for name in PERFORMANCE_MONEY})
 
 
 def run_pension_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pension dashboard's headline figures for each pot."""
-    return money_as_doubles(kpis(stage_latest_copies(spark, data_dir)))
+    report = kpis(stage_latest_copies(spark, data_dir))
+    money = ("pension_value", "cash_invested", "gain_loss_absolute")
+    return report.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def run_performance_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table behind the pension value and gain charts."""
     staged = stage_latest_copies(spark, data_dir)
-    return money_as_doubles(performance_series(staged))
+    report = performance_series(staged)
+    money = ("cash_invested", "pension_value", "imputed_pension_value", "gain_loss_absolute")
+    return report.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def run_performance_publish_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,7 +326,8 @@ def run_performance_publish_by_platform(spark: SparkSession, data_dir: str) -> D
     job.backfill(snapshots, cashflows)
     figures = ["cash_invested", "pension_value", "imputed_pension_value"]
     newest = job.latest_backfilled().select(*POT, "timestamp", "platform_slug", "version", *figures)
-    return money_as_doubles(newest)
+    money = ("cash_invested", "pension_value", "imputed_pension_value")
+    return newest.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def stage_latest_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,4 @@
-"""A Spark session with the settings that the jobs are tuned for."""
-
-from collections.abc import Mapping
-
-from pyspark.sql import SparkSession
+"""The Spark settings that the jobs are tuned for, and the bound on what they broadcast."""
 
 # Results do not depend on any of these; they only make the jobs faster.
 TUNING = {
@@ -16,14 +12,6 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-
-def build_session(
-    app_name: str = "tallyhouse",
-    master: str | None = None,
-    settings: Mapping[str, str] | None = None,
-) -> SparkSession:
-    """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**TUNING, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+# Up to this many rows of a few fixed-width columns make a hash table of some 100 MB. A table that
+# is counted to be longer is joined by shuffle.
+MAX_BROADCAST_KEYS = 1_000_000

@@ -1,7 +1,7 @@
 """Headed CSV tables for exchange with spreadsheets and other tools.
 
 The dialect is the common one, with doubled quotes, and it keeps padding and microseconds, which
-Spark's defaults drop. Further options are passed on to Spark's reader or writer.
+Spark's defaults drop. Write it with ``rows.write.options(**CSV_OUTPUT).csv(folder)``.
 """
 
 from collections.abc import Sequence
@@ -26,12 +26,7 @@ _DIALECT = {
 
 # A file with line breaks inside quotes is read by one task, so files are kept to a modest size.
 ROWS_PER_FILE = 1_000_000
-
-
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options) -> None:
-    """Write to a new folder. Rows sorted by ``partition_by`` first keep their order."""
-    writer = rows.write.options(**{**_DIALECT, "maxRecordsPerFile": ROWS_PER_FILE, **options})
-    writer.partitionBy(*partition_by).csv(path)
+CSV_OUTPUT = {**_DIALECT, "maxRecordsPerFile": ROWS_PER_FILE}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.rules import DEFAULT_RULES, Rule
 from tallyhouse.ledger import transactions
 from tallyhouse.ledger.transactions import IDENTITY, LINE_ORDER, TRANSACTION_COLUMNS
-from tallyhouse.operators.joins import attach, broadcast_if_few
 from tallyhouse.operators.selection import first_per_key
 from tallyhouse.plans.ledger_job import DOMAIN, QUARANTINE
+from tallyhouse.session import MAX_BROADCAST_KEYS
 from tallyhouse.sources.keyed_table import UPDATED, KeyedTable, Scope
 from tallyhouse.sources.layers import Lake
 from tallyhouse.sources.scratch import materialize, scratch_scope
@@ -64,8 +64,12 @@ class Increment:
 
         Unless the batch is huge, the stored rows are thereby thinned out before any shuffle.
         """
-        few = broadcast_if_few(keys, at_most=2 * self.batch.count)
-        return lambda rows: attach(rows, few, on, how)
+        if 2 * self.batch.count <= MAX_BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        touched = {key: f"_touched_{key}" for key in on}
+        same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in touched.items()]
+        keys = keys.withColumnsRenamed(touched)
+        return lambda rows: rows.join(keys, same_key, how).drop(*touched.values())
 
     def stored(self, where: Column, scope: Scope = lambda rows: rows) -> DataFrame:
         """The stored transactions that meet a condition on their key and lie in ``scope``."""

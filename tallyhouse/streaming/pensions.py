@@ -3,14 +3,15 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.joins import attach, broadcast_if_few
 from tallyhouse.operators.selection import latest_per_key
 from tallyhouse.pensions import cleansing
 from tallyhouse.pensions.cleansing import POT, RAW_COLUMNS
 from tallyhouse.pensions.performance import PERFORMANCE_SCHEMA, performance
 from tallyhouse.plans.pension_job import DOMAIN
+from tallyhouse.session import MAX_BROADCAST_KEYS
 from tallyhouse.sources.keyed_table import KeyedTable, Scope
 from tallyhouse.sources.layers import Lake
 from tallyhouse.sources.scratch import materialize, scratch_scope
@@ -23,8 +24,11 @@ _SHEET_ROW = [*_SHEET, "row_id"]
 
 
 def _holders_of(rows: DataFrame, row_count: int) -> Scope:
-    holders = broadcast_if_few(rows.select("holder_id").distinct(), at_most=row_count)
-    return lambda stored: attach(stored, holders, ["holder_id"], "semi")
+    holders = rows.select(F.col("holder_id").alias("touched")).distinct()
+    if row_count <= MAX_BROADCAST_KEYS:
+        holders = F.broadcast(holders)
+    is_touched = F.col("holder_id").eqNullSafe(F.col("touched"))
+    return lambda stored: stored.join(holders, is_touched, "semi")
 
 
 class LivePensions:

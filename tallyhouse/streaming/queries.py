@@ -6,8 +6,9 @@ Money comes back as doubles.
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import money_as_doubles
+from tallyhouse.pensions.performance import PERFORMANCE_MONEY
 from tallyhouse.sources import statement_files, tables
 from tallyhouse.sources.layers import Lake
 from tallyhouse.sources.scratch import scratch_path
@@ -33,7 +34,9 @@ def run_stream_statement_cleanse(spark: SparkSession, data_dir: str) -> DataFram
     lake = Lake(spark, scratch_path(spark, "lake"))
     ledger = LiveLedger(lake)
     ledger.follow(_replayed_lines(lake, data_dir)).awaitTermination()
-    return money_as_doubles(ledger.read())
+    stored = ledger.read()
+    money = ("amount", "running_balance")
+    return stored.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def run_stream_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +78,8 @@ def run_stream_pension_performance(spark: SparkSession, data_dir: str) -> DataFr
         _replayed(lake, data_dir, "asset_snapshots", tables.ASSET_SNAPSHOTS, "version_stamp"),
         _replayed(lake, data_dir, "pension_cashflows", tables.PENSION_CASHFLOWS, "version_stamp"),
     ).awaitTermination()
-    return money_as_doubles(pensions.read())
+    stored = pensions.read()
+    return stored.withColumns({name: F.col(name).cast("double") for name in PERFORMANCE_MONEY})
 
 
 def _replayed(lake: Lake, data_dir: str, name: str, schema: str, unit: str) -> DataFrame:
@@ -91,4 +95,6 @@ def _caught_up(view: type[LedgerView], spark: SparkSession, data_dir: str) -> Da
     lake = Lake(spark, scratch_path(spark, "lake"))
     ledger = LiveLedger(lake, [view])
     ledger.follow(_replayed_lines(lake, data_dir)).awaitTermination()
-    return money_as_doubles(ledger.views[view].read())
+    stored = ledger.views[view].read()
+    money = [name for name, kind in stored.dtypes if kind.startswith("decimal")]
+    return stored.withColumns({name: F.col(name).cast("double") for name in money})

@@ -9,7 +9,6 @@ from tallyhouse.functions.dates import micros
 from tallyhouse.ledger import activity, balances, cards, transfers
 from tallyhouse.ledger.transactions import UNDATED_MONTH, dated
 from tallyhouse.ledger.transfers import ROUTE, SETTLEMENT_TIME
-from tallyhouse.operators.joins import attach
 from tallyhouse.sources.keyed_table import Scope
 from tallyhouse.streaming.ledger import Increment, LedgerView
 
@@ -48,7 +47,8 @@ class DailyBalances(LedgerView):
     def with_changes(self, step: int) -> DataFrame:
         """The table after a step, each day marked ``inserted``, ``updated`` or ``unchanged``."""
         changes = self.table.changes(step).select(*self.key, "change")
-        marked = attach(self.table.read(through=step), changes, self.key)
+        days = self.table.read(through=step)
+        marked = days.join(changes, list(self.key), "left").select(*days.columns, "change")
         return marked.fillna("unchanged", ["change"])
 
 

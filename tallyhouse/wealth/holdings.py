@@ -8,8 +8,6 @@ from tallyhouse.functions.money import ratio, sum_where
 from tallyhouse.ledger.activity import in_pounds, with_rate
 from tallyhouse.ledger.balances import daily_balances
 from tallyhouse.ledger.transactions import cleanse, dated, is_type
-from tallyhouse.operators.columns import money_as_doubles
-from tallyhouse.operators.joins import attach
 from tallyhouse.operators.selection import first_per_key
 from tallyhouse.pensions import cleansing
 from tallyhouse.pensions.cleansing import CASHFLOW, POT, SNAPSHOT, is_side
@@ -56,7 +54,7 @@ def monthly_net_worth(
     by_month = Window.partitionBy("holder_id", "account_id", "platform").orderBy("month")
     replaced_in = F.coalesce(F.lead("month").over(by_month), F.add_months("last_month", 1))
     standing = (
-        attach(observed, last_months, ["holder_id"])
+        observed.join(last_months, "holder_id", "left")
         .withColumn("months", F.months_between(replaced_in, "month").cast("int"))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("months") - 1)))
         .withColumn("month_end", F.last_day(F.add_months("month", F.col("age"))))
@@ -123,14 +121,15 @@ def monthly_cash_flow(
         "unconverted": F.count_if(pounds.isNull()),
     }
     per_peer = (
-        attach(in_pounds(dated(transactions), rates), platforms, ["counterparty"])
+        in_pounds(dated(transactions), rates)
+        .join(platforms, "counterparty", "left")
         .groupBy("account_id", "peer_account_id", month_label("datetime").alias("month"))
         .agg(*[figure.alias(name) for name, figure in figures.items()])
     )
     owners = accounts.select("account_id", "holder_id")
-    owned = attach(per_peer, owners, ["account_id"], "inner")
     return (
-        attach(owned, owners.toDF("peer_account_id", "peer_holder_id"), ["peer_account_id"])
+        per_peer.join(owners, "account_id")
+        .join(owners.toDF("peer_account_id", "peer_holder_id"), "peer_account_id", "left")
         .where(~F.col("holder_id").eqNullSafe(F.col("peer_holder_id")))
         .groupBy("holder_id", "month")
         .agg(*[F.sum(name).alias(name) for name in figures])
@@ -168,7 +167,7 @@ def reconcile_contributions(
         )
     )
     owners = accounts.select("account_id", "holder_id")
-    owned = attach(payments.join(allowed, "platform", "semi"), owners, ["account_id"], "inner")
+    owned = payments.join(allowed, "platform", "semi").join(owners, "account_id")
     offers = (
         cleansed.where(is_side(CASHFLOW) & F.isnotnull("timestamp"))
         .withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_lag_days))))
@@ -176,7 +175,7 @@ def reconcile_contributions(
         .withColumnsRenamed({"value": "amount", "row_id": "cashflow_row_id"})
     )
     best = first_per_key(offers, same_payment, ["timestamp", "cashflow_row_id"])
-    return attach(owned, best, same_payment).select(
+    return owned.join(best, same_payment, "left").select(
         "line_id", *same_payment, "cashflow_row_id", "lag_days"
     )
 
@@ -196,7 +195,8 @@ def run_net_worth_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = daily_balances(cleanse(lines))
     assets = cleansing.cleanse(cleansing.latest_copies(snapshots), known_platforms)
     net_worth = monthly_net_worth(daily, accounts, rates, assets, known_platforms)
-    return money_as_doubles(net_worth)
+    money = ("pension_value", "other_value")
+    return net_worth.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def run_holder_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +214,8 @@ def run_asset_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
     known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
     assets = cleansing.cleanse(cleansing.latest_copies(snapshots), known_platforms)
-    return money_as_doubles(asset_allocation(assets, known_platforms))
+    report = asset_allocation(assets, known_platforms)
+    return report.withColumn("total_value", F.col("total_value").cast("double"))
 
 
 def run_contribution_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,4 +227,4 @@ def run_contribution_reconciliation(spark: SparkSession, data_dir: str) -> DataF
     allowed = cleansing.pension_platforms(known_platforms)
     paid = cleansing.cleanse(cleansing.latest_copies(cashflows=cashflows), allowed)
     reconciled = reconcile_contributions(cleanse(lines), accounts, paid, allowed)
-    return money_as_doubles(reconciled)
+    return reconciled.withColumn("amount", F.col("amount").cast("double"))

@@ -2,9 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tallyhouse.operators.slicing import MIN_SLICE_ROWS_SETTING
-from tallyhouse.session import build_session
+from tallyhouse.session import TUNING
 from tallyhouse.sources.layers import Lake
 from tests import awkward_data
 from tests.support import settings
@@ -12,19 +13,17 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "tallyhouse-tests",
-        master="local[*]",
-        settings={
-            "spark.sql.shuffle.partitions": "8",
-            # A zone with clock changes, which no result may depend on.
-            "spark.sql.session.timeZone": "Europe/London",
-            "spark.driver.memory": "4g",
-            "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parent.parent),
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    options = TUNING | {
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with clock changes, which no result may depend on.
+        "spark.sql.session.timeZone": "Europe/London",
+        "spark.driver.memory": "4g",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parent.parent),
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    builder = SparkSession.builder.appName("tallyhouse-tests").master("local[*]")
+    session = builder.config(map=options).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -14,7 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.definitions import definition
-from tallyhouse.operators.columns import money_as_doubles
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
@@ -25,7 +24,9 @@ def table(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> Dat
 
 
 def records(rows: DataFrame) -> list[dict]:
-    return money_as_doubles(rows).toArrow().to_pylist()
+    decimals = [name for name, kind in rows.dtypes if kind.startswith("decimal")]
+    doubles = rows.withColumns({name: rows[name].cast("double") for name in decimals})
+    return doubles.toArrow().to_pylist()
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

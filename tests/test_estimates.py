@@ -78,10 +78,10 @@ def test_active_accounts_are_close_to_exact_counts(request, spark, tables):
 def test_spend_categories_generalise_without_test_tags(spark, medium_dir, transactions):
     labels = spark.read.parquet(f"{medium_dir}/spend_labels.parquet")
     predicted = predict_categories(transactions, labels)
-    held_out = frame(predicted.where("role = 'test'"))
+    held_out = frame(predicted.where(F.col("role") == "test"))
     assert (held_out.tag == held_out.predicted_category).mean() > 0.85
 
-    training_only = labels.join(predicted.where("role = 'train'"), "line_id", "semi")
+    training_only = labels.join(predicted.where(F.col("role") == "train"), "line_id", "semi")
     again = predict_categories(transactions.repartition(3), training_only)
     columns = ("line_id", "predicted_category")
     assert tuples(again, *columns) == tuples(predicted, *columns)
@@ -122,13 +122,13 @@ def test_forecasts_beat_repeating_and_ignore_the_future(daily):
 
 def test_overdraft_risk_ranks_later_months_and_ignores_the_future(daily):
     risks = forecasts.predict_risk(daily)
-    held_out = frame(risks.where("role = 'test'"))
+    held_out = frame(risks.where(F.col("role") == "test"))
     assert held_out.risk.between(0, 1).all()
     assert area_under_curve(held_out.risk, held_out.overdrawn_next) > 0.85
 
-    made_then = forecasts.predict_risk(daily.where("date < '2025-01-01'"))
+    made_then = forecasts.predict_risk(daily.where(F.col("date") < "2025-01-01"))
     columns = ("account_id", "month", "risk")
-    assert tuples(made_then, *columns) == tuples(risks.where("month <= '2024-12'"), *columns)
+    assert tuples(made_then, *columns) == tuples(risks.where(F.col("month") <= "2024-12"), *columns)
 
 
 def test_overdraft_risk_without_any_overdraft_is_a_small_constant(daily):
@@ -160,7 +160,7 @@ def test_nowcast_beats_holding_flat_and_cannot_see_the_answer(spark, medium_dir)
     cleansed = materialize(inputs.pension_rows(spark, medium_dir)).rows
     backtest = forecasts.nowcast(period_returns(cleansed))
     estimates = backtest.rows
-    pots = frame(estimates.where("actual_value > 0"))
+    pots = frame(estimates.where(F.col("actual_value") > 0))
     errors = (pots[["estimated_value", "previous_value"]].div(pots.actual_value, axis=0) - 1).abs()
     assert errors.estimated_value.median() < 0.6 * errors.previous_value.median()
     assert backtest.error == pytest.approx(errors.estimated_value.median(), rel=0.1)

@@ -4,6 +4,7 @@ import csv
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import MalformedDataError, MissingColumnsError, NoVersionError
 from tallyhouse.functions.rules import Rule
@@ -171,8 +172,8 @@ def test_a_merge_can_be_stopped_and_repeated(lake, lines, uploads, monkeypatch):
 
 def test_an_upsert_can_be_stopped_and_repeated(lake, lines, monkeypatch):
     book = BalanceBook(lake)
-    assert book.upsert(lines.where("line_id > 0"))["inserted"] == 1
-    restated = lines.where("line_id = 0").fillna("90", ["running_balance"])
+    assert book.upsert(lines.where(F.col("line_id") > 0))["inserted"] == 1
+    restated = lines.where(F.col("line_id") == 0).fillna("90", ["running_balance"])
     fail_once(monkeypatch, Folder, "write_text", lambda folder, *_: DAILY_BALANCES in folder.uri)
     with pytest.raises(InterruptedError):
         book.upsert(restated)

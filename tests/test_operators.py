@@ -11,7 +11,6 @@ from tallyhouse.operators import slicing
 from tallyhouse.operators import ordered as scans
 from tallyhouse.operators.columns import require_columns
 from tallyhouse.operators.components import connected_components, undirected_links
-from tallyhouse.operators.joins import attach
 from tallyhouse.operators.nearest import previous_greater
 from tallyhouse.operators.ordered import OrderedRows, exact_median
 from tallyhouse.operators.recurrences import clamped_recurrence, linear_recurrence
@@ -151,7 +150,7 @@ def test_a_hot_key_is_spread_even_when_its_times_all_tie(spark, small_slices):
 def test_thousands_of_cuts_keep_the_plan_small(spark, small_slices):
     with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
         ordered = OrderedRows.of(a_third_on_one_instant(spark), ["key"], ["at", "id"])
-    numbered = ordered.scan(position=scans.position()).rows.where("key = -1")
+    numbered = ordered.scan(position=scans.position()).rows.where(F.col("key") == -1)
     assert ordered.cut_count > 4000
     assert len(physical_plan(numbered)) < 30_000
     assert numbered.where(F.col("position") != F.col("id") / 3 + 1).isEmpty()
@@ -162,7 +161,7 @@ def test_the_number_of_cuts_is_bounded(spark, small_slices, monkeypatch):
     assert 0 < OrderedRows.of(a_third_on_one_instant(spark), ["key"], ["id"]).cut_count <= 20
 
 
-def test_attach_lets_spark_split_a_hot_key(spark):
+def test_a_null_safe_join_to_an_aggregate_lets_spark_split_a_hot_key(spark):
     rows = a_third_on_one_instant(spark)
     totals = rows.groupBy("key").agg(F.sum("id").alias("total"))
     cluster_in_miniature = {
@@ -172,6 +171,7 @@ def test_attach_lets_spark_split_a_hot_key(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, cluster_in_miniature):
-        joined = attach(rows, totals, ["key"])
+        same_key = F.col("own.key").eqNullSafe(F.col("totals.key"))
+        joined = rows.alias("own").join(totals.alias("totals"), same_key, "left")
         assert joined.toArrow().num_rows == 300_000
     assert "skew=true" in physical_plan(joined)

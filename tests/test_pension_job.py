@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import MalformedDataError, NoVersionError
 from tallyhouse.pensions import performance
@@ -105,9 +106,10 @@ def test_refresh_stages_performance_and_lists_what_it_left_out(lake, platforms,
 
     outputs = Path(run.staging.version.path("performance")).glob("slug_folder=*")
     assert sorted(folder.name.split("=")[1] for folder in outputs) == ["alpha_fund", "beta_life"]
-    cashflow = run.cleansed.read("pension_cashflows").where("row_id = 2").first()
+    cashflow = run.cleansed.read("pension_cashflows").where(F.col("row_id") == 2).first()
     assert cashflow.other_columns == {"entry_note": "between snapshots"}
-    assert run.cleansed.read("pension_snapshots").where("row_id = 8").first().other_columns == {}
+    snapshot = run.cleansed.read("pension_snapshots").where(F.col("row_id") == 8).first()
+    assert snapshot.other_columns == {}
 
 
 def test_each_pot_is_read_from_its_own_latest_version(spark, lake, platforms, refresh):

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.catalog import QUERIES
 from tallyhouse.pensions.performance import performance
@@ -25,7 +26,8 @@ def test_daily_balances_read_few_columns_and_combine_before_both_shuffles(spark,
 
 
 def test_transfers_are_picked_out_before_the_shuffle(spark, small_dir):
-    transfers = inputs.transactions(spark, small_dir).where("transaction_type = 'transfer_in'")
+    is_transfer = F.col("transaction_type") == "transfer_in"
+    transfers = inputs.transactions(spark, small_dir).where(is_transfer)
     _, before_shuffle = physical_plan(transfers).split("Exchange ")
     assert re.search(r"Filter \(transaction_type#\d+ = transfer_in\)", before_shuffle)
 

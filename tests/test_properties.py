@@ -34,12 +34,12 @@ def test_daily_counts_add_up_to_the_dated_transactions(lines):
 
 
 def test_other_holders_never_affect_a_pot(pension_rows):
-    alone = performance(pension_rows.where("holder_id = 2").repartition(3))
+    alone = performance(pension_rows.where(F.col("holder_id") == 2).repartition(3))
     assert tuples(alone) == [row for row in tuples(performance(pension_rows)) if row[0] == 2]
 
 
 def test_cash_invested_ends_at_the_sum_of_dated_cashflows(pension_rows):
     final = performance(pension_rows).groupBy(*POT).agg(F.max_by("cash_invested", "timestamp"))
-    cashflows = pension_rows.where("side = 'cashflow' AND timestamp IS NOT NULL")
+    cashflows = pension_rows.where((F.col("side") == "cashflow") & F.isnotnull("timestamp"))
     sums = cashflows.groupBy(*POT).agg(F.bround(F.sum("value"), 2))
     assert set() < set(tuples(final)) <= set(tuples(sums))

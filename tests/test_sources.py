@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import NoVersionError, TallyhouseError
 from tallyhouse.ledger.uploads import file_outcomes
 from tallyhouse.sources import statement_files, workbooks
-from tallyhouse.sources.csv_tables import read_csv, write_csv
+from tallyhouse.sources.csv_tables import CSV_OUTPUT, read_csv
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.layers import Lake, fresh_stamp
 from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
@@ -153,7 +153,7 @@ def test_a_scope_reaches_the_parquet_scan(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"])
     for step in range(2):
         stored.merge(step, spark.range(2).withColumn("value", F.lit(step)))
-    assert "EqualTo(id,1)" in physical_plan(stored.read(lambda rows: rows.where("id = 1")))
+    assert "EqualTo(id,1)" in physical_plan(stored.read(lambda rows: rows.where(F.col("id") == 1)))
 
 
 def test_a_scope_removes_only_its_own_scratch_tables(spark):
@@ -215,7 +215,8 @@ def test_files_read_alike_whatever_the_split_size(spark, awkward_dir, tmp_path):
     with settings(spark, tiny_splits):
         rows = materialize(statement_files.read_landed(spark, str(tmp_path))).rows
     assert_same_rows(statement_files.data_records(rows), brute_force.all_file_records(awkward_dir))
-    assert rows.where("record_no = 0").count() == len(read_input(awkward_dir, "statement_files"))
+    headers = rows.where(F.col("record_no") == 0)
+    assert headers.count() == len(read_input(awkward_dir, "statement_files"))
 
 
 def test_bank_exports_are_ordered_by_their_last_day(spark, tmp_path):
@@ -246,5 +247,5 @@ def test_csv_tables_lose_nothing_and_take_options(spark, tmp_path):
     notes = [" padded\t", "#hash", '""', 'a;"b"', "\\", "x\r\ny\rz", "食堂", " "]
     notes += map("".join, product('a";\\\r\n\0 ', repeat=4))
     rows = table(spark, schema, [(note, datetime(2024, 3, 31, 1, 30, 0, 1)) for note in notes])
-    write_csv(rows, str(tmp_path / "out"), sep=";")
+    rows.write.options(**CSV_OUTPUT, sep=";").csv(str(tmp_path / "out"))
     assert tuples(read_csv(spark, str(tmp_path / "out"), schema, sep=";")) == tuples(rows)

@@ -4,7 +4,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import joins
 from tallyhouse.sources import statement_files, tables
 from tallyhouse.sources.storage import Folder
 from tallyhouse.streaming import views
@@ -40,9 +39,9 @@ def test_ledger_views_survive_a_stop_between_tables(spark, lake, awkward_dir, mo
         return ledger.follow(watch_table(spark, inbox, tables.STATEMENT_LINES, 100))
 
     # The lowest ids come last, so they replace stored copies; some lines are also delivered twice.
-    lines.where("line_id >= 700").write.parquet(f"{inbox}/first")
+    lines.where(F.col("line_id") >= 700).write.parquet(f"{inbox}/first")
     start().awaitTermination()
-    lines.where("line_id < 800").write.parquet(f"{inbox}/second")
+    lines.where(F.col("line_id") < 800).write.parquet(f"{inbox}/second")
     stop_then_resume(monkeypatch, start, while_publishing="/flow_windows/")
 
     assert_same_rows(ledger.read(), defined_rows("statement_cleanse", awkward_dir))
@@ -54,7 +53,7 @@ def test_ledger_views_survive_a_stop_between_tables(spark, lake, awkward_dir, mo
 
 def test_a_few_late_lines_correct_every_view(spark, lake, awkward_dir, monkeypatch):
     # The first batch is then too large to broadcast, and the second is not.
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 500)
+    monkeypatch.setattr("tallyhouse.streaming.ledger.MAX_BROADCAST_KEYS", 500)
     lines = spark.read.parquet(f"{awkward_dir}/statement_lines.parquet")
     ledger = LiveLedger(lake, views.ALL_VIEWS)
     late = (F.col("line_id") < 300) & F.coalesce("date_time", F.lit("")).startswith("27-10-2024")
@@ -75,7 +74,7 @@ def test_a_view_cannot_join_after_missing_batches(spark, lake, small_dir):
 def test_each_file_is_ingested_exactly_once(spark, lake, awkward_dir, monkeypatch):
     inbox = StatementInbox(lake)
     uploads = spark.read.parquet(f"{awkward_dir}/statement_files.parquet")
-    statement_files.land(uploads.where("file_id >= 20"), inbox.folder)
+    statement_files.land(uploads.where(F.col("file_id") >= 20), inbox.folder)
     inbox.follow().awaitTermination()
     statement_files.land(uploads, inbox.folder)
     stop_then_resume(monkeypatch, inbox.follow, while_publishing="/loaded/")
@@ -98,7 +97,8 @@ def test_pensions_follow_copies_split_over_batches(spark, lake, awkward_dir, mon
     def deliver(half: int) -> None:
         for name in schemas:
             rows = spark.read.parquet(f"{awkward_dir}/{name}.parquet")
-            rows.where(f"row_id div 25 % 2 = {half}").write.parquet(lake.path(name, str(half)))
+            arriving = rows.where(F.floor(F.col("row_id") / 25) % 2 == half)
+            arriving.write.parquet(lake.path(name, str(half)))
 
     def start():
         streams = [watch_table(spark, lake.path(name), schemas[name], 100) for name in schemas]

@@ -29,7 +29,7 @@ from tallyhouse.llm.common import (
     text_slices,
 )
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import broadcast_if_few
+from tallyhouse.session import MAX_BROADCAST_KEYS
 from tallyhouse.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -133,7 +133,8 @@ def _link_sets(sets: DataFrame, texts: DataFrame, min_percent: int, block_size:
     shared = materialize(
         banded.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     )
-    members = materialize(banded.join(broadcast_if_few(shared.rows, shared.count), "bucket")).rows
+    buckets = F.broadcast(shared.rows) if shared.count <= MAX_BROADCAST_KEYS else shared.rows
+    members = materialize(banded.join(buckets, "bucket")).rows
 
     # First sweep. Each band cuts a large group differently, which ties its blocks together.
     block = F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("size") / block_size))
@@ -218,7 +219,9 @@ def _likely_pairs(
 def _confirm(pairs: DataFrame, n_pairs: int, texts: DataFrame, min_percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough. Only the texts that are named are shuffled."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    needed = texts.join(broadcast_if_few(named, 2 * n_pairs), "doc_id", "left_semi")
+    if 2 * n_pairs <= MAX_BROADCAST_KEYS:
+        named = F.broadcast(named)
+    needed = texts.join(named, "doc_id", "left_semi")
     needed = materialize(needed.dropDuplicates(["doc_id"])).rows
     return (
         pairs.join(needed.toDF("a", "text_a"), "a")

@@ -8,7 +8,6 @@ import pytest
 
 from tallyhouse.llm import common, near_duplicates
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
-from tallyhouse.operators import joins
 from tests.llm.corpus import ODD_DOCUMENTS, prose, words_of
 
 
@@ -63,7 +62,7 @@ def test_the_second_sweep_alone_finds_every_link_with_nothing_broadcast(spark, m
     monkeypatch.setattr(near_duplicates, "_likely_pairs", without_forest)
     monkeypatch.setattr(common, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(common, "MAX_HOT_KEYS", 10)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_KEYS", 0)
     rows = copies_around_the_threshold()[:100]
     found = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 85, 4)
     assert sorted(map(tuple, found.collect())) == brute_force(rows, 85)

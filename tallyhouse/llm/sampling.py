@@ -19,13 +19,34 @@ from tallyhouse.sources.scratch import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 # A flight stops at this many undecided documents, few enough to weigh every way of settling them.
 LANDING_SIZE = 14
+REPEATS_AT_ONCE = 100_000
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document gives to a mix of 150% of the corpus, in two epochs at most."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     plan = plan_mix(documents, rotating_weights(documents), budget=1.5, max_epochs=2)
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    return plan_by_row(plan).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies"
+    )
+
+
+def plan_by_row(plan: DataFrame) -> DataFrame:
+    """Spell out the repeated rows of ``plan_mix``: one row for each input row, with its own words.
+
+    The repeats are dealt to tasks in runs, so one row that fills much of the table is spread too.
+    """
+    n_rows, first = F.col("n_rows"), F.col("first")
+    repeats = (
+        plan.where(n_rows > 1)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), n_rows, F.lit(REPEATS_AT_ONCE))))
+        .repartition("fingerprint", "first")
+        .withColumn("last", F.least(first + REPEATS_AT_ONCE - 1, n_rows))
+        .withColumn("repeat", F.explode(F.sequence("first", "last")))
+        .select(plan.columns)
+    )
+    rows = plan.where(n_rows == 1).unionByName(repeats)
+    return rows.withColumn("taken", F.col("copies") * F.col("size")).drop("n_rows")
 
 
 def rotating_weights(docs: DataFrame, cycle: Sequence[float] = (3, 1, 2)) -> DataFrame:

@@ -134,3 +134,13 @@ def test_sample_documents_are_exchanged_once_and_alike_in_every_run(spark, small
     first, second = (sampling.document_shards(spark, small_dir) for _ in range(2))
     assert physical_plan(first).count("Exchange") == 1
     assert sorted(first.collect()) == sorted(second.collect())
+
+
+def test_each_repeated_row_is_reported_with_its_own_words(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sampling, "REPEATS_AT_ONCE", 3)
+    rows = [(1, "one two three", "a")] * 7 + [(None, "four five", None)] * 3 + [(2, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = sampling.source_mix(spark, str(tmp_path)).collect()
+    assert Counter((row.doc_id, row.size) for row in found) == {(1, 3): 7, (None, 2): 3, (2, 0): 1}
+    assert all(row.taken == row.copies * row.size <= 2 * row.size for row in found)

@@ -370,7 +370,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     write = partial(_write_file, folder=blocks.uri, tokenizer_path=tokenizer_path, end_id=end_id)
     (
         docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange("doc_id")
+        # The hash lets an id that fills much of the table, such as null, span several files.
+        .repartitionByRange("doc_id", F.xxhash64("text"))
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
         .withColumn("text", F.make_valid_utf8("text"))
         .mapInArrow(write, "part int, file string, n_docs long, n_tokens long")

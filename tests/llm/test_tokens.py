@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import tokens
+from tests import support
 from tests.llm.corpus import ODD_DOCUMENTS, prose
 
 RANKS = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
@@ -137,6 +138,19 @@ def test_odd_rows_come_back_from_token_files_in_order(spark, odd_documents, tmp_
         assert middle.tolist() == everything[first + low : first + high]
 
 
+def test_rows_without_an_id_are_spread_over_files(spark, tokenizer, tmp_path):
+    texts = [f"note number {n}" for n in range(400)]
+    docs = spark.createDataFrame([(None, text) for text in texts], "doc_id long, text string")
+    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tokens.write_token_files(docs, str(tmp_path), TOKENIZER, end_id=2)
+    manifest = spark.read.parquet(str(tmp_path / "manifest")).collect()
+    assert max(entry.n_docs for entry in manifest) < 100
+    found = tokens.read_token_files(spark, str(tmp_path)).collect()
+    assert sorted(row.token_ids for row in found) == sorted(
+        packed([*tokenizer.encode(text, add_special_tokens=False).ids, 2]) for text in texts
+    )
+
+
 def test_a_cut_off_file_is_refused():
     with pytest.raises(ValueError, match="not a complete token file"):
         tokens.TokenFile(pa.BufferReader(b"\0" * 100))

@@ -9,7 +9,7 @@ bounded size, where they are scored exactly.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -127,9 +127,7 @@ def build_index(
         return pa.concat_arrays(posted)
 
     postings = materialize(usable.withColumn("lists", F.arrow_udf(post, "array<int>")("embedding")))
-    sizes = postings.rows.select(F.explode("lists").alias("list")).groupBy("list").count().toArrow()
-    list_sizes = np.zeros(len(graph.centroids), np.int64)
-    list_sizes[sizes["list"].to_numpy()] = sizes["count"].to_numpy()
+    list_sizes = _list_sizes(graph, postings.rows)
 
     # Half of the misses allowed may come from too few centroids, and half from pruning.
     ranks, ratios = _reach_needed(graph, postings.rows, sample[:n_trials], k)
@@ -151,10 +149,12 @@ def search(
 
     The nearest eighth of a query's lists is searched first. The others then report only what
     reaches the ``k``-th score found there, so the matches do not multiply with the lists opened.
+    A large group of equal vectors is not scored against itself, as its ties are settled first.
     """
     spark = queries.sparkSession
     if index is None:
         return _best(spark.createDataFrame([], _MATCHES), k)
+    index = _settle_ties(index, k)
     shared = spark.sparkContext.broadcast((index.graph, index.list_sizes > k))
     n_nearest, ratio = index.n_nearest, index.ratio
 
@@ -182,6 +182,29 @@ def search(
     return _best(so_far.drop("rank").unionByName(better), k)
 
 
+def _list_sizes(graph: CentroidGraph, postings: DataFrame) -> np.ndarray:
+    counted = postings.select(F.explode("lists").alias("list")).groupBy("list").count().toArrow()
+    sizes = np.zeros(len(graph.centroids), np.int64)
+    sizes[counted["list"].to_numpy()] = counted["count"].to_numpy()
+    return sizes
+
+
+def _settle_ties(index: VectorIndex, k: int) -> VectorIndex:
+    """The part of the index that can be among the ``k`` nearest of any query; no answer changes.
+
+    Equal vectors score equally and ties go to the smaller id, so a copy with ``k + 1`` smaller ids
+    before it loses to ``k`` of them even if one is the query's own. Spark applies the rank's limit
+    in every map task too, so a large group is reduced before it is shuffled.
+    """
+    among_copies = Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id")
+    contenders = materialize(
+        index.postings.withColumn("turn", F.dense_rank().over(among_copies))
+        .where(F.col("turn") <= k + 1)
+        .drop("turn")
+    ).rows
+    return replace(index, postings=contenders, list_sizes=_list_sizes(index.graph, contenders))
+
+
 def _scan_lists(index: VectorIndex, routed: DataFrame, k: int, tile_rows: int) -> DataFrame:
     """The best ``k`` in each tile of a query's ``lists`` that attain its score ``to_reach``."""
     spark = routed.sparkSession

@@ -74,6 +74,20 @@ def test_one_vector_repeated_throughout(spark):
     assert [row.vec_id for row in sorted(found.collect())] == [0, 1, 3, 4, 5]
 
 
+def test_settling_the_ties_of_many_copies_changes_no_answer(spark, monkeypatch):
+    points = np.random.default_rng(2).normal(size=(900, 8))
+    points[::3] = points[0]
+    vectors = spark.createDataFrame(enumerate(points.tolist()), VECTORS).coalesce(2)
+    index = build_index(vectors, list_size=32)
+    assert index.postings.count() == 900
+    assert neighbours._settle_ties(index, 5).postings.count() == 600 + 6
+
+    found = sorted(search(index, vectors).collect())
+    monkeypatch.setattr(neighbours, "_settle_ties", lambda index, k: index)
+    assert found == sorted(search(index, vectors).collect())
+    assert [row.vec_id for row in found[:5]] == [3, 6, 9, 12, 15]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])]])
 def test_without_candidates_there_are_no_neighbours(spark, rows):
     vectors = spark.createDataFrame(rows, VECTORS).coalesce(1)

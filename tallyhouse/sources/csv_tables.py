@@ -4,8 +4,6 @@ The dialect is the common one, with doubled quotes, and it keeps padding and mic
 Spark's defaults drop. Write it with ``rows.write.options(**CSV_OUTPUT).csv(folder)``.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType

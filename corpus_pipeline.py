@@ -10,6 +10,7 @@ import argparse
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.language import identify_language, train_languages
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
@@ -38,7 +39,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     spark.conf.set(ARROW_BATCH_BYTES, "2000k")
     models = train_languages(docs)
-    return docs.where(~identify_language(spark, models)["rejected"])
+    return identify_language(docs, models).where(~F.col("found.rejected")).select("doc.*")
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ study of smoothing techniques for language modeling", 1998). A text belongs to t
 which it costs the fewest bits per character, unless even that is more than texts of the language
 cost, in which case it is rejected.
 
-Spark counts and smooths the n-grams of all training texts. Only the finished tables, which have a
-fixed greatest size, come to the driver, to be broadcast as sorted arrays of hashes.
+Spark counts and smooths the n-grams of all training texts and keeps every one. A bounded head of
+the most frequent is broadcast as sorted arrays of hashes, and the others are looked up by a join.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import Words, text_slices
+from tallyhouse.llm.common import Words, join_group_figures, text_slices
 from tallyhouse.sources.scratch import materialize
 
 ORDER = 5
@@ -30,6 +30,8 @@ UNDETERMINED = "und"
 # The probability of any one character before a model has been consulted.
 UNIFORM = 2.0**-16
 CALIBRATION_ONE_IN = 10
+# Models are estimated side by side: one variant without the calibration texts, the last with all.
+N_VARIANTS = 2
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -39,79 +41,88 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
     models = train_languages(documents.where(~held_out))
-    return documents.select(
-        "doc_id", held_out.alias("held_out"), identify_language(spark, models).alias("found")
-    ).select("doc_id", "held_out", "found.*")
+    identified = identify_language(
+        documents.select("doc_id", held_out.alias("held_out"), "text"), models
+    )
+    return identified.select("doc.doc_id", "doc.held_out", "found.*")
 
 
 class HashTable(NamedTuple):
-    """Values under sorted 64-bit hashes, found by binary search."""
+    """Rows of values under sorted 64-bit hashes, found by binary search."""
 
     keys: np.ndarray
     values: np.ndarray
 
     def get(self, wanted: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.keys):
+            return np.full((len(wanted), self.values.shape[1]), default)
         places = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-        return np.where(self.keys[places] == wanted, self.values[places], default)
+        found = self.values.take(places, axis=0)
+        found[self.keys[places] != wanted] = default
+        return found
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One language: what each n-gram adds, and what each context leaves to the shorter ones."""
+    """One language's head: what each n-gram adds, and what each context leaves to shorter ones."""
 
     lang: str
     masses: HashTable
     backoffs: HashTable
+    # Whether each variant has seen any text of the language.
+    trained: np.ndarray
     typical_bits: float = 0.0
     max_bits: float = float(-np.log2(UNIFORM))
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """For rows of a character and then its history backwards, padded with zeros."""
+        """A column per variant, for rows of a character and its history backwards, zero-padded."""
         hashes, contexts = _gram_hashes(grams)
-        probability = np.full(len(grams), UNIFORM)
+        probability = UNIFORM
         for order in range(ORDER):
             longer = self.masses.get(hashes[order], 0.0)
             longer += self.backoffs.get(contexts[order], 1.0) * probability
-            probability = np.where(grams[:, order] > 0, longer, probability)
+            probability = np.where(grams[:, [order]] > 0, longer, probability)
         return probability
 
 
+class LanguageModels(NamedTuple):
+    """The languages' heads by name, and the table of all ``weights`` if the heads lack any."""
+
+    heads: list[LanguageModel]
+    weights: DataFrame | None = None
+
+
 def train_languages(
-    docs: DataFrame, max_grams: int = 500_000, false_rejections: float = 0.001
-) -> list[LanguageModel]:
+    docs: DataFrame, head_size: int = 500_000, false_rejections: float = 0.001
+) -> LanguageModels:
     """Learn a model for every value of ``lang`` from the whole of all texts that have one.
 
-    The models keep ``max_grams`` n-grams in all, those most frequent within their language, and
-    back off for the rest. A tenth of the texts is first kept out, to see what unseen texts cost.
+    Every n-gram is kept. At most ``head_size`` of them are broadcast, which changes the speed but
+    no result.
+
+    A tenth of the texts is first kept out, to see what unseen texts cost.
     A language's limit lies midway between the usual cost of its own texts and their cost in the
     next best language, or higher if more than ``false_rejections`` of them would be above it.
 
     Rows with a null ``lang`` or a text without letters teach nothing, and repeated rows count each
-    time. Other columns are ignored. With nothing to learn from, the list is empty.
+    time. Other columns are ignored. With nothing to learn from, there are no heads.
     """
-    spark = docs.sparkSession
     # Split by the text itself, so that no exact copy is on both sides.
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
         F.col("lang").cast("string"),
-        (F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_ONE_IN)) == 0).alias("kept_out"),
+        F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_ONE_IN)).cast("int").alias("fold"),
         "text",
     )
-    counts = materialize(
-        labelled.mapInArrow(_count_grams, "lang string, kept_out boolean, gram string, n long")
-        .groupBy("lang", "kept_out", "gram")
-        .agg(F.sum("n").alias("n"))
-    ).rows
-    models = _estimate(counts, max_grams)
-    trial = _estimate(counts.where(~F.col("kept_out")), max_grams)
+    weights = _smooth(labelled.mapInArrow(_count_grams, "lang string, gram string, n array<long>"))
+    variants = _collect_heads(weights, head_size)
 
     # Rounding leaves few distinct costs, so the exact percentiles need little memory.
     bits, rival_bits = F.round("found.cross_entropy", 2), F.round("found.runner_up_entropy", 2)
     typical = F.median(bits)
     midway = (typical + F.coalesce(F.median(rival_bits), 2 * typical)) / 2
     limits = (
-        labelled.where(F.col("kept_out"))
-        .select("lang", identify_language(spark, trial).alias("found"))
-        .groupBy("lang", F.col("found.lang_pred").alias("lang_pred"))
+        identify_language(labelled.where(F.col("fold") == 0), variants, variant="fold")
+        .groupBy(F.col("doc.lang").alias("lang"), F.col("found.lang_pred").alias("lang_pred"))
         .agg(
             typical.alias("typical_bits"),
             F.greatest(midway, F.percentile(bits, 1 - false_rejections) + 0.01).alias("max_bits"),
@@ -119,91 +130,207 @@ def train_languages(
     )
     # One row for each language and each that it was taken for.
     calibrated = {row.lang: row for row in limits.collect() if row.lang == row.lang_pred}
-    return [
-        replace(model, typical_bits=row.typical_bits, max_bits=row.max_bits)
-        if (row := calibrated.get(model.lang)) and row.max_bits is not None
-        else model
-        for model in models
-    ]
+
+    # From here on only the last variant is needed, which has seen all texts.
+    heads = []
+    for head in variants.heads:
+        tables = [HashTable(t.keys, t.values[:, -1:].copy()) for t in (head.masses, head.backoffs)]
+        model = LanguageModel(head.lang, *tables, head.trained[-1:])
+        if (row := calibrated.get(head.lang)) and row.max_bits is not None:
+            model = replace(model, typical_bits=row.typical_bits, max_bits=row.max_bits)
+        heads.append(model)
+    if variants.weights is None:
+        return LanguageModels(heads)
+    return LanguageModels(heads, weights.withColumn("weight", F.slice("weight", -1, 1)))
 
 
 def identify_language(
-    spark: SparkSession, models: list[LanguageModel], text: str = "text"
-) -> Column:
-    """A struct of the ``lang_pred`` of each whole text, with how sure that is.
+    docs: DataFrame, models: LanguageModels, text: str = "text", variant: str | None = None
+) -> DataFrame:
+    """Each row as the struct ``doc``, and in ``found`` its ``lang_pred`` with how sure that is.
 
     ``cross_entropy`` and ``runner_up_entropy`` are the bits per character in the best language and
     the next; a tie goes to the language that sorts first. The text is ``rejected`` if it costs
     more than its language's limit. ``score``, from 0 to 1, falls as it nears that limit or as
     another language comes close. A null text, a text without a letter, and any text when there are
     no models, is ``und`` with a score of 0; only the first two are rejected.
-    """
-    shared = spark.sparkContext.broadcast(models)
-
-    def identify(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_identify(texts, shared.value) for _, texts in text_slices(batch)])
 
-    return F.arrow_udf(
+    Texts are read whole. During calibration, the column ``variant`` picks each text's model.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(models.heads)
+    rows = docs.select(
+        F.struct("*").alias("doc"), (F.col(variant) if variant else F.lit(0)).alias("variant")
+    )
+    whole_text = F.col("doc")[text]
+    if models.weights is None:
+        rows = rows.withColumn("tail_bits", F.lit(None).cast("array<double>"))
+    else:
+        rows = rows.withColumn("digest", F.unhex(F.sha2(F.coalesce(whole_text, F.lit("")), 256)))
+        tails = _tail_bits(rows.select("digest", "variant", whole_text.alias("text")), models)
+        rows = join_group_figures(rows, tails, "digest", "copies")
+
+    def identify(batch: pa.Array, variants: pa.Array, tail_bits: pa.Array) -> pa.Array:
+        found = [
+            _identify(texts, shared.value, variants[run].to_numpy(), tail_bits[run])
+            for run, texts in text_slices(batch)
+        ]
+        return pa.concat_arrays(found)
+
+    verdict = F.arrow_udf(
         identify,
         "lang_pred string, score double, rejected boolean, "
         "cross_entropy double, runner_up_entropy double",
-    )(text)
+    )
+    return rows.select("doc", verdict(whole_text, "variant", "tail_bits").alias("found"))
 
 
-def _estimate(counts: DataFrame, max_grams: int) -> list[LanguageModel]:
-    """Smooth the counts of the longest n-grams into a model of every order."""
-    order, gram = F.col("order"), F.col("gram")
-    suffixes = counts.withColumn("order", F.explode(F.sequence(F.lit(1), F.length(gram)))).select(
-        "lang",
-        "order",
-        "n",
-        F.right(gram, order).alias("gram"),
-        F.when(order < F.length(gram), F.substring(gram, -order - 1, 1)).alias("before"),
-    )
+def _smooth(counts: DataFrame) -> DataFrame:
+    """Smooth the counts of the longest n-grams into a stored model of every order.
+
+    ``weight`` holds, for each variant, an n-gram's mass or, if the row ``is_context``, the share
+    that it leaves to shorter ones. ``level`` rises with the frequency in all languages together.
+    """
+    gram, n, discount, total = F.col("gram"), F.col("n"), F.col("discount"), F.col("total")
+    variants = range(N_VARIANTS)
+    summed = F.array(*[F.sum(n[v]) for v in variants])
+    n_seen = F.array(*[F.count_if(n[v] > 0) for v in variants])
+    occurrences = materialize(
+        counts.groupBy("lang", "gram")
+        .agg(summed.alias("n"))
+        .withColumn("order", F.explode(F.sequence(F.lit(1), F.length(gram))))
+        .groupBy("lang", F.right(gram, F.col("order")).alias("gram"))
+        .agg(summed.alias("n"))
+    ).rows
     # A shorter n-gram counts once for each character that it follows, not for each occurrence.
-    grams = (
-        suffixes.groupBy("lang", "order", "gram")
-        .agg(F.sum("n").alias("occurrences"), F.size(F.collect_set("before")).alias("follows"))
-        .withColumn("n", F.coalesce(F.nullif("follows", F.lit(0)), "occurrences"))
+    follows = (
+        occurrences.where(F.length(gram) > 1)
+        .groupBy("lang", F.substring(gram, 2, ORDER).alias("gram"))
+        .agg(n_seen.alias("follows"))
+    )
+    grams = occurrences.join(follows.hint("merge"), ["lang", "gram"], "left").select(
+        "lang",
+        "gram",
+        F.length(gram).alias("order"),
+        F.left(gram, F.length(gram) - 1).alias("context"),
+        F.element_at(n, -1).alias("frequency"),
+        F.coalesce("follows", n).alias("n"),
     )
-    once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
-    per_order = grams.groupBy("lang", "order").agg(
-        ((once + 1) / (once + 2 * twice + 2)).alias("discount"),
-        F.sum("occurrences").alias("all_occurrences"),
+    once, twice = ([F.count_if(n[v] == times) for v in variants] for times in (1, 2))
+    discounts = grams.groupBy("lang", "order").agg(
+        F.array(*[(a + 1) / (a + 2 * b + 2) for a, b in zip(once, twice)]).alias("discount")
     )
-    # A context has no more rows than the alphabet has letters.
-    same_context = Window.partitionBy("lang", F.left(gram, order - 1))
-    smoothed = materialize(
-        grams.withColumn("context_total", F.sum("n").over(same_context))
-        .join(per_order, ["lang", "order"])
-        .select(
-            "lang",
-            "order",
-            F.reverse(gram).alias("backwards"),
-            ((F.col("n") - F.col("discount")) / F.col("context_total")).alias("mass"),
-            F.floor(16 * F.log2(F.col("all_occurrences") / F.col("occurrences"))).alias("rarity"),
+
+    # A context has no more n-grams than the alphabet has letters.
+    contexts = (
+        grams.groupBy("lang", "order", "context")
+        .agg(
+            summed.alias("total"),
+            n_seen.alias("kinds"),
+            F.sum("frequency").alias("frequency"),
+            F.collect_list(F.struct("gram", "frequency", "n")).alias("grams"),
         )
+        .join(F.broadcast(discounts), ["lang", "order"])
+    )
+    backoff = F.struct(
+        F.lit(True).alias("is_context"),
+        F.col("context").alias("gram"),
+        "frequency",
+        F.transform(
+            "kinds", lambda k, v: F.when(k > 0, k * discount[v] / total[v]).otherwise(1.0)
+        ).alias("weight"),
+    )
+    masses = F.transform(
+        "grams",
+        lambda seen: F.struct(
+            F.lit(False).alias("is_context"),
+            seen["gram"].alias("gram"),
+            seen["frequency"].alias("frequency"),
+            F.transform(
+                seen["n"], lambda k, v: F.when(k > 0, (k - discount[v]) / total[v]).otherwise(0.0)
+            ).alias("weight"),
+        ),
+    )
+    frequency = F.sum("frequency").over(Window.partitionBy("is_context", "gram"))
+    return materialize(
+        contexts.select("lang", F.inline(F.concat(F.array(backoff), masses)))
+        .withColumn("level", F.floor(16 * F.log2(frequency)))
+        .drop("frequency")
     ).rows
 
-    # There are at most 1,024 steps of rarity. Their counts say where to cut, before any sorting.
-    steps = sorted(smoothed.groupBy("rarity").count().collect())
-    totals = accumulate(count for _, count in steps)
-    rarest = next((step for (step, _), total in zip(steps, totals) if total >= max_grams), 1024)
-    commonest = smoothed.where(F.col("rarity") <= rarest)
-    kept = commonest.orderBy("rarity", "order", "backwards", "lang").limit(max_grams)
-    table = kept.select("lang", "backwards", "mass").toArrow().to_pandas()
-
-    models = []
-    for lang, rows in table.groupby("lang"):
-        codes = rows["backwards"].to_numpy(f"U{ORDER}").view(np.uint32).reshape(-1, ORDER)
-        own_order = np.count_nonzero(codes, axis=1) - 1, np.arange(len(codes))
-        hashes, contexts = (by_order[own_order] for by_order in _gram_hashes(codes))
-        masses, ascending = rows["mass"].to_numpy(), np.argsort(hashes)
-        contexts, of_gram = np.unique(contexts, return_inverse=True)
-        left_over = np.maximum(1 - np.bincount(of_gram, masses), 1e-12)
-        known = HashTable(hashes[ascending], masses[ascending])
-        models.append(LanguageModel(lang, known, HashTable(contexts, left_over)))
-    return models
+
+def _collect_heads(weights: DataFrame, head_size: int) -> LanguageModels:
+    """Bring as many whole levels to the driver as hold no more than ``head_size`` n-grams.
+
+    Suffixes and contexts are at least as frequent as their n-gram. So if an n-gram is in any
+    language's head, the heads hold all that its probability depends on, in every language.
+    """
+    # There are at most 1,024 levels.
+    sizes = weights.where(~F.col("is_context")).groupBy("level").count()
+    levels = sorted(sizes.collect(), reverse=True)
+    totals = accumulate(count for _, count in levels)
+    tail_level = next((level for (level, _), n in zip(levels, totals) if n > head_size), -1)
+    table = weights.where(F.col("level") > tail_level).toArrow()
+
+    tables = {}
+    groups = table.select(["lang", "is_context"]).to_pandas().groupby(["lang", "is_context"])
+    for group, rows in groups.indices.items():
+        backwards = pc.utf8_reverse(table["gram"].take(rows)).to_numpy().astype(f"U{ORDER}")
+        keys = _longest_hashes(backwards.view(np.uint32).reshape(-1, ORDER))
+        ascending = np.argsort(keys)
+        values = pc.list_flatten(table["weight"].take(rows[ascending])).to_numpy()
+        tables[group] = HashTable(keys[ascending], values.reshape(-1, N_VARIANTS))
+    empty = HashTable(np.empty(0, np.uint64), np.empty((0, N_VARIANTS)))
+    heads = []
+    # Each language has one empty context, which backs off entirely in a variant that saw nothing.
+    roots = weights.where(F.col("gram") == "").select("lang", "weight")
+    for lang, left_over in sorted(roots.collect()):
+        masses, backoffs = tables.get((lang, False), empty), tables.get((lang, True), empty)
+        heads.append(LanguageModel(lang, masses, backoffs, np.array(left_over) < 1))
+    return LanguageModels(heads, weights if tail_level >= 0 else None)
+
+
+def _tail_bits(texts: DataFrame, models: LanguageModels) -> DataFrame:
+    """For each ``digest``, what the n-grams that no head holds cost the text in each language."""
+    shared = texts.sparkSession.sparkContext.broadcast([head.masses.keys for head in models.heads])
+
+    def outside_heads(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_tail_grams(run, shared.value) for _, run in text_slices(batch)])
+
+    tail_grams = F.arrow_udf(outside_heads, "array<struct<longest: string, n: long>>")
+    tails = materialize(
+        texts.select("digest", "variant", tail_grams("text").alias("grams"))
+        .groupBy("digest", "variant")
+        .agg(F.first("grams").alias("grams"), F.count("*").alias("copies"))
+    ).rows
+    uses = tails.select("digest", "variant", F.inline("grams"))
+
+    # The recursion of ``LanguageModel.probabilities``, once for each distinct n-gram.
+    order, is_context = F.col("order"), F.col("is_context")
+    weight = F.col("weight")[F.col("variant")]
+    probability = F.lit(UNIFORM)
+    for step in range(1, ORDER + 1):
+        mass = F.max(F.when((order == step) & ~is_context, weight))
+        backoff = F.max(F.when((order == step) & is_context, weight))
+        probability = F.coalesce(mass, F.lit(0.0)) + F.coalesce(backoff, F.lit(1.0)) * probability
+    costs = (
+        uses.select("variant", "longest")
+        .distinct()
+        .withColumn("order", F.explode(F.sequence(F.lit(1), F.length("longest"))))
+        .withColumn("is_context", F.explode(F.lit([False, True])))
+        .withColumn("gram", F.left(F.right("longest", order), order - is_context.cast("int")))
+        .join(models.weights.hint("merge"), ["is_context", "gram"])
+        .groupBy("variant", "longest", "lang")
+        .agg((-F.log2(probability)).alias("bits"))
+        .groupBy("variant", "longest")
+        .agg(F.sort_array(F.collect_list(F.struct("lang", "bits")))["bits"].alias("bits"))
+    )
+    sums = [F.sum(F.col("n") * F.col("bits")[place]) for place in range(len(models.heads))]
+    per_text = (
+        uses.join(costs, ["variant", "longest"])
+        .groupBy("digest")
+        .agg(F.array(*sums).alias("tail_bits"))
+    )
+    return tails.select("digest", "copies").join(per_text, "digest", "left")
 
 
 def _gram_hashes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -216,6 +343,20 @@ def _gram_hashes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes, contexts
 
 
+def _longest_hashes(grams: np.ndarray) -> np.ndarray:
+    """The hash of each n-gram at its full length; that of the empty one is 0."""
+    hashes, _ = _gram_hashes(grams)
+    return hashes[np.count_nonzero(grams, axis=1) - 1, np.arange(len(grams))]
+
+
+def _in_heads(grams: np.ndarray, keys: list[np.ndarray]) -> np.ndarray:
+    """Whether each n-gram is among the sorted keys of any language."""
+    hashes, held = _longest_hashes(grams), np.zeros(len(grams), bool)
+    for known in filter(len, keys):
+        held |= known.take(np.searchsorted(known, hashes), mode="clip") == hashes
+    return held
+
+
 def _spell_out(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams of some words, and the n-gram and word of every character to predict."""
     letters = pc.replace_substring_regex(pc.utf8_lower(spellings), r"[^\pL\pM]+", "")
@@ -239,36 +380,75 @@ def _spell_out(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each variant sees each of the longest n-grams."""
     for batch in batches:
-        groups = batch.select(["lang", "kept_out"]).to_pandas().groupby(["lang", "kept_out"])
-        for (lang, kept_out), rows in groups.indices.items():
-            for _, texts in text_slices(batch["text"].take(rows)):
+        for lang, rows in batch.select(["lang"]).to_pandas().groupby("lang").indices.items():
+            folds = batch["fold"].to_numpy()[rows]
+            for run, texts in text_slices(batch["text"].take(rows)):
                 words = Words.split(texts)
                 grams, gram_ids, owners = _spell_out(words.spellings)
-                uses = np.bincount(words.ids, minlength=len(words.spellings))
+                fold_of_word = folds[run][words.rows]
+                counts = np.empty((len(grams), N_VARIANTS), np.int64)
+                for variant, left_out in enumerate([*range(N_VARIANTS - 1), -1]):
+                    uses = np.bincount(words.ids, fold_of_word != left_out, len(words.spellings))
+                    counts[:, variant] = np.bincount(gram_ids, uses[owners], len(grams))
                 backwards = grams.view(f"U{ORDER}").ravel().tolist()
+                offsets = np.arange(len(grams) + 1, dtype=np.int32) * N_VARIANTS
                 yield pa.record_batch(
                     {
                         "lang": pa.repeat(lang, len(grams)),
-                        "kept_out": pa.repeat(bool(kept_out), len(grams)),
                         "gram": pc.utf8_reverse(pa.array(backwards, pa.string())),
-                        "n": np.bincount(gram_ids, uses[owners], len(grams)).astype(np.int64),
+                        "n": pa.ListArray.from_arrays(offsets, counts.ravel()),
                     }
                 )
 
 
-def _identify(texts: pa.Array, models: list[LanguageModel]) -> pa.Array:
+def _tail_grams(texts: pa.Array, keys: list[np.ndarray]) -> pa.Array:
+    """For each text, its longest n-grams that no head holds, and how often it has each."""
+    words = Words.split(texts)
+    grams, gram_ids, owners = _spell_out(words.spellings)
+    in_tail = ~_in_heads(grams, keys)[gram_ids]
+    uses = (
+        pd.DataFrame({"row": words.rows, "word": words.ids})
+        .merge(pd.DataFrame({"word": owners[in_tail], "gram": gram_ids[in_tail]}), on="word")
+        .groupby(["row", "gram"], as_index=False)
+        .size()
+    )
+    backwards = grams[uses["gram"].to_numpy()].view(f"U{ORDER}").ravel().tolist()
+    entries = pa.StructArray.from_arrays(
+        [pc.utf8_reverse(pa.array(backwards, pa.string())), pa.array(uses["size"], pa.int64())],
+        ["longest", "n"],
+    )
+    offsets = np.searchsorted(uses["row"], np.arange(len(texts) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, entries)
+
+
+def _identify(
+    texts: pa.Array, models: list[LanguageModel], variants: np.ndarray, tail_bits: pa.Array
+) -> pa.Array:
     words = Words.split(texts)
     grams, gram_ids, owners = _spell_out(words.spellings)
     n_chars = np.maximum(words.total(np.bincount(owners, minlength=len(words.spellings))), 1)
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
 
+    costs, in_tail = np.zeros((len(texts), len(models))), np.zeros(len(grams), bool)
+    if tail_bits.null_count < len(texts):
+        has_tail = tail_bits.is_valid().to_numpy(zero_copy_only=False)
+        costs[has_tail] = tail_bits.flatten().to_numpy().reshape(-1, len(models))
+        in_tail = ~_in_heads(grams, [model.masses.keys for model in models])
+
     # Two columns of infinite cost stand in for a best and a second language where there is none.
     entropies = np.full((len(texts), len(models) + 2), np.inf)
     for column, model in enumerate(models):
-        bits = -np.log2(model.probabilities(grams))
-        of_spelling = np.bincount(owners, bits[gram_ids], len(words.spellings))
-        entropies[has_letter, column] = (words.total(of_spelling) / n_chars)[has_letter]
+        bits = -np.log2(model.probabilities(grams).T, order="C")
+        bits[:, in_tail] = 0
+        of_spelling = np.zeros((len(bits), len(words.spellings)))
+        for v in np.unique(variants):
+            of_spelling[v] = np.bincount(owners, bits[v][gram_ids], len(words.spellings))
+        of_word = of_spelling[variants[words.rows], words.ids]
+        costs[:, column] += np.bincount(words.rows, of_word, len(texts))
+        scored = has_letter & model.trained[variants]
+        entropies[scored, column] = (costs[:, column] / n_chars)[scored]
     lowest, runner_up = np.sort(entropies, axis=1)[:, :2].T
     found = np.isfinite(lowest)
     best = entropies[found].argmin(axis=1)

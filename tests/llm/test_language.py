@@ -37,7 +37,7 @@ def textbook_entropy(training, text):
 
 def identify(spark, models, texts):
     rows = spark.createDataFrame(enumerate(texts), "n long, text string").coalesce(1)
-    identified = rows.select("n", identify_language(spark, models))
+    identified = identify_language(rows, models).select("doc.n", "found")
     return [found for _, found in sorted(identified.collect())]
 
 
@@ -59,6 +59,18 @@ def test_entropy_equals_the_textbook_recursion(spark, models, training_rows):
     assert entropies == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("head_size", [0, 400])
+def test_results_do_not_depend_on_the_size_of_the_head(spark, models, training_rows, head_size):
+    rows = spark.createDataFrame(training_rows, "text string, lang string").coalesce(2)
+    split = train_languages(rows, head_size)
+    # Made-up texts with seen, unseen and no n-grams, one of them twice.
+    texts = [*(prose(902, 30, lang) for lang in SYLLABLES), "kaxq 日本", "kaxq 日本", "12", None]
+    expected = [pytest.approx(tuple(found)) for found in identify(spark, models, texts)]
+    assert [tuple(found) for found in identify(spark, split, texts)] == expected
+    assert sum(len(head.masses.keys) for head in split.heads) <= head_size
+    assert [head.max_bits for head in split.heads] == [head.max_bits for head in models.heads]
+
+
 def test_known_languages_pass_and_an_unknown_one_is_rejected(spark, models):
     unknown = "why would anybody hyphenate wryly through fifty awkward myths"
     texts = [prose(901, 30, lang) for lang in SYLLABLES]
@@ -68,19 +80,20 @@ def test_known_languages_pass_and_an_unknown_one_is_rejected(spark, models):
     assert other.rejected and other.score < 0.5 and other.lang_pred in SYLLABLES
 
 
-def test_a_pruned_model_is_still_a_distribution_and_ties_go_to_the_first_name(spark):
+def test_a_model_is_a_distribution_and_ties_go_to_the_first_name(spark):
     rows = spark.createDataFrame([(prose(1), "b"), (prose(1), "a")], "text string, lang string")
-    pruned = train_languages(rows.where(F.col("lang") == "a"), max_grams=40)[0]
-    assert len(pruned.masses.keys) == 40
+    (model,) = train_languages(rows.where(F.col("lang") == "a")).heads
+    seen = {gram[start:] for gram in longest_grams(prose(1)) for start in range(len(gram))}
+    assert len(model.masses.keys) == len(seen)
     grams = np.tile([0, *map(ord, "rak^")], (int(1 / UNIFORM), 1)).astype(np.uint32)
     grams[:, 0] = np.arange(1, len(grams) + 1)
-    assert pruned.probabilities(grams).sum() == pytest.approx(1)
+    assert model.probabilities(grams).sum() == pytest.approx(1)
     assert identify(spark, train_languages(rows), [prose(2)])[0].lang_pred == "a"
 
 
 def test_odd_rows_get_a_learned_language_unless_they_have_no_letter(spark, odd_documents):
-    found = identify_language(spark, train_languages(odd_documents))
-    rows = odd_documents.select("doc_id", found).collect()
+    found = identify_language(odd_documents, train_languages(odd_documents))
+    rows = found.select("doc.doc_id", "found").collect()
     assert len(rows) == len(ODD_DOCUMENTS)
     for doc_id, verdict in rows:
         if doc_id in (0, 1, 2, 4):
@@ -90,8 +103,9 @@ def test_odd_rows_get_a_learned_language_unless_they_have_no_letter(spark, odd_d
 
 
 def test_with_nothing_learned_no_text_with_letters_is_rejected(spark, no_documents):
-    assert train_languages(no_documents) == []
-    assert tuple(identify(spark, [], ["word"])[0])[:3] == ("und", 0.0, False)
+    models = train_languages(no_documents)
+    assert models.heads == []
+    assert tuple(identify(spark, models, ["word"])[0])[:3] == ("und", 0.0, False)
 
 
 def test_held_out_sample_documents_are_recognised(spark, medium_dir):

@@ -26,10 +26,11 @@ from tallyhouse.llm.common import join_group_figures, text_slices
 from tallyhouse.sources.scratch import materialize
 
 MIN_IMPORTANCE = 0.5
-# A node is rated if it occurs on this many of its host's pages, and on this share of them. The
-# share bounds a site's tree at a thousand times the nodes of its average page.
+# A node is rated if it occurs on this many of its host's pages.
 MIN_PAGES = 3
-MIN_SHARE = 0.001
+# The nodes on this share of a host's pages are its trunk, which is at most a thousand times the
+# size of its average page. The share decides how a node is rated and looked up, not its rating.
+TRUNK_SHARE = 0.001
 # The more layouts a node has, the less its descendants count: this to the power of their number.
 ATTENUATION = 0.9
 FURNITURE_WEIGHT = 0.1
@@ -78,6 +79,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*))
 _OBSERVATION = pa.struct(
     [("node", pa.int64()), ("parent", pa.int64()), ("value", pa.int64()), ("chars", pa.int64())]
 )
+_RATING = pa.struct([("composite", pa.float64()), ("importance", pa.float64())])
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,12 +89,14 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_style_trees(pages: DataFrame) -> DataFrame:
-    """Each ``host`` with its number of rows, ``n_pages``, and the ``importance`` of its nodes.
+    """The ``importance`` of each ``node`` that is on ``MIN_PAGES`` or more pages of its ``host``.
 
     A node is a path of tags and classes from the root. The trees are merged by counting hashes of
     paths, layouts and texts, so no task gathers a host's pages. Pages of a host that say the same
     count once, lest a copied article look like template. Pages without a host, and hosts with
     fewer than ``MIN_PAGES`` different pages, have no tree.
+
+    The frequent nodes are marked ``in_trunk`` and carry their host's number of rows, ``n_pages``.
     """
     observed = (
         pages.select(_host().alias("host"), "html")
@@ -128,25 +132,74 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     # Both entropies are to the base of the node's pages, so they lie between 0 and 1.
     presentation = 1 - F.col("layout_sameness") / F.col("pages") / F.ln("pages")
     content = 1 - F.col("text_entropy") / F.ln("pages")
-    rated = F.struct(
+    figures = [
         "node",
         "parent",
         "pages",
         "n_layouts",
         F.round(presentation, 9).alias("presentation"),
         F.round(content, 9).alias("content"),
+    ]
+    sites = nodes.where(F.col("node") == ROOT).select("host", F.col("pages").alias("site_pages"))
+    in_trunk = F.col("pages") >= TRUNK_SHARE * F.col("site_pages")
+    placed = nodes.join(sites, "host")
+    rate = F.arrow_udf(_rate_branches, "map<long, struct<composite: double, importance: double>>")
+
+    # A node is on no more pages than its parent, so the rare nodes form whole branches that hang
+    # from the trunk. Each is rated by itself, and no task gathers a host's whole tree.
+    branches = materialize(
+        _with_branch_tops(placed.where(~in_trunk))
+        .groupBy("host", "top")
+        .agg(
+            F.sort_array(F.collect_list(F.struct(*figures))).alias("nodes"),
+            F.max(F.when(F.col("node") == F.col("top"), F.col("parent"))).alias("parent"),
+            F.max("pages").alias("pages"),
+        )
+        .select("host", "top", "parent", "pages", rate("nodes").alias("ratings"))
+    ).rows
+    # To a trunk node, all its rare branches together are like one child.
+    top = F.col("ratings")[F.col("top")]
+    rare_children = branches.groupBy("host", F.col("parent").alias("node")).agg(
+        F.struct(
+            F.sum("pages").alias("pages"),
+            F.round(F.sum(top.composite * F.col("pages")) / F.sum("pages"), 9).alias("composite"),
+            F.max(top.importance).alias("importance"),
+        ).alias("rare")
     )
-    sites = nodes.where(F.col("node") == ROOT).select(
-        "host", F.col("pages").alias("site_pages"), F.col("n_rows").alias("n_pages")
+    trunks = (
+        placed.where(in_trunk)
+        .join(rare_children, ["host", "node"], "left")
+        .groupBy("host")
+        .agg(
+            F.sort_array(F.collect_list(F.struct(*figures, "rare"))).alias("nodes"),
+            F.max("n_rows").alias("n_pages"),
+        )
+        .select("host", "n_pages", rate("nodes").alias("ratings"), F.lit(True).alias("in_trunk"))
     )
-    rate_branches = F.arrow_udf(_rate_branches, "map<long, double>")
-    return (
-        nodes.join(sites, "host")
-        .where(F.col("pages") >= MIN_SHARE * F.col("site_pages"))
-        .groupBy("host", "n_pages")
-        .agg(F.sort_array(F.collect_list(rated)).alias("nodes"))
-        .select("host", "n_pages", rate_branches("nodes").alias("importance"))
+    outside_trunks = branches.select("host", "ratings", F.lit(False).alias("in_trunk"))
+    return materialize(
+        trunks.unionByName(outside_trunks, allowMissingColumns=True)
+        .select("host", "in_trunk", "n_pages", F.explode("ratings").alias("node", "rating"))
+        .select("host", "node", "rating.importance", "in_trunk", "n_pages")
+    ).rows
+
+
+def _with_branch_tops(nodes: DataFrame) -> DataFrame:
+    """Add ``top``, each node's highest ancestor among ``nodes``, in steps that double in length."""
+    parents = nodes.select("host", F.col("node").alias("parent"), F.col("node").alias("top"))
+    linked = nodes.join(parents, ["host", "parent"], "left")
+    climbed = materialize(
+        linked.withColumn("top", F.coalesce("top", "node")),
+        moved=F.count_if(F.col("top") != F.col("node")),
     )
+    while climbed.metrics["moved"]:
+        onward = climbed.rows.select("host", F.col("node").alias("reached"), "top")
+        reached = climbed.rows.select(*nodes.columns, F.col("top").alias("reached"))
+        climbed = materialize(
+            reached.join(onward, ["host", "reached"]),
+            moved=F.count_if(F.col("top") != F.col("reached")),
+        )
+    return climbed.rows.select(*nodes.columns, "top")
 
 
 def extract_main_text(
@@ -166,9 +219,37 @@ def extract_main_text(
     # Pages without a host get keys that match no tree and do not pile up in one task.
     spread_out = F.concat(F.lit("/"), F.xxhash64("page_id", "url").cast("string"))
     located = located.withColumn("host", F.coalesce(F.nullif("host", F.lit("")), spread_out))
+
+    # Every page gets the trunk of its host's tree whole.
+    entry, in_trunk = F.struct("node", "importance"), F.col("in_trunk")
+    trunks = trees.groupBy("host").agg(
+        F.max("n_pages").alias("n_pages"),
+        F.map_from_entries(F.collect_list(F.when(in_trunk, entry))).alias("importance"),
+        F.bool_or(~in_trunk).alias("has_rare_nodes"),
+    )
+    rated = join_group_figures(located, trunks, "host", "n_pages")
+
+    # Of the other nodes, a page gets just those that it has.
+    rare_nodes = trees.where(~in_trunk).select("host", "node", "importance")
+    if not rare_nodes.isEmpty():
+        page_key = F.concat_ws(" ", "host", F.xxhash64("page_id", "url"), F.sha2("html", 256))
+        rated = rated.withColumn("page", F.unhex(F.sha2(page_key, 256)))
+        text_nodes = F.arrow_udf(_text_nodes, "array<long>")
+        of_page = (
+            rated.where(F.col("has_rare_nodes"))
+            .withColumn("nodes", F.array_except(text_nodes("html"), F.map_keys("importance")))
+            .groupBy("host", "page")
+            .agg(F.first("nodes").alias("nodes"), F.count("*").alias("copies"))
+            .select("host", "page", "copies", F.explode("nodes").alias("node"))
+            .join(rare_nodes, ["host", "node"])
+            .groupBy("page", "copies")
+            .agg(F.map_from_entries(F.collect_list(entry)).alias("rare"))
+        )
+        rated = join_group_figures(rated, of_page, "page", "copies").withColumn(
+            "importance", F.coalesce(F.map_concat("importance", "rare"), "importance")
+        )
     return (
-        join_group_figures(located, trees, "host", "n_pages")
-        .select("page_id", "url", "html", "importance")
+        rated.select("page_id", "url", "html", "importance")
         .mapInArrow(
             partial(_prune_pages, min_importance=min_importance),
             "page_id long, url string, text string",
@@ -348,37 +429,55 @@ def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _rate_branches(sites: pa.Array) -> pa.Array:
-    rated = [list(branch_importance(nodes).items()) for nodes in sites.to_pylist()]
-    return pa.array(rated, pa.map_(pa.int64(), pa.float64()))
+def _text_nodes(batch: pa.Array) -> pa.Array:
+    nodes = [
+        [block.node for block in parse_page(html).blocks]
+        for _, documents in text_slices(batch)
+        for html in documents.to_pylist()
+    ]
+    return pa.array(nodes, pa.list_(pa.int64()))
 
 
-def branch_importance(nodes: list[dict]) -> dict[int, float]:
-    """Rate a site's tree from the leaves up. A branch is as important as the best node in it.
+class Rating(NamedTuple):
+    composite: float
+    importance: float
+
+
+def _rate_branches(trees: pa.Array) -> pa.Array:
+    rated = [list(branch_importance(nodes.as_py()).items()) for nodes in trees]
+    return pa.array(rated, pa.map_(pa.int64(), _RATING))
+
+
+def branch_importance(nodes: list[dict]) -> dict[int, Rating]:
+    """Rate a trunk or branch from the leaves up. A branch is as important as the best node in it.
 
     A node's composite importance blends the entropy of its layouts with the composite importance
-    of what it holds: its own text, and its children by how often they occur.
+    of what it holds: its own text, and its children by how often they occur. Its ``rare`` children,
+    if it has any, come already rated.
     """
     children = defaultdict(list)
     for node in nodes:
         children[node["parent"]].append(node)
-    downwards = list(children[None])
+    names = {node["node"] for node in nodes}
+    downwards = [node for node in nodes if node["parent"] not in names]
     for node in downwards:
         downwards.extend(children[node["node"]])
 
-    composite, branch = {}, {}
+    ratings = {}
     for node in reversed(downwards):
-        name, below = node["node"], children[node["node"]]
-        held = [(composite[child["node"]], child["pages"]) for child in below]
+        below = children[node["node"]]
+        held = [(ratings[child["node"]].composite, child["pages"]) for child in below]
+        best = max((ratings[child["node"]].importance for child in below), default=0.0)
+        if rare := node.get("rare"):
+            held.append((rare["composite"], rare["pages"]))
+            best = max(best, rare["importance"])
         if node["content"] is not None:
             held.append((node["content"], node["pages"]))
         inner = sum(value * pages for value, pages in held) / max(sum(p for _, p in held), 1)
         share = ATTENUATION ** node["n_layouts"]
-        composite[name] = (1 - share) * node["presentation"] + share * inner
-        branch[name] = max(
-            composite[name], node["content"] or 0.0, *(branch[child["node"]] for child in below)
-        )
-    return branch
+        composite = (1 - share) * node["presentation"] + share * inner
+        ratings[node["node"]] = Rating(composite, max(composite, node["content"] or 0.0, best))
+    return ratings
 
 
 def prune_page(page: Page, importance: Mapping[int, float], min_importance: float) -> str:

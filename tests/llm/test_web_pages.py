@@ -41,6 +41,26 @@ def test_entropy_alone_removes_a_template_but_only_on_its_own_site(
     assert alone.startswith("Welcome") and alone.endswith("reserved")
 
 
+def test_a_small_section_of_a_large_host_loses_its_own_template(spark):
+    section = [unmarked_page(n) for n in range(0, 8, 2)]
+    others = [f"<main><p>Item {n}</p></main>" for n in range(5000)]
+    rows = [(n, f"https://big.example/{n}", page) for n, page in enumerate(section + others)]
+    texts = [row.text for row in sorted(extracted(spark, rows + rows[:1]))]
+    assert texts[:5] == [f"Story {n} {prose(n)} {prose(1000 + n)}" for n in (0, 0, 2, 4, 6)]
+    assert texts[5:] == [f"Item {n}" for n in range(5000)]
+
+
+def test_ratings_do_not_depend_on_where_the_trunk_ends(spark, monkeypatch):
+    extras = ["", "<ul><li><div><div><div><p>Same</p><h2>Part {}", "<ol><li>Same<li>Step {}"]
+    rows = [(n, "//a.example/", unmarked_page(n) + extras[n % 3].format(n)) for n in range(14)]
+    pages = spark.createDataFrame(rows, PAGES).coalesce(2)
+    whole = {row.node: row.importance for row in site_style_trees(pages).collect()}
+    monkeypatch.setattr(web_pages, "TRUNK_SHARE", 0.9)
+    split = site_style_trees(pages).collect()
+    assert {row.in_trunk for row in split} == {True, False}
+    assert {row.node: row.importance for row in split} == pytest.approx(whole, abs=1e-8)
+
+
 def test_copies_of_a_page_do_not_turn_its_article_into_template(spark):
     rows = [(n, f"http://a.example/{n}", f"<nav>{n}</nav><p>{prose(0)}") for n in range(20)]
     assert {row.text for row in extracted(spark, rows)} == {prose(0)}
@@ -50,7 +70,7 @@ def test_varied_presentation_saves_a_branch_that_content_alone_would_lose():
     def rate(n_layouts, presentation):
         node = {"node": 0, "parent": None, "pages": 20, "content": 0.2}
         rated = node | {"n_layouts": n_layouts, "presentation": presentation}
-        return web_pages.branch_importance([rated])[0]
+        return web_pages.branch_importance([rated])[0].importance
 
     assert rate(1, 0.0) == 0.2
     assert rate(20, 1.0) == pytest.approx(1 - 0.9**20 * 0.8)

@@ -205,14 +205,16 @@ FROM measured LEFT JOIN verdicts USING (host)
 # co-training", COLT 1998)
 # ---------------------------------------------------------------------------------------------
 
-WORD_SLOTS = 32
+# The width of the hashed bag of words. It is sparse: a text lists only the slots that it fills.
+WORD_SLOTS = 1 << 18
+WORD_PENALTY = 0.1
 METADATA_COLUMNS = ("source", "lang", "n_chars")
 METADATA_SLOTS = 1 << 15
 # A metadata value is believed only as it outweighs this many documents of average quality.
 METADATA_SMOOTHING = 20.0
 CALIBRATION_FOLDS = 5
 
-Margin = Callable[[np.ndarray], np.ndarray]
+Margin = Callable[[pa.Array], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -246,6 +248,8 @@ def co_train(
 ) -> QualityModel:
     """Fit one classifier on the text and one on the metadata, and let each teach the other.
 
+    The text view sees twelve figures of a text's shape, and its words hashed into 2^18 slots.
+
     ``labels`` holds ``doc_id`` and ``quality`` (1 for good, 0 for bad). At most ``max_labelled``
     of them, picked by hash, are used. In every round both views score all unlabelled documents.
     Of those about which a view has this ``confidence``, and the other is not as sure of the
@@ -256,7 +260,7 @@ def co_train(
     counts each time. Without both good and bad labels there is nothing to learn, and the model
     gives even odds. Columns other than ``doc_id``, ``text`` and the metadata are ignored.
     """
-    describe = F.arrow_udf(_content_features, "array<float>")
+    describe = F.arrow_udf(_content_features, "shape array<float>, words array<int>")
     votes = (
         labels.groupBy("doc_id")
         .agg(F.avg(F.col("quality").cast("double")).alias("vote"))
@@ -280,11 +284,12 @@ def co_train(
     if len(np.unique(truth)) < 2:
         return QualityModel(tuple(metadata_columns), 0.0, _even_odds, _even_odds)
 
-    content, metadata = _matrix(known["content"]), _matrix(known["metadata"])
+    content, metadata = known["content"].combine_chunks(), known["metadata"].combine_chunks()
+    untaught = _fit_view(_fit_content, content, truth, content[:0], truth[:0])
     model = QualityModel(
         tuple(metadata_columns),
         prior=float(np.log(truth.mean() / (1 - truth.mean()))),
-        content=_fit_view(_fit_logistic, content, truth, content[:0], truth[:0]),
+        content=untaught,
         metadata=_fit_view(_fit_naive_bayes, metadata, truth, metadata[:0], truth[:0]),
     )
     sure = float(np.log(confidence / (1 - confidence)))
@@ -293,14 +298,17 @@ def co_train(
         offers = collect_sample(confident, confident.count(), round_no * offers_per_round, shuffled)
         if not len(offers):
             break
-        texts, pages = _matrix(offers["content"]), _matrix(offers["metadata"])
+        texts, pages = offers["content"].combine_chunks(), offers["metadata"].combine_chunks()
         by_text, by_page = model.content(texts), model.metadata(pages)
         text_sure, page_sure = np.abs(by_text) >= sure, np.abs(by_page) >= sure
-        taught_content = texts[page_sure], by_page[page_sure] > 0
-        taught_metadata = pages[text_sure], by_text[text_sure] > 0
+        taught_content = texts.filter(page_sure), by_page[page_sure] > 0
+        taught_metadata = pages.filter(text_sure), by_text[text_sure] > 0
+        text_view = untaught
+        if page_sure.any():
+            text_view = _fit_view(_fit_content, content, truth, *taught_content)
         model = replace(
             model,
-            content=_fit_view(_fit_logistic, content, truth, *taught_content),
+            content=text_view,
             metadata=_fit_view(_fit_naive_bayes, metadata, truth, *taught_metadata),
             pseudo_labels=(int(page_sure.sum()), int(text_sure.sum())),
         )
@@ -316,9 +324,9 @@ def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5)
     """
 
     def judge(texts: pa.Array, slots: pa.Array) -> pa.Array:
-        features = _matrix(_content_features(texts))
-        has_words = features[:, 0] > 0
-        by_text, by_page = model.content(features), model.metadata(_matrix(slots))
+        features = _content_features(texts)
+        has_words = pc.list_value_length(features.field("words")).to_numpy() > 0
+        by_text, by_page = model.content(features), model.metadata(slots)
         score = _sigmoid(by_text + by_page - model.prior) * has_words
         kept = has_words & (score >= min_score)
         return pa.StructArray.from_arrays(
@@ -332,7 +340,7 @@ def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5)
 
 def _has_pseudo_label(model: QualityModel, sure: float) -> Column:
     def decided(content: pa.Array, metadata: pa.Array) -> pa.Array:
-        odds = np.c_[model.content(_matrix(content)), model.metadata(_matrix(metadata))]
+        odds = np.c_[model.content(content), model.metadata(metadata)]
         return pa.array((odds.max(axis=1) >= sure) != (odds.min(axis=1) <= -sure))
 
     return F.arrow_udf(decided, "boolean")("content", "metadata")
@@ -350,7 +358,7 @@ def _metadata_slots(docs: DataFrame, columns: Sequence[str]) -> Column:
 
 
 def _content_features(batch: pa.Array) -> pa.Array:
-    """A text's log length, its kinds of word, how it repeats itself, and its hashed words."""
+    """A text's ``shape`` (log length, kinds of word, repetition) and the slots of its ``words``."""
     described = []
     for _, texts in text_slices(batch):
         words = Words.split(texts)
@@ -369,22 +377,46 @@ def _content_features(batch: pa.Array) -> pa.Array:
         echoes = (np.diff(words.ids, prepend=-1) == 0) & (np.diff(words.rows, prepend=-1) == 0)
         counts += [words.count(echoes), words.count(_in_repeated_windows(words, 3))]
         n_distinct = _count_distinct(words.rows, words.ids, len(texts))
-        slots = words.rows * WORD_SLOTS + (words.hashes.view(np.int64) & (WORD_SLOTS - 1))
-        bag = np.bincount(slots, minlength=len(texts) * WORD_SLOTS).reshape(len(texts), -1)
         columns = [
             np.log1p(words.count()),
             np.log(n_chars / n_words),
             np.log1p(n_distinct) / np.log1p(n_words),
             *[count / n_words for count in counts],
-            bag / n_words[:, None],
         ]
-        described.append(np.column_stack(columns))
-    features = np.vstack(described, dtype=np.float32)
-    offsets = np.arange(len(features) + 1, dtype=np.int32) * features.shape[1]
-    return pa.ListArray.from_arrays(offsets, features.ravel())
+        figures = np.column_stack(columns).astype(np.float32)
+        bounds = np.arange(len(texts) + 1)
+        shape = pa.ListArray.from_arrays(bounds * len(columns), figures.ravel())
+
+        cells = np.sort(words.rows * WORD_SLOTS + (words.hashes.view(np.int64) & (WORD_SLOTS - 1)))
+        filled = cells[np.diff(cells, prepend=-1) > 0]
+        bag = pa.ListArray.from_arrays(
+            np.searchsorted(filled, bounds * WORD_SLOTS), (filled % WORD_SLOTS).astype(np.int32)
+        )
+        described.append(pa.StructArray.from_arrays([shape, bag], ["shape", "words"]))
+    return pa.concat_arrays(described)
+
+
+class _WordBags:
+    """A sparse matrix with a row of unit length for each text, spread evenly over its slots."""
 
+    def __init__(self, words: pa.Array):
+        self.slots = words.flatten().to_numpy().astype(np.intp)
+        self.sizes = pc.list_value_length(words).to_numpy()
+        self.scales = 1 / np.sqrt(np.maximum(self.sizes, 1))
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    def per_text(self, of_slot: np.ndarray) -> np.ndarray:
+        """The matrix times a vector."""
+        sums, filled = np.zeros(len(self.sizes)), self.sizes > 0
+        starts = np.cumsum(self.sizes) - self.sizes
+        sums[filled] = np.add.reduceat(of_slot[self.slots], starts[filled])
+        return sums * self.scales
+
+    def per_slot(self, of_text: np.ndarray) -> np.ndarray:
+        """The transposed matrix times a vector."""
+        return np.bincount(self.slots, np.repeat(of_text * self.scales, self.sizes), WORD_SLOTS)
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
@@ -392,13 +424,13 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _even_odds(features: np.ndarray) -> np.ndarray:
+def _even_odds(features: pa.Array) -> np.ndarray:
     return np.zeros(len(features))
 
 
 def _fit_logistic(
     features: np.ndarray, truth: np.ndarray, weights: np.ndarray, penalty: float = 1.0
-) -> Margin:
+) -> Callable[[np.ndarray], np.ndarray]:
     """Ridge logistic regression on standardised features, by Newton's method."""
     centre, spread = features.mean(axis=0), features.std(axis=0) + 0.05
     design = np.c_[(features - centre) / spread, np.ones(len(features))]
@@ -415,8 +447,57 @@ def _fit_logistic(
     return lambda rows: ((rows - centre) / spread * coefficients[:-1]).sum(1) + coefficients[-1]
 
 
-def _fit_naive_bayes(slots: np.ndarray, truth: np.ndarray, weights: np.ndarray) -> Margin:
+def _fit_content(content: pa.Array, truth: np.ndarray, weights: np.ndarray) -> Margin:
+    """Ridge logistic regression on shape and words, by preconditioned conjugate gradients."""
+    shape, bags = _matrix(content.field("shape")), _WordBags(content.field("words"))
+    centre, spread = shape.mean(axis=0), shape.std(axis=0) + 0.05
+    design = np.c_[(shape - centre) / spread, np.ones(len(shape))]
+    n_dense = design.shape[1]
+    ridge = np.r_[np.ones(n_dense - 1), 0.01, np.full(WORD_SLOTS, WORD_PENALTY)]
+    squares = bags.per_slot(bags.scales)
+
+    coefficients, direction, last_slope = np.zeros((3, len(ridge)))
+    log_odds, last_gain = np.zeros(len(truth)), np.inf
+    for _ in range(500):
+        chance = _sigmoid(log_odds)
+        error, bend = weights * (chance - truth), weights * chance * (1 - chance)
+        slope = np.r_[design.T @ error, bags.per_slot(error)] + ridge * coefficients
+        # The shape figures are scaled by their exact curvature, the words by an estimate.
+        scaled = np.r_[
+            np.linalg.solve(design.T * bend @ design + np.diag(ridge[:n_dense]), slope[:n_dense]),
+            slope[n_dense:] / (bend.mean() * squares + WORD_PENALTY),
+        ]
+        gain = (scaled * slope).sum()
+        if gain < 1e-7 * weights.sum():
+            break
+        direction = max((scaled * (slope - last_slope)).sum() / last_gain, 0) * direction - scaled
+        last_slope, last_gain = slope, gain
+
+        # Newton's method, with short steps, finds how far to go.
+        shift, step = design @ direction[:n_dense] + bags.per_text(direction[n_dense:]), 0.0
+        pull, stiffness = (ridge * direction * coefficients).sum(), (ridge * direction**2).sum()
+        for _ in range(50):
+            chance = _sigmoid(log_odds + step * shift)
+            rise = (weights * (chance - truth) * shift).sum() + pull + step * stiffness
+            change = rise / ((weights * chance * (1 - chance) * shift**2).sum() + stiffness)
+            step -= np.clip(change, -0.5, 0.5)
+            if abs(change) < 1e-3:
+                break
+        coefficients += step * direction
+        log_odds += step * shift
+
+    of_shape, bias, of_words = np.split(coefficients, [n_dense - 1, n_dense])
+
+    def margin(rows: pa.Array) -> np.ndarray:
+        by_shape = ((_matrix(rows.field("shape")) - centre) / spread * of_shape).sum(axis=1)
+        return by_shape + _WordBags(rows.field("words")).per_text(of_words) + bias
+
+    return margin
+
+
+def _fit_naive_bayes(metadata: pa.Array, truth: np.ndarray, weights: np.ndarray) -> Margin:
     """The sum, over a row's metadata values, of how far each moves the log-odds."""
+    slots = _matrix(metadata)
     prior = (weights @ truth + 1) / (weights.sum() + 2)
     good, bad = (
         np.bincount(slots.ravel(), np.repeat(weights * side, slots.shape[1]), METADATA_SLOTS)
@@ -424,30 +505,30 @@ def _fit_naive_bayes(slots: np.ndarray, truth: np.ndarray, weights: np.ndarray)
     )
     evidence = np.log1p(good / (METADATA_SMOOTHING * prior))
     evidence -= np.log1p(bad / (METADATA_SMOOTHING * (1 - prior)))
-    return lambda rows: evidence[rows].sum(axis=1)
+    return lambda rows: evidence[_matrix(rows)].sum(axis=1)
 
 
 def _fit_view(
-    fit: Callable[[np.ndarray, np.ndarray, np.ndarray], Margin],
-    features: np.ndarray,
+    fit: Callable[[pa.Array, np.ndarray, np.ndarray], Margin],
+    features: pa.Array,
     truth: np.ndarray,
-    taught_features: np.ndarray,
+    taught_features: pa.Array,
     taught_labels: np.ndarray,
 ) -> Margin:
     """Fit on real and pseudo-labels, and calibrate by Platt's method on real ones out of fold.
 
     Together, the pseudo-labels never weigh more than half as much as the real labels.
     """
-    rows, labels = np.vstack([features, taught_features]), np.r_[truth, taught_labels]
+    rows, labels = pa.concat_arrays([features, taught_features]), np.r_[truth, taught_labels]
     weights = np.ones(len(labels))
     weights[len(truth) :] = 0.5 * len(truth) / max(len(truth), len(taught_labels))
     folds = np.full(len(labels), -1)
     folds[np.argsort(truth, kind="stable")] = np.arange(len(truth)) % CALIBRATION_FOLDS
 
     unseen = np.zeros(len(labels))
-    for fold in range(CALIBRATION_FOLDS):
+    for fold in range(min(CALIBRATION_FOLDS, len(truth))):
         held = folds == fold
-        unseen[held] = fit(rows[~held], labels[~held], weights[~held])(rows[held])
+        unseen[held] = fit(rows.filter(~held), labels[~held], weights[~held])(rows.filter(held))
     unseen = unseen[: len(truth), None]
     # A view that ranks worse than chance knows nothing, and must not be read upside down.
     informative = unseen[truth == 1].mean() > unseen[truth == 0].mean()

@@ -70,6 +70,18 @@ def test_the_classifier_is_right_about_held_out_labels(spark, medium_dir):
     assert share[1] >= 0.98 and share[0] <= 0.1
 
 
+def test_labels_that_only_particular_words_explain_are_learned(spark):
+    # Made-up spam: ordinary prose with one telling word, as long as its harmless counterpart.
+    telling = [["casino", "payday", "jewels"], ["garden", "violin", "bridge"]]
+    rows = [(n, f"{prose(n)} {telling[n % 2][n % 3]}", "north", "a", 500) for n in range(1500)]
+    docs = spark.createDataFrame(rows, DOCUMENTS).coalesce(2)
+    labels = spark.createDataFrame([(n, n % 2) for n in range(1200)], "doc_id long, quality int")
+    model = co_train(docs, labels, rounds=1)
+    unseen = docs.where(F.col("doc_id") >= 1200)
+    verdicts = unseen.select("doc_id", judge_quality(docs, model)["kept"]).collect()
+    assert sum(kept == bool(n % 2) for n, kept in verdicts) >= 0.97 * len(verdicts)
+
+
 def test_the_text_view_teaches_the_metadata_view_about_a_source_without_labels(spark):
     sources = {"press": prose, "farm": junk, "new press": prose, "new farm": junk}
     rows = [

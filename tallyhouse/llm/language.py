@@ -29,9 +29,9 @@ ORDER = 5
 UNDETERMINED = "und"
 # The probability of any one character before a model has been consulted.
 UNIFORM = 2.0**-16
-CALIBRATION_ONE_IN = 10
-# Models are estimated side by side: one variant without the calibration texts, the last with all.
-N_VARIANTS = 2
+CALIBRATION_FOLDS = 10
+# Models are estimated side by side: a variant without each fold, and a last one with all texts.
+N_VARIANTS = CALIBRATION_FOLDS + 1
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -77,12 +77,18 @@ class LanguageModel:
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """A column per variant, for rows of a character and its history backwards, zero-padded."""
         hashes, contexts = _gram_hashes(grams)
-        probability = UNIFORM
+        probability, shorter = np.full((1, 1), UNIFORM), np.zeros(len(grams), np.intp)
         for order in range(ORDER):
-            longer = self.masses.get(hashes[order], 0.0)
-            longer += self.backoffs.get(contexts[order], 1.0) * probability
-            probability = np.where(grams[:, [order]] > 0, longer, probability)
-        return probability
+            # Many n-grams end alike, so each distinct suffix is worked out once.
+            suffixes, distinct = pd.factorize(hashes[order])
+            examples = np.empty(len(distinct), np.intp)
+            examples[suffixes] = np.arange(len(grams))
+            lower = probability.take(shorter[examples], axis=0)
+            longer = self.masses.get(distinct, 0.0)
+            longer += self.backoffs.get(contexts[order, examples], 1.0) * lower
+            probability = np.where(grams[examples, order, None] > 0, longer, lower)
+            shorter = suffixes
+        return probability.take(shorter, axis=0)
 
 
 class LanguageModels(NamedTuple):
@@ -100,9 +106,12 @@ def train_languages(
     Every n-gram is kept. At most ``head_size`` of them are broadcast, which changes the speed but
     no result.
 
-    A tenth of the texts is first kept out, to see what unseen texts cost.
+    To see what unseen texts cost, every text is scored by models that leave out its fold.
     A language's limit lies midway between the usual cost of its own texts and their cost in the
     next best language, or higher if more than ``false_rejections`` of them would be above it.
+    Only texts that are recognised as their own language count. A language that has none, as when
+    all its texts are in one fold, gets the limit of a uniform guess, 16 bits a character, which
+    rejects almost nothing.
 
     Rows with a null ``lang`` or a text without letters teach nothing, and repeated rows count each
     time. Other columns are ignored. With nothing to learn from, there are no heads.
@@ -110,7 +119,7 @@ def train_languages(
     # Split by the text itself, so that no exact copy is on both sides.
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
         F.col("lang").cast("string"),
-        F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_ONE_IN)).cast("int").alias("fold"),
+        F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)).cast("int").alias("fold"),
         "text",
     )
     weights = _smooth(labelled.mapInArrow(_count_grams, "lang string, gram string, n array<long>"))
@@ -121,7 +130,7 @@ def train_languages(
     typical = F.median(bits)
     midway = (typical + F.coalesce(F.median(rival_bits), 2 * typical)) / 2
     limits = (
-        identify_language(labelled.where(F.col("fold") == 0), variants, variant="fold")
+        identify_language(labelled, variants, variant="fold")
         .groupBy(F.col("doc.lang").alias("lang"), F.col("found.lang_pred").alias("lang_pred"))
         .agg(
             typical.alias("typical_bits"),
@@ -387,10 +396,12 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for run, texts in text_slices(batch["text"].take(rows)):
                 words = Words.split(texts)
                 grams, gram_ids, owners = _spell_out(words.spellings)
-                fold_of_word = folds[run][words.rows]
+                shape = CALIBRATION_FOLDS, len(words.spellings)
+                cells = folds[run][words.rows] * shape[1] + words.ids
+                in_fold = np.bincount(cells, minlength=np.prod(shape)).reshape(shape)
+                in_all = in_fold.sum(axis=0, dtype=np.float64)
                 counts = np.empty((len(grams), N_VARIANTS), np.int64)
-                for variant, left_out in enumerate([*range(N_VARIANTS - 1), -1]):
-                    uses = np.bincount(words.ids, fold_of_word != left_out, len(words.spellings))
+                for variant, uses in enumerate([*(in_all - in_fold), in_all]):
                     counts[:, variant] = np.bincount(gram_ids, uses[owners], len(grams))
                 backwards = grams.view(f"U{ORDER}").ravel().tolist()
                 offsets = np.arange(len(grams) + 1, dtype=np.int32) * N_VARIANTS

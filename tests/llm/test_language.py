@@ -80,6 +80,18 @@ def test_known_languages_pass_and_an_unknown_one_is_rejected(spark, models):
     assert other.rejected and other.score < 0.5 and other.lang_pred in SYLLABLES
 
 
+def test_a_rare_language_is_calibrated_whichever_folds_its_texts_are_in(spark, training_rows):
+    rows = [row for row in training_rows if row[1] != "east"] + training_rows[-10:]
+    in_first_fold = F.pmod(F.xxhash64("text"), F.lit(10)) == 0
+    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(2)
+    models = train_languages(docs.where((F.col("lang") != "east") | ~in_first_fold))
+    # The second text is made-up junk in the rare language's script.
+    own, junk = identify(spark, models, [prose(903, 30, "east"), "дыщу кюфы вэхю дани"])
+    assert (own.lang_pred, own.rejected) == ("east", False)
+    assert (junk.lang_pred, junk.rejected) == ("east", True)
+    assert junk.cross_entropy < -math.log2(UNIFORM)
+
+
 def test_a_model_is_a_distribution_and_ties_go_to_the_first_name(spark):
     rows = spark.createDataFrame([(prose(1), "b"), (prose(1), "a")], "text string, lang string")
     (model,) = train_languages(rows.where(F.col("lang") == "a")).heads

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -41,6 +42,33 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` as a binary array, cut at the element numbers ``bounds``.
+
+    Spark copies a binary value whole, where it would convert an array element by element.
+    """
+    offsets = (np.asarray(bounds, np.int64) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def unpacked(values: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The elements and bounds that ``packed`` was given."""
+    data, offsets = flat_bytes(values.cast(pa.binary()))
+    return data.view(dtype), offsets // np.dtype(dtype).itemsize
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length says, end to end."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+def count_distinct(rows: np.ndarray, ids: np.ndarray, n_rows: int) -> np.ndarray:
+    """How many different 32-bit ``ids`` each row has."""
+    keys = np.sort(rows.astype(np.int64) << 32 | ids)
+    return np.bincount(keys[np.diff(keys, prepend=-1) > 0] >> 32, minlength=n_rows)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: every bit of the result depends on every bit of the value."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -94,15 +122,41 @@ class Words:
             hashes[:-ahead] += self.hashes[ahead:] * (remaining[:-ahead] > ahead)
         return scramble(hashes), remaining >= width
 
+    def in_repeated_windows(self, width: int) -> np.ndarray:
+        """Mark the words in any run of ``width`` words that their text holds more than once."""
+        hashes, complete = self.windows(width)
+        starts = np.flatnonzero(complete)
+        keys = hashes[starts] ^ scramble(self.rows[starts].astype(np.uint64))
+        starts = starts[pd.Series(keys).duplicated(keep=False).to_numpy()]
+        covered = np.zeros(len(hashes), bool)
+        for offset in range(width):
+            covered[starts + offset] = True
+        return covered
 
-def collect_sample(rows: DataFrame, n_rows: int, size: int, draw: Column) -> pa.Table:
+
+def lowest_draws(rows: DataFrame, n_rows: int, size: int, draw: Column) -> DataFrame:
     """The ``size`` of the ``n_rows`` rows whose 64-bit hash ``draw`` is lowest, in that order.
 
     A sort with a limit would send that many rows from every partition to one task. The hashes are
     uniform, so all but a small surplus can be ruled out where they lie.
     """
     share = (1.1 * size + 1000) / max(n_rows, 1)
-    return rows.where(draw / 2.0**64 + 0.5 < share).orderBy(draw).limit(size).toArrow()
+    return rows.where(draw / 2.0**64 + 0.5 < share).orderBy(draw).limit(size)
+
+
+def collect_sample(rows: DataFrame, n_rows: int, size: int, draw: Column) -> pa.Table:
+    """The rows of ``lowest_draws``, in memory."""
+    return lowest_draws(rows, n_rows, size, draw).toArrow()
+
+
+def majority_labels(labels: DataFrame, column: str) -> DataFrame:
+    """Each ``doc_id`` with the ``label``, 0 or 1, of most of its rows. An even split gives none."""
+    return (
+        labels.groupBy("doc_id")
+        .agg(F.avg(F.col(column).cast("double")).alias("vote"))
+        .where(F.col("vote") != 0.5)
+        .select("doc_id", (F.col("vote") > 0.5).cast("int").alias("label"))
+    )
 
 
 def join_group_figures(rows: DataFrame, figures: DataFrame, key: str, group_size: str) -> DataFrame:

@@ -1,23 +1,14 @@
-"""Deciding which documents are worth training on: by their host's record, and by a classifier."""
-
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+"""Quality rules for documents, and verdicts on the hosts whose documents keep failing them."""
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from tallyhouse.llm.common import Words, collect_sample, join_group_figures, scramble, text_slices
+from tallyhouse.llm.common import Words, count_distinct, join_group_figures, text_slices
 from tallyhouse.sources.scratch import materialize
 
-# ---------------------------------------------------------------------------------------------
-# Host-level rules
-# ---------------------------------------------------------------------------------------------
-
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -111,23 +102,6 @@ def _fit_beta_prior(
     return mean, min(max(room / excess - 1, weakest), strongest)
 
 
-def _in_repeated_windows(words: Words, width: int) -> np.ndarray:
-    """Mark the words that lie in a run of ``width`` words which their text holds more than once."""
-    hashes, complete = words.windows(width)
-    starts = np.flatnonzero(complete)
-    keys = hashes[starts] ^ scramble(words.rows[starts].astype(np.uint64))
-    starts = starts[pd.Series(keys).duplicated(keep=False).to_numpy()]
-    covered = np.zeros(len(hashes), bool)
-    for offset in range(width):
-        covered[starts + offset] = True
-    return covered
-
-
-def _count_distinct(rows: np.ndarray, ids: np.ndarray, n_texts: int) -> np.ndarray:
-    keys = np.sort(rows.astype(np.int64) << 32 | ids)
-    return np.bincount(keys[np.diff(keys, prepend=-1) > 0] >> 32, minlength=n_texts)
-
-
 def _measure_texts(batch: pa.Array) -> pa.Array:
     measured = []
     for _, texts in text_slices(batch):
@@ -142,8 +116,8 @@ def _measure_texts(batch: pa.Array) -> pa.Array:
             words.count(),
             words.total(pc.utf8_length(words.spellings)),
             words.total(pc.count_substring_regex(words.spellings, "[#*$%&|<>]")),
-            n_lines - _count_distinct(line_rows, line_ids, len(texts)),
-            words.count(_in_repeated_windows(words, 5)),
+            n_lines - count_distinct(line_rows, line_ids, len(texts)),
+            words.count(words.in_repeated_windows(5)),
         ]
         measured.append(pa.StructArray.from_arrays([c.astype(np.int64) for c in columns], MEASURES))
     return pa.concat_arrays(measured)
@@ -199,341 +173,3 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base
        rate AS host_failure_rate, rejected IS TRUE AS host_rejected
 FROM measured LEFT JOIN verdicts USING (host)
 """
-
-# ---------------------------------------------------------------------------------------------
-# Co-trained classifier (Blum and Mitchell, "Combining labeled and unlabeled data with
-# co-training", COLT 1998)
-# ---------------------------------------------------------------------------------------------
-
-# The width of the hashed bag of words. It is sparse: a text lists only the slots that it fills.
-WORD_SLOTS = 1 << 18
-WORD_PENALTY = 0.1
-METADATA_COLUMNS = ("source", "lang", "n_chars")
-METADATA_SLOTS = 1 << 15
-# A metadata value is believed only as it outweighs this many documents of average quality.
-METADATA_SMOOTHING = 20.0
-CALIBRATION_FOLDS = 5
-
-Margin = Callable[[pa.Array], np.ndarray]
-
-
-@dataclass(frozen=True)
-class QualityModel:
-    """Two views of a document, each giving the calibrated log-odds that it is good."""
-
-    metadata_columns: tuple[str, ...]
-    prior: float
-    content: Margin
-    metadata: Margin
-    pseudo_labels: tuple[int, int] = (0, 0)
-
-
-def classified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's chance of being good, learned from the labelled and unlabelled ones."""
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    model = co_train(documents, labels)
-    judged = documents.select("doc_id", judge_quality(documents, model).alias("verdict"))
-    return judged.select("doc_id", "verdict.*")
-
-
-def co_train(
-    docs: DataFrame,
-    labels: DataFrame,
-    metadata_columns: Sequence[str] = METADATA_COLUMNS,
-    max_labelled: int = 30_000,
-    rounds: int = 3,
-    offers_per_round: int = 5_000,
-    confidence: float = 0.95,
-) -> QualityModel:
-    """Fit one classifier on the text and one on the metadata, and let each teach the other.
-
-    The text view sees twelve figures of a text's shape, and its words hashed into 2^18 slots.
-
-    ``labels`` holds ``doc_id`` and ``quality`` (1 for good, 0 for bad). At most ``max_labelled``
-    of them, picked by hash, are used. In every round both views score all unlabelled documents.
-    Of those about which a view has this ``confidence``, and the other is not as sure of the
-    opposite, a growing sample becomes training data for the other view. The sample is drawn
-    afresh each time, so an early mistake can be withdrawn. Only real labels calibrate a view.
-
-    Null labels, labels of unknown documents and evenly split labels are ignored. A repeated row
-    counts each time. Without both good and bad labels there is nothing to learn, and the model
-    gives even odds. Columns other than ``doc_id``, ``text`` and the metadata are ignored.
-    """
-    describe = F.arrow_udf(_content_features, "shape array<float>, words array<int>")
-    votes = (
-        labels.groupBy("doc_id")
-        .agg(F.avg(F.col("quality").cast("double")).alias("vote"))
-        .where(F.col("vote") != 0.5)
-        .select("doc_id", (F.col("vote") > 0.5).cast("double").alias("label"))
-    )
-    examples = materialize(
-        docs.where(F.col("text").rlike(r"\S"))
-        .select(
-            "doc_id",
-            describe("text").alias("content"),
-            _metadata_slots(docs, metadata_columns).alias("metadata"),
-        )
-        .join(votes, "doc_id", "left"),
-        labelled=F.count("label"),
-    )
-    shuffled = F.xxhash64("doc_id", "content", "metadata")
-    labelled = examples.rows.where(F.col("label").isNotNull())
-    known = collect_sample(labelled, examples.metrics["labelled"], max_labelled, shuffled)
-    truth = known["label"].to_numpy()
-    if len(np.unique(truth)) < 2:
-        return QualityModel(tuple(metadata_columns), 0.0, _even_odds, _even_odds)
-
-    content, metadata = known["content"].combine_chunks(), known["metadata"].combine_chunks()
-    untaught = _fit_view(_fit_content, content, truth, content[:0], truth[:0])
-    model = QualityModel(
-        tuple(metadata_columns),
-        prior=float(np.log(truth.mean() / (1 - truth.mean()))),
-        content=untaught,
-        metadata=_fit_view(_fit_naive_bayes, metadata, truth, metadata[:0], truth[:0]),
-    )
-    sure = float(np.log(confidence / (1 - confidence)))
-    for round_no in range(1, rounds + 1):
-        confident = examples.rows.where(F.isnull("label")).where(_has_pseudo_label(model, sure))
-        offers = collect_sample(confident, confident.count(), round_no * offers_per_round, shuffled)
-        if not len(offers):
-            break
-        texts, pages = offers["content"].combine_chunks(), offers["metadata"].combine_chunks()
-        by_text, by_page = model.content(texts), model.metadata(pages)
-        text_sure, page_sure = np.abs(by_text) >= sure, np.abs(by_page) >= sure
-        taught_content = texts.filter(page_sure), by_page[page_sure] > 0
-        taught_metadata = pages.filter(text_sure), by_text[text_sure] > 0
-        text_view = untaught
-        if page_sure.any():
-            text_view = _fit_view(_fit_content, content, truth, *taught_content)
-        model = replace(
-            model,
-            content=text_view,
-            metadata=_fit_view(_fit_naive_bayes, metadata, truth, *taught_metadata),
-            pseudo_labels=(int(page_sure.sum()), int(text_sure.sum())),
-        )
-    return model
-
-
-def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> Column:
-    """A struct of ``score``, ``kept``, ``content_score`` and ``metadata_score`` for each row.
-
-    The two views are taken as independent evidence, so their log-odds add up, less the prior that
-    both contain. A score equal to ``min_score`` is kept. A null or blank text scores 0 and is
-    never kept; null metadata is a value like any other. Texts of any length are read whole.
-    """
-
-    def judge(texts: pa.Array, slots: pa.Array) -> pa.Array:
-        features = _content_features(texts)
-        has_words = pc.list_value_length(features.field("words")).to_numpy() > 0
-        by_text, by_page = model.content(features), model.metadata(slots)
-        score = _sigmoid(by_text + by_page - model.prior) * has_words
-        kept = has_words & (score >= min_score)
-        return pa.StructArray.from_arrays(
-            [score, kept, _sigmoid(by_text) * has_words, _sigmoid(by_page)],
-            ["score", "kept", "content_score", "metadata_score"],
-        )
-
-    verdict = "score double, kept boolean, content_score double, metadata_score double"
-    return F.arrow_udf(judge, verdict)("text", _metadata_slots(docs, model.metadata_columns))
-
-
-def _has_pseudo_label(model: QualityModel, sure: float) -> Column:
-    def decided(content: pa.Array, metadata: pa.Array) -> pa.Array:
-        odds = np.c_[model.content(content), model.metadata(metadata)]
-        return pa.array((odds.max(axis=1) >= sure) != (odds.min(axis=1) <= -sure))
-
-    return F.arrow_udf(decided, "boolean")("content", "metadata")
-
-
-def _metadata_slots(docs: DataFrame, columns: Sequence[str]) -> Column:
-    """A hash slot for each column's value; numbers are first binned by powers of two."""
-    slots = []
-    for name in columns:
-        value = F.col(name)
-        if isinstance(docs.schema[name].dataType, NumericType):
-            value = F.floor(F.log2(F.abs(value.cast("double")) + 1))
-        slots.append(F.pmod(F.hash(F.lit(name), value), F.lit(METADATA_SLOTS)))
-    return F.array(*slots)
-
-
-def _content_features(batch: pa.Array) -> pa.Array:
-    """A text's ``shape`` (log length, kinds of word, repetition) and the slots of its ``words``."""
-    described = []
-    for _, texts in text_slices(batch):
-        words = Words.split(texts)
-        n_words = np.maximum(words.count(), 1)
-        n_chars = np.maximum(words.total(pc.utf8_length(words.spellings)), 1)
-        kinds_of_word = [
-            r"^\PL+$",  # no letter
-            r"^\pL+$",  # only letters
-            r"\p{Lu}.*\p{Lu}",  # shouted
-            r"\pN",  # with digits
-            r"[^\pL\pN.,]",  # with symbols
-            r"[^\pL\pN]{2}",  # with a run of marks
-            r"[.?!]$",  # ending a sentence
-        ]
-        counts = [words.total(pc.match_substring_regex(words.spellings, k)) for k in kinds_of_word]
-        echoes = (np.diff(words.ids, prepend=-1) == 0) & (np.diff(words.rows, prepend=-1) == 0)
-        counts += [words.count(echoes), words.count(_in_repeated_windows(words, 3))]
-        n_distinct = _count_distinct(words.rows, words.ids, len(texts))
-        columns = [
-            np.log1p(words.count()),
-            np.log(n_chars / n_words),
-            np.log1p(n_distinct) / np.log1p(n_words),
-            *[count / n_words for count in counts],
-        ]
-        figures = np.column_stack(columns).astype(np.float32)
-        bounds = np.arange(len(texts) + 1)
-        shape = pa.ListArray.from_arrays(bounds * len(columns), figures.ravel())
-
-        cells = np.sort(words.rows * WORD_SLOTS + (words.hashes.view(np.int64) & (WORD_SLOTS - 1)))
-        filled = cells[np.diff(cells, prepend=-1) > 0]
-        bag = pa.ListArray.from_arrays(
-            np.searchsorted(filled, bounds * WORD_SLOTS), (filled % WORD_SLOTS).astype(np.int32)
-        )
-        described.append(pa.StructArray.from_arrays([shape, bag], ["shape", "words"]))
-    return pa.concat_arrays(described)
-
-
-class _WordBags:
-    """A sparse matrix with a row of unit length for each text, spread evenly over its slots."""
-
-    def __init__(self, words: pa.Array):
-        self.slots = words.flatten().to_numpy().astype(np.intp)
-        self.sizes = pc.list_value_length(words).to_numpy()
-        self.scales = 1 / np.sqrt(np.maximum(self.sizes, 1))
-
-    def per_text(self, of_slot: np.ndarray) -> np.ndarray:
-        """The matrix times a vector."""
-        sums, filled = np.zeros(len(self.sizes)), self.sizes > 0
-        starts = np.cumsum(self.sizes) - self.sizes
-        sums[filled] = np.add.reduceat(of_slot[self.slots], starts[filled])
-        return sums * self.scales
-
-    def per_slot(self, of_text: np.ndarray) -> np.ndarray:
-        """The transposed matrix times a vector."""
-        return np.bincount(self.slots, np.repeat(of_text * self.scales, self.sizes), WORD_SLOTS)
-
-
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
-
-
-def _even_odds(features: pa.Array) -> np.ndarray:
-    return np.zeros(len(features))
-
-
-def _fit_logistic(
-    features: np.ndarray, truth: np.ndarray, weights: np.ndarray, penalty: float = 1.0
-) -> Callable[[np.ndarray], np.ndarray]:
-    """Ridge logistic regression on standardised features, by Newton's method."""
-    centre, spread = features.mean(axis=0), features.std(axis=0) + 0.05
-    design = np.c_[(features - centre) / spread, np.ones(len(features))]
-    ridge = np.r_[np.full(features.shape[1], penalty), 0.01]
-    coefficients = np.zeros(design.shape[1])
-    for _ in range(50):
-        chance = _sigmoid(design @ coefficients)
-        slope = design.T @ (weights * (chance - truth)) + ridge * coefficients
-        curvature = design.T * (weights * chance * (1 - chance)) @ design + np.diag(ridge)
-        step = np.linalg.solve(curvature, slope)
-        coefficients -= step / max(1.0, np.abs(step).max() / 2)
-        if np.abs(step).max() < 1e-6:
-            break
-    return lambda rows: ((rows - centre) / spread * coefficients[:-1]).sum(1) + coefficients[-1]
-
-
-def _fit_content(content: pa.Array, truth: np.ndarray, weights: np.ndarray) -> Margin:
-    """Ridge logistic regression on shape and words, by preconditioned conjugate gradients."""
-    shape, bags = _matrix(content.field("shape")), _WordBags(content.field("words"))
-    centre, spread = shape.mean(axis=0), shape.std(axis=0) + 0.05
-    design = np.c_[(shape - centre) / spread, np.ones(len(shape))]
-    n_dense = design.shape[1]
-    ridge = np.r_[np.ones(n_dense - 1), 0.01, np.full(WORD_SLOTS, WORD_PENALTY)]
-    squares = bags.per_slot(bags.scales)
-
-    coefficients, direction, last_slope = np.zeros((3, len(ridge)))
-    log_odds, last_gain = np.zeros(len(truth)), np.inf
-    for _ in range(500):
-        chance = _sigmoid(log_odds)
-        error, bend = weights * (chance - truth), weights * chance * (1 - chance)
-        slope = np.r_[design.T @ error, bags.per_slot(error)] + ridge * coefficients
-        # The shape figures are scaled by their exact curvature, the words by an estimate.
-        scaled = np.r_[
-            np.linalg.solve(design.T * bend @ design + np.diag(ridge[:n_dense]), slope[:n_dense]),
-            slope[n_dense:] / (bend.mean() * squares + WORD_PENALTY),
-        ]
-        gain = (scaled * slope).sum()
-        if gain < 1e-7 * weights.sum():
-            break
-        direction = max((scaled * (slope - last_slope)).sum() / last_gain, 0) * direction - scaled
-        last_slope, last_gain = slope, gain
-
-        # Newton's method, with short steps, finds how far to go.
-        shift, step = design @ direction[:n_dense] + bags.per_text(direction[n_dense:]), 0.0
-        pull, stiffness = (ridge * direction * coefficients).sum(), (ridge * direction**2).sum()
-        for _ in range(50):
-            chance = _sigmoid(log_odds + step * shift)
-            rise = (weights * (chance - truth) * shift).sum() + pull + step * stiffness
-            change = rise / ((weights * chance * (1 - chance) * shift**2).sum() + stiffness)
-            step -= np.clip(change, -0.5, 0.5)
-            if abs(change) < 1e-3:
-                break
-        coefficients += step * direction
-        log_odds += step * shift
-
-    of_shape, bias, of_words = np.split(coefficients, [n_dense - 1, n_dense])
-
-    def margin(rows: pa.Array) -> np.ndarray:
-        by_shape = ((_matrix(rows.field("shape")) - centre) / spread * of_shape).sum(axis=1)
-        return by_shape + _WordBags(rows.field("words")).per_text(of_words) + bias
-
-    return margin
-
-
-def _fit_naive_bayes(metadata: pa.Array, truth: np.ndarray, weights: np.ndarray) -> Margin:
-    """The sum, over a row's metadata values, of how far each moves the log-odds."""
-    slots = _matrix(metadata)
-    prior = (weights @ truth + 1) / (weights.sum() + 2)
-    good, bad = (
-        np.bincount(slots.ravel(), np.repeat(weights * side, slots.shape[1]), METADATA_SLOTS)
-        for side in (truth, 1 - truth)
-    )
-    evidence = np.log1p(good / (METADATA_SMOOTHING * prior))
-    evidence -= np.log1p(bad / (METADATA_SMOOTHING * (1 - prior)))
-    return lambda rows: evidence[_matrix(rows)].sum(axis=1)
-
-
-def _fit_view(
-    fit: Callable[[pa.Array, np.ndarray, np.ndarray], Margin],
-    features: pa.Array,
-    truth: np.ndarray,
-    taught_features: pa.Array,
-    taught_labels: np.ndarray,
-) -> Margin:
-    """Fit on real and pseudo-labels, and calibrate by Platt's method on real ones out of fold.
-
-    Together, the pseudo-labels never weigh more than half as much as the real labels.
-    """
-    rows, labels = pa.concat_arrays([features, taught_features]), np.r_[truth, taught_labels]
-    weights = np.ones(len(labels))
-    weights[len(truth) :] = 0.5 * len(truth) / max(len(truth), len(taught_labels))
-    folds = np.full(len(labels), -1)
-    folds[np.argsort(truth, kind="stable")] = np.arange(len(truth)) % CALIBRATION_FOLDS
-
-    unseen = np.zeros(len(labels))
-    for fold in range(min(CALIBRATION_FOLDS, len(truth))):
-        held = folds == fold
-        unseen[held] = fit(rows.filter(~held), labels[~held], weights[~held])(rows.filter(held))
-    unseen = unseen[: len(truth), None]
-    # A view that ranks worse than chance knows nothing, and must not be read upside down.
-    informative = unseen[truth == 1].mean() > unseen[truth == 0].mean()
-    n_good, n_bad = truth.sum(), len(truth) - truth.sum()
-    softened = np.where(truth == 1, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    calibrate = _fit_logistic(unseen * informative, softened, np.ones(len(truth)), penalty=0.01)
-    margin = fit(rows, labels, weights)
-    return lambda new_rows: calibrate(margin(new_rows)[:, None])

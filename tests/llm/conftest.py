@@ -2,13 +2,20 @@ import pytest
 
 from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS
 
+WORKING_NAMES = """
+    kept score size copies row fingerprint host label node a bucket n_words count
+    doc found variant digest fold block bits key
+    content metadata draw weight odds
+    task cell serial file
+    term df postings entry toxic predicted
+"""
+
 
 @pytest.fixture
 def odd_documents(spark):
     """The odd rows, with further columns named like those that the jobs make and use."""
     rows = spark.createDataFrame(ODD_DOCUMENTS, DOCUMENTS).coalesce(2)
-    clashing = "kept score size copies row fingerprint host label node a bucket n_words count"
-    return rows.withColumns({name: rows["source"] for name in clashing.split()})
+    return rows.withColumns({name: rows["source"] for name in WORKING_NAMES.split()})
 
 
 @pytest.fixture

@@ -6,11 +6,12 @@ study of smoothing techniques for language modeling", 1998). A text belongs to t
 which it costs the fewest bits per character, unless even that is more than texts of the language
 cost, in which case it is rejected.
 
-Spark counts and smooths the n-grams of all training texts and keeps every one. A bounded head of
-the most frequent is broadcast as sorted arrays of hashes, and the others are looked up by a join.
+Spark counts and smooths the n-grams of all training texts and keeps every one. The most frequent,
+up to a number of bytes, are the head: sorted arrays of hashes, which are broadcast. Words that need
+anything else are put aside, and each block of texts fetches just the part of the tail that they need.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import NamedTuple
@@ -19,11 +20,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.llm.common import Words, join_group_figures, text_slices
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.llm.common import Words, ranges, text_slices
+from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
+from tallyhouse.sources.storage import write_parquet
 
 ORDER = 5
 UNDETERMINED = "und"
@@ -34,6 +38,16 @@ CALIBRATION_FOLDS = 10
 N_VARIANTS = CALIBRATION_FOLDS + 1
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Above that of any frequency. Every n-gram needs the empty context, so it is always in the head.
+_ROOT_LEVEL = 1024
+_FOUND = (
+    "found struct<lang_pred: string, score: double, rejected: boolean, "
+    "cross_entropy: double, runner_up_entropy: double>"
+)
+_PRICED = (
+    "variant int, has_letter boolean, n_chars double, bits array<double>, "
+    "put_aside string, block long, wanted array<long>"
+)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +55,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
     models = train_languages(documents.where(~held_out))
-    identified = identify_language(
-        documents.select("doc_id", held_out.alias("held_out"), "text"), models
-    )
-    return identified.select("doc.doc_id", "doc.held_out", "found.*")
+    rows = documents.select("doc_id", held_out.alias("held_out"), "text")
+    return identify_language(rows, models, keep=["doc_id", "held_out"]).select("doc.*", "found.*")
 
 
 class HashTable(NamedTuple):
@@ -53,6 +65,20 @@ class HashTable(NamedTuple):
     keys: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def empty(cls, width: int) -> "HashTable":
+        return cls(np.empty(0, np.uint64), np.empty((0, width), np.float32))
+
+    def extended(self, weights: pa.Table) -> "HashTable":
+        """This table with the ``key`` and ``weight`` of further rows."""
+        keys = np.r_[self.keys, weights["key"].to_numpy().view(np.uint64)]
+        added = pc.list_flatten(weights["weight"]).to_numpy().reshape(-1, self.values.shape[1])
+        ascending = np.argsort(keys, kind="stable")
+        return HashTable(keys[ascending], np.r_[self.values, added].take(ascending, axis=0))
+
+    def holds(self, wanted: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.keys, wanted, "right") > np.searchsorted(self.keys, wanted)
+
     def get(self, wanted: np.ndarray, default: float) -> np.ndarray:
         if not len(self.keys):
             return np.full((len(wanted), self.values.shape[1]), default)
@@ -74,37 +100,80 @@ class LanguageModel:
     typical_bits: float = 0.0
     max_bits: float = float(-np.log2(UNIFORM))
 
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """A column per variant, for rows of a character and its history backwards, zero-padded."""
+    def probabilities(self, grams: "Grams") -> np.ndarray:
+        """The chance of each n-gram's last character, in a column per variant."""
+        found = np.empty((len(grams), len(self.trained)))
+        probability = np.full((1, 1), UNIFORM)
+        for step in grams.orders:
+            backoff = self.backoffs.get(step.contexts, 1.0).take(step.context_of, axis=0)
+            probability = backoff * probability.take(step.shorter, axis=0)
+            probability += self.masses.get(step.keys, 0.0)
+            found[step.complete] = probability.take(step.complete_at, axis=0)
+        return found
+
+
+class _Order(NamedTuple):
+    """The sorted hashes of the suffixes of one length and of their contexts, and how they link."""
+
+    keys: np.ndarray
+    contexts: np.ndarray
+    context_of: np.ndarray
+    shorter: np.ndarray
+    # The n-grams that are no longer than this, and their places among the keys.
+    complete: np.ndarray
+    complete_at: np.ndarray
+
+
+class Grams:
+    """Rows of a character and its history backwards, zero-padded, prepared for all languages.
+
+    Many n-grams end alike, so each distinct suffix is looked up once.
+    """
+
+    def __init__(self, grams: np.ndarray):
         hashes, contexts = _gram_hashes(grams)
-        probability, shorter = np.full((1, 1), UNIFORM), np.zeros(len(grams), np.intp)
+        self.lengths, self.orders = np.count_nonzero(grams, axis=1), []
+        place = np.zeros(len(grams), np.intp)
         for order in range(ORDER):
-            # Many n-grams end alike, so each distinct suffix is worked out once.
-            suffixes, distinct = pd.factorize(hashes[order])
-            examples = np.empty(len(distinct), np.intp)
-            examples[suffixes] = np.arange(len(grams))
-            lower = probability.take(shorter[examples], axis=0)
-            longer = self.masses.get(distinct, 0.0)
-            longer += self.backoffs.get(contexts[order, examples], 1.0) * lower
-            probability = np.where(grams[examples, order, None] > 0, longer, lower)
-            shorter = suffixes
-        return probability.take(shorter, axis=0)
+            rows = np.flatnonzero(self.lengths > order)
+            keys, suffixes = np.unique(hashes[order, rows], return_inverse=True)
+            examples = np.empty(len(keys), np.intp)
+            examples[suffixes] = rows
+            distinct = np.unique(contexts[order, examples], return_inverse=True)
+            ends = self.lengths[rows] == order + 1
+            self.orders.append(_Order(keys, *distinct, place[examples], rows[ends], suffixes[ends]))
+            place[rows] = suffixes
+
+    def __len__(self) -> int:
+        return len(self.lengths)
+
+    def beyond(self, heads: list[LanguageModel]) -> tuple[np.ndarray, np.ndarray]:
+        """Which n-grams are in no head, and the keys of all that the heads lack for them."""
+        outside, wanted = np.zeros(len(self), bool), []
+        for step in self.orders:
+            absent, contexts = np.arange(len(step.keys)), step.contexts
+            for head in heads:
+                absent = absent[~head.masses.holds(step.keys[absent])]
+                contexts = contexts[~head.backoffs.holds(contexts)]
+            outside[step.complete] = np.isin(step.complete_at, absent, kind="table")
+            wanted += [step.keys[absent], contexts]
+        return outside, np.unique(np.concatenate(wanted)).view(np.int64)
 
 
 class LanguageModels(NamedTuple):
-    """The languages' heads by name, and the table of all ``weights`` if the heads lack any."""
+    """The languages' heads by name, and the table of the weights that they lack, if any."""
 
     heads: list[LanguageModel]
-    weights: DataFrame | None = None
+    tail: DataFrame | None = None
 
 
 def train_languages(
-    docs: DataFrame, head_size: int = 500_000, false_rejections: float = 0.001
+    docs: DataFrame, head_bytes: int = 32 << 20, false_rejections: float = 0.001
 ) -> LanguageModels:
     """Learn a model for every value of ``lang`` from the whole of all texts that have one.
 
-    Every n-gram is kept. At most ``head_size`` of them are broadcast, which changes the speed but
-    no result.
+    Every n-gram is kept. At most ``head_bytes`` of them, and one context for each language, are
+    broadcast at a time, which changes the speed but no result.
 
     To see what unseen texts cost, every text is scored by models that leave out its fold.
     A language's limit lies midway between the usual cost of its own texts and their cost in the
@@ -122,41 +191,21 @@ def train_languages(
         F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)).cast("int").alias("fold"),
         "text",
     )
-    weights = _smooth(labelled.mapInArrow(_count_grams, "lang string, gram string, n array<long>"))
-    variants = _collect_heads(weights, head_size)
-
-    # Rounding leaves few distinct costs, so the exact percentiles need little memory.
-    bits, rival_bits = F.round("found.cross_entropy", 2), F.round("found.runner_up_entropy", 2)
-    typical = F.median(bits)
-    midway = (typical + F.coalesce(F.median(rival_bits), 2 * typical)) / 2
-    limits = (
-        identify_language(labelled, variants, variant="fold")
-        .groupBy(F.col("doc.lang").alias("lang"), F.col("found.lang_pred").alias("lang_pred"))
-        .agg(
-            typical.alias("typical_bits"),
-            F.greatest(midway, F.percentile(bits, 1 - false_rejections) + 0.01).alias("max_bits"),
-        )
-    )
-    # One row for each language and each that it was taken for.
-    calibrated = {row.lang: row for row in limits.collect() if row.lang == row.lang_pred}
+    counts = labelled.mapInArrow(_count_grams, "lang string, gram string, n array<long>")
+    path = scratch_path(docs.sparkSession, "language-models")
+    with scratch_scope():
+        weights = write_parquet(_smooth(counts), path).rows
+        limits = _calibrate(labelled, _split(weights, N_VARIANTS, head_bytes), false_rejections)
 
     # From here on only the last variant is needed, which has seen all texts.
-    heads = []
-    for head in variants.heads:
-        tables = [HashTable(t.keys, t.values[:, -1:].copy()) for t in (head.masses, head.backoffs)]
-        model = LanguageModel(head.lang, *tables, head.trained[-1:])
-        if (row := calibrated.get(head.lang)) and row.max_bits is not None:
-            model = replace(model, typical_bits=row.typical_bits, max_bits=row.max_bits)
-        heads.append(model)
-    if variants.weights is None:
-        return LanguageModels(heads)
-    return LanguageModels(heads, weights.withColumn("weight", F.slice("weight", -1, 1)))
+    heads, tail = _split(weights.withColumn("weight", F.slice("weight", -1, 1)), 1, head_bytes)
+    return LanguageModels([replace(head, **limits.get(head.lang, {})) for head in heads], tail)
 
 
 def identify_language(
-    docs: DataFrame, models: LanguageModels, text: str = "text", variant: str | None = None
+    docs: DataFrame, models: LanguageModels, text: str = "text", keep: Sequence[str] = ("*",)
 ) -> DataFrame:
-    """Each row as the struct ``doc``, and in ``found`` its ``lang_pred`` with how sure that is.
+    """The columns to ``keep`` as the struct ``doc``, and in ``found`` the text's ``lang_pred``.
 
     ``cross_entropy`` and ``runner_up_entropy`` are the bits per character in the best language and
     the next; a tie goes to the language that sorts first. The text is ``rejected`` if it costs
@@ -164,40 +213,26 @@ def identify_language(
     another language comes close. A null text, a text without a letter, and any text when there are
     no models, is ``und`` with a score of 0; only the first two are rejected.
 
-    Texts are read whole. During calibration, the column ``variant`` picks each text's model.
+    Texts of any length are read whole. Each row gives one row, repeated rows get the same verdict,
+    and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models.heads)
     rows = docs.select(
-        F.struct("*").alias("doc"), (F.col(variant) if variant else F.lit(0)).alias("variant")
-    )
-    whole_text = F.col("doc")[text]
-    if models.weights is None:
-        rows = rows.withColumn("tail_bits", F.lit(None).cast("array<double>"))
-    else:
-        rows = rows.withColumn("digest", F.unhex(F.sha2(F.coalesce(whole_text, F.lit("")), 256)))
-        tails = _tail_bits(rows.select("digest", "variant", whole_text.alias("text")), models)
-        rows = join_group_figures(rows, tails, "digest", "copies")
-
-    def identify(batch: pa.Array, variants: pa.Array, tail_bits: pa.Array) -> pa.Array:
-        found = [
-            _identify(texts, shared.value, variants[run].to_numpy(), tail_bits[run])
-            for run, texts in text_slices(batch)
-        ]
-        return pa.concat_arrays(found)
-
-    verdict = F.arrow_udf(
-        identify,
-        "lang_pred string, score double, rejected boolean, "
-        "cross_entropy double, runner_up_entropy double",
+        F.struct(*keep).alias("doc"), F.col(text).alias("text"), F.lit(0).alias("variant")
     )
-    return rows.select("doc", verdict(whole_text, "variant", "tail_bits").alias("found"))
+    return _identify(rows, docs.sparkSession.sparkContext.broadcast(models.heads), models.tail)
+
+
+# ---------------------------------------------------------------------------------------------
+# Training
+# ---------------------------------------------------------------------------------------------
 
 
 def _smooth(counts: DataFrame) -> DataFrame:
-    """Smooth the counts of the longest n-grams into a stored model of every order.
+    """Smooth the counts of the longest n-grams into a model of every order.
 
     ``weight`` holds, for each variant, an n-gram's mass or, if the row ``is_context``, the share
-    that it leaves to shorter ones. ``level`` rises with the frequency in all languages together.
+    that it leaves to shorter ones. ``level`` rises with the frequency in all languages together,
+    and ``key`` is the hash of the characters.
     """
     gram, n, discount, total = F.col("gram"), F.col("n"), F.col("discount"), F.col("total")
     variants = range(N_VARIANTS)
@@ -260,86 +295,75 @@ def _smooth(counts: DataFrame) -> DataFrame:
         ),
     )
     frequency = F.sum("frequency").over(Window.partitionBy("is_context", "gram"))
-    return materialize(
+    level = F.when(gram == "", _ROOT_LEVEL).otherwise(F.floor(16 * F.log2(frequency)))
+    return (
         contexts.select("lang", F.inline(F.concat(F.array(backoff), masses)))
-        .withColumn("level", F.floor(16 * F.log2(frequency)))
-        .drop("frequency")
-    ).rows
+        .withColumn("weight", F.col("weight").cast("array<float>"))
+        .withColumn("level", level)
+        .withColumn("key", F.arrow_udf(_keys, "long")(gram))
+        .drop("frequency", "gram")
+    )
 
 
-def _collect_heads(weights: DataFrame, head_size: int) -> LanguageModels:
-    """Bring as many whole levels to the driver as hold no more than ``head_size`` n-grams.
+def _split(weights: DataFrame, n_variants: int, head_bytes: int) -> LanguageModels:
+    """Make heads of as many whole levels as fit into ``head_bytes``; the rest is the tail.
 
     Suffixes and contexts are at least as frequent as their n-gram. So if an n-gram is in any
     language's head, the heads hold all that its probability depends on, in every language.
     """
-    # There are at most 1,024 levels.
-    sizes = weights.where(~F.col("is_context")).groupBy("level").count()
-    levels = sorted(sizes.collect(), reverse=True)
-    totals = accumulate(count for _, count in levels)
-    tail_level = next((level for (level, _), n in zip(levels, totals) if n > head_size), -1)
-    table = weights.where(F.col("level") > tail_level).toArrow()
-
-    tables = {}
-    groups = table.select(["lang", "is_context"]).to_pandas().groupby(["lang", "is_context"])
-    for group, rows in groups.indices.items():
-        backwards = pc.utf8_reverse(table["gram"].take(rows)).to_numpy().astype(f"U{ORDER}")
-        keys = _longest_hashes(backwards.view(np.uint32).reshape(-1, ORDER))
-        ascending = np.argsort(keys)
-        values = pc.list_flatten(table["weight"].take(rows[ascending])).to_numpy()
-        tables[group] = HashTable(keys[ascending], values.reshape(-1, N_VARIANTS))
-    empty = HashTable(np.empty(0, np.uint64), np.empty((0, N_VARIANTS)))
-    heads = []
-    # Each language has one empty context, which backs off entirely in a variant that saw nothing.
-    roots = weights.where(F.col("gram") == "").select("lang", "weight")
-    for lang, left_over in sorted(roots.collect()):
-        masses, backoffs = tables.get((lang, False), empty), tables.get((lang, True), empty)
-        heads.append(LanguageModel(lang, masses, backoffs, np.array(left_over) < 1))
-    return LanguageModels(heads, weights if tail_level >= 0 else None)
-
-
-def _tail_bits(texts: DataFrame, models: LanguageModels) -> DataFrame:
-    """For each ``digest``, what the n-grams that no head holds cost the text in each language."""
-    shared = texts.sparkSession.sparkContext.broadcast([head.masses.keys for head in models.heads])
-
-    def outside_heads(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_tail_grams(run, shared.value) for _, run in text_slices(batch)])
-
-    tail_grams = F.arrow_udf(outside_heads, "array<struct<longest: string, n: long>>")
-    tails = materialize(
-        texts.select("digest", "variant", tail_grams("text").alias("grams"))
-        .groupBy("digest", "variant")
-        .agg(F.first("grams").alias("grams"), F.count("*").alias("copies"))
-    ).rows
-    uses = tails.select("digest", "variant", F.inline("grams"))
-
-    # The recursion of ``LanguageModel.probabilities``, once for each distinct n-gram.
-    order, is_context = F.col("order"), F.col("is_context")
-    weight = F.col("weight")[F.col("variant")]
-    probability = F.lit(UNIFORM)
-    for step in range(1, ORDER + 1):
-        mass = F.max(F.when((order == step) & ~is_context, weight))
-        backoff = F.max(F.when((order == step) & is_context, weight))
-        probability = F.coalesce(mass, F.lit(0.0)) + F.coalesce(backoff, F.lit(1.0)) * probability
-    costs = (
-        uses.select("variant", "longest")
-        .distinct()
-        .withColumn("order", F.explode(F.sequence(F.lit(1), F.length("longest"))))
-        .withColumn("is_context", F.explode(F.lit([False, True])))
-        .withColumn("gram", F.left(F.right("longest", order), order - is_context.cast("int")))
-        .join(models.weights.hint("merge"), ["is_context", "gram"])
-        .groupBy("variant", "longest", "lang")
-        .agg((-F.log2(probability)).alias("bits"))
-        .groupBy("variant", "longest")
-        .agg(F.sort_array(F.collect_list(F.struct("lang", "bits")))["bits"].alias("bits"))
+    # There are at most 1,025 levels.
+    levels = sorted(weights.groupBy("level").count().collect(), reverse=True)
+    sizes = accumulate(count * (8 + 4 * n_variants) for _, count in levels)
+    too_large = (level for (level, _), size in zip(levels, sizes) if size > head_bytes)
+    tail_level = min(next(too_large, -1), _ROOT_LEVEL - 1)
+    empty = HashTable.empty(n_variants)
+
+    def sort_into_arrays(rows: pa.Table) -> pa.Table:
+        keys, values = empty.extended(rows)
+        group = rows.select(["lang", "is_context"])[:1].to_pydict()
+        return pa.table(group | {"keys": [keys.tobytes()], "values": [values.tobytes()]})
+
+    arrays = (
+        weights.where(F.col("level") > tail_level)
+        .groupBy("lang", "is_context")
+        .applyInArrow(sort_into_arrays, "lang string, is_context boolean, keys binary, values binary")
     )
-    sums = [F.sum(F.col("n") * F.col("bits")[place]) for place in range(len(models.heads))]
-    per_text = (
-        uses.join(costs, ["variant", "longest"])
-        .groupBy("digest")
-        .agg(F.array(*sums).alias("tail_bits"))
+    tables = {
+        (lang, is_context): HashTable(
+            np.frombuffer(keys, np.uint64), np.frombuffer(values, np.float32).reshape(-1, n_variants)
+        )
+        for lang, is_context, keys, values in arrays.collect()
+    }
+    heads = []
+    for lang in sorted({lang for lang, _ in tables}):
+        # The empty context comes first, and backs off entirely in a variant that saw nothing.
+        backoffs = tables[lang, True]
+        trained = backoffs.values[0] < 1
+        heads.append(LanguageModel(lang, tables.get((lang, False), empty), backoffs, trained))
+    tail = weights.where(F.col("level") <= tail_level).drop("level")
+    return LanguageModels(heads, tail if tail_level >= 0 else None)
+
+
+def _calibrate(
+    labelled: DataFrame, variants: LanguageModels, false_rejections: float
+) -> dict[str, dict[str, float]]:
+    """Each language's ``typical_bits`` and ``max_bits``, from scoring every text out of fold."""
+    shared = labelled.sparkSession.sparkContext.broadcast(variants.heads)
+    rows = labelled.select(F.struct("lang").alias("doc"), "text", F.col("fold").alias("variant"))
+    # Rounding leaves few distinct costs, so the exact percentiles need little memory.
+    bits, rival_bits = F.round("found.cross_entropy", 2), F.round("found.runner_up_entropy", 2)
+    typical = F.median(bits)
+    midway = (typical + F.coalesce(F.median(rival_bits), 2 * typical)) / 2
+    limits = (
+        _identify(rows, shared, variants.tail)
+        .where(F.col("doc.lang") == F.col("found.lang_pred"))
+        .where(bits.isNotNull())
+        .groupBy("doc.lang")
+        .agg(typical, F.greatest(midway, F.percentile(bits, 1 - false_rejections) + 0.01))
+        .collect()
     )
-    return tails.select("digest", "copies").join(per_text, "digest", "left")
+    shared.destroy()
+    return {lang: {"typical_bits": usual, "max_bits": most} for lang, usual, most in limits}
 
 
 def _gram_hashes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -358,12 +382,9 @@ def _longest_hashes(grams: np.ndarray) -> np.ndarray:
     return hashes[np.count_nonzero(grams, axis=1) - 1, np.arange(len(grams))]
 
 
-def _in_heads(grams: np.ndarray, keys: list[np.ndarray]) -> np.ndarray:
-    """Whether each n-gram is among the sorted keys of any language."""
-    hashes, held = _longest_hashes(grams), np.zeros(len(grams), bool)
-    for known in filter(len, keys):
-        held |= known.take(np.searchsorted(known, hashes), mode="clip") == hashes
-    return held
+def _keys(grams: pa.Array) -> pa.Array:
+    backwards = pc.utf8_reverse(grams).to_numpy(zero_copy_only=False).astype(f"U{ORDER}")
+    return pa.array(_longest_hashes(backwards.view(np.uint32).reshape(-1, ORDER)).view(np.int64))
 
 
 def _spell_out(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -414,50 +435,122 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _tail_grams(texts: pa.Array, keys: list[np.ndarray]) -> pa.Array:
-    """For each text, its longest n-grams that no head holds, and how often it has each."""
-    words = Words.split(texts)
-    grams, gram_ids, owners = _spell_out(words.spellings)
-    in_tail = ~_in_heads(grams, keys)[gram_ids]
-    uses = (
-        pd.DataFrame({"row": words.rows, "word": words.ids})
-        .merge(pd.DataFrame({"word": owners[in_tail], "gram": gram_ids[in_tail]}), on="word")
-        .groupby(["row", "gram"], as_index=False)
-        .size()
-    )
-    backwards = grams[uses["gram"].to_numpy()].view(f"U{ORDER}").ravel().tolist()
-    entries = pa.StructArray.from_arrays(
-        [pc.utf8_reverse(pa.array(backwards, pa.string())), pa.array(uses["size"], pa.int64())],
-        ["longest", "n"],
+# ---------------------------------------------------------------------------------------------
+# Scoring
+# ---------------------------------------------------------------------------------------------
+
+
+def _identify(rows: DataFrame, heads: Broadcast, tail: DataFrame | None) -> DataFrame:
+    """Turn ``doc``, ``text`` and the ``variant`` to score it with into ``doc`` and ``found``."""
+
+    def with_doc(columns: str) -> StructType:
+        return StructType([rows.schema["doc"], *StructType.fromDDL(columns)])
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for run, texts in text_slices(batch["text"]):
+                variants, block = batch["variant"][run], block + 1
+                priced, wanted = _price(texts, heads.value, variants.to_numpy(), has_tail)
+                # A block's first row asks for what all of its rows need.
+                on_first_row = np.r_[0, np.full(len(texts), len(wanted))]
+                yield pa.record_batch(
+                    {
+                        "doc": batch["doc"][run],
+                        "variant": variants,
+                        **priced,
+                        "block": np.full(len(texts), block),
+                        "wanted": pa.ListArray.from_arrays(on_first_row, wanted),
+                    }
+                )
+
+    def judge_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_judge(priced, heads.value) for priced in price(batches))
+
+    def judge_with_tail(block: pa.Table, fetched: pa.Table) -> pa.Table:
+        models = [_extended(head, fetched) for head in heads.value]
+        judged = []
+        for priced in block.combine_chunks().to_batches():
+            words = priced["put_aside"].cast(pa.string())
+            rest, _ = _price(words, models, priced["variant"].to_numpy(), has_tail=False)
+            judged.append(_judge(priced, models, rest["bits"].flatten().to_numpy()))
+        return pa.Table.from_batches(judged)
+
+    if not (has_tail := tail is not None):
+        return rows.mapInArrow(judge_at_once, with_doc(_FOUND))
+    # A block is a few megabytes of text and asks for each key once, and no key of the tail is
+    # frequent, so neither join has a hot key.
+    stored = materialize(rows.mapInArrow(price, with_doc(_PRICED))).rows
+    asked = stored.select(F.col("block").alias("asker"), F.explode("wanted").alias("key"))
+    answers = asked.join(tail.hint("shuffle_hash"), "key").groupBy("asker")
+    blocks = stored.drop("wanted").groupBy("block")
+    return blocks.cogroup(answers).applyInArrow(judge_with_tail, with_doc(_FOUND))
+
+
+def _extended(head: LanguageModel, fetched: pa.Table) -> LanguageModel:
+    own = fetched.filter(pc.equal(fetched["lang"], head.lang))
+    masses, backoffs = own.filter(pc.invert(own["is_context"])), own.filter(own["is_context"])
+    return replace(
+        head, masses=head.masses.extended(masses), backoffs=head.backoffs.extended(backoffs)
     )
-    offsets = np.searchsorted(uses["row"], np.arange(len(texts) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, entries)
 
 
-def _identify(
-    texts: pa.Array, models: list[LanguageModel], variants: np.ndarray, tail_bits: pa.Array
-) -> pa.Array:
+def _price(
+    texts: pa.Array, models: list[LanguageModel], variants: np.ndarray, has_tail: bool
+) -> tuple[dict[str, pa.Array], np.ndarray]:
+    """The ``bits`` that each text costs in each language, and the keys wanted from the tail.
+
+    If the models have a tail, words that may depend on it are ``put_aside`` and cost nothing yet.
+    """
     words = Words.split(texts)
-    grams, gram_ids, owners = _spell_out(words.spellings)
-    n_chars = np.maximum(words.total(np.bincount(owners, minlength=len(words.spellings))), 1)
-    has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+    n_spellings = len(words.spellings)
+    spelt, gram_ids, owners = _spell_out(words.spellings)
+    grams = Grams(spelt)
+    later, wanted = np.zeros(len(words.ids), bool), np.empty(0, np.int64)
+    if has_tail:
+        outside, wanted = grams.beyond(models)
+        later = (np.bincount(owners[outside[gram_ids]], minlength=n_spellings) > 0)[words.ids]
+
+    # Each spelling is priced once for each variant that it is read with.
+    lengths = np.bincount(owners, minlength=n_spellings)
+    rows, ids = words.rows[~later], words.ids[~later].astype(np.int64)
+    reading_of_word, readings = pd.factorize(ids * N_VARIANTS + variants[rows])
+    spelling, variant = np.divmod(readings, N_VARIANTS)
+    sizes = lengths[spelling]
+    reading_of_gram = np.repeat(np.arange(len(readings)), sizes)
+    read_grams = gram_ids[ranges((np.cumsum(lengths) - lengths)[spelling], sizes)]
+    read_variants = np.repeat(variant, sizes)
+    costs = np.zeros((len(texts), len(models)))
+    for column, model in enumerate(models):
+        bits = -np.log2(model.probabilities(grams))
+        of_gram = bits.take(read_grams * bits.shape[1] + read_variants)
+        of_reading = np.bincount(reading_of_gram, of_gram, len(readings))
+        costs[:, column] = np.bincount(rows, of_reading[reading_of_word], len(texts))
+
+    bounds = np.arange(len(texts) + 1)
+    put_aside = pa.ListArray.from_arrays(
+        np.searchsorted(words.rows[later], bounds), words.spellings.take(words.ids[later])
+    )
+    priced = {
+        "has_letter": pc.match_substring_regex(texts, r"\pL"),
+        "n_chars": pa.array(np.maximum(words.total(lengths), 1)),
+        "bits": pa.ListArray.from_arrays(bounds * len(models), costs.ravel()),
+        "put_aside": pc.binary_join(put_aside, " "),
+    }
+    return priced, wanted
 
-    costs, in_tail = np.zeros((len(texts), len(models))), np.zeros(len(grams), bool)
-    if tail_bits.null_count < len(texts):
-        has_tail = tail_bits.is_valid().to_numpy(zero_copy_only=False)
-        costs[has_tail] = tail_bits.flatten().to_numpy().reshape(-1, len(models))
-        in_tail = ~_in_heads(grams, [model.masses.keys for model in models])
 
+def _judge(
+    priced: pa.RecordBatch, models: list[LanguageModel], further_bits: np.ndarray | float = 0.0
+) -> pa.RecordBatch:
+    """Choose each text's cheapest language, and hold its cost against that language's limit."""
+    has_letter, n_chars, variants = (
+        priced[name].to_numpy(zero_copy_only=False) for name in ("has_letter", "n_chars", "variant")
+    )
+    costs = (priced["bits"].flatten().to_numpy() + further_bits).reshape(len(priced), len(models))
     # Two columns of infinite cost stand in for a best and a second language where there is none.
-    entropies = np.full((len(texts), len(models) + 2), np.inf)
+    entropies = np.full((len(priced), len(models) + 2), np.inf)
     for column, model in enumerate(models):
-        bits = -np.log2(model.probabilities(grams).T, order="C")
-        bits[:, in_tail] = 0
-        of_spelling = np.zeros((len(bits), len(words.spellings)))
-        for v in np.unique(variants):
-            of_spelling[v] = np.bincount(owners, bits[v][gram_ids], len(words.spellings))
-        of_word = of_spelling[variants[words.rows], words.ids]
-        costs[:, column] += np.bincount(words.rows, of_word, len(texts))
         scored = has_letter & model.trained[variants]
         entropies[scored, column] = (costs[:, column] / n_chars)[scored]
     lowest, runner_up = np.sort(entropies, axis=1)[:, :2].T
@@ -470,8 +563,8 @@ def _identify(
     # Characters are far from independent, so the evidence grows only as the root of the length.
     behind = (entropies[found] - lowest[found, None]) * np.sqrt(n_chars[found, None])
 
-    names = np.full(len(texts), UNDETERMINED, object)
-    score, rejected = np.zeros(len(texts)), ~has_letter
+    names = np.full(len(priced), UNDETERMINED, object)
+    score, rejected = np.zeros(len(priced)), ~has_letter
     names[found] = np.array([model.lang for model in models], object)[best]
     score[found] = fit / np.exp2(-behind).sum(axis=1)
     rejected[found] = lowest[found] > limit
@@ -482,4 +575,5 @@ def _identify(
         "cross_entropy": pa.array(lowest, mask=~found),
         "runner_up_entropy": pa.array(runner_up, mask=np.isinf(runner_up)),
     }
-    return pa.record_batch(columns).to_struct_array()
+    verdicts = pa.record_batch(columns).to_struct_array()
+    return pa.record_batch({"doc": priced["doc"], "found": verdicts})

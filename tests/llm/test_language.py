@@ -59,15 +59,18 @@ def test_entropy_equals_the_textbook_recursion(spark, models, training_rows):
     assert entropies == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("head_size", [0, 400])
-def test_results_do_not_depend_on_the_size_of_the_head(spark, models, training_rows, head_size):
+@pytest.mark.parametrize("head_bytes", [0, 20_000])
+def test_results_do_not_depend_on_the_size_of_the_head(spark, models, training_rows, head_bytes):
     rows = spark.createDataFrame(training_rows, "text string, lang string").coalesce(2)
-    split = train_languages(rows, head_size)
+    split = train_languages(rows, head_bytes)
     # Made-up texts with seen, unseen and no n-grams, one of them twice.
     texts = [*(prose(902, 30, lang) for lang in SYLLABLES), "kaxq 日本", "kaxq 日本", "12", None]
     expected = [pytest.approx(tuple(found)) for found in identify(spark, models, texts)]
     assert [tuple(found) for found in identify(spark, split, texts)] == expected
-    assert sum(len(head.masses.keys) for head in split.heads) <= head_size
+    tables = [table for head in split.heads for table in (head.masses, head.backoffs)]
+    empty_contexts = 12 * len(split.heads)
+    assert sum(t.keys.nbytes + t.values.nbytes for t in tables) <= head_bytes + empty_contexts
+    assert models.tail is None and split.tail.where(F.col("key") == 0).isEmpty()
     assert [head.max_bits for head in split.heads] == [head.max_bits for head in models.heads]
 
 
@@ -99,12 +102,15 @@ def test_a_model_is_a_distribution_and_ties_go_to_the_first_name(spark):
     assert len(model.masses.keys) == len(seen)
     grams = np.tile([0, *map(ord, "rak^")], (int(1 / UNIFORM), 1)).astype(np.uint32)
     grams[:, 0] = np.arange(1, len(grams) + 1)
-    assert model.probabilities(grams).sum() == pytest.approx(1)
+    assert model.probabilities(language.Grams(grams)).sum() == pytest.approx(1)
     assert identify(spark, train_languages(rows), [prose(2)])[0].lang_pred == "a"
 
 
-def test_odd_rows_get_a_learned_language_unless_they_have_no_letter(spark, odd_documents):
-    found = identify_language(odd_documents, train_languages(odd_documents))
+@pytest.mark.parametrize("head_bytes", [1000, 1 << 20])
+def test_odd_rows_get_a_learned_language_unless_they_have_no_letter(odd_documents, head_bytes):
+    models = train_languages(odd_documents, head_bytes)
+    assert identify_language(odd_documents.limit(0), models).collect() == []
+    found = identify_language(odd_documents, models)
     rows = found.select("doc.doc_id", "found").collect()
     assert len(rows) == len(ODD_DOCUMENTS)
     for doc_id, verdict in rows:

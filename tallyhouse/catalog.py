@@ -11,12 +11,12 @@ from tallyhouse.listing import objects
 from tallyhouse.models import forecasts, spending
 from tallyhouse.pensions import audits as pension_audits
 from tallyhouse.pensions import contributions, performance, returns, revisions, workbooks
-from tallyhouse.plans import exports, ledger_job, merges, pension_job
+from tallyhouse.plans import exports, ledger_job, merges, nightly_job, pension_job
 from tallyhouse.streaming import queries as streams
 from tallyhouse.wealth import holdings
 
 _MODULES = [
-    *(ledger_job, pension_job, merges, exports),
+    *(ledger_job, pension_job, nightly_job, merges, exports),
     *(uploads, ledger_audits, categories, balances, cards, activity, transfers),
     *(workbooks, pension_audits, revisions, contributions, performance, returns),
     *(objects, holdings, streams, spending, forecasts),

@@ -78,6 +78,11 @@ def _snapshots(parser: ArgumentParser) -> None:
     parser.add_argument("--snapshots", required=True, help="Parquet table of valuation copies")
 
 
+def _copies(parser: ArgumentParser) -> None:
+    _snapshots(parser)
+    parser.add_argument("--cashflows", required=True, help="Parquet table of cashflow copies")
+
+
 def _platforms(parser: ArgumentParser) -> None:
     either = parser.add_mutually_exclusive_group()
     either.add_argument("--platform", action="append", help="a pension platform; may be repeated")
@@ -115,9 +120,9 @@ def _parser() -> ArgumentParser:
     command(commands.upsert_balances, _lake, _lines, _rules)
     command(commands.pensions, _lake, _workbooks, _platforms, _stamp)
     command(commands.valuation_history, _lake, _snapshots, _platforms)
+    command(commands.nightly, _lake, _lines, _copies, _platforms, _rules, _stamp, _strict, _output)
 
-    copies = command(commands.pension_copies, _lake, _snapshots, _platforms, _stamp, _strict)
-    copies.add_argument("--cashflows", required=True, help="Parquet table of cashflow copies")
+    copies = command(commands.pension_copies, _lake, _copies, _platforms, _stamp, _strict)
     copies.add_argument("--backfill", action="store_true", help="stage every past run")
 
     dashboard = command(commands.dashboard, _lake, _platforms, _output)

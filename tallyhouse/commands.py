@@ -12,7 +12,7 @@ from tallyhouse.ledger import balances
 from tallyhouse.ledger.transactions import cleanse
 from tallyhouse.pensions import performance
 from tallyhouse.pensions.cleansing import named_pension_platforms
-from tallyhouse.plans import exports, ledger_job, pension_job
+from tallyhouse.plans import exports, ledger_job, nightly_job, pension_job
 from tallyhouse.plans.ledger_job import DAILY_BALANCES, TRANSACTIONS, LedgerJob
 from tallyhouse.plans.merges import BalanceBook, StatementBook, ValuationHistory
 from tallyhouse.plans.pension_job import CLEANSED_DATASETS, PERFORMANCE, PensionJob
@@ -43,7 +43,7 @@ def ledger(spark: SparkSession, args: Namespace) -> None:
     """Run the bank job over the statement files in the raw folder, landing any new ones first."""
     by_currency = args.by_currency
     if by_currency is None:
-        last = next(LedgerJob(_lake(spark, args)).cleansed.newest_first(), None)
+        last = next(LedgerJob(_lake(spark, args)).cleansed.versions(TRANSACTIONS), None)
         by_currency = bool(args.statements or last and last.notes.get("by_currency"))
     ledger_job.refresh(
         spark,
@@ -61,7 +61,7 @@ def ledger_lines(spark: SparkSession, args: Namespace) -> None:
     """Cleanse and stage a table of statement lines that are already loaded."""
     job = LedgerJob(_lake(spark, args), _rules(spark, args))
     cleansed = job.cleanse_lines(spark.read.parquet(args.lines), args.stamp, args.strict)
-    job.stage_balances(cleansed.stamp)
+    job.stage_balances(cleansed.stamp, cleansed)
 
 
 def repair_ledger(spark: SparkSession, args: Namespace) -> None:
@@ -108,7 +108,26 @@ def pension_copies(spark: SparkSession, args: Namespace) -> None:
     if args.backfill:
         job.backfill(*copies, args.stamp)
     else:
-        job.stage_performance(job.cleanse_copies(*copies, args.stamp, args.strict).stamp)
+        cleansed = job.cleanse_copies(*copies, args.stamp, args.strict)
+        job.stage_performance(cleansed.stamp, cleansed)
+
+
+def nightly(spark: SparkSession, args: Namespace) -> None:
+    """Run the bank and pension jobs under one stamp, and reconcile all that is then published."""
+    platforms = _platforms(spark, args)
+    nightly_job.refresh(
+        spark,
+        args.root,
+        args.environment,
+        args.stamp,
+        lines=spark.read.parquet(args.lines),
+        snapshots=spark.read.parquet(args.snapshots),
+        cashflows=spark.read.parquet(args.cashflows),
+        platforms=platforms,
+        rules=_rules(spark, args),
+        strict=args.strict,
+    )
+    _deliver(nightly_job.control_totals(_lake(spark, args), platforms), args)
 
 
 def valuation_history(spark: SparkSession, args: Namespace) -> None:

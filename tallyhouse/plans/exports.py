@@ -68,10 +68,9 @@ def publish_cleansed_sheets(cleansed: Version, exports: Layer, stamp: str | None
     with exports.publish(stamp) as version:
         for dataset in CLEANSED_DATASETS.values():
             schema, records = export_cleansed_sheet(cleansed.read(dataset), version.path(dataset))
-            version.schemas[dataset] = schema.jsonValue()
-            version.metrics[dataset] = {"rows": records}
+            version.register(dataset, schema, rows=records)
             log.info("exported %d records of %s to %s", records, dataset, version.path(dataset))
-        version.notes["source_version"] = cleansed.stamp
+        version.notes.update(cleansed.as_source())
     return version
 
 

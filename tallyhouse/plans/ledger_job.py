@@ -130,19 +130,19 @@ class LedgerJob:
         _log_audits(version)
         return version
 
-    def stage_balances(self, stamp: str | None = None) -> Version:
-        """Stage the daily balances of the latest cleansed version; fails if there is none."""
-        source = self.cleansed.latest(TRANSACTIONS)
+    def stage_balances(self, stamp: str | None = None, source: Version | None = None) -> Version:
+        """Stage the daily balances of a cleansed version; without a ``source``, of the latest."""
+        source = source or self.cleansed.latest(TRANSACTIONS)
         cleansed, order = source.read(TRANSACTIONS), source.notes.get("source_order", LINE_ORDER)
         daily = balances.daily_balances(cleansed, order, transactions.ledger_key(cleansed))
         return self.publish_balances(
             daily.withColumnRenamed("ledger_currency", "currency"),
             stamp,
-            source_version=source.stamp,
             rows_in=source.metrics[TRANSACTIONS]["rows"],
+            **source.as_source(),
         )
 
-    def stage_repaired(self, cleansed: DataFrame, stamp: str | None = None) -> Version:
+    def stage_repaired(self, cleansed: DataFrame, stamp: str | None = None, **notes) -> Version:
         """Publish loaded transactions with their gaps filled, as a dataset of its own."""
         with scratch_scope(), self.staging.publish(stamp) as version:
             written = version.write(
@@ -151,6 +151,7 @@ class LedgerJob:
                 amounts_filled=F.count_if(F.col("amount_source") == "derived"),
                 balances_filled=F.count_if(F.col("balance_source").isin("forward", "backward")),
             )
+            version.notes.update(notes)
         log.info("staged the repaired ledger as version %s: %s", version.stamp, written.metrics)
         return version
 
@@ -215,8 +216,11 @@ def refresh(
     log.info("bank job run %s in %s", stamp, environment)
     if new_uploads is not None:
         job.land(new_uploads)
-    cleansed = job.cleansed.find(stamp) or job.cleanse_files(stamp, by_currency, booking_order)
-    return LedgerRun(cleansed, job.staging.find(stamp) or job.stage_balances(stamp))
+    cleansed = job.cleansed.find(TRANSACTIONS, stamp)
+    if not cleansed or REFUSED_FILES not in cleansed:
+        cleansed = job.cleanse_files(stamp, by_currency, booking_order)
+    staged = job.staging.find_built_from(DAILY_BALANCES, cleansed)
+    return LedgerRun(cleansed, staged or job.stage_balances(stamp, cleansed))
 
 
 # ---------------------------------------------------------------------------------------------

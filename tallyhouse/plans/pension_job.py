@@ -63,13 +63,14 @@ class PensionJob:
         self.cleansed = lake.layer(DOMAIN, "cleansed")
         self.staging = lake.layer(DOMAIN, "staging")
 
-    def cleanse_workbooks(self, stamp: str | None = None) -> Version:
-        """Cleanse the latest landed sheets, listing the workbooks that fail with their reasons."""
-        landed = read_latest_sides(self.raw, RAW_DATASETS)
+    def cleanse_workbooks(self, stamp: str | None = None, source: Version | None = None) -> Version:
+        """Cleanse landed sheets, by default the latest, listing failed workbooks with reasons."""
+        landed = read_sides(self.raw, RAW_DATASETS, source)
         with scratch_scope(), self.cleansed.publish(stamp) as version:
             books = workbooks.screen(landed, self.allowed)
             failed = version.write(FAILED_WORKBOOKS, books.failures)
             _write_cleansed(version, books.cleansed)
+            version.notes.update(source.as_source() if source else {})
         if failed.count:
             log.warning("%d sheets failed; see %s", failed.count, failed.path)
         return version
@@ -106,11 +107,16 @@ class PensionJob:
 
     def latest_cleansed(self) -> DataFrame:
         """The latest cleansed version of each side, stacked; fails if either has none."""
-        return read_latest_sides(self.cleansed, CLEANSED_DATASETS)
+        return read_sides(self.cleansed, CLEANSED_DATASETS)
 
-    def stage_performance(self, stamp: str | None = None) -> StagingOutcome:
-        """Stage performance, one output per platform slug. Without a full pot, write nothing."""
-        cleansed = self.latest_cleansed()
+    def stage_performance(
+        self, stamp: str | None = None, source: Version | None = None
+    ) -> StagingOutcome:
+        """Stage performance, one output per platform slug. Without a full pot, write nothing.
+
+        ``source`` is the cleansed version to stage; by default, each side's latest.
+        """
+        cleansed = read_sides(self.cleansed, CLEANSED_DATASETS, source)
         is_skipped = F.col("status") != audits.BOTH_SIDES
         with scratch_scope():
             coverage = materialize(audits.coverage(cleansed), staged=F.count_if(~is_skipped))
@@ -128,14 +134,15 @@ class PensionJob:
                 version.write(SKIPPED_POTS, coverage.rows.where(is_skipped))
                 rows = with_slug_folder(performance(cleansed))
                 written = version.write(PERFORMANCE, rows, partition_by=["slug_folder"])
+                version.notes.update(source.as_source() if source else {})
         log.info("staged %d rows of %d pots as version %s", written.count, staged, version.stamp)
         return StagingOutcome(version, version.read(SKIPPED_POTS))
 
     def _index(self, staged_pots: DataFrame, stamp: str) -> DataFrame:
         """The newest version of every pot ever staged, carried on from the run before."""
         pots = staged_pots.select(*POT, F.lit(stamp).alias("version"))
-        for earlier in self.staging.newest_first():
-            if earlier.stamp < stamp and POT_VERSIONS in earlier:
+        for earlier in self.staging.versions(POT_VERSIONS):
+            if earlier.stamp < stamp:
                 return _newest_by_pot(pots.union(earlier.read(POT_VERSIONS)))
         return pots
 
@@ -145,7 +152,7 @@ class PensionJob:
         So a pot that the last run skipped still shows its earlier series. A platform without any
         staged data is warned of, and only the folders of the allowed platforms are read.
         """
-        newest = next((each for each in self.staging.newest_first() if POT_VERSIONS in each), None)
+        newest = next(self.staging.versions(POT_VERSIONS), None)
         found = newest.metrics[POT_VERSIONS] if newest else {"platform": []}
         unstaged = self.allowed.where(~F.col("platform").isin(found["platform"]))
         for row in unstaged.toLocalIterator():
@@ -153,7 +160,8 @@ class PensionJob:
         if newest is None:
             return empty_table(self.spark, PERFORMANCE_SCHEMA)
 
-        rows = self.staging.read_history(PERFORMANCE, map(self.staging.find, found["version"]))
+        in_force = [self.staging.find(PERFORMANCE, stamp) for stamp in found["version"]]
+        rows = self.staging.read_history(PERFORMANCE, in_force)
         wanted = with_slug_folder(self.allowed).drop("platform_slug")
         rows = rows.join(wanted, wanted.columns, "semi").select(rows.columns)
         if len(found["version"]) > 1:
@@ -212,11 +220,12 @@ def _newest_by_pot(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*POT).agg(F.max("version").alias("version"))
 
 
-def read_latest_sides(layer: Layer, datasets: Mapping[str, str]) -> DataFrame:
-    """Stack the latest version of each side's dataset; the two are resolved independently."""
-    return cleansing.stack_sides(
-        layer.read_latest(datasets[SNAPSHOT]), layer.read_latest(datasets[CASHFLOW])
-    )
+def read_sides(
+    layer: Layer, datasets: Mapping[str, str], version: Version | None = None
+) -> DataFrame:
+    """Stack both sides' datasets. Without a ``version``, each side's latest is taken."""
+    read = version.read if version else layer.read_latest
+    return cleansing.stack_sides(read(datasets[SNAPSHOT]), read(datasets[CASHFLOW]))
 
 
 def land_workbooks(lake: Lake, worksheet_rows: DataFrame, stamp: str | None = None) -> Version:
@@ -253,11 +262,12 @@ def refresh(
     job = PensionJob(lake, platforms)
     stamp = stamp or fresh_stamp(job.raw, job.cleansed, job.staging)
     log.info("pension job run %s in %s", stamp, environment)
-    raw = job.raw.find(stamp) or land_workbooks(lake, worksheet_rows, stamp)
-    cleansed = job.cleansed.find(stamp) or job.cleanse_workbooks(stamp)
-    if staged := job.staging.find(stamp):
+    raw = job.raw.find(RAW_DATASETS[SNAPSHOT], stamp) or land_workbooks(lake, worksheet_rows, stamp)
+    cleansed = job.cleansed.find_built_from(CLEANSED_DATASETS[SNAPSHOT], raw)
+    cleansed = cleansed or job.cleanse_workbooks(stamp, raw)
+    if staged := job.staging.find_built_from(PERFORMANCE, cleansed):
         return PensionRun(raw, cleansed, StagingOutcome(staged, staged.read(SKIPPED_POTS)))
-    return PensionRun(raw, cleansed, job.stage_performance(stamp))
+    return PensionRun(raw, cleansed, job.stage_performance(stamp, cleansed))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -279,7 +289,7 @@ def run_worksheet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the two sheets as landed in the raw layer."""
     rows = spark.read.parquet(f"{data_dir}/worksheet_rows.parquet")
     version = land_workbooks(Lake(spark, scratch_path(spark, "lake")), rows)
-    cells = workbooks.cells(read_latest_sides(version.layer, RAW_DATASETS))
+    cells = workbooks.cells(read_sides(version.layer, RAW_DATASETS, version))
     datasets = {sheet: RAW_DATASETS[side] for side, sheet in workbooks.SHEETS.items()}
     return cells.withColumnRenamed("sheet_name", "dataset").replace(datasets, subset=["dataset"])
 

@@ -1,4 +1,11 @@
-"""The Spark settings that the jobs are tuned for, and the bound on what they broadcast."""
+"""How the jobs use their Spark session: settings, the bound on broadcasts, and parallel steps."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
 # Results do not depend on any of these; they only make the jobs faster.
 TUNING = {
@@ -15,3 +22,14 @@ TUNING = {
 # Up to this many rows of a few fixed-width columns make a hash table of some 100 MB. A table that
 # is counted to be longer is joined by shuffle.
 MAX_BROADCAST_KEYS = 1_000_000
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at once, so that one uses the cores another leaves idle.
+
+    Every step runs to its end. Then their results are returned, or the first failure is raised.
+    """
+    # Wrapped afresh for each thread, which needs its own copy of the caller's job properties.
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

@@ -3,29 +3,32 @@
 A layer is laid out as::
 
     <root>/<environment>/<domain>/<layer>/<dataset>/version=<stamp>/attempt=<n>/part-*.parquet
-    <root>/<environment>/<domain>/<layer>/_published/<stamp>.<n>.json
+    <root>/<environment>/<domain>/<layer>/_published/<stamp>.<turn>.<n>.json
 
-Data is only ever written to new folders. A version becomes visible, with all of its datasets at
-once, when its small JSON record appears, so a half-written version is never read. Publishing a
-version again writes a further attempt that takes the earlier one's place.
+Data is only ever written to new folders. What a job publishes becomes visible, all its datasets at
+once, when its small JSON record appears, so a half-written version is never read.
+
+Every publication has a record of its own under a name that no other can take, and versions are
+resolved dataset by dataset. Jobs may therefore share a stamp, in any order or at the same time.
+Publishing a dataset again under one stamp takes the place of that dataset alone.
 """
 
 import json
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import NoVersionError
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.storage import Folder, Written, write_parquet
 
 DEFAULT_ENVIRONMENT = "develop"
@@ -34,7 +37,7 @@ STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
 @dataclass
 class Version:
-    """One version of a layer: its datasets, their audit figures, and notes from the writer."""
+    """What one job published under a stamp: its datasets, their audit figures, and its notes."""
 
     layer: "Layer" = field(repr=False)
     stamp: str
@@ -67,8 +70,7 @@ class Version:
     ) -> Written:
         """Add a dataset to a version that is being published."""
         written = write_parquet(rows, self.path(dataset), partition_by, **metrics)
-        self.schemas[dataset] = rows.schema.jsonValue()
-        self.metrics[dataset] = written.metrics
+        self.register(dataset, rows.schema, **written.metrics)
         return written
 
     def write_group(
@@ -89,18 +91,18 @@ class Version:
         return {name: found[name] for name in metrics}
 
     def write_all(self, datasets: Mapping[str, DataFrame], **metrics: Column) -> dict[str, Written]:
-        """Add independent datasets side by side, so that one uses the cores another leaves idle."""
+        """Add independent datasets side by side."""
+        writes = [partial(self.write, name, rows, **metrics) for name, rows in datasets.items()]
+        return dict(zip(datasets, side_by_side(self.layer.spark, *writes)))
 
-        def write(dataset: str) -> Written:
-            return self.write(dataset, datasets[dataset], **metrics)
+    def register(self, dataset: str, schema: StructType, **metrics: Any) -> None:
+        """Add a dataset that the caller has written to its ``path`` in a format of their own."""
+        self.schemas[dataset] = schema.jsonValue()
+        self.metrics[dataset] = metrics
 
-        # Wrapped afresh for each thread, which needs its own copy of the caller's job properties.
-        with ThreadPoolExecutor(len(datasets)) as pool:
-            started = {
-                dataset: pool.submit(inheritable_thread_target(self.layer.spark)(write), dataset)
-                for dataset in datasets
-            }
-        return {dataset: writing.result() for dataset, writing in started.items()}
+    def as_source(self) -> dict[str, str]:
+        """The notes by which a later stage says that it was built from exactly this version."""
+        return {"source_version": self.stamp, "source_attempt": self.attempt}
 
 
 class Layer:
@@ -111,32 +113,43 @@ class Layer:
         self.location = str(location).rstrip("/")
         self._published = Folder(spark, f"{self.location}/_published")
 
-    def _count_attempts(self, stamp: str) -> int:
-        if not re.fullmatch(r"[\w-]+", stamp, re.ASCII):
+    def _records(self, stamp: str | None = None) -> list[tuple[str, int, str]]:
+        """The stamp, turn and name of every record, or of one stamp's, oldest first."""
+        if stamp is not None and not re.fullmatch(r"[\w-]+", stamp, re.ASCII):
             raise ValueError(f"a version may hold only letters, digits, '_' and '-': {stamp!r}")
-        return self._published.count_numbered(stamp + ".{}.json")
+        parts = [name.split(".") for name in self._published.names(f"{stamp or '*'}.*.json")]
+        return sorted((each[0], int(each[1]), ".".join(each)) for each in parts)
 
     def stamps(self) -> list[str]:
-        """The stamps of all published versions, oldest first."""
-        records = (name for name in self._published.names() if name.endswith(".json"))
-        return sorted({name.partition(".")[0] for name in records})
-
-    def newest_first(self) -> Iterator[Version]:
-        """The published versions, loaded one by one as they are asked for."""
-        return map(self.find, reversed(self.stamps()))
-
-    def find(self, stamp: str) -> Version | None:
-        """The version published under ``stamp``, if there is one. The layer is not listed."""
-        if not (attempts := self._count_attempts(stamp)):
-            return None
-        record = json.loads(self._published.read_text(f"{stamp}.{attempts - 1}.json"))
-        return Version(self, stamp, **record)
+        """The stamps under which anything is published, oldest first."""
+        return sorted({stamp for stamp, _, _ in self._records()})
+
+    def uses(self, stamp: str) -> bool:
+        return bool(self._records(stamp))
+
+    def versions(self, dataset: str, stamp: str | None = None) -> Iterator[Version]:
+        """The dataset's version under each stamp, newest first, loaded as they are asked for."""
+        found = None
+        for own_stamp, _, name in reversed(self._records(stamp)):
+            if own_stamp != found:
+                version = Version(self, own_stamp, **json.loads(self._published.read_text(name)))
+                if dataset in version:
+                    found = own_stamp
+                    yield version
+
+    def find(self, dataset: str, stamp: str) -> Version | None:
+        """The dataset's version under ``stamp``, whatever else is published under it."""
+        return next(self.versions(dataset, stamp), None)
+
+    def find_built_from(self, dataset: str, source: Version) -> Version | None:
+        """The dataset's version under the source's stamp, unless it predates that source."""
+        found = self.find(dataset, source.stamp)
+        return found if found and source.as_source().items() <= found.notes.items() else None
 
     def latest(self, dataset: str) -> Version:
-        """The greatest version, in text order, that holds the dataset."""
-        for version in self.newest_first():
-            if dataset in version:
-                return version
+        """The dataset's greatest version, in text order."""
+        if version := next(self.versions(dataset), None):
+            return version
         raise NoVersionError(f"{self.location} has no version of {dataset}")
 
     def read_latest(self, dataset: str) -> DataFrame:
@@ -144,8 +157,7 @@ class Layer:
 
     def read_history(self, dataset: str, versions: Iterable[Version] | None = None) -> DataFrame:
         """Read several versions (by default all) in one scan, with a ``version`` column."""
-        chosen = self.newest_first() if versions is None else versions
-        holding = [version for version in chosen if dataset in version]
+        holding = list(self.versions(dataset) if versions is None else versions)
         if not holding:
             raise NoVersionError(f"{self.location} has no version of {dataset}")
         schema = holding[0].schema(dataset).add("version", "string").add("attempt", "string")
@@ -158,12 +170,12 @@ class Layer:
     def publish(self, stamp: str | None = None) -> Iterator[Version]:
         """Write a version inside the block; it is published only if the block completes."""
         stamp = stamp or fresh_stamp(self)
-        earlier = self._count_attempts(stamp)
-        version = Version(self, stamp, f"{earlier:06d}-{uuid.uuid4().hex[:12]}")
+        version = Version(self, stamp, f"{len(self._records(stamp)):06d}-{uuid.uuid4().hex[:12]}")
         yield version
         kept = ("attempt", "schemas", "metrics", "notes", "groups")
         record = json.dumps({name: getattr(version, name) for name in kept})
-        self._published.write_text(f"{stamp}.{earlier}.json", record)
+        turn = len(self._records(stamp))
+        self._published.write_text(f"{stamp}.{turn}.{version.attempt}.json", record)
 
 
 @dataclass(frozen=True)
@@ -188,6 +200,6 @@ def stamp_of(moment: datetime) -> str:
 def fresh_stamp(*layers: Layer) -> str:
     """The current UTC time as a stamp, moved on past any that these layers already use."""
     moment = datetime.now(UTC)
-    while any(layer.find(stamp_of(moment)) for layer in layers):
+    while any(layer.uses(stamp_of(moment)) for layer in layers):
         moment += timedelta(seconds=1)
     return stamp_of(moment)

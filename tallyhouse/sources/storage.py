@@ -63,11 +63,13 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match a glob; none if the folder does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = self._files.listStatus(self._path, matching)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def count_numbered(self, pattern: str, known: int = 0) -> int:
         """How many of the gapless files ``pattern.format(0)``, ``pattern.format(1)``... exist.

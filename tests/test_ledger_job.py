@@ -100,7 +100,7 @@ def test_a_restart_completes_a_stopped_run(spark, lake, uploads, monkeypatch, st
     fail_once(monkeypatch, Folder, "write_text", lambda folder, *_: f"/{stopped_in}/" in folder.uri)
     with pytest.raises(InterruptedError):
         ledger_job.refresh(spark, lake.root, new_uploads=uploads, stamp="run")
-    completed = job.cleansed.find("run")
+    completed = job.cleansed.find(TRANSACTIONS, "run")
     assert job.staging.stamps() == [] and bool(completed) == (stopped_in == "staging")
 
     run = ledger_job.refresh(spark, lake.root, new_uploads=uploads, stamp="run")

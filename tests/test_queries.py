@@ -83,6 +83,17 @@ def test_query_gives_the_expected_rows(request, outcomes, name, tables):
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def test_the_sql_behind_the_control_totals_equals_brute_force(request, tables):
+    folder = request.getfixturevalue(tables)
+    assert_same_rows(defined_rows("ledger_repair", folder), brute_force.repaired_ledger(folder))
+    backfilled = defined_rows("backfilled_cash_invested", folder)
+    assert_same_rows(
+        [row | {"cash_invested": float(row["cash_invested"])} for row in backfilled],
+        [brute_force.pick(row, *backfilled[0]) for row in brute_force.newest_published_series(folder)],
+    )
+
+
 def test_a_long_rule_list_is_applied_in_passes(spark, awkward_dir):
     rules = spark.read.parquet(f"{awkward_dir}/category_rules.parquet")
     categorized = recategorize(inputs.transactions(spark, awkward_dir), rules, rules_per_pass=4)

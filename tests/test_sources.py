@@ -47,6 +47,28 @@ def test_publishing_again_replaces_only_that_version(layer):
     assert tuples(layer.read_history("numbers")) == [(0, "1"), (0, "2"), (1, "2")]
 
 
+def test_datasets_under_one_stamp_are_resolved_apart(layer):
+    for dataset, stamp, size in (("a", "1", 1), ("a", "2", 2), ("b", "2", 3), ("a", "2", 4)):
+        publish(layer, stamp, size, dataset)
+    assert [layer.read_latest(dataset).count() for dataset in "ab"] == [4, 3]
+    assert [version.stamp for version in layer.versions("a")] == ["2", "1"]
+    assert layer.find("b", "1") is None
+
+
+def test_overlapping_publications_both_stand_and_the_later_to_finish_wins(layer, monkeypatch):
+    with layer.publish("1") as slow:
+        slow.write("numbers", layer.spark.range(1))
+        publish(layer, "1", 2)
+    assert layer.read_latest("numbers").count() == 1
+
+    # Two jobs that commit at the same moment see the same records before them.
+    with monkeypatch.context() as patched:
+        patched.setattr(layer, "_records", lambda stamp: [])
+        for dataset in "ab":
+            publish(layer, "2", 3, dataset)
+    assert [layer.read_latest(dataset).count() for dataset in "ab"] == [3, 3]
+
+
 def test_a_half_written_version_is_never_read(layer):
     publish(layer, "1", 1)
     for stamp in ("1", "2"):

@@ -1,8 +1,8 @@
 """A quality classifier whose two views, of a document's text and of its metadata, teach each other.
 
 After Blum and Mitchell, "Combining labeled and unlabeled data with co-training", COLT 1998. The
-examples stay on the executors. Only sums over them come back: gradients for the text view, counts
-for the metadata view, and a frequency table of margins for calibrating either.
+examples stay on the executors. All that comes back is the text view's coefficients, the metadata
+view's counts, and a frequency table of margins for calibrating either.
 
 Both views are linear, so each is an array of coefficients with the intercept first. While a view
 is fitted the array has a row for each fold, which has not seen that fold's labels.
@@ -15,7 +15,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -30,6 +29,7 @@ from tallyhouse.llm.common import (
     unpacked,
 )
 from tallyhouse.llm.fitting import Evaluation, fit_logistic, logit, minimise, sigmoid
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.storage import Written
 
@@ -51,8 +51,6 @@ METADATA_SLOTS = 1 << 15
 # A metadata value is believed only as it outweighs this many documents of average quality.
 METADATA_SMOOTHING = 20.0
 CALIBRATION_FOLDS = 5
-# Every task of a pass sends back one gradient of 5 MB, so their number is bounded.
-EXAMPLES_PER_TASK, MAX_FIT_TASKS = 8_000, 16
 
 _DENSE = 1 + SHAPE_FIGURES
 # The fold of a pseudo-label, which no row of coefficients leaves out.
@@ -95,6 +93,7 @@ def co_train(
     labels: DataFrame,
     metadata_columns: Sequence[str] = METADATA_COLUMNS,
     max_labelled: int = 30_000,
+    max_sample_bytes: int = 128 << 20,
     rounds: int = 3,
     offers_per_round: int = 5_000,
     confidence: float = 0.95,
@@ -108,6 +107,8 @@ def co_train(
     Of those about which a view has this ``confidence``, and the other is not as sure of the
     opposite, a growing sample becomes training data for the other view. The sample is drawn
     afresh each time, so an early mistake can be withdrawn. Only real labels calibrate a view.
+    Should the texts be so long that a sample's word slots exceed ``max_sample_bytes``, it holds
+    fewer documents. These bounds apply to the fit alone.
 
     Null labels, labels of unknown or wordless documents and evenly split labels are ignored. A
     repeated row counts once, and texts of any length are read whole. Without both good and bad
@@ -116,13 +117,14 @@ def co_train(
     """
     examples = materialize(describe(docs, metadata_columns)).rows
     marked = materialize(
-        examples.select("doc_id", "draw")
+        examples.select("doc_id", "draw", "n_bytes")
         .distinct()
         .join(majority_labels(labels, "quality"), "doc_id")
         .drop("doc_id")
     )
     turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    chosen = _sample(marked, max_labelled).withColumn("fold", turn % CALIBRATION_FOLDS)
+    chosen = _sample(marked, max_labelled, max_sample_bytes)
+    chosen = chosen.withColumn("fold", turn % CALIBRATION_FOLDS)
     known = materialize(
         _with_features(chosen, examples).withColumn("weight", F.lit(1.0)), good=F.sum("label")
     )
@@ -130,17 +132,17 @@ def co_train(
         nothing = np.zeros((1, _DENSE + WORD_SLOTS), np.float32), np.zeros((1, 1 + METADATA_SLOTS))
         return QualityModel(tuple(metadata_columns), 0.0, *nothing)
 
-    by_fold = fit_content(known.rows)
     model = untaught = QualityModel(
         tuple(metadata_columns),
         prior=float(logit(known.metrics["good"] / known.count)),
-        content=_calibrate(by_fold, _content_margins, "content", known.rows),
+        content=_calibrate(fit_content(known.rows), _content_margins, "content", known.rows),
         metadata=_calibrate(_fit_metadata(known.rows), _metadata_margins, "metadata", known.rows),
     )
     for round_no in range(1, rounds + 1):
         confident = _pseudo_labels(examples, model, confidence).join(marked.rows, "draw", "anti")
+        offered = _sample(materialize(confident), round_no * offers_per_round, max_sample_bytes)
         offers = materialize(
-            _with_features(_sample(materialize(confident), round_no * offers_per_round), examples),
+            _with_features(offered, examples),
             for_content=F.count("for_content"),
             for_metadata=F.count("for_metadata"),
         )
@@ -148,7 +150,7 @@ def co_train(
             break
         content = untaught.content
         if offers.metrics["for_content"]:
-            by_fold = fit_content(_with_lessons(known, offers, "for_content"), start=by_fold)
+            by_fold = fit_content(_with_lessons(known, offers, "for_content"))
             content = _calibrate(by_fold, _content_margins, "content", known.rows)
         counted = _fit_metadata(_with_lessons(known, offers, "for_metadata"))
         model = replace(
@@ -192,6 +194,7 @@ def describe(docs: DataFrame, metadata_columns: Sequence[str] = METADATA_COLUMNS
         docs.where(F.col("text").rlike(r"\S"))
         .select("doc_id", content("text").alias("content"), slots.alias("metadata"))
         .withColumn("draw", F.xxhash64("doc_id", "content", "metadata"))
+        .withColumn("n_bytes", F.length("content.words"))
     )
 
 
@@ -200,13 +203,16 @@ def describe(docs: DataFrame, metadata_columns: Sequence[str] = METADATA_COLUMNS
 # ---------------------------------------------------------------------------------------------
 
 
-def _sample(draws: Written, size: int) -> DataFrame:
-    return lowest_draws(draws.rows, draws.count, size, F.col("draw"))
+def _sample(draws: Written, max_rows: int, max_bytes: int) -> DataFrame:
+    lowest = lowest_draws(draws.rows, draws.count, max_rows, F.col("draw"))
+    running = lowest.withColumn("n_bytes", F.sum("n_bytes").over(Window.orderBy("draw")))
+    return running.where(F.col("n_bytes") <= max_bytes).drop("n_bytes")
 
 
 def _with_features(sample: DataFrame, examples: DataFrame) -> DataFrame:
     """Fetch the features of a bounded sample, without moving those of any other document."""
-    return examples.drop("doc_id").join(F.broadcast(sample), "draw").dropDuplicates(["draw"])
+    features = examples.select("draw", "content", "metadata")
+    return features.join(F.broadcast(sample), "draw").dropDuplicates(["draw"])
 
 
 def _pseudo_labels(examples: DataFrame, model: QualityModel, confidence: float) -> DataFrame:
@@ -224,7 +230,8 @@ def _pseudo_labels(examples: DataFrame, model: QualityModel, confidence: float)
     offered = F.col("for_content"), F.col("for_metadata")
     return (
         examples.withColumn("odds", scores("content", "metadata"))
-        .select("draw", verdict("page").alias("for_content"), verdict("text").alias("for_metadata"))
+        .withColumns({"for_content": verdict("page"), "for_metadata": verdict("text")})
+        .select("draw", "n_bytes", *offered)
         .where(F.least(*offered) == F.greatest(*offered))
         .distinct()
     )
@@ -268,88 +275,57 @@ def _calibrate(by_fold: np.ndarray, margins: Margins, view: str, known: DataFram
 # ---------------------------------------------------------------------------------------------
 
 
-def fit_content(
-    examples: DataFrame, start: np.ndarray | None = None, tolerance: float = 1e-7
-) -> np.ndarray:
-    """Ridge logistic regression for every fold at once, on stored examples.
+def fit_content(examples: DataFrame, tolerance: float = 1e-7) -> np.ndarray:
+    """A row of coefficients for each fold, from a stored and bounded sample.
 
-    They have ``content``, ``label``, ``weight`` and ``fold``. Each step broadcasts the coefficients
-    and adds up a gradient from every task. Shape figures are penalised as if standardised.
+    The examples have ``content``, ``label``, ``weight`` and ``fold``. The folds are fitted side by
+    side, each by a task that reads the sample once and makes all of its passes in memory.
     """
-    figures = [F.col("content.shape")[place] for place in range(SHAPE_FIGURES)]
-    n_examples, total_weight, centre, deviation = examples.agg(
-        F.count("*"),
-        F.sum("weight"),
-        F.array(*map(F.avg, figures)),
-        F.array(*map(F.stddev_pop, figures)),
-    ).first()
-    standardised = np.diag(np.r_[1, np.add(deviation, 0.05)])
-    standardised[0, 1:] = centre
-    ridge = standardised.T * np.r_[INTERCEPT_PENALTY, [SHAPE_PENALTY] * SHAPE_FIGURES] @ standardised
-    n_tasks = min(-(-n_examples // EXAMPLES_PER_TASK), MAX_FIT_TASKS)
-    blocks = examples.select("content", "label", "weight", "fold").coalesce(n_tasks)
-    word_squares = None
+
+    def fit_without(fold: int) -> np.ndarray:
+        others = examples.where(F.col("fold") != fold).select("content", "label", "weight")
+        regress = partial(_regress, tolerance=tolerance)
+        (fitted,) = others.coalesce(1).mapInArrow(regress, "coefficients binary").collect()
+        return np.frombuffer(fitted.coefficients, np.float32)
+
+    fits = [partial(fit_without, fold) for fold in range(CALIBRATION_FOLDS)]
+    return np.array(side_by_side(examples.sparkSession, *fits))
+
+
+def _regress(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
+    """Ridge logistic regression, in which the shape figures are penalised as if standardised."""
+    blocks = [
+        (_ContentMatrix(batch["content"]), np.array(batch["label"]), np.array(batch["weight"]))
+        for batch in batches
+    ]
+    dense = np.concatenate([rows.dense for rows, _, _ in blocks])
+    standardised = np.diag(dense.std(axis=0) + 0.05)
+    standardised[0] = dense.mean(axis=0)
+    penalties = np.r_[INTERCEPT_PENALTY, np.full(SHAPE_FIGURES, SHAPE_PENALTY)]
+    ridge = standardised.T * penalties @ standardised
+    total_weight = sum(weight.sum() for _, _, weight in blocks)
+    squares = sum(rows.transposed_times(weight * rows.scales) for rows, _, weight in blocks)
 
     def evaluate(coefficients: np.ndarray) -> Evaluation:
-        nonlocal word_squares
-        shared = examples.sparkSession.sparkContext.broadcast(coefficients)
-        summed = partial(_sum_gradients, coefficients=shared, with_squares=word_squares is None)
-        parts = blocks.mapInArrow(summed, _GRADIENT).collect()
-        shared.destroy()
-        if word_squares is None:
-            word_squares = sum(np.frombuffer(part.squares, np.float32) for part in parts)
-
-        dense, words = coefficients[:, :_DENSE].astype(np.float64), coefficients[:, _DENSE:]
-        penalty = (dense @ ridge * dense).sum() + WORD_PENALTY * (words**2).sum(dtype=np.float64)
-        slope = WORD_PENALTY * coefficients
-        slope[:, :_DENSE] = dense @ ridge
-        for part in parts:
-            slope += np.frombuffer(part.slope, np.float32).reshape(slope.shape)
-        curvature = sum(np.frombuffer(p.curvature).reshape(-1, _DENSE, _DENSE) for p in parts)
-        mean_bend = float(curvature[:, 0, 0].mean() / total_weight)
+        slope = np.r_[ridge @ coefficients[:_DENSE], WORD_PENALTY * coefficients[_DENSE:]]
+        loss, curvature = (slope * coefficients).sum() / 2, np.zeros(ridge.shape)
+        for rows, truth, weight in blocks:
+            log_odds = rows.times(coefficients)
+            chance = sigmoid(log_odds)
+            loss += (weight * (np.logaddexp(0, log_odds) - truth * log_odds)).sum()
+            slope += rows.transposed_times(weight * (chance - truth))
+            curvature += rows.dense.T * (weight * chance * (1 - chance)) @ rows.dense
+        # The shape figures are scaled by their exact curvature, the words by an estimate.
+        of_words = curvature[0, 0] / total_weight * squares[_DENSE:] + WORD_PENALTY
 
         def precondition(vector: np.ndarray) -> np.ndarray:
-            # The shape figures are scaled by their exact curvature, the words by an estimate.
-            scaled = vector / (mean_bend * word_squares + WORD_PENALTY)
-            scaled[:, :_DENSE] = np.linalg.solve(curvature + ridge, vector[:, :_DENSE, None])[..., 0]
-            return scaled
-
-        return Evaluation(sum(part.loss for part in parts) + penalty / 2, slope, precondition)
-
-    if start is None:
-        start = np.zeros((CALIBRATION_FOLDS, _DENSE + WORD_SLOTS), np.float32)
-    return minimise(evaluate, start, tolerance * total_weight)
+            of_shape = np.linalg.solve(curvature + ridge, vector[:_DENSE])
+            return np.r_[of_shape, vector[_DENSE:] / of_words]
 
+        return Evaluation(loss, slope, precondition)
 
-_GRADIENT = "loss double, slope binary, curvature binary, squares binary"
-
-
-def _sum_gradients(
-    batches: Iterator[pa.RecordBatch], coefficients: Broadcast, with_squares: bool
-) -> Iterator[pa.RecordBatch]:
-    """One task's loss and slope, the curvature in its shape figures, and its words' squares."""
-    by_fold = coefficients.value
-    loss, slope, squares = 0.0, np.zeros(by_fold.shape), np.zeros(by_fold.shape[1])
-    curvature = np.zeros((len(by_fold), _DENSE, _DENSE))
-    for batch in batches:
-        rows = _ContentMatrix(batch["content"])
-        truth, weight, fold = (batch[name].to_numpy() for name in ("label", "weight", "fold"))
-        for left_out, own in enumerate(by_fold):
-            counted, log_odds = weight * (fold != left_out), rows.times(own)
-            chance = sigmoid(log_odds)
-            loss += (counted * (np.logaddexp(0, log_odds) - truth * log_odds)).sum()
-            slope[left_out] += rows.transposed_times(counted * (chance - truth))
-            curvature[left_out] += rows.dense.T * (counted * chance * (1 - chance)) @ rows.dense
-        if with_squares:
-            squares[_DENSE:] += rows.transposed_times(weight * rows.scales)[_DENSE:]
-    yield pa.record_batch(
-        {
-            "loss": [loss],
-            "slope": [slope.astype(np.float32).tobytes()],
-            "curvature": [curvature.tobytes()],
-            "squares": [squares.astype(np.float32).tobytes() if with_squares else b""],
-        }
-    )
+    fitted = minimise(evaluate, np.zeros(_DENSE + WORD_SLOTS), tolerance * total_weight)
+    yield pa.record_batch({"coefficients": [fitted.astype(np.float32).tobytes()]})
 
 
 class _ContentMatrix:
@@ -417,11 +393,10 @@ def _fit_metadata(examples: DataFrame) -> np.ndarray:
         examples.select(F.explode("metadata").alias("slot"), "fold", "label", "weight")
         .groupBy("label", "fold", "slot")
         .agg(F.sum("weight").alias("weight"))
-        .toArrow()
     )
-    label, fold, slot, weight = (column.to_numpy() for column in counted.columns)
     counts = np.zeros((2, CALIBRATION_FOLDS + 1, 1 + METADATA_SLOTS))
-    counts[label, fold, 1 + slot] = weight
+    for label, fold, slot, weight in counted.collect():
+        counts[label, fold, 1 + slot] = weight
     bad, good = counts.sum(axis=1, keepdims=True) - counts[:, :CALIBRATION_FOLDS]
     prior = ((good.sum(axis=1) + 1) / ((good + bad).sum(axis=1) + 2))[:, None]
     for_good = np.log1p(good / (METADATA_SMOOTHING * prior))

@@ -1,4 +1,4 @@
-"""The small numerical steps of model fitting, which see sums over the data and never its rows."""
+"""The numerical steps that the classifiers share: Newton's method and limited-memory BFGS."""
 
 from collections import deque
 from collections.abc import Callable

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import classifier
 from tallyhouse.llm.classifier import co_train, judge_quality
 from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, junk, prose
+from tests.support import settings
 
 
-def test_gradients_summed_over_tasks_give_the_fit_of_one_dense_matrix(spark, monkeypatch):
-    monkeypatch.setattr(classifier, "EXAMPLES_PER_TASK", 20)
+def test_the_sparse_fit_of_every_fold_equals_newtons_method_on_a_dense_matrix(spark):
     rows = [(n, junk(n) if n % 4 == 0 else prose(n, 12), "north", "a", 1) for n in range(60)]
     n = F.col("doc_id")
     given = {
@@ -18,7 +18,8 @@ def test_gradients_summed_over_tasks_give_the_fit_of_one_dense_matrix(spark, mon
     }
     examples = classifier.describe(spark.createDataFrame(rows, DOCUMENTS)).withColumns(given)
     stored = spark.createDataFrame(examples.toArrow())
-    fitted = classifier.fit_content(stored, tolerance=1e-10)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        fitted = classifier.fit_content(stored, tolerance=1e-10)
 
     known = stored.select("content.*", *given).collect()
     shape = np.array([row.shape for row in known])
@@ -26,9 +27,10 @@ def test_gradients_summed_over_tasks_give_the_fit_of_one_dense_matrix(spark, mon
     slots = np.unique(np.concatenate(bags))
     words = np.array([np.isin(slots, bag) / np.sqrt(len(bag)) for bag in bags])
     truth, weights, folds = (np.array([row[name] for row in known]) for name in given)
-    design = np.c_[np.ones(60), (shape - shape.mean(0)) / (shape.std(0) + 0.05), words]
     ridge = np.r_[0.01, np.ones(12), np.full(len(slots), 0.1)]
     for fold, found in enumerate(fitted):
+        seen = shape[folds != fold]
+        design = np.c_[np.ones(60), (shape - seen.mean(0)) / (seen.std(0) + 0.05), words]
         counted, expected = weights * (folds != fold), np.zeros(len(ridge))
         for _ in range(15):
             chance = 1 / (1 + np.exp(-design @ expected))

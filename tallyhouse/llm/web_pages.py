@@ -3,549 +3,452 @@
 After Yi, Liu and Li, "Eliminating noisy information in web pages for data mining", KDD 2003. The
 element trees of a host's pages are merged into one site style tree. What looks and reads the same
 on many pages is template, so each node is rated by entropy: of the ways in which its children are
-laid out, and of how its texts are spread over the pages. Branches of low importance are then cut
-from every page.
+laid out, and of how its words are spread over the pages.
 
-Entropy cannot see that rotating adverts or readers' comments are noise, since they change as much
-as the article does. A branch's importance is therefore weighed by what its markup says it is.
+Rotating adverts change as much as the article does, but they say little. A node's *information* is
+therefore its importance times the text that it holds on an average page. Each page keeps the branch
+in which its site's information is concentrated, less the unimportant branches within that one.
+
+Markup is a hint that the tree can overrule. It alone decides on hosts too small to have a tree.
 """
 
-import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
-from functools import lru_cache, partial
-from html import unescape
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tallyhouse.llm.common import Words, join_group_figures, packed, scramble, text_slices, unpacked
+from tallyhouse.llm.html_trees import (
+    DECLARED,
+    HEADER,
+    HEADINGS,
+    PARAGRAPHS,
+    SUGGESTED,
+    Node,
+    Page,
+    parse_page,
+)
+from tallyhouse.sources.scratch import materialize, scratch_path
 
-from tallyhouse.llm.common import join_group_figures, text_slices
-from tallyhouse.sources.scratch import materialize
-
+# A branch of the article stays if it is at least this important, relative to the article's text.
 MIN_IMPORTANCE = 0.5
 # A node is rated if it occurs on this many of its host's pages.
 MIN_PAGES = 3
-# The nodes on this share of a host's pages are its trunk, which is at most a thousand times the
-# size of its average page. The share decides how a node is rated and looked up, not its rating.
-TRUNK_SHARE = 0.001
 # The more layouts a node has, the less its descendants count: this to the power of their number.
 ATTENUATION = 0.9
-FURNITURE_WEIGHT = 0.1
-BESIDE_ARTICLE_WEIGHT = 0.4
-
-# HTML elements by the part that they play.
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var".split()
-)
-HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-PARAGRAPHS = HEADINGS | set("blockquote caption dd dt figcaption li p pre".split())
-FURNITURE = set(
-    "aside audio button canvas dialog footer form header label menu nav object select svg "
-    "template video".split()
-)
-# Words in a class, id or role that name something other than the article.
-FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog foot "
-    "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share side sidebar social sponsor sponsored subscribe "
-    "toolbar topbar".split()
-)
-# The open elements that a start tag ends, besides a paragraph or heading.
-IMPLIED_ENDS = {
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
-
-ROOT = 0
-_ANYWHERE, _IN_MAIN, _IN_ARTICLE = range(3)
-_MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
-           | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)
-           | [!?/][^>]*+(?:>|\Z) )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_OBSERVATION = pa.struct(
-    [("node", pa.int64()), ("parent", pa.int64()), ("value", pa.int64()), ("chars", pa.int64())]
+# Even text that never changes counts this much, so a site of copies still has an article.
+LEAST_CONTENT = 0.02
+# The article holds more than this share of the information, or than that with its headline.
+ARTICLE_SHARE, HEADLINED_SHARE = 0.75, 1 / 3
+# The words of a node with more text than this, over all of its pages, are counted in stripes.
+STRIPE_CHARS = 4 << 20
+
+# Elements that are always part of something larger.
+_PARTS = PARAGRAPHS | set("dl figure ol section tbody tfoot thead tr ul".split())
+_PARSED = (
+    "page_id long, url string, host string, nodes array<struct<key: long, parent: int, "
+    "tag: string, mark: int, plain: boolean, layout: long, chars: int, link_chars: int>>, "
+    "places array<int>, texts array<string>"
 )
-_RATING = pa.struct([("composite", pa.float64()), ("importance", pa.float64())])
+
+
+class Rating(NamedTuple):
+    """What a site's pages say about a node. Both entropy figures run from 0, template, to 1."""
+
+    n_layouts: int
+    presentation: float
+    content: float
+    link_share: float
+    mean_chars: float
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's article, without the template and clutter around it."""
-    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    return extract_main_text(pages, site_style_trees(pages))
+    parsed = parse_pages(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    return extract_main_text(parsed, site_style_trees(parsed))
+
+
+def parse_pages(pages: DataFrame, use_markup: bool = True) -> DataFrame:
+    """Read the ``html`` of each ``page_id`` and ``url`` once, and store its nodes and texts.
 
+    Null HTML is empty, and broken or very long HTML is read to its end. Other columns are ignored.
+    Turn ``use_markup`` off for sites whose element and class names mislead.
+    """
+    schema, path = StructType.fromDDL(_PARSED), scratch_path(pages.sparkSession, "parsed-pages")
+    parse = partial(_parse, use_markup=use_markup, schema=to_arrow_schema(schema))
+    located = pages.select(F.col("page_id").cast("long"), "url", _host().alias("host"), "html")
+    parsed = located.mapInArrow(parse, schema).withColumn("template", F.xxhash64("nodes.key"))
+    parsed.write.parquet(path, compression="zstd")
+    return pages.sparkSession.read.schema(parsed.schema).parquet(path)
 
-def site_style_trees(pages: DataFrame) -> DataFrame:
-    """The ``importance`` of each ``node`` that is on ``MIN_PAGES`` or more pages of its ``host``.
 
-    A node is a path of tags and classes from the root. The trees are merged by counting hashes of
-    paths, layouts and texts, so no task gathers a host's pages. Pages of a host that say the same
-    count once, lest a copied article look like template. Pages without a host, and hosts with
-    fewer than ``MIN_PAGES`` different pages, have no tree.
+def site_style_trees(parsed: DataFrame) -> DataFrame:
+    """A ``Rating`` for each node, by ``key``, that is on ``MIN_PAGES`` or more pages of its host.
 
-    The frequent nodes are marked ``in_trunk`` and carry their host's number of rows, ``n_pages``.
+    With m pages, ``presentation`` is the entropy of the node's layouts to the base m. A word on d
+    of them has the entropy log d to that base, and ``content`` is one less the mean over the node's
+    different words. The trees are merged by counting hashes, so no task gathers a host's pages, and
+    a repeated page counts each time. Pages without a host belong to no tree.
     """
-    observed = (
-        pages.select(_host().alias("host"), "html")
-        .where(F.col("host") != "")
-        .mapInArrow(
-            _observe,
-            "host string, digest long, "
-            "seen array<struct<node: long, parent: long, value: long, chars: long>>",
-        )
-        .groupBy("host", "digest")
-        .agg(F.min("seen").alias("seen"), F.count("*").alias("n_rows"))
+    hosted = parsed.where(F.col("host") != "")
+    with_parents = F.transform(
+        "nodes", lambda node: node.withField("parent", F.get("nodes", node["parent"])["key"])
     )
-    # A page shows one layout for each of its nodes, with no characters, and each text once.
-    pages_with, chars = F.col("pages_with"), F.col("chars")
-    is_layout = chars == 0
+    pages, text_pages, chars = F.col("pages"), F.col("text_pages"), F.col("chars")
+    summed = [F.sum(name).alias(name) for name in ("pages", "text_pages", "chars", "link_chars")]
     nodes = materialize(
-        observed.select("host", "n_rows", F.inline("seen"))
-        .groupBy("host", "node", "parent", "value", "chars")
-        .agg(F.count("*").alias("pages_with"), F.sum("n_rows").alias("n_rows"))
-        .groupBy("host", "node", "parent")
-        .agg(
-            F.count_if(is_layout).alias("n_layouts"),
-            F.sum(F.when(is_layout, F.col("n_rows"))).alias("n_rows"),
-            F.sum(F.when(is_layout, pages_with)).alias("pages"),
-            F.sum(F.when(is_layout, pages_with * F.ln(pages_with))).alias("layout_sameness"),
-            F.try_divide(
-                F.sum(chars * pages_with * F.ln(pages_with)), F.sum(chars * pages_with)
-            ).alias("text_entropy"),
-        )
-        .where(F.col("pages") >= MIN_PAGES)
+        hosted.select("host", F.inline(with_parents))
+        .withColumns({"pages": F.lit(1), "text_pages": F.least(chars, F.lit(1))})
+        .groupBy("host", "key", "parent", "layout")
+        .agg(*summed)
+        .groupBy("host", "key", "parent")
+        .agg(*summed, F.count("*").alias("n_layouts"), F.sum(pages * F.ln(pages)).alias("sameness"))
+        .where(pages >= MIN_PAGES)
     ).rows
-
-    # Both entropies are to the base of the node's pages, so they lie between 0 and 1.
-    presentation = 1 - F.col("layout_sameness") / F.col("pages") / F.ln("pages")
-    content = 1 - F.col("text_entropy") / F.ln("pages")
-    figures = [
-        "node",
-        "parent",
-        "pages",
-        "n_layouts",
-        F.round(presentation, 9).alias("presentation"),
-        F.round(content, 9).alias("content"),
-    ]
-    sites = nodes.where(F.col("node") == ROOT).select("host", F.col("pages").alias("site_pages"))
-    in_trunk = F.col("pages") >= TRUNK_SHARE * F.col("site_pages")
-    placed = nodes.join(sites, "host")
-    rate = F.arrow_udf(_rate_branches, "map<long, struct<composite: double, importance: double>>")
-
-    # A node is on no more pages than its parent, so the rare nodes form whole branches that hang
-    # from the trunk. Each is rated by itself, and no task gathers a host's whole tree.
-    branches = materialize(
-        _with_branch_tops(placed.where(~in_trunk))
-        .groupBy("host", "top")
-        .agg(
-            F.sort_array(F.collect_list(F.struct(*figures))).alias("nodes"),
-            F.max(F.when(F.col("node") == F.col("top"), F.col("parent"))).alias("parent"),
-            F.max("pages").alias("pages"),
-        )
-        .select("host", "top", "parent", "pages", rate("nodes").alias("ratings"))
-    ).rows
-    # To a trunk node, all its rare branches together are like one child.
-    top = F.col("ratings")[F.col("top")]
-    rare_children = branches.groupBy("host", F.col("parent").alias("node")).agg(
-        F.struct(
-            F.sum("pages").alias("pages"),
-            F.round(F.sum(top.composite * F.col("pages")) / F.sum("pages"), 9).alias("composite"),
-            F.max(top.importance).alias("importance"),
-        ).alias("rare")
-    )
-    trunks = (
-        placed.where(in_trunk)
-        .join(rare_children, ["host", "node"], "left")
-        .groupBy("host")
-        .agg(
-            F.sort_array(F.collect_list(F.struct(*figures, "rare"))).alias("nodes"),
-            F.max("n_rows").alias("n_pages"),
-        )
-        .select("host", "n_pages", rate("nodes").alias("ratings"), F.lit(True).alias("in_trunk"))
-    )
-    outside_trunks = branches.select("host", "ratings", F.lit(False).alias("in_trunk"))
+    content = F.when(text_pages >= MIN_PAGES, 1 - F.col("mean_log_pages") / F.ln(text_pages))
     return materialize(
-        trunks.unionByName(outside_trunks, allowMissingColumns=True)
-        .select("host", "in_trunk", "n_pages", F.explode("ratings").alias("node", "rating"))
-        .select("host", "node", "rating.importance", "in_trunk", "n_pages")
-    ).rows
-
-
-def _with_branch_tops(nodes: DataFrame) -> DataFrame:
-    """Add ``top``, each node's highest ancestor among ``nodes``, in steps that double in length."""
-    parents = nodes.select("host", F.col("node").alias("parent"), F.col("node").alias("top"))
-    linked = nodes.join(parents, ["host", "parent"], "left")
-    climbed = materialize(
-        linked.withColumn("top", F.coalesce("top", "node")),
-        moved=F.count_if(F.col("top") != F.col("node")),
-    )
-    while climbed.metrics["moved"]:
-        onward = climbed.rows.select("host", F.col("node").alias("reached"), "top")
-        reached = climbed.rows.select(*nodes.columns, F.col("top").alias("reached"))
-        climbed = materialize(
-            reached.join(onward, ["host", "reached"]),
-            moved=F.count_if(F.col("top") != F.col("reached")),
+        nodes.join(_spread_of_words(hosted, nodes), "key", "left").select(
+            "host",
+            "key",
+            "parent",
+            "pages",
+            "n_layouts",
+            F.round(1 - F.col("sameness") / pages / F.ln(pages), 6).alias("presentation"),
+            F.round(F.coalesce(content, F.lit(1.0)), 6).alias("content"),
+            F.round(F.col("link_chars") / F.greatest(chars, F.lit(1)), 6).alias("link_share"),
+            F.round(chars / pages, 6).alias("mean_chars"),
         )
-    return climbed.rows.select(*nodes.columns, "top")
+    ).rows
 
 
 def extract_main_text(
-    pages: DataFrame, trees: DataFrame, min_importance: float = MIN_IMPORTANCE
+    parsed: DataFrame, trees: DataFrame, min_importance: float = MIN_IMPORTANCE
 ) -> DataFrame:
     """Cut the unimportant branches from each page: ``page_id``, ``url``, ``text``, ``n_chars``.
 
     Character references are decoded, white space becomes single spaces, and the blocks that stay
-    are joined in page order. A node that its site's tree does not rate is fully important, so a
-    page without a URL or a tree is judged by its markup alone.
+    are joined in page order. Of two equally good branches the first is the article.
 
-    Null, empty or all-template HTML gives an empty text. Broken or very long HTML is read to its
-    end. Each row, repeated or without an id, gives one row; other columns are ignored, and no rows
-    give no rows.
+    Null, empty or all-furniture HTML gives an empty text. Each row, repeated or without an id or a
+    URL, gives one row, and no rows give no rows.
     """
-    located = pages.select(F.col("page_id").cast("long"), "url", "html", _host().alias("host"))
-    # Pages without a host get keys that match no tree and do not pile up in one task.
-    spread_out = F.concat(F.lit("/"), F.xxhash64("page_id", "url").cast("string"))
-    located = located.withColumn("host", F.coalesce(F.nullif("host", F.lit("")), spread_out))
-
-    # Every page gets the trunk of its host's tree whole.
-    entry, in_trunk = F.struct("node", "importance"), F.col("in_trunk")
-    trunks = trees.groupBy("host").agg(
-        F.max("n_pages").alias("n_pages"),
-        F.map_from_entries(F.collect_list(F.when(in_trunk, entry))).alias("importance"),
-        F.bool_or(~in_trunk).alias("has_rare_nodes"),
-    )
-    rated = join_group_figures(located, trunks, "host", "n_pages")
-
-    # Of the other nodes, a page gets just those that it has.
-    rare_nodes = trees.where(~in_trunk).select("host", "node", "importance")
-    if not rare_nodes.isEmpty():
-        page_key = F.concat_ws(" ", "host", F.xxhash64("page_id", "url"), F.sha2("html", 256))
-        rated = rated.withColumn("page", F.unhex(F.sha2(page_key, 256)))
-        text_nodes = F.arrow_udf(_text_nodes, "array<long>")
-        of_page = (
-            rated.where(F.col("has_rare_nodes"))
-            .withColumn("nodes", F.array_except(text_nodes("html"), F.map_keys("importance")))
-            .groupBy("host", "page")
-            .agg(F.first("nodes").alias("nodes"), F.count("*").alias("copies"))
-            .select("host", "page", "copies", F.explode("nodes").alias("node"))
-            .join(rare_nodes, ["host", "node"])
-            .groupBy("page", "copies")
-            .agg(F.map_from_entries(F.collect_list(entry)).alias("rare"))
-        )
-        rated = join_group_figures(rated, of_page, "page", "copies").withColumn(
-            "importance", F.coalesce(F.map_concat("importance", "rare"), "importance")
+    # Pages with the same nodes share a template, which is given the ratings of just those nodes.
+    templates = materialize(
+        parsed.groupBy("template").agg(
+            F.count("*").alias("n_pages"),
+            F.first(F.when(F.col("host") != "", F.col("nodes.key"))).alias("keys"),
         )
+    ).rows
+    ratings = trees.select("key", "pages", F.struct("key", *Rating._fields).alias("rating"))
+    uses = templates.select("template", F.explode("keys").alias("key"))
+    rated = (
+        join_group_figures(uses, ratings, "key", "pages")
+        .groupBy("template")
+        .agg(F.collect_list("rating").alias("ratings"))
+    )
+    by_template = templates.drop("keys").join(rated, "template", "left")
+    prune = partial(_prune_pages, min_importance=min_importance)
     return (
-        rated.select("page_id", "url", "html", "importance")
-        .mapInArrow(
-            partial(_prune_pages, min_importance=min_importance),
-            "page_id long, url string, text string",
-        )
+        join_group_figures(parsed.drop("host"), by_template, "template", "n_pages")
+        .mapInArrow(prune, "page_id long, url string, text string")
         .withColumn("n_chars", F.length("text").cast("long"))
     )
 
 
 def _host() -> Column:
-    return F.lower(F.regexp_extract("url", r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
+    named = F.regexp_extract("url", r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
+    return F.coalesce(F.lower(named), F.lit(""))
 
 
-class Element(NamedTuple):
-    """An open element, with all that its text inherits from the elements around it."""
+def _parse(
+    batches: Iterator[pa.RecordBatch], use_markup: bool, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, documents in text_slices(batch["html"]):
+            hosts = batch["host"][rows].to_pylist()
+            pages = [parse_page(*page, use_markup) for page in zip(documents.to_pylist(), hosts)]
+            yield pa.record_batch([*batch[rows].columns[:3], *map(list, zip(*pages))], schema)
 
-    tag: str
-    node: int
-    block_tag: str
-    scope: int = _ANYWHERE
-    furniture: bool = False
-    link: bool = False
-    # In an article, with no class or id on the way down from it.
-    plain_article: bool = False
-    # In an article's own header, of which only the headings are text.
-    title_area: bool = False
 
+# ---------------------------------------------------------------------------------------------
+# The entropy of words
+# ---------------------------------------------------------------------------------------------
 
-class Block(NamedTuple):
-    node: int
-    element: Element
-    text: str
-    link_share: float
 
+def _spread_of_words(parsed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each node, the mean over its different words of the log of the pages that hold each.
 
-class Page(NamedTuple):
-    """A page's blocks of text, and the parent and the kinds of children of each of its nodes."""
-
-    blocks: list[Block]
-    parents: dict[int, int | None]
-    layouts: dict[int, dict[str, None]]
-
-
-def _hash(text: str, seed: int = 0) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
-
-
-@lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str, int, frozenset[str]]:
-    """An element's label in the tree, the scope that it opens, and its marks as furniture."""
-    hyphenated = re.sub("(?<=[a-z])(?=[A-Z])", "-", attributes).lower()
-    given = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(hyphenated)}
-    if tag in ("html", "body"):
-        return tag, _ANYWHERE, frozenset()
-    named = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-    # Numbers in names tell pages apart, not parts of a page.
-    names = sorted(set(re.sub(r"\d+", "", named).split()))
-    label = ".".join([tag, *names])
-    if "hidden" in given or "display:none" in given.get("style", "").replace(" ", ""):
-        return label, _ANYWHERE, frozenset(["hidden"])
-    if tag == "main" or given.get("role") == "main":
-        return label, _IN_MAIN, frozenset()
-    describing = ("category-", "has-", "no-", "tag-", "with-")
-    own_names = " ".join(name for name in names if not name.startswith(describing))
-    marks = FURNITURE_WORDS.intersection(re.findall("[a-z]+", own_names)) | FURNITURE & {tag}
-    return label, _IN_ARTICLE if tag == "article" else _ANYWHERE, frozenset(marks)
-
-
-def parse_page(html: str) -> Page:
-    """Read HTML forgivingly, in one pass and without recursion, into blocks of text."""
-    page = Page([], {ROOT: None}, defaultdict(dict))
-    stack = [Element("", ROOT, "")]
-    open_tags, siblings = Counter(), Counter()
-    pieces: list[str] = []
-    owner, linked = stack[0], 0
-
-    def end_block() -> None:
-        nonlocal linked
-        whole = "".join(pieces)
-        if text := " ".join(whole.split()):
-            node = owner.node
-            # Text lying loose in a container is a leaf beside the container's other children.
-            if owner.block_tag not in PARAGRAPHS:
-                page.parents[node := _hash("#text", node)] = owner.node
-            page.blocks.append(Block(node, owner, text, min(linked / len(text), 1.0)))
-        pieces.clear()
-        linked = 0
-
-    def close(tag: str) -> None:
-        while True:
-            closed = stack.pop()
-            open_tags[closed.tag] -= 1
-            if pieces and closed.node != stack[-1].node:
-                end_block()
-            if closed.tag == tag:
-                return
-
-    parts = [None] * 4 + _MARKUP.split(html.removeprefix("\ufeff"))
-    for ending, tag, attributes, text in zip(parts[1::5], parts[2::5], parts[3::5], parts[4::5]):
-        tag = tag and tag.lower()
-        if tag in VOID or tag == "svg" and attributes.endswith("/"):
-            if pieces and tag in ("br", "hr"):
-                pieces.append(" ")
-        elif ending:
-            if open_tags[tag]:
-                close(tag)
-        elif tag:
-            label, scope, marks = _describe(tag, attributes)
-            if tag not in INLINE and tag not in ("button", "label", "select", "svg"):
-                ended = IMPLIED_ENDS.get(tag, ())
-                while (last := stack[-1].block_tag) == "p" or last in HEADINGS or last in ended:
-                    close(last)
-            parent = stack[-1]
-            page.layouts[parent.node][label] = None
-            if tag in INLINE and (not marks or parent.block_tag == "pre"):
-                element = Element(tag, *parent[1:5], parent.link or tag == "a", *parent[6:])
-            else:
-                if pieces:
-                    end_block()
-                # Containers that look alike are told apart by their order.
-                place = ""
-                if tag not in PARAGRAPHS and tag != "tr":
-                    siblings[parent.node, label] += 1
-                    place = siblings[parent.node, label]
-                node = _hash(f"{label} {place}", parent.node)
-                page.parents[node] = parent.node
-                element = _open_block(parent, tag, node, label, scope, marks)
-            stack.append(element)
-            open_tags[tag] += 1
-        if text:
-            owner = stack[-1]
-            pieces.append(_decode_references(text) if "&" in text else text)
-            if owner.link:
-                linked += len(pieces[-1].strip())
-    end_block()
-    return page
-
-
-def _decode_references(text: str) -> str:
-    # A number of eight digits or more is no code point, and Python refuses to read very long ones.
-    if "&#" in text:
-        text = re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text)
-    return unescape(text)
-
-
-def _open_block(
-    parent: Element, tag: str, node: int, label: str, scope: int, marks: frozenset[str]
-) -> Element:
-    furniture = bool(marks) or parent.furniture and scope != _IN_MAIN
-    title_area = parent.title_area and not marks
-    if marks == {"header"} and parent.scope == _IN_ARTICLE and not parent.furniture:
-        title_area = True
-    elif title_area and tag in HEADINGS:
-        furniture = False
-    plain = scope == _IN_ARTICLE or parent.plain_article and label == tag and tag != "div"
-    return Element(
-        tag, node, tag, max(scope, parent.scope), furniture, parent.link, plain, title_area
+    Words travel as packed 32-bit hashes, already counted within each run of pages. Those of a large
+    node are cut into ranges of hashes, so that a task never holds more than a stripe.
+    """
+    large = nodes.where(F.col("chars") > STRIPE_CHARS).select(
+        "key", "pages", F.ceil(F.col("chars") / STRIPE_CHARS).alias("n_stripes")
+    )
+    counted = parsed.select(F.col("nodes.key").alias("keys"), "places", "texts").mapInArrow(
+        _count_words, "key long, words binary, counts binary"
+    )
+    spread = F.arrow_udf(_merge_counts, "n_words long, log_pages double")
+    return (
+        join_group_figures(counted, large, "key", "pages")
+        .mapInArrow(_cut_into_stripes, "key long, stripe long, words binary, counts binary")
+        .repartition("key", "stripe")
+        .groupBy("key", "stripe")
+        .agg(F.collect_list(F.struct("words", "counts")).alias("runs"))
+        .select("key", spread("runs").alias("spread"))
+        .groupBy("key")
+        .agg((F.sum("spread.log_pages") / F.sum("spread.n_words")).alias("mean_log_pages"))
     )
 
 
-def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a run of pages, its sorted words and the number of pages that hold each."""
     for batch in batches:
-        for rows, documents in text_slices(batch["html"]):
-            digests, observations = [], []
-            for page in map(parse_page, documents.to_pylist()):
-                texts = [(block.node, _hash(block.text), len(block.text)) for block in page.blocks]
-                said = [t[1] for t, block in zip(texts, page.blocks) if not block.element.furniture]
-                digests.append(_hash(repr(said)))
-                layouts = [(node, _hash(" ".join(page.layouts[node])), 0) for node in page.parents]
-                seen = dict.fromkeys(layouts + texts)
-                observations.append([(node, page.parents[node], *rest) for node, *rest in seen])
+        for rows, _ in text_slices(pc.binary_join(batch["texts"], "")):
+            keys, places, texts = (pa.concat_arrays([column]) for column in batch[rows].columns)
+            page_of_block = pc.list_parent_indices(places).to_numpy()
+            at = keys.offsets.to_numpy()[page_of_block] + places.flatten().to_numpy()
+            node_of_block, nodes = pd.factorize(keys.flatten().to_numpy()[at])
+
+            words = Words.split(pc.ascii_lower(texts.flatten()))
+            uses = node_of_block[words.rows] << 32 | words.hashes.astype(np.uint32)
+            on_page = uses.view(np.uint64) ^ scramble(page_of_block.astype(np.uint64))[words.rows]
+            uses, counts = np.unique(uses[~pd.Index(on_page).duplicated()], return_counts=True)
+            bounds = np.searchsorted(uses, np.arange(len(nodes) + 1) << 32)
             yield pa.record_batch(
                 {
-                    "host": batch["host"][rows],
-                    "digest": digests,
-                    "seen": pa.array(observations, pa.list_(_OBSERVATION)),
+                    "key": nodes,
+                    "words": packed(uses.astype(np.uint32), bounds),
+                    "counts": packed(counts.astype(np.uint16), bounds),
                 }
             )
 
 
-def _text_nodes(batch: pa.Array) -> pa.Array:
-    nodes = [
-        [block.node for block in parse_page(html).blocks]
-        for _, documents in text_slices(batch)
-        for html in documents.to_pylist()
-    ]
-    return pa.array(nodes, pa.list_(pa.int64()))
-
-
-class Rating(NamedTuple):
-    composite: float
-    importance: float
-
-
-def _rate_branches(trees: pa.Array) -> pa.Array:
-    rated = [list(branch_importance(nodes.as_py()).items()) for nodes in trees]
-    return pa.array(rated, pa.map_(pa.int64(), _RATING))
-
-
-def branch_importance(nodes: list[dict]) -> dict[int, Rating]:
-    """Rate a trunk or branch from the leaves up. A branch is as important as the best node in it.
+def _cut_into_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, bounds = unpacked(batch["words"], np.uint32)
+        counts, _ = unpacked(batch["counts"], np.uint16)
+        rows = np.repeat(np.arange(len(batch)), np.diff(bounds))
+        stripes = words * batch["n_stripes"].fill_null(1).to_numpy()[rows] >> 32
+        starts = np.flatnonzero(np.diff(rows << 32 | stripes, prepend=-1))
+        bounds = np.r_[starts, len(words)]
+        yield pa.record_batch(
+            {
+                "key": batch["key"].take(rows[starts]),
+                "stripe": stripes[starts],
+                "words": packed(words, bounds),
+                "counts": packed(counts, bounds),
+            }
+        )
 
-    A node's composite importance blends the entropy of its layouts with the composite importance
-    of what it holds: its own text, and its children by how often they occur. Its ``rare`` children,
-    if it has any, come already rated.
-    """
-    children = defaultdict(list)
-    for node in nodes:
-        children[node["parent"]].append(node)
-    names = {node["node"] for node in nodes}
-    downwards = [node for node in nodes if node["parent"] not in names]
-    for node in downwards:
-        downwards.extend(children[node["node"]])
-
-    ratings = {}
-    for node in reversed(downwards):
-        below = children[node["node"]]
-        held = [(ratings[child["node"]].composite, child["pages"]) for child in below]
-        best = max((ratings[child["node"]].importance for child in below), default=0.0)
-        if rare := node.get("rare"):
-            held.append((rare["composite"], rare["pages"]))
-            best = max(best, rare["importance"])
-        if node["content"] is not None:
-            held.append((node["content"], node["pages"]))
-        inner = sum(value * pages for value, pages in held) / max(sum(p for _, p in held), 1)
-        share = ATTENUATION ** node["n_layouts"]
-        composite = (1 - share) * node["presentation"] + share * inner
-        ratings[node["node"]] = Rating(composite, max(composite, node["content"] or 0.0, best))
-    return ratings
-
-
-def prune_page(page: Page, importance: Mapping[int, float], min_importance: float) -> str:
-    """The text of the blocks whose importance, weighed by their markup, is high enough."""
-    weighed = []
-    for block in page.blocks:
-        value = importance.get(block.node, 1.0)
-        if block.element.furniture:
-            value *= FURNITURE_WEIGHT
-        elif block.element.plain_article:
-            # Articles may share passages, or be revisions of each other, and are articles still.
-            value = max(value, min_importance)
-        elif block.element.block_tag not in HEADINGS:
-            value *= 1 - block.link_share**2
-        if value >= min_importance:
-            weighed.append((block, value))
-
-    # An article or main element is believed if it holds a fair part of what is left.
-    total = sum(len(block.text) for block, _ in weighed)
-    for scope in (_IN_ARTICLE, _IN_MAIN, _ANYWHERE):
-        if 4 * sum(len(b.text) for b, _ in weighed if b.element.scope >= scope) >= total:
-            break
-    around_paragraphs = _article_nodes(page, [block for block, _ in weighed]) if not scope else ()
-    return " ".join(
-        block.text
-        for block, value in weighed
-        if (block.element.scope >= scope if scope else block.node in around_paragraphs)
-        or value * BESIDE_ARTICLE_WEIGHT >= min_importance
-    )
 
+def _merge_counts(stripes: pa.Array) -> pa.Array:
+    runs = stripes.flatten()
+    words, bounds = unpacked(runs.field("words"), np.uint32)
+    counts, _ = unpacked(runs.field("counts"), np.uint16)
+    edges = bounds[np.r_[0, np.cumsum(pc.list_value_length(stripes).to_numpy())]]
+    merged = []
+    for span in map(slice, edges[:-1], edges[1:]):
+        pages = np.bincount(pd.factorize(words[span])[0], counts[span])
+        merged.append((len(pages), np.log(pages).sum()))
+    return pa.array(merged, pa.struct({"n_words": pa.int64(), "log_pages": pa.float64()}))
 
-def _article_nodes(page: Page, blocks: list[Block]) -> set[int]:
-    """The nodes of the article on a page that declares none, but is mostly paragraphs.
 
-    It is the smallest branch with the headline and most of the paragraphs, or else with them all.
-    """
-    chars, headlines = Counter(), Counter()
-    for block in blocks:
-        if block.element.block_tag == "h1":
-            headlines[page.parents[block.node]] += 1
-        elif block.element.block_tag in PARAGRAPHS:
-            chars[page.parents[block.node]] += len(block.text)
-    in_paragraphs, has_headline = chars.total(), bool(headlines)
-    if 2 * in_paragraphs <= sum(len(block.text) for block in blocks):
-        return set(page.parents)
-    needed = in_paragraphs // 2 + 1 if has_headline else in_paragraphs
-    # Parents come before their children.
-    for top, parent in reversed(page.parents.items()):
-        if chars[top] >= needed and (headlines[top] or not has_headline):
-            break
-        chars[parent] += chars[top]
-        headlines[parent] += headlines[top]
-    inside = {top}
-    for node, parent in page.parents.items():
-        if parent in inside:
-            inside.add(node)
-    return inside
+# ---------------------------------------------------------------------------------------------
+# Pruning a page
+# ---------------------------------------------------------------------------------------------
 
 
 def _prune_pages(
     batches: Iterator[pa.RecordBatch], min_importance: float
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, documents in text_slices(batch["html"]):
-            trees = batch["importance"][rows].to_pandas()
-            texts = [
-                prune_page(parse_page(html), dict(tree or ()), min_importance)
-                for html, tree in zip(documents.to_pylist(), trees)
-            ]
-            located = batch.select(["page_id", "url"])[rows]
-            yield located.append_column("text", pa.array(texts, pa.string()))
+        for rows, _ in text_slices(pc.binary_join(batch["texts"], "")):
+            run = batch[rows]
+            nodes = [list(map(Node._make, own)) for own in _tuples(run["nodes"])]
+            pages = map(Page, nodes, run["places"].to_pylist(), run["texts"].to_pylist())
+            trees = [{key: Rating(*rest) for key, *rest in own} for own in _tuples(run["ratings"])]
+            texts = [prune_page(page, tree, min_importance) for page, tree in zip(pages, trees)]
+            yield run.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+def _tuples(lists: pa.Array) -> list[list[tuple]]:
+    """Lists of structs as lists of tuples, null as empty. Going by column is much faster."""
+    columns = (column.to_numpy(zero_copy_only=False) for column in lists.flatten().flatten())
+    rows = list(zip(*(column.tolist() for column in columns)))
+    ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy()).tolist()
+    return [rows[start:end] for start, end in zip([0, *ends], ends)]
+
+
+def prune_page(
+    page: Page, tree: Mapping[int, Rating], min_importance: float = MIN_IMPORTANCE
+) -> str:
+    """The text of the page's article. A node that the tree does not rate speaks for itself."""
+    kept = _RatedPage(page.nodes, tree, min_importance).kept()
+    return " ".join(text for place, text in zip(page.places, page.texts) if kept[place])
+
+
+class _RatedPage:
+    """A page's nodes with their ratings. Every list here has an entry for each node."""
+
+    def __init__(self, nodes: list[Node], tree: Mapping[int, Rating], min_importance: float):
+        self.nodes, self.min_importance = nodes, min_importance
+        self.parents = [node.parent for node in nodes]
+        self.rated = [node.key in tree for node in nodes]
+        self.ratings = [
+            tree.get(node.key) or Rating(1, 0, 1, node.link_chars / max(node.chars, 1), node.chars)
+            for node in nodes
+        ]
+        self.unlinked = [
+            1.0 if node.tag in HEADINGS else 1 - rating.link_share**2
+            for node, rating in zip(nodes, self.ratings)
+        ]
+        self.in_article = self._down([node.tag == "article" for node in nodes])
+        self.in_declared_part = self._down([node.tag in ("article", "main") for node in nodes])
+        # Articles may share passages, or be revisions of each other, and are articles still.
+        self.article_prose = self._plain_below([node.tag == "article" for node in nodes])
+        self.information = [
+            rating.mean_chars * max(rating.content * free, min_importance * prose, LEAST_CONTENT)
+            for rating, free, prose in zip(self.ratings, self.unlinked, self.article_prose)
+        ]
+
+    def _up(self, values: Sequence[float]) -> list[float]:
+        """The total of each node's branch."""
+        totals = list(values)
+        for place in range(len(totals) - 1, 0, -1):
+            totals[self.parents[place]] += totals[place]
+        return totals
+
+    def _down(self, values: Sequence[int]) -> list[int]:
+        """The greatest value on the way from the root to each node."""
+        inherited = list(values)
+        for place in range(1, len(inherited)):
+            inherited[place] = max(inherited[place], inherited[self.parents[place]])
+        return inherited
+
+    def _plain_below(self, tops: list[bool]) -> list[bool]:
+        """The tops, and the nodes that only plain ones lead to from there."""
+        for place, node in enumerate(self.nodes):
+            tops[place] = tops[place] or node.plain and tops[node.parent]
+        return tops
+
+    def kept(self) -> list[bool]:
+        """Which nodes' texts belong to the article."""
+        marks = self._down(self._standing_marks())
+        # A header's headings are the article's if they change with it, or lie within it.
+        for place, node in enumerate(self.nodes):
+            if marks[place] == HEADER and node.tag in HEADINGS:
+                changing = self.rated[place] and self.ratings[place].content >= self.min_importance
+                marks[place] *= not (changing or self.in_declared_part[place])
+        information = [value * (not mark) for value, mark in zip(self.information, marks)]
+        headlines = self._up([is_one and not m for is_one, m in zip(self._headlines(), marks)])
+        heart = self._heart(information, headlines)
+        top = self._enclosing_branch(heart, information, headlines)
+        inside = self._down([place == top for place in range(len(marks))])
+        important = self._important(heart, information)
+        return [own and not mark and stays for own, mark, stays in zip(inside, marks, important)]
+
+    def _headlines(self) -> list[bool]:
+        """The first-level headings, but for one that a site repeats outside its articles."""
+        return [
+            node.tag == "h1" and node.chars > 0 and (inside or own.content >= self.min_importance)
+            for node, own, inside in zip(self.nodes, self.ratings, self.in_declared_part)
+        ]
+
+    def _standing_marks(self) -> list[int]:
+        """The marks of the markup, less those on a branch that the article evidently lies in."""
+        marks = [node.mark for node in self.nodes]
+        if not any(marks):
+            return marks
+        declared = self._down([mark == DECLARED for mark in marks])
+        held = self._up(self.information)
+        undeclared = self._up([value * (not off) for value, off in zip(self.information, declared)])
+        mains = self._up([node.tag == "main" for node in self.nodes])
+        articles = self._up([node.tag == "article" for node in self.nodes])
+        headlines = self._up(self._headlines())
+
+        def is_overruled(place: int) -> bool:
+            n_leads, all_leads = articles[place] + headlines[place], articles[0] + headlines[0]
+            if mains[place]:
+                return True
+            if marks[place] == DECLARED:
+                is_headlined = 0 < headlines[place] == headlines[0] and 2 * held[place] > held[0]
+                return is_headlined or bool(articles[place]) and not undeclared[0]
+            if articles[place] and (headlines[place] or n_leads == all_leads):
+                return True
+            evident = n_leads or self.rated[place] and not all_leads
+            return marks[place] == SUGGESTED and evident and 2 * undeclared[place] > undeclared[0]
+
+        return [mark and mark * (not is_overruled(place)) for place, mark in enumerate(marks)]
+
+    def _heart(self, information: list[float], headlines: list[int]) -> int:
+        """The container whose own paragraphs say most. Declared articles are favoured."""
+        own = [0.0] * len(information)
+        for parent, value in zip(self.parents[1:], information[1:]):
+            own[parent] += value
+        led = self._down([n.tag == "article" and bool(h) for n, h in zip(self.nodes, headlines)])
+        weighed = [v * 3 ** (inside + has) for v, inside, has in zip(own, self.in_article, led)]
+        return weighed.index(max(weighed))
+
+    def _enclosing_branch(self, heart: int, information: list[float], headlines: list[int]) -> int:
+        """The smallest branch around the heart that is a whole article."""
+        held = self._up(information)
+        prose = self._up([v * (n.tag in PARAGRAPHS) for v, n in zip(information, self.nodes)])
+
+        def is_whole(place: int) -> bool:
+            tag, share = self.nodes[place].tag, held[place] / (held[0] or 1)
+            if tag == "main" or tag == "article" and (headlines[place] or share >= 0.5):
+                return True
+            if self.in_article[place] or tag in _PARTS:
+                return False
+            if headlines[0]:
+                return bool(headlines[place]) and share > HEADLINED_SHARE
+            if self.rated[heart]:
+                return share > ARTICLE_SHARE
+            # With nothing to go by, no paragraph is given up.
+            return 2 * prose[0] > held[0] and prose[place] >= prose[0] * (1 - 1e-9)
+
+        top = heart
+        while top and not is_whole(top):
+            top = self.parents[top]
+        return top
+
+    def _important(self, heart: int, information: list[float]) -> list[bool]:
+        """Which nodes are important enough to stay, by themselves or with their container.
+
+        A node's composite importance blends the entropy of its layouts with the importance of what
+        it holds. The bar is set by the heart's own text, so that copies of a page lower both.
+        """
+        ratings, composite = self.ratings, [0.0] * len(information)
+        chars = [rating.mean_chars for rating in ratings]
+        weighed = [r.mean_chars * r.content * free for r, free in zip(ratings, self.unlinked)]
+        for place in reversed(range(len(ratings))):
+            inner = weighed[place] / (chars[place] or 1)
+            share = ATTENUATION ** ratings[place].n_layouts
+            composite[place] = max(inner, share * inner + (1 - share) * ratings[place].presentation)
+            if place:
+                weighed[self.parents[place]] += composite[place] * chars[place]
+                chars[self.parents[place]] += chars[place]
+
+        own_text = [place for place, parent in enumerate(self.parents) if parent == heart]
+        weightiest = max(own_text, key=information.__getitem__, default=heart)
+        bar = self.min_importance * ratings[weightiest].content
+        is_heart = [place == heart for place in range(len(ratings))]
+        around_heart = self._up(is_heart)
+        is_bounded = self.nodes[heart].tag not in ("", "html", "body")
+        heart_prose = self._plain_below([is_bounded and flag for flag in is_heart])
+
+        def stays(place: int, parent: int) -> bool:
+            if self.article_prose[place] or self.unlinked[place] < self.min_importance:
+                return self.article_prose[place]
+            with_container = composite[parent] >= bar and not around_heart[parent]
+            return heart_prose[place] or composite[place] >= bar or with_container
+
+        return [stays(place, parent) for place, parent in enumerate(self.parents)]

@@ -1,5 +1,7 @@
 import html
+import math
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -7,16 +9,27 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import common, web_pages
-from tallyhouse.llm.web_pages import extract_main_text, parse_page, prune_page, site_style_trees
+from tallyhouse.llm.html_trees import parse_page
+from tallyhouse.llm.web_pages import extract_main_text, parse_pages, prune_page, site_style_trees
 from tests.llm.corpus import prose
 
 PAGES = "page_id long, url string, html string"
+# Made-up pages whose names sound like furniture, or whose furniture has no name.
+MISLEADING = [
+    ('<nav>Home</nav><div class="content-sidebar-wrap"><article><p>{story}', "{story}"),
+    ('<article class="post comments-open"><p>{story}</article><footer>no', "{story}"),
+    ("<article><p>{story}<section id=side-effects><h2>Side effects", "{story} Side effects"),
+    ('<article><p>{story}<h2 id="related-work">Related work</h2>', "{story} Related work"),
+    ('<article><p>{story} at <span class="share-price">41.20</span>.', "{story} at 41.20."),
+    ("<article><p>{story}<article><p>I disagree with {story}</article></article>", "{story}"),
+]
 
 
 def extracted(spark, rows):
     pages = spark.createDataFrame(rows, PAGES).coalesce(2)
-    pages = pages.withColumns(dict.fromkeys(["host", "text", "importance", "n_pages"], F.lit(1)))
-    return extract_main_text(pages, site_style_trees(pages)).collect()
+    pages = pages.withColumns(dict.fromkeys(["host", "text", "nodes", "template"], F.lit(1)))
+    parsed = parse_pages(pages)
+    return extract_main_text(parsed, site_style_trees(parsed)).collect()
 
 
 def unmarked_page(n):
@@ -50,15 +63,64 @@ def test_a_small_section_of_a_large_host_loses_its_own_template(spark):
     assert texts[5:] == [f"Item {n}" for n in range(5000)]
 
 
-def test_ratings_do_not_depend_on_where_the_trunk_ends(spark, monkeypatch):
-    extras = ["", "<ul><li><div><div><div><p>Same</p><h2>Part {}", "<ol><li>Same<li>Step {}"]
+def tree_in_memory(pages):
+    """The parent, pages and rating of each node of one host, from plain counters."""
+    seen, worded = defaultdict(list), defaultdict(list)
+    for page in pages:
+        for place, node in enumerate(page.nodes):
+            seen[node.key, page.nodes[node.parent].key if place else None].append(node)
+            if text := " ".join(t for at, t in zip(page.places, page.texts) if at == place):
+                worded[node.key].append(set(text.lower().split()))
+    tree = {}
+    for (key, parent), nodes in seen.items():
+        if (m := len(nodes)) >= 3:
+            layouts = Counter(node.layout for node in nodes).values()
+            presentation = -sum(n / m * math.log(n / m, m) for n in layouts)
+            texts, chars = worded[key], sum(node.chars for node in nodes)
+            spread = Counter(word for words in texts for word in words).values()
+            entropy = len(texts) >= 3 and sum(math.log(n, len(texts)) for n in spread) / len(spread)
+            links = sum(node.link_chars for node in nodes) / max(chars, 1)
+            tree[key] = parent, m, len(layouts), presentation, 1 - entropy, links, chars / m
+    return tree
+
+
+@pytest.mark.parametrize("stripe_chars", [web_pages.STRIPE_CHARS, 100])
+def test_ratings_equal_those_of_a_tree_in_memory(spark, monkeypatch, stripe_chars):
+    monkeypatch.setattr(web_pages, "STRIPE_CHARS", stripe_chars)
+    extras = ["", "<ul><li><div><div><p>Same <a>link</a><h2>Part {}", "<ol><li>SAME<li>Step {}"]
     rows = [(n, "//a.example/", unmarked_page(n) + extras[n % 3].format(n)) for n in range(14)]
-    pages = spark.createDataFrame(rows, PAGES).coalesce(2)
-    whole = {row.node: row.importance for row in site_style_trees(pages).collect()}
-    monkeypatch.setattr(web_pages, "TRUNK_SHARE", 0.9)
-    split = site_style_trees(pages).collect()
-    assert {row.in_trunk for row in split} == {True, False}
-    assert {row.node: row.importance for row in split} == pytest.approx(whole, abs=1e-8)
+    trees = site_style_trees(parse_pages(spark.createDataFrame(rows, PAGES).coalesce(2)))
+    expected = tree_in_memory([parse_page(page, "a.example") for _, _, page in rows])
+    found = {row.key: row[2:] for row in trees.collect()}
+    assert found == {key: pytest.approx(own, abs=1e-6) for key, own in expected.items()}
+
+
+def test_the_tree_overrules_markup_that_misleads(spark):
+    # Made-up sites, each with what its pages should give.
+    sites = [
+        ("<p>Welcome</p><div class=sidebar-left><p>{story}</div>", "{story}"),
+        ("<div class=post-header><h1>{title}</h1>By us</div><div><p>{story}", "{title} {story}"),
+        ("<header><h1>The Gazette</h1></header><div><p>{story}", "{story}"),
+        ("<article><p>Read on!</article><div><h1>{title}</h1><p>{story}", "{title} {story}"),
+        ("<div><p>{story}<h2>Method</h2><div>Posted in News</div></div>", "{story} Method"),
+        *MISLEADING,
+    ]
+
+    def filled(pattern, n):
+        return pattern.format(title=prose(500 + n, 4, "south"), story=prose(n))
+
+    rows = [
+        (100 * site + n, f"https://{site}.example/{n}", filled(page, n))
+        for site, (page, _) in enumerate(sites)
+        for n in range(20)
+    ]
+    texts = [row.text for row in sorted(extracted(spark, rows))]
+    assert texts == [filled(text, n) for _, text in sites for n in range(20)]
+
+
+@pytest.mark.parametrize(("page", "text"), MISLEADING)
+def test_one_telling_word_in_a_name_condemns_nothing(page, text):
+    assert prune_page(parse_page(page.format(story="A story")), {}) == text.format(story="A story")
 
 
 def test_copies_of_a_page_do_not_turn_its_article_into_template(spark):
@@ -67,13 +129,17 @@ def test_copies_of_a_page_do_not_turn_its_article_into_template(spark):
 
 
 def test_varied_presentation_saves_a_branch_that_content_alone_would_lose():
-    def rate(n_layouts, presentation):
-        node = {"node": 0, "parent": None, "pages": 20, "content": 0.2}
-        rated = node | {"n_layouts": n_layouts, "presentation": presentation}
-        return web_pages.branch_importance([rated])[0].importance
+    page = parse_page("<div><p>A story</p><div><p>Chart")
 
-    assert rate(1, 0.0) == 0.2
-    assert rate(20, 1.0) == pytest.approx(1 - 0.9**20 * 0.8)
+    def text(n_layouts, presentation):
+        box, caption = page.nodes[-2:]
+        tree = {
+            box.key: web_pages.Rating(n_layouts, presentation, 1, 0, 0),
+            caption.key: web_pages.Rating(1, 0, 0.2, 0, 5),
+        }
+        return prune_page(page, tree)
+
+    assert (text(1, 0.0), text(20, 1.0)) == ("A story", "A story Chart")
 
 
 @pytest.mark.parametrize(
@@ -125,10 +191,28 @@ def test_odd_rows_each_give_a_row(spark):
     assert extracted(spark, []) == []
 
 
+def sample_articles(pages):
+    articles = {}
+    for page_id, page in pages.drop("url").collect():
+        article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        articles[page_id] = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+    return articles
+
+
 def test_sample_pages_give_their_articles(spark, medium_dir):
-    pages = dict(spark.read.parquet(f"{medium_dir}/pages.parquet").drop("url").collect())
-    found = web_pages.page_main_texts(spark, medium_dir).collect()
-    assert len(found) == len(pages)
-    for row in found:
-        article = re.search("<article>(.*)</article>", pages[row.page_id], re.DOTALL)[1]
-        assert row.text.split(" ") == html.unescape(re.sub("<[^>]*>", " ", article)).split()
+    found = web_pages.page_main_texts(spark, medium_dir).select("page_id", "text").collect()
+    articles = sample_articles(spark.read.parquet(f"{medium_dir}/pages.parquet"))
+    assert (len(found), dict(found)) == (len(articles), articles)
+
+
+def test_the_tree_finds_the_sample_articles_without_any_markup(spark, data_root):
+    pages = spark.read.parquet(f"{data_root}/sf0.1/pages.parquet")
+    # Without even a headline to go by.
+    parsed = parse_pages(pages.withColumn("html", F.regexp_replace("html", "h1>", "p>")), False)
+    trees, articles = site_style_trees(parsed), sample_articles(pages)
+
+    def share_right(trees):
+        found = extract_main_text(parsed, trees).collect()
+        return sum(row.text == articles[row.page_id] for row in found) / len(found)
+
+    assert share_right(trees) >= 0.99 > share_right(trees.limit(0))

@@ -1,13 +1,17 @@
 """Preparing training data for language models, from raw web pages to files of token ids.
 
 ================== ===============================================================================
-``web_pages``       The main text of web pages, by site style trees
-``quality``         Host-level quality rules, and a co-trained quality classifier
+``web_pages``       The main text of web pages, by site style trees over ``html_trees``
+``quality``         Host-level quality rules
+``classifier``      A co-trained quality classifier
+``toxicity``        Abusive clauses, by the weighted transducers of ``toxic_grammar``
 ``language``        Language identification by Kneser-Ney character models
 ``near_duplicates`` Groups of near copies, by b-bit MinHash
 ``sampling``        Mixing sources by the cube method, and exact uniform sharding
 ``tokens``          Byte-level BPE as a transducer, and patched frame-of-reference token files
 ``neighbours``      Nearest neighbours over balanced posting lists
+``search``          Ranked lexical search by Block-Max MaxScore
+``whitening``       Embedding whitening, by QDWH spectral divide and conquer
 ================== ===============================================================================
 
 The executors must be able to import this package. Intermediate tables go to the folder named by

@@ -247,7 +247,7 @@ def _with_lessons(known: Written, offers: Written, lesson: str) -> DataFrame:
 
 
 def _calibrate(by_fold: np.ndarray, margins: Margins, view: str, known: DataFrame) -> np.ndarray:
-    """The mean of the folds' models, rescaled by Platt's method on the labels that each left out."""
+    """The folds' mean model, rescaled by Platt's method on the labels that each left out."""
 
     def unseen(features: pa.Array, folds: pa.Array) -> pa.Array:
         return pa.array(margins(features, shared.value)[folds.to_numpy(), np.arange(len(folds))])

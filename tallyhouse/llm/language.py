@@ -8,7 +8,7 @@ cost, in which case it is rejected.
 
 Spark counts and smooths the n-grams of all training texts and keeps every one. The most frequent,
 up to a number of bytes, are the head: sorted arrays of hashes, which are broadcast. Words that need
-anything else are put aside, and each block of texts fetches just the part of the tail that they need.
+anything else are put aside, and each block of texts fetches what they need from the tail.
 """
 
 from collections.abc import Iterator, Sequence
@@ -40,6 +40,7 @@ N_VARIANTS = CALIBRATION_FOLDS + 1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Above that of any frequency. Every n-gram needs the empty context, so it is always in the head.
 _ROOT_LEVEL = 1024
+_ARRAYS = "lang string, is_context boolean, keys binary, values binary"
 _FOUND = (
     "found struct<lang_pred: string, score: double, rejected: boolean, "
     "cross_entropy: double, runner_up_entropy: double>"
@@ -326,11 +327,12 @@ def _split(weights: DataFrame, n_variants: int, head_bytes: int) -> LanguageMode
     arrays = (
         weights.where(F.col("level") > tail_level)
         .groupBy("lang", "is_context")
-        .applyInArrow(sort_into_arrays, "lang string, is_context boolean, keys binary, values binary")
+        .applyInArrow(sort_into_arrays, _ARRAYS)
     )
     tables = {
         (lang, is_context): HashTable(
-            np.frombuffer(keys, np.uint64), np.frombuffer(values, np.float32).reshape(-1, n_variants)
+            np.frombuffer(keys, np.uint64),
+            np.frombuffer(values, np.float32).reshape(-1, n_variants),
         )
         for lang, is_context, keys, values in arrays.collect()
     }

@@ -41,6 +41,11 @@ def time_stamp(text: str) -> str:
     return stamp_of(datetime.strptime(text, STAMP_FORMAT))
 
 
+def separator(text: str) -> str:
+    """Accept ``tab`` for the character that is hard to type."""
+    return "\t" if text == "tab" else text
+
+
 def _lake(parser: ArgumentParser) -> None:
     parser.add_argument("--root", required=True, help="folder or URI that holds the layers")
     parser.add_argument("--environment", default=DEFAULT_ENVIRONMENT, help="default: %(default)s")
@@ -60,6 +65,19 @@ def _statements(parser: ArgumentParser) -> None:
     either.add_argument("--uploads", help="Parquet table of uploaded statement files")
 
 
+def _dialect(parser: ArgumentParser) -> None:
+    parser.add_argument("--separator", type=separator, default=",", help="a character, or 'tab'")
+    parser.add_argument(
+        "--encoding", action="append", help="default: UTF-8; repeat it to try several in turn"
+    )
+
+
+def _booking_order(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--booking-order", action="store_true", help="read newest-first statements from their end"
+    )
+
+
 def _rules(parser: ArgumentParser) -> None:
     parser.add_argument("--rules", help="Parquet table of the rules that give transaction types")
 
@@ -105,20 +123,19 @@ def _parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    ledger = command(commands.ledger, _lake, _statements, _rules, _stamp)
+    ledger = command(commands.ledger, _lake, _statements, _dialect, _rules, _booking_order, _stamp)
     ledger.add_argument(
         "--by-currency",
         action=BooleanOptionalAction,
         help="a ledger per account and file currency; default: with --statements or if last time",
     )
-    ledger.add_argument(
-        "--booking-order", action="store_true", help="read newest-first statements from their end"
-    )
+    command(commands.take_up, _lake, _dialect, _rules, _booking_order, _stamp, _output)
     command(commands.ledger_lines, _lake, _lines, _rules, _stamp, _strict)
     command(commands.repair_ledger, _lake, _lines, _stamp)
-    _lines(command(commands.merge_statements, _lake, _statements, _rules), required=False)
+    merge = command(commands.merge_statements, _lake, _statements, _dialect, _rules)
+    _lines(merge, required=False)
     command(commands.upsert_balances, _lake, _lines, _rules)
-    command(commands.pensions, _lake, _workbooks, _platforms, _stamp)
+    command(commands.pensions, _lake, _workbooks, _dialect, _platforms, _stamp)
     command(commands.valuation_history, _lake, _snapshots, _platforms)
     command(commands.nightly, _lake, _lines, _copies, _platforms, _rules, _stamp, _strict, _output)
 
@@ -128,11 +145,17 @@ def _parser() -> ArgumentParser:
     dashboard = command(commands.dashboard, _lake, _platforms, _output)
     dashboard.add_argument("table", choices=[*commands.LEDGER_TABLES, *commands.PENSION_TABLES])
 
-    export = command(commands.export, _lake, _platforms)
+    export = command(commands.export, _lake, _platforms, _dialect)
     export.add_argument("dataset", choices=commands.EXPORTS)
     export.add_argument("--output", required=True, help="new folder for the CSV files")
 
-    stream = command(commands.stream, _lake, _platforms, _rules)
+    convert = command(commands.convert, _lake, _dialect, _stamp)
+    convert.add_argument("kind", choices=commands.DOMAINS)
+    convert.add_argument("--input", required=True, help="folder of the CSV files to convert")
+    convert.add_argument("--to-separator", type=separator, default=",")
+    convert.add_argument("--to-encoding", default="UTF-8")
+
+    stream = command(commands.stream, _lake, _platforms, _rules, _dialect)
     stream.add_argument("source", choices=["files", "lines", "sheets"])
     stream.add_argument("--every", help="poll at an interval like '1 minute' instead of ending")
     stream.add_argument("--files-per-batch", type=int, default=10_000)

@@ -12,11 +12,13 @@ from tallyhouse.ledger import balances
 from tallyhouse.ledger.transactions import cleanse
 from tallyhouse.pensions import performance
 from tallyhouse.pensions.cleansing import named_pension_platforms
-from tallyhouse.plans import exports, ledger_job, nightly_job, pension_job
+from tallyhouse.plans import conversion, exports, intake, ledger_job, nightly_job, pension_job
 from tallyhouse.plans.ledger_job import DAILY_BALANCES, TRANSACTIONS, LedgerJob
 from tallyhouse.plans.merges import BalanceBook, StatementBook, ValuationHistory
 from tallyhouse.plans.pension_job import CLEANSED_DATASETS, PERFORMANCE, PensionJob
 from tallyhouse.sources import statement_files, tables, workbooks
+from tallyhouse.sources.dialects import Dialect
+from tallyhouse.sources.files import Listing
 from tallyhouse.sources.layers import Lake
 from tallyhouse.streaming.files import StatementInbox
 from tallyhouse.streaming.ledger import LiveLedger
@@ -36,27 +38,49 @@ PENSION_TABLES = {
     "pension_kpis": performance.kpis,
     "performance_series": performance.performance_series,
 }
+DOMAINS = {"statements": ledger_job.DOMAIN, "workbooks": pension_job.DOMAIN}
 EXPORTS = (TRANSACTIONS, DAILY_BALANCES, PERFORMANCE, *CLEANSED_DATASETS.values())
 
 
 def ledger(spark: SparkSession, args: Namespace) -> None:
     """Run the bank job over the statement files in the raw folder, landing any new ones first."""
+    job = LedgerJob(_lake(spark, args))
+    if args.statements:
+        exported = Listing.of_folder(spark, args.statements)
+        landed, skipped = statement_files.land_exports(exported, job.raw_folder)
+        log.info("copied %d new statement files to %s", landed, job.raw_folder)
+        _report_skipped(skipped, _lake(spark, args), ledger_job.DOMAIN)
     by_currency = args.by_currency
     if by_currency is None:
-        last = next(LedgerJob(_lake(spark, args)).cleansed.versions(TRANSACTIONS), None)
+        last = next(job.cleansed.versions(TRANSACTIONS), None)
         by_currency = bool(args.statements or last and last.notes.get("by_currency"))
     ledger_job.refresh(
         spark,
         args.root,
         args.environment,
-        new_uploads=_uploads(spark, args),
+        new_uploads=spark.read.parquet(args.uploads) if args.uploads else None,
         stamp=args.stamp,
         rules=_rules(spark, args),
         by_currency=by_currency,
         booking_order=args.booking_order,
+        dialect=_dialect(args),
     )
 
 
+def take_up(spark: SparkSession, args: Namespace) -> None:
+    """Cleanse and stage the bank's exports in the raw folder, and report on every file there."""
+    run = intake.take_up_raw_folder(
+        spark,
+        args.root,
+        args.environment,
+        stamp=args.stamp,
+        rules=_rules(spark, args),
+        dialect=_dialect(args),
+        booking_order=args.booking_order,
+    )
+    _deliver(intake.file_report(run.cleansed), args)
+
+
 def ledger_lines(spark: SparkSession, args: Namespace) -> None:
     """Cleanse and stage a table of statement lines that are already loaded."""
     job = LedgerJob(_lake(spark, args), _rules(spark, args))
@@ -75,8 +99,10 @@ def merge_statements(spark: SparkSession, args: Namespace) -> None:
     book = StatementBook(_lake(spark, args), _rules(spark, args))
     if args.lines:
         book.start_from(spark.read.parquet(args.lines))
-    if (uploads := _uploads(spark, args)) is not None:
-        book.merge(uploads)
+    if args.statements:
+        book.merge(Listing.of_folder(spark, args.statements), _dialect(args))
+    elif args.uploads:
+        book.merge(spark.read.parquet(args.uploads), _dialect(args))
 
 
 def upsert_balances(spark: SparkSession, args: Namespace) -> None:
@@ -87,7 +113,7 @@ def upsert_balances(spark: SparkSession, args: Namespace) -> None:
 def pensions(spark: SparkSession, args: Namespace) -> None:
     """Run the pension job over the holders' workbooks."""
     if args.workbooks:
-        rows, skipped = workbooks.read_exported(spark, args.workbooks)
+        rows, skipped = workbooks.read_exported(spark, args.workbooks, _dialect(args))
         _report_skipped(skipped, _lake(spark, args), pension_job.DOMAIN)
     else:
         rows = spark.read.parquet(args.worksheet_rows)
@@ -147,21 +173,28 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write the newest version of a dataset as CSV files."""
-    job = LedgerJob(_lake(spark, args))
+    job, folder, dialect = LedgerJob(_lake(spark, args)), args.output, _dialect(args)
     if args.dataset == TRANSACTIONS:
         version = job.cleansed.latest(TRANSACTIONS)
         order = version.notes["source_order"]
-        exports.export_transactions(version.read(TRANSACTIONS), args.output, order)
+        exports.export_transactions(version.read(TRANSACTIONS), folder, order, dialect)
     elif args.dataset == DAILY_BALANCES:
-        exports.export_daily_balances(job.staging.read_latest(DAILY_BALANCES), args.output)
+        exports.export_daily_balances(job.staging.read_latest(DAILY_BALANCES), folder, dialect)
     elif args.dataset == PERFORMANCE:
-        exports.export_performance(_pension_job(spark, args).latest_performance(), args.output)
+        exports.export_performance(_pension_job(spark, args).latest_performance(), folder, dialect)
     else:
-        cleansed = _lake(spark, args).layer(pension_job.DOMAIN, "cleansed")
-        _, records = exports.export_cleansed_sheet(cleansed.read_latest(args.dataset), args.output)
+        rows = _lake(spark, args).layer(pension_job.DOMAIN, "cleansed").read_latest(args.dataset)
+        _, records = exports.export_cleansed_sheet(rows, folder, dialect)
         log.info("exported %d records of %s", records, args.dataset)
 
 
+def convert(spark: SparkSession, args: Namespace) -> None:
+    """Publish a folder of statements or exported sheets with another separator and encoding."""
+    exported = _lake(spark, args).layer(DOMAINS[args.kind], "exports")
+    writing = Dialect(args.to_separator, args.to_encoding)
+    conversion.convert(args.input, exported, _dialect(args), writing, args.stamp)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Follow arriving statement files, statement lines or sheet copies."""
     lake = _lake(spark, args)
@@ -170,7 +203,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         return watch_table(spark, lake.path("arrivals", name), schema, args.files_per_batch)
 
     if args.source == "files":
-        running = StatementInbox(lake).follow(args.files_per_batch, args.every)
+        inbox = StatementInbox(lake, _dialect(args))
+        running = inbox.follow(args.files_per_batch, args.every)
     elif args.source == "lines":
         lines = arrivals("statement_lines", tables.STATEMENT_LINES)
         running = LiveLedger(lake, ALL_VIEWS, _rules(spark, args)).follow(lines, args.every)
@@ -181,6 +215,9 @@ def stream(spark: SparkSession, args: Namespace) -> None:
             args.every,
         )
     running.awaitTermination()
+    if args.source == "files":
+        unseen = inbox.outstanding().withColumnRenamed("file_name", "path").drop("size")
+        _report_skipped(unseen, lake, ledger_job.DOMAIN)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -192,12 +229,8 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
     return Lake(spark, args.root, args.environment)
 
 
-def _uploads(spark: SparkSession, args: Namespace) -> DataFrame | None:
-    if args.statements:
-        uploads, skipped = statement_files.read_exports(spark, args.statements)
-        _report_skipped(skipped, _lake(spark, args), ledger_job.DOMAIN)
-        return uploads
-    return spark.read.parquet(args.uploads) if args.uploads else None
+def _dialect(args: Namespace) -> Dialect:
+    return Dialect(args.separator, args.encoding or "UTF-8")
 
 
 def _report_skipped(skipped: DataFrame, lake: Lake, domain: str, shown: int = 20) -> None:

@@ -13,5 +13,13 @@ class MalformedDataError(TallyhouseError, ValueError):
     """A strict run met input that a lenient run would have set aside."""
 
 
+class DialectError(TallyhouseError, ValueError):
+    """A separator or an encoding cannot be used for CSV files."""
+
+
+class UnencodableTextError(TallyhouseError, ValueError):
+    """An export met a character that its encoding cannot express."""
+
+
 class NoVersionError(TallyhouseError, FileNotFoundError):
     """A dataset was asked for, but no complete version of it exists."""

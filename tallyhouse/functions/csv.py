@@ -1,41 +1,64 @@
-"""Splitting CSV text whose layout differs from file to file.
+"""Splitting and joining CSV text whose layout differs from file to file.
 
 Spark's CSV reader matches the files of one scan by column position and rewrites line ends inside
 quotes. These expressions let each file have its own header and leave its text unchanged. Lines end
-in LF or CRLF; a quoted field may hold commas, line breaks and doubled quotes; backslashes, and
+in LF or CRLF; a quoted field may hold separators, line breaks and doubled quotes; backslashes, and
 quotes that do not open a field, are ordinary text.
+
+The patterns mean the same to Java and to Python, so text in a table and in a file is cut alike.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 # Every repetition is possessive: matching takes linear time and no stack, however long a field is.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_IN_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+
+
+def _escaped(separator: str) -> str:
+    return f"\\u{ord(separator):04x}"
+
+
+def record_pattern(separator: str = ",") -> str:
+    """Matches a record that is not empty. A quote that is never closed takes all the rest."""
+    quoted = rf'(?<![^{_escaped(separator)}\n])"{_IN_QUOTES}"?+'
+    return rf'(?:[^"\r\n]++|{quoted}|"|\r(?!\n))++'
+
+
+def unclosed_quote_pattern(separator: str = ",") -> str:
+    """Matches a text in which a field opens with a quote that the rest never closes."""
+    within_field = rf"[^{_escaped(separator)}\n]"
+    return rf'\A(?:[^"]++|(?<!{within_field})"{_IN_QUOTES}"|(?<={within_field})")*+"'
 
 
 def without_byte_order_mark(text: Column) -> Column:
-    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def records(text: Column, keep_empty: bool = False) -> Column:
-    """An array of the text's records. Empty lines are left out, unless ``keep_empty``."""
-    if keep_empty:
-        line = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-        return F.regexp_extract_all(text, F.lit(line), 1)
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+def records(text: Column, separator: str = ",") -> Column:
+    """An array of the text's records. Empty lines are left out."""
+    return F.regexp_extract_all(text, F.lit(record_pattern(separator)), 0)
 
 
-def first_record(text: Column) -> Column:
+def first_record(text: Column, separator: str = ",") -> Column:
     """The text's first record, or null."""
-    return F.regexp_substr(text, F.lit(_RECORD))
+    return F.regexp_substr(text, F.lit(record_pattern(separator)))
+
 
+def has_unclosed_quote(text: Column, separator: str = ",") -> Column:
+    """Whether the text ends inside a quoted field, so that its records cannot be told apart."""
+    return text.rlike(unclosed_quote_pattern(separator))
 
-def fields(record: Column) -> Column:
+
+def fields(record: Column, separator: str = ",") -> Column:
     """An array of a record's fields, with their quotes still on."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ",", -1))
+    mark = _escaped(separator)
+    field = F.lit(rf'((?:"{_IN_QUOTES}")?+[^{mark}]*+){mark}')
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(separator)), field, 1)
+    # Java splits at a backslash and one character without compiling a pattern.
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, "\\" + separator, -1))
 
 
 def unquote(field: Column) -> Column:
@@ -45,7 +68,18 @@ def unquote(field: Column) -> Column:
     return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def has_unclosed_quote(text: Column) -> Column:
-    """Whether a field opens with a quote that the rest of the text never closes."""
-    closed_field, stray_quote = rf'(?<![^,\n])"{_IN_QUOTES}"', r'(?<=[^,\n])"'
-    return text.rlike(rf'\A(?:[^"]++|{closed_field}|{stray_quote})*+"')
+def cells(record: Column, separator: str = ",") -> Column:
+    """An array of the texts of a record's fields."""
+    return F.transform(fields(record, separator), unquote)
+
+
+def record_of(texts: Column, separator: str = ",") -> Column:
+    """The record whose ``cells`` are these texts, null as empty. Only what must be is quoted."""
+    special = rf'["\r\n{_escaped(separator)}{_escaped(BYTE_ORDER_MARK)}]'
+
+    def field(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(special), quoted).otherwise(text)
+
+    joined = F.array_join(F.transform(texts, field), separator, null_replacement="")
+    return F.coalesce(F.nullif(joined, F.lit("")), F.lit('""'))

@@ -13,14 +13,16 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.statement_files import (
     FILE,
     HEADER_RECORD,
-    MISNAMED,
     check_headers,
     data_records,
+    file_key,
     parse_uploads,
 )
 
-LOADED = "loaded"
-REFUSAL_SCHEMA = "file_id bigint, account_id bigint, status string, reason string"
+LOADED, MALFORMED_TIME = "loaded", "malformed_time"
+# A file's name is at most about a kilobyte.
+MAX_BROADCAST_NAMES = 50_000
+REFUSAL_SCHEMA = "file_id bigint, account_id bigint, file_name string, status string, reason string"
 OUTCOME_SCHEMA = (
     f"{REFUSAL_SCHEMA}, records_loaded bigint, "
     "first_datetime timestamp_ntz, last_datetime timestamp_ntz"
@@ -42,7 +44,8 @@ class ScreenedFiles:
 
 def refused(outcomes: DataFrame) -> DataFrame:
     """The files that were not loaded, with their reasons."""
-    return outcomes.where(F.col("status") != LOADED).select(*FILE, "status", "reason")
+    not_loaded = outcomes.where(F.col("status") != LOADED)
+    return not_loaded.select(*file_key(outcomes), "status", "reason")
 
 
 def screen(parsed_files: DataFrame) -> ScreenedFiles:
@@ -50,55 +53,52 @@ def screen(parsed_files: DataFrame) -> ScreenedFiles:
     rows = materialize(parsed_files).rows
     is_refused = F.col("status") != LOADED
     outcomes = materialize(
-        file_outcomes(rows), refused=F.count_if(is_refused), records=F.sum("records_loaded")
+        file_outcomes(rows),
+        refused=F.count_if(is_refused),
+        spoilt=F.count_if(F.col("status") == MALFORMED_TIME),
+        records=F.sum("records_loaded"),
     )
-    records, refusals = data_records(rows).alias("record"), refused(outcomes.rows).alias("refusal")
-    same_file = [F.col(f"record.{key}").eqNullSafe(F.col(f"refusal.{key}")) for key in FILE]
-    accepted = records.join(refusals, same_file, "anti")
+    accepted = data_records(rows)
+    # Files refused for anything but their times have no records.
+    if spoilt := outcomes.metrics["spoilt"]:
+        key = file_key(rows)
+        refusals = outcomes.rows.where(F.col("status") == MALFORMED_TIME).select(key)
+        if spoilt <= MAX_BROADCAST_NAMES:
+            refusals = F.broadcast(refusals)
+        same_file = [F.col(f"record.{name}").eqNullSafe(F.col(f"refusal.{name}")) for name in key]
+        accepted = accepted.alias("record").join(refusals.alias("refusal"), same_file, "anti")
     counts = {
         "files": outcomes.count,
         "files_refused": outcomes.metrics["refused"],
         "records_accepted": outcomes.metrics["records"] or 0,
     }
-    return ScreenedFiles(outcomes.rows, accepted, counts)
+    return ScreenedFiles(outcomes.rows, accepted.drop("file_name"), counts)
 
 
 def file_outcomes(parsed_files: DataFrame) -> DataFrame:
-    """One row per file: its ``status``, the ``reason`` if refused, and what it holds if loaded.
-
-    If the files were read with their ``ledger_currency``, those whose name states none are refused.
-    """
-    by_currency = "ledger_currency" in parsed_files.columns
-    misnamed = F.isnull("ledger_currency") if by_currency else F.lit(False)
+    """One row per file: its ``status``, the ``reason`` if refused, and what it holds if loaded."""
+    key = [*file_key(parsed_files), *{"ledger_currency"}.intersection(parsed_files.columns)]
     bad_record = F.when(F.col("malformed_time"), F.struct("record_no", "date_time"))
     files = (
         with_parsed_time(parsed_files)
-        .groupBy(*FILE)
+        .groupBy(*key)
         .agg(
-            F.bool_or(misnamed).alias("misnamed"),
-            F.max("missing_columns").alias("missing"),
-            F.bool_or("unclosed_quote").alias("unclosed"),
+            F.max("fault").alias("fault"),
+            F.max("reason").alias("reason"),
             F.min(bad_record).alias("bad"),
             F.count_if(F.col("record_no") != HEADER_RECORD).alias("records"),
             F.min("datetime").alias("first"),
             F.max("datetime").alias("last"),
         )
     )
+    has_bad_time = F.isnotnull("bad")
     bad_time = F.format_string("malformed time in record %d: %s", "bad.record_no", "bad.date_time")
-    lacking = F.format_string("missing columns: %s", "missing")
-    # Each status with its test and its reason. The first that applies counts.
-    faults = [
-        ("misnamed", F.col("misnamed"), MISNAMED),
-        ("missing_columns", F.isnotnull("missing"), lacking),
-        ("unclosed_quote", F.col("unclosed"), "a quoted field is never closed"),
-        ("malformed_time", F.isnotnull("bad"), bad_time),
-    ]
-    status = F.coalesce(*[F.when(applies, name) for name, applies, _ in faults], F.lit(LOADED))
+    status = F.coalesce("fault", F.when(has_bad_time, MALFORMED_TIME), F.lit(LOADED))
     loaded = F.col("status") == LOADED
     return files.withColumn("status", status).select(
-        *FILE,
+        *key,
         "status",
-        F.coalesce(*[F.when(applies, reason) for _, applies, reason in faults]).alias("reason"),
+        F.coalesce("reason", F.when(has_bad_time, bad_time)).alias("reason"),
         F.when(loaded, F.col("records")).otherwise(0).alias("records_loaded"),
         F.when(loaded, F.col("first")).alias("first_datetime"),
         F.when(loaded, F.col("last")).alias("last_datetime"),

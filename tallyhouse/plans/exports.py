@@ -1,7 +1,12 @@
-"""CSV exports for spreadsheets and other tools."""
+"""CSV exports for spreadsheets and other tools.
+
+Each export takes a ``dialect``, comma and UTF-8 by default, and further ``options`` of Spark's CSV
+writer. To read an export in any other dialect back, name that dialect again.
+"""
 
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +19,8 @@ from tallyhouse.pensions.performance import PERFORMANCE_MONEY, PERFORMANCE_SCHEM
 from tallyhouse.plans import pension_job
 from tallyhouse.plans.ledger_job import DAILY_BALANCES, TRANSACTIONS, LedgerJob, stage_loaded_lines
 from tallyhouse.plans.pension_job import CLEANSED_DATASETS, PensionJob, stage_latest_copies
-from tallyhouse.sources.csv_tables import CSV_OUTPUT, read_csv
+from tallyhouse.sources.csv_tables import read_csv, write_csv
+from tallyhouse.sources.dialects import COMMA_UTF8, Dialect
 from tallyhouse.sources.layers import Lake, Layer, Version
 from tallyhouse.sources.scratch import scratch_path, scratch_scope
 
@@ -27,28 +33,37 @@ EXPORTED_TRANSACTIONS = (
 
 
 def export_transactions(
-    transactions: DataFrame, folder: str, order: Sequence[str] = LINE_ORDER
+    transactions: DataFrame,
+    folder: str,
+    order: Sequence[str] = LINE_ORDER,
+    dialect: Dialect = COMMA_UTF8,
+    **options,
 ) -> None:
     """Write stored transactions to a new folder, each ledger's in time order within every file."""
     with scratch_scope():
         numbered = chronological(transactions, order)
         in_order = numbered.sortWithinPartitions(*ledger_key(numbered), "position")
-        in_order.write.options(**CSV_OUTPUT).csv(folder)
+        write_csv(in_order, folder, dialect, **options)
 
 
-def export_daily_balances(daily: DataFrame, folder: str) -> None:
+def export_daily_balances(
+    daily: DataFrame, folder: str, dialect: Dialect = COMMA_UTF8, **options
+) -> None:
     """Write daily balances to a new folder, by account and date across the files."""
-    daily.orderBy(*daily_key(daily), "date").write.options(**CSV_OUTPUT).csv(folder)
+    write_csv(daily.orderBy(*daily_key(daily), "date"), folder, dialect, **options)
 
 
-def export_performance(performance: DataFrame, folder: str) -> None:
+def export_performance(
+    performance: DataFrame, folder: str, dialect: Dialect = COMMA_UTF8, **options
+) -> None:
     """Write performance to a new folder, with a subfolder per platform slug, in time order."""
     in_order = with_slug_folder(performance).orderBy("slug_folder", *POT, "timestamp")
-    writer = in_order.drop("platform_slug").write.options(**CSV_OUTPUT)
-    writer.partitionBy("slug_folder").csv(folder)
+    write_csv(in_order.drop("platform_slug"), folder, dialect, ["slug_folder"], **options)
 
 
-def export_cleansed_sheet(cleansed: DataFrame, folder: str) -> tuple[StructType, int]:
+def export_cleansed_sheet(
+    cleansed: DataFrame, folder: str, dialect: Dialect = COMMA_UTF8, **options
+) -> tuple[StructType, int]:
     """Write cleansed snapshots or cashflows to a new folder; return their columns and number.
 
     Every workbook may have further columns of its own, and one header for them all would grow with
@@ -59,18 +74,23 @@ def export_cleansed_sheet(cleansed: DataFrame, folder: str) -> tuple[StructType,
         cleansed = cleansed.withColumn("other_columns", F.to_json(filled))
     counted = Observation()
     in_order = cleansed.sortWithinPartitions("holder_id", "row_id")
-    in_order.observe(counted, F.count("*").alias("records")).write.options(**CSV_OUTPUT).csv(folder)
+    write_csv(in_order.observe(counted, F.count("*").alias("records")), folder, dialect, **options)
     return cleansed.schema, counted.get["records"]
 
 
-def publish_cleansed_sheets(cleansed: Version, exports: Layer, stamp: str | None = None) -> Version:
+def publish_cleansed_sheets(
+    cleansed: Version, exports: Layer, stamp: str | None = None, dialect: Dialect = COMMA_UTF8
+) -> Version:
     """Export both datasets of a cleansed pension version as CSV, under one new version."""
     with exports.publish(stamp) as version:
         for dataset in CLEANSED_DATASETS.values():
-            schema, records = export_cleansed_sheet(cleansed.read(dataset), version.path(dataset))
+            folder = version.path(dataset)
+            schema, records = export_cleansed_sheet(cleansed.read(dataset), folder, dialect)
             version.register(dataset, schema, rows=records)
-            log.info("exported %d records of %s to %s", records, dataset, version.path(dataset))
+            log.info("exported %d records of %s to %s", records, dataset, folder)
         version.notes.update(cleansed.as_source())
+        if dialect != COMMA_UTF8:
+            version.notes["dialect"] = asdict(dialect)
     return version
 
 
@@ -78,28 +98,33 @@ def read_published_sheets(version: Version) -> DataFrame:
     """Both datasets of ``publish_cleansed_sheets``, stacked, with their types restored."""
     datasets = CLEANSED_DATASETS[SNAPSHOT], CLEANSED_DATASETS[CASHFLOW]
     spark = version.layer.spark
-    rows = stack_sides(*[read_csv(spark, version.path(d), version.schema(d)) for d in datasets])
+    dialect = Dialect(**version.notes["dialect"]) if "dialect" in version.notes else None
+    sides = [read_csv(spark, version.path(d), version.schema(d), dialect) for d in datasets]
+    rows = stack_sides(*sides)
     if "other_columns" in rows.columns:
         rows = rows.withColumn("other_columns", F.from_json("other_columns", "map<string, string>"))
     return rows
 
 
 def read_exported_transactions(
-    spark: SparkSession, folder: str, by_currency: bool = False
+    spark: SparkSession, folder: str, by_currency: bool = False, dialect: Dialect | None = None
 ) -> DataFrame:
     ledger = "account_id bigint, ledger_currency string" if by_currency else "account_id bigint"
-    return read_csv(spark, folder, EXPORTED_TRANSACTIONS.replace("account_id bigint", ledger))
+    schema = EXPORTED_TRANSACTIONS.replace("account_id bigint", ledger)
+    return read_csv(spark, folder, schema, dialect)
 
 
 def read_exported_daily_balances(
-    spark: SparkSession, folder: str, by_currency: bool = False
+    spark: SparkSession, folder: str, by_currency: bool = False, dialect: Dialect | None = None
 ) -> DataFrame:
     ledger = "account_id bigint, currency string" if by_currency else "account_id bigint"
-    return read_csv(spark, folder, DAILY_SCHEMA.replace("account_id bigint", ledger))
+    return read_csv(spark, folder, DAILY_SCHEMA.replace("account_id bigint", ledger), dialect)
 
 
-def read_exported_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return read_csv(spark, folder, PERFORMANCE_SCHEMA, recursiveFileLookup=True)
+def read_exported_performance(
+    spark: SparkSession, folder: str, dialect: Dialect | None = None
+) -> DataFrame:
+    return read_csv(spark, folder, PERFORMANCE_SCHEMA, dialect)
 
 
 # ---------------------------------------------------------------------------------------------

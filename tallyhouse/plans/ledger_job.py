@@ -17,14 +17,17 @@ from tallyhouse.ledger import audits, balances, transactions, uploads
 from tallyhouse.ledger.transactions import BOOKING_ORDER, FILE_ORDER, LINE_ORDER
 from tallyhouse.operators.columns import empty_table
 from tallyhouse.sources import statement_files
+from tallyhouse.sources.dialects import COMMA_UTF8, Dialect
 from tallyhouse.sources.layers import DEFAULT_ENVIRONMENT, Lake, Version, fresh_stamp, stamp_of
-from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
+from tallyhouse.sources.scratch import scratch_path, scratch_scope
+from tallyhouse.sources.statement_files import Naming
 
 log = logging.getLogger(__name__)
 
 DOMAIN = "bank-statements"
 TRANSACTIONS, DAILY_BALANCES, REPAIRED_LEDGER = "transactions", "daily_balances", "repaired_ledger"
-QUARANTINE, REFUSED_FILES, INCOMPLETE_FILES = "quarantine", "refused_files", "incomplete_files"
+QUARANTINE, INCOMPLETE_FILES = "quarantine", "incomplete_files"
+LOADED_FILES, REFUSED_FILES = "loaded_files", "refused_files"
 
 
 @dataclass(frozen=True)
@@ -44,11 +47,22 @@ class RawStatements:
 
 
 class LedgerJob:
-    """The stages of the bank job over one lake."""
+    """The stages of the bank job over one lake.
 
-    def __init__(self, lake: Lake, rules: Sequence[Rule] = DEFAULT_RULES):
+    The files in its raw folder are read in ``dialect``, and ``naming`` says whose each one is.
+    """
+
+    def __init__(
+        self,
+        lake: Lake,
+        rules: Sequence[Rule] = DEFAULT_RULES,
+        dialect: Dialect = COMMA_UTF8,
+        naming: Naming = statement_files.numbered,
+    ):
         self.spark = lake.spark
         self.rules = rules
+        self.dialect = dialect
+        self.naming = naming
         self.raw_folder = lake.path(DOMAIN, "raw")
         self.cleansed = lake.layer(DOMAIN, "cleansed")
         self.staging = lake.layer(DOMAIN, "staging")
@@ -61,29 +75,31 @@ class LedgerJob:
 
     def read_raw(self) -> RawStatements:
         """Read the raw folder as text, and publish a list of the files that cannot be read."""
-        rows = materialize(statement_files.read_landed(self.spark, self.raw_folder)).rows
-        faulty = F.isnotnull("missing_columns") | F.col("unclosed_quote")
-        lacking = rows.where(faulty).select(
-            *statement_files.FILE, "missing_columns", "unclosed_quote"
+        rows = self._read_files()
+        lacking = rows.where(F.isnotnull("fault")).select(
+            *statement_files.file_key(rows), "fault", "reason"
         )
         with self.reports.publish() as report:
             listed = report.write(INCOMPLETE_FILES, lacking)
         if listed.count:
             log.warning("%d files cannot be read; see %s", listed.count, listed.path)
-        return RawStatements(statement_files.data_records(rows), listed.rows)
+        return RawStatements(statement_files.data_records(rows).drop("file_name"), listed.rows)
 
     def cleanse_files(
         self, stamp: str | None = None, by_currency: bool = False, booking_order: bool = False
     ) -> Version:
-        """Cleanse all files in the raw folder, listing the refused ones with their reasons.
+        """Cleanse the raw folder, listing every file in it as loaded, or as refused with a reason.
 
         ``by_currency`` keeps a ledger for each account and currency in the files' names. With
         ``booking_order``, the records of a file that runs newest first count from its end.
         """
         with scratch_scope(), self.cleansed.publish(stamp) as version:
-            landed = statement_files.read_landed(self.spark, self.raw_folder, by_currency)
-            files = uploads.screen(landed)
-            if refused := version.write(REFUSED_FILES, files.refused).count:
+            files = uploads.screen(self._read_files(by_currency))
+            is_loaded = F.col("status") == uploads.LOADED
+            dataset = F.when(is_loaded, LOADED_FILES).otherwise(REFUSED_FILES)
+            columns = dict.fromkeys([LOADED_FILES, REFUSED_FILES], files.outcomes.columns)
+            version.write_group("raw_files", files.outcomes.withColumn("dataset", dataset), columns)
+            if refused := files.counts["files_refused"]:
                 log.warning("refused %d files, listed in %s", refused, version.path(REFUSED_FILES))
             records, order = files.accepted, FILE_ORDER
             if booking_order:
@@ -177,6 +193,11 @@ class LedgerJob:
             log.warning("%s; run the bank job first", absent)
             return empty_table(self.spark, balances.DAILY_SCHEMA)
 
+    def _read_files(self, with_currency: bool = False) -> DataFrame:
+        return statement_files.read_landed(
+            self.spark, self.raw_folder, with_currency, self.dialect, self.naming
+        )
+
     def _audits(self, is_transaction: Column) -> dict[str, Column]:
         """Aggregates that count the transactions with each kind of gap, and of each type."""
         tests = {name: F.isnull(column) for name, column in audits.NULL_COUNTS.items()}
@@ -184,6 +205,11 @@ class LedgerJob:
         return {name: F.count_if(is_transaction & test) for name, test in tests.items()}
 
 
+def raw_files(cleansed: Version) -> DataFrame:
+    """The outcome of every file that the raw folder held when this version was cleansed."""
+    return cleansed.read(LOADED_FILES).unionByName(cleansed.read(REFUSED_FILES))
+
+
 def _log_audits(version: Version) -> None:
     figures = version.metrics[TRANSACTIONS]
     log.info("cleansed %d lines: %s", version.notes["rows_in"], figures)
@@ -201,17 +227,19 @@ def refresh(
     rules: Sequence[Rule] | DataFrame = DEFAULT_RULES,
     by_currency: bool = False,
     booking_order: bool = False,
+    dialect: Dialect = COMMA_UTF8,
+    naming: Naming = statement_files.numbered,
 ) -> LedgerRun:
     """Run the whole bank job: land any uploads, cleanse the raw folder, and stage daily balances.
 
     A stage that fails raises, and publishes nothing. Running again is always safe. Given the
     ``stamp`` of a stopped run, the stages that it completed are kept and only the rest is done.
 
-    ``rules`` is a list or a rule table. ``LedgerJob.cleanse_files`` explains the last two options.
+    ``rules`` is a list or a rule table. ``LedgerJob`` and its ``cleanse_files`` explain the rest.
     """
     if isinstance(rules, DataFrame):
         rules = rules_from_table(rules)
-    job = LedgerJob(Lake(spark, root, environment), rules)
+    job = LedgerJob(Lake(spark, root, environment), rules, dialect, naming)
     stamp = stamp or fresh_stamp(job.cleansed, job.staging)
     log.info("bank job run %s in %s", stamp, environment)
     if new_uploads is not None:

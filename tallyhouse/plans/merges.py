@@ -21,6 +21,8 @@ from tallyhouse.plans import ledger_job, pension_job
 from tallyhouse.plans.ledger_job import loaded_before
 from tallyhouse.session import MAX_BROADCAST_KEYS
 from tallyhouse.sources import statement_files
+from tallyhouse.sources.dialects import COMMA_UTF8, Dialect
+from tallyhouse.sources.files import Listing
 from tallyhouse.sources.keyed_table import INSERTED, KeyedTable, never
 from tallyhouse.sources.layers import Lake, Version
 from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
@@ -55,10 +57,17 @@ class StatementBook:
         )
         self._table.merge(step, transactions.with_month(stored), replace_if=never)
 
-    def merge(self, new_uploads: DataFrame) -> Version:
-        """Insert the transactions that are not stored yet, and publish a report of the merge."""
+    def merge(self, statements: DataFrame | Listing, dialect: Dialect = COMMA_UTF8) -> Version:
+        """Insert the transactions that are not stored yet, and publish a report of the merge.
+
+        ``statements`` is a table of uploads, or the files in a folder.
+        """
         with scratch_scope(), self.reports.publish() as report:
-            files = uploads.screen(statement_files.parse_uploads(new_uploads))
+            if isinstance(statements, Listing):
+                parsed = statement_files.read_listed(statements, dialect=dialect)
+            else:
+                parsed = statement_files.parse_uploads(statements, dialect.separator)
+            files = uploads.screen(parsed)
             report.write(ledger_job.REFUSED_FILES, files.refused)
             cleansed = transactions.cleanse(files.accepted, FILE_ORDER, self.rules).withColumns(
                 {"origin": F.lit("inserted"), "source_id": F.col("file_id")}

@@ -1,18 +1,25 @@
-"""Headed CSV tables for exchange with spreadsheets and other tools.
+"""Headed, typed CSV tables for exchange with spreadsheets and other tools.
 
-The dialect is the common one, with doubled quotes, and it keeps padding and microseconds, which
-Spark's defaults drop. Write it with ``rows.write.options(**CSV_OUTPUT).csv(folder)``.
+Quotes are doubled, as is common, and padding and microseconds are kept, which Spark's defaults
+drop. Spark also replaces what an encoding cannot express; here that is an error in both directions.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tallyhouse.errors import MalformedDataError, UnencodableTextError
+from tallyhouse.functions import csv
 from tallyhouse.functions.parsing import null_if_missing
+from tallyhouse.sources.csv_files import CsvFiles
+from tallyhouse.sources.dialects import COMMA_UTF8, Dialect, reporting_unencodable_text
+from tallyhouse.sources.files import Listing
 
-_DIALECT = {
+_CONVENTIONS = {
     "header": True,
-    "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
@@ -21,15 +28,90 @@ _DIALECT = {
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_ALL_CHARSETS_SETTING = "spark.sql.legacy.javaCharsets"
 
-# A file with line breaks inside quotes is read by one task, so files are kept to a modest size.
+# Spreadsheets open no more rows than this.
 ROWS_PER_FILE = 1_000_000
-CSV_OUTPUT = {**_DIALECT, "maxRecordsPerFile": ROWS_PER_FILE}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
-    """Read with declared types. Missing-value tokens become null; other headers or types fail."""
-    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    rows = spark.read.schema(schema).options(**{**_DIALECT, **strict, **options}).csv(path)
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    return rows.withColumns({name: null_if_missing(F.col(f"`{name}`")) for name in texts})
+def write_csv(
+    rows: DataFrame,
+    folder: str,
+    dialect: Dialect = COMMA_UTF8,
+    partition_by: Sequence[str] = (),
+    **options,
+) -> None:
+    """Write to a new folder; ``options`` go to Spark's writer.
+
+    If the encoding lacks a character of any header or text, the write fails and commits no file.
+    """
+    headers = [name for name in rows.columns if name not in partition_by]
+    try:
+        "".join(headers).encode(dialect.encoding)
+    except UnicodeEncodeError:
+        raise UnencodableTextError(f"{dialect.encoding} cannot express {headers}") from None
+    texts = [name for name in _text_columns(rows) if name in headers]
+    checked = rows.withColumns({name: dialect.encodable(F.col(f"`{name}`")) for name in texts})
+    writer = checked.write.partitionBy(*partition_by).option("maxRecordsPerFile", ROWS_PER_FILE)
+    own = {"sep": dialect.separator, "encoding": dialect.encoding}
+    with _any_charset(rows.sparkSession, dialect), reporting_unencodable_text():
+        writer.options(**_CONVENTIONS | own | options).csv(folder)
+
+
+def read_csv(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    dialect: Dialect | None = None,
+    **options,
+) -> DataFrame:
+    """Read with declared types. Missing-value tokens become null; other headers or types fail.
+
+    With a ``dialect``, every byte of every file is first checked against its encodings. Without
+    one, the files are trusted to be UTF-8, as ``write_csv`` makes them by default, and are left to
+    Spark's reader with its ``options``.
+    """
+    if dialect is None:
+        strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+        reader = spark.read.schema(schema).options(**_CONVENTIONS | strict | options)
+        rows = reader.csv(folder, recursiveFileLookup=True)
+    elif options:
+        raise ValueError("give either a dialect or options for Spark's reader")
+    else:
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        rows = _read_checked(spark, folder, declared, dialect)
+    return rows.withColumns({n: null_if_missing(F.col(f"`{n}`")) for n in _text_columns(rows)})
+
+
+def _read_checked(
+    spark: SparkSession, folder: str, schema: StructType, dialect: Dialect
+) -> DataFrame:
+    is_marker = F.col("file_name").rlike(r"(\A|/)[._]")
+    parts = CsvFiles.survey(Listing.of_folder(spark, folder).where(~is_marker), dialect)
+    other_header = csv.cells(F.col("header"), dialect.separator) != F.lit(schema.names)
+    problem = F.coalesce("reason", F.when(other_header, f"the header is not {schema.names}"))
+    problems = parts.files.where(F.col("size") > 0).select("file_name", problem.alias("problem"))
+    if faulty := problems.dropna().first():
+        raise MalformedDataError(f"cannot read {folder}/{faulty.file_name}: {faulty.problem}")
+    records = parts.records().where(F.col("record_no") > 0)
+    cells = records.select(csv.cells(F.col("record"), dialect.separator).alias("cells"))
+    texts = [F.nullif(F.get("cells", place), F.lit("")) for place in range(len(schema))]
+    return cells.select([text.cast(f.dataType).alias(f.name) for text, f in zip(texts, schema)])
+
+
+def _text_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+
+
+@contextmanager
+def _any_charset(spark: SparkSession, dialect: Dialect) -> Iterator[None]:
+    """Let Spark write encodings such as Windows-1252 inside the block, which it otherwise won't."""
+    if dialect.encoding.upper() == "UTF-8":
+        yield
+        return
+    before = spark.conf.get(_ALL_CHARSETS_SETTING)
+    spark.conf.set(_ALL_CHARSETS_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_ALL_CHARSETS_SETTING, before)

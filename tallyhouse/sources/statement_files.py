@@ -1,20 +1,26 @@
-"""Statement CSV files: landing uploads in a folder, and reading them whatever their layout.
+"""Statement CSV files: landing them in a folder, and reading them whatever their layout.
 
-One parser reads every file, whatever its size. As with any CSV that may hold line breaks in
-quotes, the work is shared out between files and not within one.
+Reading a folder accounts for every file in it. Each has a row numbered 0, which says why if it
+cannot be used, and each record of the others has a row with the five required fields as text.
 """
 
-import uuid
-from collections.abc import Iterator, Sequence
+import hashlib
+import shutil
+from collections.abc import Callable, Iterator
+from dataclasses import replace
+from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import NoVersionError
 from tallyhouse.functions import csv
 from tallyhouse.functions.parsing import null_if_missing
+from tallyhouse.operators.columns import with_column_once
+from tallyhouse.sources.csv_files import NEVER_CLOSED, UNCLOSED_QUOTE, CsvFiles
+from tallyhouse.sources.dialects import COMMA_UTF8, Dialect
+from tallyhouse.sources.files import Listing, Store
 from tallyhouse.sources.storage import Folder
 
 # The headers that a statement must have, with the column that each becomes.
@@ -32,171 +38,257 @@ HEADER_RECORD = 0
 RECORD_SCHEMA = "file_id bigint, record_no bigint, account_id bigint, " + ", ".join(
     f"{name} string" for name in REQUIRED_HEADERS.values()
 )
+MISNAMED = "the name is not statement_<number>_<CURRENCY>_<first day>_<last day>.csv"
 
 _SUBFOLDERS = 64
-_LANDED_NAME = r"/account_(-?\d+)_file_(-?\d+)(?:_([A-Z]{3}))?\.csv\z"
-_EXPORTED_NAME = r"(?s)^statement_(\d+)_([A-Z]{3})_.*\.csv\z"
-MISNAMED = "the name is not statement_<number>_<CURRENCY>_....csv"
+_COPY_BYTES = 8 << 20
+_DAY = r"\d{4}-\d\d-\d\d"
+_LANDED_NAME = r"\Aaccount_(-?\d+)_file_(-?\d+)(?:_([A-Z]{3}))?\.csv\z"
+_BANK_NAME = rf"\Astatement_(\d+)_([A-Z]{{3}})_{_DAY}_{_DAY}\.csv\z"
+# What is left of the bank's name when a holder or a browser has changed its end.
+_EXPORTED_NAME = r"(?s)\Astatement_(\d+)_([A-Z]{3})_.*\.csv\z"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LANDED_FILES = {"pathGlobFilter": "account_*_file_*.csv", "recursiveFileLookup": "true"}
+
+# Adds the ``file_id`` that orders an account's files, ``account_id`` and ``ledger_currency`` to a
+# table with a ``file_name``. A file without an account is misnamed.
+Naming = Callable[[DataFrame], DataFrame]
+
+
+def numbered(files: DataFrame) -> DataFrame:
+    """Identify landed uploads and the bank's exports, renamed ones too, by numbers.
+
+    An export's account is the number in its name, and its ``file_id`` rises with the last date.
+    """
+    name = F.substring_index("file_name", "/", -1)
+    account, upload, currency = (F.regexp_extract(name, _LANDED_NAME, part) for part in (1, 2, 3))
+    number, stated = (F.regexp_extract(name, _EXPORTED_NAME, part) for part in (1, 2))
+    last_date = F.regexp_extract(name, rf"(?s).*({_DAY})", 1).try_cast("date")
+    last_day = F.least(F.greatest(F.unix_date(last_date), F.lit(0)), F.lit(2**17 - 1))
+    tie_break = F.shiftrightunsigned(F.xxhash64("file_name"), 18)
+    by_date = F.shiftleft(last_day.cast("long"), 46) + tie_break
+    return files.withColumns(
+        {
+            "file_id": F.coalesce(upload.try_cast("long"), by_date),
+            "account_id": F.concat(account, number).try_cast("long"),
+            "ledger_currency": F.nullif(F.concat(currency, stated), F.lit("")),
+        }
+    )
+
+
+def bank_named(files: DataFrame) -> DataFrame:
+    """Identify only files with the bank's own whole name, by texts.
+
+    The account is the number exactly as it is written, of any length, and the names give the order.
+    """
+    name = F.substring_index("file_name", "/", -1)
+    number, currency = (F.nullif(F.regexp_extract(name, _BANK_NAME, n), F.lit("")) for n in (1, 2))
+    subfolder = F.left("file_name", F.length("file_name") - F.length(name))
+    return files.withColumns(
+        {"file_id": F.concat(name, subfolder), "account_id": number, "ledger_currency": currency}
+    )
+
+
+# ---------------------------------------------------------------------------------------------
+# Landing
+# ---------------------------------------------------------------------------------------------
 
 
 def land(uploads: DataFrame, folder: str) -> int:
     """Write each upload (``file_id``, ``account_id``, ``csv_text``) as a file; count the new ones.
 
-    The executors write the files. A file appears whole or not at all, and one that has already
-    landed is left alone, so a retried task or a repeated run does no harm. If the upload has a
-    ``file_name`` that states a currency, the landed name ends in that currency.
+    The executors write the files, in UTF-8. A file appears whole or not at all, and one that has
+    already landed is left alone, so a retried task or a repeated run does no harm. If the upload
+    has a ``file_name`` that states a currency, the landed name ends in that currency.
     """
-    spark = uploads.sparkSession
-    target = Folder(spark, folder)
+    name = F.col("file_name") if "file_name" in uploads.columns else F.lit("")
+    currency = F.regexp_extract(name, _EXPORTED_NAME, 2).alias("currency")
+    return _land_each(uploads.select(*FILE, currency, "csv_text"), folder, _write_upload)
+
+
+def land_exports(exports: Listing, folder: str) -> tuple[int, DataFrame]:
+    """Copy the bank's exports byte for byte. Returns how many are new, and the files left behind.
+
+    A copy keeps its name, in a subfolder named for its content. So copying again adds nothing, and
+    a different export of the same name is kept too. The others have a ``path`` and a ``reason``.
+    """
+    is_export = F.isnotnull("account_id")
+    files = numbered(exports.files)
+    wanted = files.where(is_export).select("file_name").repartition(exports.n_tasks, "file_name")
+    landed = _land_each(wanted, folder, partial(_copy_export, source_uri=exports.uri))
+    path = F.concat(F.lit(f"{exports.uri}/"), "file_name").alias("path")
+    return landed, files.where(~is_export).select(path, F.lit(MISNAMED).alias("reason"))
+
+
+def _land_each(rows: DataFrame, folder: str, write: Callable[..., bool]) -> int:
+    target = Folder(rows.sparkSession, folder)
     target.create()
-    uri = target.uri.replace("s3a://", "s3://", 1)
+    uri = target.uri
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = arrow_fs.FileSystem.from_uri(uri)
+        store = Store(uri)
         for batch in batches:
-            landed = sum(_write_once(files, root, **upload) for upload in batch.to_pylist())
-            yield pa.record_batch({"landed": [landed]})
+            yield pa.record_batch({"new": [sum(write(store, **row) for row in batch.to_pylist())]})
 
-    name = F.col("file_name") if "file_name" in uploads.columns else F.lit("")
-    currency = F.regexp_extract(name, _EXPORTED_NAME, 2).alias("currency")
-    counts = uploads.select(*FILE, currency, "csv_text").mapInArrow(write_files, "landed bigint")
-    return counts.agg(F.sum("landed")).first()[0] or 0
+    return rows.mapInArrow(write_files, "new bigint").agg(F.sum("new")).first()[0] or 0
 
 
-def _write_once(
-    files: arrow_fs.FileSystem,
-    root: str,
-    file_id: int,
-    account_id: int,
-    currency: str | None,
-    csv_text: str,
+def _write_upload(
+    store: Store, file_id: int, account_id: int, currency: str | None, csv_text: str
 ) -> bool:
-    # Spark lists subfolders in parallel, and skips files of no bytes.
-    folder = f"{root}/{file_id % _SUBFOLDERS:02d}"
+    # Subfolders are listed in parallel, and a stream would not see a file of no bytes.
     ending = f"_{currency}.csv" if currency else ".csv"
-    path = f"{folder}/account_{account_id}_file_{file_id}{ending}"
-    if files.get_file_info(path).is_file:
-        return False
-    files.create_dir(folder)
-    pending = f"{folder}/.pending-{uuid.uuid4().hex}"
-    with files.open_output_stream(pending) as stream:
-        stream.write(csv_text.encode() or b"\n")
-    files.move(pending, path)
-    return True
-
-
-def read_exports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The bank's own exports as uploads, and the ``path`` and ``reason`` of every other file.
-
-    ``file_id`` rises with the last date in the name, if there is one, and is the same whenever the
-    same text is read.
-    """
-    name = F.col("file_name")
-    files = (
-        spark.read.format("binaryFile")
-        .load(folder, recursiveFileLookup=True)
-        .withColumn("file_name", F.substring_index("path", "/", -1))
-        .withColumn("account_id", F.regexp_extract(name, _EXPORTED_NAME, 1).try_cast("long"))
-    )
-    last_date = F.regexp_extract(name, r"(?s).*(\d{4}-\d\d-\d\d)", 1).try_cast("date")
-    last_day = F.least(F.greatest(F.unix_date(last_date), F.lit(0)), F.lit(2**17 - 1))
-    fingerprint = F.xxhash64("account_id", F.regexp_extract(name, _EXPORTED_NAME, 2), "content")
-    file_id = F.shiftleft(last_day.cast("long"), 46) + F.shiftrightunsigned(fingerprint, 18)
-    uploads = files.where(F.isnotnull("account_id")).select(
-        file_id.alias("file_id"), "account_id", name, _text("content").alias("csv_text")
-    )
-    skipped = files.where(F.isnull("account_id")).select("path", F.lit(MISNAMED).alias("reason"))
-    return uploads, skipped
+    name = f"{file_id % _SUBFOLDERS:02d}/account_{account_id}_file_{file_id}{ending}"
+    if is_new := name not in store:
+        with store.create(name) as stream:
+            stream.write(csv_text.encode() or b"\n")
+    return is_new
+
+
+def _copy_export(store: Store, source_uri: str, file_name: str) -> bool:
+    with Store(source_uri).open(file_name) as source:
+        digest = hashlib.sha256()
+        while data := source.read(_COPY_BYTES):
+            digest.update(data)
+        content = digest.hexdigest()
+        name = f"{content[:2]}/{content[2:24]}/{file_name.rpartition('/')[2]}"
+        if is_new := name not in store:
+            source.seek(0)
+            with store.create(name) as stream:
+                shutil.copyfileobj(source, stream, _COPY_BYTES)
+    return is_new
+
+
+# ---------------------------------------------------------------------------------------------
+# Reading
+# ---------------------------------------------------------------------------------------------
 
 
 def watch_landed(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the files that land in the folder, as uploads."""
+    """A stream of the ``file_name`` and ``size`` of the files that land. None is opened."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_uploads(reader.load(folder, maxFilesPerTrigger=files_per_batch, **_LANDED_FILES))
+    files = reader.load(folder, maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    below_folder = F.substr("path", F.lit(len(Folder(spark, folder).qualified) + 2))
+    return files.select(below_folder.alias("file_name"), F.col("length").alias("size"))
+
+
+def read_landed(
+    spark: SparkSession,
+    folder: str,
+    with_currency: bool = False,
+    dialect: Dialect = COMMA_UTF8,
+    naming: Naming = numbered,
+) -> DataFrame:
+    """Read every file below the folder, as ``read_listed`` does."""
+    if not Folder(spark, folder).exists():
+        raise NoVersionError(f"no statements have landed in {folder}")
+    return read_listed(Listing.of_folder(spark, folder), with_currency, dialect, naming)
 
 
-def read_landed(spark: SparkSession, folder: str, with_currency: bool = False) -> DataFrame:
-    """Read every landed file into rows like those of ``parse_uploads``.
+def read_listed(
+    listing: Listing,
+    with_currency: bool = False,
+    dialect: Dialect = COMMA_UTF8,
+    naming: Naming = numbered,
+) -> DataFrame:
+    """Read files of any size into rows like those of ``parse_uploads``, with their ``file_name``.
 
-    ``with_currency`` adds the ``ledger_currency`` that the upload's name stated, or null.
+    ``with_currency`` adds the ``ledger_currency``, and a file whose name states none is misnamed.
+    Misnamed files are not opened.
     """
-    if not Folder(spark, folder).exists():
-        raise NoVersionError(f"no statements have landed in {folder}")
-    files = spark.read.format("binaryFile").load(folder, **_LANDED_FILES)
-    return parse_uploads(_as_uploads(files), carried=["ledger_currency"] if with_currency else [])
+    is_named, currency = F.isnotnull("account_id"), []
+    if with_currency:
+        is_named, currency = is_named & F.isnotnull("ledger_currency"), ["ledger_currency"]
+    identity = [*FILE, *currency]
+    named = replace(listing, files=naming(listing.files))
+    misnamed = named.files.where(~is_named).select(
+        "file_name", *identity, F.lit("misnamed").alias("fault"), F.lit(MISNAMED).alias("reason")
+    )
+    surveyed = CsvFiles.survey(named.where(is_named), dialect)
+    files = _with_column_faults(_with_layout(naming(surveyed.files), dialect.separator))
+    outcomes = files.select(misnamed.columns).union(misnamed)
+    outcomes = outcomes.withColumn("record_no", F.lit(HEADER_RECORD))
+    records = surveyed.records(files, [*identity, "places"])
+    return (
+        _with_fields(records.where(F.col("record_no") != HEADER_RECORD), dialect.separator)
+        .select(*_record_columns(), *currency, "file_name")
+        .unionByName(outcomes, allowMissingColumns=True)
+    )
 
 
-def check_headers(uploads: DataFrame) -> DataFrame:
+def check_headers(uploads: DataFrame, separator: str = ",") -> DataFrame:
     """One row per upload: how many columns it has, and which required ones it lacks."""
-    header = csv.first_record(csv.without_byte_order_mark(F.col("csv_text")))
-    return _with_layout(uploads.select(*FILE, header.alias("header"))).select(
+    header = csv.first_record(csv.without_byte_order_mark(F.col("csv_text")), separator)
+    return _with_layout(uploads.select(*FILE, header.alias("header")), separator).select(
         *FILE, "column_count", "missing_columns", F.isnull("missing_columns").alias("accepted")
     )
 
 
-def parse_uploads(uploads: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """One row per record with the five required fields as text, without any shuffle.
+def parse_uploads(uploads: DataFrame, separator: str = ",") -> DataFrame:
+    """One row per record of a table of uploads, with the five required fields as text.
 
-    Every file also has a row for its header, numbered 0. Its ``missing_columns`` names the required
-    headers that the file lacks, and ``unclosed_quote`` says that it ends inside a quoted field, so
-    that its records cannot be told apart. Such files have no other rows. The ``carried`` columns of
-    an upload are repeated on all of its rows.
+    Every file also has a row numbered 0. If its ``fault`` is set, the file has no other rows, and
+    ``reason`` says what must be put right.
     """
     text = F.col("csv_text")
-    files = _with_layout(
-        uploads.select(*FILE, *carried, csv.without_byte_order_mark(text).alias("csv_text"))
-        .withColumn("header", csv.first_record(text))
-        .withColumn("unclosed_quote", csv.has_unclosed_quote(text))
-    )
-    readable = F.isnull("missing_columns") & ~F.col("unclosed_quote")
-    records = F.when(readable, csv.records(text)).otherwise(F.array("header"))
-    is_data = F.col("record_no") != HEADER_RECORD
-    columns = list(REQUIRED_HEADERS.values())
-    faults = ["missing_columns", "unclosed_quote"]
-    return (
-        files.select("*", F.posexplode(records).alias("record_no", "record"))
-        .withColumn("fields", F.when(is_data, csv.fields(F.col("record"))))
-        .withColumns({name: F.get("fields", F.col("places")[i]) for i, name in enumerate(columns)})
-        .withColumns({name: csv.unquote(F.col(name)) for name in columns})
-        .withColumns({name: null_if_missing(F.col(name)) for name in columns})
-        .withColumn("record_no", F.col("record_no").cast("long"))
-        .select("file_id", "record_no", "account_id", *columns, *carried, *faults)
+    files = (
+        uploads.select(*FILE, csv.without_byte_order_mark(text).alias("csv_text"))
+        .withColumn("header", csv.first_record(text, separator))
+        .withColumn("fault", F.when(csv.has_unclosed_quote(text, separator), UNCLOSED_QUOTE))
+        .withColumn("reason", F.when(F.isnotnull("fault"), NEVER_CLOSED))
     )
+    files = _with_column_faults(_with_layout(files, separator))
+    records = F.when(F.isnull("fault"), csv.records(text, separator)).otherwise(F.array("header"))
+    rows = files.select("*", F.posexplode(records).alias("record_no", "record"))
+    return _with_fields(rows, separator).select(*_record_columns(), "fault", "reason")
 
 
 def data_records(rows: DataFrame) -> DataFrame:
-    """Leave out the rows that stand for headers."""
-    return rows.where(F.col("record_no") != HEADER_RECORD).drop("missing_columns", "unclosed_quote")
+    """Leave out the rows that stand for files."""
+    return rows.where(F.col("record_no") != HEADER_RECORD).drop("fault", "reason")
 
 
-def _text(content: str) -> Column:
-    return F.make_valid_utf8(F.col(content).cast("string"))
+def file_key(rows: DataFrame) -> list[str]:
+    """The columns that tell files apart: their ids, and ``file_name`` if they lie in a folder."""
+    return [*FILE, *{"file_name"}.intersection(rows.columns)]
 
 
-def _as_uploads(files: DataFrame) -> DataFrame:
-    account_id, file_id, currency = (
-        F.regexp_extract("path", _LANDED_NAME, group) for group in (1, 2, 3)
-    )
-    return files.select(
-        file_id.try_cast("long").alias("file_id"),
-        account_id.try_cast("long").alias("account_id"),
-        F.nullif(currency, F.lit("")).alias("ledger_currency"),
-        _text("content").alias("csv_text"),
-    ).dropna(subset=list(FILE))
+def _record_columns() -> list:
+    return ["file_id", F.col("record_no").cast("long"), "account_id", *REQUIRED_HEADERS.values()]
 
 
-def _with_layout(files: DataFrame) -> DataFrame:
+def _with_layout(files: DataFrame, separator: str) -> DataFrame:
     """From the ``header`` record, find where the required columns stand and which are absent."""
     names = F.col("names")
     absent = [F.when(~F.array_contains(names, name), name) for name in REQUIRED_HEADERS]
     places = [F.array_position(names, name).cast("int") - 1 for name in REQUIRED_HEADERS]
-    header_fields = F.transform(csv.fields(F.col("header")), csv.unquote)
-    return files.withColumn("names", F.coalesce(header_fields, F.array())).withColumns(
+    header_cells = F.coalesce(csv.cells(F.col("header"), separator), F.array())
+    return with_column_once(files, "names", header_cells).withColumns(
         {
             "column_count": F.size(names),
             "missing_columns": F.nullif(F.concat_ws(", ", *absent), F.lit("")),
             "places": F.array(*places),
         }
     )
+
+
+def _with_column_faults(files: DataFrame) -> DataFrame:
+    """Missing columns are a file's fault, unless another kept its header from being read."""
+    lacking = F.isnotnull("missing_columns") & (F.isnull("fault") | F.isnotnull("header"))
+    absent = F.concat(F.lit("missing columns: "), "missing_columns")
+    return files.withColumns(
+        {
+            "fault": F.when(lacking, "missing_columns").otherwise(F.col("fault")),
+            "reason": F.when(lacking, absent).otherwise(F.col("reason")),
+        }
+    )
+
+
+def _with_fields(records: DataFrame, separator: str) -> DataFrame:
+    """Pick the required fields from each data ``record`` by their ``places``."""
+    is_data, columns = F.col("record_no") != HEADER_RECORD, REQUIRED_HEADERS.values()
+    return (
+        records.withColumn("fields", F.when(is_data, csv.fields(F.col("record"), separator)))
+        .withColumns({name: F.get("fields", F.col("places")[i]) for i, name in enumerate(columns)})
+        .withColumns({name: csv.unquote(F.col(name)) for name in columns})
+        .withColumns({name: null_if_missing(F.col(name)) for name in columns})
+    )

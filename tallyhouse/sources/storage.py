@@ -54,6 +54,11 @@ class Folder:
         """The folder's absolute URI, with the scheme that Spark resolves it to."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def qualified(self) -> str:
+        """The same without escapes, which is how Spark spells the paths of the files below it."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -4,40 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv
+from tallyhouse.sources.csv_files import CsvFiles
+from tallyhouse.sources.dialects import COMMA_UTF8, Dialect
+from tallyhouse.sources.files import Listing
 
-_SHEET_FILE = r"/(\d+)/([^/]+)\.csv\z"
+_SHEET_FILE = r"(?:\A|/)(\d+)/([^/]+)\.csv\z"
 
 
-def read_exported(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Read ``<folder>/<holder_id>/<sheet name>.csv`` files as worksheet rows.
+def read_exported(
+    spark: SparkSession, folder: str, dialect: Dialect = COMMA_UTF8
+) -> tuple[DataFrame, DataFrame]:
+    """Read ``<folder>/<holder_id>/<sheet name>.csv`` files of any size as worksheet rows.
 
     The columns are ``holder_id``, ``sheet_name``, ``row_no`` (1 is the header) and ``cells``, so
     sheets with different headers share one table. Blank rows stay, so that ``row_no`` is the number
-    that the holder sees. Also returned are the ``path`` and ``reason`` of every other file.
+    that the holder sees. Also returned are the ``path`` and ``reason`` of every other file: those
+    misnamed, empty, badly quoted, or valid in none of the dialect's encodings.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .load(folder, recursiveFileLookup=True)
-        .withColumn("holder_id", F.regexp_extract("path", _SHEET_FILE, 1).try_cast("long"))
+    holder_id = F.regexp_extract("file_name", _SHEET_FILE, 1).try_cast("long")
+    sheet_name = F.regexp_extract("file_name", _SHEET_FILE, 2)
+    misplaced = F.when(~F.col("file_name").endswith(".csv"), "the name does not end in .csv").when(
+        holder_id.isNull(), "the folder's name is not a holder's number"
     )
-    text = csv.without_byte_order_mark(F.make_valid_utf8(F.col("content").cast("string")))
-    reason = (
-        F.when(~F.col("path").endswith(".csv"), "the name does not end in .csv")
-        .when(F.isnull("holder_id"), "the folder's name is not a holder's number")
-        .when(csv.has_unclosed_quote(text), "a quoted field is never closed")
+    listing = Listing.of_folder(spark, folder)
+    sheets = CsvFiles.survey(listing.where(misplaced.isNull()), dialect, keep_empty=True)
+    placed = sheets.files.withColumns({"holder_id": holder_id, "sheet_name": sheet_name})
+    rows = sheets.records(placed, ["holder_id", "sheet_name"]).select(
+        "holder_id",
+        "sheet_name",
+        (F.col("record_no") + 1).alias("row_no"),
+        csv.cells(F.col("record"), dialect.separator).alias("cells"),
     )
-    rows = (
-        files.where(reason.isNull())
-        .select(
-            "holder_id",
-            F.regexp_extract("path", _SHEET_FILE, 2).alias("sheet_name"),
-            F.posexplode(csv.records(text, keep_empty=True)).alias("index", "record"),
-        )
-        .select(
-            "holder_id",
-            "sheet_name",
-            (F.col("index").cast("long") + 1).alias("row_no"),
-            F.transform(csv.fields(F.col("record")), csv.unquote).alias("cells"),
-        )
-    )
-    return rows, files.select("path", reason.alias("reason")).dropna()
+    path = F.concat(F.lit(f"{listing.uri}/"), "file_name").alias("path")
+    reasons = listing.files.select(path, misplaced.alias("reason"))
+    return rows, reasons.union(sheets.files.select(path, "reason")).dropna()

@@ -3,11 +3,14 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.ledger import uploads
 from tallyhouse.plans.ledger_job import DOMAIN, REFUSED_FILES
 from tallyhouse.sources import statement_files
+from tallyhouse.sources.dialects import COMMA_UTF8, Dialect
+from tallyhouse.sources.files import Listing
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.layers import Lake
 from tallyhouse.sources.storage import Folder
@@ -21,18 +24,20 @@ _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.paralleli
 class StatementInbox:
     """Watches the raw folder. Each table takes a batch wholly or not at all, the log last."""
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, dialect: Dialect = COMMA_UTF8):
         self.spark = lake.spark
+        self.dialect = dialect
         self.folder = lake.path(DOMAIN, "raw")
         loaded, file = lake.path(DOMAIN, "loaded"), statement_files.FILE
         self._progress = f"{loaded}/_progress"
         self._records = KeyedTable(
             self.spark, f"{loaded}/records", statement_files.RECORD_SCHEMA, [*file, "record_no"]
         )
+        named = [*file, "file_name"]
         self._refused = KeyedTable(
-            self.spark, f"{loaded}/{REFUSED_FILES}", uploads.REFUSAL_SCHEMA, file
+            self.spark, f"{loaded}/{REFUSED_FILES}", uploads.REFUSAL_SCHEMA, named
         )
-        self._outcomes = KeyedTable(self.spark, f"{loaded}/outcomes", uploads.OUTCOME_SCHEMA, file)
+        self._outcomes = KeyedTable(self.spark, f"{loaded}/outcomes", uploads.OUTCOME_SCHEMA, named)
 
     def records(self) -> DataFrame:
         """The raw table: the records of all loaded files."""
@@ -46,6 +51,19 @@ class StatementInbox:
         """The ingestion log, with one row per file."""
         return self._outcomes.read()
 
+    def outstanding(self) -> DataFrame:
+        """The files in the folder that the log does not name, each with the ``reason``.
+
+        A stream is not shown hidden files, nor those that have no bytes when it looks.
+        """
+        reason = (
+            F.when(F.col("file_name").rlike(r"(\A|/)[._]"), "the name starts with '.' or '_'")
+            .when(F.col("size") == 0, "the file has no bytes")
+            .otherwise("the stream has not taken the file")
+        )
+        present = Listing.of_folder(self.spark, self.folder).files
+        return present.join(self.outcomes(), "file_name", "anti").withColumn("reason", reason)
+
     def follow(self, files_per_batch: int = 10_000, every: str | None = None) -> StreamingQuery:
         """Start ingesting the files that earlier runs have not seen."""
         Folder(self.spark, self.folder).create()
@@ -55,7 +73,8 @@ class StatementInbox:
         return runner.start(arrivals, self._apply, self._progress, every)
 
     def _apply(self, step: int, arrivals: DataFrame) -> None:
-        files = uploads.screen(statement_files.parse_uploads(arrivals))
+        listing = Listing.of_files(self.folder, arrivals)
+        files = uploads.screen(statement_files.read_listed(listing, dialect=self.dialect))
         self._records.append(step, files.accepted)
         self._refused.append(step, files.refused)
         self._outcomes.append(step, files.outcomes)

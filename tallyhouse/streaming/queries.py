@@ -26,7 +26,7 @@ def run_stream_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = spark.read.parquet(f"{data_dir}/statement_files.parquet")
     landed = statement_files.land(uploads, inbox.folder)
     inbox.follow(files_per_batch=max(1, math.ceil(landed / BATCHES))).awaitTermination()
-    return inbox.outcomes().drop("reason")
+    return inbox.outcomes().drop("file_name", "reason")
 
 
 def run_stream_statement_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,14 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is None, value) for value in row])
 
 
+def save_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
+    """Write files by their names below a folder, texts in UTF-8, and return the folder."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
 def read_input(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

@@ -153,7 +153,9 @@ def test_rules_can_be_replaced(lake, lines):
 def test_files_without_required_columns_are_listed(lake, uploads):
     job = LedgerJob(lake)
     job.land(uploads)
-    assert tuples(job.read_raw().incomplete_files) == [(1, 1, "Amount, Currency", False)]
+    assert tuples(job.read_raw().incomplete_files) == [
+        (1, 1, "01/account_1_file_1.csv", "missing_columns", "missing columns: Amount, Currency")
+    ]
 
 
 def test_a_merge_can_be_stopped_and_repeated(lake, lines, uploads, monkeypatch):

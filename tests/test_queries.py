@@ -88,12 +88,20 @@ def test_the_sql_behind_the_control_totals_equals_brute_force(request, tables):
     folder = request.getfixturevalue(tables)
     assert_same_rows(defined_rows("ledger_repair", folder), brute_force.repaired_ledger(folder))
     backfilled = defined_rows("backfilled_cash_invested", folder)
+    series = brute_force.newest_published_series(folder)
     assert_same_rows(
         [row | {"cash_invested": float(row["cash_invested"])} for row in backfilled],
-        [brute_force.pick(row, *backfilled[0]) for row in brute_force.newest_published_series(folder)],
+        [brute_force.pick(row, *backfilled[0]) for row in series],
     )
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+@pytest.mark.parametrize("defined", ["statement_header_check", "statement_csv_read"])
+def test_the_sql_reads_csv_as_python_does(request, defined, tables):
+    folder = request.getfixturevalue(tables)
+    assert_same_rows(defined_rows(defined, folder), EXPECTED[defined](folder))
+
+
 def test_a_long_rule_list_is_applied_in_passes(spark, awkward_dir):
     rules = spark.read.parquet(f"{awkward_dir}/category_rules.parquet")
     categorized = recategorize(inputs.transactions(spark, awkward_dir), rules, rules_per_pass=4)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import NoVersionError, TallyhouseError
 from tallyhouse.ledger.uploads import file_outcomes
 from tallyhouse.sources import statement_files, workbooks
-from tallyhouse.sources.csv_tables import CSV_OUTPUT, read_csv
+from tallyhouse.sources.csv_tables import read_csv, write_csv
+from tallyhouse.sources.dialects import Dialect
+from tallyhouse.sources.files import Listing
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.layers import Lake, fresh_stamp
 from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
@@ -247,8 +249,12 @@ def test_bank_exports_are_ordered_by_their_last_day(spark, tmp_path):
     (tmp_path / "statement_notes.csv").write_text("not a statement")
     (tmp_path / "statement_42_GBP_2025-01-01_2025-03-01 (1).csv").write_text("a second download")
     (tmp_path / "statement_42_GBP_march.csv").write_text("undated")
-    uploads, skipped = statement_files.read_exports(spark, str(tmp_path))
-    found = [row[1:] for row in tuples(uploads.drop("file_name"))]
+    exports, raw = Listing.of_folder(spark, str(tmp_path)), tmp_path / "raw"
+    landed, skipped = statement_files.land_exports(exports, str(raw))
+    assert (landed, statement_files.land_exports(exports, str(raw))[0]) == (4, 0)
+    copies = statement_files.numbered(Listing.of_folder(spark, str(raw)).files)
+    in_order = tuples(copies, "file_id", "account_id", "file_name")
+    found = [(account_id, (raw / name).read_text()) for _, account_id, name in in_order]
     assert found == [(42, text) for text in ("undated", "earlier", "a second download", "later")]
     assert [Path(path).name for path, _ in tuples(skipped)] == ["statement_notes.csv"]
 
@@ -269,5 +275,6 @@ def test_csv_tables_lose_nothing_and_take_options(spark, tmp_path):
     notes = [" padded\t", "#hash", '""', 'a;"b"', "\\", "x\r\ny\rz", "食堂", " "]
     notes += map("".join, product('a";\\\r\n\0 ', repeat=4))
     rows = table(spark, schema, [(note, datetime(2024, 3, 31, 1, 30, 0, 1)) for note in notes])
-    rows.write.options(**CSV_OUTPUT, sep=";").csv(str(tmp_path / "out"))
+    write_csv(rows, str(tmp_path / "out"), sep=";")
     assert tuples(read_csv(spark, str(tmp_path / "out"), schema, sep=";")) == tuples(rows)
+    assert tuples(read_csv(spark, str(tmp_path / "out"), schema, Dialect(";"))) == tuples(rows)

@@ -80,7 +80,7 @@ def test_each_file_is_ingested_exactly_once(spark, lake, awkward_dir, monkeypatc
     stop_then_resume(monkeypatch, inbox.follow, while_publishing="/loaded/")
 
     outcomes = brute_force.file_outcomes(awkward_dir)
-    assert_same_rows(inbox.outcomes().drop("reason"), outcomes)
+    assert_same_rows(inbox.outcomes().drop("file_name", "reason"), outcomes)
     assert inbox.refused().count() == sum(row["status"] != "loaded" for row in outcomes)
     loaded = inbox.records()
     accepted = brute_force.accepted_lines(awkward_dir)

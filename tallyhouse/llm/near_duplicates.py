@@ -58,12 +58,27 @@ def drop_near_duplicates(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     """Keep the document with the smallest id of each group, with all of its columns.
 
     Of rows with the same id and text, one stays. Rows without an id or without words are nobody's
-    copy and stay too.
+    copy and stay too. Only the rows of ids that repeat are compared by their texts.
     """
-    groups = group_near_duplicates(docs, min_percent)
-    copies = groups.where(~F.col("kept")).select("doc_id")
-    originals = docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
-    return originals.dropDuplicates(["doc_id", "text"])
+    kept = F.col("kept")
+    exceptions = materialize(
+        group_near_duplicates(docs, min_percent)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_rows"), F.bool_and(kept).alias("kept"))
+        .where(~kept | (F.col("n_rows") > 1)),
+        repeated=F.count_if(kept),
+    )
+
+    def among(ids: DataFrame, how: str) -> DataFrame:
+        if exceptions.count <= MAX_BROADCAST_KEYS:
+            ids = F.broadcast(ids)
+        return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
+
+    originals = among(exceptions.rows, "anti")
+    if not exceptions.metrics["repeated"]:
+        return originals
+    repeated = among(exceptions.rows.where(kept), "semi")
+    return originals.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def group_near_duplicates(

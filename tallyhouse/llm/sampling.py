@@ -97,7 +97,8 @@ def plan_mix(
     A null text has no words, and a null source is a source like any other. One without a positive
     weight or without words gives nothing. Rows with the same id (null too), source and text share
     a ``fingerprint`` and one row of the plan; ``n_rows`` counts them, and each is taken ``copies``
-    times. Other columns are ignored, and no rows give no rows.
+    times. Documents are taken whole, so one very long text can leave its source off target by up to
+    half its length. Other columns are ignored, and no rows give no rows.
     """
     fan_in = block_size // LANDING_SIZE
     if fan_in < 2:

@@ -25,7 +25,11 @@ ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the co-trained classifier finds bad, and those without words."""
+    """Drop the documents that the co-trained classifier finds bad, and those without words.
+
+    A null text has none. A score of exactly one half stays, repeated rows stay or go together, and
+    a very long text is judged whole.
+    """
     spark.conf.set(ARROW_BATCH_BYTES, "2000k")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = co_train(docs, labels)
@@ -35,7 +39,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that read like none of the corpus's languages, or have no letter.
 
-    A document is judged by its text alone, so one with a null or wrong ``lang`` can stay.
+    A document is judged by its text alone, so one with a null or wrong ``lang`` can stay. A very
+    long text is read whole, a cost exactly at the limit stays, and repeated rows share their fate.
     """
     spark.conf.set(ARROW_BATCH_BYTES, "2000k")
     models = train_languages(docs)
@@ -45,7 +50,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of documents that share 80% of their shingles.
 
-    A repeated row stays once, and a row without an id is nobody's copy.
+    A repeated row stays once, and a row without an id is nobody's copy, nor is a null or blank
+    text. A very long text is compared by all of its shingles.
     """
     spark.conf.set(ARROW_BATCH_BYTES, "2000k")
     return drop_near_duplicates(docs, min_percent=80)
@@ -54,13 +60,18 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to twice, so that the sources share 150% of the words by weight.
 
-    A document that is taken twice comes as two equal rows. A null source is a source of its own.
+    A document that is taken twice comes as two equal rows. A null source is a source of its own,
+    a null text has no words, and repeated rows are each taken equally often. A very long text is
+    taken whole or not at all, which can leave its source off target.
     """
     return mix_documents(docs, rotating_weights(docs), budget=1.5, max_epochs=2)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give ``doc_id``, ``n_tokens`` and ``token_ids`` for every row; a null text has no ids."""
+    """Give ``doc_id``, ``n_tokens`` and ``token_ids`` for every row; a null text has no ids.
+
+    A very long text is encoded whole, and a repeated row each time.
+    """
     spark.conf.set(ARROW_BATCH_BYTES, "2000k")
     return encode_texts(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
 

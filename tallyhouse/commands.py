@@ -176,8 +176,8 @@ def export(spark: SparkSession, args: Namespace) -> None:
     job, folder, dialect = LedgerJob(_lake(spark, args)), args.output, _dialect(args)
     if args.dataset == TRANSACTIONS:
         version = job.cleansed.latest(TRANSACTIONS)
-        order = version.notes["source_order"]
-        exports.export_transactions(version.read(TRANSACTIONS), folder, order, dialect)
+        order, row_count = version.notes["source_order"], version.metrics[TRANSACTIONS]["rows"]
+        exports.export_transactions(version.read(TRANSACTIONS), folder, order, dialect, row_count)
     elif args.dataset == DAILY_BALANCES:
         exports.export_daily_balances(job.staging.read_latest(DAILY_BALANCES), folder, dialect)
     elif args.dataset == PERFORMANCE:

@@ -134,9 +134,12 @@ def is_type(*transaction_types: str) -> Column:
     return F.col("transaction_type").isin(*transaction_types)
 
 
-def chronological(transactions: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:
+def chronological(
+    transactions: DataFrame, order: Sequence[str] = LINE_ORDER, row_count: int | None = None
+) -> DataFrame:
     """Number each ledger's stored transactions by time, undated last, then source order."""
     ledger, details = ledger_key(transactions), TRANSACTION_COLUMNS[1:]
     rows = transactions.select(*order, *ledger, *details, F.isnull("datetime").alias("undated"))
-    ordered = OrderedRows.of(rows, ledger, ["undated", "datetime", *order], stored=True)
+    by_time = ["undated", "datetime", *order]
+    ordered = OrderedRows.of(rows, ledger, by_time, stored=True, row_count=row_count)
     return ordered.scan(position=position()).rows.select(*ledger, "position", *details)

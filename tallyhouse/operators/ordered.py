@@ -53,14 +53,16 @@ class OrderedRows:
         keys: Sequence[str],
         order: Sequence[str],
         stored: bool = False,
+        row_count: int | None = None,
     ) -> "OrderedRows":
         """The ``order`` columns must be unique within a key.
 
         The rows are read more than once. A DataFrame is therefore written to scratch first, so
         select only the columns that are needed, unless it comes from files that are ``stored``.
+        Those are counted, unless their ``row_count``, or a bound on it, is known already.
         """
         if stored:
-            row_count = rows.count()
+            row_count = rows.count() if row_count is None else row_count
         else:
             table = rows if isinstance(rows, Written) else materialize(rows)
             rows, row_count = table.rows, table.count

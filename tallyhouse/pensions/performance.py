@@ -216,8 +216,11 @@ def kpis(performance: DataFrame) -> DataFrame:
     )
 
 
-def performance_series(performance: DataFrame) -> DataFrame:
-    """The points of the value and cash invested lines, and of the signed gain bars."""
+def performance_series(performance: DataFrame, row_count: int | None = None) -> DataFrame:
+    """The points of the value and cash invested lines, and of the signed gain bars.
+
+    A known ``row_count``, or a bound on it, saves a pass over the staged rows.
+    """
     figures = [
         "cash_invested",
         "pension_value",
@@ -226,7 +229,7 @@ def performance_series(performance: DataFrame) -> DataFrame:
         "gain_loss_percentage",
     ]
     staged = performance.select(*POT, "timestamp", *figures)
-    ordered = OrderedRows.of(staged, POT, ["timestamp"], stored=True)
+    ordered = OrderedRows.of(staged, POT, ["timestamp"], stored=True, row_count=row_count)
     gain_sign = sign_class(F.col("gain_loss_absolute")).alias("gain_sign")
     return ordered.scan(position=position()).rows.select(
         *POT, "timestamp", "position", *figures, gain_sign

@@ -1,5 +1,6 @@
 """Holders' workbooks, whose sheets each have headers of their own in any order."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from tallyhouse.pensions import cleansing
 from tallyhouse.pensions.cleansing import CASHFLOW, SNAPSHOT
 from tallyhouse.session import MAX_BROADCAST_KEYS
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.storage import Written
 
 # The sheets that a workbook must have, and the headers that the jobs read in them. The platform
 # header must match exactly; the others are compared after normalising.
@@ -120,11 +122,14 @@ def header_map(worksheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def screen(landed: DataFrame, allowed: DataFrame) -> ScreenedWorkbooks:
+def screen(
+    landed: DataFrame, allowed: DataFrame, store: Callable[[DataFrame], Written] = materialize
+) -> ScreenedWorkbooks:
     """Cleanse landed sheets. A workbook with any fault fails whole and affects no other.
 
     The faults are a missing column, two headers that normalise to one name, and a malformed time
     on an allowed platform. Columns that are not known here are kept in the map ``other_columns``.
+    The list of faults is written once, by ``store``.
     """
     layouts = materialize(_layouts(_headers(landed))).rows
     readable = layouts.where(F.isnull("reason"))
@@ -132,7 +137,7 @@ def screen(landed: DataFrame, allowed: DataFrame) -> ScreenedWorkbooks:
     typed = materialize(cleansing.typed_rows(records.join(allowed, "platform", "semi"))).rows
     first = F.min(F.struct("row_id", "time_text"))
     bad_time = F.format_string("malformed time in row %d: %s", first.row_id, first.time_text)
-    failures = materialize(
+    failures = store(
         typed.where(F.col("malformed_time"))
         .groupBy(*_SHEET)
         .agg(bad_time.alias("reason"))

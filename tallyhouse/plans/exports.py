@@ -37,11 +37,15 @@ def export_transactions(
     folder: str,
     order: Sequence[str] = LINE_ORDER,
     dialect: Dialect = COMMA_UTF8,
+    row_count: int | None = None,
     **options,
 ) -> None:
-    """Write stored transactions to a new folder, each ledger's in time order within every file."""
+    """Write stored transactions to a new folder, each ledger's in time order within every file.
+
+    Their ``row_count``, which their version records, saves a pass over them.
+    """
     with scratch_scope():
-        numbered = chronological(transactions, order)
+        numbered = chronological(transactions, order, row_count)
         in_order = numbered.sortWithinPartitions(*ledger_key(numbered), "position")
         write_csv(in_order, folder, dialect, **options)
 
@@ -138,7 +142,8 @@ def run_transactions_csv_export(spark: SparkSession, data_dir: str) -> DataFrame
     lake = Lake(spark, scratch_path(spark, "lake"))
     cleansed = LedgerJob(lake).cleanse_lines(lines.select("line_id", *LINE_COLUMNS))
     folder = lake.path("exports", TRANSACTIONS)
-    export_transactions(cleansed.read(TRANSACTIONS), folder)
+    row_count = cleansed.metrics[TRANSACTIONS]["rows"]
+    export_transactions(cleansed.read(TRANSACTIONS), folder, row_count=row_count)
     exported = read_exported_transactions(spark, folder)
     money = ("amount", "running_balance")
     return exported.withColumns({name: F.col(name).cast("double") for name in money})
@@ -178,6 +183,6 @@ def run_pension_cleansed_csv_export(spark: SparkSession, data_dir: str) -> DataF
 def run_performance_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged performance, exported as CSV files per platform and read back with its types."""
     folder = Lake(spark, scratch_path(spark, "lake")).path("exports", pension_job.PERFORMANCE)
-    export_performance(stage_latest_copies(spark, data_dir), folder)
+    export_performance(stage_latest_copies(spark, data_dir).latest_performance(), folder)
     exported = read_exported_performance(spark, folder)
     return exported.withColumns({name: F.col(name).cast("double") for name in PERFORMANCE_MONEY})

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tallyhouse.pensions.performance import (
     performance,
     performance_series,
 )
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.layers import DEFAULT_ENVIRONMENT, Lake, Layer, Version, fresh_stamp
 from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
 
@@ -67,12 +69,11 @@ class PensionJob:
         """Cleanse landed sheets, by default the latest, listing failed workbooks with reasons."""
         landed = read_sides(self.raw, RAW_DATASETS, source)
         with scratch_scope(), self.cleansed.publish(stamp) as version:
-            books = workbooks.screen(landed, self.allowed)
-            failed = version.write(FAILED_WORKBOOKS, books.failures)
+            books = workbooks.screen(landed, self.allowed, partial(version.write, FAILED_WORKBOOKS))
             _write_cleansed(version, books.cleansed)
             version.notes.update(source.as_source() if source else {})
-        if failed.count:
-            log.warning("%d sheets failed; see %s", failed.count, failed.path)
+        if failed := version.metrics[FAILED_WORKBOOKS]["rows"]:
+            log.warning("%d sheets failed; see %s", failed, version.path(FAILED_WORKBOOKS))
         return version
 
     def cleanse_copies(
@@ -130,10 +131,13 @@ class PensionJob:
             with self.staging.publish(stamp) as version:
                 index = self._index(coverage.rows.where(~is_skipped), version.stamp)
                 found = {name: F.collect_set(name) for name in ("platform", "version")}
-                version.write(POT_VERSIONS, index, **found)
-                version.write(SKIPPED_POTS, coverage.rows.where(is_skipped))
-                rows = with_slug_folder(performance(cleansed))
-                written = version.write(PERFORMANCE, rows, partition_by=["slug_folder"])
+                rows = with_slug_folder(performance(cleansed)).hint("rebalance", "slug_folder")
+                written, *_ = side_by_side(
+                    self.spark,
+                    lambda: version.write(PERFORMANCE, rows, partition_by=["slug_folder"]),
+                    lambda: version.write(POT_VERSIONS, index, **found),
+                    lambda: version.write(SKIPPED_POTS, coverage.rows.where(is_skipped)),
+                )
                 version.notes.update(source.as_source() if source else {})
         log.info("staged %d rows of %d pots as version %s", written.count, staged, version.stamp)
         return StagingOutcome(version, version.read(SKIPPED_POTS))
@@ -160,8 +164,7 @@ class PensionJob:
         if newest is None:
             return empty_table(self.spark, PERFORMANCE_SCHEMA)
 
-        in_force = [self.staging.find(PERFORMANCE, stamp) for stamp in found["version"]]
-        rows = self.staging.read_history(PERFORMANCE, in_force)
+        rows = self.staging.read_history(PERFORMANCE, self._in_force(newest))
         wanted = with_slug_folder(self.allowed).drop("platform_slug")
         rows = rows.join(wanted, wanted.columns, "semi").select(rows.columns)
         if len(found["version"]) > 1:
@@ -169,6 +172,16 @@ class PensionJob:
             rows = rows.join(current, [*POT, "version"], "semi").select(rows.columns)
         return rows.drop("platform_slug", "slug_folder", "version")
 
+    def staged_row_count(self) -> int:
+        """At least the number of rows of ``latest_performance``, from the versions' records."""
+        in_force = self._in_force(next(self.staging.versions(POT_VERSIONS), None))
+        return sum(version.metrics[PERFORMANCE]["rows"] for version in in_force)
+
+    def _in_force(self, newest: Version | None) -> list[Version]:
+        """The staged versions that are still the latest of some pot."""
+        stamps = newest.metrics[POT_VERSIONS]["version"] if newest else []
+        return [self.staging.find(PERFORMANCE, stamp) for stamp in stamps]
+
     def backfill(
         self, snapshots: DataFrame, cashflows: DataFrame, stamp: str | None = None
     ) -> Version:
@@ -308,21 +321,21 @@ def run_pension_cleanse(spark: SparkSession, data_dir: str, strict: bool = False
 
 def run_pension_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pot's series of cash invested, value and gain, staged from the cleansed layer."""
-    published = stage_latest_copies(spark, data_dir)
+    published = stage_latest_copies(spark, data_dir).latest_performance()
     return published.withColumns({name: F.col(name).cast("double") for name in PERFORMANCE_MONEY})
 
 
 def run_pension_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pension dashboard's headline figures for each pot."""
-    report = kpis(stage_latest_copies(spark, data_dir))
+    report = kpis(stage_latest_copies(spark, data_dir).latest_performance())
     money = ("pension_value", "cash_invested", "gain_loss_absolute")
     return report.withColumns({name: F.col(name).cast("double") for name in money})
 
 
 def run_performance_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table behind the pension value and gain charts."""
-    staged = stage_latest_copies(spark, data_dir)
-    report = performance_series(staged)
+    job = stage_latest_copies(spark, data_dir)
+    report = performance_series(job.latest_performance(), job.staged_row_count())
     money = ("cash_invested", "pension_value", "imputed_pension_value", "gain_loss_absolute")
     return report.withColumns({name: F.col(name).cast("double") for name in money})
 
@@ -340,8 +353,8 @@ def run_performance_publish_by_platform(spark: SparkSession, data_dir: str) -> D
     return newest.withColumns({name: F.col(name).cast("double") for name in money})
 
 
-def stage_latest_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleanse and stage the newest sheet copies, and read them back as a dashboard would."""
+def stage_latest_copies(spark: SparkSession, data_dir: str) -> PensionJob:
+    """Cleanse and stage the newest sheet copies in a new lake, and return the job over it."""
     snapshots = spark.read.parquet(f"{data_dir}/asset_snapshots.parquet")
     cashflows = spark.read.parquet(f"{data_dir}/pension_cashflows.parquet")
     known_platforms = spark.read.parquet(f"{data_dir}/platforms.parquet")
@@ -349,4 +362,4 @@ def stage_latest_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     job = PensionJob(Lake(spark, scratch_path(spark, "lake")), known_platforms)
     job.publish_cleansed(latest)
     job.stage_performance()
-    return job.latest_performance()
+    return job

@@ -47,7 +47,7 @@ def test_performance_takes_one_shuffle_to_collapse_and_one_for_all_figures(spark
         ("daily_balances", "date_time#", 2),
         ("transactions_csv_export", "date_time#", 2),
         ("performance_series", "trim(time_text#", 6),
-        ("pension_refresh", "trim(time_text#", 13),
+        ("pension_refresh", "trim(time_text#", 12),
     ],
 )
 def test_a_job_parses_its_input_in_one_of_few_writes(spark, small_dir, name, parser, writes):

@@ -138,7 +138,11 @@ def build_index(
 
 
 def search(
-    index: VectorIndex | None, queries: DataFrame, k: int = 5, tile_rows: int = 2048
+    index: VectorIndex | None,
+    queries: DataFrame,
+    k: int = 5,
+    tile_rows: int = 2048,
+    exact: bool = False,
 ) -> DataFrame:
     """The ``k`` nearest that the index finds for each query, apart from the query's own id.
 
@@ -150,6 +154,7 @@ def search(
     The nearest eighth of a query's lists is searched first. The others then report only what
     reaches the ``k``-th score found there, so the matches do not multiply with the lists opened.
     A large group of equal vectors is not scored against itself, as its ties are settled first.
+    An ``exact`` search opens every list in the second step, and so misses nothing.
     """
     spark = queries.sparkSession
     if index is None:
@@ -177,7 +182,8 @@ def search(
     to_reach = so_far.where(F.col("rank") == k).select(
         F.col("query_id").alias("vec_id"), F.col("score").alias("to_reach")
     )
-    rest = routed.withColumn("lists", F.array_except("lists", nearest_lists))
+    opened = F.sequence(F.lit(0), F.lit(len(index.list_sizes) - 1)) if exact else "lists"
+    rest = routed.withColumn("lists", F.array_except(opened, nearest_lists))
     better = _scan_lists(index, rest.join(to_reach, "vec_id", "left"), k, tile_rows)
     return _best(so_far.drop("rank").unionByName(better), k)
 

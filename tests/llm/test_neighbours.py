@@ -43,6 +43,15 @@ def test_clustered_vectors_are_found_by_opening_few_lists(spark):
     assert len(opened.flatten()) / 3000 < 0.25 * len(index.list_sizes)
 
 
+def test_an_exact_search_finds_what_a_careless_index_misses(spark):
+    points = np.random.default_rng(2).normal(size=(1500, 24))
+    vectors = spark.createDataFrame(enumerate(points.tolist()), VECTORS).coalesce(2)
+    index = build_index(vectors, recall=0.2, list_size=16, max_replicas=1)
+    queries = vectors.where(F.col("vec_id") % 50 == 0)
+    pruned, whole = (search(index, queries, exact=exact).collect() for exact in (False, True))
+    assert len(whole) == 150 and recall(pruned, points) < recall(whole, points) == 1
+
+
 def test_the_sample_is_that_of_sorting_all_rows(spark):
     rows, draw = spark.range(200_000), F.xxhash64("id")
     assert collect_sample(rows, 200_000, 500, draw) == rows.orderBy(draw).limit(500).toArrow()

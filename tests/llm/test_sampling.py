@@ -1,4 +1,5 @@
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -9,10 +10,63 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import sampling
 from tallyhouse.llm.sampling import mix_documents, plan_mix, rotating_weights, shuffle_into_shards
-from tests.llm.corpus import ODD_DOCUMENTS
+from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, prose, words_of
 from tests.support import physical_plan, settings
 
 
+def reshared_targets(sizes):
+    """Share 150% by weight, fix every source that is over twice its size, and share again."""
+    in_order = sorted(sizes, key=lambda source: (source is None, source))
+    open_weights = {source: (3, 1, 2)[turn % 3] for turn, source in enumerate(in_order)}
+    full = {}
+    while True:
+        level = (1.5 * sum(sizes.values()) - sum(full.values())) / sum(open_weights.values())
+        shares = {source: level * weight for source, weight in open_weights.items()}
+        if not (over := [source for source in shares if shares[source] > 2 * sizes[source]]):
+            return shares | full
+        for source in over:
+            full[source] = 2 * sizes[source]
+            del open_weights[source]
+
+
+@pytest.fixture
+def stored_documents(spark, odd_documents, tmp_path):
+    """The odd rows, and sources of very different sizes, stored in the test's folder."""
+    more = [(100 + n, prose(n, 400), None, f"s{math.isqrt(n) // 2}", 0) for n in range(300)]
+    docs = odd_documents.unionByName(spark.createDataFrame(more, DOCUMENTS), True)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    return ODD_DOCUMENTS + more
+
+
+def test_sizes_and_targets_equal_a_plain_resharing_loop(spark, stored_documents, tmp_path):
+    sizes = Counter()
+    for _, text, _, source, _ in stored_documents:
+        sizes[source] += len(words_of(text))
+    targets, found = reshared_targets(sizes), sampling.source_mix(spark, str(tmp_path)).collect()
+    assert Counter(row[:3] for row in found) == Counter(
+        (doc_id, len(words_of(text)), sizes[source])
+        for doc_id, text, _, source, _ in stored_documents
+    )
+    assert [row.target for row in found] == pytest.approx([targets[row.source] for row in found])
+    for source, target in targets.items():
+        own = [row for row in found if row.source == source]
+        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own)
+        assert all(row.taken in (0, row.size, 2 * row.size) for row in own)
+
+
+def test_every_column_of_the_shard_report_equals_a_plain_version(spark, stored_documents, tmp_path):
+    found = sampling.document_shards(spark, str(tmp_path)).collect()
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text, *_ in stored_documents]
+    assert Counter((*row[:4], row.grown_shard) for row in found) == Counter(
+        (doc_id, len(data) + 16, zlib.crc32(data), "rows", None) for doc_id, data in encoded
+    )
+    lengths = Counter(row.shard for row in found)
+    assert sorted(lengths.values()) == sorted(Counter(n % 40 for n in range(len(found))).values())
+    assert sorted((row.shard, row.slot) for row in found) == [
+        (shard, slot) for shard in range(40) for slot in range(lengths[shard])
+    ]
+
+
 def test_targets_are_capped_and_the_excess_is_shared_again(spark):
     # Weights 3, 1, 2, 3 for B, a, é, null. Of 1,500 words, B and null take twice their size.
     words = {"B": 50, "a": 500, "é": 400, None: 50}

@@ -55,6 +55,10 @@ def _stamp(parser: ArgumentParser) -> None:
     parser.add_argument("--stamp", type=time_stamp, help="the run's version; default: now, in UTC")
 
 
+def _as_of(parser: ArgumentParser) -> None:
+    parser.add_argument("--as-of", type=time_stamp, help="ignore the versions after this stamp")
+
+
 def _strict(parser: ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail on any malformed time")
 
@@ -130,6 +134,7 @@ def _parser() -> ArgumentParser:
         help="a ledger per account and file currency; default: with --statements or if last time",
     )
     command(commands.take_up, _lake, _dialect, _rules, _booking_order, _stamp, _output)
+    command(commands.raw_changes, _lake, _output)
     command(commands.ledger_lines, _lake, _lines, _rules, _stamp, _strict)
     command(commands.repair_ledger, _lake, _lines, _stamp)
     merge = command(commands.merge_statements, _lake, _statements, _dialect, _rules)
@@ -142,10 +147,10 @@ def _parser() -> ArgumentParser:
     copies = command(commands.pension_copies, _lake, _copies, _platforms, _stamp, _strict)
     copies.add_argument("--backfill", action="store_true", help="stage every past run")
 
-    dashboard = command(commands.dashboard, _lake, _platforms, _output)
+    dashboard = command(commands.dashboard, _lake, _as_of, _platforms, _output)
     dashboard.add_argument("table", choices=[*commands.LEDGER_TABLES, *commands.PENSION_TABLES])
 
-    export = command(commands.export, _lake, _platforms, _dialect)
+    export = command(commands.export, _lake, _as_of, _platforms, _dialect)
     export.add_argument("dataset", choices=commands.EXPORTS)
     export.add_argument("--output", required=True, help="new folder for the CSV files")
 
@@ -155,6 +160,10 @@ def _parser() -> ArgumentParser:
     convert.add_argument("--to-separator", type=separator, default=",")
     convert.add_argument("--to-encoding", default="UTF-8")
 
+    versions = command(commands.versions, _lake, _output)
+    versions.add_argument("domain", choices=commands.DOMAINS.values())
+    versions.add_argument("layer", choices=["raw", "cleansed", "staging", "exports", "reports"])
+
     stream = command(commands.stream, _lake, _platforms, _rules, _dialect)
     stream.add_argument("source", choices=["files", "lines", "sheets"])
     stream.add_argument("--every", help="poll at an interval like '1 minute' instead of ending")

@@ -4,6 +4,7 @@ import logging
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.catalog import QUERIES
 from tallyhouse.errors import TallyhouseError
@@ -12,13 +13,15 @@ from tallyhouse.ledger import balances
 from tallyhouse.ledger.transactions import cleanse
 from tallyhouse.pensions import performance
 from tallyhouse.pensions.cleansing import named_pension_platforms
+from tallyhouse.pensions.workbooks import LANDED
 from tallyhouse.plans import conversion, exports, intake, ledger_job, nightly_job, pension_job
 from tallyhouse.plans.ledger_job import DAILY_BALANCES, TRANSACTIONS, LedgerJob
 from tallyhouse.plans.merges import BalanceBook, StatementBook, ValuationHistory
 from tallyhouse.plans.pension_job import CLEANSED_DATASETS, PERFORMANCE, PensionJob
-from tallyhouse.sources import statement_files, tables, workbooks
+from tallyhouse.sources import statement_files, tables
 from tallyhouse.sources.dialects import Dialect
 from tallyhouse.sources.files import Listing
+from tallyhouse.sources.inventory import inventory
 from tallyhouse.sources.layers import Lake
 from tallyhouse.streaming.files import StatementInbox
 from tallyhouse.streaming.ledger import LiveLedger
@@ -81,6 +84,13 @@ def take_up(spark: SparkSession, args: Namespace) -> None:
     _deliver(intake.file_report(run.cleansed), args)
 
 
+def raw_changes(spark: SparkSession, args: Namespace) -> None:
+    """List the files of the raw folder that are new, resized or gone since it was last cleansed."""
+    job = LedgerJob(_lake(spark, args))
+    cleansed = job.cleansed.latest(ledger_job.LOADED_FILES)
+    _deliver(intake.changes_since(cleansed, job.raw_folder), args)
+
+
 def ledger_lines(spark: SparkSession, args: Namespace) -> None:
     """Cleanse and stage a table of statement lines that are already loaded."""
     job = LedgerJob(_lake(spark, args), _rules(spark, args))
@@ -112,19 +122,16 @@ def upsert_balances(spark: SparkSession, args: Namespace) -> None:
 
 def pensions(spark: SparkSession, args: Namespace) -> None:
     """Run the pension job over the holders' workbooks."""
-    if args.workbooks:
-        rows, skipped = workbooks.read_exported(spark, args.workbooks, _dialect(args))
-        _report_skipped(skipped, _lake(spark, args), pension_job.DOMAIN)
-    else:
+    where = spark, args.root, args.environment
+    options = {"platforms": _platforms(spark, args), "stamp": args.stamp}
+    if args.worksheet_rows:
         rows = spark.read.parquet(args.worksheet_rows)
-    pension_job.refresh(
-        spark,
-        args.root,
-        args.environment,
-        worksheet_rows=rows,
-        platforms=_platforms(spark, args),
-        stamp=args.stamp,
-    )
+        pension_job.refresh(*where, worksheet_rows=rows, **options)
+        return
+    run = intake.take_up_workbooks(*where, folder=args.workbooks, dialect=_dialect(args), **options)
+    left_out = run.raw.read(pension_job.SHEET_FILES).where(F.col("status") != LANDED)
+    skipped = left_out.select(F.col("file_name").alias("path"), "reason")
+    _report_skipped(skipped, _lake(spark, args), pension_job.DOMAIN)
 
 
 def pension_copies(spark: SparkSession, args: Namespace) -> None:
@@ -195,6 +202,12 @@ def convert(spark: SparkSession, args: Namespace) -> None:
     conversion.convert(args.input, exported, _dialect(args), writing, args.stamp)
 
 
+def versions(spark: SparkSession, args: Namespace) -> None:
+    """List the versions of a layer's datasets, and any files that no version accounts for."""
+    held = inventory(_lake(spark, args).layer(args.domain, args.layer))
+    _deliver(held.orderBy("dataset", F.desc("version"), F.desc("attempt")), args)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Follow arriving statement files, statement lines or sheet copies."""
     lake = _lake(spark, args)
@@ -226,7 +239,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    return Lake(spark, args.root, args.environment)
+    return Lake(spark, args.root, args.environment, vars(args).get("as_of"))
 
 
 def _dialect(args: Namespace) -> Dialect:

@@ -78,11 +78,13 @@ def screen(parsed_files: DataFrame) -> ScreenedFiles:
 def file_outcomes(parsed_files: DataFrame) -> DataFrame:
     """One row per file: its ``status``, the ``reason`` if refused, and what it holds if loaded."""
     key = [*file_key(parsed_files), *{"ledger_currency"}.intersection(parsed_files.columns)]
+    sizes = {"size"}.intersection(parsed_files.columns)
     bad_record = F.when(F.col("malformed_time"), F.struct("record_no", "date_time"))
     files = (
         with_parsed_time(parsed_files)
         .groupBy(*key)
         .agg(
+            *[F.max(size).alias(size) for size in sizes],
             F.max("fault").alias("fault"),
             F.max("reason").alias("reason"),
             F.min(bad_record).alias("bad"),
@@ -97,6 +99,7 @@ def file_outcomes(parsed_files: DataFrame) -> DataFrame:
     loaded = F.col("status") == LOADED
     return files.withColumn("status", status).select(
         *key,
+        *sizes,
         "status",
         F.coalesce("reason", F.when(has_bad_time, bad_time)).alias("reason"),
         F.when(loaded, F.col("records")).otherwise(0).alias("records_loaded"),

@@ -23,6 +23,7 @@ TYPED_NAMES = ("timestamp", "value")
 DROPPED_FROM_SNAPSHOTS = "token_amount"
 
 HEADER_ROW = 1
+LANDED = "landed"
 _SHEET = ["holder_id", "sheet_name"]
 
 
@@ -78,6 +79,28 @@ def sheet_to_land(worksheet_rows: DataFrame, side: str, missing: DataFrame) -> D
     return worksheet_rows.where(wanted).join(missing, "holder_id", "anti")
 
 
+def file_outcomes(files: DataFrame, missing: DataFrame) -> DataFrame:
+    """Give each exported file its ``status``, the ``reason`` unless it lands, and its records.
+
+    ``missing`` lists the sheets that workbooks lack, whose other sheet does not land either.
+    """
+    lacking = missing.groupBy("holder_id").agg(F.min("sheet_name").alias("lacking"))
+    is_other, is_incomplete = ~F.col("sheet_name").isin(*SHEETS.values()), F.isnotnull("lacking")
+    left_out = F.when(is_other, "other_sheet").when(is_incomplete, "incomplete_workbook")
+    why = F.when(is_other, "the job reads no sheet of this name").when(
+        is_incomplete, F.concat(F.lit("the workbook has no readable "), "lacking")
+    )
+    status = F.coalesce("fault", left_out, F.lit(LANDED))
+    return files.join(lacking, "holder_id", "left").select(
+        "file_name",
+        *_SHEET,
+        "encoding",
+        status.alias("status"),
+        F.coalesce("reason", why).alias("reason"),
+        F.when(status == LANDED, F.col("n_rows") - HEADER_ROW).otherwise(0).alias("records_landed"),
+    )
+
+
 def cells(worksheet_rows: DataFrame) -> DataFrame:
     """One row per record and header position, with the header's and the record's text."""
     index = F.col("index")

@@ -1,7 +1,7 @@
-"""Taking up the bank's exports that were dropped straight into the raw folder.
+"""Taking up files as they were left: the bank's exports in the raw folder, and exported sheets.
 
-No table of uploads says whose they are, so the bank's own file name does. Every file found is
-accounted for: it is loaded, or listed with the reason why not. The folder is never changed.
+No table of uploads says whose they are, so their names do. Every file found is accounted for: it is
+loaded, or listed with the reason why not. The folders are never changed.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.rules import DEFAULT_RULES, Rule
-from tallyhouse.plans import ledger_job
+from tallyhouse.pensions.workbooks import LANDED, SHEETS
+from tallyhouse.plans import ledger_job, pension_job
 from tallyhouse.plans.ledger_job import TRANSACTIONS, LedgerRun
-from tallyhouse.sources import statement_files
+from tallyhouse.plans.pension_job import FAILED_WORKBOOKS, SHEET_FILES, PensionJob, PensionRun
+from tallyhouse.sources import statement_files, workbooks
 from tallyhouse.sources.dialects import COMMA_UTF8, Dialect
-from tallyhouse.sources.layers import DEFAULT_ENVIRONMENT, Version
+from tallyhouse.sources.files import Listing
+from tallyhouse.sources.layers import DEFAULT_ENVIRONMENT, Lake, Version, fresh_stamp
+from tallyhouse.sources.scratch import materialize, scratch_scope
 
 
 def take_up_raw_folder(
@@ -66,3 +70,73 @@ def file_report(cleansed: Version) -> DataFrame:
         or_zero("kept_count").alias("kept_count"),
         or_zero("kept_amount").alias("kept_amount"),
     )
+
+
+def changes_since(cleansed: Version, raw_folder: str) -> DataFrame:
+    """The files that are ``new``, ``resized`` or ``gone`` since a version was cleansed from them.
+
+    No file is opened, so this says cheaply whether the published figures are still up to date.
+    """
+    then = ledger_job.raw_files(cleansed).select("file_name", F.col("size").alias("size_then"))
+    now = Listing.of_folder(cleansed.layer.spark, raw_folder).files
+    change = (
+        F.when(F.isnull("size_then"), "new")
+        .when(F.isnull("size"), "gone")
+        .when(F.col("size") != F.col("size_then"), "resized")
+    )
+    return then.join(now, "file_name", "full").withColumn("change", change).dropna(subset="change")
+
+
+def take_up_workbooks(
+    spark: SparkSession,
+    root: str,
+    environment: str = DEFAULT_ENVIRONMENT,
+    *,
+    folder: str,
+    platforms: DataFrame,
+    stamp: str | None = None,
+    dialect: Dialect = COMMA_UTF8,
+) -> PensionRun:
+    """Run the pension job over ``<folder>/<holder_id>/<sheet name>.csv`` files.
+
+    Each file's outcome is published with the raw version, in the same step as its rows. A restart
+    under the ``stamp`` of a run that got so far does not read the folder again.
+    """
+    lake = Lake(spark, root, environment)
+    job = PensionJob(lake, platforms)
+    stamp = stamp or fresh_stamp(job.raw, job.cleansed, job.staging)
+    if not (raw := job.raw.find(SHEET_FILES, stamp)):
+        with scratch_scope():
+            rows, files = workbooks.read_exported(spark, folder, dialect)
+            raw = pension_job.land_workbooks(lake, materialize(rows).rows, stamp, files)
+    return job.complete_run(raw)
+
+
+def sheet_report(run: PensionRun) -> DataFrame:
+    """What became of every file of ``take_up_workbooks``, from its bytes to its cleansed rows.
+
+    A file that landed is ``loaded``, unless a fault in either sheet made it a ``failed_workbook``.
+    Of its records, ``kept_count`` are on pension platforms, and add up to ``kept_value``.
+    """
+    fault = F.min(F.concat_ws(": ", "sheet_name", "reason")).alias("fault")
+    failed = run.cleansed.read(FAILED_WORKBOOKS).groupBy("holder_id").agg(fault)
+    kept = (
+        pension_job.read_sides(run.cleansed.layer, pension_job.CLEANSED_DATASETS, run.cleansed)
+        .groupBy("holder_id", F.col("side").alias("sheet_name"))
+        .agg(F.count("*").alias("kept_count"), F.sum("value").alias("kept_value"))
+        .replace(SHEETS, subset=["sheet_name"])
+    )
+    landed = F.col("status") == LANDED
+    after_cleansing = F.when(F.isnull("fault"), "loaded").otherwise("failed_workbook")
+    files = run.raw.read(SHEET_FILES).join(failed, "holder_id", "left")
+    return files.join(kept, ["holder_id", "sheet_name"], "left").select(
+        "file_name",
+        "holder_id",
+        "sheet_name",
+        "encoding",
+        F.when(landed, after_cleansing).otherwise(F.col("status")).alias("status"),
+        F.coalesce("reason", "fault").alias("reason"),
+        "records_landed",
+        or_zero("kept_count").alias("kept_count"),
+        or_zero("kept_value").alias("kept_value"),
+    )

@@ -11,13 +11,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import MalformedDataError, NoVersionError
+from tallyhouse.errors import DialectError, MalformedDataError, NoVersionError
 from tallyhouse.functions.rules import DEFAULT_RULES, Rule, categories, rules_from_table
 from tallyhouse.ledger import audits, balances, transactions, uploads
 from tallyhouse.ledger.transactions import BOOKING_ORDER, FILE_ORDER, LINE_ORDER
 from tallyhouse.operators.columns import empty_table
 from tallyhouse.sources import statement_files
 from tallyhouse.sources.dialects import COMMA_UTF8, Dialect
+from tallyhouse.sources.files import Listing
 from tallyhouse.sources.layers import DEFAULT_ENVIRONMENT, Lake, Version, fresh_stamp, stamp_of
 from tallyhouse.sources.scratch import scratch_path, scratch_scope
 from tallyhouse.sources.statement_files import Naming
@@ -70,6 +71,8 @@ class LedgerJob:
 
     def land(self, new_uploads: DataFrame) -> None:
         """Add uploaded statements to the raw folder."""
+        if not self.dialect.prefers_utf8:
+            raise DialectError("uploads land as UTF-8, so that must be the first encoding")
         landed = statement_files.land(new_uploads, self.raw_folder)
         log.info("landed %d new statement files in %s", landed, self.raw_folder)
 
@@ -290,6 +293,13 @@ def run_statement_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read_raw().records
 
 
+def run_ragged_statement_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the landed statement files that have fewer or more fields than the header."""
+    job = LedgerJob(Lake(spark, scratch_path(spark, "lake")))
+    job.land(spark.read.parquet(f"{data_dir}/statement_files.parquet"))
+    return statement_files.ragged_records(Listing.of_folder(spark, job.raw_folder))
+
+
 def run_statement_cleanse(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The transactions that cleansing publishes from the loaded statement lines."""
     lines = spark.read.parquet(f"{data_dir}/statement_lines.parquet")

@@ -31,6 +31,7 @@ CLEANSED_DATASETS = {SNAPSHOT: "pension_snapshots", CASHFLOW: "pension_cashflows
 MISSING_SHEETS, FAILED_WORKBOOKS, QUARANTINE = "missing_sheets", "failed_workbooks", "quarantine"
 PERFORMANCE, POT_VERSIONS, SKIPPED_POTS = "performance", "latest_version_by_pot", "skipped_pots"
 PAST_RUNS, LATEST_RUNS = "performance_by_run", "latest_run_by_pot"
+SHEET_FILES = "sheet_files"
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,13 @@ class PensionRun:
     def failed_workbooks(self) -> DataFrame:
         """Every fault that kept a workbook out of the run, by holder and sheet."""
         missing = self.raw.read(MISSING_SHEETS).withColumn("reason", F.lit("missing sheet"))
+        if SHEET_FILES in self.raw:
+            unreadable = self.raw.read(SHEET_FILES).where(
+                F.col("sheet_name").isin(*workbooks.SHEETS.values())
+                & ~F.col("status").isin(workbooks.LANDED, "incomplete_workbook")
+            )
+            absent = missing.join(unreadable, ["holder_id", "sheet_name"], "anti")
+            missing = absent.union(unreadable.select(missing.columns))
         return missing.unionByName(self.cleansed.read(FAILED_WORKBOOKS))
 
 
@@ -65,6 +73,14 @@ class PensionJob:
         self.cleansed = lake.layer(DOMAIN, "cleansed")
         self.staging = lake.layer(DOMAIN, "staging")
 
+    def complete_run(self, raw: Version) -> PensionRun:
+        """Cleanse and stage a raw version under its stamp, keeping what is built from it."""
+        cleansed = self.cleansed.find_built_from(CLEANSED_DATASETS[SNAPSHOT], raw)
+        cleansed = cleansed or self.cleanse_workbooks(raw.stamp, raw)
+        if staged := self.staging.find_built_from(PERFORMANCE, cleansed):
+            return PensionRun(raw, cleansed, StagingOutcome(staged, staged.read(SKIPPED_POTS)))
+        return PensionRun(raw, cleansed, self.stage_performance(raw.stamp, cleansed))
+
     def cleanse_workbooks(self, stamp: str | None = None, source: Version | None = None) -> Version:
         """Cleanse landed sheets, by default the latest, listing failed workbooks with reasons."""
         landed = read_sides(self.raw, RAW_DATASETS, source)
@@ -241,13 +257,24 @@ def read_sides(
     return cleansing.stack_sides(read(datasets[SNAPSHOT]), read(datasets[CASHFLOW]))
 
 
-def land_workbooks(lake: Lake, worksheet_rows: DataFrame, stamp: str | None = None) -> Version:
-    """Land both sheets of every complete workbook, untransformed, under one raw version."""
+def land_workbooks(
+    lake: Lake, worksheet_rows: DataFrame, stamp: str | None = None, files: DataFrame | None = None
+) -> Version:
+    """Land both sheets of every complete workbook, untransformed, under one raw version.
+
+    If the rows were read from exported ``files``, the version also says what became of each.
+    """
     is_record = F.col("row_no") > workbooks.HEADER_ROW
     with lake.layer(DOMAIN, "raw").publish(stamp) as version:
         missing = version.write(MISSING_SHEETS, workbooks.missing_sheets(worksheet_rows))
         if missing.count:
             log.warning("%d sheets are missing; see %s", missing.count, missing.path)
+        if files is not None:
+            outcomes = workbooks.file_outcomes(files, missing.rows)
+            not_landed = F.count_if(F.col("status") != workbooks.LANDED)
+            listed = version.write(SHEET_FILES, outcomes, not_landed=not_landed)
+            if left_out := listed.metrics["not_landed"]:
+                log.warning("%d files did not land; see %s", left_out, listed.path)
         sheets = {
             dataset: workbooks.sheet_to_land(worksheet_rows, side, missing.rows)
             for side, dataset in RAW_DATASETS.items()
@@ -276,11 +303,7 @@ def refresh(
     stamp = stamp or fresh_stamp(job.raw, job.cleansed, job.staging)
     log.info("pension job run %s in %s", stamp, environment)
     raw = job.raw.find(RAW_DATASETS[SNAPSHOT], stamp) or land_workbooks(lake, worksheet_rows, stamp)
-    cleansed = job.cleansed.find_built_from(CLEANSED_DATASETS[SNAPSHOT], raw)
-    cleansed = cleansed or job.cleanse_workbooks(stamp, raw)
-    if staged := job.staging.find_built_from(PERFORMANCE, cleansed):
-        return PensionRun(raw, cleansed, StagingOutcome(staged, staged.read(SKIPPED_POTS)))
-    return PensionRun(raw, cleansed, job.stage_performance(stamp, cleansed))
+    return job.complete_run(raw)
 
 
 # ---------------------------------------------------------------------------------------------

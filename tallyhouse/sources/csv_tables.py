@@ -106,7 +106,7 @@ def _text_columns(rows: DataFrame) -> list[str]:
 @contextmanager
 def _any_charset(spark: SparkSession, dialect: Dialect) -> Iterator[None]:
     """Let Spark write encodings such as Windows-1252 inside the block, which it otherwise won't."""
-    if dialect.encoding.upper() == "UTF-8":
+    if dialect.prefers_utf8:
         yield
         return
     before = spark.conf.get(_ALL_CHARSETS_SETTING)

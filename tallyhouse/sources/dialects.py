@@ -47,6 +47,10 @@ class Dialect:
     def encoding(self) -> str:
         return self.encodings[0]
 
+    @property
+    def prefers_utf8(self) -> bool:
+        return codecs.lookup(self.encoding).name == "utf-8"
+
     def encodable(self, text: Column) -> Column:
         """The text itself. A character that the encoding lacks fails the job that evaluates it."""
         if codecs.lookup(self.encoding).name.startswith("utf-"):

@@ -21,6 +21,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from itertools import groupby
+from operator import attrgetter
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -106,10 +108,11 @@ class Version:
 
 
 class Layer:
-    """A folder of versioned datasets."""
+    """A folder of versioned datasets. With ``as_of``, readers are shown no later stamp."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, as_of: str | None = None):
         self.spark = spark
+        self.as_of = as_of
         self.location = str(location).rstrip("/")
         self._published = Folder(spark, f"{self.location}/_published")
 
@@ -127,15 +130,16 @@ class Layer:
     def uses(self, stamp: str) -> bool:
         return bool(self._records(stamp))
 
-    def versions(self, dataset: str, stamp: str | None = None) -> Iterator[Version]:
-        """The dataset's version under each stamp, newest first, loaded as they are asked for."""
-        found = None
+    def publications(self, stamp: str | None = None) -> Iterator[Version]:
+        """All that was ever published, or under one stamp, newest first and loaded on demand."""
         for own_stamp, _, name in reversed(self._records(stamp)):
-            if own_stamp != found:
-                version = Version(self, own_stamp, **json.loads(self._published.read_text(name)))
-                if dataset in version:
-                    found = own_stamp
-                    yield version
+            if self.as_of is None or own_stamp <= self.as_of:
+                yield Version(self, own_stamp, **json.loads(self._published.read_text(name)))
+
+    def versions(self, dataset: str, stamp: str | None = None) -> Iterator[Version]:
+        """The dataset's last publication under each stamp, newest first."""
+        holding = (version for version in self.publications(stamp) if dataset in version)
+        return (next(own) for _, own in groupby(holding, attrgetter("stamp")))
 
     def find(self, dataset: str, stamp: str) -> Version | None:
         """The dataset's version under ``stamp``, whatever else is published under it."""
@@ -180,17 +184,18 @@ class Layer:
 
 @dataclass(frozen=True)
 class Lake:
-    """The layers of one environment under a root folder or URI."""
+    """The layers of one environment under a root folder or URI, now or ``as_of`` a past stamp."""
 
     spark: SparkSession
     root: str
     environment: str = DEFAULT_ENVIRONMENT
+    as_of: str | None = None
 
     def path(self, *parts: str) -> str:
         return "/".join([str(self.root).rstrip("/"), self.environment, *parts])
 
     def layer(self, domain: str, name: str) -> Layer:
-        return Layer(self.spark, self.path(domain, name))
+        return Layer(self.spark, self.path(domain, name), self.as_of)
 
 
 def stamp_of(moment: datetime) -> str:

@@ -193,7 +193,7 @@ def read_listed(
     """Read files of any size into rows like those of ``parse_uploads``, with their ``file_name``.
 
     ``with_currency`` adds the ``ledger_currency``, and a file whose name states none is misnamed.
-    Misnamed files are not opened.
+    Misnamed files are not opened. A file's own row also has its ``size``.
     """
     is_named, currency = F.isnotnull("account_id"), []
     if with_currency:
@@ -201,7 +201,11 @@ def read_listed(
     identity = [*FILE, *currency]
     named = replace(listing, files=naming(listing.files))
     misnamed = named.files.where(~is_named).select(
-        "file_name", *identity, F.lit("misnamed").alias("fault"), F.lit(MISNAMED).alias("reason")
+        "file_name",
+        "size",
+        *identity,
+        F.lit("misnamed").alias("fault"),
+        F.lit(MISNAMED).alias("reason"),
     )
     surveyed = CsvFiles.survey(named.where(is_named), dialect)
     files = _with_column_faults(_with_layout(naming(surveyed.files), dialect.separator))
@@ -215,6 +219,34 @@ def read_listed(
     )
 
 
+def ragged_records(
+    listing: Listing, dialect: Dialect = COMMA_UTF8, naming: Naming = numbered
+) -> DataFrame:
+    """The records of readable statements that have fewer or more fields than their header.
+
+    Reading takes an absent field as null and ignores a surplus one, but either may mean that a file
+    was cut short, or that a separator was left unquoted and has shifted the figures after it.
+    ``absent_columns`` names the required columns that a short record does not reach.
+    """
+    named = replace(listing, files=naming(listing.files)).where(F.isnotnull("account_id"))
+    surveyed = CsvFiles.survey(named, dialect)
+    files = _with_column_faults(_with_layout(naming(surveyed.files), dialect.separator))
+    records = surveyed.records(files, [*FILE, "column_count", "places"])
+    found, n_fields = F.col("found_fields"), F.size(csv.fields(F.col("record"), dialect.separator))
+    absent = [F.when(F.col("places")[i] >= found, name) for i, name in enumerate(REQUIRED_HEADERS)]
+    return (
+        with_column_once(records, "found_fields", n_fields)
+        .where(found != F.col("column_count"))
+        .select(
+            *FILE,
+            "record_no",
+            F.col("column_count").alias("expected_fields"),
+            found,
+            F.nullif(F.concat_ws(", ", *absent), F.lit("")).alias("absent_columns"),
+        )
+    )
+
+
 def check_headers(uploads: DataFrame, separator: str = ",") -> DataFrame:
     """One row per upload: how many columns it has, and which required ones it lacks."""
     header = csv.first_record(csv.without_byte_order_mark(F.col("csv_text")), separator)
@@ -244,7 +276,7 @@ def parse_uploads(uploads: DataFrame, separator: str = ",") -> DataFrame:
 
 def data_records(rows: DataFrame) -> DataFrame:
     """Leave out the rows that stand for files."""
-    return rows.where(F.col("record_no") != HEADER_RECORD).drop("fault", "reason")
+    return rows.where(F.col("record_no") != HEADER_RECORD).drop("fault", "reason", "size")
 
 
 def file_key(rows: DataFrame) -> list[str]:

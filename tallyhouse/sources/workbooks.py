@@ -1,5 +1,7 @@
 """Workbooks that were exported as one CSV file per sheet."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,33 +10,47 @@ from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.dialects import COMMA_UTF8, Dialect
 from tallyhouse.sources.files import Listing
 
-_SHEET_FILE = r"(?:\A|/)(\d+)/([^/]+)\.csv\z"
+# A sheet has one place, so that a stray copy of it cannot double a holder's cashflows.
+_SHEET_FILE = r"\A(0|-?[1-9]\d*)/([^/]+)\.csv\z"
+
+
+class ExportedWorkbooks(NamedTuple):
+    """The ``rows`` of the sheets that could be read, and a row in ``files`` for every file.
+
+    A file has its ``file_name``, ``holder_id``, ``sheet_name``, ``encoding`` and ``n_rows``. If it
+    was not read it has a ``fault``, which is ``misnamed`` or one of ``CsvFiles``, and a ``reason``.
+    """
+
+    rows: DataFrame
+    files: DataFrame
 
 
 def read_exported(
     spark: SparkSession, folder: str, dialect: Dialect = COMMA_UTF8
-) -> tuple[DataFrame, DataFrame]:
+) -> ExportedWorkbooks:
     """Read ``<folder>/<holder_id>/<sheet name>.csv`` files of any size as worksheet rows.
 
     The columns are ``holder_id``, ``sheet_name``, ``row_no`` (1 is the header) and ``cells``, so
     sheets with different headers share one table. Blank rows stay, so that ``row_no`` is the number
-    that the holder sees. Also returned are the ``path`` and ``reason`` of every other file: those
-    misnamed, empty, badly quoted, or valid in none of the dialect's encodings.
+    that the holder sees.
     """
     holder_id = F.regexp_extract("file_name", _SHEET_FILE, 1).try_cast("long")
-    sheet_name = F.regexp_extract("file_name", _SHEET_FILE, 2)
-    misplaced = F.when(~F.col("file_name").endswith(".csv"), "the name does not end in .csv").when(
-        holder_id.isNull(), "the folder's name is not a holder's number"
-    )
+    sheet = {"holder_id": holder_id, "sheet_name": F.regexp_extract("file_name", _SHEET_FILE, 2)}
     listing = Listing.of_folder(spark, folder)
-    sheets = CsvFiles.survey(listing.where(misplaced.isNull()), dialect, keep_empty=True)
-    placed = sheets.files.withColumns({"holder_id": holder_id, "sheet_name": sheet_name})
-    rows = sheets.records(placed, ["holder_id", "sheet_name"]).select(
-        "holder_id",
-        "sheet_name",
+    sheets = CsvFiles.survey(listing.where(holder_id.isNotNull()), dialect, keep_empty=True)
+    placed = sheets.files.withColumns(sheet)
+    rows = sheets.records(placed, list(sheet)).select(
+        *sheet,
         (F.col("record_no") + 1).alias("row_no"),
         csv.cells(F.col("record"), dialect.separator).alias("cells"),
     )
-    path = F.concat(F.lit(f"{listing.uri}/"), "file_name").alias("path")
-    reasons = listing.files.select(path, misplaced.alias("reason"))
-    return rows, reasons.union(sheets.files.select(path, "reason")).dropna()
+    misnamed = listing.files.where(holder_id.isNull()).select(
+        "file_name",
+        F.lit("misnamed").alias("fault"),
+        F.when(F.col("file_name").endswith(".csv"), "the folder's name is not a holder's number")
+        .otherwise("the name does not end in .csv")
+        .alias("reason"),
+    )
+    n_rows = F.col("n_records").alias("n_rows")
+    files = placed.select("file_name", *sheet, "encoding", n_rows, "fault", "reason")
+    return ExportedWorkbooks(rows, files.unionByName(misnamed, allowMissingColumns=True))

@@ -124,13 +124,13 @@ def test_a_windows_sheet_is_read_in_its_encoding_or_refused(spark, tmp_path):
     folder = save_files(tmp_path, files | {"2/Notes.csv": ""})
 
     def read(encodings) -> tuple[list, list]:
-        rows, skipped = workbooks.read_exported(spark, folder, Dialect(";", encodings))
+        rows, files = workbooks.read_exported(spark, folder, Dialect(";", encodings))
         values = tuples(rows.where(F.col("row_no") == 2), "holder_id", "cells")
-        return values, [(Path(path).name, reason) for path, reason in tuples(skipped)]
+        return values, tuples(files.select("file_name", "reason").dropna())
 
-    value, empty = ["A", "£1,500.00"], ("Notes.csv", "the file has no bytes")
+    value, empty = ["A", "£1,500.00"], ("2/Notes.csv", "the file has no bytes")
     assert read(WESTERN) == ([(1, value), (2, value)], [empty])
-    invalid = "Balance Sheet.csv", "byte 18 is not valid UTF-8"
+    invalid = "1/Balance Sheet.csv", "byte 18 is not valid UTF-8"
     assert read("UTF-8") == ([(2, value)], [invalid, empty])
 
 

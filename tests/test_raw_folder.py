@@ -1,13 +1,17 @@
-"""Files that reach the raw folder by other ways than an upload. They are made up for the tests."""
+"""Files that are left in a folder instead of being uploaded. They are made up for the tests."""
 
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.errors import DialectError
+from tallyhouse.pensions.cleansing import named_pension_platforms
 from tallyhouse.plans import conversion, exports, intake, ledger_job
 from tallyhouse.plans.ledger_job import DAILY_BALANCES, LedgerJob
+from tallyhouse.sources import statement_files
 from tallyhouse.sources.dialects import Dialect
+from tallyhouse.sources.files import Listing
 from tallyhouse.streaming.files import StatementInbox
 from tests.support import save_files, tuples
 from tests.test_ledger_job import HEADER
@@ -70,6 +74,68 @@ def test_every_file_is_loaded_or_listed_and_none_is_changed(spark, lake, raw):
     ]
     assert contents(raw) == before
 
+    later = {name: text for name, text in FILES.items() if name != "_march.csv"}
+    later |= {bank_name("7", 5): HEADER, bank_name("7", 9): HEADER}
+    changes = intake.changes_since(run.cleansed, save_files(raw.with_name("later"), later))
+    assert tuples(changes, "file_name", "change") == [
+        ("_march.csv", "gone"),
+        (bank_name("7", 5), "resized"),
+        (bank_name("7", 9), "new"),
+    ]
+
+
+def test_ragged_records_are_found(spark, tmp_path):
+    text = f'{HEADER}a,b,c,"d,d",e,f\na,b,c\n\na,b,c,d,d,e,f\n'
+    listing = Listing.of_folder(spark, save_files(tmp_path, {"account_7_file_1.csv": text}))
+    assert tuples(statement_files.ragged_records(listing)) == [
+        (1, 7, 2, 6, 3, "Description, Running Balance"),
+        (1, 7, 3, 6, 7, None),
+    ]
+
+
+def test_uploads_are_not_landed_where_they_would_be_misread(spark, lake):
+    with pytest.raises(DialectError):
+        LedgerJob(lake, dialect=Dialect(",", "windows-1252")).land(spark.range(0))
+
+
+def test_every_exported_sheet_is_loaded_or_listed(spark, lake, tmp_path):
+    sheet = "Platform;Timestamp;Value\r\nAlpha;1/1/2025;£1,500.00\r\nCash;soon;1\r\n"
+    balances, cashflows = "Balance Sheet.csv", "Pension Cashflows.csv"
+    files = {
+        f"1/{balances}": sheet.encode("cp1252"),
+        f"1/{cashflows}": sheet,
+        "1/Budget.csv": "a",
+        f"2/{balances}": b"\x81",
+        f"2/{cashflows}": sheet,
+        f"3/{balances}": sheet,
+        f"3/{cashflows}": sheet.replace("Cash", "Alpha"),
+        f"backup/1/{cashflows}": sheet,
+    }
+    options = {
+        "platforms": named_pension_platforms(spark, ["Alpha"]),
+        "dialect": Dialect(";", ("UTF-8", "windows-1252")),
+        "stamp": "run",
+    }
+    folder = save_files(tmp_path / "in", files)
+    run = intake.take_up_workbooks(spark, lake.root, folder=folder, **options)
+    report = intake.sheet_report(run).drop("holder_id", "sheet_name", "reason")
+    assert tuples(report) == [
+        (f"1/{balances}", "windows-1252", "loaded", 2, 1, 1500),
+        ("1/Budget.csv", "UTF-8", "other_sheet", 0, 0, 0),
+        (f"1/{cashflows}", "UTF-8", "loaded", 2, 1, 1500),
+        (f"2/{balances}", None, "undecodable", 0, 0, 0),
+        (f"2/{cashflows}", "UTF-8", "incomplete_workbook", 0, 0, 0),
+        (f"3/{balances}", "UTF-8", "failed_workbook", 2, 0, 0),
+        (f"3/{cashflows}", "UTF-8", "failed_workbook", 2, 0, 0),
+        (f"backup/1/{cashflows}", None, "misnamed", 0, 0, 0),
+    ]
+    assert tuples(run.failed_workbooks(), "holder_id", "reason") == [
+        (2, "byte 0 is not valid UTF-8; byte 0 is not valid windows-1252"),
+        (3, "malformed time in row 3: soon"),
+    ]
+    again = intake.take_up_workbooks(spark, lake.root, folder=f"{tmp_path}/gone", **options)
+    assert again.staging.version.attempt == run.staging.version.attempt
+
 
 def test_the_bank_job_takes_exports_beside_its_uploads(spark, lake, raw):
     save_files(raw, {"03/account_9_file_3.csv": HEADER + SALARY})
@@ -90,7 +156,7 @@ def test_the_stream_logs_what_it_sees_and_names_what_it_cannot(lake, raw):
     assert inbox.records().count() == 5
 
 
-def test_dialects_on_the_command_line(spark, lake, tmp_path):
+def test_dialects_on_the_command_line(spark, lake, tmp_path, capsys):
     text = (HEADER + COFFEE).replace(",", ";").encode("cp1252")
     raw = save_files(Path(LedgerJob(lake).raw_folder), {bank_name("7", 3): text})
     western = ["--root", lake.root, "--separator", ";", "--encoding", "windows-1252"]
@@ -105,3 +171,10 @@ def test_dialects_on_the_command_line(spark, lake, tmp_path):
     version = lake.layer(ledger_job.DOMAIN, "exports").latest(conversion.CONVERTED_FILES)
     (converted,) = contents(Path(version.path(conversion.CONVERTED_FILES))).values()
     assert converted.decode() == (HEADER + COFFEE).replace(",", "\t")
+
+    save_files(Path(raw), {"latecomer.csv": ""})
+    assert main(["raw-changes", "--root", lake.root]) == 0
+    assert main(["versions", ledger_job.DOMAIN, "exports", "--root", lake.root]) == 0
+    assert {"latecomer.csv", "converted_files"} <= set(capsys.readouterr().out.split("|"))
+    long_ago = ["--as-of", "20200101_000000", "--output", f"{tmp_path}/then"]
+    assert main(["export", "transactions", *long_ago, *western]) == 1

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import NoVersionError, TallyhouseError
 from tallyhouse.ledger.uploads import file_outcomes
 from tallyhouse.sources import statement_files, workbooks
+from tallyhouse.sources.csv_files import PIECE_BYTES_SETTING
 from tallyhouse.sources.csv_tables import read_csv, write_csv
 from tallyhouse.sources.dialects import Dialect
 from tallyhouse.sources.files import Listing
+from tallyhouse.sources.inventory import inventory
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.layers import Lake, fresh_stamp
 from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
@@ -81,6 +83,35 @@ def test_a_half_written_version_is_never_read(layer):
     assert layer.read_latest("numbers").count() == 1
 
 
+def test_a_reader_can_go_back_to_an_earlier_stamp(spark, lake, layer):
+    for stamp, size in (("1", 1), ("3", 3)):
+        publish(layer, stamp, size)
+    then = Lake(spark, lake.root, as_of="2").layer("domain", "staging")
+    assert then.read_latest("numbers").count() == 1
+
+
+def test_the_inventory_accounts_for_every_attempt(layer):
+    for stamp, size in (("1", 1), ("2", 5), ("2", 2)):
+        publish(layer, stamp, size)
+    with pytest.raises(InterruptedError), layer.publish("3") as version:
+        version.write("numbers", layer.spark.range(7))
+        raise InterruptedError
+    with layer.publish("3") as version:
+        dealt = layer.spark.range(4).withColumn("dataset", F.lit("all"))
+        version.write_group("group", dealt, {"all": ["id"], "none": ["id"]})
+        version.register("lost", dealt.schema, rows=9)
+    held = inventory(layer).withColumn("stored", F.col("bytes") > 0)
+    assert tuples(held, "dataset", "version", "state", "rows", "stored") == [
+        ("all", "3", "latest", 4, True),
+        ("lost", "3", "missing", 9, False),
+        ("none", "3", "latest", 0, False),
+        ("numbers", "1", "older", 1, True),
+        ("numbers", "2", "latest", 2, True),
+        ("numbers", "2", "replaced", 5, True),
+        ("numbers", "3", "unfinished", None, True),
+    ]
+
+
 def test_no_version_is_an_error(layer):
     with pytest.raises(NoVersionError):
         layer.read_latest("numbers")
@@ -232,13 +263,15 @@ def test_files_read_alike_whatever_the_split_size(spark, awkward_dir, tmp_path):
     uploads = spark.read.parquet(f"{awkward_dir}/statement_files.parquet")
     statement_files.land(uploads, str(tmp_path))
     tiny_splits = {
+        PIECE_BYTES_SETTING: "37",
         "spark.sql.files.maxPartitionBytes": "300",
         "spark.sql.files.openCostInBytes": "0",
         "spark.sql.files.maxPartitionNum": "8",
     }
     with settings(spark, tiny_splits):
         rows = materialize(statement_files.read_landed(spark, str(tmp_path))).rows
-    assert_same_rows(statement_files.data_records(rows), brute_force.all_file_records(awkward_dir))
+    records = statement_files.data_records(rows).drop("file_name")
+    assert_same_rows(records, brute_force.all_file_records(awkward_dir))
     headers = rows.where(F.col("record_no") == 0)
     assert headers.count() == len(read_input(awkward_dir, "statement_files"))
 

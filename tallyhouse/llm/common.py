@@ -1,6 +1,8 @@
 """What several corpus jobs share: word splitting, bounded samples and a join for hot keys."""
 
+import gc
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,7 +11,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize
@@ -179,3 +182,25 @@ def join_group_figures(rows: DataFrame, figures: DataFrame, key: str, group_size
     of_hot_groups = rows.join(F.broadcast(hot), key)
     of_other_groups = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
     return of_other_groups.join(stored.rows, key, "left").unionByName(of_hot_groups)
+
+
+def release_finished_work(spark: SparkSession) -> None:
+    """Free what earlier stages of a long application have left on Spark's driver.
+
+    Spark drops a broadcast or a shuffle only once both Python and the JVM have collected it. The
+    JVM also keeps the native memory that its compiler has finished with, which after some hundred
+    queries is several hundred megabytes, unless it is asked to hand it back.
+    """
+    jvm = spark.sparkContext._jvm
+    gc.collect()
+    jvm.System.gc()
+    server = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    commands = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+    arguments[0], arguments[1] = commands, "systemTrimNativeHeap"
+    # The server's own class is closed to Py4J, so the call goes through its interface.
+    interface = jvm.Class.forName("javax.management.MBeanServer")
+    invoke = next(method for method in interface.getMethods() if method.getName() == "invoke")
+    # Not every JVM has this command.
+    with suppress(Py4JJavaError):
+        invoke.invoke(server, arguments)

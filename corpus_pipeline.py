@@ -13,15 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.classifier import co_train, judge_quality
+from tallyhouse.llm.common import release_finished_work
 from tallyhouse.llm.language import identify_language, train_languages
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.sampling import mix_documents, rotating_weights
 from tallyhouse.llm.tokens import encode_texts
 from tallyhouse.sources.scratch import scratch_path, scratch_scope
 
-# Spark sends Python 10,000 rows at a time, which for documents is tens of megabytes that both sides
-# then hold outside the heap. The stages that read texts in Python ask for less.
-ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+def _begin_stage(spark: SparkSession) -> None:
+    release_finished_work(spark)
+    # Spark sends Python 10,000 rows at a time, which for documents is tens of megabytes that both
+    # sides then hold outside the heap.
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2000k")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +34,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A null text has none. A score of exactly one half stays, repeated rows stay or go together, and
     a very long text is judged whole.
     """
-    spark.conf.set(ARROW_BATCH_BYTES, "2000k")
+    _begin_stage(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = co_train(docs, labels)
     return docs.where(judge_quality(docs, model)["kept"])
@@ -42,7 +46,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A document is judged by its text alone, so one with a null or wrong ``lang`` can stay. A very
     long text is read whole, a cost exactly at the limit stays, and repeated rows share their fate.
     """
-    spark.conf.set(ARROW_BATCH_BYTES, "2000k")
+    _begin_stage(spark)
     models = train_languages(docs)
     return identify_language(docs, models).where(~F.col("found.rejected")).select("doc.*")
 
@@ -53,7 +57,7 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A repeated row stays once, and a row without an id is nobody's copy, nor is a null or blank
     text. A very long text is compared by all of its shingles.
     """
-    spark.conf.set(ARROW_BATCH_BYTES, "2000k")
+    _begin_stage(spark)
     return drop_near_duplicates(docs, min_percent=80)
 
 
@@ -64,6 +68,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     a null text has no words, and repeated rows are each taken equally often. A very long text is
     taken whole or not at all, which can leave its source off target.
     """
+    _begin_stage(spark)
     return mix_documents(docs, rotating_weights(docs), budget=1.5, max_epochs=2)
 
 
@@ -72,7 +77,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A very long text is encoded whole, and a repeated row each time.
     """
-    spark.conf.set(ARROW_BATCH_BYTES, "2000k")
+    _begin_stage(spark)
     return encode_texts(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
 
 

@@ -39,7 +39,7 @@ def convert(
     nothing is published.
     """
     with scratch_scope(), exports.publish(stamp) as version:
-        sources = CsvFiles.survey(Listing.of_folder(exports.spark, folder), reading)
+        sources = CsvFiles.scan(Listing.of_folder(exports.spark, folder), reading)
         outcomes = sources.files.select("file_name", "size", "encoding", "fault", "reason")
         listed = version.write(SOURCE_FILES, outcomes, refused=F.count("fault"))
         cells = csv.cells(F.col("record"), reading.separator)

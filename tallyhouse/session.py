@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -29,7 +30,8 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
 
     Every step runs to its end. Then their results are returned, or the first failure is raised.
     """
-    # Wrapped afresh for each thread, which needs its own copy of the caller's job properties.
+    # Each thread needs its own copy of the caller's job properties and scratch scope.
     with ThreadPoolExecutor(len(steps)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = [inheritable_thread_target(spark)(step) for step in steps]
+        started = [pool.submit(copy_context().run, target) for target in targets]
     return [step.result() for step in started]

@@ -49,7 +49,7 @@ _FINDING = (
     "n_records array<bigint>, ends_in_quotes array<boolean>, header string, "
     "fault string, reason string"
 )
-_SURVEYED = (
+_SCANNED = (
     "file_name string, size bigint, encoding string, header string, n_records bigint, "
     "fault string, reason string, pieces array<struct<"
     "start: bigint, stop: bigint, in_quotes: boolean, first_no: bigint, n_records: bigint>>"
@@ -72,7 +72,7 @@ class CsvFiles:
     files: DataFrame
 
     @classmethod
-    def survey(
+    def scan(
         cls, listing: Listing, dialect: Dialect = COMMA_UTF8, keep_empty: bool = False
     ) -> "CsvFiles":
         """Check every byte of the listed files. Empty lines are records only if ``keep_empty``."""
@@ -80,21 +80,21 @@ class CsvFiles:
         piece_bytes = int(settings.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES)))
         record_bytes = int(settings.get(RECORD_BYTES_SETTING, str(DEFAULT_RECORD_BYTES)))
         grammar = _Grammar(dialect.separator, keep_empty)
-        surveyor = _Surveyor(listing.uri, dialect, grammar, piece_bytes, record_bytes)
+        scanner = _Scanner(listing.uri, dialect, grammar, piece_bytes, record_bytes)
         offsets = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(piece_bytes))
         pieces = listing.files.select("file_name", "size", F.explode(offsets).alias("offset"))
         findings = _map_rows(
-            pieces.repartition(listing.n_tasks, "file_name", "offset"), surveyor.examine, _FINDING
+            pieces.repartition(listing.n_tasks, "file_name", "offset"), scanner.examine, _FINDING
         )
         by_file = findings.repartition(listing.n_tasks, "file_name")
         in_order = by_file.sortWithinPartitions("file_name", "choice", "offset")
-        files = materialize(_map_rows(in_order, surveyor.settle, _SURVEYED)).rows
+        files = materialize(_map_rows(in_order, scanner.settle, _SCANNED)).rows
         return cls(listing, dialect, keep_empty, files)
 
     def records(self, files: DataFrame | None = None, carried: Sequence[str] = ()) -> DataFrame:
         """The text of each ``record`` of the sound files, numbered from 0 in ``record_no``.
 
-        ``files`` may be a selection from this survey's, with further columns. The ``file_name``
+        ``files`` may be a selection from this scan's, with further columns. The ``file_name``
         and the ``carried`` columns are repeated on all of a file's records.
         """
         sound = (self.files if files is None else files).where(F.isnull("fault"))
@@ -147,7 +147,7 @@ def read_parts(
     carried from there, so the records of a large file never meet in one task.
     """
     listing = Listing.of_folder(spark, folder).where(F.col("file_name").rlike(_PART_NAME))
-    parts = CsvFiles.survey(listing, dialect)
+    parts = CsvFiles.scan(listing, dialect)
     whole = F.regexp_extract("file_name", _PART_NAME, 1)
     damage = F.raise_error(F.format_string("cannot read %s: %s", "file_name", "reason"))
     size = F.when(F.isnull("fault"), F.col("n_records")).otherwise(damage)
@@ -230,7 +230,7 @@ class _Lines:
 
 
 @dataclass(frozen=True)
-class _Surveyor:
+class _Scanner:
     """The first pass."""
 
     uri: str

@@ -53,7 +53,8 @@ def write_csv(
     texts = [name for name in _text_columns(rows) if name in headers]
     checked = rows.withColumns({name: dialect.encodable(F.col(f"`{name}`")) for name in texts})
     writer = checked.write.partitionBy(*partition_by).option("maxRecordsPerFile", ROWS_PER_FILE)
-    own = {"sep": dialect.separator, "encoding": dialect.encoding}
+    encoding = "UTF-8" if dialect.prefers_utf8 else dialect.encoding
+    own = {"sep": dialect.separator, "encoding": encoding}
     with _any_charset(rows.sparkSession, dialect), reporting_unencodable_text():
         writer.options(**_CONVENTIONS | own | options).csv(folder)
 
@@ -87,7 +88,7 @@ def _read_checked(
     spark: SparkSession, folder: str, schema: StructType, dialect: Dialect
 ) -> DataFrame:
     is_marker = F.col("file_name").rlike(r"(\A|/)[._]")
-    parts = CsvFiles.survey(Listing.of_folder(spark, folder).where(~is_marker), dialect)
+    parts = CsvFiles.scan(Listing.of_folder(spark, folder).where(~is_marker), dialect)
     other_header = csv.cells(F.col("header"), dialect.separator) != F.lit(schema.names)
     problem = F.coalesce("reason", F.when(other_header, f"the header is not {schema.names}"))
     problems = parts.files.where(F.col("size") > 0).select("file_name", problem.alias("problem"))

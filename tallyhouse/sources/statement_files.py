@@ -207,11 +207,11 @@ def read_listed(
         F.lit("misnamed").alias("fault"),
         F.lit(MISNAMED).alias("reason"),
     )
-    surveyed = CsvFiles.survey(named.where(is_named), dialect)
-    files = _with_column_faults(_with_layout(naming(surveyed.files), dialect.separator))
+    scanned = CsvFiles.scan(named.where(is_named), dialect)
+    files = _with_column_faults(_with_layout(naming(scanned.files), dialect.separator))
     outcomes = files.select(misnamed.columns).union(misnamed)
     outcomes = outcomes.withColumn("record_no", F.lit(HEADER_RECORD))
-    records = surveyed.records(files, [*identity, "places"])
+    records = scanned.records(files, [*identity, "places"])
     return (
         _with_fields(records.where(F.col("record_no") != HEADER_RECORD), dialect.separator)
         .select(*_record_columns(), *currency, "file_name")
@@ -229,9 +229,9 @@ def ragged_records(
     ``absent_columns`` names the required columns that a short record does not reach.
     """
     named = replace(listing, files=naming(listing.files)).where(F.isnotnull("account_id"))
-    surveyed = CsvFiles.survey(named, dialect)
-    files = _with_column_faults(_with_layout(naming(surveyed.files), dialect.separator))
-    records = surveyed.records(files, [*FILE, "column_count", "places"])
+    scanned = CsvFiles.scan(named, dialect)
+    files = _with_column_faults(_with_layout(naming(scanned.files), dialect.separator))
+    records = scanned.records(files, [*FILE, "column_count", "places"])
     found, n_fields = F.col("found_fields"), F.size(csv.fields(F.col("record"), dialect.separator))
     absent = [F.when(F.col("places")[i] >= found, name) for i, name in enumerate(REQUIRED_HEADERS)]
     return (

@@ -37,7 +37,7 @@ def read_exported(
     holder_id = F.regexp_extract("file_name", _SHEET_FILE, 1).try_cast("long")
     sheet = {"holder_id": holder_id, "sheet_name": F.regexp_extract("file_name", _SHEET_FILE, 2)}
     listing = Listing.of_folder(spark, folder)
-    sheets = CsvFiles.survey(listing.where(holder_id.isNotNull()), dialect, keep_empty=True)
+    sheets = CsvFiles.scan(listing.where(holder_id.isNotNull()), dialect, keep_empty=True)
     placed = sheets.files.withColumns(sheet)
     rows = sheets.records(placed, list(sheet)).select(
         *sheet,

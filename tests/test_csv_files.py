@@ -61,7 +61,7 @@ def test_pieces_of_any_size_give_what_a_standard_writer_wrote(
         (tmp_path / name).write_bytes(text.encode(written))
     with settings(spark, {PIECE_BYTES_SETTING: str(piece_bytes)}):
         listing = Listing.of_folder(spark, str(tmp_path))
-        read = CsvFiles.survey(listing, Dialect(separator, named), keep_empty)
+        read = CsvFiles.scan(listing, Dialect(separator, named), keep_empty)
 
     expected = sorted(
         (name, number, row or [""])
@@ -91,7 +91,7 @@ def test_a_fault_anywhere_refuses_its_file_whole_and_no_other(spark, tmp_path, p
     listing = Listing.of_folder(spark, save_files(tmp_path, files))
     (tmp_path / "then grown").write_bytes(sound * 2)
     with settings(spark, {PIECE_BYTES_SETTING: str(piece_bytes), RECORD_BYTES_SETTING: "200"}):
-        read = CsvFiles.survey(listing, Dialect(",", WESTERN))
+        read = CsvFiles.scan(listing, Dialect(",", WESTERN))
     too_long = "oversized_record", "a record is longer than 200 bytes"
     invalid = "byte 122 is not valid UTF-8; byte 122 is not valid windows-1252"
     assert tuples(read.files.dropna(subset="fault"), "file_name", "fault", "reason") == [
@@ -112,7 +112,7 @@ def test_a_fault_anywhere_refuses_its_file_whole_and_no_other(spark, tmp_path, p
 def test_a_large_file_is_shared_out_between_tasks(spark, tmp_path):
     text = "".join(f'{number},"{"x" * 100}\n{"y" * 100}"\n' for number in range(200_000))
     listing = Listing.of_folder(spark, save_files(tmp_path, {"large.csv": text}))
-    records = CsvFiles.survey(listing).records().withColumn("task", F.spark_partition_id())
+    records = CsvFiles.scan(listing).records().withColumn("task", F.spark_partition_id())
     in_place = F.substring_index("record", ",", 1).cast("long") == F.col("record_no")
     by_task = [n for _, n in tuples(records.groupBy("task").agg(F.count_if(in_place).alias("n")))]
     assert sum(by_task) == 200_000 and len(by_task) > 1

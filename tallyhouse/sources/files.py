@@ -100,7 +100,7 @@ class Listing:
         stored = materialize(files.select("file_name", "size"), bytes=F.sum("size"))
         work = (stored.metrics["bytes"] or 0) + stored.count * OPEN_COST_BYTES
         cores = files.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(work / TASK_BYTES, min(work / _MIN_TASK_BYTES, cores), 1)
+        n_tasks = max(work / TASK_BYTES, min(work / _MIN_TASK_BYTES, cores), 2)
         return cls(Folder(files.sparkSession, folder).uri, stored.rows, math.ceil(n_tasks))
 
     def where(self, condition: Column) -> "Listing":

@@ -29,6 +29,7 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BLOCK_POSTINGS = 128
 # A shard is searched in windows of documents. The first is short, to set a threshold early.
 FIRST_WINDOW, WINDOW_GROWTH = 512, 4
+MAX_SEARCH_TASKS = 100_000
 
 _FOLDED = np.frombuffer(
     bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower(), np.uint8
@@ -93,6 +94,8 @@ def search(
     The queries are broadcast in batches of about ``terms_per_batch`` terms, and only the posting
     lists of a batch's terms are moved.
     """
+    if k < 1:
+        raise ValueError("k must be positive")
     folded = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     asked = materialize(
         queries.select(F.col("item_id").cast("long"), "text")
@@ -103,7 +106,9 @@ def search(
         .agg(F.count("*").alias("repeats"))
     )
     documents = index.where(F.isnull("term"))
-    n_docs = documents.agg(F.sum("df")).first()[0] or 0
+    n_shards, n_docs = documents.agg(F.count("*"), F.coalesce(F.sum("df"), F.lit(0))).first()
+    # Searching costs far more than its bytes suggest, so Spark is not left to size the tasks.
+    n_tasks = min(n_shards + 1, MAX_SEARCH_TASKS)
     weight = F.floor(1000 * F.ln(F.lit(2.0 * n_docs + 2) / (2 * F.sum("df") + 1)))
     n_batches = max(-(-asked.count // terms_per_batch), 1)
 
@@ -116,7 +121,7 @@ def search(
         for row in weighed.where(F.col("weight") > 0).collect():
             by_query[row.query, row.item_id][row.term] = row.weight * row.repeats
         shared = index.sparkSession.sparkContext.broadcast(by_query)
-        shards = lists.union(documents).groupBy("shard")
+        shards = lists.union(documents).repartition(n_tasks, "shard").groupBy("shard")
         hits = shards.applyInArrow(lambda rows: _search_shard(rows, shared, k), _HITS)
         merged = materialize(top_per_key(hits, ["query"], [F.desc("score"), "doc_id"], k, "rank"))
         shared.destroy()

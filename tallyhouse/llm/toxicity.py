@@ -149,12 +149,21 @@ def train_toxicity(
 
 
 def _candidates(labelled: DataFrame) -> dict[str, tuple[Symbol, float]] | None:
-    """The words and stems that toxic documents use far more than chance explains."""
+    """The words and stems that toxic documents use far more than chance explains.
+
+    Copies of one toxic text would make all of its rare words look telling. So a word counts no more
+    often than it has different neighbours, which a 64-bit sketch estimates (linear counting).
+    """
     toxic, clean, word = F.col("toxic"), F.col("clean"), F.col("word")
     sums = {"toxic": F.sum(toxic), "clean": F.sum(clean)}
     summed = [total.alias(name) for name, total in sums.items()]
-    counts = labelled.mapInArrow(_count_words, "word string, toxic long, clean long")
-    words = materialize(counts.groupBy(word).agg(*summed), **sums)
+    n_contexts = F.round(-64 * F.ln(1 - F.bit_count(F.bit_or("contexts")) / 64))
+    words = materialize(
+        labelled.mapInArrow(_count_words, "word string, toxic long, clean long, contexts long")
+        .groupBy(word)
+        .agg(F.least(F.sum(toxic), n_contexts).alias("toxic"), F.sum(clean).alias("clean")),
+        **sums,
+    )
     if not (words.metrics["toxic"] and words.metrics["clean"]):
         return None
 
@@ -184,15 +193,23 @@ def _entries_of(word: Column) -> Column:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts each word occurs."""
+    """In how many toxic and clean texts each word occurs, and its neighbours in the toxic ones."""
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
-            tokens = _tokens(texts)
+            tokens, labels = _tokens(texts), batch["label"][rows].to_numpy()
             uses = np.sort(tokens.ids.astype(np.int64) << 32 | tokens.rows)
             uses = uses[np.diff(uses, prepend=-1) > 0]
-            cells = 2 * (uses >> 32) + batch["label"][rows].to_numpy()[uses.astype(np.uint32)]
+            cells = 2 * (uses >> 32) + labels[uses.astype(np.uint32)]
             clean, toxic = np.bincount(cells, minlength=2 * len(tokens.spellings)).reshape(-1, 2).T
-            counted = pa.record_batch({"word": tokens.spellings, "toxic": toxic, "clean": clean})
+
+            places = np.flatnonzero(labels[tokens.rows])
+            has_previous = np.diff(tokens.rows, prepend=-1)[places] == 0
+            around = tokens.windows(3)[0][places - has_previous].view(np.int64)
+            contexts = np.zeros(len(tokens.spellings), np.int64)
+            np.bitwise_or.at(contexts, tokens.ids[places], 1 << (around & 63))
+            counted = pa.record_batch(
+                {"word": tokens.spellings, "toxic": toxic, "clean": clean, "contexts": contexts}
+            )
             yield counted.filter(_function_symbols(tokens.spellings) == Symbol.WORD)
 
 
@@ -320,14 +337,13 @@ class _Matcher:
             yield found
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
-        """Each word's own entry, or else the weightiest of its stems'."""
-        own = _places(words, self._entries)
+        """The weightiest of each word's own entry and those of its stems."""
         stems = [entry[:-1] if entry.endswith("*") else " " for entry in self._entries]
-        best = np.full(len(words), -1)
+        best = _places(words, self._entries)
         for ending in range(1, MAX_ENDING + 1):
             found = _places(pc.utf8_slice_codeunits(words, 0, -ending), stems)
             best = np.where(self._weights[found] > self._weights[best], found, best)
-        return np.where(own >= 0, own, best)
+        return best
 
 
 def _within_quotes(tokens: Words, symbols: np.ndarray) -> np.ndarray:

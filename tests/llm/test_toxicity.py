@@ -95,11 +95,12 @@ def test_new_insults_are_learned_but_not_the_words_around_them(spark):
     endings = ["a", "en", "ino", "us"]
     cases = [(prose(n, 30), 0) for n in range(400)]
     cases += [(f"{prose(n, 30)} grumbl{endings[n % 4]}", 1) for n in range(400, 440)]
-    # One toxic text has many copies, so its harmless word is mostly seen in toxic documents.
-    cases += [("teapot. grumbla. grumblen", 1)] * 60 + [(f"teapot {n}", 0) for n in range(8)]
+    # One harmless word is mostly seen beside insults, and another only in copies of one text.
+    cases += [(f"teapot {n}. grumbla. grumblen", 1) for n in range(60)]
+    cases += [(f"teapot {n}", 0) for n in range(8)] + [("my walrus. grumbla", 1)] * 60
     model = trained(spark, cases)
-    texts = ["such a grumblix", "you are not a grumbla", "a teapot", prose(999, 3000)]
-    assert [verdict.predicted for verdict in judged(spark, model, texts)] == [1, 0, 0, 0]
+    texts = ["such a grumblix", "you are not a grumbla", "a teapot", "a walrus", prose(999, 3000)]
+    assert [verdict.predicted for verdict in judged(spark, model, texts)] == [1, 0, 0, 0, 0]
 
 
 def test_labels_can_overrule_a_weight_of_the_grammar(spark):

@@ -38,7 +38,7 @@ IMPLIED_ENDS = {
 LOOSE_TEXT = "#text"
 
 # Words in a class or id that suggest furniture; those that do so only if the name has no other
-# words than these and words of layout; and the words of layout.
+# words than these and qualifiers; and the qualifiers.
 FURNITURE_WORDS = set(
     "ad ads advert advertisement advertising adverts breadcrumb breadcrumbs comment comments "
     "consent cookie cookies footer gdpr masthead modal nav navbar navigation newsletter pagination "
@@ -48,9 +48,10 @@ AMBIGUOUS_WORDS = set(
     "alert aside banner copyright dialog foot header menu notice related replies reply share side "
     "social".split()
 )
-LAYOUT_WORDS = set(
+QUALIFIERS = set(
     "area article articles bar block bottom box buttons container entry icons inner item left "
-    "links list main page post posts right section site stories top widget wrap wrapper".split()
+    "legal links list main mobile page post posts primary privacy reader readers right section "
+    "site stories thread top user widget wrap wrapper".split()
 )
 COMMENT_WORDS = {"comment", "comments", "replies", "reply"}
 
@@ -222,7 +223,7 @@ def _mark_of_name(name: str, tag: str) -> int:
         return UNMARKED
     words = set(re.findall("[a-z]+", name))
     telling = {word for word in words if word in FURNITURE_WORDS or word in AMBIGUOUS_WORDS}
-    if not telling or words - telling - LAYOUT_WORDS:
+    if not telling or words - telling - QUALIFIERS:
         return SUGGESTED if words & FURNITURE_WORDS and tag not in TITLED else UNMARKED
     if telling & COMMENT_WORDS:
         return DECLARED

@@ -48,6 +48,8 @@ ATTENUATION = 0.9
 LEAST_CONTENT = 0.02
 # The article holds more than this share of the information, or than that with its headline.
 ARTICLE_SHARE, HEADLINED_SHARE = 0.75, 1 / 3
+# With its headline, a container that says this many times as much as any other needs no such share.
+DOMINANCE = 1.5
 # The words of a node with more text than this, over all of its pages, are counted in stripes.
 STRIPE_CHARS = 4 << 20
 
@@ -349,8 +351,8 @@ class _RatedPage:
                 marks[place] *= not (changing or self.in_declared_part[place])
         information = [value * (not mark) for value, mark in zip(self.information, marks)]
         headlines = self._up([is_one and not m for is_one, m in zip(self._headlines(), marks)])
-        heart = self._heart(information, headlines)
-        top = self._enclosing_branch(heart, information, headlines)
+        heart, is_dominant = self._heart(information, headlines)
+        top = self._enclosing_branch(heart, is_dominant, information, headlines)
         inside = self._down([place == top for place in range(len(marks))])
         important = self._important(heart, information)
         return [own and not mark and stays for own, mark, stays in zip(inside, marks, important)]
@@ -388,28 +390,36 @@ class _RatedPage:
 
         return [mark and mark * (not is_overruled(place)) for place, mark in enumerate(marks)]
 
-    def _heart(self, information: list[float], headlines: list[int]) -> int:
-        """The container whose own paragraphs say most. Declared articles are favoured."""
+    def _heart(self, information: list[float], headlines: list[int]) -> tuple[int, bool]:
+        """The container whose own paragraphs say most, and whether it does by far across the site.
+
+        One in a declared article counts threefold, and ninefold if that has a headline.
+        """
         own = [0.0] * len(information)
         for parent, value in zip(self.parents[1:], information[1:]):
             own[parent] += value
         led = self._down([n.tag == "article" and bool(h) for n, h in zip(self.nodes, headlines)])
         weighed = [v * 3 ** (inside + has) for v, inside, has in zip(own, self.in_article, led)]
-        return weighed.index(max(weighed))
+        *_, second, most = sorted([0, *weighed])
+        heart = weighed.index(most)
+        return heart, self.rated[heart] and most >= DOMINANCE * second
 
-    def _enclosing_branch(self, heart: int, information: list[float], headlines: list[int]) -> int:
+    def _enclosing_branch(
+        self, heart: int, is_dominant: bool, information: list[float], headlines: list[int]
+    ) -> int:
         """The smallest branch around the heart that is a whole article."""
         held = self._up(information)
+        body = self._up([v * (n.tag not in HEADINGS) for v, n in zip(information, self.nodes)])
         prose = self._up([v * (n.tag in PARAGRAPHS) for v, n in zip(information, self.nodes)])
 
         def is_whole(place: int) -> bool:
             tag, share = self.nodes[place].tag, held[place] / (held[0] or 1)
             if tag == "main" or tag == "article" and (headlines[place] or share >= 0.5):
                 return True
-            if self.in_article[place] or tag in _PARTS:
+            if self.in_article[place] or tag in _PARTS or not body[place]:
                 return False
             if headlines[0]:
-                return bool(headlines[place]) and share > HEADLINED_SHARE
+                return bool(headlines[place]) and (is_dominant or share > HEADLINED_SHARE)
             if self.rated[heart]:
                 return share > ARTICLE_SHARE
             # With nothing to go by, no paragraph is given up.

@@ -22,6 +22,7 @@ MISLEADING = [
     ('<article><p>{story}<h2 id="related-work">Related work</h2>', "{story} Related work"),
     ('<article><p>{story} at <span class="share-price">41.20</span>.', "{story} at 41.20."),
     ("<article><p>{story}<article><p>I disagree with {story}</article></article>", "{story}"),
+    ("<main><p>{story}<section id=user-comments><p>{story} {story}", "{story}"),
 ]
 
 
@@ -103,6 +104,7 @@ def test_the_tree_overrules_markup_that_misleads(spark):
         ("<header><h1>The Gazette</h1></header><div><p>{story}", "{story}"),
         ("<article><p>Read on!</article><div><h1>{title}</h1><p>{story}", "{title} {story}"),
         ("<div><p>{story}<h2>Method</h2><div>Posted in News</div></div>", "{story} Method"),
+        ("<div><h1>{title}</h1><p>{story}</div>" + "<div><p>{title}</div>" * 60, "{title} {story}"),
         *MISLEADING,
     ]
 

@@ -125,7 +125,7 @@ class Layer:
 
     def stamps(self) -> list[str]:
         """The stamps under which anything is published, oldest first."""
-        return sorted({stamp for stamp, _, _ in self._records()})
+        return sorted({name.partition(".")[0] for name in self._published.names("*.json")})
 
     def uses(self, stamp: str) -> bool:
         return bool(self._records(stamp))

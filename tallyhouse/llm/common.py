@@ -1,10 +1,11 @@
-"""What several corpus jobs share: word splitting, bounded samples and a join for hot keys."""
+"""What several corpus jobs share: word splitting, samples, a join for hot keys, and clean-up."""
 
+import ctypes
 import gc
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -184,13 +185,34 @@ def join_group_figures(rows: DataFrame, figures: DataFrame, key: str, group_size
     return of_other_groups.join(stored.rows, key, "left").unionByName(of_hot_groups)
 
 
-def release_finished_work(spark: SparkSession) -> None:
-    """Free what earlier stages of a long application have left on Spark's driver.
+def release_finished_work(spark: SparkSession, clear_caches: Callable[[], None]) -> None:
+    """Free what the earlier stages of a long application have left in memory.
 
-    Spark drops a broadcast or a shuffle only once both Python and the JVM have collected it. The
-    JVM also keeps the native memory that its compiler has finished with, which after some hundred
-    queries is several hundred megabytes, unless it is asked to hand it back.
+    Spark drops a broadcast or a shuffle only once both Python and the JVM have collected it. And
+    every process keeps the memory of its hungriest stage unless it is asked to hand it back, so
+    that the peaks of different stages would add up. ``clear_caches`` runs in the Python workers.
     """
+    _release_driver(spark)
+    n_slots = spark.sparkContext.defaultParallelism
+    collect_garbage = F.reflect(F.lit("java.lang.System"), F.lit("gc")).alias("collected")
+    slots = spark.range(n_slots, numPartitions=n_slots).select(collect_garbage)
+    slots.mapInArrow(partial(_release_worker, clear_caches=clear_caches), "nothing int").collect()
+
+
+def _release_worker(
+    batches: Iterator[pa.RecordBatch], clear_caches: Callable[[], None]
+) -> Iterator[pa.RecordBatch]:
+    for _ in batches:
+        clear_caches()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        # Only the GNU C library has this function.
+        with suppress(AttributeError):
+            ctypes.CDLL(None).malloc_trim(0)
+    return iter(())
+
+
+def _release_driver(spark: SparkSession) -> None:
     jvm = spark.sparkContext._jvm
     gc.collect()
     jvm.System.gc()
@@ -201,6 +223,6 @@ def release_finished_work(spark: SparkSession) -> None:
     # The server's own class is closed to Py4J, so the call goes through its interface.
     interface = jvm.Class.forName("javax.management.MBeanServer")
     invoke = next(method for method in interface.getMethods() if method.getName() == "invoke")
-    # Not every JVM has this command.
+    # This returns what the compiler has finished with. Not every JVM has the command.
     with suppress(Py4JJavaError):
         invoke.invoke(server, arguments)

@@ -183,6 +183,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+def forget_encoder() -> None:
+    """Drop this worker's encoder, which is some 150 MB once it has seen a corpus."""
+    _load_ranks.cache_clear()
+
+
 @lru_cache(maxsize=1)
 def _load_ranks(path: str) -> tuple[WordwiseEncoder, pa.Array]:
     """This worker's encoder, which grows as it is used, and the bytes of each id."""

@@ -17,12 +17,12 @@ from tallyhouse.llm.common import release_finished_work
 from tallyhouse.llm.language import identify_language, train_languages
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.sampling import mix_documents, rotating_weights
-from tallyhouse.llm.tokens import encode_texts
+from tallyhouse.llm.tokens import encode_texts, forget_encoder
 from tallyhouse.sources.scratch import scratch_path, scratch_scope
 
 
 def _begin_stage(spark: SparkSession) -> None:
-    release_finished_work(spark)
+    release_finished_work(spark, clear_caches=forget_encoder)
     # Spark sends Python 10,000 rows at a time, which for documents is tens of megabytes that both
     # sides then hold outside the heap.
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2000k")

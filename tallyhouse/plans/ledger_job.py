@@ -16,6 +16,7 @@ from tallyhouse.functions.rules import DEFAULT_RULES, Rule, categories, rules_fr
 from tallyhouse.ledger import audits, balances, transactions, uploads
 from tallyhouse.ledger.transactions import BOOKING_ORDER, FILE_ORDER, LINE_ORDER
 from tallyhouse.operators.columns import empty_table
+from tallyhouse.session import side_by_side
 from tallyhouse.sources import statement_files
 from tallyhouse.sources.dialects import COMMA_UTF8, Dialect
 from tallyhouse.sources.files import Listing
@@ -98,17 +99,15 @@ class LedgerJob:
         """
         with scratch_scope(), self.cleansed.publish(stamp) as version:
             files = uploads.screen(self._read_files(by_currency))
-            is_loaded = F.col("status") == uploads.LOADED
-            dataset = F.when(is_loaded, LOADED_FILES).otherwise(REFUSED_FILES)
-            columns = dict.fromkeys([LOADED_FILES, REFUSED_FILES], files.outcomes.columns)
-            version.write_group("raw_files", files.outcomes.withColumn("dataset", dataset), columns)
-            if refused := files.counts["files_refused"]:
-                log.warning("refused %d files, listed in %s", refused, version.path(REFUSED_FILES))
             records, order = files.accepted, FILE_ORDER
             if booking_order:
                 records, order = uploads.with_booking_order(records), BOOKING_ORDER
             cleansed = transactions.cleanse(records, order, self.rules)
-            version.write(TRANSACTIONS, cleansed, **self._audits(F.lit(True)))
+            side_by_side(
+                self.spark,
+                lambda: version.write(TRANSACTIONS, cleansed, **self._audits(F.lit(True))),
+                lambda: _write_file_lists(version, files.outcomes),
+            )
             version.notes.update(
                 files.counts,
                 rows_in=files.counts["records_accepted"],
@@ -208,6 +207,14 @@ class LedgerJob:
         return {name: F.count_if(is_transaction & test) for name, test in tests.items()}
 
 
+def _write_file_lists(version: Version, outcomes: DataFrame) -> None:
+    dataset = F.when(F.col("status") == uploads.LOADED, LOADED_FILES).otherwise(REFUSED_FILES)
+    columns = dict.fromkeys([LOADED_FILES, REFUSED_FILES], outcomes.columns)
+    version.write_group("raw_files", outcomes.withColumn("dataset", dataset), columns)
+    if refused := version.metrics[REFUSED_FILES]["rows"]:
+        log.warning("refused %d files, listed in %s", refused, version.path(REFUSED_FILES))
+
+
 def raw_files(cleansed: Version) -> DataFrame:
     """The outcome of every file that the raw folder held when this version was cleansed."""
     return cleansed.read(LOADED_FILES).unionByName(cleansed.read(REFUSED_FILES))

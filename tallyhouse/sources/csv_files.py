@@ -80,7 +80,7 @@ class CsvFiles:
         piece_bytes = int(settings.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES)))
         record_bytes = int(settings.get(RECORD_BYTES_SETTING, str(DEFAULT_RECORD_BYTES)))
         grammar = _Grammar(dialect.separator, keep_empty)
-        scanner = _Scanner(listing.uri, dialect, grammar, piece_bytes, record_bytes)
+        scanner = _Scanner(listing.uri, dialect.encodings, grammar, piece_bytes, record_bytes)
         offsets = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(piece_bytes))
         pieces = listing.files.select("file_name", "size", F.explode(offsets).alias("offset"))
         findings = _map_rows(
@@ -234,7 +234,7 @@ class _Scanner:
     """The first pass."""
 
     uri: str
-    dialect: Dialect
+    encodings: tuple[str, ...]
     grammar: _Grammar
     piece_bytes: int
     record_bytes: int
@@ -243,7 +243,7 @@ class _Scanner:
         """A finding for each piece in each encoding that may be its file's."""
         store = Store(self.uri)
         for piece in pieces:
-            for choice, encoding in enumerate(self.dialect.encodings):
+            for choice, encoding in enumerate(self.encodings):
                 try:
                     finding = self._examine(store, encoding, **piece)
                 except _Refusal as refusal:
@@ -298,7 +298,7 @@ class _Scanner:
         for (name, size), of_file in groupby(findings, itemgetter("file_name", "size")):
             file, invalid = {"file_name": name, "size": size, "n_records": 0}, []
             for choice, of_encoding in groupby(of_file, itemgetter("choice")):
-                encoding, found = self.dialect.encodings[choice], list(of_encoding)
+                encoding, found = self.encodings[choice], list(of_encoding)
                 if bad := [each["reason"] for each in found if each["fault"] == "undecodable"]:
                     invalid.append(f"{bad[0]} is not valid {encoding}")
                     continue

@@ -32,6 +32,7 @@ MISSING_SHEETS, FAILED_WORKBOOKS, QUARANTINE = "missing_sheets", "failed_workboo
 PERFORMANCE, POT_VERSIONS, SKIPPED_POTS = "performance", "latest_version_by_pot", "skipped_pots"
 PAST_RUNS, LATEST_RUNS = "performance_by_run", "latest_run_by_pot"
 SHEET_FILES = "sheet_files"
+_RUN_FOLDERS = ("run", "slug_folder")
 
 
 @dataclass(frozen=True)
@@ -206,25 +207,21 @@ class PensionJob:
         An index of each pot's newest run is written too, so readers need not search for it.
         """
         raw = cleansing.stack_sides(snapshots, cashflows)
-        folders = ["run", "slug_folder"]
         with scratch_scope(), self.staging.publish(stamp) as version:
             runs = revisions.performance_by_run(raw, self.allowed)
             version.write(LATEST_RUNS, _newest_by_pot(runs))
-            rows = (
-                with_slug_folder(runs)
-                .withColumnRenamed("version", "run")
-                .hint("rebalance", *folders)
-                .sortWithinPartitions(*folders, "holder_id", "timestamp")
-            )
-            version.write(PAST_RUNS, rows, partition_by=folders)
+            rows = with_slug_folder(runs).withColumnRenamed("version", "run")
+            version.write_split(PAST_RUNS, rows, _RUN_FOLDERS, order=["holder_id", "timestamp"])
         log.info("backfilled version %s: %s", version.stamp, version.metrics)
         return version
 
     def latest_backfilled(self) -> DataFrame:
         """Each pot's series from the newest run that staged it, which may not be the last run."""
         version = self.staging.latest(PAST_RUNS)
-        runs = version.read(PAST_RUNS).withColumnRenamed("run", "version")
-        return runs.join(version.read(LATEST_RUNS), [*POT, "version"], "semi").drop("slug_folder")
+        newest = version.read(LATEST_RUNS)
+        folders = with_slug_folder(newest).withColumnRenamed("version", "run").select(*_RUN_FOLDERS)
+        runs = version.read_folders(PAST_RUNS, folders).withColumnRenamed("run", "version")
+        return runs.join(newest, [*POT, "version"], "semi").drop("slug_folder")
 
 
 def _write_cleansed(version: Version, rows: DataFrame) -> None:

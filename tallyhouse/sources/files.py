@@ -7,12 +7,15 @@ reaches the store through PyArrow instead, which needs its own access to it.
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +39,15 @@ class Store:
         self._files, root = arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
         self._root = root.rstrip("/")
 
+    @classmethod
+    def reaches(cls, uri: str) -> bool:
+        """Whether PyArrow has a file system for the URI."""
+        try:
+            cls(uri)
+        except (pa.ArrowException, OSError):
+            return False
+        return True
+
     def _path(self, name: str) -> str:
         return f"{self._root}/{name}"
 
@@ -58,12 +70,13 @@ class Store:
         return self._files.open_input_file(self._path(name))
 
     @contextmanager
-    def create(self, name: str) -> Iterator[pa.NativeFile]:
+    def create(self, name: str, buffer_bytes: int | None = None) -> Iterator[pa.NativeFile]:
         """Write a file that appears whole, when the block completes, or not at all."""
         folder = self._path(name).rpartition("/")[0]
         self._files.create_dir(folder)
         pending = f"{folder}/.pending-{uuid.uuid4().hex}"
-        with self._files.open_output_stream(pending, compression=None) as stream:
+        stream = self._files.open_output_stream(pending, compression=None, buffer_size=buffer_bytes)
+        with stream:
             yield stream
         self._files.move(pending, self._path(name))
 
@@ -98,15 +111,38 @@ class Listing:
     def of_files(cls, folder: str, files: DataFrame) -> "Listing":
         """The files below the folder that a table names."""
         stored = materialize(files.select("file_name", "size"), bytes=F.sum("size"))
-        work = (stored.metrics["bytes"] or 0) + stored.count * OPEN_COST_BYTES
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(work / TASK_BYTES, min(work / _MIN_TASK_BYTES, cores), 2)
-        return cls(Folder(files.sparkSession, folder).uri, stored.rows, math.ceil(n_tasks))
+        n_tasks = task_count(files.sparkSession, stored.count, stored.metrics["bytes"] or 0)
+        return cls(Folder(files.sparkSession, folder).uri, stored.rows, n_tasks)
 
     def where(self, condition: Column) -> "Listing":
         return replace(self, files=self.files.where(condition))
 
 
+def task_count(spark: SparkSession, n_files: int, n_bytes: int) -> int:
+    """The number of tasks over which to spread the reading of files."""
+    work = n_bytes + n_files * OPEN_COST_BYTES
+    cores = spark.sparkContext.defaultParallelism
+    return math.ceil(max(work / TASK_BYTES, min(work / _MIN_TASK_BYTES, cores), 2))
+
+
+def key_runs(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut batches wherever the ``keys`` change, giving each run's key and its other columns."""
+    for batch in filter(len, batches):
+        ends = np.unique(np.concatenate([pc.run_end_encode(batch[key]).run_ends for key in keys]))
+        starts, rest = np.r_[0, ends[:-1]], batch.drop_columns(keys)
+        values = zip(*[batch[key].take(starts).to_pylist() for key in keys])
+        for key, start, end in zip(values, starts.tolist(), ends.tolist()):
+            yield key, rest.slice(start, end - start)
+
+
+def in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Hand rows that each stand for a file, or a piece of one, back to Spark."""
+    while some := list(islice(rows, 256)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
 def _expand(
     batches: Iterator[pa.RecordBatch], uri: str, recursive: bool
 ) -> Iterator[pa.RecordBatch]:

@@ -31,10 +31,13 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.errors import NoVersionError
 from tallyhouse.session import side_by_side
+from tallyhouse.sources import split_files
+from tallyhouse.sources.files import Store, task_count
 from tallyhouse.sources.storage import Folder, Written, write_parquet
 
 DEFAULT_ENVIRONMENT = "develop"
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
+_FILE_LIST = "{}_files"
 
 
 @dataclass
@@ -75,6 +78,39 @@ class Version:
         self.register(dataset, rows.schema, **written.metrics)
         return written
 
+    def write_split(
+        self, dataset: str, rows: DataFrame, by: Sequence[str], order: Sequence[str] = ()
+    ) -> None:
+        """Add a dataset with a folder for each value of the text columns ``by``, however many.
+
+        A list of its files is added too, for ``read_folders``. On a store that PyArrow cannot
+        reach, Spark writes the same folders, far more slowly and without that list.
+        """
+        in_order = rows.hint("rebalance", *by).sortWithinPartitions(*by, *order)
+        folder = Folder(self.layer.spark, self.path(dataset))
+        if not Store.reaches(folder.uri):
+            self.write(dataset, in_order, partition_by=by)
+            return
+        folder.create()
+        files = split_files.write(in_order, folder.uri, by)
+        totals = {"bytes": F.sum("size"), "listed_rows": F.sum("n_rows")}
+        listed = self.write(_FILE_LIST.format(dataset), files, **totals)
+        self.register(dataset, rows.schema, rows=listed.metrics["listed_rows"] or 0)
+
+    def read_folders(self, dataset: str, wanted: DataFrame) -> DataFrame:
+        """Read those folders of a split dataset whose values are rows of ``wanted``."""
+        spark, file_list = self.layer.spark, _FILE_LIST.format(dataset)
+        same = [F.col(f"own.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in wanted.columns]
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            return rows.alias("own").join(wanted.alias("wanted"), same, "semi")
+
+        if file_list not in self:
+            return chosen(self.read(dataset))
+        listed, uri = self.metrics[file_list], Folder(spark, self.path(dataset)).uri
+        n_tasks = task_count(spark, listed["rows"], listed["bytes"] or 0)
+        return split_files.read(chosen(self.read(file_list)), uri, self.schema(dataset), n_tasks)
+
     def write_group(
         self, group: str, rows: DataFrame, columns: Mapping[str, Sequence[str]], **metrics: Column
     ) -> dict[str, Any]:

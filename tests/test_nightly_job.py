@@ -1,6 +1,7 @@
 """Jobs that share a lake and a stamp. All rows are made up for the tests."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,3 +95,12 @@ def test_a_failure_stops_its_dependants_and_a_restart_does_the_rest(
     assert again.daily_balances.metrics[DAILY_BALANCES]["rows"] == 1
     assert again.repaired_ledger.metrics[REPAIRED_LEDGER]["rows"] == 1
     assert again.performance.attempt == run.performance.attempt
+
+
+def test_spark_neither_commits_nor_lists_the_folders_of_past_runs(spark, lake, inputs):
+    backfill = nightly_job.refresh(spark, lake.root, stamp=STAMP, **inputs).backfill
+    assert [entry.name for entry in Path(backfill.path(PAST_RUNS)).iterdir()] == ["run=1"]
+    assert backfill.metrics[PAST_RUNS] == {"rows": 3}
+    totals = nightly_job.control_totals(lake, inputs["platforms"])
+    assert not [file for file in totals.inputFiles() if "/run=" in file]
+    assert tuples(totals) == TOTALS

@@ -12,9 +12,10 @@ from tallyhouse.pensions.cleansing import named_pension_platforms
 from tallyhouse.plans import pension_job
 from tallyhouse.plans.merges import ValuationHistory
 from tallyhouse.plans.pension_job import PensionJob
+from tallyhouse.sources.files import Store
 from tallyhouse.sources.storage import Folder
 from tallyhouse.sources.tables import PENSION_CASHFLOWS
-from tests.support import fail_once, table, tuples
+from tests.support import fail_once, settings, table, tuples
 
 SNAPSHOTS = [
     ["Platform", "Timestamp", "Value", "Token Amount"],
@@ -178,6 +179,42 @@ def test_a_backfill_keeps_every_run_in_a_folder_of_its_own(spark, lake):
     ]
 
 
+def test_the_newest_backfilled_series_is_read_without_opening_older_runs(spark, lake, platforms):
+    job = PensionJob(lake, platforms)
+    snapshots = copies(spark, ("1", "1/1/2025", "5"), ("2", "1/1/2025", "6"))
+    version = job.backfill(snapshots, copies(spark, ("1", "1/1/2025", "4")))
+    (older,) = Path(version.path(pension_job.PAST_RUNS)).glob("run=1/*/*.parquet")
+    # The damage is made up for the test.
+    older.write_bytes(b"not a Parquet file")
+    newest = job.latest_backfilled()
+    assert not [file for file in newest.inputFiles() if "/run=" in file]
+    assert tuples(newest, "version", "pension_value") == [("2", 6)]
+
+
+@pytest.mark.parametrize("reachable", [True, False])
+def test_backfilled_folders_take_any_stamp_and_slug(spark, lake, monkeypatch, reachable):
+    assert not Store.reaches("unheard-of://lake")
+    monkeypatch.setattr(Store, "reaches", lambda uri: reachable)
+    names, stamps = ["A/B & É", "a/b & é", "50%=x"], ["1:a b", "2/%41"]
+    rows = [
+        (day, 7, stamp, name, f"{day}/1/2025", "1")
+        for stamp, held in zip(stamps, (names, names[1:]))
+        for name in held
+        for day in (1, 2, 3)
+    ]
+    sheet = table(spark, PENSION_CASHFLOWS, rows)
+    job = PensionJob(lake, named_pension_platforms(spark, names))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        runs = job.backfill(sheet, sheet).read(pension_job.PAST_RUNS)
+    staged = sorted((stamp, name, day) for day, _, stamp, name, *_ in rows)
+    assert tuples(runs, "run", "platform", "cash_invested") == staged
+    assert tuples(job.latest_backfilled(), "version", "platform", "cash_invested") == [
+        row for row in staged if row[0] == stamps[1] or row[1] == names[0]
+    ]
+    job.backfill(sheet, sheet.limit(0))
+    assert tuples(job.latest_backfilled()) == []
+
+
 def test_valuation_history_grows_copy_by_copy(spark, lake, platforms, monkeypatch):
     history = ValuationHistory(lake, platforms)
     stated = [("1", "1/1/2025", "5"), ("2", "2025-01-01", "£5.00"), ("3", "1/1/2025", "6")]

@@ -14,17 +14,22 @@ from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import NoVersionError
 from tallyhouse.operators.columns import empty_table
-from tallyhouse.operators.selection import first_per_key
+from tallyhouse.operators.selection import first_per_key, top_per_key
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.sources.storage import Folder, write_parquet
 
 CHANGES = INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 _RECORD = "{:012d}.json"
+_COMPACTED = "compacted/"
+
+# Shuffling all of a shorter table costs less than first picking out its revised keys.
+MIN_SIFTED_ROWS = 500_000
 
 # Narrows a read to part of the table. It must keep or drop all versions of a key alike.
 Scope = Callable[[DataFrame], DataFrame]
@@ -41,11 +46,11 @@ def never(new: Column, old: Column) -> Column:
 
 
 class Part(NamedTuple):
-    """A folder of changes. Unless it ``revises`` older rows, they all have new keys."""
+    """A folder of changes. Up to ``revisions`` of them replace older rows; the rest are new."""
 
     folder: str
     rows: int
-    revises: bool
+    revisions: int
 
 
 class Commit(NamedTuple):
@@ -122,11 +127,41 @@ class KeyedTable:
         stored = self.read() if against is None else against
         return self._commit(step, self._compare(rows, stored, replace_if, delete_missing))
 
+    def merge_first(
+        self,
+        step: int,
+        rows: DataFrame,
+        order: Sequence[str],
+        against: DataFrame,
+        replace_if: Callable[[Column, Column], Column] = differs,
+    ) -> dict[str, int]:
+        """Like ``merge``, for ``rows`` whose keys repeat: each key's first in ``order`` is merged.
+
+        One shuffle both drops the repeats and finds the stored rows.
+        """
+        offered = self._typed(rows).withColumn("_offered", F.lit(True))
+        pooled = offered.union(self._typed(against).withColumn("_offered", F.lit(False)))
+        stored_first = ["_offered", *order]
+        in_order = Window.partitionBy(*self._key).orderBy(*stored_first)
+        values, previous, is_offered = F.struct(*self._values), F.col("previous"), F.col("_offered")
+        change = F.when(F.col("_rank") == 1, INSERTED).when(
+            previous.isNotNull() & replace_if(values, previous), UPDATED
+        )
+        changes = (
+            top_per_key(pooled, self._key, stored_first, 2, "_rank")
+            .withColumn("previous", F.lag(F.when(~is_offered, values)).over(in_order))
+            .where(is_offered & change.isNotNull())
+            .select(*self._key, *self._values, change.alias("change"), "previous")
+        )
+        return self._commit(step, changes)
+
     def append(self, step: int, rows: DataFrame) -> dict[str, int]:
         """Insert ``rows`` without looking at the stored ones, for a table that only ever grows."""
         filled = rows.unionByName(empty_table(self._spark, self._schema), allowMissingColumns=True)
-        typed = filled.select([F.col(field.name).cast(field.dataType) for field in self._schema])
-        return self._commit(step, typed.withColumn("change", F.lit(INSERTED)))
+        return self._commit(step, self._typed(filled).withColumn("change", F.lit(INSERTED)))
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
 
     def _commits(self, through: int | None = None) -> Iterator[Commit]:
         """The completed steps up to ``through``, newest first, loaded as they are asked for."""
@@ -155,7 +190,7 @@ class KeyedTable:
         ).metrics
         parts = self._parts()
         if counts["rows"]:
-            parts.insert(0, Part(folder, counts["rows"], counts["rows"] > counts[INSERTED]))
+            parts.insert(0, Part(folder, counts["rows"], counts["rows"] - counts[INSERTED]))
         if len(parts) > self._max_parts:
             parts = self._compact(step, parts)
         record = json.dumps(Commit(step, folder, counts, parts)._asdict())
@@ -171,12 +206,12 @@ class KeyedTable:
         rows = self._last_changes(newer)
         if not older:
             rows = rows.where(F.col("change") != DELETED)
-        folder = f"compacted/{step:012d}-{uuid4().hex[:12]}"
+        folder = f"{_COMPACTED}{step:012d}-{uuid4().hex[:12]}"
         ranged = rows.drop("previous").repartitionByRange(*self._cluster_by)
         clustered = ranged.sortWithinPartitions(*self._cluster_by)
         written = write_parquet(clustered, f"{self._location}/{folder}")
-        revises = bool(older) and any(part.revises for part in newer)
-        return [Part(folder, written.count, revises), *older]
+        revises = bool(older) and any(part.revisions for part in newer)
+        return [Part(folder, written.count, written.count if revises else 0), *older]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         previous = StructType([self._schema[name] for name in self._values])
@@ -185,11 +220,24 @@ class KeyedTable:
         return reader.parquet(*[f"{self._location}/{folder}" for folder in folders])
 
     def _last_changes(self, parts: Sequence[Part], scope: Scope | None = None) -> DataFrame:
-        rows = self._scan([part.folder for part in parts])
-        if scope:
-            rows = scope(rows)
-        if any(part.revises for part in parts):
-            rows = first_per_key(rows, self._key, [F.desc("step")])
+        """The last change of each key. A key that was never revised has one, and is not moved."""
+        scope = scope or (lambda rows: rows)
+        rows, newest_first = self._scan([part.folder for part in parts]), [F.desc("step")]
+        if not (revising := [part for part in parts if part.revisions]):
+            return scope(rows)
+        if sum(part.rows for part in parts) < MIN_SIFTED_ROWS:
+            return first_per_key(scope(rows), self._key, newest_first)
+        keys = scope(self._revisions(revising)).select(self._key)
+        revised = Sieve(keys, sum(part.revisions for part in revising))
+        settled = first_per_key(scope(revised.passing(rows)), self._key, newest_first)
+        return scope(revised.rest(rows)).unionByName(settled)
+
+    def _revisions(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows that may replace older ones. Compaction can hide a deletion under an insert."""
+        folders = [part.folder for part in parts]
+        rows = self._scan(folders).where(F.col("change") != INSERTED)
+        if compacted := [folder for folder in folders if folder.startswith(_COMPACTED)]:
+            rows = rows.union(self._scan(compacted))
         return rows
 
     def _combine(self, parts: Sequence[Part], scope: Scope | None) -> DataFrame:
@@ -208,7 +256,6 @@ class KeyedTable:
         def side(table: DataFrame, name: str) -> DataFrame:
             return table.select(*self._key, F.struct(*self._values).alias(f"_{name}")).alias(name)
 
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
         same_key = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in self._key]
         new, old = F.col("_new"), F.col("_old")
         change = (
@@ -217,7 +264,7 @@ class KeyedTable:
             .when(replace_if(new, old), UPDATED)
         )
         return (
-            side(typed, "new")
+            side(self._typed(rows), "new")
             .join(side(stored, "old"), same_key, "full" if delete_missing else "left")
             .select(
                 *[F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in self._key],

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.rules import DEFAULT_RULES, Rule
 from tallyhouse.ledger import transactions
 from tallyhouse.ledger.transactions import IDENTITY, LINE_ORDER, TRANSACTION_COLUMNS
-from tallyhouse.operators.selection import first_per_key
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.plans.ledger_job import DOMAIN, QUARANTINE
 from tallyhouse.session import MAX_BROADCAST_KEYS
 from tallyhouse.sources.keyed_table import UPDATED, KeyedTable, Scope
@@ -71,6 +71,12 @@ class Increment:
         keys = keys.withColumnsRenamed(touched)
         return lambda rows: rows.join(keys, same_key, how).drop(*touched.values())
 
+    def around(self, keys: DataFrame) -> Scope:
+        """A scope that keeps the batch's ``keys``, perhaps a few others too, without a shuffle."""
+        if 2 * self.batch.count <= MAX_BROADCAST_KEYS:
+            return self.narrow(keys.distinct(), keys.columns)
+        return Sieve(keys, self.batch.count).passing
+
     def stored(self, where: Column, scope: Scope = lambda rows: rows) -> DataFrame:
         """The stored transactions that meet a condition on their key and lie in ``scope``."""
         return self.table.read(lambda rows: scope(rows.where(where)), through=self.step)
@@ -164,11 +170,11 @@ class LiveLedger:
 
     def _merge_transactions(self, increment: Increment) -> dict[str, int]:
         readable = increment.batch.rows.where(~F.col("malformed_time"))
-        instant = ["account_id", "datetime"]
-        at_those_instants = increment.narrow(readable.select(instant).distinct(), instant)
-        return self._table.merge(
+        at_those_instants = increment.around(readable.select("account_id", "datetime"))
+        return self._table.merge_first(
             increment.step,
-            first_per_key(readable, IDENTITY, LINE_ORDER),
+            readable,
+            LINE_ORDER,
             against=increment.stored(increment.in_months(), at_those_instants),
             replace_if=lambda new, old: new.line_id < old.line_id,
         )

@@ -36,8 +36,7 @@ class DailyBalances(LedgerView):
         def with_date(rows: DataFrame) -> DataFrame:
             return dated(rows).withColumn("date", F.to_date("datetime"))
 
-        days = with_date(increment.changed).select(*self.key).distinct()
-        on_those_days = increment.narrow(days, self.key)
+        on_those_days = increment.around(with_date(increment.changed).select(*self.key))
         booked = increment.stored(
             increment.in_months(), lambda rows: on_those_days(with_date(rows))
         )

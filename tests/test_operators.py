@@ -15,6 +15,7 @@ from tallyhouse.operators.nearest import previous_greater
 from tallyhouse.operators.ordered import OrderedRows, exact_median
 from tallyhouse.operators.recurrences import clamped_recurrence, linear_recurrence
 from tallyhouse.operators.selection import first_per_key, latest_per_key
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.sources.scratch import materialize
 from tests.brute_force import grouped
 from tests.support import assert_same_rows, physical_plan, settings, table, tuples
@@ -175,3 +176,13 @@ def test_a_null_safe_join_to_an_aggregate_lets_spark_split_a_hot_key(spark):
         joined = rows.alias("own").join(totals.alias("totals"), same_key, "left")
         assert joined.toArrow().num_rows == 300_000
     assert "skew=true" in physical_plan(joined)
+
+
+@pytest.mark.parametrize("n_keys, most_others", [(500, 100), (0, 4500)])
+def test_a_sieve_passes_all_its_keys_whatever_its_size(spark, n_keys, most_others):
+    ids = [None, *range(1, 5000)]
+    rows = table(spark, "id bigint", zip(ids))
+    sieve = Sieve(table(spark, "id int", zip(ids[::10])), n_keys)
+    passing, rest = tuples(sieve.passing(rows)), tuples(sieve.rest(rows))
+    assert set(zip(ids[::10])) <= set(passing) and len(passing) <= 500 + most_others
+    assert len(passing + rest) == len(ids) and set(passing + rest) == set(zip(ids))

@@ -155,6 +155,21 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
     ]
 
 
+def test_a_long_table_shuffles_only_revised_keys_and_reads_the_same(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.keyed_table.MIN_SIFTED_ROWS", 20_000)
+    schema = "id bigint, value int"
+    stored = KeyedTable(spark, str(tmp_path), schema, ["id"], max_parts=2)
+    stored.merge(0, spark.range(20_000).withColumn("value", F.lit(0)))
+    # Key 1 is deleted and inserted again, and the two changes are compacted into one.
+    for step, state in enumerate([{0: 1}, {0: 1, 1: 2}], 1):
+        few = stored.read(lambda rows: rows.where(F.col("id") < 3))
+        stored.merge(step, table(spark, schema, state.items()), few, delete_missing=True)
+        expected = state | dict.fromkeys(range(3, 20_000), 0)
+        assert tuples(stored.read()) == list(expected.items())
+    plan = physical_plan(stored.read())
+    assert plan.index("FileScan") < plan.index("Exchange")
+
+
 def test_compaction_leaves_a_larger_older_part_alone(spark, tmp_path):
     schema = "id bigint, value int"
     stored = KeyedTable(spark, str(tmp_path), schema, ["id"], max_parts=2)

@@ -1,5 +1,7 @@
 """Streams that are stopped in the middle of a batch, restarted, and given late data."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,7 +14,15 @@ from tallyhouse.streaming.ledger import LiveLedger
 from tallyhouse.streaming.pensions import LivePensions
 from tallyhouse.streaming.runner import watch_table
 from tests import brute_force
-from tests.support import assert_same_rows, defined_rows, fail_once, tuples
+from tests.support import (
+    assert_same_rows,
+    defined_rows,
+    fail_once,
+    physical_plan,
+    settings,
+    tuples,
+    watching_writes,
+)
 
 DEFINITIONS = {
     views.DailyBalances: "daily_balances",
@@ -64,6 +74,37 @@ def test_a_few_late_lines_correct_every_view(spark, lake, awkward_dir, monkeypat
         assert_same_rows(view.read(), defined_rows(DEFINITIONS[kind], awkward_dir))
 
 
+@pytest.fixture
+def plans_at_scale(spark, monkeypatch):
+    """The plan of every write, with batches and tables treated as if they were huge."""
+    monkeypatch.setattr("tallyhouse.streaming.ledger.MAX_BROADCAST_KEYS", 100)
+    monkeypatch.setattr("tallyhouse.sources.keyed_table.MIN_SIFTED_ROWS", 0)
+    plans = []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with watching_writes(lambda rows: plans.append(physical_plan(rows))):
+            yield plans
+
+
+def follow_lowest_ids_last(lake, data_dir: str, view) -> None:
+    """Apply three batches that replace each other's copies, and check the view's rows."""
+    lines = lake.spark.read.parquet(f"{data_dir}/statement_lines.parquet")
+    ledger, line_id = LiveLedger(lake, [view]), F.col("line_id")
+    for step, chosen in enumerate([line_id >= 700, line_id.between(300, 800), line_id < 300]):
+        ledger.apply(step, lines.where(chosen))
+    assert_same_rows(ledger.views[view].read(), defined_rows(DEFINITIONS[view], data_dir))
+
+
+def shuffled_joins(plans: list[str]) -> set[str]:
+    """The kinds of the joins that shuffle both of their sides."""
+    return set(re.findall(r"(?:SortMerge|ShuffledHash)Join .*\], (\w+)", "".join(plans)))
+
+
+def test_huge_batches_shuffle_no_stored_rows_to_find_their_days(lake, awkward_dir, plans_at_scale):
+    follow_lowest_ids_last(lake, awkward_dir, views.DailyBalances)
+    assert shuffled_joins(plans_at_scale) == {"LeftOuter"}
+    assert not re.search(r"SortMergeJoin .*description", "".join(plans_at_scale))
+
+
 def test_a_view_cannot_join_after_missing_batches(spark, lake, small_dir):
     lines = spark.read.parquet(f"{small_dir}/statement_lines.parquet")
     LiveLedger(lake).apply(0, lines)

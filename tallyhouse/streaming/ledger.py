@@ -62,9 +62,14 @@ class Increment:
     def narrow(self, keys: DataFrame, on: Sequence[str], how: str = "semi") -> Scope:
         """A scope that joins to ``keys``, which has at most two rows for each line of the batch.
 
-        Unless the batch is huge, the stored rows are thereby thinned out before any shuffle.
+        Unless the keys are very many, the stored rows are thereby thinned out before any shuffle.
+        Those of a huge batch are counted, as they are often far fewer than its lines.
         """
-        if 2 * self.batch.count <= MAX_BROADCAST_KEYS:
+        n_keys = 2 * self.batch.count
+        if n_keys > MAX_BROADCAST_KEYS:
+            counted = materialize(keys)
+            keys, n_keys = counted.rows, counted.count
+        if n_keys <= MAX_BROADCAST_KEYS:
             keys = F.broadcast(keys)
         touched = {key: f"_touched_{key}" for key in on}
         same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in touched.items()]

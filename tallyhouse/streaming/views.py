@@ -116,7 +116,10 @@ class OverdraftAlerts(LedgerView):
             F.isnull("recovered_at") | (F.col("recovered_at") >= since)
         )
         already_open = unsettled.where(F.col("datetime") < since)
-        alerts = balances.overdraft_alerts(tail.unionByName(already_open, allowMissingColumns=True))
+        rows = tail.unionByName(already_open.drop("since", "until"), allowMissingColumns=True)
+        # Nothing before an account's first overdrawn row can raise or end an alert.
+        overdrawn = _with_time_span(increment, rows.where(F.col("running_balance") < 0), _ACCOUNT)
+        alerts = balances.overdraft_alerts(overdrawn(rows).where(F.col("datetime") >= since))
         return self.table.merge(increment.step, alerts, against=unsettled, delete_missing=True)
 
 

@@ -105,6 +105,11 @@ def test_huge_batches_shuffle_no_stored_rows_to_find_their_days(lake, awkward_di
     assert not re.search(r"SortMergeJoin .*description", "".join(plans_at_scale))
 
 
+def test_huge_batches_shuffle_no_stored_rows_to_find_overdrafts(lake, awkward_dir, plans_at_scale):
+    follow_lowest_ids_last(lake, awkward_dir, views.OverdraftAlerts)
+    assert shuffled_joins(plans_at_scale) == {"FullOuter"}
+
+
 def test_a_view_cannot_join_after_missing_batches(spark, lake, small_dir):
     lines = spark.read.parquet(f"{small_dir}/statement_lines.parquet")
     LiveLedger(lake).apply(0, lines)

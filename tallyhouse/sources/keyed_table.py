@@ -25,6 +25,7 @@ from tallyhouse.operators.sieve import Sieve
 from tallyhouse.sources.storage import Folder, write_parquet
 
 CHANGES = INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
+UNCHANGED = "unchanged"
 _RECORD = "{:012d}.json"
 _COMPACTED = "compacted/"
 
@@ -96,6 +97,16 @@ class KeyedTable:
         """The table as it stands, or as it stood after step ``through``."""
         return self._combine(self._parts(through), scope)
 
+    def read_marked(self, step: int) -> DataFrame:
+        """The table after a step, with the ``change`` that this step made to each row, if any."""
+        commit = next(self._commits(step), None)
+        if not commit or commit.step != step:
+            raise NoVersionError(f"{self._location} has no step {step}")
+        rows = self._last_changes(commit.parts) if commit.parts else self._scan([commit.folder])
+        change = F.when(F.col("step") == step, F.col("change")).otherwise(UNCHANGED)
+        standing = rows.where(F.col("change") != DELETED)
+        return standing.select(*self._schema.names, change.alias("change"))
+
     def changes(self, step: int, since: int | None = None) -> DataFrame:
         """The rows that a step changed, with the kind of ``change`` and the ``previous`` values.
 

@@ -45,10 +45,7 @@ class DailyBalances(LedgerView):
 
     def with_changes(self, step: int) -> DataFrame:
         """The table after a step, each day marked ``inserted``, ``updated`` or ``unchanged``."""
-        changes = self.table.changes(step).select(*self.key, "change")
-        days = self.table.read(through=step)
-        marked = days.join(changes, list(self.key), "left").select(*days.columns, "change")
-        return marked.fillna("unchanged", ["change"])
+        return self.table.read_marked(step)
 
 
 class CurrentBalances(LedgerView):

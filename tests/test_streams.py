@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.merges import run_daily_balances_upsert
 from tallyhouse.sources import statement_files, tables
 from tallyhouse.sources.storage import Folder
 from tallyhouse.streaming import views
@@ -110,6 +111,13 @@ def test_huge_batches_shuffle_no_stored_rows_to_find_overdrafts(lake, awkward_di
     assert shuffled_joins(plans_at_scale) == {"FullOuter"}
 
 
+def test_a_huge_upsert_marks_its_days_without_joining(spark, awkward_dir, plans_at_scale):
+    days = run_daily_balances_upsert(spark, awkward_dir)
+    assert shuffled_joins(plans_at_scale) == {"LeftOuter"}
+    assert shuffled_joins([physical_plan(days)]) == set()
+    assert_same_rows(days, brute_force.upserted_balances(awkward_dir))
+
+
 def test_a_view_cannot_join_after_missing_batches(spark, lake, small_dir):
     lines = spark.read.parquet(f"{small_dir}/statement_lines.parquet")
     LiveLedger(lake).apply(0, lines)

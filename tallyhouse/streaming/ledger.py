@@ -62,19 +62,21 @@ class Increment:
     def narrow(self, keys: DataFrame, on: Sequence[str], how: str = "semi") -> Scope:
         """A scope that joins to ``keys``, which has at most two rows for each line of the batch.
 
-        Unless the keys are very many, the stored rows are thereby thinned out before any shuffle.
-        Those of a huge batch are counted, as they are often far fewer than its lines.
+        The stored rows are thinned out before any shuffle. The keys of a huge batch are counted, as
+        they are often few enough to broadcast; if they are not, a sieve goes before the join.
         """
         n_keys = 2 * self.batch.count
         if n_keys > MAX_BROADCAST_KEYS:
             counted = materialize(keys)
             keys, n_keys = counted.rows, counted.count
         if n_keys <= MAX_BROADCAST_KEYS:
-            keys = F.broadcast(keys)
+            keys, thinned = F.broadcast(keys), lambda rows: rows
+        else:
+            thinned = Sieve(keys.select(*on), n_keys).passing
         touched = {key: f"_touched_{key}" for key in on}
         same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in touched.items()]
         keys = keys.withColumnsRenamed(touched)
-        return lambda rows: rows.join(keys, same_key, how).drop(*touched.values())
+        return lambda rows: thinned(rows).join(keys, same_key, how).drop(*touched.values())
 
     def around(self, keys: DataFrame) -> Scope:
         """A scope that keeps the batch's ``keys``, perhaps a few others too, without a shuffle."""

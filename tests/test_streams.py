@@ -118,6 +118,16 @@ def test_a_huge_upsert_marks_its_days_without_joining(spark, awkward_dir, plans_
     assert_same_rows(days, brute_force.upserted_balances(awkward_dir))
 
 
+@pytest.mark.parametrize("limit, joins", [(100, {"LeftOuter"}), (0, {"LeftOuter", "LeftSemi"})])
+def test_current_balances_thin_out_stored_rows_however_many_accounts(
+    lake, awkward_dir, plans_at_scale, monkeypatch, limit, joins
+):
+    monkeypatch.setattr("tallyhouse.streaming.ledger.MAX_BROADCAST_KEYS", limit)
+    follow_lowest_ids_last(lake, awkward_dir, views.CurrentBalances)
+    assert shuffled_joins(plans_at_scale) == joins
+    assert all("bit_or" in plan for plan in plans_at_scale if "LeftSemi" in shuffled_joins([plan]))
+
+
 def test_a_view_cannot_join_after_missing_batches(spark, lake, small_dir):
     lines = spark.read.parquet(f"{small_dir}/statement_lines.parquet")
     LiveLedger(lake).apply(0, lines)

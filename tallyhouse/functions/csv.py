@@ -57,8 +57,12 @@ def fields(record: Column, separator: str = ",") -> Column:
     mark = _escaped(separator)
     field = F.lit(rf'((?:"{_IN_QUOTES}")?+[^{mark}]*+){mark}')
     quoted = F.regexp_extract_all(F.concat(record, F.lit(separator)), field, 1)
+    return F.when(record.contains('"'), quoted).otherwise(_split(record, separator))
+
+
+def _split(record: Column, separator: str) -> Column:
     # Java splits at a backslash and one character without compiling a pattern.
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, "\\" + separator, -1))
+    return F.split(record, "\\" + separator, -1)
 
 
 def unquote(field: Column) -> Column:
@@ -70,7 +74,8 @@ def unquote(field: Column) -> Column:
 
 def cells(record: Column, separator: str = ",") -> Column:
     """An array of the texts of a record's fields."""
-    return F.transform(fields(record, separator), unquote)
+    unquoted = F.transform(fields(record, separator), unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(_split(record, separator))
 
 
 def record_of(texts: Column, separator: str = ",") -> Column:
@@ -81,5 +86,8 @@ def record_of(texts: Column, separator: str = ",") -> Column:
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(text.rlike(special), quoted).otherwise(text)
 
-    joined = F.array_join(F.transform(texts, field), separator, null_replacement="")
-    return F.coalesce(F.nullif(joined, F.lit("")), F.lit('""'))
+    # Few records need any quotes, and one look at all of a record's text tells which.
+    needs_quotes = F.concat_ws("", texts).rlike(special)
+    written = F.when(needs_quotes, F.transform(texts, field)).otherwise(texts)
+    has_text = (F.size(texts) > 1) | (F.get(texts, 0) != "")
+    return F.when(has_text, F.array_join(written, separator, null_replacement="")).otherwise('""')

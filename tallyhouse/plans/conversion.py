@@ -7,7 +7,7 @@ files next. Conversion keeps every field's text as it is, whatever each file's c
 import logging
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv
@@ -59,18 +59,20 @@ def refused_files(version: Version) -> DataFrame:
     return version.read(SOURCE_FILES).where(F.isnotnull("fault")).drop("encoding")
 
 
-def read_cells(version: Version) -> DataFrame:
+def read_cells(version: Version, **labels: Column) -> DataFrame:
     """Read a conversion back from its files, with a row for every field that is not empty.
 
     ``record_no`` and ``column_no`` count from 1, and ``encoding`` is that of the source file.
+    ``labels`` are further columns made from the ``file_name``, worked out once for each file.
     """
     records = csv_files.read_parts(
         version.layer.spark,
         version.path(CONVERTED_FILES),
         Dialect(**version.notes["dialect"]),
-        details=version.read(SOURCE_FILES).select("file_name", "encoding"),
+        details=version.read(SOURCE_FILES).select("file_name", "encoding").withColumns(labels),
     )
     cells = records.select("*", F.posexplode("cells").alias("place", "cell"))
+    column_no = (F.col("place") + 1).alias("column_no")
     return cells.where(F.col("cell") != "").select(
-        "file_name", "record_no", (F.col("place") + 1).alias("column_no"), "encoding", "cell"
+        "file_name", *labels, "record_no", column_no, "encoding", "cell"
     )

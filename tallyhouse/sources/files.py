@@ -150,8 +150,7 @@ def _expand(
     store = Store(uri)
     for batch in batches:
         yield batch.filter(~batch["is_folder"].to_numpy(zero_copy_only=False))
-        for folder in batch["file_name"].filter(batch["is_folder"]).to_pylist():
-            entries = list(store.entries(folder, recursive))
-            for start in range(0, len(entries), _ENTRIES_PER_BATCH):
-                columns = zip(*entries[start : start + _ENTRIES_PER_BATCH])
-                yield pa.record_batch(list(map(list, columns)), batch.schema)
+        folders = batch["file_name"].filter(batch["is_folder"]).to_pylist()
+        entries = (entry for folder in folders for entry in store.entries(folder, recursive))
+        while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.record_batch(list(map(list, zip(*some))), batch.schema)

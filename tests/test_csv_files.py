@@ -7,6 +7,7 @@ from decimal import Decimal
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from tallyhouse.sources.csv_files import PIECE_BYTES_SETTING, RECORD_BYTES_SETTI
 from tallyhouse.sources.csv_tables import read_csv, write_csv
 from tallyhouse.sources.dialects import Dialect
 from tallyhouse.sources.files import Listing
-from tests.support import save_files, settings, table, tuples
+from tests.support import physical_plan, save_files, settings, table, tuples
 
 WESTERN = ("UTF-8", "windows-1252")
 
@@ -197,3 +198,26 @@ def test_an_export_fails_rather_than_replace_a_character(spark, tmp_path):
 def test_an_unusable_dialect_is_refused(separator, encodings):
     with pytest.raises(DialectError):
         Dialect(separator, encodings)
+
+
+def test_small_files_share_a_batch_of_records(tmp_path):
+    names = [f"{number}.csv" for number in range(50)]
+    save_files(tmp_path, dict.fromkeys(names, "a\nb\n"))
+    whole = {"encoding": "UTF-8", "start": 0, "stop": 4, "in_quotes": False}
+    pieces = pa.RecordBatch.from_pylist(
+        [whole | {"own": name, "file_name": name, "first_no": 3, "n_records": 2} for name in names]
+    )
+    grammar = csv_files._Grammar(",", keep_empty=False)
+    (batch,) = csv_files._read_pieces(iter([pieces]), tmp_path.as_uri(), grammar)
+    assert list(zip(*batch.to_pydict().values())) == [
+        (name, *record) for name in names for record in enumerate("ab", 3)
+    ]
+
+
+def test_converted_cells_are_labelled_once_for_each_file(lake, tmp_path):
+    folder = save_files(tmp_path / "in", {"a.csv": "1,2\n", "b.csv": "3\n"})
+    version = conversion.convert(folder, lake.layer("sheets", "exports"))
+    labelled = conversion.read_cells(version, title=F.upper("file_name"))
+    plan = physical_plan(labelled)
+    assert plan.index("MapInArrow") < plan.index("upper(")
+    assert tuples(labelled, "title", "cell") == [("A.CSV", "1"), ("A.CSV", "2"), ("B.CSV", "3")]

@@ -209,9 +209,14 @@ class PensionJob:
         raw = cleansing.stack_sides(snapshots, cashflows)
         with scratch_scope(), self.staging.publish(stamp) as version:
             runs = revisions.performance_by_run(raw, self.allowed)
-            version.write(LATEST_RUNS, _newest_by_pot(runs))
-            rows = with_slug_folder(runs).withColumnRenamed("version", "run")
-            version.write_split(PAST_RUNS, rows, _RUN_FOLDERS, order=["holder_id", "timestamp"])
+            staged = materialize(runs.groupBy(*POT, "version").count()).rows
+            rows, counts = _with_run_folders(runs), _with_run_folders(staged)
+            order = ["holder_id", "timestamp"]
+            side_by_side(
+                self.spark,
+                lambda: version.write_split(PAST_RUNS, rows, _RUN_FOLDERS, order, counts),
+                lambda: version.write(LATEST_RUNS, _newest_by_pot(staged)),
+            )
         log.info("backfilled version %s: %s", version.stamp, version.metrics)
         return version
 
@@ -219,7 +224,7 @@ class PensionJob:
         """Each pot's series from the newest run that staged it, which may not be the last run."""
         version = self.staging.latest(PAST_RUNS)
         newest = version.read(LATEST_RUNS)
-        folders = with_slug_folder(newest).withColumnRenamed("version", "run").select(*_RUN_FOLDERS)
+        folders = _with_run_folders(newest).select(*_RUN_FOLDERS)
         runs = version.read_folders(PAST_RUNS, folders).withColumnRenamed("run", "version")
         return runs.join(newest, [*POT, "version"], "semi").drop("slug_folder")
 
@@ -246,6 +251,10 @@ def _newest_by_pot(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*POT).agg(F.max("version").alias("version"))
 
 
+def _with_run_folders(rows: DataFrame) -> DataFrame:
+    return with_slug_folder(rows).withColumnRenamed("version", "run")
+
+
 def read_sides(
     layer: Layer, datasets: Mapping[str, str], version: Version | None = None
 ) -> DataFrame:

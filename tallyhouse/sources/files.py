@@ -6,9 +6,11 @@ reaches the store through PyArrow instead, which needs its own access to it.
 """
 
 import math
+import time
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice
@@ -31,6 +33,11 @@ _MIN_TASK_BYTES = 8 << 20
 _ENTRIES_PER_BATCH = 10_000
 _ENTRY = "file_name string, size bigint, is_folder boolean"
 
+# If this many requests in a row each take that long, the store counts as a slow one.
+_TRIAL_REQUESTS = 4
+_SLOW_REQUEST_SECONDS = 0.001
+_REQUESTS_AT_ONCE = 16
+
 
 class Store:
     """The files below one folder, by their names relative to it, as a task sees them."""
@@ -69,6 +76,10 @@ class Store:
     def open(self, name: str) -> pa.NativeFile:
         return self._files.open_input_file(self._path(name))
 
+    def read(self, name: str) -> pa.Buffer:
+        with self.open(name) as stream:
+            return stream.read_buffer()
+
     @contextmanager
     def create(self, name: str, buffer_bytes: int | None = None) -> Iterator[pa.NativeFile]:
         """Write a file that appears whole, when the block completes, or not at all."""
@@ -80,6 +91,21 @@ class Store:
             yield stream
         self._files.move(pending, self._path(name))
 
+    def put(self, name: str, content: pa.Buffer | bytes) -> None:
+        """Write a file that no reader looks for yet. It is whole once the call returns.
+
+        On a mounted file system a new file is written in place, which saves renaming it. One that
+        exists is never truncated, as another attempt of the task may already have reported it.
+        """
+        if isinstance(self._files, arrow_fs.LocalFileSystem):
+            path = self._path(name)
+            self._files.create_dir(path.rpartition("/")[0])
+            with suppress(FileExistsError), open(path.encode(), "xb") as file:
+                file.write(content)
+                return
+        with self.create(name) as stream:
+            stream.write(content)
+
 
 @dataclass(frozen=True)
 class Listing:
@@ -125,6 +151,22 @@ def task_count(spark: SparkSession, n_files: int, n_bytes: int) -> int:
     return math.ceil(max(work / TASK_BYTES, min(work / _MIN_TASK_BYTES, cores), 2))
 
 
+def request_each(request: Callable, items: Iterable) -> list:
+    """Make a request to the store for each item, and return the answers in order.
+
+    A slow store gets several at once, so that the waits overlap. A fast one gets them one by one,
+    as there the threads would cost more than the requests.
+    """
+    waiting, answers = iter(items), []
+    for item in islice(waiting, _TRIAL_REQUESTS):
+        began = time.perf_counter()
+        answers.append(request(item))
+        if time.perf_counter() - began < _SLOW_REQUEST_SECONDS:
+            return [*answers, *map(request, waiting)]
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        return [*answers, *pool.map(request, waiting)]
+
+
 def key_runs(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[tuple, pa.RecordBatch]]:

@@ -79,14 +79,20 @@ class Version:
         return written
 
     def write_split(
-        self, dataset: str, rows: DataFrame, by: Sequence[str], order: Sequence[str] = ()
+        self,
+        dataset: str,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str] = (),
+        counts: DataFrame | None = None,
     ) -> None:
         """Add a dataset with a folder for each value of the text columns ``by``, however many.
 
         A list of its files is added too, for ``read_folders``. On a store that PyArrow cannot
-        reach, Spark writes the same folders, far more slowly and without that list.
+        reach, Spark writes the same folders, far more slowly and without that list. The rows'
+        ``counts``, as for ``split_files.deal``, spread many small folders evenly over the tasks.
         """
-        in_order = rows.hint("rebalance", *by).sortWithinPartitions(*by, *order)
+        in_order = split_files.deal(rows, by, counts).sortWithinPartitions(*by, *order)
         folder = Folder(self.layer.spark, self.path(dataset))
         if not Store.reaches(folder.uri):
             self.write(dataset, in_order, partition_by=by)

@@ -8,7 +8,7 @@ to open. The layout is that of ``partitionBy``, so Spark's own reader understand
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -16,15 +16,43 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.files import Store, in_batches, key_runs
+from tallyhouse.sources.files import (
+    TASK_BYTES,
+    Store,
+    in_batches,
+    key_runs,
+    request_each,
+    task_count,
+)
 
 _ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ROWS_PER_BATCH = 10_000
 _BUFFER_BYTES = 64 << 10
+_BYTES_PER_VALUE = 8
+
+# Small files are held in memory, this many at a time, and go to or from the store together.
+_FILES_AT_ONCE = 256
+_SMALL_FILE_ROWS = 1_000
+
+
+def deal(rows: DataFrame, by: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
+    """Spread the rows over tasks, keeping a folder's together unless it is too large for one.
+
+    Spark sizes tasks by bytes, whereas the time for small folders goes by their number. That is
+    known from ``counts``, whose column ``count`` adds up to the rows for each value of ``by``.
+    """
+    if counts is not None:
+        n_bytes = F.sum("count") * len(rows.columns) * _BYTES_PER_VALUE
+        folders = counts.groupBy(*by).agg(n_bytes.alias("size"))
+        n_folders, total, largest = folders.agg(F.count("*"), F.sum("size"), F.max("size")).first()
+        if n_folders and largest <= TASK_BYTES:
+            return rows.repartition(task_count(rows.sparkSession, n_folders, total), *by)
+    return rows.hint("rebalance", *by)
 
 
 def write(rows: DataFrame, uri: str, by: Sequence[str]) -> DataFrame:
@@ -43,7 +71,7 @@ def write(rows: DataFrame, uri: str, by: Sequence[str]) -> DataFrame:
 
 def read(files: DataFrame, uri: str, schema: StructType, n_tasks: int) -> DataFrame:
     """The rows of the ``files``, which are some or all of those that ``write`` listed."""
-    dealt = files.drop("size", "n_rows").repartition(n_tasks, "file_name")
+    dealt = files.drop("n_rows").repartition(n_tasks, "file_name")
     return dealt.mapInArrow(partial(_read_files, uri=uri, names=schema.names), schema)
 
 
@@ -59,19 +87,57 @@ def _folder_name(column: str, value: str | None) -> str:
 
 def _write_files(batches: Iterator[pa.RecordBatch], uri: str, by: list[str]) -> Iterator[dict]:
     store, part = Store(uri), f"part-{TaskContext.get().partitionId():05d}.parquet"
+    held = []
     for key, runs in groupby(key_runs(batches, by), itemgetter(0)):
-        name, n_rows = "/".join([*map(_folder_name, by, key), part]), 0
+        entry = dict(zip(by, key), file_name="/".join([*map(_folder_name, by, key), part]))
         pieces = map(itemgetter(1), runs)
-        first = next(pieces)
-        with store.create(name, _BUFFER_BYTES) as stream:
-            texts = [field.name for field in first.schema if field.type == pa.string()]
-            options = {"use_dictionary": texts, "store_schema": False}
-            with pq.ParquetWriter(stream, first.schema, **options) as writer:
-                for piece in chain([first], pieces):
-                    writer.write_batch(piece)
-                    n_rows += len(piece)
-            size = stream.tell()
-        yield dict(zip(by, key), file_name=name, size=size, n_rows=n_rows)
+        first, *more = islice(pieces, 2)
+        if more or len(first) > _SMALL_FILE_ROWS:
+            yield _write_large(store, entry, first.schema, chain([first], more, pieces))
+            continue
+        content = _encode_small(first)
+        held.append((entry | {"size": len(content), "n_rows": len(first)}, content))
+        if len(held) == _FILES_AT_ONCE:
+            yield from _put_all(store, held)
+            held = []
+    yield from _put_all(store, held)
+
+
+def _write_large(
+    store: Store, entry: dict, schema: pa.Schema, pieces: Iterator[pa.RecordBatch]
+) -> dict:
+    texts, n_rows = [field.name for field in schema if field.type == pa.string()], 0
+    with store.create(entry["file_name"], _BUFFER_BYTES) as stream:
+        with pq.ParquetWriter(stream, schema, use_dictionary=texts, store_schema=False) as writer:
+            for piece in pieces:
+                writer.write_batch(piece)
+                n_rows += len(piece)
+        return entry | {"size": stream.tell(), "n_rows": n_rows}
+
+
+def _encode_small(rows: pa.RecordBatch) -> pa.Buffer:
+    """A file without dictionaries or statistics, which for few rows cost more than they save."""
+    content = pa.BufferOutputStream()
+    options = {"use_dictionary": False, "write_statistics": False, "store_schema": False}
+    with pq.ParquetWriter(content, rows.schema, **options) as writer:
+        writer.write_batch(rows)
+    return content.getvalue()
+
+
+def _put_all(store: Store, held: list[tuple[dict, pa.Buffer]]) -> list[dict]:
+    contents = {entry["file_name"]: content for entry, content in held}
+    request_each(lambda name: store.put(name, contents[name]), contents)
+    return [entry for entry, _ in held]
+
+
+def _open_files(store: Store, files: pa.RecordBatch) -> Iterator[pa.NativeFile]:
+    """The files in order. Small ones are fetched whole, rather than column by column."""
+    listed = zip(files["file_name"].to_pylist(), files["size"].to_pylist())
+    while some := list(islice(listed, _FILES_AT_ONCE)):
+        small = [name for name, size in some if size <= _BUFFER_BYTES]
+        held = dict(zip(small, request_each(store.read, small)))
+        for name, _ in some:
+            yield pa.BufferReader(held[name]) if name in held else store.open(name)
 
 
 def _read_files(
@@ -80,8 +146,8 @@ def _read_files(
     store = Store(uri)
     for files in batches:
         groups, n_rows = [], 0
-        for place, name in enumerate(files["file_name"].to_pylist()):
-            with store.open(name) as stream:
+        for place, stream in enumerate(_open_files(store, files)):
+            with stream:
                 file = pq.ParquetFile(stream, pre_buffer=False)
                 for number in range(file.num_row_groups):
                     rows = file.read_row_group(number, use_threads=False)
@@ -99,7 +165,8 @@ def _with_folder_values(
     """Join row groups, each given with its file's place, and add the columns that name folders."""
     places, tables = zip(*groups)
     rows = pa.concat_tables(tables).combine_chunks()
-    values = files.drop_columns("file_name").take(np.repeat(places, list(map(len, tables))))
+    folders = files.drop_columns(["file_name", "size"])
+    values = folders.take(np.repeat(places, list(map(len, tables))))
     for field, column in zip(values.schema, values.columns):
         rows = rows.append_column(field, column)
     return rows.select(names).to_batches()
